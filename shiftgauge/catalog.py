@@ -46,5 +46,6 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     name: member
     for module in _MODULES
     for name, member in vars(module).items()
-    if inspect.isfunction(member) and inspect.getfullargspec(member).args[:2] == ["spark", "data_dir"]
+    if inspect.isfunction(member)
+    and inspect.getfullargspec(member).args[:2] == ["spark", "data_dir"]
 }

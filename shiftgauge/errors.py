@@ -1,17 +1,24 @@
 """Errors that stop a job instead of letting it publish a misleading result."""
 
 
-class SchemaError(ValueError):
+class JobError(ValueError):
+    """A job cannot go on with the inputs or options that it was given."""
+
+
+class SchemaError(JobError):
     """An input is missing, or its columns differ from the declared ones."""
 
 
-class DuplicateKeyError(ValueError):
+class DuplicateKeyError(JobError):
     """A table that must have one row per key has more."""
 
 
-class NotIdentifiedError(ValueError):
-    """The data cannot determine a model's coefficients."""
+class NotIdentifiedError(JobError):
+    """The data cannot determine a model's coefficients, for the reason given."""
+
+    def __str__(self) -> str:
+        return f"the model is not identified: {super().__str__()}"
 
 
-class NotConvergedError(RuntimeError):
+class NotConvergedError(JobError):
     """An iterative fit ran out of iterations before it reached its tolerance."""

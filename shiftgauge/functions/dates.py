@@ -1,6 +1,5 @@
 """Calendar helpers. A month is represented by its first day."""
 
-from collections.abc import Iterable
 from datetime import date
 
 from dateutil.relativedelta import relativedelta
@@ -56,8 +55,3 @@ def months_since(month: Column | str, origin: date = date(1970, 1, 1)) -> Column
 def iso_week(day: Column | str) -> Column:
     """The ISO week number from 1 to 53, without its year."""
     return F.weekofyear(day)
-
-
-def calendar_segment(day: Column, cuts: Iterable[date]) -> Column:
-    """The latest cut on or before the day, which labels the stretch that the day lies in."""
-    return F.coalesce(*[F.when(day >= cut, cut) for cut in map(F.lit, sorted(cuts, reverse=True))])

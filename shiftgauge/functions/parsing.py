@@ -50,6 +50,15 @@ def finite(value: Column) -> Column:
     return F.when(is_finite(value), value)
 
 
+def parsed_once(**columns: Column) -> Column:
+    """For a `select`: the named columns, each computed a single time per row.
+
+    The optimizer copies an ordinary expression into every filter that mentions it, which would
+    repeat the parsing. It does not look inside a generator, even one that yields a single row.
+    """
+    return F.inline(F.array(F.struct(*[column.alias(name) for name, column in columns.items()])))
+
+
 def first_fault(**faults: Column) -> Column:
     """The name of the first condition that holds, or `ok`."""
     labels = [F.when(condition, name) for name, condition in faults.items()]

@@ -40,7 +40,9 @@ def connected_components(edges: DataFrame, local_edges: int = LOCAL_EDGES) -> Da
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     ends = [F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("node")) for end in "ab"]
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("lowest"))
+    offers = edges.select(
+        F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("lowest")
+    )
     return offers.groupBy("node").agg(F.min("lowest")["node"].alias("component"))
 
 
@@ -67,4 +69,6 @@ def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
             parent[root(a)] = root(b)
     if parent:
-        yield pa.RecordBatch.from_pydict({"node": list(parent), "component": list(map(root, parent))})
+        yield pa.RecordBatch.from_pydict(
+            {"node": list(parent), "component": list(map(root, parent))}
+        )

@@ -80,16 +80,16 @@ def fit_event_studies(
         raise NotIdentifiedError(f"the reference month {reference:%Y-%m} is absent from the panel")
     if width > MAX_PERIODS:
         raise ValueError(f"an event study takes at most {MAX_PERIODS} months, not {width}")
-    design = _Design(list(specifications.values()), width, weight)
+    design = _Design(list(specifications.values()), np.array(panel.months, "datetime64[D]"), weight)
     names = {name for columns in (*design.specifications, [weight]) for name in columns if name}
-    packed = checkpoint(pack(_with_month_index(panel), [panel.entity], ["month", *sorted(names)]))
+    packed = checkpoint(pack(panel.cells, [panel.entity], ["month_start", *sorted(names)]))
 
     shapes = {"scatter": (count, 3, width, width), "right_side": (count, 2 * width), "entities": ()}
     sums = sum_blocks(packed, partial(_normal_equations, design), shapes)
     n_entities, n_cells = round(float(sums["entities"])), panel.n_cells
     n_parameters = n_entities + 2 * (width - 1)
     if n_cells <= n_parameters:
-        raise NotIdentifiedError("the model is not identified: no degree of freedom is left")
+        raise NotIdentifiedError("no degree of freedom is left")
 
     free = np.array([month != reference for month in panel.months])
     solutions = [
@@ -106,14 +106,18 @@ def fit_event_studies(
         beta, covariance = solutions[at].slopes[free], factor * sums["sandwich"][at]
         raw, *left = sums["squares"][at]
         ssrs = [value if value > 1e-24 * raw else 0.0 for value in left]
-        rows.append((name, reference, months, beta, covariance.tolist(), n_entities, n_cells, *ssrs))
+        rows.append(
+            (name, reference, months, beta, covariance.tolist(), n_entities, n_cells, *ssrs)
+        )
     return small_frame(panel.cells.sparkSession, rows, _MODEL)
 
 
 def event_coefficients(models: DataFrame) -> DataFrame:
     """One row per model `name` and `month_start`, with `beta` and `se`."""
     monthly = models.select("*", F.posexplode("months").alias("at", "month_start"))
-    return monthly.selectExpr("name", "month_start", "beta[at] AS beta", "sqrt(covariance[at][at]) AS se")
+    return monthly.selectExpr(
+        "name", "month_start", "beta[at] AS beta", "sqrt(covariance[at][at]) AS se"
+    )
 
 
 def event_summary(models: DataFrame) -> DataFrame:
@@ -162,7 +166,9 @@ def joint_tests(
     )
 
 
-def sparse_design(panel: EventPanel, exposure: str, reference: date, entity_label: str) -> DataFrame:
+def sparse_design(
+    panel: EventPanel, exposure: str, reference: date, entity_label: str
+) -> DataFrame:
     """The dummy design as one row per cell and entry: `column_index`, `term` and `value`.
 
     Columns run: constant, entities, months (each without its first level), then exposure times
@@ -186,14 +192,13 @@ def sparse_design(panel: EventPanel, exposure: str, reference: date, entity_labe
         F.when(month > 0, entry(n_entities - 1 + month, "month:", label, one)),
         F.when(start != reference, entry(interaction, "exposure:", label, F.col(exposure))),
     )
-    cells = _with_month_index(panel).join(entities, panel.entity)
-    return cells.select(panel.entity, "month_start", F.inline(entries)).dropna(subset="column_index")
-
-
-def _with_month_index(panel: EventPanel) -> DataFrame:
-    calendar = enumerate(panel.months)
-    one_row_per_month = small_frame(panel.cells.sparkSession, calendar, "month long, month_start date")
-    return panel.cells.join(F.broadcast(one_row_per_month), "month_start")
+    calendar = small_frame(
+        entities.sparkSession, enumerate(panel.months), "month long, month_start date"
+    )
+    cells = panel.cells.join(F.broadcast(calendar), "month_start").join(entities, panel.entity)
+    return cells.select(
+        panel.entity, "month_start", F.inline(entries)
+    ).dropna(subset="column_index")
 
 
 def _positions(chosen: MonthFilter) -> Column:
@@ -209,12 +214,12 @@ def _mean_beta(chosen: MonthFilter) -> Column:
 
 class _Design(NamedTuple):
     specifications: list[Specification]
-    width: int
+    months: np.ndarray
     weight: str | None
 
 
 class _Solution(NamedTuple):
-    """Month effects and slopes, the effects without exposure, and the slopes' part of the inverse."""
+    """Month effects and slopes, the effects without exposure, and the slopes' inverse rows."""
 
     levels: np.ndarray
     slopes: np.ndarray
@@ -226,13 +231,14 @@ class _Grid:
     """A block laid out as entity-by-month matrices, with zeros in the months an entity lacks."""
 
     def __init__(self, design: _Design, block: Block) -> None:
-        self._block, self._width = block, design.width
-        self.present = block.matrix(block["month"], np.ones(len(block.owner)), design.width)
+        self._block, self._width = block, len(design.months)
+        self._positions = np.searchsorted(design.months, block["month_start"])
+        self.present = block.matrix(self._positions, np.ones(len(block.owner)), self._width)
         self._sizes = self.present.sum(axis=1)
         self.weight = self.attribute(design.weight) if design.weight else np.ones(block.size)
 
     def values(self, column: str) -> np.ndarray:
-        return self._block.matrix(self._block["month"], self._block[column], self._width)
+        return self._block.matrix(self._positions, self._block[column], self._width)
 
     def attribute(self, column: str) -> np.ndarray:
         return self._block.totals(self._block[column]) / self._sizes
@@ -249,14 +255,18 @@ def _normal_equations(design: _Design, block: Block) -> dict:
         scales = [grid.weight * grid.attribute(exposure) ** power for power in range(3)]
         scatter.append([period_scatter(grid.present, scale) for scale in scales])
         right_side.append(np.array(scales[:2]) @ grid.centred(grid.values(outcome)))
-    return {"scatter": np.array(scatter), "right_side": np.array(right_side), "entities": block.size}
+    return {
+        "scatter": np.array(scatter),
+        "right_side": np.array(right_side),
+        "entities": block.size,
+    }
 
 
 def _solve(name: str, scatter: np.ndarray, right_side: np.ndarray, free: np.ndarray) -> _Solution:
     plain, linear, square = (matrix[np.ix_(free, free)] for matrix in scatter)
     matrix = np.block([[plain, linear], [linear, square]])
     if not is_positive_definite(matrix):
-        raise NotIdentifiedError(f"the model is not identified: the design of {name} is collinear")
+        raise NotIdentifiedError(f"the design of {name} is collinear")
     both = np.tile(free, 2)
     inverse = np.zeros((len(both), len(both)))
     inverse[np.ix_(both, both)] = np.linalg.inv(matrix)

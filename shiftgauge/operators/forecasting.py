@@ -32,7 +32,9 @@ def fit_forecaster(panel: DataFrame, entity: str, last_month: date, horizon: int
         .where(F.abs("target") < LARGEST_CHANGE)
     )
     features = _features()
-    predictors = fit_predictors(examples.withColumns(features), "target", list(features), ridge=0.01)
+    predictors = fit_predictors(
+        examples.withColumns(features), "target", list(features), ridge=0.01
+    )
     return model_table(panel.sparkSession, predictors)
 
 
@@ -57,7 +59,7 @@ def forecast(
 
 
 def _histories(panel: DataFrame, entity: str, last_month: date) -> DataFrame:
-    """Per entity, `logs[k]` is the log of its mean k months before the last; null if not positive."""
+    """Per entity, `logs[k]` is the log of its mean k months before the last, if positive."""
     depth = TRAINING_ORIGINS + max(SEASONS)
     age = -months_since("month_start", last_month)
     packed = (
@@ -78,5 +80,7 @@ def _features() -> dict[str, Column]:
         *[(0, months) for months in RECENT_MONTHS],
     ]
     limit = F.lit(LARGEST_CHANGE)
-    changes = (F.expr(f"zeroifnull(logs[origin + {to}] - logs[origin + {since}])") for to, since in spans)
+    changes = (
+        F.expr(f"zeroifnull(logs[origin + {to}] - logs[origin + {since}])") for to, since in spans
+    )
     return {f"_feature{at}": F.greatest(-limit, F.least(c, limit)) for at, c in enumerate(changes)}

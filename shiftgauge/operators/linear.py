@@ -48,7 +48,9 @@ def model_table(spark: SparkSession, predictors: Mapping[int, Predictor]) -> Dat
     return small_frame(spark, rows, MODEL_SCHEMA)
 
 
-def with_prediction(rows: DataFrame, model: DataFrame, features: Sequence[str], name: str) -> DataFrame:
+def with_prediction(
+    rows: DataFrame, model: DataFrame, features: Sequence[str], name: str
+) -> DataFrame:
     """Add the prediction of each row's `variant`; null if the model has none for it."""
     terms = [f"coefficients[{at}] * {feature}" for at, feature in enumerate(features)]
     joined = rows.join(F.broadcast(model), "variant", "left")

@@ -37,7 +37,9 @@ def exact_median(
     fraction, ranks = 0.5, None
     while True:
         targets = [max(fraction - 2 / accuracy, 0.0), min(fraction + 2 / accuracy, 1.0)]
-        size, pivots = values.agg(F.count("*"), F.percentile_approx(value, targets, accuracy)).first()
+        size, pivots = values.agg(
+            F.count("*"), F.percentile_approx(value, targets, accuracy)
+        ).first()
         if size == 0:
             return None
         lower, upper = ranks or ((size + 1) // 2, size // 2 + 1)

@@ -37,7 +37,7 @@ def side_means(day: str, value: str, event: date, years: int) -> list[Column]:
 
 
 def with_change(sides: DataFrame) -> DataFrame:
-    """Add `pct_change` to the result of `side_means`, keeping the entities seen before the event."""
+    """Add `pct_change` to the result of `side_means`, for the entities seen before the event."""
     change = percent_change(F.col("pre_avg"), F.col("post_avg"))
     return sides.where("n_pre > 0").withColumn("pct_change", change)
 
@@ -90,7 +90,9 @@ def cohort_index(rebased: DataFrame, cohort: str, weight: str) -> DataFrame:
     return index.withColumn("latest_change", F.when(is_last, F.col("index_value") - 100))
 
 
-def profile(rows: DataFrame, by: Sequence[str], entity: str, period: str, size: Column) -> DataFrame:
+def profile(
+    rows: DataFrame, by: Sequence[str], entity: str, period: str, size: Column
+) -> DataFrame:
     """The size, span and balance of each panel; a row stands for `size` observations.
 
     Grouping sets count rows per entity and per period in the same pass.
@@ -115,7 +117,9 @@ def profile(rows: DataFrame, by: Sequence[str], entity: str, period: str, size:
     )
 
 
-def paths(panel: DataFrame, keys: Sequence[str], value: Column, first: date, last: date) -> DataFrame:
+def paths(
+    panel: DataFrame, keys: Sequence[str], value: Column, first: date, last: date
+) -> DataFrame:
     """Each key's values from month `first` through `last` as the array `path`, null for gaps."""
     inside = panel.where(F.col("month_start").between(first, last))
     entries = F.collect_list(F.struct(months_since("month_start", first), value))

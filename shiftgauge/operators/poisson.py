@@ -43,11 +43,13 @@ def fit_poisson(
     There is one cell per entity and integer `period`. Entities and periods without a positive
     outcome are dropped, since their effects have no finite optimum.
     """
-    cells = checkpoint(cells.select(entity, period, outcome, regressor).toDF("id", "period", "y", "x"))
+    cells = checkpoint(
+        cells.select(entity, period, outcome, regressor).toDF("id", "period", "y", "x")
+    )
     levels = sorted(cells.groupBy("period").agg(F.avg("y")).collect())
     dead = [level for level, average in levels if average == 0]
     if len(dead) == len(levels):
-        raise NotIdentifiedError("the model is not identified: no outcome is positive")
+        raise NotIdentifiedError("no outcome is positive")
     periods, averages = map(np.array, zip(*(level for level in levels if level[1] > 0)))
     packed = pack(cells.where(~F.col("period").isin(dead)), ["id"], ["period", "y", "x"])
     packed = checkpoint(packed.where(F.array_max(f"{CELLS}.y") > 0))
@@ -75,7 +77,7 @@ def _newton_step(hessian: np.ndarray, gradient: np.ndarray) -> np.ndarray:
     """The step in [slope, period effects], with the period block eliminated first."""
     effects, absorbed = absorb_periods(hessian, 1)
     if not is_positive_definite(absorbed, hessian[0, :1]):
-        raise NotIdentifiedError("the model is not identified: the effects explain the regressor")
+        raise NotIdentifiedError("the effects explain the regressor")
     slope = (gradient[0] - effects[:, 0] @ gradient[1:]) / absorbed[0, 0]
     alone = solve_periods(hessian[1:, 1:], gradient[1:, None])
     return np.append(slope, (alone - effects * slope)[:, 0])

@@ -18,7 +18,7 @@ _TABLE = "measure string, n bigint, mean double, sd double, loading double, vari
 
 @dataclass(frozen=True)
 class Component:
-    """A fitted component. Without `variance_share`, some measure was constant and nothing scores."""
+    """A fitted component. If a measure was constant, it has no loadings and scores nothing."""
 
     measures: Sequence[str]
     n: int

@@ -15,7 +15,7 @@ EXACT_FIT = 1e-10
 
 
 def line_statistics() -> list[Column]:
-    """The aggregates that describe a fit: `n`, the line, `r`, and the moments and range behind it."""
+    """The aggregates that describe a fit: `n`, the line, `r`, moments and the range of x."""
     n = F.count("x")
     return [
         n.alias("n"),
@@ -155,30 +155,6 @@ def _kurtosis_score(kurtosis: Column, n: Column) -> Column:
     return (1 - spread - root) / F.sqrt(spread)
 
 
-def rolling_lines(points: DataFrame, by: Sequence[str], time: Column, length: int) -> DataFrame:
-    """Add `n`, `slope`, `intercept` and `r` over the last `length` steps of an integer `time`."""
-    frame = Window.partitionBy(*by).orderBy("_time").rangeBetween(1 - length, 0)
-    moments = {
-        "n": F.count("*"),
-        "_cov": F.covar_pop("x", "y"),
-        **{
-            f"_{name}_{axis}": statistic(axis)
-            for axis in "xy"
-            for name, statistic in dict(mean=F.avg, var=F.var_pop, min=F.min, max=F.max).items()
-        },
-    }
-    framed = points.withColumn("_time", time).withColumns(
-        {name: moment.over(frame) for name, moment in moments.items()}
-    )
-    x_varies, y_varies = F.expr("_min_x < _max_x"), F.expr("_min_y < _max_y")
-    slope = F.when(x_varies, F.when(y_varies, F.try_divide("_cov", "_var_x")).otherwise(0.0))
-    r = F.when(x_varies & y_varies, F.expr("try_divide(_cov, sqrt(_var_x) * sqrt(_var_y))"))
-    intercept = F.col("_mean_y") - slope * F.col("_mean_x")
-    return framed.select(
-        *points.columns, "n", slope.alias("slope"), intercept.alias("intercept"), r.alias("r")
-    )
-
-
 def with_influence(points: DataFrame) -> DataFrame:
     """Add each point's `residual`, `leverage`, leave-one-out `slope_without` and `cooks_distance`.
 
@@ -194,7 +170,7 @@ def with_influence(points: DataFrame) -> DataFrame:
     ssr, n_lowest, n_highest = points.agg(
         F.sum(residual**2), F.count_if(x == fit.x_min), F.count_if(x == fit.x_max)
     ).first()
-    # When all other points share one x, this point alone fixes the slope: its leverage is exactly 1.
+    # When all other points share one x, this one alone fixes the slope: its leverage is exactly 1.
     extremes = ((fit.x_min, n_highest), (fit.x_max, n_lowest))
     alone = [value for value, opposite in extremes if opposite == fit.n - 1]
     offset = x - fit.x_mean

@@ -24,7 +24,9 @@ def bootstrap_slopes(points: DataFrame, key: str, fit: Row, draws: int, seed: in
     summed on the map side in one pass.
     """
     numbers = F.explode(F.sequence(F.lit(1), F.lit(draws))).alias("draw")
-    drawn = _centred(points, key, fit).select(F.xxhash64(key, F.lit(seed)).alias("id"), "x", "y", numbers)
+    drawn = _centred(points, key, fit).select(
+        F.xxhash64(key, F.lit(seed)).alias("id"), "x", "y", numbers
+    )
     resamples = drawn.withColumn("w", _poisson_count(F.xxhash64("id", "draw"))).where("w > 0")
     slope = F.expr(
         "try_divide(sum(w) * sum(w * x * y) - sum(w * x) * sum(w * y),"
@@ -62,7 +64,9 @@ def permuted_correlations(
 
 def _centred(points: DataFrame, key: str, fit: Row) -> DataFrame:
     y_mean = fit.intercept + fit.slope * fit.x_mean
-    return points.select(key, (F.col("x") - fit.x_mean).alias("x"), (F.col("y") - y_mean).alias("y"))
+    return points.select(
+        key, (F.col("x") - fit.x_mean).alias("x"), (F.col("y") - y_mean).alias("y")
+    )
 
 
 def _poisson_count(hashed: Column) -> Column:

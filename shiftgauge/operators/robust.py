@@ -13,7 +13,9 @@ from shiftgauge.operators.regression import is_testable, line_statistics
 NORMAL_MAD = 0.6745
 HUBER_THRESHOLD = 1.345
 
-_FIT = "scale double, intercept double, slope double, loss double, iterations int, converged boolean"
+_FIT = (
+    "scale double, intercept double, slope double, loss double, iterations int, converged boolean"
+)
 
 
 def fit_huber_lines(

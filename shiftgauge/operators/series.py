@@ -8,8 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shiftgauge.functions.aggregates import correlation, mean
-from shiftgauge.functions.dates import month_of, months_since
+from shiftgauge.functions.aggregates import mean
+from shiftgauge.functions.dates import month_of
 
 PAIR = ["x_id", "y_id"]
 
@@ -43,12 +43,16 @@ def align_series(series: DataFrame, keys: Sequence[str] = ("series_id",)) -> Dat
     a month twice.
     """
     calendar = series.agg(F.collect_set("month_start")).scalar()
-    packed = series.groupBy(*keys).agg(F.collect_list(F.struct("month_start", "value")).alias("own"))
+    packed = series.groupBy(*keys).agg(
+        F.collect_list(F.struct("month_start", "value")).alias("own")
+    )
     months = F.col("own.month_start")
     packed = packed.withColumn("absent", F.array_except(calendar, months))
     gaps = F.transform(
         "absent",
-        lambda month: F.struct(month.alias("month_start"), F.lit(None).cast("double").alias("value")),
+        lambda month: F.struct(
+            month.alias("month_start"), F.lit(None).cast("double").alias("value")
+        ),
     )
     repeated = F.size(F.array_distinct(months)) < F.size(months)
     failure = F.raise_error(F.format_string("series %s has a month twice", keys[0]))
@@ -64,32 +68,8 @@ def pair_months(series: DataFrame, pairs: DataFrame) -> DataFrame:
     return _side(series, "y").join(pairs, "y_id").join(_side(series, "x"), ["x_id", "month_start"])
 
 
-def lagged_correlations(series: DataFrame, pairs: DataFrame, max_lag: int) -> DataFrame:
-    """Per pair and `lag_months`, the count `n` and correlation `r` of y with x that much earlier.
-
-    Each month of x carries its neighbours along, so the lags are unfolded after the last shuffle.
-    """
-    month = months_since("month_start")
-    lags = F.explode(F.sequence(F.lit(-max_lag), F.lit(max_lag))).alias("lag_months")
-    neighbourhoods = (
-        _side(series, "x")
-        .select("x_id", month.alias("month"), "x", lags)
-        .groupBy("x_id", F.expr("month + lag_months").alias("month"))
-        .agg(F.collect_list(F.struct("lag_months", "x")).alias("lagged"))
-    )
-    return (
-        _side(series, "y")
-        .select("y_id", month.alias("month"), "y")
-        .join(pairs, "y_id")
-        .join(neighbourhoods, ["x_id", "month"])
-        .select(*PAIR, "y", F.inline("lagged"))
-        .groupBy(*PAIR, "lag_months")
-        .agg(F.count("*").alias("n"), correlation("y", "x").alias("r"))
-    )
-
-
 def latest_values(series: DataFrame, keys: Sequence[str], months_back: int) -> DataFrame:
-    """Each series' `last_month` and `last_value`, and its `earlier_value` that many months before."""
+    """Each series' `last_month` and `last_value`, and the `earlier_value` from `months_back`."""
     observed = series.dropna(subset="value")
     last_month = F.max("month_start").over(Window.partitionBy(*keys))
 

@@ -50,7 +50,9 @@ def most_correlated(
     index = _build_index(targets, n_targets, shard_size, k, min_overlap)
     n_cells = len(index.centroids)
     sample = queries.orderBy(F.xxhash64("id"), "id").limit(audit_size)
-    depths = [depth for (depth,) in index.search(sample, audit_size, n_cells).select("depth").collect()]
+    depths = [
+        depth for (depth,) in index.search(sample, audit_size, n_cells).select("depth").collect()
+    ]
     depth = 1 + int(np.quantile(depths or [0], recall, method="higher"))
 
     found = checkpoint(index.search(queries, n_queries, depth))
@@ -92,7 +94,9 @@ class _Index:
         return matches.withColumn("place", place).where(F.col("place") <= k)
 
 
-def _build_index(targets: DataFrame, count: int, shard_size: int, k: int, min_overlap: int) -> _Index:
+def _build_index(
+    targets: DataFrame, count: int, shard_size: int, k: int, min_overlap: int
+) -> _Index:
     n_cells = min(math.ceil(4 * math.sqrt(count)), MAX_CELLS)
     centroids = train_centroids(targets, "id", "vector", n_cells, _unit_vectors)
     placed = checkpoint(_with_nearest_cells(targets, centroids, 1))
@@ -121,7 +125,9 @@ def _unit_vectors(values: np.ndarray) -> np.ndarray:
     return centred / np.linalg.norm(centred, axis=1, keepdims=True)
 
 
-def _best_matches(queries: pd.DataFrame, targets: pd.DataFrame, k: int, min_overlap: int) -> pd.DataFrame:
+def _best_matches(
+    queries: pd.DataFrame, targets: pd.DataFrame, k: int, min_overlap: int
+) -> pd.DataFrame:
     """Each query's best `k` targets within one shard."""
     if queries.empty or targets.empty:
         return pd.DataFrame()

@@ -23,22 +23,24 @@ def classify_by_rules(
     default: str,
     prefix_lengths: Sequence[int] = PREFIX_LENGTHS,
 ) -> DataFrame:
-    """Label distinct codes by their exact rule, else by the first prefix length with a rule.
+    """Label each code by its exact rule, else by the first prefix length that has a rule.
 
-    `rules` has `code_pattern`, `is_exact` and `label`; all three are added, the first two being
-    null where the default applies. Each code probes a few keys in one equi-join, so the rule
-    table may be of any size.
+    `rules` has a unique `code_pattern`, `is_exact` and `label`. All three are added, the first
+    two being null where the default applies. Each length is an equi-join, so the rule table may
+    be of any size.
     """
-    keys = F.array(code, *[code_prefix(code, length) for length in prefix_lengths])
-    probes = codes.select("*", F.posexplode(keys).alias("_rank", "code_pattern"))
-    matched = probes.withColumn("is_exact", F.col("_rank") == 0).join(
-        rules.select("code_pattern", "is_exact", label), ["code_pattern", "is_exact"], "left"
-    )
-    rule = F.when(F.isnotnull(label), F.struct("_rank", label, "code_pattern", "is_exact"))
-    winners = matched.groupBy(*codes.columns).agg(F.min(rule).alias("_rule"))
-    return winners.select(
+    rule, found = F.col("_rule"), F.col("_found")
+    lookup = rules.select(F.struct(label, "code_pattern", "is_exact").alias("_found"))
+    matched = codes.withColumn("_rule", F.lit(None))
+    for length in (None, *prefix_lengths):
+        # A code that is already placed probes with itself, and so does not crowd a short prefix.
+        key = F.when(F.isnull(rule), code_prefix(code, length)) if length else F.lit(None)
+        joined = matched.join(lookup, F.coalesce(key, code) == found["code_pattern"], "left")
+        right_kind = F.when(found["is_exact"] == (length is None), found)
+        matched = joined.select(*codes.columns, F.coalesce(rule, right_kind).alias("_rule"))
+    return matched.select(
         *codes.columns,
-        F.coalesce(f"_rule.{label}", F.lit(default)).alias(label),
+        F.coalesce(rule[label], F.lit(default)).alias(label),
         "_rule.code_pattern",
         "_rule.is_exact",
     )
@@ -54,12 +56,17 @@ def recode(
     """
     links = crosswalk.groupBy("old_code", "new_code").agg(F.count("*").alias("_links"))
     linked = F.col(code) == F.col("old_code")
-    joined = rows.join(links, linked if applies is None else linked & applies, "left")
-    translated = {
+    if applies is not None:
+        linked &= applies
+    translation = {
         code: F.coalesce("new_code", code),
-        frequency: F.col(frequency) * F.coalesce("_links", F.lit(1)),
+        frequency: F.col(frequency) * F.col("_links"),
     }
-    return joined.withColumns(translated).select(*rows.columns)
+    # Unlike a left join, an inner one lets Spark split up an old code with very many links.
+    translated = rows.join(links, linked).withColumns(translation).select(*rows.columns)
+    return translated.unionByName(
+        rows.join(crosswalk.select("old_code").distinct(), linked, "left_anti")
+    )
 
 
 def prefix_rollup(

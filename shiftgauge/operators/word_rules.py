@@ -9,24 +9,38 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Every text is given the empty word, whose rule is the most frequent label overall.
+from shiftgauge.operators.joins import join_hot_keys
+
+# Every text is given the empty word. Its rule, the most frequent label, ranks below all others.
 _FALLBACK_WORD = ""
 
 
 def fit_word_rules(training: DataFrame, text: str, label: str) -> DataFrame:
     """For each `word`, its most frequent `label` and the smoothed share of texts that have it."""
-    counts = training.select(F.explode(_words(text)).alias("word"), label).groupBy("word", label).count()
+    counts = training.select(
+        F.explode(_words(text)).alias("word"), label
+    ).groupBy("word", label).count()
     best = F.max(F.struct("count", label))
+    share = best["count"] / (F.sum("count") + 1)
     return counts.groupBy("word").agg(
-        best[label].alias("label"), (best["count"] / (F.sum("count") + 1)).alias("confidence")
+        best[label].alias("label"),
+        F.when(F.col("word") != _FALLBACK_WORD, share).otherwise(0.0).alias("confidence"),
+        F.sum("count").alias("n_texts"),
     )
 
 
-def apply_word_rules(rows: DataFrame, rules: DataFrame, key: str, text: str, name: str) -> DataFrame:
+def apply_word_rules(
+    rows: DataFrame, rules: DataFrame, key: str, text: str, name: str
+) -> DataFrame:
     """Replace the text of each distinct `key` by the label of its most confident word."""
     kept = [column for column in rows.columns if column not in (key, text)]
-    votes = rows.select(key, *kept, F.explode(_words(text)).alias("word")).join(rules, "word", "left")
-    return votes.groupBy(key, *kept).agg(F.max(F.struct("confidence", "label"))["label"].alias(name))
+    words = rows.select(key, *kept, F.explode(_words(text)).alias("word"))
+    votes = join_hot_keys(words, rules, "word", "n_texts").unionByName(
+        rows.drop(text), allowMissingColumns=True
+    )
+    return votes.groupBy(key, *kept).agg(
+        F.max(F.struct("confidence", "label"))["label"].alias(name)
+    )
 
 
 def _words(text: str) -> Column:

@@ -54,7 +54,9 @@ def area_month_did(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     separately, in a single iteration. Only the slope is shared.
     """
     run = Run(spark, data_dir, **options)
-    rows = usable_rows(run.read("sector_postings").dropna(subset="area_id"), run.settings.panel_start)
+    rows = usable_rows(
+        run.read("sector_postings").dropna(subset="area_id"), run.settings.panel_start
+    )
     months = monthly_means(rows, ["sector_name", "area_id"], "report_date", "value")
     cells = _with_exposure(run, months.where("mean_value > 0"))
     model = TwoWayModel("log_value", ["treatment"], "sector_name", "month", by=["area_id"])

@@ -53,7 +53,9 @@ def total_panel(postings: DataFrame, exposure: DataFrame, settings: Settings) ->
     cells = postings.where(F.col("month_start") >= settings.panel_start).select(
         "sector_name", "month_start", F.log("mean_value").alias("log_value")
     )
-    return event_panel(cells.join(exposure, "sector_name", "left"), "sector_name", "log_value", "pc1")
+    return event_panel(
+        cells.join(exposure, "sector_name", "left"), "sector_name", "log_value", "pc1"
+    )
 
 
 def remote_panel(split: DataFrame, exposure: DataFrame) -> EventPanel:
@@ -72,7 +74,9 @@ def fit_total(panel: EventPanel, settings: Settings, weight: str | None = None)
 def fit_remote(panel: EventPanel, settings: Settings) -> DataFrame:
     """The three event studies of the triple difference, on `pc1` standardised over cells."""
     scaled = panel._replace(cells=panel.cells.withColumns(z_scores(panel.cells, ["pc1"])))
-    specifications = {name: Specification(column, "pc1") for name, column in REMOTE_OUTCOMES.items()}
+    specifications = {
+        name: Specification(column, "pc1") for name, column in REMOTE_OUTCOMES.items()
+    }
     return fit_event_studies(scaled, specifications, settings.event_month)
 
 
@@ -88,11 +92,13 @@ def remote_coefficients(models: DataFrame) -> DataFrame:
         for outcome in REMOTE_OUTCOMES
         for figure in ("beta", "se")
     ]
-    return event_coefficients(models).groupBy(month_label("month_start").alias("month")).agg(*columns)
+    return event_coefficients(models).groupBy(
+        month_label("month_start").alias("month")
+    ).agg(*columns)
 
 
 def summarise(models: DataFrame) -> DataFrame:
-    """One row per `outcome`: its sample, mean coefficients before and after, and partial R-squared."""
+    """Per `outcome`: its sample, mean coefficients before and after, and partial R-squared."""
     return event_summary(models).withColumnsRenamed({"name": "outcome", "n_entities": "n_sectors"})
 
 
@@ -235,7 +241,9 @@ def event_design_matrix(spark: SparkSession, data_dir: str, **options) -> DataFr
 
 def _load_split(run: Run) -> DataFrame:
     span = run.settings.panel_start, run.settings.share_panel_end
-    panels = [sector_months(feed, *span) for feed in run.read_all("adjusted_postings", "remote_shares")]
+    panels = [
+        sector_months(feed, *span) for feed in run.read_all("adjusted_postings", "remote_shares")
+    ]
     return split_by_remote_share(*panels, run.settings)
 
 

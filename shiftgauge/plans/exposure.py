@@ -18,9 +18,13 @@ EXPOSURE_TABLES = ("occupation_scores", "code_crosswalk", "occupation_employment
 
 
 def measure_sectors(
-    scores: DataFrame, crosswalk: DataFrame, employment: DataFrame, rules: DataFrame, settings: Settings
+    scores: DataFrame,
+    crosswalk: DataFrame,
+    employment: DataFrame,
+    rules: DataFrame,
+    settings: Settings,
 ) -> DataFrame:
-    """Each sector's employment-weighted measures, and its jobs in scored occupations as `weight`."""
+    """Each sector's employment-weighted measures, and scored occupations' jobs as `weight`."""
     occupations = assign_sectors(employment, rules, settings)
     scored = occupations.join(measure_occupations(scores, crosswalk), "occ_code")
     return weighted_rollup(scored, "sector_name", MEASURES, "weight")

@@ -2,17 +2,18 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftgauge.functions.dates import iso_week, month_label, month_of, shift_months
-from shiftgauge.functions.parsing import finite, first_fault, is_finite, iso_date
+from shiftgauge.functions.parsing import finite, first_fault, is_finite, iso_date, parsed_once
 from shiftgauge.operators.joins import membership, stack
 from shiftgauge.operators.ordering import median_split
 from shiftgauge.operators.panels import monthly_means, profile
 from shiftgauge.operators.scaling import share_of_max, with_group_z_score, z_scores
 from shiftgauge.plans.exposure import stored_exposure
 from shiftgauge.run import Run
+from shiftgauge.session import checkpoint
 
 FEED_TABLES = {"raw": "sector_postings", "adjusted": "adjusted_postings", "remote": "remote_shares"}
 READING_KEY = ["sector_name", "area_id", "report_date"]
@@ -27,7 +28,7 @@ DISTINCT_SKETCH_BITS = 14
 
 def with_report_date(feed: DataFrame) -> DataFrame:
     """Add `report_date`, which is null unless the row names a real day."""
-    return feed.withColumn("report_date", iso_date(F.col("date_string")))
+    return feed.select("*", parsed_once(report_date=iso_date(F.col("date_string"))))
 
 
 def is_usable() -> Column:
@@ -58,17 +59,29 @@ def usable_rows(feed: DataFrame, start: date | None = None, end: date | None = N
     return with_report_date(feed).where(is_usable()).drop("date_string")
 
 
-def counted_rows(feed: DataFrame) -> tuple[DataFrame, Observation]:
-    """The usable rows, and counts of all rows and unusable ones that the next action fills in."""
-    counts = Observation()
-    marked = with_report_date(feed).withColumn("usable", F.coalesce(is_usable(), F.lit(False)))
-    observed = marked.observe(
-        counts, F.count("*").alias("n_read"), F.count_if(~F.col("usable")).alias("n_unusable")
-    )
-    return observed.where("usable").drop("date_string", "usable"), counts
+def blank_unusable(feed: DataFrame) -> DataFrame:
+    """All rows, typed, the unusable ones with a null sector, date and value.
+
+    An aggregation then gathers those in one group, which counts them without another scan.
+    """
+    usable = is_usable()
+    blanked = {
+        name: F.when(usable, F.col(name)) for name in ("sector_name", "report_date", "value")
+    }
+    return with_report_date(feed).withColumns(blanked)
 
 
-def sector_months(feed: DataFrame, first: date | None = None, last: date | None = None) -> DataFrame:
+def report_unusable(run: Run, job: str, groups: DataFrame) -> DataFrame:
+    """Report the `n_rows` of the groups of blanked rows, and return the other groups."""
+    groups = checkpoint(groups)
+    (count,) = groups.where(F.isnull("sector_name")).agg(F.zeroifnull(F.sum("n_rows"))).first()
+    run.report(job, n_unusable=count)
+    return groups.dropna(subset="sector_name")
+
+
+def sector_months(
+    feed: DataFrame, first: date | None = None, last: date | None = None
+) -> DataFrame:
     """Each sector's `n_rows` and `mean_value` in the months from `first` through `last`."""
     rows = usable_rows(feed, first, last and shift_months(last, 1))
     return monthly_means(rows, ["sector_name"], "report_date", "value")
@@ -81,7 +94,9 @@ def panel_validation(spark: SparkSession, data_dir: str, **options) -> DataFrame
     out_of_range = F.expr("value < 0 OR (feed = 'remote' AND value > 100)")
     judged = with_verdict(feeds, out_of_range=out_of_range)
     run.concurrently(
-        lambda: run.store("valid_rows", judged.where("verdict = 'ok'").select("feed", *TYPED_COLUMNS)),
+        lambda: run.store(
+            "valid_rows", judged.where("verdict = 'ok'").select("feed", *TYPED_COLUMNS)
+        ),
         lambda: run.store("quarantine/feeds", judged.where("verdict != 'ok'").drop("report_date")),
     )
     different = with_verdict(feeds.groupBy(*feeds.columns).count(), out_of_range=out_of_range)
@@ -93,19 +108,20 @@ def panel_validation(spark: SparkSession, data_dir: str, **options) -> DataFrame
 def monthly_panel(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Store the sector-by-month panel of all three feeds, partitioned by feed and year."""
     run = Run(spark, data_dir, **options)
-    rows, counts = counted_rows(_all_feeds(run))
-    panel = monthly_means(rows, ["feed", "sector_name"], "report_date", "value")
+    rows = blank_unusable(_all_feeds(run))
+    groups = monthly_means(rows, ["feed", "sector_name"], "report_date", "value")
+    panel = report_unusable(run, "monthly_panel", groups)
     layout = ["feed", "year"]
     by_year = panel.withColumn("year", F.year("month_start")).hint("rebalance", *layout)
-    stored = run.store("monthly_panel", by_year, partition_by=layout)
-    run.report("monthly_panel", **counts.get)
-    return stored.drop("year")
+    return run.store("monthly_panel", by_year, partition_by=layout).drop("year")
 
 
 def panel_profile(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Describe the size, span and balance of each daily panel."""
     rows = usable_rows(_all_feeds(Run(spark, data_dir, **options)))
-    balance = [f"{name}_per_{unit}" for unit in ("sector", "day") for name in ("min", "mean", "max")]
+    balance = [
+        f"{name}_per_{unit}" for unit in ("sector", "day") for name in ("min", "mean", "max")
+    ]
     return profile(rows, ["feed"], "sector_name", "report_date", F.lit(1)).toDF(
         "feed", "n_rows", "n_sectors", "n_days", "first_day", "last_day", *balance
     )
@@ -125,7 +141,7 @@ def sector_coverage_audit(spark: SparkSession, data_dir: str, **options) -> Data
 
 
 def standardize_postings(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Put every daily value on common scales: z-scores, share of the maximum, side of the median."""
+    """Give every daily value its z-scores, its share of the maximum and its side of the median."""
     run = Run(spark, data_dir, **options)
     rows = usable_rows(run.read("sector_postings")).select(*READING_KEY, "value")
     scored, overall, share, half = run.concurrently(
@@ -135,7 +151,11 @@ def standardize_postings(spark: SparkSession, data_dir: str, **options) -> DataF
         lambda: median_split(rows, "value"),
     )
     return scored.select(
-        *rows.columns, overall.alias("z_all"), "z_sector", share.alias("share_of_max"), half.alias("half")
+        *rows.columns,
+        overall.alias("z_all"),
+        "z_sector",
+        share.alias("share_of_max"),
+        half.alias("half"),
     )
 
 
@@ -152,7 +172,9 @@ def seasonal_factors(spark: SparkSession, data_dir: str, **options) -> DataFrame
     return (
         days.where("raw > 0 AND adjusted > 0")
         .groupBy("sector_name", iso_week("report_date").alias("iso_week"))
-        .agg(F.count("*").alias("n_matches"), F.expr("exp(avg(ln(raw / adjusted)))").alias("factor"))
+        .agg(
+            F.count("*").alias("n_matches"), F.expr("exp(avg(ln(raw / adjusted)))").alias("factor")
+        )
     )
 
 
@@ -177,9 +199,14 @@ def approx_panel_coverage(spark: SparkSession, data_dir: str, **options) -> Data
     keys = {"approx_sectors": ["sector_name"], "approx_reports": READING_KEY}
     months = rows.groupBy("feed", month_of("report_date").alias("month_start")).agg(
         F.count("*").alias("n_rows"),
-        *[F.hll_sketch_agg(F.xxhash64(*key), DISTINCT_SKETCH_BITS).alias(n) for n, key in keys.items()],
+        *[
+            F.hll_sketch_agg(F.xxhash64(*key), DISTINCT_SKETCH_BITS).alias(n)
+            for n, key in keys.items()
+        ],
+    )
+    periods = months.withColumn(
+        "period", F.explode(F.array(month_label("month_start"), F.lit("all")))
     )
-    periods = months.withColumn("period", F.explode(F.array(month_label("month_start"), F.lit("all"))))
     return periods.groupBy("feed", "period").agg(
         F.sum("n_rows").alias("n_rows"),
         *[F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in keys],

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftgauge.functions.aggregates import weighted_mean
-from shiftgauge.functions.dates import month_label
+from shiftgauge.functions.dates import month_label, within
 from shiftgauge.operators.panels import monthly_means
 from shiftgauge.plans.feeds import READING_KEY, TYPED_COLUMNS, usable_rows, with_verdict
 from shiftgauge.run import Run
@@ -66,28 +66,30 @@ def merge_into_panel(table: VersionedTable, feed: DataFrame, label: str) -> None
 
 
 def postings_upsert(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Merge each year's delivery in turn into a table of the current value per sector, area and day.
+    """Merge yearly deliveries, in turn, into a table of current values per sector, area and day.
 
     A rerun into the same output folder goes on after the last delivery that was merged.
     """
     run = Run(spark, data_dir, **options)
-    judged = with_verdict(run.read("sector_postings"), no_area=F.isnull("area_id"))
-    landed = run.store(
-        "landing/deliveries", judged.withColumn("delivery", F.year("received_at")), ["delivery"]
-    )
+    feed = run.read("sector_postings")
+    judged = with_verdict(feed, no_area=F.isnull("area_id"))
+    accepted = judged.where("verdict = 'ok'").select(*TYPED_COLUMNS)
     table = VersionedTable(spark, run.path("current_postings"))
     table.create(READINGS_SCHEMA)
 
-    def merge_all() -> None:
-        # A delivery is known by its contents, so a year that has grown since is merged again.
-        digest = F.sum(F.xxhash64(*TYPED_COLUMNS).cast("decimal(38)"))
-        for year, checksum in sorted(landed.groupBy("delivery").agg(digest).collect()):
-            if not table.has_applied(label := f"delivery {year} ({checksum})"):
-                accepted = landed.where(f"delivery = {year} AND verdict = 'ok'")
-                merge_readings(table, accepted.select(*TYPED_COLUMNS), label)
-
-    rejected = landed.where("verdict != 'ok'").drop("report_date")
-    run.concurrently(merge_all, lambda: run.store("quarantine/postings", rejected))
+    def merge_deliveries() -> None:
+        # The label includes the size, so a year that has grown since is merged again.
+        for year, size in sorted(feed.groupBy(F.year("received_at")).count().collect()):
+            if not table.has_applied(label := f"delivery {year}, {size} rows"):
+                start, end = (
+                    F.expr(f"make_timestamp_ntz({y}, 1, 1, 0, 0, 0)") for y in (year, year + 1)
+                )
+                merge_readings(
+                    table, accepted.where(within(F.col("received_at"), start, end)), label
+                )
+
+    rejected = judged.where("verdict != 'ok'").drop("report_date")
+    run.concurrently(merge_deliveries, lambda: run.store("quarantine/postings", rejected))
     return table.read()
 
 
@@ -108,5 +110,7 @@ def monthly_panel_refresh(spark: SparkSession, data_dir: str, **options) -> Data
     return table.read().select(
         *["sector_name", "month_start", "n_rows", "mean_value"],
         F.when(kept, F.col("mean_value")).otherwise(F.col("previous_mean")).alias("previous_mean"),
-        F.when(kept, "kept").when(F.isnull("previous_mean"), "new").otherwise("updated").alias("status"),
+        F.when(kept, "kept").when(
+            F.isnull("previous_mean"), "new"
+        ).otherwise("updated").alias("status"),
     )

@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 from shiftgauge.functions.parsing import first_fault, iso_date, plain_decimal
 from shiftgauge.run import Run
 from shiftgauge.session import checkpoint
+from shiftgauge.sources import publishers
 from shiftgauge.sources.deliveries import (
-    OWN_SERIES,
     Layout,
     SheetLayout,
-    TextLayout,
     accepted_records,
     cell_number,
     decode_files,
@@ -23,42 +22,29 @@ from shiftgauge.sources.deliveries import (
 )
 from shiftgauge.sources.versioned import VersionedTable
 
-# The publishers' column headers, tabs and header rows.
-EMPLOYMENT_LAYOUT = SheetLayout(
-    {
-        "occ_code": "OCC_CODE",
-        "occ_title": "OCC_TITLE",
-        "o_group": "O_GROUP",
-        "naics": "NAICS",
-        "tot_emp": "TOT_EMP",
-    }
-)
-CROSSWALK_LAYOUT = SheetLayout({"old_code": "2010 SOC Code", "new_code": "2018 SOC Code"}, header_row=9)
-SCORE_LAYOUT = SheetLayout({"occ_code": "SOC Code", "score": "Score"}, tab="Appendix A")
-OBSERVATION_LAYOUT = TextLayout({"date_text": "observation_date", "value_text": OWN_SERIES})
-POSTING_LAYOUT = TextLayout({"date_text": "dateString", "sector_name": "sectorName", "value_text": "value"})
-
 
 def ingest_employment_workbooks(
     spark: SparkSession, data_dir: str, folder: str | None = None, **options
 ) -> DataFrame:
     """Read a collection of employment spreadsheets into one typed table."""
     run = Run(spark, data_dir, **options)
-    return _ingest_workbooks(run, "employment", folder, EMPLOYMENT_LAYOUT, "tot_emp")
+    return _ingest_workbooks(run, "employment", folder, publishers.EMPLOYMENT, "tot_emp")
 
 
 def ingest_crosswalk_workbooks(
     spark: SparkSession, data_dir: str, folder: str | None = None, **options
 ) -> DataFrame:
     """Read code crosswalk spreadsheets, whose header stands below a title block."""
-    return _ingest_workbooks(Run(spark, data_dir, **options), "crosswalk", folder, CROSSWALK_LAYOUT)
+    run = Run(spark, data_dir, **options)
+    return _ingest_workbooks(run, "crosswalk", folder, publishers.CROSSWALK)
 
 
 def ingest_score_workbooks(
     spark: SparkSession, data_dir: str, folder: str | None = None, **options
 ) -> DataFrame:
     """Read occupation scores from one named tab of spreadsheets that have several."""
-    return _ingest_workbooks(Run(spark, data_dir, **options), "scores", folder, SCORE_LAYOUT, "score")
+    run = Run(spark, data_dir, **options)
+    return _ingest_workbooks(run, "scores", folder, publishers.REGIONAL_SCORES, "score")
 
 
 def ingest_observation_files(
@@ -67,11 +53,11 @@ def ingest_observation_files(
     """Read observation files, whose value column is named after their series, into a long table."""
     run = Run(spark, data_dir, **options)
     files = _delivered(run, "observations", folder)
-    records = _records(run, files, OBSERVATION_LAYOUT, "rejected_files/observations")
+    records = _records(run, files, publishers.OBSERVATIONS, "rejected_files/observations")
     verdict = first_fault(malformed=F.isnotnull("malformed"), bad_date=F.isnull("day"))
-    judged = _typed(records).withColumn("verdict", verdict)
+    judged = _typed(records, "observation_date").withColumn("verdict", verdict)
     accepted = judged.where("verdict = 'ok'").selectExpr(
-        "file_name", "record_no", "series_id", "day AS observation_date", "value"
+        "file_name", "record_no", "series_id", "day AS observation_date", "number AS value"
     )
     result, _ = run.concurrently(
         lambda: run.store("ingested/observations", accepted),
@@ -91,26 +77,29 @@ def ingest_posting_files(
     run = Run(spark, data_dir, **options)
     ledger = VersionedTable(spark, run.path("ingested/posting_ledger"))
     ledger.create("file_name string")
-    number = str(ledger.version)
+    load = f"load={ledger.version}"
     files = _delivered(run, "postings", folder).join(ledger.read(), "file_name", "left_anti")
-    records = _records(run, files, POSTING_LAYOUT, f"rejected_files/postings/load={number}")
+    records = _records(run, files, publishers.SECTOR_FEED, f"rejected_files/postings/{load}")
     verdict = first_fault(
         malformed=F.isnotnull("malformed"),
         no_sector=F.isnull("sector_name"),
-        bad_date=F.isnull("report_date"),
-        no_value=F.isnull("value"),
+        bad_date=F.isnull("day"),
+        no_value=F.isnull("number"),
     )
-    judged = _typed(records).withColumnRenamed("day", "report_date").withColumn("verdict", verdict)
-    typed = judged.select("file_name", "record_no", "sector_name", "report_date", "value", "verdict")
-
-    accepted, quarantined = "ingested/postings", "quarantine/posting_files"
+    judged = _typed(records, "date_string").withColumn("verdict", verdict)
+    columns = ["file_name", "record_no", "sector_name", "day AS report_date", "number AS value"]
+    accepted = judged.where("verdict = 'ok'").selectExpr(*columns)
     run.concurrently(
-        lambda: run.store(f"{accepted}/load={number}", typed.where("verdict = 'ok'")),
-        lambda: run.store(f"{quarantined}/load={number}", judged.where("verdict != 'ok'")),
+        lambda: run.store(f"ingested/postings/{load}", accepted),
+        lambda: run.store(f"quarantine/posting_files/{load}", judged.where("verdict != 'ok'")),
+    )
+    ledger.replace_parts(files.select("file_name"), F.lit(ledger.version), load)
+
+    good = spark.read.schema(accepted.schema).parquet(run.path("ingested/postings"))
+    bad = spark.read.schema(judged.schema).parquet(run.path("quarantine/posting_files"))
+    return good.selectExpr(*accepted.columns, "'ok' AS verdict").unionByName(
+        bad.selectExpr(*columns, "verdict")
     )
-    ledger.replace_parts(files.select("file_name"), F.lit(number), f"load {number}")
-    good, bad = (spark.read.schema(typed.schema).parquet(run.path(t)) for t in (accepted, quarantined))
-    return good.unionByName(bad).drop("load")
 
 
 def _delivered(run: Run, kind: str, folder: str | None) -> DataFrame:
@@ -125,8 +114,9 @@ def _records(run: Run, files: DataFrame, layout: Layout, rejected_name: str) ->
     return accepted_records(decoded, run.store(rejected_name, rejected_files(decoded)))
 
 
-def _typed(records: DataFrame) -> DataFrame:
-    parsed = {"day": iso_date(F.col("date_text")), "value": plain_decimal(F.col("value_text"))}
+def _typed(records: DataFrame, date_column: str) -> DataFrame:
+    """Add each record's `day` and `number`, keeping its text for the quarantine."""
+    parsed = {"day": iso_date(F.col(date_column)), "number": plain_decimal(F.col("value"))}
     return records.withColumns(parsed).withColumnRenamed("position", "record_no").drop("numeric")
 
 

@@ -1,4 +1,4 @@
-"""Learned models that fill gaps and look ahead. Each is saved, reloaded and scored on a hold-out."""
+"""Models that fill gaps and look ahead. Each is saved, reloaded and scored on a hold-out."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,9 +24,13 @@ def impute_missing_ratings(spark: SparkSession, data_dir: str, **options) -> Dat
     codes = checkpoint(load_measures(run).dropna("all", subset=others).withColumn("subset", subset))
     training = codes.where("subset = 'train'")
     model = run.store("rating_model", fit_imputer(training, "rating", others))
-    result = impute(codes, model, others, "predicted").select("occ_code", "subset", "rating", "predicted")
+    result = impute(codes, model, others, "predicted").select(
+        "occ_code", "subset", "rating", "predicted"
+    )
 
-    tested = result.where("subset = 'test'").withColumn("usual", training.agg(F.avg("rating")).scalar())
+    tested = result.where("subset = 'test'").withColumn(
+        "usual", training.agg(F.avg("rating")).scalar()
+    )
     errors = tested.selectExpr(
         "count(*) AS n_test",
         "sqrt(avg(pow(rating - predicted, 2))) AS rmse",
@@ -65,11 +69,15 @@ def postings_forecast(spark: SparkSession, data_dir: str, **options) -> DataFram
     origin = shift_months(run.settings.history_end.replace(day=1), -1)
     last = shift_months(origin, FORECAST_MONTHS)
     months = checkpoint(sector_months(run.read("sector_postings"), last=last))
-    model = run.store("forecast_model", fit_forecaster(months, "sector_name", origin, FORECAST_MONTHS))
+    model = run.store(
+        "forecast_model", fit_forecaster(months, "sector_name", origin, FORECAST_MONTHS)
+    )
     key = ["sector_name", "month_start"]
     actual = months.where(F.col("month_start") > origin).withColumnRenamed("mean_value", "actual")
     predicted = forecast(months, model, "sector_name", origin, FORECAST_MONTHS)
-    result = checkpoint(predicted.join(actual, key, "left").select(*key, "baseline", "actual", "forecast"))
+    result = checkpoint(
+        predicted.join(actual, key, "left").select(*key, "baseline", "actual", "forecast")
+    )
 
     errors = result.groupBy("month_start").agg(
         F.expr("avg(abs(forecast - actual))").alias("mae"),

@@ -33,11 +33,13 @@ def detailed_employment(employment: DataFrame) -> DataFrame:
     """The all-industry rows of single occupations, with their jobs as `weight` if readable."""
     wanted = (F.col("o_group") == "detailed") & (F.col("naics") == ALL_INDUSTRIES)
     weight = whole_number(F.col("tot_emp")).alias("weight")
-    return employment.where(wanted & F.isnotnull("occ_code")).select("occ_code", "occ_title", weight)
+    return employment.where(wanted & F.isnotnull("occ_code")).select(
+        "occ_code", "occ_title", weight
+    )
 
 
 def assign_sectors(employment: DataFrame, rules: DataFrame, settings: Settings) -> DataFrame:
-    """One row per occupation, with its title, total `weight`, sector and the rule that placed it."""
+    """Each occupation with its title, total `weight`, sector and the rule that placed it."""
     occupations = (
         detailed_employment(employment)
         .groupBy("occ_code")
@@ -89,7 +91,7 @@ def sector_mapping(spark: SparkSession, data_dir: str, **options) -> DataFrame:
 
 
 def sector_code_counts(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Count each sector's occupations by the kind of rule that placed them, and rank the sectors."""
+    """Count each sector's occupations by the kind of rule that placed them, and rank by size."""
     run = Run(spark, data_dir, **options)
     mapping = assign_sectors(*run.read_all("occupation_employment", "sector_rules"), run.settings)
     counts = checkpoint(
@@ -114,7 +116,9 @@ def occupation_measures(spark: SparkSession, data_dir: str, **options) -> DataFr
 def code_coverage_audit(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """List each score source's codes that the employment table lacks."""
     run = Run(spark, data_dir, **options)
-    return unknown_codes(*run.read_all("occupation_scores", "code_crosswalk", "occupation_employment"))
+    return unknown_codes(
+        *run.read_all("occupation_scores", "code_crosswalk", "occupation_employment")
+    )
 
 
 def code_hierarchy_rollup(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -129,9 +133,12 @@ def weighted_measure_moments(spark: SparkSession, data_dir: str, **options) -> D
     """Give employment-weighted means, covariances and correlations of the measures."""
     run = Run(spark, data_dir, **options)
     jobs = detailed_employment(run.read("occupation_employment")).where("weight > 0")
-    rows = checkpoint(jobs.join(load_measures(run), "occ_code").select(*MEASURES, "weight"))
-    moments = weighted_moments(rows, list(combinations_with_replacement(MEASURES, 2)), "weight")
-    return moments.selectExpr(
+    totals = jobs.groupBy("occ_code").agg(
+        F.sum("weight").alias("weight"), F.count("*").alias("rows")
+    )
+    occupations = checkpoint(totals.join(load_measures(run), "occ_code").drop("occ_code"))
+    pairs = list(combinations_with_replacement(MEASURES, 2))
+    return weighted_moments(occupations, pairs, "weight", frequency="rows").selectExpr(
         "x_name AS x_measure",
         "y_name AS y_measure",
         "n AS n_rows",
@@ -143,12 +150,14 @@ def occupation_exposure_index(spark: SparkSession, data_dir: str, **options) ->
     """Score occupations by the first principal component of their measures, and halve them."""
     measures = checkpoint(load_measures(Run(spark, data_dir, **options)))
     pc1 = fit_component(measures, MEASURES, ANCHOR_MEASURE).score()
-    scored = measures.select("occ_code", count_present(MEASURES).alias("n_measures"), pc1.alias("pc1"))
+    scored = measures.select(
+        "occ_code", count_present(MEASURES).alias("n_measures"), pc1.alias("pc1")
+    )
     return scored.withColumn("half", median_split(scored, "pc1"))
 
 
 def crosswalk_families(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Group codes tied by splits and merges into the smallest families comparable across systems."""
+    """Group codes tied by splits and merges into families that are comparable across systems."""
     links = Run(spark, data_dir, **options).read("code_crosswalk").dropna()
     edges = links.selectExpr("concat('old', old_code) AS a", "concat('new', new_code) AS b")
     codes = connected_components(edges).selectExpr(

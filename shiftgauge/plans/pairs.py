@@ -4,19 +4,18 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shiftgauge.errors import NotConvergedError
-from shiftgauge.functions.dates import months_since
 from shiftgauge.operators.regression import (
     calibrated,
     fit_lines,
     is_testable,
     predicted,
     residual_diagnostics,
-    rolling_lines,
     with_inference,
     with_residuals,
 )
 from shiftgauge.operators.robust import fit_huber_lines
-from shiftgauge.operators.series import PAIR, lagged_correlations, pair_months
+from shiftgauge.operators.series import PAIR, pair_months
+from shiftgauge.operators.sliding import lagged_lines, rolling_lines
 from shiftgauge.plans.series import SERIES_TABLES, aligned_series, monthly_series
 from shiftgauge.run import Run
 from shiftgauge.session import checkpoint
@@ -72,7 +71,15 @@ def diagnose_residuals(series: DataFrame, catalog: DataFrame, settings: Settings
     return residual_diagnostics(residuals, PAIR, "month_start").selectExpr(
         *PAIR,
         "n AS n_months",
-        *["durbin_watson", "skew", "kurtosis", "jarque_bera", "jarque_bera_p", "omnibus", "omnibus_p"],
+        *[
+            "durbin_watson",
+            "skew",
+            "kurtosis",
+            "jarque_bera",
+            "jarque_bera_p",
+            "omnibus",
+            "omnibus_p",
+        ],
     )
 
 
@@ -101,7 +108,9 @@ def pre_cutoff_fit(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Fit every declared pair on the months before the cutoff, and save the parameters."""
     run = Run(spark, data_dir, **options)
     catalog, *feeds = run.read_all(*SERIES_TABLES)
-    return save_parameters(run, run.store("aligned_series", aligned_series(catalog, *feeds)), catalog)
+    return save_parameters(
+        run, run.store("aligned_series", aligned_series(catalog, *feeds)), catalog
+    )
 
 
 def pair_fit_inference(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -117,10 +126,12 @@ def pair_residual_diagnostics(spark: SparkSession, data_dir: str, **options) ->
 
 
 def trend_comparison(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Put both series of every pair on one scale with the saved fit, before and after the cutoff."""
+    """Put both series of every pair on one scale with the saved fit, in all their months."""
     run = Run(spark, data_dir, **options)
     series, catalog = load_series(run)
-    return run.store("trend_comparison", compare_trends(series, save_parameters(run, series, catalog)))
+    return run.store(
+        "trend_comparison", compare_trends(series, save_parameters(run, series, catalog))
+    )
 
 
 def trend_divergence(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -129,7 +140,9 @@ def trend_divergence(spark: SparkSession, data_dir: str, **options) -> DataFrame
     series, catalog = load_series(run)
     fits = fit_lines(training_points(series, catalog, run.settings), PAIR).where(is_testable())
     month = F.col("month_start")
-    era = F.when(month < run.settings.cutoff, "fit").when(month <= run.settings.event_month, "shock")
+    era = F.when(month < run.settings.cutoff, "fit").when(
+        month <= run.settings.event_month, "shock"
+    )
     months = pair_months(series, fits.select(*PAIR, "intercept", "slope"))
     return (
         months.withColumns({"era": era.otherwise("after"), "predicted": predicted()})
@@ -149,8 +162,7 @@ def trend_divergence(spark: SparkSession, data_dir: str, **options) -> DataFrame
 def rolling_pair_fit(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Follow each pair's line and correlation through five-year windows, to see when it changes."""
     series, catalog = load_series(Run(spark, data_dir, **options))
-    months = pair_months(series, declared_pairs(catalog))
-    fits = rolling_lines(months, PAIR, months_since("month_start"), ROLLING_MONTHS)
+    fits = rolling_lines(series, declared_pairs(catalog), ROLLING_MONTHS)
     filled = fits.where(F.col("n") >= MIN_MONTHS)
     return filled.selectExpr(*PAIR, "month_start", "n AS n_months", "slope", "intercept", "r")
 
@@ -159,10 +171,10 @@ def pair_lead_lag(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Correlate each pair at shifts of up to a year; a positive lag means that x leads."""
     run = Run(spark, data_dir, **options)
     series, catalog = load_series(run)
-    lags = lagged_correlations(
-        training_months(series, run.settings), declared_pairs(catalog), MAX_LAG_MONTHS
-    )
-    return lags.where(F.col("n") >= MIN_MONTHS).withColumnRenamed("n", "n_months")
+    early = training_months(series, run.settings)
+    fits = lagged_lines(early, declared_pairs(catalog), MAX_LAG_MONTHS)
+    filled = fits.where(F.col("n") >= MIN_MONTHS)
+    return filled.selectExpr(*PAIR, "lag_months", "n AS n_months", "r")
 
 
 def robust_pair_fit(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -174,7 +186,9 @@ def robust_pair_fit(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     run.report("robust_pair_fit", iterations=iterations, unconverged_pairs=unfinished)
     if unfinished:
         raise NotConvergedError(f"{unfinished} pairs did not converge in {iterations} iterations")
-    return fits.selectExpr(*PAIR, "n AS n_months", "scale", "intercept", "slope AS coefficient", "loss")
+    return fits.selectExpr(
+        *PAIR, "n AS n_months", "scale", "intercept", "slope AS coefficient", "loss"
+    )
 
 
 def load_series(run: Run) -> tuple[DataFrame, DataFrame]:

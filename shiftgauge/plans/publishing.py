@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftgauge import __version__
+from shiftgauge.errors import JobError
 from shiftgauge.run import Run
 from shiftgauge.sources.versioned import VersionedTable
 
@@ -42,11 +43,13 @@ class Published(NamedTuple):
     rebuilt: bool = False
 
 
-def publish(run: Run, outputs: Mapping[str, Output], targets: Iterable[str]) -> dict[str, Published]:
+def publish(
+    run: Run, outputs: Mapping[str, Output], targets: Iterable[str]
+) -> dict[str, Published]:
     """Bring the targets, and all that they need, up to date. `outputs` lists needs first."""
     wanted = set(targets)
     if unknown := wanted - outputs.keys():
-        raise ValueError(f"no such outputs: {sorted(unknown)}")
+        raise JobError(f"no such outputs: {sorted(unknown)}")
     for name in reversed(outputs):
         if name in wanted:
             wanted.update(outputs[name].needs)

@@ -12,6 +12,7 @@ from shiftgauge.functions.parsing import (
     first_fault,
     grouped_decimal,
     iso_date,
+    parsed_once,
     plain_decimal,
     spelled_date,
 )
@@ -57,9 +58,8 @@ def monthly_prints(parsed: DataFrame, catalog: DataFrame, feed: str, *extra: Col
 
 def monthly_averages(daily: DataFrame, catalog: DataFrame) -> DataFrame:
     """The scaled monthly means of the declared daily series, empty months included."""
-    dated = daily.select(
-        "series_id", iso_date(F.col("date_string")).alias("day"), finite(F.col("value")).alias("value")
-    )
+    day = parsed_once(day=iso_date(F.col("date_string")))
+    dated = daily.select("series_id", day, finite(F.col("value")).alias("value"))
     months = resample_monthly(dated.dropna(subset="day"), "day")
     named = months.join(_declared(catalog, "daily"), "series_id")
     scaled = named.withColumn("value", finite(F.col("value") * F.col("multiplier")))
@@ -96,7 +96,7 @@ def load_observations(spark: SparkSession, data_dir: str, **options) -> DataFram
 
 
 def load_daily_series(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Scale daily series from CSV files and resample them to monthly means, keeping empty months."""
+    """Turn daily series in CSV files into scaled monthly means, keeping empty months."""
     run = Run(spark, data_dir, **options)
     daily = _as_text_files(run, "daily_series", "csv")
     undated = daily.where(F.isnull(iso_date(F.col("date_string"))))
@@ -149,7 +149,9 @@ def latest_series_values(spark: SparkSession, data_dir: str, **options) -> DataF
     series = monthly_series(*run.read_all(*SERIES_TABLES))
     latest = latest_values(series, ["series_id", "series_name"], months_back=12)
     change = percent_change(F.col("earlier_value"), F.col("last_value"))
-    return latest.withColumn("pct_change", change).withColumnRenamed("earlier_value", "year_ago_value")
+    return latest.withColumn("pct_change", change).withColumnRenamed(
+        "earlier_value", "year_ago_value"
+    )
 
 
 def similar_series_search(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -160,14 +162,17 @@ def similar_series_search(spark: SparkSession, data_dir: str, **options) -> Data
     prices = monthly_prints(parse_quotes(quotes), catalog, "quotes")
     cutoff = run.settings.cutoff
     matches = most_correlated(
-        _changes(observed, cutoff), _changes(prices, cutoff), PROPOSALS_PER_SERIES, MIN_SHARED_CHANGES
+        _changes(observed, cutoff),
+        _changes(prices, cutoff),
+        PROPOSALS_PER_SERIES,
+        MIN_SHARED_CHANGES,
     )
     return matches.selectExpr("query AS y_id", "place", "target AS x_id", "n AS n_months", "r")
 
 
 def _parse(rows: DataFrame, day: Column, number: Column) -> DataFrame:
     verdict = first_fault(bad_date=F.isnull("day"), bad_value=F.isnull("number"))
-    return rows.withColumns({"day": day, "number": number}).withColumn("verdict", verdict)
+    return rows.select("*", parsed_once(day=day, number=number)).withColumn("verdict", verdict)
 
 
 def _declared(catalog: DataFrame, feed: str) -> DataFrame:
@@ -186,7 +191,9 @@ def _as_text_files(run: Run, table: str, extension: str) -> DataFrame:
 def _load_prints(run: Run, parsed: DataFrame, feed: str) -> DataFrame:
     rejected = parsed.where("verdict != 'ok'").drop("day", "number")
     result, _ = run.concurrently(
-        lambda: run.export(f"monthly_{feed}", monthly_prints(parsed, run.read("series_catalog"), feed)),
+        lambda: run.export(
+            f"monthly_{feed}", monthly_prints(parsed, run.read("series_catalog"), feed)
+        ),
         lambda: run.store(f"quarantine/{feed}", rejected),
     )
     return result

@@ -56,7 +56,9 @@ OUTPUTS = {
     "pair_fit_inference": Output(pairs.report_inference, _SERIES, ["cutoff"]),
     "pair_residual_diagnostics": Output(pairs.diagnose_residuals, _SERIES, ["cutoff"]),
     "trend_comparison": Output(pairs.compare_trends, ["merge_series", "pre_cutoff_fit"]),
-    "sector_mapping": Output(map_sectors, ["occupation_employment", "sector_rules"], ["default_sector"]),
+    "sector_mapping": Output(
+        map_sectors, ["occupation_employment", "sector_rules"], ["default_sector"]
+    ),
     "exposure_index": Output(_exposure_index, exposure.EXPOSURE_TABLES, ["default_sector"]),
     "measure_agreement": Output(exposure.compare_measures, ["exposure_index"]),
     "measure_histograms": Output(exposure.bin_measures, ["exposure_index"]),
@@ -66,15 +68,21 @@ OUTPUTS = {
     "change_vs_composite": Output(_composite_fits, ["composite_points"]),
     "work/weekly_cells": Output(two_way.window_cells, ["sector_postings"], _WINDOW),
     "work/post_model": Output(two_way.fit_post_model, ["work/weekly_cells"]),
-    "work/exposure_model": Output(two_way.fit_exposure_model, ["work/weekly_cells", "exposure_index"]),
+    "work/exposure_model": Output(
+        two_way.fit_exposure_model, ["work/weekly_cells", "exposure_index"]
+    ),
     "postings_twfe": Output(coefficient_table, ["work/post_model"]),
     "postings_twfe_fit": Output(two_way.describe_post_fit, ["work/post_model"]),
     "exposure_twfe": Output(coefficient_table, ["work/exposure_model"]),
-    "exposure_twfe_fit": Output(two_way.describe_exposure_fit, ["work/exposure_model", "work/post_model"]),
+    "exposure_twfe_fit": Output(
+        two_way.describe_exposure_fit, ["work/exposure_model", "work/post_model"]
+    ),
     "work/posting_months": Output(sector_months, ["adjusted_postings"]),
     "work/share_months": Output(sector_months, ["remote_shares"]),
     "work/total_model": Output(_total_model, _MONTHS, ["panel_start", "event_month"]),
-    "work/remote_models": Output(_remote_models, _REMOTE, ["panel_start", "share_panel_end", "event_month"]),
+    "work/remote_models": Output(
+        _remote_models, _REMOTE, ["panel_start", "share_panel_end", "event_month"]
+    ),
     "event_study": Output(event_studies.total_coefficients, ["work/total_model"]),
     "event_study_summary": Output(_total_summary, ["work/total_model"]),
     "triple_difference": Output(event_studies.remote_coefficients, ["work/remote_models"]),

@@ -68,9 +68,7 @@ class Run:
 
     def export(self, name: str, rows: DataFrame, order: Sequence[Column | str] = ()) -> DataFrame:
         """Overwrite a headed CSV folder and return the same rows, computed only once."""
-        result = checkpoint(rows)
-        if order:
-            result = result.orderBy(*order)
+        result = checkpoint(rows.orderBy(*order) if order else rows)
         write_delimited(result, self.path(f"{name}.csv"))
         return result
 

@@ -14,13 +14,19 @@ _DIALECT = {
 
 # By default Spark reads a quoted empty string as null too. Naming a null marker that never
 # occurs (a Unicode noncharacter) leaves only the bare empty field to mean "missing".
-_UNUSED_NULL_MARKER = "﷐"
+_UNUSED_NULL_MARKER = "\ufdd0"
+
+# A file that may hold quoted line breaks cannot be split between tasks, so files are kept small.
+RECORDS_PER_FILE = 500_000
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = ",") -> None:
     """Overwrite a folder of headed files, with missing values as empty fields."""
-    writer = df.write.options(**_DIALECT, timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
-    writer.csv(path, mode="overwrite", sep=sep)
+    df.write.options(
+        **_DIALECT,
+        timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+        maxRecordsPerFile=RECORDS_PER_FILE,
+    ).csv(path, mode="overwrite", sep=sep)
 
 
 def read_delimited(

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from shiftgauge.functions.parsing import plain_decimal
+from shiftgauge.session import small_frame
 from shiftgauge.sources.decoding import DECODING_ERRORS, Record, sheet_records, text_records
 
 # Stands for the header of a column that each file names after its own series.
@@ -55,15 +56,19 @@ Layout = TextLayout | SheetLayout
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     """A folder of delivered files as a table. A file's series is its name without the extension."""
-    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    return (
-        spark.read.format("binaryFile")
-        .load(folder)
-        .select(
-            name.alias("file_name"),
-            F.regexp_replace(name, r"\.[^.]*$", "").alias("series_id"),
-            "content",
-        )
+    files = spark.read.format("binaryFile").load(folder)
+    filled = files.select(
+        F.col("_metadata.file_name").alias("quoted"), "modificationTime", "content"
+    )
+    # Spark lists files without content but yields no row for them, and they are to be reported.
+    names = ([uri.rpartition("/")[2]] for uri in files.inputFiles())
+    empty = small_frame(spark, names, "quoted string").join(filled, "quoted", "left_anti")
+    name = F.url_decode(F.replace("quoted", F.lit("+"), F.lit("%2B")))
+    return filled.unionByName(empty, allowMissingColumns=True).select(
+        name.alias("file_name"),
+        F.regexp_replace(name, r"\.[^.]*$", "").alias("series_id"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
+        F.coalesce("content", F.lit(b"")).alias("content"),
     )
 
 
@@ -95,7 +100,9 @@ def decode_files(files: DataFrame, layout: Layout) -> DataFrame:
 
 def rejected_files(decoded: DataFrame) -> DataFrame:
     """The files that could not be read, each with the reason."""
-    return decoded.where(F.isnotnull("problem")).select("file_name", F.col("problem").alias("reason"))
+    return decoded.where(F.isnotnull("problem")).select(
+        "file_name", F.col("problem").alias("reason")
+    )
 
 
 def accepted_records(decoded: DataFrame, rejected: DataFrame) -> DataFrame:

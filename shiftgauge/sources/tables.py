@@ -47,8 +47,8 @@ SEPARATORS = {"csv": ",", "tsv": "\t"}
 
 
 def locate_table(files: Files, data_dir: str, table: str) -> str:
-    """The file or folder of a table: `<table>.parquet`, `<table>.csv` or `<table>.tsv`."""
-    for extension in ("parquet", *SEPARATORS):
+    """The file or folder of a table: its name with `.parquet`, `.csv`, `.tsv` or `.json`."""
+    for extension in ("parquet", *SEPARATORS, "json"):
         path = f"{data_dir}/{table}.{extension}"
         if files.exists(path):
             return path
@@ -72,7 +72,9 @@ def check_schema(df: DataFrame, table: str) -> DataFrame:
 
 def read_table(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read an input table in the format that its extension names, checked against its schema."""
-    separator = SEPARATORS.get(path.rsplit(".", 1)[-1])
-    if separator:
-        return read_delimited(spark, path, SCHEMAS[table], separator)
+    extension = path.rsplit(".", 1)[-1]
+    if extension in SEPARATORS:
+        return read_delimited(spark, path, SCHEMAS[table], SEPARATORS[extension])
+    if extension == "json":
+        return spark.read.json(path, SCHEMAS[table], mode="FAILFAST")
     return check_schema(spark.read.parquet(path), table)

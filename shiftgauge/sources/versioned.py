@@ -62,7 +62,9 @@ class VersionedTable:
         wanted = folders if parts is None else folders.keys() & set(parts)
         if not wanted:
             return small_frame(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{folders[p]}" for p in wanted))
+        return self.spark.read.schema(schema).parquet(
+            *(f"{self.path}/{folders[p]}" for p in wanted)
+        )
 
     def replace(self, rows: DataFrame, label: str, notes: Mapping[str, Any] | None = None) -> None:
         """Make `rows` the whole table."""

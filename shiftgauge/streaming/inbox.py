@@ -1,25 +1,30 @@
 """File streams over inbox folders, and the replay of archived tables through them."""
 
 from collections.abc import Callable, Sequence
+from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from shiftgauge.functions.dates import within
 from shiftgauge.operators.joins import stack
 from shiftgauge.run import Run
 from shiftgauge.sources.tables import SCHEMAS
 
 REPLAY_DELIVERIES = 3
 
+_EPOCH = "TIMESTAMP_NTZ'1970-01-01'"
+
 
 def arrival_time() -> Column:
     """`received_at` in microseconds, free of the session's time zone and its clock changes."""
-    return F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01', received_at)")
+    return F.expr(f"timestampdiff(MICROSECOND, {_EPOCH}, received_at)")
 
 
 def read_inbox(spark: SparkSession, inbox: str, table: str) -> DataFrame:
-    """The Parquet files that arrive under `<inbox>/<table>`, as a stream with the table's schema."""
+    """The Parquet files that arrive under `<inbox>/<table>`, as a stream of declared schema."""
     reader = spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", True)
     return reader.parquet(f"{inbox}/{table}")
 
@@ -50,19 +55,34 @@ def drain(
     _split_into_deliveries(run, tables, waiting)
     for number in range(REPLAY_DELIVERIES):
         for table in tables:
-            delivery = f"{waiting}/table={table}/delivery={number}"
+            delivery = f"{waiting}/{table}/delivery-{number}"
             if run.files.exists(delivery):
                 run.files.rename(delivery, f"{folder}/{table}/delivery-{number}")
         query.start().awaitTermination()
 
 
 def _split_into_deliveries(run: Run, tables: Sequence[str], folder: str) -> None:
-    """Cut tables of one schema at the same arrival times, unless an earlier run has done so."""
-    if run.files.exists(f"{folder}/_SUCCESS"):
+    """Cut the tables at the same, evenly spaced arrival times, unless an earlier run has."""
+    marker = f"{folder}/cuts.json"
+    if run.files.exists(marker):
         return
-    rows = stack(dict(zip(tables, run.read_all(*tables))), "table")
-    arrival = arrival_time()
-    first, last = rows.agg(F.min(arrival), F.max(arrival)).first()
-    delivery = F.width_bucket(arrival, F.lit(first), F.lit(last), REPLAY_DELIVERIES) - 1
-    numbered = rows.withColumn("delivery", F.least(delivery, F.lit(REPLAY_DELIVERIES - 1)))
-    numbered.write.parquet(folder, mode="overwrite", partitionBy=["table", "delivery"])
+    archives = dict(zip(tables, run.read_all(*tables)))
+    arrivals = stack(
+        {name: rows.select(arrival_time().alias("at")) for name, rows in archives.items()}, "table"
+    )
+    first, end = arrivals.selectExpr("zeroifnull(min(at))", "zeroifnull(max(at)) + 1").first()
+    cuts = [
+        first + (end - first) * step // REPLAY_DELIVERIES for step in range(REPLAY_DELIVERIES + 1)
+    ]
+    times = [F.expr(f"timestampadd(MICROSECOND, {cut}, {_EPOCH})") for cut in cuts]
+    writes = [
+        partial(
+            rows.where(within(F.col("received_at"), *span)).write.parquet,
+            f"{folder}/{name}/delivery-{number}",
+            mode="overwrite",
+        )
+        for name, rows in archives.items()
+        for number, span in enumerate(pairwise(times))
+    ]
+    run.concurrently(*writes)
+    run.files.write_json(marker, cuts)

@@ -46,7 +46,9 @@ def stream_monthly_panel(
 
     def writer(feed: DataFrame) -> DataStreamWriter:
         last_received = F.max("received_at").alias("last_received")
-        cells = monthly_means(usable_rows(feed), ["sector_name"], "report_date", "value", last_received)
+        cells = monthly_means(
+            usable_rows(feed), ["sector_name"], "report_date", "value", last_received
+        )
         year = F.year("month_start").cast("string")
         return upsert_into(table, cells, ["sector_name", "month_start"], year)
 
@@ -104,7 +106,9 @@ def stream_clean_shares(
     run.files.make_folder(run.path("clean_shares"))
 
     def stored() -> DataFrame:
-        return spark.read.schema(f"{CLEAN_SHARES_SCHEMA}, batch long").parquet(run.path("clean_shares"))
+        return spark.read.schema(f"{CLEAN_SHARES_SCHEMA}, batch long").parquet(
+            run.path("clean_shares")
+        )
 
     def append_new(accepted: DataFrame, batch_id: int) -> None:
         rows = checkpoint(accepted.select(*columns).distinct())
@@ -163,9 +167,11 @@ def stream_latest_postings(
 def stream_remote_split(
     spark: SparkSession, data_dir: str, inbox: str | None = None, **options
 ) -> DataFrame:
-    """Match postings with remote shares as both arrive, and keep monthly on-site and remote means."""
+    """Match postings with remote shares as both arrive, for monthly on-site and remote means."""
     run = Run(spark, data_dir, **options)
-    sums, waiting = (VersionedTable(spark, run.path(f"remote_split/{n}")) for n in ("sums", "waiting"))
+    sums, waiting = (
+        VersionedTable(spark, run.path(f"remote_split/{n}")) for n in ("sums", "waiting")
+    )
 
     def writer(postings: DataFrame, shares: DataFrame) -> DataStreamWriter:
         return match_remote_shares(postings, shares, sums, waiting)

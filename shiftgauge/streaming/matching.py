@@ -66,7 +66,9 @@ def _new_matches(readings: DataFrame) -> DataFrame:
 
     def within_reach(amount: Column) -> Column:
         up_to, before = (
-            F.zeroifnull(F.sum(amount).over(by_arrival.rangeBetween(Window.unboundedPreceding, end)))
+            F.zeroifnull(
+                F.sum(amount).over(by_arrival.rangeBetween(Window.unboundedPreceding, end))
+            )
             for end in (REACH, -REACH - 1)
         )
         return up_to - before

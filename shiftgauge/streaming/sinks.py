@@ -31,7 +31,7 @@ def upsert_into(
 def restate_into(
     table: VersionedTable, aggregate: DataFrame, finish: Callable[[DataFrame], DataFrame]
 ) -> DataStreamWriter:
-    """Publish `finish` of the whole aggregate after each batch, for results that any row can move."""
+    """Publish `finish` of the whole aggregate after each batch, when a row can move all of it."""
     if table.version == 0:
         table.create(finish(table.spark.createDataFrame([], aggregate.schema)).schema)
 
