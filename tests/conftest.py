@@ -3,9 +3,12 @@
 import os
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from shiftgauge.session import build_session
+from tests.odd_rows import ODD_ROWS
 from tests.support import connect
 
 
@@ -14,6 +17,8 @@ def spark(tmp_path_factory):
     conf = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        # No result may depend on the session's zone, so the tests use one with clock changes.
+        "spark.sql.session.timeZone": "America/Sao_Paulo",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
     }
     session = build_session("local[*]", conf)
@@ -33,9 +38,15 @@ def small_dir(data_root):
 
 
 @pytest.fixture(scope="session", params=os.environ.get("TEST_SCALES", "sf0.01").split(","))
-def data_dir(request, data_root):
-    """The tables that whole jobs are checked on; `TEST_SCALES` can name other folders."""
-    return str(data_root / request.param)
+def data_dir(request, data_root, tmp_path_factory):
+    """The sample tables with odd rows added; `TEST_SCALES` can name other folders to start from."""
+    folder = tmp_path_factory.mktemp("tables")
+    for table, rows in ODD_ROWS.items():
+        sample = pq.read_table(data_root / request.param / f"{table}.parquet")
+        extra = [dict(zip(sample.column_names, row, strict=True)) for row in rows]
+        both = pa.concat_tables([sample, pa.Table.from_pylist(extra, sample.schema)])
+        pq.write_table(both, folder / f"{table}.parquet")
+    return str(folder)
 
 
 @pytest.fixture(scope="session")
@@ -45,10 +56,11 @@ def duck(data_dir):
 
 @pytest.fixture
 def many_partitions(spark):
-    """Keep small shuffles spread over all partitions and unbroadcast, as large ones would be."""
+    """Treat small data as if it were large: many partitions and batches, and no broadcasts."""
     overrides = {
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "3",
     }
     for key, value in overrides.items():
         spark.conf.set(key, value)

@@ -1,6 +1,8 @@
 """Helpers for building inputs and comparing results."""
 
 import json
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
 
 import duckdb
@@ -8,14 +10,26 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shiftgauge.crosscheck import crosscheck_sql
+from shiftgauge.session import small_frame
 from shiftgauge.sources.tables import SCHEMAS
 
 
+def frame(spark, rows, schema):
+    """A DataFrame of hand-written rows."""
+    return small_frame(spark, rows, schema)
+
+
+def from_pandas(spark, rows):
+    """A pandas frame in Spark, with NaN as null."""
+    return spark.createDataFrame(_as_arrow(rows))
+
+
 def connect(data_dir):
     """DuckDB with the folder's input tables as views."""
     connection = duckdb.connect()
@@ -46,6 +60,22 @@ def report(out_dir, name):
     return json.loads((Path(out_dir) / "reports" / f"{name}.json").read_text())
 
 
+@contextmanager
+def stop_at_call(owner, method, number=1):
+    """Expect the block to be stopped by a failure at the given call of a method."""
+    original, calls = getattr(owner, method), count(1)
+
+    def failing(*arguments, **keywords):
+        if next(calls) == number:
+            raise InterruptedError("stopped by the test")
+        return original(*arguments, **keywords)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(owner, method, failing)
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield
+
+
 def tuples(df):
     """A DataFrame's rows as plain tuples in a fixed order, nulls first."""
     return sorted(map(tuple, df.collect()), key=lambda row: [(v is not None, v) for v in row])
