@@ -1,4 +1,4 @@
-"""Bootstrap and permutation draws for the line of `y` on `x`.
+"""Bootstrap, permutation and sign-flip draws.
 
 Randomness comes from hashes of each point's key, so a retried task, another row order or another
 partitioning gives the same draws.
@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from shiftgauge.functions.aggregates import varies
+from shiftgauge.session import spread
 
 # The expected number of points that are shuffled among each other in one task.
 PERMUTATION_BLOCK = 4096
@@ -23,11 +24,8 @@ def bootstrap_slopes(points: DataFrame, key: str, fit: Row, draws: int, seed: in
     In a Poisson bootstrap each point decides alone how often it is drawn, so all resamples are
     summed on the map side in one pass.
     """
-    numbers = F.explode(F.sequence(F.lit(1), F.lit(draws))).alias("draw")
-    drawn = _centred(points, key, fit).select(
-        F.xxhash64(key, F.lit(seed)).alias("id"), "x", "y", numbers
-    )
-    resamples = drawn.withColumn("w", _poisson_count(F.xxhash64("id", "draw"))).where("w > 0")
+    drawn = _with_draws(_centred(points, key, fit), key, draws, seed)
+    resamples = drawn.withColumn("w", _poisson_count(F.col("random"))).where("w > 0")
     slope = F.expr(
         "try_divide(sum(w) * sum(w * x * y) - sum(w * x) * sum(w * y),"
         " sum(w) * sum(w * x * x) - sum(w * x) * sum(w * x))"
@@ -62,6 +60,19 @@ def permuted_correlations(
     return products.groupBy("draw").agg((F.sum("sxy") / math.sqrt(fit.sxx * fit.syy)).alias("r"))
 
 
+def sign_flipped_sums(scores: DataFrame, key: str, draws: int, seed: int = 0) -> DataFrame:
+    """The `total` of the keys' `score` after each draw of random signs."""
+    drawn = _with_draws(scores, key, draws, seed)
+    return drawn.groupBy("draw").agg(F.expr("sum(if(random < 0, -score, score))").alias("total"))
+
+
+def _with_draws(rows: DataFrame, key: str, draws: int, seed: int) -> DataFrame:
+    """Each row once per `draw`, with a uniform 64-bit `random` in place of its key."""
+    hashed = spread(rows, key).withColumn(key, F.xxhash64(key, F.lit(seed)))
+    copies = hashed.withColumn("draw", F.explode(F.sequence(F.lit(1), F.lit(draws))))
+    return copies.withColumn("random", F.xxhash64(key, "draw")).drop(key)
+
+
 def _centred(points: DataFrame, key: str, fit: Row) -> DataFrame:
     y_mean = fit.intercept + fit.slope * fit.x_mean
     return points.select(

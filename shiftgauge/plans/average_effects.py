@@ -1,6 +1,7 @@
 """Difference-in-differences: one average effect of exposure over all months after the event."""
 
 import math
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from shiftgauge.errors import NotConvergedError
 from shiftgauge.functions.dates import months_since
 from shiftgauge.operators.fixed_effects import (
+    Absorbed,
     TwoWayModel,
     absorb,
     clustered_variances,
@@ -16,6 +18,7 @@ from shiftgauge.operators.fixed_effects import (
 )
 from shiftgauge.operators.panels import monthly_means
 from shiftgauge.operators.poisson import fit_poisson
+from shiftgauge.operators.resampling import sign_flipped_sums
 from shiftgauge.plans.event_studies import load_total_panel
 from shiftgauge.plans.exposure import stored_exposure
 from shiftgauge.plans.feeds import sector_months, usable_rows
@@ -23,6 +26,9 @@ from shiftgauge.run import Run
 from shiftgauge.session import checkpoint, small_frame
 from shiftgauge.settings import Settings
 
+MODEL = TwoWayModel("log_value", ["treatment"], entity="sector_name", period="month")
+SIGN_DRAWS = 999
+
 # The largest relative error that solved effects may leave in their normal equations.
 MAX_IMBALANCE = 1e-8
 
@@ -32,14 +38,11 @@ def exposure_did(spark: SparkSession, data_dir: str, **options) -> DataFrame:
 
     The two-way error is that of Cameron, Gelbach and Miller (2011).
     """
-    run = Run(spark, data_dir, **options)
-    cells = load_total_panel(run).cells.withColumns(_treatment(run.settings))
-    model = TwoWayModel("log_value", ["treatment"], "sector_name", "month")
-    absorbed = absorb(single_rows(cells), model)
+    absorbed = _absorbed_panel(Run(spark, data_dir, **options))
     slope = pooled_slope(absorbed)
     clusters = {"sector": ["sector_name"], "month": ["month"], "cell": ["sector_name", "month"]}
     both_ways = F.expr("variance_sector + variance_month - variance_cell")
-    return clustered_variances(absorbed, model, slope, clusters).select(
+    return clustered_variances(absorbed, MODEL, slope, clusters).select(
         F.col("n_cell").alias("n_cells"),
         F.lit(slope.estimate).alias("estimate"),
         *[F.sqrt(f"variance_{name}").alias(f"se_{name}") for name in clusters],
@@ -47,6 +50,26 @@ def exposure_did(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     )
 
 
+def exposure_did_sign_test(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Test for no average effect by flipping the signs of whole sectors' scores at random.
+
+    Clustered t tests reject too often when sectors are few or unequal. This score bootstrap
+    (Kline and Santos, 2012) does not rely on their number, and needs no refit per draw.
+    """
+    absorbed = _absorbed_panel(Run(spark, data_dir, **options))
+    slope = pooled_slope(absorbed)
+    share_of_slope = F.expr("sum(treatment * log_value)") / slope.sxx
+    scores = checkpoint(absorbed.cells.groupBy("sector_name").agg(share_of_slope.alias("score")))
+    as_strong = F.count_if(F.abs("total") >= abs(slope.estimate) * (1 - 1e-9))
+    return sign_flipped_sums(scores, "sector_name", SIGN_DRAWS).agg(
+        F.lit(scores.count()).cast("long").alias("n_sectors"),
+        F.lit(slope.estimate).alias("estimate"),
+        F.lit(SIGN_DRAWS).alias("n_draws"),
+        ((1 + as_strong) / (1 + SIGN_DRAWS)).alias("p_value"),
+        F.percentile(F.abs("total"), 0.95).alias("critical_estimate"),
+    )
+
+
 def area_month_did(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Estimate the effect within local markets, with sector-by-area and area-by-month effects.
 
@@ -59,7 +82,7 @@ def area_month_did(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     )
     months = monthly_means(rows, ["sector_name", "area_id"], "report_date", "value")
     cells = _with_exposure(run, months.where("mean_value > 0"))
-    model = TwoWayModel("log_value", ["treatment"], "sector_name", "month", by=["area_id"])
+    model = replace(MODEL, by=["area_id"])
     absorbed = absorb(single_rows(cells.withColumn("log_value", F.log("mean_value"))), model)
     slope = pooled_slope(absorbed)
     run.report("area_month_did", iterations=1, imbalance=slope.imbalance)
@@ -90,6 +113,12 @@ def _treatment(settings: Settings) -> dict[str, Column]:
     return {"month": month, "treatment": F.when(month > 0, F.col("pc1")).otherwise(0.0)}
 
 
+def _absorbed_panel(run: Run) -> Absorbed:
+    """The event study's cells, with sector and month effects removed."""
+    cells = load_total_panel(run).cells.withColumns(_treatment(run.settings))
+    return absorb(single_rows(cells), MODEL)
+
+
 def _with_exposure(run: Run, months: DataFrame) -> DataFrame:
     cells, exposure = run.concurrently(lambda: checkpoint(months), lambda: stored_exposure(run))
     scored = exposure.select("sector_name", "pc1").dropna()

@@ -19,7 +19,7 @@ from shiftgauge.operators.event_study import (
 from shiftgauge.operators.joins import require_unique, stack
 from shiftgauge.operators.scaling import z_scores
 from shiftgauge.plans.exposure import stored_exposure
-from shiftgauge.plans.feeds import sector_months
+from shiftgauge.plans.feeds import load_months, sector_months
 from shiftgauge.run import Run
 from shiftgauge.session import checkpoint
 from shiftgauge.settings import MEASURES, Settings
@@ -36,14 +36,17 @@ REMOTE_SCHEMA = (
 
 
 def split_by_remote_share(postings: DataFrame, shares: DataFrame, settings: Settings) -> DataFrame:
-    """From two monthly panels, the logs of on-site and remote postings where both are positive."""
+    """From two monthly panels, the logs of on-site and remote postings, and their `gap`.
+
+    The gap is null unless both amounts are positive.
+    """
     key = ["sector_name", "month_start"]
     cells = postings.select(*key, F.col("mean_value").alias("postings")).join(
         shares.select(*key, F.col("mean_value").alias("share")), key
     )
     in_panel = F.col("month_start").between(settings.panel_start, settings.share_panel_end)
     onsite, remote = log_parts(F.col("postings"), F.col("share"))
-    return cells.where(in_panel & F.expr("postings > 0 AND share > 0 AND share < 100")).withColumns(
+    return cells.where(in_panel).withColumns(
         {"log_onsite": onsite, "log_remote": remote, "gap": remote - onsite}
     )
 
@@ -121,9 +124,8 @@ def banded_paths(total: DataFrame, remote: DataFrame) -> DataFrame:
 
 def load_total_panel(run: Run) -> EventPanel:
     """The cells of the main event study, from the run's inputs; reports how many were dropped."""
-    start = run.settings.panel_start
     postings, exposure = run.concurrently(
-        lambda: checkpoint(sector_months(run.read("adjusted_postings"), start)),
+        lambda: load_months(run, "adjusted_postings", run.settings.panel_start),
         lambda: stored_exposure(run),
     )
     return _reported(run, "event_study", total_panel(postings, exposure, run.settings))
@@ -149,7 +151,7 @@ def event_study_summary(spark: SparkSession, data_dir: str, **options) -> DataFr
 
 def remote_decomposition(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Split each sector's monthly postings into on-site and remote amounts, in logs."""
-    return _load_split(Run(spark, data_dir, **options))
+    return _load_split(Run(spark, data_dir, **options)).dropna(subset="gap")
 
 
 def triple_difference(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -177,8 +179,8 @@ def event_study_bands(spark: SparkSession, data_dir: str, **options) -> DataFram
     run = Run(spark, data_dir, **options)
     settings = run.settings
     postings, shares, exposure = run.concurrently(
-        lambda: checkpoint(sector_months(run.read("adjusted_postings"), settings.panel_start)),
-        lambda: checkpoint(sector_months(run.read("remote_shares"), settings.panel_start)),
+        lambda: load_months(run, "adjusted_postings", settings.panel_start),
+        lambda: load_months(run, "remote_shares", settings.panel_start),
         lambda: stored_exposure(run),
     )
 

@@ -1,11 +1,15 @@
 """Sector exposure: employment-weighted measures and their first principal component."""
 
+from functools import partial
 from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shiftgauge.functions.aggregates import correlation
 from shiftgauge.operators.descriptive import histogram
-from shiftgauge.operators.joins import require_unique
+from shiftgauge.operators.joins import require_unique, stack
+from shiftgauge.operators.ordering import at_least_median
 from shiftgauge.operators.principal import Component, fit_component
 from shiftgauge.operators.regression import fit_column_pairs, line_points
 from shiftgauge.operators.taxonomy import weighted_rollup
@@ -96,6 +100,29 @@ def exposure_loadings(spark: SparkSession, data_dir: str, **options) -> DataFram
     return component.to_table(spark).withColumnRenamed("n", "n_sectors")
 
 
+def exposure_index_sensitivity(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Refit the composite without each measure in turn, to see whether one source decides it.
+
+    On the sectors that have every measure, `r` correlates the refitted index with the full one,
+    and `n_switched` counts the sectors that change half.
+    """
+    run = Run(spark, data_dir, **options)
+    sectors = stored_exposure(run).dropna(subset="pc1")
+    sectors = sectors.withColumn("is_high", at_least_median(sectors, "pc1"))
+
+    def without(omitted: str) -> DataFrame:
+        others = [measure for measure in MEASURES if measure != omitted]
+        refitted = sectors.withColumn("refit", fit_component(sectors, others, others[0]).score())
+        return refitted.agg(
+            F.count("*").alias("n_sectors"),
+            correlation("refit", "pc1").alias("r"),
+            F.count_if(at_least_median(refitted, "refit") != F.col("is_high")).alias("n_switched"),
+        )
+
+    results = run.concurrently(*(partial(without, measure) for measure in MEASURES))
+    return stack(dict(zip(MEASURES, results)), "omitted_measure")
+
+
 def measure_agreement(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Show how well the measures agree across sectors, and store each pair's line for drawing."""
     run = Run(spark, data_dir, **options)

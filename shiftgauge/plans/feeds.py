@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shiftgauge.functions.aggregates import varies
 from shiftgauge.functions.dates import iso_week, month_label, month_of, shift_months
 from shiftgauge.functions.parsing import finite, first_fault, is_finite, iso_date, parsed_once
 from shiftgauge.operators.joins import membership, stack
@@ -19,6 +20,7 @@ FEED_TABLES = {"raw": "sector_postings", "adjusted": "adjusted_postings", "remot
 READING_KEY = ["sector_name", "area_id", "report_date"]
 TYPED_COLUMNS = [*READING_KEY, "value", "received_at"]
 
+LATE_AFTER_DAYS = 7
 PERCENTILES = (5, 25, 50, 75, 95)
 
 # Sketch sizes for a rank error of 0.05% and a relative standard error of 0.8% in distinct counts.
@@ -87,6 +89,13 @@ def sector_months(
     return monthly_means(rows, ["sector_name"], "report_date", "value")
 
 
+def load_months(
+    run: Run, table: str, first: date | None = None, last: date | None = None
+) -> DataFrame:
+    """The `sector_months` of one of the run's feeds, computed now so that it is scanned once."""
+    return checkpoint(sector_months(run.read(table), first, last))
+
+
 def panel_validation(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Store the feeds' good rows typed, quarantine the others, and count each fault."""
     run = Run(spark, data_dir, **options)
@@ -127,6 +136,28 @@ def panel_profile(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     )
 
 
+def reporting_lag_profile(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Show how late each feed's months came in and how often they were revised.
+
+    A reading is a sector, area and day. Its lag runs from that day to its first arrival, and it is
+    revised if its rows disagree. `last_received` tells when a month's means stopped moving.
+    """
+    rows = usable_rows(_all_feeds(Run(spark, data_dir, **options)))
+    readings = rows.groupBy("feed", *READING_KEY).agg(
+        F.datediff(F.min("received_at").cast("date"), "report_date").alias("lag"),
+        varies("value").alias("revised"),
+        F.max("received_at").alias("received_at"),
+    )
+    return readings.groupBy("feed", month_of("report_date").alias("month_start")).agg(
+        F.count("*").alias("n_readings"),
+        F.count_if(F.col("lag") > LATE_AFTER_DAYS).alias("n_late"),
+        F.count_if("revised").alias("n_revised"),
+        F.avg("lag").alias("mean_lag_days"),
+        F.max("lag").alias("max_lag_days"),
+        F.max("received_at").alias("last_received"),
+    )
+
+
 def sector_coverage_audit(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """List the sectors that joins would drop, because a feed or their exposure is missing."""
     run = Run(spark, data_dir, **options)

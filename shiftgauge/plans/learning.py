@@ -7,7 +7,7 @@ from shiftgauge.functions.dates import shift_months
 from shiftgauge.operators.forecasting import fit_forecaster, forecast
 from shiftgauge.operators.imputation import fit_imputer, impute
 from shiftgauge.operators.word_rules import apply_word_rules, fit_word_rules
-from shiftgauge.plans.feeds import sector_months
+from shiftgauge.plans.feeds import load_months
 from shiftgauge.plans.occupations import load_measures, map_sectors
 from shiftgauge.run import Run
 from shiftgauge.session import checkpoint
@@ -68,7 +68,7 @@ def postings_forecast(spark: SparkSession, data_dir: str, **options) -> DataFram
     run = Run(spark, data_dir, **options)
     origin = shift_months(run.settings.history_end.replace(day=1), -1)
     last = shift_months(origin, FORECAST_MONTHS)
-    months = checkpoint(sector_months(run.read("sector_postings"), last=last))
+    months = load_months(run, "sector_postings", last=last)
     model = run.store(
         "forecast_model", fit_forecaster(months, "sector_name", origin, FORECAST_MONTHS)
     )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from shiftgauge.functions.parsing import plain_decimal
-from shiftgauge.session import small_frame
+from shiftgauge.session import small_frame, spread
 from shiftgauge.sources.decoding import DECODING_ERRORS, Record, sheet_records, text_records
 
 # Stands for the header of a column that each file names after its own series.
@@ -90,12 +90,8 @@ def decode_files(files: DataFrame, layout: Layout) -> DataFrame:
             *[(name, pa.string()) for name in layout.columns],
         ]
     )
-    # Decoding costs far more than moving the bytes, so the files are spread over all cores first.
-    contents = files.select("file_name", "series_id", "content")
-    tasks = max(files.sparkSession.sparkContext.defaultParallelism, contents.rdd.getNumPartitions())
-    return contents.repartition(tasks, "file_name").mapInArrow(
-        partial(_decode_batches, layout, schema), from_arrow_schema(schema)
-    )
+    contents = spread(files.select("file_name", "series_id", "content"), "file_name")
+    return contents.mapInArrow(partial(_decode_batches, layout, schema), from_arrow_schema(schema))
 
 
 def rejected_files(decoded: DataFrame) -> DataFrame:

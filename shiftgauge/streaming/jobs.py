@@ -112,9 +112,9 @@ def stream_clean_shares(
 
     def append_new(accepted: DataFrame, batch_id: int) -> None:
         rows = checkpoint(accepted.select(*columns).distinct())
-        (days,) = rows.agg(F.collect_set(F.trunc("report_date", "month"))).first()
-        same_months = F.trunc("report_date", "month").isin(days)
-        earlier = stored().where((F.col("batch") < batch_id) & same_months).drop("batch")
+        span = rows.selectExpr("string(min(report_date))", "string(max(report_date))").first()
+        same_dates = F.col("report_date").between(*span)
+        earlier = stored().where((F.col("batch") < batch_id) & same_dates).drop("batch")
         run.store(f"clean_shares/batch={batch_id}", rows.subtract(earlier))
 
     def land(judged: DataFrame, batch_id: int) -> None:
@@ -180,7 +180,7 @@ def stream_remote_split(
     return sums.read().selectExpr(
         *["sector_name", "month_start", "n_matches"],
         "remote / n_matches AS mean_remote",
-        "(postings - remote) / n_matches AS mean_onsite",
+        "onsite / n_matches AS mean_onsite",
     )
 
 

@@ -26,7 +26,7 @@ WAITING_SCHEMA = (
     "sector_name string, area_id bigint, report_date date, side string, arrival long, "
     "n long, total double"
 )
-SUMS_SCHEMA = "sector_name string, month_start date, n_matches long, postings double, remote double"
+SUMS_SCHEMA = "sector_name string, month_start date, n_matches long, onsite double, remote double"
 
 _OTHER_SIDE = {"postings": "shares", "shares": "postings"}
 
@@ -86,7 +86,7 @@ def _new_matches(readings: DataFrame) -> DataFrame:
         .groupBy("sector_name", month_of("report_date").alias("month_start"))
         .agg(
             F.expr("sum(n * share_n)").alias("n_matches"),
-            F.expr("sum(total * share_n)").alias("postings"),
+            F.expr("sum(total * (share_n - share_total / 100))").alias("onsite"),
             F.expr("sum(total * share_total / 100)").alias("remote"),
         )
     )
@@ -95,7 +95,7 @@ def _new_matches(readings: DataFrame) -> DataFrame:
 def _add_sums(table: VersionedTable, additions: DataFrame, label: str) -> None:
     year = F.year("month_start").cast("string")
     both = table.overlapping(additions, year).unionByName(additions)
-    totals = [F.sum(name).alias(name) for name in ("n_matches", "postings", "remote")]
+    totals = [F.sum(name).alias(name) for name in ("n_matches", "onsite", "remote")]
     table.replace_parts(both.groupBy("sector_name", "month_start").agg(*totals), year, label)
 
 

@@ -145,6 +145,18 @@ def test_average_effect_with_three_clusterings(spark, data_dir, cells):
     assert_same_rows(average_effects.exposure_did(spark, data_dir), [expected])
 
 
+def test_sign_flips_agree_with_plain_simulation(spark, data_dir, cells):
+    effects = dense.dummies(cells.sector_name, cells.month_start)
+    x, y = dense.residualise(np.column_stack([treatment(cells), cells.log_value]), effects).T
+    scores = dense.cluster_sums(x * y / (x @ x), cells.sector_name)[:, 0]
+    drawn = np.abs(np.random.default_rng(1).choice([-1, 1], (10_000, len(scores))) @ scores)
+
+    (result,) = average_effects.exposure_did_sign_test(spark, data_dir).collect()
+    assert (result.n_sectors, result.estimate) == (len(scores), pytest.approx(scores.sum()))
+    assert result.p_value == pytest.approx((drawn >= abs(scores.sum())).mean(), abs=0.05)
+    assert result.critical_estimate == pytest.approx(np.quantile(drawn, 0.95), rel=0.1)
+
+
 def test_average_effect_within_areas(spark, data_dir, duck, scored):
     rows = restated(duck, "usable_rows", "feed = 'raw' AND month_start >= '2021-01-01'")
     cells = rows.groupby(["area_id", "sector_name", "month_start"], as_index=False).value.mean()

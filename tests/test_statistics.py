@@ -1,6 +1,7 @@
 """Scaling, composites, line fits, resampling and series operators on small made-up rows."""
 
 from datetime import date
+from itertools import batched
 
 import numpy as np
 import pandas as pd
@@ -103,6 +104,32 @@ def test_no_component_without_variation(spark, rows):
     assert column(df, component.score()) == [None] * len(rows)
 
 
+def test_regression_report_of_a_worked_example(spark):
+    # Fourteen monthly index closes and posting levels, and their report as printed, rounded.
+    closes = [2704.1, 2784.49, 2834.4, 2945.83, 2752.06, 2941.76, 2980.38]
+    closes += [2926.46, 2976.74, 3037.56, 3140.98, 3230.78, 3225.52, 2954.22]
+    levels = [170.741935, 175.607143, 170.967742, 166.733333, 166.258065, 166.833333, 173.064516]
+    levels += [172.0, 175.066667, 180.354839, 183.7, 188.870968, 188.741935, 194.551724]
+    printed = """
+        intercept 64.2583  intercept_se 35.820  intercept_t 1.794  intercept_p 0.098
+        intercept_low -13.787  intercept_high 142.304
+        slope 0.0380  slope_se 0.012  slope_t 3.143  slope_p 0.00849
+        slope_low 0.012  slope_high 0.064
+        r2 0.451  adj_r2 0.406  f_stat 9.877  log_likelihood -46.129  aic 96.26  bic 97.54
+        omnibus 8.898  omnibus_p 0.012  skew 1.129  kurtosis 4.863
+        durbin_watson 0.848  jarque_bera 4.996  jarque_bera_p 0.0823
+    """
+    rows = [("only", month, x, y) for month, (x, y) in enumerate(zip(closes, levels))]
+    sample = frame(spark, rows, "pair string, month int, x double, y double")
+    residuals = regression.with_residuals(sample, ["pair"])
+    inference = regression.with_inference(regression.fit_lines(sample, ["pair"]))
+    result = inference.join(regression.residual_diagnostics(residuals, ["pair"], "month"), "pair")
+    (row,) = result.collect()
+    for name, text in batched(printed.split(), 2):
+        assert round(row[name], len(text.partition(".")[2])) == float(text), name
+    assert round(row.condition_number, -2) == 56300
+
+
 def test_exact_and_tiny_fits_are_not_tested(spark):
     for xs, ys in [([1, 2, 3, 4], [0.1, 0.2, 0.3, 0.4]), ([1, 2], [5, 3]), ([1, 1, 1], [1, 2, 4])]:
         assert regression.with_inference(regression.fit_lines(points(spark, xs, ys))).isEmpty()
