@@ -38,10 +38,9 @@ def _beta_fraction(a: np.ndarray, b: np.ndarray, x: np.ndarray) -> np.ndarray:
     while True:
         tail = np.ones_like(x)
         for m in range(depth, 0, -1):
-            tail = 1 + m * (b - m) * x / ((a + 2 * m - 1) * (a + 2 * m)) / tail
-            tail = 1 - (a + m - 1) * (a + b + m - 1) * x / (
-                (a + 2 * m - 2) * (a + 2 * m - 1)
-            ) / tail
+            even = m * (b - m) * x / ((a + 2 * m - 1) * (a + 2 * m))
+            odd = -(a + m - 1) * (a + b + m - 1) * x / ((a + 2 * m - 2) * (a + 2 * m - 1))
+            tail = 1 + odd / (1 + even / tail)
         if np.allclose(tail, previous, rtol=1e-13, atol=0) or depth > math.sqrt(_LARGEST_DF):
             return tail
         depth, previous = 2 * depth, tail

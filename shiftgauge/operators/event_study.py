@@ -196,9 +196,8 @@ def sparse_design(
         entities.sparkSession, enumerate(panel.months), "month long, month_start date"
     )
     cells = panel.cells.join(F.broadcast(calendar), "month_start").join(entities, panel.entity)
-    return cells.select(
-        panel.entity, "month_start", F.inline(entries)
-    ).dropna(subset="column_index")
+    unfolded = cells.select(panel.entity, "month_start", F.inline(entries))
+    return unfolded.dropna(subset="column_index")
 
 
 def _positions(chosen: MonthFilter) -> Column:

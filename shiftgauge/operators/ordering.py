@@ -8,7 +8,7 @@ import operator
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from shiftgauge.session import checkpoint, small_frame
@@ -37,19 +37,12 @@ def exact_median(
     fraction, ranks = 0.5, None
     while True:
         targets = [max(fraction - 2 / accuracy, 0.0), min(fraction + 2 / accuracy, 1.0)]
-        size, pivots = values.agg(
-            F.count("*"), F.percentile_approx(value, targets, accuracy)
-        ).first()
+        sketch = F.percentile_approx(value, targets, accuracy)
+        size, pivots = values.agg(F.count("*"), sketch).first()
         if size == 0:
             return None
         lower, upper = ranks or ((size + 1) // 2, size // 2 + 1)
-        keys = [F.signum(value - pivots[0]) + F.signum(value - pivots[1])]
-        if 6 * size / accuracy <= max_collected:
-            keys.append(F.when(value.between(*pivots), value))
-        counted = values.groupBy(*keys).agg(
-            F.min(value).alias("low"), F.max(value).alias("high"), F.count("*").alias("n")
-        )
-        buckets = sorted(counted.select("low", "high", "n").collect())
+        buckets = _count_around(values, *pivots, each_between=6 * size / accuracy <= max_collected)
         ends = list(accumulate(bucket.n for bucket in buckets))
         at = next(index for index, end in enumerate(ends) if end >= lower)
         bucket = buckets[at]
@@ -118,6 +111,18 @@ def nearest_values(
     return probes.join(offers, "_square").where(tied).groupBy(value).agg(F.min(name).alias(name))
 
 
+def _count_around(values: DataFrame, low: float, high: float, each_between: bool) -> list[Row]:
+    """The range and size of the groups below, at, between and above two pivots, in order."""
+    value = F.col("value")
+    keys = [F.signum(value - low) + F.signum(value - high)]
+    if each_between:
+        keys.append(F.when(value.between(low, high), value))
+    groups = values.groupBy(*keys).agg(
+        F.min(value).alias("low"), F.max(value).alias("high"), F.count("*").alias("n")
+    )
+    return sorted(groups.select("low", "high", "n").collect())
+
+
 def _slice(df: DataFrame, order: Sequence[str]) -> DataFrame:
     """Cut the table into ordered slices. The checkpoint fixes their sampled boundaries."""
     return checkpoint(df.repartitionByRange(*order).withColumn(_SLICE, F.spark_partition_id()))
@@ -132,7 +137,10 @@ def _scan(
     name: str,
     descending: bool = False,
 ) -> DataFrame:
-    """A running aggregate: a window within each slice, merged with a carry from earlier slices."""
+    """A running aggregate: a window within each slice, merged with a carry from earlier slices.
+
+    The result is added to `rows`, which is `sliced` itself or the result of another scan of it.
+    """
     aggregate, merge_locally, merge_columns = _SCANS[how]
     totals = sliced.groupBy(_SLICE).agg(aggregate(value).alias("_carry"))
     carries, carry = [], None

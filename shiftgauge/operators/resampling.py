@@ -5,6 +5,7 @@ partitioning gives the same draws.
 """
 
 import math
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -17,6 +18,9 @@ from shiftgauge.session import spread
 # The expected number of points that are shuffled among each other in one task.
 PERMUTATION_BLOCK = 4096
 
+# A Poisson(1) count exceeds this about once in 10^15 draws.
+_LARGEST_COUNT = 16
+
 
 def bootstrap_slopes(points: DataFrame, key: str, fit: Row, draws: int, seed: int = 0) -> DataFrame:
     """The `slope` of each resample, skipping those with a constant x; `fit` is from `fit_lines`.
@@ -82,8 +86,6 @@ def _centred(points: DataFrame, key: str, fit: Row) -> DataFrame:
 
 def _poisson_count(hashed: Column) -> Column:
     """A Poisson(1) count from a uniform 64-bit hash, by inverting the distribution function."""
-    count, probability = F, 0.0
-    for value in range(16):
-        probability += math.exp(-1) / math.factorial(value)
-        count = count.when(hashed < int((probability - 0.5) * 2**64), value)
-    return count.otherwise(16)
+    at_most = accumulate(math.exp(-1) / math.factorial(count) for count in range(_LARGEST_COUNT))
+    cases = [F.when(hashed < int((p - 0.5) * 2**64), count) for count, p in enumerate(at_most)]
+    return F.coalesce(*cases, F.lit(_LARGEST_COUNT))

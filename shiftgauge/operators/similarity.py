@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shiftgauge.operators.clustering import centroid_distances, train_centroids
+from shiftgauge.operators.clustering import nearest_centroids, train_centroids
 from shiftgauge.session import checkpoint, small_frame
 
 MAX_CELLS = 2048
@@ -49,11 +49,10 @@ def most_correlated(
 
     index = _build_index(targets, n_targets, shard_size, k, min_overlap)
     n_cells = len(index.centroids)
-    sample = queries.orderBy(F.xxhash64("id"), "id").limit(audit_size)
-    depths = [
-        depth for (depth,) in index.search(sample, audit_size, n_cells).select("depth").collect()
-    ]
-    depth = 1 + int(np.quantile(depths or [0], recall, method="higher"))
+    sample = queries.orderBy(F.xxhash64("id"), "id").limit(audit_size).repartition("id")
+    true_neighbours = index.search(sample, audit_size, n_cells).collect()
+    depths = [neighbour.depth for neighbour in true_neighbours] or [0]
+    depth = 1 + int(np.quantile(depths, recall, method="higher"))
 
     found = checkpoint(index.search(queries, n_queries, depth))
     satisfied = found.where(F.col("place") == k).select("query")
@@ -112,8 +111,7 @@ def _build_index(
 def _with_nearest_cells(vectors: DataFrame, centroids: np.ndarray, depth: int) -> DataFrame:
     @F.pandas_udf("array<int>")
     def nearest(column: pd.Series) -> pd.Series:
-        distances = centroid_distances(_unit_vectors(np.stack(column)), centroids)
-        return pd.Series(list(distances.argsort(axis=1, kind="stable")[:, :depth].astype(np.int32)))
+        return pd.Series(list(nearest_centroids(_unit_vectors(np.stack(column)), centroids, depth)))
 
     ranked = vectors.withColumn("cells", nearest("vector"))
     return ranked.select("id", "vector", F.posexplode_outer("cells").alias("depth", "cell"))
@@ -143,7 +141,8 @@ def _best_matches(
         defined = ~np.isnan(r[row, column])
         row, column = row[defined], column[defined]
         # The winners are recomputed on their shared positions, free of the shortcut's rounding.
-        y, x = asked[row] + 0 * offered[column], offered[column] + 0 * asked[row]
+        gaps = np.isnan(asked[row]) | np.isnan(offered[column])
+        y, x = np.where(gaps, np.nan, asked[row]), np.where(gaps, np.nan, offered[column])
         matches = {
             "query": chunk["id"].to_numpy()[row],
             "target": targets["id"].to_numpy()[column],

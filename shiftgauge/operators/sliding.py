@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftgauge.functions.dates import months_since
-from shiftgauge.operators.blocks import CELLS, pack
+from shiftgauge.operators.blocks import pack
 from shiftgauge.operators.series import PAIR
 
 _ORIGIN = date(1970, 1, 1)
@@ -36,9 +36,7 @@ def rolling_lines(series: DataFrame, pairs: DataFrame, length: int) -> DataFrame
         return months, *(view[months - first] for view in views)
 
     fits = _fit_samples(series, pairs, windows)
-    return fits.withColumn(
-        "at", F.add_months(F.lit(_ORIGIN), "at")
-    ).withColumnRenamed("at", "month_start")
+    return fits.withColumn("month_start", F.add_months(F.lit(_ORIGIN), "at")).drop("at")
 
 
 def lagged_lines(series: DataFrame, pairs: DataFrame, max_lag: int) -> DataFrame:
@@ -66,9 +64,7 @@ def _fit_samples(
 
     month = months_since("month_start", _ORIGIN).alias("month")
     packed = pack(series.dropna(subset="value"), ["series_id"], [month, "value"])
-    x, y = (
-        packed.selectExpr(f"series_id AS {side}_id", f"{CELLS} AS {side}") for side in "xy"
-    )
+    x, y = packed.toDF("x_id", "x"), packed.toDF("y_id", "y")
     # One x is often compared with most ys, so the joined pairs are spread out again by size.
     joined = pairs.join(y, "y_id").join(x, "x_id").hint("rebalance")
     fitted = joined.select(*PAIR, fit("x.month", "x.value", "y.month", "y.value").alias("fits"))

@@ -17,9 +17,8 @@ _FALLBACK_WORD = ""
 
 def fit_word_rules(training: DataFrame, text: str, label: str) -> DataFrame:
     """For each `word`, its most frequent `label` and the smoothed share of texts that have it."""
-    counts = training.select(
-        F.explode(_words(text)).alias("word"), label
-    ).groupBy("word", label).count()
+    words = training.select(F.explode(_words(text)).alias("word"), label)
+    counts = words.groupBy("word", label).count()
     best = F.max(F.struct("count", label))
     share = best["count"] / (F.sum("count") + 1)
     return counts.groupBy("word").agg(

@@ -95,9 +95,8 @@ def remote_coefficients(models: DataFrame) -> DataFrame:
         for outcome in REMOTE_OUTCOMES
         for figure in ("beta", "se")
     ]
-    return event_coefficients(models).groupBy(
-        month_label("month_start").alias("month")
-    ).agg(*columns)
+    month = month_label("month_start").alias("month")
+    return event_coefficients(models).groupBy(month).agg(*columns)
 
 
 def summarise(models: DataFrame) -> DataFrame:

@@ -51,7 +51,11 @@ def compare_measures(sectors: DataFrame) -> DataFrame:
         "x_name AS x_measure",
         "y_name AS y_measure",
         "n AS n_sectors",
-        *["r", "slope", "intercept", "x_min", "x_max"],
+        "r",
+        "slope",
+        "intercept",
+        "x_min",
+        "x_max",
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftgauge.functions.aggregates import weighted_mean
-from shiftgauge.functions.dates import month_label, within
+from shiftgauge.functions.dates import month_label
 from shiftgauge.operators.panels import monthly_means
 from shiftgauge.plans.feeds import READING_KEY, TYPED_COLUMNS, usable_rows, with_verdict
 from shiftgauge.run import Run
@@ -18,13 +18,13 @@ READINGS_SCHEMA = (
 )
 PANEL_SCHEMA = (
     "sector_name string, month_start date, n_rows bigint, mean_value double, "
-    "previous_mean double, delivery string"
+    "previous_mean double, delivery string, last_received timestamp_ntz"
 )
 
 
-def received_before(day: date) -> Column:
-    """Whether a row arrived before the day began."""
-    return F.col("received_at") < F.lit(day.isoformat()).cast("timestamp_ntz")
+def received_before(moment: date | str) -> Column:
+    """Whether a row arrived before the start of a day, or before a time written in ISO form."""
+    return F.col("received_at") < F.lit(str(moment)).cast("timestamp_ntz")
 
 
 def current_readings(rows: DataFrame) -> DataFrame:
@@ -50,8 +50,11 @@ def merge_into_panel(table: VersionedTable, feed: DataFrame, label: str) -> None
     """
     if table.has_applied(label):
         return
-    cells = monthly_means(usable_rows(feed), ["sector_name"], "report_date", "value")
+    last_received = F.max("received_at").alias("last_received")
+    cells = monthly_means(usable_rows(feed), ["sector_name"], "report_date", "value", last_received)
     cells = checkpoint(cells.withColumn("is_new", F.lit(True)))
+    if cells.isEmpty():
+        return
     year = F.year("month_start").cast("string")
     both = table.overlapping(cells, year).unionByName(cells, allowMissingColumns=True)
     touched = F.max("is_new")
@@ -61,6 +64,7 @@ def merge_into_panel(table: VersionedTable, feed: DataFrame, label: str) -> None
         weighted_mean(F.col("mean_value"), F.col("n_rows")).alias("mean_value"),
         F.when(touched, stored_mean).otherwise(F.max("previous_mean")).alias("previous_mean"),
         F.when(touched, label).otherwise(F.max("delivery")).alias("delivery"),
+        F.max("last_received").alias("last_received"),
     )
     table.replace_parts(merged, year, label)
 
@@ -80,13 +84,10 @@ def postings_upsert(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     def merge_deliveries() -> None:
         # The label includes the size, so a year that has grown since is merged again.
         for year, size in sorted(feed.groupBy(F.year("received_at")).count().collect()):
-            if not table.has_applied(label := f"delivery {year}, {size} rows"):
-                start, end = (
-                    F.expr(f"make_timestamp_ntz({y}, 1, 1, 0, 0, 0)") for y in (year, year + 1)
-                )
-                merge_readings(
-                    table, accepted.where(within(F.col("received_at"), start, end)), label
-                )
+            label = f"delivery {year}, {size} rows"
+            in_year = received_before(f"{year + 1:04d}") & ~received_before(f"{year:04d}")
+            if not table.has_applied(label):
+                merge_readings(table, accepted.where(in_year), label)
 
     rejected = judged.where("verdict != 'ok'").drop("report_date")
     run.concurrently(merge_deliveries, lambda: run.store("quarantine/postings", rejected))
@@ -96,21 +97,20 @@ def postings_upsert(spark: SparkSession, data_dir: str, **options) -> DataFrame:
 def monthly_panel_refresh(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Store the monthly panel of the history, then fold in everything received since.
 
-    `status` and `previous_mean` show what that delivery did to each cell.
+    Run again into the same output folder, it folds in only the rows received after the last one
+    that it has. `status` and `previous_mean` show what the latest delivery did to each cell.
     """
     run = Run(spark, data_dir, **options)
-    feed, end = run.read("sector_postings"), run.settings.history_end
+    feed, is_history = run.read("sector_postings"), received_before(run.settings.history_end)
     table = VersionedTable(spark, run.path("refreshed_panel"))
     table.create(PANEL_SCHEMA)
-    delivery = f"received from {end}"
-    merge_into_panel(table, feed.where(received_before(end)), f"received before {end}")
-    merge_into_panel(table, feed.where(~received_before(end)), delivery)
-
-    kept = F.col("delivery") != delivery
-    return table.read().select(
-        *["sector_name", "month_start", "n_rows", "mean_value"],
-        F.when(kept, F.col("mean_value")).otherwise(F.col("previous_mean")).alias("previous_mean"),
-        F.when(kept, "kept").when(
-            F.isnull("previous_mean"), "new"
-        ).otherwise("updated").alias("status"),
-    )
+    merge_into_panel(table, feed.where(is_history), "history")
+    next_moment = "string(max(last_received) + INTERVAL 1 MICROSECOND)"
+    since = table.read().selectExpr(next_moment).first()[0] or run.settings.history_end
+    merge_into_panel(table, feed.where(~received_before(since)), f"received from {since}")
+
+    kept = (F.col("delivery") == "history") | (F.col("delivery") != table.label)
+    previous_mean = F.when(kept, F.col("mean_value")).otherwise(F.col("previous_mean"))
+    status = F.when(kept, "kept").when(F.isnull("previous_mean"), "new").otherwise("updated")
+    panel = table.read().withColumns({"previous_mean": previous_mean, "status": status})
+    return panel.drop("delivery", "last_received")

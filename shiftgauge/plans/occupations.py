@@ -142,7 +142,11 @@ def weighted_measure_moments(spark: SparkSession, data_dir: str, **options) -> D
         "x_name AS x_measure",
         "y_name AS y_measure",
         "n AS n_rows",
-        *["total_weight", "mean_x", "mean_y", "covariance", "r"],
+        "total_weight",
+        "mean_x",
+        "mean_y",
+        "covariance",
+        "r",
     )
 
 

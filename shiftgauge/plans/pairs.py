@@ -61,25 +61,22 @@ def report_inference(series: DataFrame, catalog: DataFrame, settings: Settings)
         "n AS n_months",
         *[f"intercept_{suffix}" for suffix in suffixes],
         *[f"slope_{suffix} AS coefficient_{suffix}" for suffix in suffixes],
-        *["r2", "adj_r2", "f_stat", "log_likelihood", "aic", "bic", "condition_number"],
+        "r2",
+        "adj_r2",
+        "f_stat",
+        "log_likelihood",
+        "aic",
+        "bic",
+        "condition_number",
     )
 
 
 def diagnose_residuals(series: DataFrame, catalog: DataFrame, settings: Settings) -> DataFrame:
     """Serial correlation and normality of each pair's residuals."""
     residuals = with_residuals(training_points(series, catalog, settings), PAIR)
+    tests = ["jarque_bera", "jarque_bera_p", "omnibus", "omnibus_p"]
     return residual_diagnostics(residuals, PAIR, "month_start").selectExpr(
-        *PAIR,
-        "n AS n_months",
-        *[
-            "durbin_watson",
-            "skew",
-            "kurtosis",
-            "jarque_bera",
-            "jarque_bera_p",
-            "omnibus",
-            "omnibus_p",
-        ],
+        *PAIR, "n AS n_months", "durbin_watson", "skew", "kurtosis", *tests
     )
 
 

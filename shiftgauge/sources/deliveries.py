@@ -132,7 +132,10 @@ def _decode_file(layout: Layout, content: bytes, series_id: str | None) -> Itera
         if header is None:
             raise ValueError("the file is empty")
         leftmost = {title: at for at, title in sorted(header.fields.items(), reverse=True)}
-        titles = {name: title or series_id for name, title in layout.columns.items()}
+        titles = {
+            name: series_id if title is OWN_SERIES else title
+            for name, title in layout.columns.items()
+        }
         if absent := [title for title in titles.values() if title not in leftmost]:
             raise LookupError(f"the header lacks {absent}")
         positions = {name: leftmost[title] for name, title in titles.items()}

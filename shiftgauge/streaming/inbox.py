@@ -1,8 +1,8 @@
 """File streams over inbox folders, and the replay of archived tables through them."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
-from itertools import pairwise
+from itertools import pairwise, product
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,27 +62,26 @@ def drain(
 
 
 def _split_into_deliveries(run: Run, tables: Sequence[str], folder: str) -> None:
-    """Cut the tables at the same, evenly spaced arrival times, unless an earlier run has."""
+    """Cut the tables at the same arrival times, unless an earlier run has done so."""
     marker = f"{folder}/cuts.json"
     if run.files.exists(marker):
         return
     archives = dict(zip(tables, run.read_all(*tables)))
-    arrivals = stack(
-        {name: rows.select(arrival_time().alias("at")) for name, rows in archives.items()}, "table"
-    )
-    first, end = arrivals.selectExpr("zeroifnull(min(at))", "zeroifnull(max(at)) + 1").first()
-    cuts = [
-        first + (end - first) * step // REPLAY_DELIVERIES for step in range(REPLAY_DELIVERIES + 1)
-    ]
-    times = [F.expr(f"timestampadd(MICROSECOND, {cut}, {_EPOCH})") for cut in cuts]
-    writes = [
-        partial(
-            rows.where(within(F.col("received_at"), *span)).write.parquet,
-            f"{folder}/{name}/delivery-{number}",
-            mode="overwrite",
-        )
-        for name, rows in archives.items()
-        for number, span in enumerate(pairwise(times))
-    ]
-    run.concurrently(*writes)
+    cuts = _even_cuts(archives)
+
+    def write(table: str, number: int) -> None:
+        start, end = (F.expr(f"timestampadd(MICROSECOND, {at}, {_EPOCH})") for at in cuts[number])
+        delivery = archives[table].where(within(F.col("received_at"), start, end))
+        delivery.write.parquet(f"{folder}/{table}/delivery-{number}", mode="overwrite")
+
+    run.concurrently(*(partial(write, *part) for part in product(tables, range(len(cuts)))))
     run.files.write_json(marker, cuts)
+
+
+def _even_cuts(archives: Mapping[str, DataFrame]) -> list[tuple[int, int]]:
+    """Half-open spans of `arrival_time`, of equal length, that together hold every row."""
+    arrivals = {name: rows.select(arrival_time().alias("at")) for name, rows in archives.items()}
+    extremes = stack(arrivals, "table").selectExpr("zeroifnull(min(at))", "zeroifnull(max(at))")
+    first, last = extremes.first()
+    step = (last - first) // REPLAY_DELIVERIES + 1
+    return list(pairwise(first + step * number for number in range(REPLAY_DELIVERIES + 1)))

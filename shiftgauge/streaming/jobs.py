@@ -178,7 +178,9 @@ def stream_remote_split(
 
     drain(run, "remote_split", ["adjusted_postings", "remote_shares"], writer, inbox)
     return sums.read().selectExpr(
-        *["sector_name", "month_start", "n_matches"],
+        "sector_name",
+        "month_start",
+        "n_matches",
         "remote / n_matches AS mean_remote",
         "onsite / n_matches AS mean_onsite",
     )

@@ -79,6 +79,12 @@ def test_panel_refresh_applies_a_delivery_once(spark, tmp_path):
             (1, 5, None, "new"),
         ]
 
+    later = [("A", 1, "2024-01-06", 3.0, datetime(2026, 3, 1))]
+    write_tables(tmp_path / "in", sector_postings=FEED + later)
+    result = incremental.monthly_panel_refresh(spark, tables, out_dir=tmp_path)
+    expected = [(2, 2, 1, "updated"), (4, 4, 4, "kept"), (1, 5, 5, "kept")]
+    assert [row[2:] for row in tuples(result)] == expected
+
 
 def test_a_stopped_study_resumes_and_equals_the_single_jobs(spark, small_dir, tmp_path):
     with stop_at_call(VersionedTable, "_commit", 10):
