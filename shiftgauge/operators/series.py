@@ -56,8 +56,8 @@ def align_series(series: DataFrame, keys: Sequence[str] = ("series_id",)) -> Dat
     )
     repeated = F.size(F.array_distinct(months)) < F.size(months)
     failure = F.raise_error(F.format_string("series %s has a month twice", keys[0]))
-    filled = packed.withColumn("all", F.when(repeated, failure).otherwise(F.concat("own", gaps)))
-    return filled.select(*keys, F.inline("all"))
+    filled = F.when(repeated, failure).otherwise(F.concat("own", gaps))
+    return packed.select(*keys, F.inline(filled))
 
 
 def pair_months(series: DataFrame, pairs: DataFrame) -> DataFrame:
