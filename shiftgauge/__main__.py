@@ -49,7 +49,7 @@ def _run_job(arguments: argparse.Namespace) -> None:
             options[parameter] = value
     run = Run(build_session(), arguments.data_dir, arguments.out_dir)
     result = job(run.spark, run.data_dir, out_dir=run.out_dir, **options)
-    run.store(f"results/{arguments.job}", result).show()
+    run.store(f"results/{arguments.job}", result).show(30, truncate=40)
 
 
 def _import(arguments: argparse.Namespace) -> None:

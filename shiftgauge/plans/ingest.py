@@ -104,7 +104,7 @@ def ingest_posting_files(
 
 def _delivered(run: Run, kind: str, folder: str | None) -> DataFrame:
     if folder:
-        return read_folder(run.spark, folder)
+        return read_folder(run.spark, run.files.require(folder))
     return run.read("source_files").where(F.col("kind") == kind)
 
 

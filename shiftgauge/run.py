@@ -42,7 +42,9 @@ class Run:
 
     def locate(self, table: str) -> str:
         """The path of an input table."""
-        return self.locations.get(table) or locate_table(self.files, self.data_dir, table)
+        if table in self.locations:
+            return self.files.require(self.locations[table])
+        return locate_table(self.files, self.data_dir, table)
 
     def read(self, table: str) -> DataFrame:
         """An input table, checked against its declared schema."""

@@ -32,7 +32,11 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     builder = SparkSession.builder.appName("shiftgauge")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_CONF, **(conf or {})}).getOrCreate()
+    spark = builder.config(map={**RECOMMENDED_CONF, **(conf or {})}).getOrCreate()
+    context, partitions = spark.sparkContext, "spark.sql.shuffle.partitions"
+    if context.master.startswith("local") and not context.getConf().contains(partitions):
+        spark.conf.set(partitions, context.defaultParallelism)
+    return spark
 
 
 def shared_dir(spark: SparkSession) -> str:

@@ -6,6 +6,8 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+from shiftgauge.errors import SchemaError
+
 
 class Files:
     """Listing, renaming and JSON documents through the session's Hadoop configuration."""
@@ -23,6 +25,12 @@ class Files:
         system, location = self._locate(path)
         return system.exists(location)
 
+    def require(self, path: str) -> str:
+        """The path of an input, having checked that it is there."""
+        if not self.exists(path):
+            raise SchemaError(f"{path} does not exist")
+        return path
+
     def children(self, folder: str) -> list[str]:
         """The sorted names in a folder, without those that Spark treats as hidden."""
         system, location = self._locate(folder)

@@ -1,6 +1,7 @@
 """File streams over inbox folders, and the replay of archived tables through them."""
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict
 from functools import partial
 from itertools import pairwise, product
 
@@ -8,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from shiftgauge.errors import JobError
 from shiftgauge.functions.dates import within
 from shiftgauge.operators.joins import stack
 from shiftgauge.run import Run
@@ -41,6 +43,7 @@ def drain(
     Without an inbox, the run's archived tables are replayed in order of arrival, as a backfill.
     The query restarts from its checkpoint for each delivery, just as a scheduled one would.
     """
+    _require_same_settings(run, name)
     folder = inbox or run.path(f"replay/{name}/inbox")
     for table in tables:
         run.files.make_folder(f"{folder}/{table}")
@@ -61,6 +64,16 @@ def drain(
         query.start().awaitTermination()
 
 
+def _require_same_settings(run: Run, name: str) -> None:
+    """Refuse to go on from state that was built under other settings."""
+    settings = {setting: str(value) for setting, value in asdict(run.settings).items()}
+    folder, record = run.path("checkpoints"), f"{name}.json"
+    if not run.files.exists(f"{folder}/{record}"):
+        run.files.publish_json(folder, record, settings)
+    elif run.files.read_json(f"{folder}/{record}") != settings:
+        raise JobError(f"the stream in {run.out_dir} was started with other settings")
+
+
 def _split_into_deliveries(run: Run, tables: Sequence[str], folder: str) -> None:
     """Cut the tables at the same arrival times, unless an earlier run has done so."""
     marker = f"{folder}/cuts.json"

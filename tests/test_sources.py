@@ -28,6 +28,8 @@ def test_inputs_are_checked_against_their_schemas(spark, tmp_path):
         run.read("code_crosswalk")
     with pytest.raises(SchemaError, match="no table named sector_rules"):
         run.read("sector_rules")
+    with pytest.raises(SchemaError, match="rules.csv does not exist"):
+        Run(spark, tmp_path, locations={"sector_rules": "rules.csv"}).read("sector_rules")
 
 
 def test_extra_columns_and_their_order_do_not_matter(spark, tmp_path):

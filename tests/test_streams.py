@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from shiftgauge.catalog import JOBS
+from shiftgauge.errors import JobError
 from shiftgauge.sources.versioned import VersionedTable
 from shiftgauge.streaming import jobs
 from tests.support import assert_same_rows, connect, restated, stop_at_call, tuples, write_tables
@@ -39,13 +40,15 @@ def test_out_of_order_batches_and_a_repeated_one(spark, small_dir, tmp_path, nam
     assert_same_rows(deliver(0), restated(connect(small_dir), name))
 
 
-def test_a_stopped_replay_resumes(spark, small_dir, tmp_path):
+def test_a_stopped_replay_resumes_under_the_same_settings(spark, small_dir, tmp_path):
     with stop_at_call(VersionedTable, "_commit", 3):
         jobs.stream_monthly_panel(spark, small_dir, out_dir=tmp_path)
     so_far = VersionedTable(spark, f"{tmp_path}/live_monthly_panel").read().count()
     expected = restated(connect(small_dir), "stream_monthly_panel")
     assert 0 < so_far < len(expected)
     assert_same_rows(jobs.stream_monthly_panel(spark, small_dir, out_dir=tmp_path), expected)
+    with pytest.raises(JobError, match="other settings"):
+        jobs.stream_monthly_panel(spark, small_dir, out_dir=tmp_path, window_years=2)
 
 
 def test_rejected_shares_are_quarantined(spark, tmp_path):
