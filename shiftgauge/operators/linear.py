@@ -25,7 +25,7 @@ def fit_predictors(
     rows: DataFrame, target: str, features: Sequence[str], ridge: float = 0.0
 ) -> dict[int, Predictor]:
     """The least-squares predictor for each value of the integer column `variant`."""
-    columns = ["1", *features, target]
+    columns = ["1", *(f"`{name}`" for name in (*features, target))]
     products = [f"sum({a} * {b})" for a, b in combinations_with_replacement(columns, 2)]
     moments = rows.groupBy("variant").agg(F.expr(f"array({', '.join(products)})"))
     predictors = {}
@@ -52,6 +52,6 @@ def with_prediction(
     rows: DataFrame, model: DataFrame, features: Sequence[str], name: str
 ) -> DataFrame:
     """Add the prediction of each row's `variant`; null if the model has none for it."""
-    terms = [f"coefficients[{at}] * {feature}" for at, feature in enumerate(features)]
+    terms = [f"coefficients[{at}] * `{feature}`" for at, feature in enumerate(features)]
     joined = rows.join(F.broadcast(model), "variant", "left")
     return joined.select(*rows.columns, F.expr(" + ".join(["intercept", *terms])).alias(name))

@@ -69,14 +69,16 @@ def _conjugate_gradients(
     effects, direction, previous = np.zeros(shape), np.zeros(shape), 1.0
     for iteration in range(max_iterations + 1):
         mean_residual = residual / weight
-        if np.all(np.abs(mean_residual) <= limit):
+        if np.isfinite(limit) and np.all(np.abs(mean_residual) <= limit):
             return effects, iteration
         size = residual @ mean_residual
+        if not np.isfinite(size):
+            break
         direction = mean_residual + size / previous * direction
         image = sum_blocks(packed, partial(_product, periods, direction), {"image": shape})["image"]
         step = size / (direction @ image)
         effects, residual, previous = effects + step * direction, residual - step * image, size
-    raise NotConvergedError(f"the effects did not converge in {max_iterations} iterations")
+    raise NotConvergedError(f"the effects did not converge in {iteration} iterations")
 
 
 def _centred(block: Block, values: np.ndarray) -> np.ndarray:

@@ -5,10 +5,11 @@ moves every row to one task. These operators give the same answers from bounded
 """
 
 import operator
+from bisect import bisect_left
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftgauge.session import checkpoint, small_frame
@@ -28,31 +29,24 @@ def exact_median(
 ) -> float | None:
     """The median of the non-null values, averaging the middle two; None if there are none.
 
-    A quantile sketch proposes two pivots around the middle, and exact counts show which side of
-    them the middle lies on. Each pass narrows the search some hundredfold, until the values
-    between the pivots are few enough to count one by one.
+    It takes two passes. A quantile sketch proposes a narrow bracket around the middle. The values
+    inside are then counted one by one and the others by side, which locates the middle exactly.
     """
     value = F.col("value")
     values = df.select(F.col(column).alias("value")).dropna()
-    fraction, ranks = 0.5, None
-    while True:
-        targets = [max(fraction - 2 / accuracy, 0.0), min(fraction + 2 / accuracy, 1.0)]
-        sketch = F.percentile_approx(value, targets, accuracy)
-        size, pivots = values.agg(F.count("*"), sketch).first()
-        if size == 0:
-            return None
-        lower, upper = ranks or ((size + 1) // 2, size // 2 + 1)
-        buckets = _count_around(values, *pivots, each_between=6 * size / accuracy <= max_collected)
-        ends = list(accumulate(bucket.n for bucket in buckets))
-        at = next(index for index, end in enumerate(ends) if end >= lower)
-        bucket = buckets[at]
-        if upper > ends[at]:
-            return bucket.high / 2 + buckets[at + 1].low / 2
-        if bucket.low == bucket.high:
-            return bucket.low
-        skipped = ends[at] - bucket.n
-        fraction, ranks = (lower - skipped) / bucket.n, (lower - skipped, upper - skipped)
-        values = values.where(value.between(bucket.low, bucket.high))
+    targets = [max(0.5 - 2 / accuracy, 0.0), min(0.5 + 2 / accuracy, 1.0)]
+    size, bracket = values.agg(F.count("*"), F.percentile_approx(value, targets, accuracy)).first()
+    if size == 0:
+        return None
+
+    side = F.when(value < bracket[0], -1).when(value > bracket[1], 1).otherwise(0)
+    counts = values.groupBy(side.alias("side"), F.when(side == 0, value).alias("value")).count()
+    ranks = ((size + 1) // 2, size // 2 + 1)
+    lower, upper = _at_ranks(counts, ranks, few=6 * size / accuracy <= max_collected)
+    if lower is None or upper is None:
+        # The sketch missed its error bound. A coarser one gives a wider bracket.
+        return exact_median(df, column, max(accuracy // 10, 1), max_collected)
+    return lower / 2 + upper / 2
 
 
 def at_least_median(df: DataFrame, column: str) -> Column:
@@ -111,16 +105,18 @@ def nearest_values(
     return probes.join(offers, "_square").where(tied).groupBy(value).agg(F.min(name).alias(name))
 
 
-def _count_around(values: DataFrame, low: float, high: float, each_between: bool) -> list[Row]:
-    """The range and size of the groups below, at, between and above two pivots, in order."""
-    value = F.col("value")
-    keys = [F.signum(value - low) + F.signum(value - high)]
-    if each_between:
-        keys.append(F.when(value.between(low, high), value))
-    groups = values.groupBy(*keys).agg(
-        F.min(value).alias("low"), F.max(value).alias("high"), F.count("*").alias("n")
-    )
-    return sorted(groups.select("low", "high", "n").collect())
+def _at_ranks(counts: DataFrame, ranks: Sequence[int], few: bool) -> list[float | None]:
+    """The `value` at each rank of a table of counts, which is collected only if it has few rows."""
+    if few:
+        groups = sorted(counts.collect())
+        ends = list(accumulate(group["count"] for group in groups))
+        return [groups[bisect_left(ends, rank)].value for rank in ranks]
+    ranked = with_running_total(counts, ["side", "value"], F.col("count"), "through")
+    holders = [
+        F.expr(f"max(if(through - count < {rank} AND {rank} <= through, value, NULL))")
+        for rank in ranks
+    ]
+    return list(ranked.agg(*holders).first())
 
 
 def _slice(df: DataFrame, order: Sequence[str]) -> DataFrame:

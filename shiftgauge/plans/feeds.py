@@ -11,7 +11,7 @@ from shiftgauge.functions.parsing import finite, first_fault, is_finite, iso_dat
 from shiftgauge.operators.joins import membership, stack
 from shiftgauge.operators.ordering import median_split
 from shiftgauge.operators.panels import monthly_means, profile
-from shiftgauge.operators.scaling import share_of_max, with_group_z_score, z_scores
+from shiftgauge.operators.scaling import with_common_scales
 from shiftgauge.plans.exposure import stored_exposure
 from shiftgauge.run import Run
 from shiftgauge.session import checkpoint
@@ -101,12 +101,12 @@ def panel_validation(spark: SparkSession, data_dir: str, **options) -> DataFrame
     run = Run(spark, data_dir, **options)
     feeds = _all_feeds(run)
     out_of_range = F.expr("value < 0 OR (feed = 'remote' AND value > 100)")
-    judged = with_verdict(feeds, out_of_range=out_of_range)
+    checked = with_verdict(feeds, out_of_range=out_of_range)
     run.concurrently(
         lambda: run.store(
-            "valid_rows", judged.where("verdict = 'ok'").select("feed", *TYPED_COLUMNS)
+            "valid_rows", checked.where("verdict = 'ok'").select("feed", *TYPED_COLUMNS)
         ),
-        lambda: run.store("quarantine/feeds", judged.where("verdict != 'ok'").drop("report_date")),
+        lambda: run.store("quarantine/feeds", checked.where("verdict != 'ok'").drop("report_date")),
     )
     different = with_verdict(feeds.groupBy(*feeds.columns).count(), out_of_range=out_of_range)
     return different.groupBy("feed", "verdict").agg(
@@ -175,19 +175,11 @@ def standardize_postings(spark: SparkSession, data_dir: str, **options) -> DataF
     """Give every daily value its z-scores, its share of the maximum and its side of the median."""
     run = Run(spark, data_dir, **options)
     rows = usable_rows(run.read("sector_postings")).select(*READING_KEY, "value")
-    scored, overall, share, half = run.concurrently(
-        lambda: with_group_z_score(rows, "sector_name", "value", "z_sector"),
-        lambda: z_scores(rows, ["value"])["value"],
-        lambda: share_of_max(rows, "value"),
+    scaled, half = run.concurrently(
+        lambda: with_common_scales(rows, "sector_name", "value"),
         lambda: median_split(rows, "value"),
     )
-    return scored.select(
-        *rows.columns,
-        overall.alias("z_all"),
-        "z_sector",
-        share.alias("share_of_max"),
-        half.alias("half"),
-    )
+    return scaled.withColumnRenamed("z_group", "z_sector").withColumn("half", half)
 
 
 def seasonal_factors(spark: SparkSession, data_dir: str, **options) -> DataFrame:

@@ -76,8 +76,8 @@ def postings_upsert(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """
     run = Run(spark, data_dir, **options)
     feed = run.read("sector_postings")
-    judged = with_verdict(feed, no_area=F.isnull("area_id"))
-    accepted = judged.where("verdict = 'ok'").select(*TYPED_COLUMNS)
+    checked = with_verdict(feed, no_area=F.isnull("area_id"))
+    accepted = checked.where("verdict = 'ok'").select(*TYPED_COLUMNS)
     table = VersionedTable(spark, run.path("current_postings"))
     table.create(READINGS_SCHEMA)
 
@@ -89,7 +89,7 @@ def postings_upsert(spark: SparkSession, data_dir: str, **options) -> DataFrame:
             if not table.has_applied(label):
                 merge_readings(table, accepted.where(in_year), label)
 
-    rejected = judged.where("verdict != 'ok'").drop("report_date")
+    rejected = checked.where("verdict != 'ok'").drop("report_date")
     run.concurrently(merge_deliveries, lambda: run.store("quarantine/postings", rejected))
     return table.read()
 

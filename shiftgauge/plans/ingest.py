@@ -55,13 +55,13 @@ def ingest_observation_files(
     files = _delivered(run, "observations", folder)
     records = _records(run, files, publishers.OBSERVATIONS, "rejected_files/observations")
     verdict = first_fault(malformed=F.isnotnull("malformed"), bad_date=F.isnull("day"))
-    judged = _typed(records, "observation_date").withColumn("verdict", verdict)
-    accepted = judged.where("verdict = 'ok'").selectExpr(
+    checked = _typed(records, "observation_date").withColumn("verdict", verdict)
+    accepted = checked.where("verdict = 'ok'").selectExpr(
         "file_name", "record_no", "series_id", "day AS observation_date", "number AS value"
     )
     result, _ = run.concurrently(
         lambda: run.store("ingested/observations", accepted),
-        lambda: run.store("quarantine/observation_files", judged.where("verdict != 'ok'")),
+        lambda: run.store("quarantine/observation_files", checked.where("verdict != 'ok'")),
     )
     return result
 
@@ -86,17 +86,17 @@ def ingest_posting_files(
         bad_date=F.isnull("day"),
         no_value=F.isnull("number"),
     )
-    judged = _typed(records, "date_string").withColumn("verdict", verdict)
+    checked = _typed(records, "date_string").withColumn("verdict", verdict)
     columns = ["file_name", "record_no", "sector_name", "day AS report_date", "number AS value"]
-    accepted = judged.where("verdict = 'ok'").selectExpr(*columns)
+    accepted = checked.where("verdict = 'ok'").selectExpr(*columns)
     run.concurrently(
         lambda: run.store(f"ingested/postings/{load}", accepted),
-        lambda: run.store(f"quarantine/posting_files/{load}", judged.where("verdict != 'ok'")),
+        lambda: run.store(f"quarantine/posting_files/{load}", checked.where("verdict != 'ok'")),
     )
     ledger.replace_parts(files.select("file_name"), F.lit(ledger.version), load)
 
     good = spark.read.schema(accepted.schema).parquet(run.path("ingested/postings"))
-    bad = spark.read.schema(judged.schema).parquet(run.path("quarantine/posting_files"))
+    bad = spark.read.schema(checked.schema).parquet(run.path("quarantine/posting_files"))
     return good.selectExpr(*accepted.columns, "'ok' AS verdict").unionByName(
         bad.selectExpr(*columns, "verdict")
     )

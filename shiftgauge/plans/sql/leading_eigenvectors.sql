@@ -14,3 +14,5 @@ steps AS (
 SELECT level, measure, entry / sqrt(sum(entry ^ 2) OVER (PARTITION BY level)) AS loading
 FROM steps
 WHERE step = 200
+  AND level NOT IN (SELECT level FROM complete_z_scores
+                    GROUP BY level, measure HAVING min(value) = max(value))

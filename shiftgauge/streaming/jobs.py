@@ -117,16 +117,16 @@ def stream_clean_shares(
         earlier = stored().where((F.col("batch") < batch_id) & same_dates).drop("batch")
         run.store(f"clean_shares/batch={batch_id}", rows.subtract(earlier))
 
-    def land(judged: DataFrame, batch_id: int) -> None:
-        rejected = judged.where("verdict != 'ok'").drop("report_date")
+    def land(checked: DataFrame, batch_id: int) -> None:
+        rejected = checked.where("verdict != 'ok'").drop("report_date")
         run.concurrently(
-            lambda: append_new(judged.where("verdict = 'ok'"), batch_id),
+            lambda: append_new(checked.where("verdict = 'ok'"), batch_id),
             lambda: run.store(f"quarantine/shares/batch={batch_id}", rejected),
         )
 
     def writer(feed: DataFrame) -> DataStreamWriter:
-        judged = with_verdict(feed, out_of_range=~F.col("value").between(0, 100))
-        return judged.writeStream.foreachBatch(land)
+        checked = with_verdict(feed, out_of_range=~F.col("value").between(0, 100))
+        return checked.writeStream.foreachBatch(land)
 
     drain(run, "clean_shares", ["remote_shares"], writer, inbox)
     return stored().drop("batch")

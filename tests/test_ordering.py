@@ -24,7 +24,7 @@ SAMPLES = {
 
 
 @pytest.mark.parametrize(
-    "limits", [{}, {"accuracy": 20, "max_collected": 10}], ids=["direct", "narrowing"]
+    "limits", [{}, {"accuracy": 20, "max_collected": 10}], ids=["direct", "distributed"]
 )
 @pytest.mark.parametrize("name", SAMPLES)
 def test_median_is_exact(spark, name, limits):
@@ -32,6 +32,16 @@ def test_median_is_exact(spark, name, limits):
     assert ordering.exact_median(rows, "x", **limits) == 2 * np.median(np.divide(SAMPLES[name], 2))
 
 
+def test_median_is_exact_even_if_the_sketch_misses(spark, monkeypatch):
+    sketch = F.percentile_approx
+
+    def missing_at_first(value, targets, accuracy):
+        return sketch(value, [0.1, 0.2] if accuracy == 1000 else targets, accuracy)
+
+    monkeypatch.setattr(F, "percentile_approx", missing_at_first)
+    assert ordering.exact_median(spark.range(100), "id") == 49.5
+
+
 def test_ties_go_high_and_nulls_low(spark):
     rows = frame(spark, zip([1.0, 2.0, 2.0, 9.0, None]), "x double")
     halves = [half for (half,) in rows.select(ordering.median_split(rows, "x")).collect()]
