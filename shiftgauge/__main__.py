@@ -1,13 +1,15 @@
-"""The command line: list the jobs, run one, or import downloaded files as input tables."""
+"""The command line: list, describe and run jobs, or import downloaded files as input tables."""
 
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import date
 from typing import Any
 
+from pyspark.sql import DataFrame
+
 from shiftgauge.catalog import JOBS
 from shiftgauge.errors import JobError
 from shiftgauge.run import Run
@@ -37,10 +39,18 @@ def _list_jobs(_: argparse.Namespace) -> None:
         print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
 
 
+def _describe_job(arguments: argparse.Namespace) -> None:
+    print(inspect.getdoc(_find_job(arguments.job)))
+
+
+def _find_job(name: str) -> Callable[..., DataFrame]:
+    if name not in JOBS:
+        raise JobError(f"no job is named {name}; see `shiftgauge list`")
+    return JOBS[name]
+
+
 def _run_job(arguments: argparse.Namespace) -> None:
-    job = JOBS.get(arguments.job)
-    if job is None:
-        raise JobError(f"no job is named {arguments.job}; see `shiftgauge list`")
+    job = _find_job(arguments.job)
     options = dict(arguments.set, locations=dict(arguments.table))
     for parameter, flag in _JOB_FLAGS.items():
         if value := getattr(arguments, parameter):
@@ -82,6 +92,10 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True)
     commands.add_parser("list", help="list the jobs").set_defaults(command=_list_jobs)
 
+    describe = commands.add_parser("describe", help="say what a job returns, and why")
+    describe.set_defaults(command=_describe_job)
+    describe.add_argument("job")
+
     run = commands.add_parser("run", help="run a job and store its result under OUT_DIR/results")
     run.set_defaults(command=_run_job)
     run.add_argument("job")

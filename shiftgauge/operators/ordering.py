@@ -2,6 +2,9 @@
 
 Spark's `median` keeps every distinct value in one buffer, and a window without a partition key
 moves every row to one task. These operators give the same answers from bounded pieces.
+
+They read their input more than once. Store or checkpoint floating-point sums first, since
+recomputing those can change their last digits.
 """
 
 import operator

@@ -16,7 +16,12 @@ from pyspark.sql import functions as F
 
 from shiftgauge.functions.dates import months_since
 from shiftgauge.operators.blocks import pack
+from shiftgauge.operators.joins import join_hot_keys
 from shiftgauge.operators.series import PAIR
+from shiftgauge.session import checkpoint
+
+# How many of the most compared series may be broadcast, at a few kilobytes each.
+BROADCAST_SERIES = 2000
 
 _ORIGIN = date(1970, 1, 1)
 _FIGURES = {"at": "int", "n": "long", "slope": "double", "intercept": "double", "r": "double"}
@@ -62,11 +67,7 @@ def _fit_samples(
             [_row_lines(*samples(x, y)) for x, y in histories], columns=list(_FIGURES)
         )
 
-    month = months_since("month_start", _ORIGIN).alias("month")
-    packed = pack(series.dropna(subset="value"), ["series_id"], [month, "value"])
-    x, y = packed.toDF("x_id", "x"), packed.toDF("y_id", "y")
-    # One x is often compared with most ys, so the joined pairs are spread out again by size.
-    joined = pairs.join(y, "y_id").join(x, "x_id").hint("rebalance")
+    joined = _with_histories(pairs, series)
     fitted = joined.select(*PAIR, fit("x.month", "x.value", "y.month", "y.value").alias("fits"))
     rows = fitted.select(*PAIR, "fits.*").select(*PAIR, F.inline(F.arrays_zip(*_FIGURES)))
     return rows.withColumns(
@@ -74,6 +75,15 @@ def _fit_samples(
     )
 
 
+def _with_histories(pairs: DataFrame, series: DataFrame) -> DataFrame:
+    """Each pair with its packed series `x` and `y`. One x is often compared with most ys."""
+    month = months_since("month_start", _ORIGIN).alias("month")
+    packed = checkpoint(pack(series.dropna(subset="value"), ["series_id"], [month, "value"]))
+    xs = checkpoint(packed.toDF("x_id", "x").join(pairs.groupBy("x_id").count(), "x_id"))
+    with_y = pairs.join(packed.toDF("y_id", "y"), "y_id").hint("rebalance", *PAIR)
+    return join_hot_keys(with_y, xs, "x_id", "count", limit=BROADCAST_SERIES)
+
+
 def _dense(history: _History, first: int, last: int) -> np.ndarray:
     months, values = history
     inside = (months >= first) & (months <= last)

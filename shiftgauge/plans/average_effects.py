@@ -34,9 +34,10 @@ MAX_IMBALANCE = 1e-8
 
 
 def exposure_did(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Estimate the average effect, with errors clustered by sector, by month and both ways.
+    """Sum up the event study in one number: the mean effect of exposure after the event.
 
-    The two-way error is that of Cameron, Gelbach and Miller (2011).
+    One row, with errors clustered by sector, by month, by cell, and both ways as in Cameron,
+    Gelbach and Miller (2011).
     """
     absorbed = _absorbed_panel(Run(spark, data_dir, **options))
     slope = pooled_slope(absorbed)
@@ -71,10 +72,10 @@ def exposure_did_sign_test(spark: SparkSession, data_dir: str, **options) -> Dat
 
 
 def area_month_did(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Estimate the effect within local markets, with sector-by-area and area-by-month effects.
+    """Measure the average effect by comparing sectors only within the same area and month.
 
-    Both sets of effects are nested in the area, so each area's are solved for exactly and
-    separately, in a single iteration. Only the slope is shared.
+    This rules out local booms and slumps. Both sets of effects are nested in the area, so each
+    area's are solved for exactly, in a single iteration. One row, with a sector-clustered error.
     """
     run = Run(spark, data_dir, **options)
     rows = usable_rows(
@@ -97,7 +98,11 @@ def area_month_did(spark: SparkSession, data_dir: str, **options) -> DataFrame:
 
 
 def poisson_exposure_did(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Estimate the effect multiplicatively, keeping the zero months that a log model must drop."""
+    """Measure the average effect with the months of zero postings left in.
+
+    Logs drop those months, which can hide the sectors that were hit hardest. One row; `estimate` is
+    on the same log scale as that of `exposure_did`.
+    """
     run = Run(spark, data_dir, **options)
     months = sector_months(run.read("adjusted_postings"), run.settings.panel_start)
     cells = _with_exposure(run, months.where("mean_value >= 0"))

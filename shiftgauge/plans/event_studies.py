@@ -131,14 +131,22 @@ def load_total_panel(run: Run) -> EventPanel:
 
 
 def event_study(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Trace month by month how log postings move with exposure, relative to the event's month."""
+    """Show when postings of more and less exposed sectors began to part.
+
+    One row per month. `beta` is the gap in log postings per unit of `pc1`, relative to the event's
+    month, which has no row; `se` is clustered by sector. The table is exported as CSV.
+    """
     run = Run(spark, data_dir, **options)
     model = fit_total(load_total_panel(run), run.settings)
     return run.export("event_study", total_coefficients(model), ["month"])
 
 
 def event_study_summary(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Summarise the event study, and export the summary beside its coefficients."""
+    """Condense the event study to its sample and its mean coefficient on each side of the event.
+
+    One row. `partial_r2` is the share of what sector and month effects leave that exposure
+    explains. It is exported beside the coefficients.
+    """
     run = Run(spark, data_dir, **options)
     model = fit_total(load_total_panel(run), run.settings)
     summary, _ = run.concurrently(
@@ -149,21 +157,30 @@ def event_study_summary(spark: SparkSession, data_dir: str, **options) -> DataFr
 
 
 def remote_decomposition(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Split each sector's monthly postings into on-site and remote amounts, in logs."""
+    """Use the remote share to divide monthly postings into on-site and remote work.
+
+    One row per sector and month in which both parts are positive, with their logs and the `gap`
+    from on-site to remote.
+    """
     return _load_split(Run(spark, data_dir, **options)).dropna(subset="gap")
 
 
 def triple_difference(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Run event studies for on-site postings, remote postings and their gap on one design.
+    """Ask whether exposure hit remote postings harder than on-site ones.
 
-    Shocks that hit a sector's on-site and remote work alike cancel in the gap.
+    One row per month, with event-study coefficients for both and for their gap, in which shocks to
+    a whole sector cancel. The table is exported as CSV.
     """
     run = Run(spark, data_dir, **options)
     return run.export("triple_difference", remote_coefficients(_remote_models(run)), ["month"])
 
 
 def triple_difference_summary(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Summarise the on-site, remote and gap event studies beside their coefficients."""
+    """Condense the three event studies of the triple difference.
+
+    One row per outcome, with the figures of `event_study_summary`. It is exported beside the
+    coefficients.
+    """
     run = Run(spark, data_dir, **options)
     models = _remote_models(run)
     summary, _ = run.concurrently(
@@ -174,7 +191,11 @@ def triple_difference_summary(spark: SparkSession, data_dir: str, **options) ->
 
 
 def event_study_bands(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Turn the saved coefficients of all four outcomes into dated paths with 95% bands."""
+    """Give the data of the event-study charts: each coefficient with its 95% band.
+
+    One row per outcome (`total`, `onsite`, `remote`, `gap`) and month, built from the exported
+    coefficient files.
+    """
     run = Run(spark, data_dir, **options)
     settings = run.settings
     postings, shares, exposure = run.concurrently(
@@ -198,7 +219,11 @@ def event_study_bands(spark: SparkSession, data_dir: str, **options) -> DataFram
 
 
 def event_study_by_measure(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Repeat the event study with each single measure, standardised over the panel's sectors."""
+    """Check whether the event study depends on which source of exposure is used.
+
+    One row per measure and month, on the cells of `event_study`. Each measure is standardised over
+    the panel's sectors.
+    """
     run = Run(spark, data_dir, **options)
     panel = load_total_panel(run)
     scores = z_scores(panel.cells.select("sector_name", *MEASURES).distinct(), MEASURES)
@@ -213,7 +238,11 @@ def event_study_by_measure(spark: SparkSession, data_dir: str, **options) -> Dat
 
 
 def weighted_event_study(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Run the event study with sectors weighted by employment, so that it speaks for jobs."""
+    """Estimate the event study for the average job rather than the average sector.
+
+    The rows are those of `event_study`, with each sector's squared residuals weighted by its
+    employment.
+    """
     run = Run(spark, data_dir, **options)
     panel = load_total_panel(run)
     # Centring changes no slope, but keeps the design well conditioned when one sector dominates.
@@ -223,7 +252,11 @@ def weighted_event_study(spark: SparkSession, data_dir: str, **options) -> DataF
 
 
 def pretrend_test(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Test jointly that the coefficients before the event are zero: all, and the last year's."""
+    """Check that exposed sectors were not already diverging before the event.
+
+    One row for all earlier months and one for the last year, each a joint F test of their
+    coefficients. A test is null if there are too few sectors for it.
+    """
     run = Run(spark, data_dir, **options)
     reference = run.settings.event_month
     spans = {
@@ -235,7 +268,11 @@ def pretrend_test(spark: SparkSession, data_dir: str, **options) -> DataFrame:
 
 
 def event_design_matrix(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Give the event study's dummy and interaction design in sparse form, for other estimators."""
+    """Hand the event study's regressors to other estimators, as a sparse matrix.
+
+    One row per cell and non-empty column, at most four for a cell: the constant, its sector, its
+    month and its exposure in that month.
+    """
     run = Run(spark, data_dir, **options)
     return sparse_design(load_total_panel(run), "pc1", run.settings.event_month, "sector")
 

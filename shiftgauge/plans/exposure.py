@@ -77,12 +77,20 @@ def stored_exposure(run: Run) -> DataFrame:
 
 
 def sector_measures(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Roll the five occupation measures up to sectors, weighted by employment."""
+    """Give each sector the exposure of its average job, on each of the five measures.
+
+    An occupation counts by its employment, in the measures that it has. `weight` is the sector's
+    jobs in scored occupations.
+    """
     return load_sectors(Run(spark, data_dir, **options))
 
 
 def exposure_index(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Build and export the sector exposure table, with its first principal component."""
+    """Combine the five measures into one exposure score per sector, and export the table.
+
+    `pc1` is their first principal component, with mean 0 and variance 1; it is null for a sector
+    that lacks a measure. The share of variance and the codes without employment are reported.
+    """
     run = Run(spark, data_dir, **options)
     scores, crosswalk, employment, rules = run.read_all(*EXPOSURE_TABLES)
     sectors, unknown = run.concurrently(
@@ -99,7 +107,11 @@ def exposure_index(spark: SparkSession, data_dir: str, **options) -> DataFrame:
 
 
 def exposure_loadings(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Publish the fitted composite, so that it can be inspected and applied to new sectors."""
+    """Show what the exposure index is made of.
+
+    One row per measure, with the mean, standard deviation and loading that `Component.from_table`
+    needs to score other sectors in the same way.
+    """
     component = fit_exposure(load_sectors(Run(spark, data_dir, **options)))
     return component.to_table(spark).withColumnRenamed("n", "n_sectors")
 
@@ -128,7 +140,11 @@ def exposure_index_sensitivity(spark: SparkSession, data_dir: str, **options) ->
 
 
 def measure_agreement(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Show how well the measures agree across sectors, and store each pair's line for drawing."""
+    """Check whether the five sources rank sectors alike, which is what justifies one index.
+
+    One row per pair of measures, with Pearson's `r` and the fitted line. The lines are also stored
+    as points, for drawing.
+    """
     run = Run(spark, data_dir, **options)
     fits = checkpoint(compare_measures(load_sectors(run)))
     run.store("measure_agreement_lines", line_points(fits, ["x_measure", "y_measure"]))
@@ -136,5 +152,8 @@ def measure_agreement(spark: SparkSession, data_dir: str, **options) -> DataFram
 
 
 def measure_histograms(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Give the distribution of each exposure measure over sectors."""
+    """Count sectors in ten equal bins of each measure, to show its skew and outliers.
+
+    Empty bins appear with a count of 0, and only the last bin includes its upper edge.
+    """
     return bin_measures(checkpoint(load_sectors(Run(spark, data_dir, **options))))

@@ -97,7 +97,11 @@ def load_months(
 
 
 def panel_validation(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Store the feeds' good rows typed, quarantine the others, and count each fault."""
+    """Screen the three sector feeds, and count their rows by first fault.
+
+    Good rows are stored typed, and the others quarantined as they came. Where `n_rows` exceeds
+    `n_distinct`, exact copies were delivered.
+    """
     run = Run(spark, data_dir, **options)
     feeds = _all_feeds(run)
     out_of_range = F.expr("value < 0 OR (feed = 'remote' AND value > 100)")
@@ -115,7 +119,11 @@ def panel_validation(spark: SparkSession, data_dir: str, **options) -> DataFrame
 
 
 def monthly_panel(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Store the sector-by-month panel of all three feeds, partitioned by feed and year."""
+    """Store each feed's mean per sector and month, pooling the reporting areas.
+
+    The table is partitioned by feed and year, so that either can be read alone. The number of
+    unusable rows is reported.
+    """
     run = Run(spark, data_dir, **options)
     rows = blank_unusable(_all_feeds(run))
     groups = monthly_means(rows, ["feed", "sector_name"], "report_date", "value")
@@ -126,7 +134,11 @@ def monthly_panel(spark: SparkSession, data_dir: str, **options) -> DataFrame:
 
 
 def panel_profile(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Describe the size, span and balance of each daily panel."""
+    """Show how large and how unbalanced each feed is, before fitting models to it.
+
+    One row per feed, with its span and the least, mean and greatest number of rows per sector and
+    per day.
+    """
     rows = usable_rows(_all_feeds(Run(spark, data_dir, **options)))
     balance = [
         f"{name}_per_{unit}" for unit in ("sector", "day") for name in ("min", "mean", "max")
@@ -159,7 +171,11 @@ def reporting_lag_profile(spark: SparkSession, data_dir: str, **options) -> Data
 
 
 def sector_coverage_audit(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """List the sectors that joins would drop, because a feed or their exposure is missing."""
+    """Find the sectors that some analysis will lose, and the input that each is missing from.
+
+    One row per sector name that is absent from a feed, from the exposure table or from the index.
+    Misspelt names show up here.
+    """
     run = Run(spark, data_dir, **options)
     feeds = run.read_all(*FEED_TABLES.values())
     exposure = stored_exposure(run)
@@ -172,7 +188,11 @@ def sector_coverage_audit(spark: SparkSession, data_dir: str, **options) -> Data
 
 
 def standardize_postings(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Give every daily value its z-scores, its share of the maximum and its side of the median."""
+    """Rescale each daily value, so that unusual days can be compared across sectors.
+
+    One row per usable row, with its z-score overall and in its sector, its share of the greatest
+    value, and its side of the exact median.
+    """
     run = Run(spark, data_dir, **options)
     rows = usable_rows(run.read("sector_postings")).select(*READING_KEY, "value")
     scaled, half = run.concurrently(
@@ -183,7 +203,11 @@ def standardize_postings(spark: SparkSession, data_dir: str, **options) -> DataF
 
 
 def seasonal_factors(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Recover each sector's week-of-year pattern as the ratio of raw to adjusted postings."""
+    """Work out the seasonal pattern that adjustment removed from each sector.
+
+    One row per sector and ISO week number. `factor` is the geometric mean of raw over adjusted
+    postings, on the days and areas where both are positive.
+    """
     run = Run(spark, data_dir, **options)
     feeds = dict(zip(("raw", "adjusted"), run.read_all("sector_postings", "adjusted_postings")))
     # One aggregation matches the feeds and merges their repeats, so there is no join to blow up.
@@ -202,7 +226,10 @@ def seasonal_factors(spark: SparkSession, data_dir: str, **options) -> DataFrame
 
 
 def approx_monthly_quantiles(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Track the spread of daily posting values month by month, from mergeable sketches."""
+    """Show how the distribution of daily postings widens or narrows over time.
+
+    One row per month and percentile, from sketches whose rank error is within 0.05%.
+    """
     rows = usable_rows(Run(spark, data_dir, **options).read("sector_postings"))
     quantiles = F.percentile_approx("value", [p / 100 for p in PERCENTILES], QUANTILE_ACCURACY)
     months = rows.groupBy(month_of("report_date").alias("month_start")).agg(
@@ -214,9 +241,10 @@ def approx_monthly_quantiles(spark: SparkSession, data_dir: str, **options) -> D
 
 
 def approx_panel_coverage(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Estimate each feed's distinct sectors and daily reports, per month and overall.
+    """Watch each feed's breadth without the cost of exact distinct counts.
 
-    The overall figures come from merging the monthly sketches, not from a second pass.
+    One row per feed and month, and one with the period `all`, merged from the monthly sketches.
+    Counts of sectors and of daily reports are typically within 1%.
     """
     rows = usable_rows(_all_feeds(Run(spark, data_dir, **options)))
     keys = {"approx_sectors": ["sector_name"], "approx_reports": READING_KEY}

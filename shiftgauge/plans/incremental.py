@@ -70,9 +70,10 @@ def merge_into_panel(table: VersionedTable, feed: DataFrame, label: str) -> None
 
 
 def postings_upsert(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Merge yearly deliveries, in turn, into a table of current values per sector, area and day.
+    """Maintain the latest known value of every sector, area and day.
 
-    A rerun into the same output folder goes on after the last delivery that was merged.
+    Each year of arrivals is merged in turn, rewriting only the months that it touches; rejected
+    rows are quarantined. A rerun into the same output folder goes on after the last merge.
     """
     run = Run(spark, data_dir, **options)
     feed = run.read("sector_postings")

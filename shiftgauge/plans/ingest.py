@@ -26,7 +26,11 @@ from shiftgauge.sources.versioned import VersionedTable
 def ingest_employment_workbooks(
     spark: SparkSession, data_dir: str, folder: str | None = None, **options
 ) -> DataFrame:
-    """Read a collection of employment spreadsheets into one typed table."""
+    """Extract jobs per occupation and industry from the first tab of each workbook.
+
+    One row per filled sheet row, traceable by file and row number. Codes keep their leading zeros,
+    and suppressed figures become null.
+    """
     run = Run(spark, data_dir, **options)
     return _ingest_workbooks(run, "employment", folder, publishers.EMPLOYMENT, "tot_emp")
 
@@ -34,7 +38,10 @@ def ingest_employment_workbooks(
 def ingest_crosswalk_workbooks(
     spark: SparkSession, data_dir: str, folder: str | None = None, **options
 ) -> DataFrame:
-    """Read code crosswalk spreadsheets, whose header stands below a title block."""
+    """Extract the links from old to new codes, skipping each workbook's title block.
+
+    One row per sheet row that has either code, traceable by file and row number.
+    """
     run = Run(spark, data_dir, **options)
     return _ingest_workbooks(run, "crosswalk", folder, publishers.CROSSWALK)
 
@@ -42,7 +49,11 @@ def ingest_crosswalk_workbooks(
 def ingest_score_workbooks(
     spark: SparkSession, data_dir: str, folder: str | None = None, **options
 ) -> DataFrame:
-    """Read occupation scores from one named tab of spreadsheets that have several."""
+    """Extract exposure scores from the appendix tab of each workbook.
+
+    One row per sheet row that has a code or a score, traceable by file and row number. A score that
+    is no number becomes null.
+    """
     run = Run(spark, data_dir, **options)
     return _ingest_workbooks(run, "scores", folder, publishers.REGIONAL_SCORES, "score")
 
@@ -50,7 +61,11 @@ def ingest_score_workbooks(
 def ingest_observation_files(
     spark: SparkSession, data_dir: str, folder: str | None = None, **options
 ) -> DataFrame:
-    """Read observation files, whose value column is named after their series, into a long table."""
+    """Stack CSV files that hold one series each into a single typed table.
+
+    One row per well-formed, dated record, traceable by file and record number. The other records
+    are quarantined.
+    """
     run = Run(spark, data_dir, **options)
     files = _delivered(run, "observations", folder)
     records = _records(run, files, publishers.OBSERVATIONS, "rejected_files/observations")
@@ -69,10 +84,11 @@ def ingest_observation_files(
 def ingest_posting_files(
     spark: SparkSession, data_dir: str, folder: str | None = None, **options
 ) -> DataFrame:
-    """Append the good records of new posting files to a typed table, and quarantine the others.
+    """Load the posting CSV files that are new, giving each record a verdict.
 
-    Each load writes its own partitions and then enters its files in a ledger. A rerun skips the
-    files in the ledger, and a load that was stopped is overwritten. Returns all records so far.
+    Good records are appended to a typed table and the others quarantined. Each load writes its own
+    partitions and then enters its files in a ledger, so a rerun skips them and a stopped load is
+    overwritten. Returns all records so far.
     """
     run = Run(spark, data_dir, **options)
     ledger = VersionedTable(spark, run.path("ingested/posting_ledger"))

@@ -17,7 +17,11 @@ FORECAST_MONTHS = 6
 
 
 def impute_missing_ratings(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Learn the rating from the other four measures, to fill the occupations its source skipped."""
+    """Estimate the rating of occupations that its source left out, from their other scores.
+
+    One row per code with any other score. `subset` tells whether it was trained on, held out or
+    missing. The hold-out error is reported beside that of the mean.
+    """
     run = Run(spark, data_dir, **options)
     others = [measure for measure in MEASURES if measure != "rating"]
     subset = F.when(F.isnull("rating"), "missing").otherwise(_train_or_test())
@@ -41,7 +45,11 @@ def impute_missing_ratings(spark: SparkSession, data_dir: str, **options) -> Dat
 
 
 def sector_from_title(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Learn sectors from occupation titles, to propose one for the codes that no rule covers."""
+    """Suggest a sector, from the words of its title, for each occupation that lacks a rule.
+
+    One row per titled code. `subset` tells whether it was trained on, held out or unruled. The
+    hold-out accuracy is reported.
+    """
     run = Run(spark, data_dir, **options)
     mapping = map_sectors(*run.read_all("occupation_employment", "sector_rules"), run.settings)
     ruled = F.isnotnull("code_pattern")
@@ -64,7 +72,11 @@ def sector_from_title(spark: SparkSession, data_dir: str, **options) -> DataFram
 
 
 def postings_forecast(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Forecast each sector's monthly postings past the end of history, beside what happened."""
+    """Predict each sector's next six months from the end of history, and score the prediction.
+
+    One row per sector seen in the last month of history and per month ahead. `baseline` assumes no
+    change; both errors are reported by month.
+    """
     run = Run(spark, data_dir, **options)
     origin = shift_months(run.settings.history_end.replace(day=1), -1)
     last = shift_months(origin, FORECAST_MONTHS)

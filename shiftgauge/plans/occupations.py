@@ -79,7 +79,11 @@ def unknown_codes(scores: DataFrame, crosswalk: DataFrame, employment: DataFrame
 
 
 def sector_mapping(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Assign every detailed occupation to a sector by exact and prefix rules."""
+    """Place each occupation in the sector that its most specific rule names.
+
+    One row per code; `code_pattern` is the winning rule, or null where the default sector applies.
+    The mapping is exported as CSV, with a report of codes per sector.
+    """
     run = Run(spark, data_dir, **options)
     tables = run.read_all("occupation_employment", "sector_rules")
     mapping = run.export("sector_mapping", map_sectors(*tables, run.settings))
@@ -91,7 +95,11 @@ def sector_mapping(spark: SparkSession, data_dir: str, **options) -> DataFrame:
 
 
 def sector_code_counts(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Count each sector's occupations by the kind of rule that placed them, and rank by size."""
+    """Show how much of each sector rests on exact rules, on prefixes and on the default.
+
+    One row per sector, ranked by its number of occupations. Many default placements call for more
+    rules.
+    """
     run = Run(spark, data_dir, **options)
     mapping = assign_sectors(*run.read_all("occupation_employment", "sector_rules"), run.settings)
     counts = checkpoint(
@@ -109,12 +117,19 @@ def sector_code_counts(spark: SparkSession, data_dir: str, **options) -> DataFra
 
 
 def occupation_measures(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Bring five occupation scores from three code systems onto current codes, side by side."""
+    """Give each current occupation code its five exposure scores.
+
+    Two sources use old codes and pass through the crosswalk, and one uses finer codes and is
+    averaged up. A measure is null where its source has no score.
+    """
     return load_measures(Run(spark, data_dir, **options))
 
 
 def code_coverage_audit(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """List each score source's codes that the employment table lacks."""
+    """Find the scores that no sector will see, because their code has no employment row.
+
+    One row per measure and current code. Mistyped and retired codes show up here.
+    """
     run = Run(spark, data_dir, **options)
     return unknown_codes(
         *run.read_all("occupation_scores", "code_crosswalk", "occupation_employment")
@@ -122,7 +137,10 @@ def code_coverage_audit(spark: SparkSession, data_dir: str, **options) -> DataFr
 
 
 def code_hierarchy_rollup(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Average each measure over the major, minor and broad groups of the code hierarchy."""
+    """Describe exposure by occupational group, at each level that the codes' prefixes define.
+
+    One row per level, prefix and measure, with the unweighted mean over the group's occupations.
+    """
     measures = load_measures(Run(spark, data_dir, **options))
     well_formed = measures.where(F.length("occ_code") == CODE_LENGTH)
     groups = prefix_rollup(well_formed, "occ_code", CODE_LEVELS, MEASURES)
@@ -130,7 +148,11 @@ def code_hierarchy_rollup(spark: SparkSession, data_dir: str, **options) -> Data
 
 
 def weighted_measure_moments(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Give employment-weighted means, covariances and correlations of the measures."""
+    """Show how the exposure measures relate across jobs, rather than across occupations.
+
+    One row per pair of measures, each with itself included, with means, covariance and correlation
+    weighted by employment.
+    """
     run = Run(spark, data_dir, **options)
     jobs = detailed_employment(run.read("occupation_employment")).where("weight > 0")
     totals = jobs.groupBy("occ_code").agg(
@@ -151,7 +173,11 @@ def weighted_measure_moments(spark: SparkSession, data_dir: str, **options) -> D
 
 
 def occupation_exposure_index(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Score occupations by the first principal component of their measures, and halve them."""
+    """Build the composite exposure index for single occupations instead of sectors.
+
+    `pc1` needs all five measures. `half` is `high` from the median up, and `low` otherwise,
+    unscored codes included.
+    """
     measures = checkpoint(load_measures(Run(spark, data_dir, **options)))
     pc1 = fit_component(measures, MEASURES, ANCHOR_MEASURE).score()
     scored = measures.select(
@@ -161,7 +187,11 @@ def occupation_exposure_index(spark: SparkSession, data_dir: str, **options) ->
 
 
 def crosswalk_families(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Group codes tied by splits and merges into families that are comparable across systems."""
+    """Find the smallest groups of codes that mean the same jobs in the old and the new system.
+
+    Splits and merges chain codes together, and only whole chains can be compared over time. One row
+    per linked code; a family is named after its least old code.
+    """
     links = Run(spark, data_dir, **options).read("code_crosswalk").dropna()
     edges = links.selectExpr("concat('old', old_code) AS a", "concat('new', new_code) AS b")
     codes = connected_components(edges).selectExpr(

@@ -102,7 +102,11 @@ def save_parameters(run: Run, series: DataFrame, catalog: DataFrame) -> DataFram
 
 
 def pre_cutoff_fit(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Fit every declared pair on the months before the cutoff, and save the parameters."""
+    """Learn how each pair of series moved together before the cutoff, and save it as JSON.
+
+    One row per pair in the catalog, with the line `y = intercept + coefficient * x` over the months
+    that both have. The line is null if x never varies there.
+    """
     run = Run(spark, data_dir, **options)
     catalog, *feeds = run.read_all(*SERIES_TABLES)
     return save_parameters(
@@ -111,19 +115,31 @@ def pre_cutoff_fit(spark: SparkSession, data_dir: str, **options) -> DataFrame:
 
 
 def pair_fit_inference(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Give each pair's regression report: standard errors, tests, intervals and fit measures."""
+    """Show how firmly the data determine each pair's line.
+
+    One row per pair that has residual variation, with classical errors, t tests and 95% limits
+    for both terms, R-squared, information criteria and the design's condition number.
+    """
     run = Run(spark, data_dir, **options)
     return report_inference(*load_series(run), run.settings)
 
 
 def pair_residual_diagnostics(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Check each pair's residuals for serial correlation and normality."""
+    """Test the assumptions behind each pair's classical standard errors.
+
+    A `durbin_watson` far below 2 means that residuals persist from month to month. Small
+    `jarque_bera_p` or `omnibus_p` mean that they are not normal; the latter needs eight months.
+    """
     run = Run(spark, data_dir, **options)
     return diagnose_residuals(*load_series(run), run.settings)
 
 
 def trend_comparison(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Put both series of every pair on one scale with the saved fit, in all their months."""
+    """Express each pair's y in the units of its x, so that both can share one chart.
+
+    One row per pair and common month. The fit saw only the months before the cutoff, so a later gap
+    between `y_on_x_scale` and `x_value` shows the relation breaking down. Flat lines are left out.
+    """
     run = Run(spark, data_dir, **options)
     series, catalog = load_series(run)
     return run.store(
@@ -132,7 +148,11 @@ def trend_comparison(spark: SparkSession, data_dir: str, **options) -> DataFrame
 
 
 def trend_divergence(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Measure how far y has left its fitted relation: in the fit, until the event, and after it."""
+    """Summarise each pair's prediction error before the cutoff, up to the event, and after it.
+
+    One row per pair and `era` (`fit`, `shock` or `after`), with actual and predicted means, the
+    root mean squared error, and the era's last month.
+    """
     run = Run(spark, data_dir, **options)
     series, catalog = load_series(run)
     fits = fit_lines(training_points(series, catalog, run.settings), PAIR).where(is_testable())
@@ -157,7 +177,11 @@ def trend_divergence(spark: SparkSession, data_dir: str, **options) -> DataFrame
 
 
 def rolling_pair_fit(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Follow each pair's line and correlation through five-year windows, to see when it changes."""
+    """Refit each pair on its trailing five years, month by month, to date a change in the relation.
+
+    Windows are calendar months and ignore the cutoff. A month appears once its window holds two
+    years of data.
+    """
     series, catalog = load_series(Run(spark, data_dir, **options))
     fits = rolling_lines(series, declared_pairs(catalog), ROLLING_MONTHS)
     filled = fits.where(F.col("n") >= MIN_MONTHS)
@@ -165,7 +189,11 @@ def rolling_pair_fit(spark: SparkSession, data_dir: str, **options) -> DataFrame
 
 
 def pair_lead_lag(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Correlate each pair at shifts of up to a year; a positive lag means that x leads."""
+    """Show which series of a pair moves first, from correlations at lags of up to a year.
+
+    One row per pair and lag with two years of matched months before the cutoff. A positive lag
+    pairs y with an earlier x.
+    """
     run = Run(spark, data_dir, **options)
     series, catalog = load_series(run)
     early = training_months(series, run.settings)
@@ -175,7 +203,11 @@ def pair_lead_lag(spark: SparkSession, data_dir: str, **options) -> DataFrame:
 
 
 def robust_pair_fit(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Refit every pair under the Huber loss, so that outlying months cannot pull the line."""
+    """Fit each pair under the Huber loss, which limits the pull of misprinted months.
+
+    One row per testable pair with two years of data before the cutoff. A line far from that of
+    `pre_cutoff_fit` points to outliers. Fails if any pair does not converge.
+    """
     run = Run(spark, data_dir, **options)
     points = training_points(*load_series(run), run.settings)
     fits = checkpoint(fit_huber_lines(points, PAIR, MIN_MONTHS))

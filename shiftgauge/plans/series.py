@@ -84,19 +84,31 @@ def aligned_series(*tables: DataFrame) -> DataFrame:
 
 
 def load_price_quotes(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Turn tab-separated price histories into named monthly series of closing prices."""
+    """Reduce delivered price histories to one closing price per series and month.
+
+    The latest readable quote of a month wins, then the latest delivery; gaps are not filled. Payout
+    lines and other unreadable rows are quarantined, and the result is exported as CSV.
+    """
     run = Run(spark, data_dir, **options)
     return _load_prints(run, parse_quotes(_as_text_files(run, "price_quotes", "tsv")), "quotes")
 
 
 def load_observations(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Turn monthly statistical observations into named series, the latest print winning."""
+    """Reduce published statistics to one figure per series and month.
+
+    Agencies revise their figures, so the last readable print wins; a withheld one erases nothing.
+    Unreadable rows are quarantined, and the result is exported as CSV.
+    """
     run = Run(spark, data_dir, **options)
     return _load_prints(run, parse_observations(run.read("series_observations")), "observations")
 
 
 def load_daily_series(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Turn daily series in CSV files into scaled monthly means, keeping empty months."""
+    """Average daily series by month, in the units that the catalog asks for.
+
+    A month without readings stays, with a null `value` and `n_values` of 0, so that outages are
+    visible. Undated rows are quarantined, and the result is exported as CSV.
+    """
     run = Run(spark, data_dir, **options)
     daily = _as_text_files(run, "daily_series", "csv")
     undated = daily.where(F.isnull(iso_date(F.col("date_string"))))
@@ -108,16 +120,20 @@ def load_daily_series(spark: SparkSession, data_dir: str, **options) -> DataFram
 
 
 def merge_series(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Align all loaded series on one monthly calendar, as the table that comparisons read."""
+    """Store the series of all three feeds on their joint monthly calendar.
+
+    There is one row for every series and month, null where the series has no value, so that any two
+    can be compared month by month.
+    """
     run = Run(spark, data_dir, **options)
     return run.store("aligned_series", aligned_series(*run.read_all(*SERIES_TABLES)))
 
 
 def wide_series_export(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Export the aligned series as CSV with one column per display name, and read it back.
+    """Write the aligned series as spreadsheets, with a column for each display name.
 
-    The files are returned cell by cell in month order, so that the result's columns do not
-    depend on how many series there are.
+    The files are read back cell by cell in month order, so that the result's columns do not depend
+    on how many series there are.
     """
     run = Run(spark, data_dir, **options)
     aligned = run.store("aligned_series", aligned_series(*run.read_all(*SERIES_TABLES)))
@@ -126,7 +142,11 @@ def wide_series_export(spark: SparkSession, data_dir: str, **options) -> DataFra
 
 
 def series_conflicts(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """List the series months that were delivered more than once, and whether the prints differ."""
+    """Show where loading had to choose between several prints of one month.
+
+    One row per such series and month. `n_values` above 1 marks a true revision rather than a
+    resend, and `kept_value` is the print that won.
+    """
     run = Run(spark, data_dir, **options)
     catalog, quotes, observations = run.read_all(*SERIES_TABLES[:3])
     figures = {
@@ -144,7 +164,10 @@ def series_conflicts(spark: SparkSession, data_dir: str, **options) -> DataFrame
 
 
 def latest_series_values(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Give every series' latest value and its change on a year earlier."""
+    """Show where each series stands now, against the same month a year before.
+
+    One row per series that has any value. The change is null if that earlier month is missing or 0.
+    """
     run = Run(spark, data_dir, **options)
     series = monthly_series(*run.read_all(*SERIES_TABLES))
     latest = latest_values(series, ["series_id", "series_name"], months_back=12)
@@ -155,7 +178,11 @@ def latest_series_values(spark: SparkSession, data_dir: str, **options) -> DataF
 
 
 def similar_series_search(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Propose comparison pairs: the price series whose changes best track each observed series."""
+    """Suggest new comparisons: the three price series that best track each observed one.
+
+    Series are compared by the correlation `r` of their monthly changes in the five years before the
+    cutoff. Each `r` is exact, but the search may now and then miss a slightly better partner.
+    """
     run = Run(spark, data_dir, **options)
     catalog, quotes, observations = run.read_all(*SERIES_TABLES[:3])
     observed = monthly_prints(parse_observations(observations), catalog, "observations")

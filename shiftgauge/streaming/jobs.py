@@ -40,7 +40,10 @@ CALIBRATED_SCHEMA = (
 def stream_monthly_panel(
     spark: SparkSession, data_dir: str, inbox: str | None = None, **options
 ) -> DataFrame:
-    """Keep the sector-by-month panel current as adjusted daily postings arrive."""
+    """Maintain monthly means of the adjusted feed, however late its rows come.
+
+    One row per sector and month, with the time of the last row that changed it.
+    """
     run = Run(spark, data_dir, **options)
     table = VersionedTable(spark, run.path("live_monthly_panel"))
 
@@ -59,7 +62,10 @@ def stream_monthly_panel(
 def stream_pre_post_change(
     spark: SparkSession, data_dir: str, inbox: str | None = None, **options
 ) -> DataFrame:
-    """Watch each sector's change around the second event while the days after it still arrive."""
+    """Maintain the before-and-after comparison for the second event, whose after is still open.
+
+    One row per sector seen before it. `n_pre` and `n_post` show how much each mean rests on so far.
+    """
     run = Run(spark, data_dir, **options)
     table = VersionedTable(spark, run.path("live_pre_post_change"))
     event, years = run.settings.second_event, run.settings.window_years
@@ -76,7 +82,7 @@ def stream_pre_post_change(
 def stream_halves_index(
     spark: SparkSession, data_dir: str, inbox: str | None = None, **options
 ) -> DataFrame:
-    """Keep the index of the more and less exposed sectors current.
+    """Maintain `exposure_halves_index` from the adjusted feed, with exposure fixed at the start.
 
     A late row for the base month moves every month, so the index is restated after each batch.
     """
@@ -95,11 +101,11 @@ def stream_halves_index(
 def stream_clean_shares(
     spark: SparkSession, data_dir: str, inbox: str | None = None, **options
 ) -> DataFrame:
-    """Land the remote-share feed as a typed table without copies or resends.
+    """Append each distinct, valid remote share once, and quarantine the invalid ones.
 
-    A resend may come at any time, so streaming state would have to hold the whole table. Each
-    batch is instead checked against the stored rows of its own dates. It writes a partition of
-    its own, which a repeat of the batch overwrites.
+    A resend may come at any time, so streaming state would have to hold the whole table. Each batch
+    is instead checked against the stored rows of its own dates. It writes a partition of its own,
+    which a repeat of the batch overwrites.
     """
     run = Run(spark, data_dir, **options)
     columns = [*READING_KEY, "value"]
@@ -135,9 +141,10 @@ def stream_clean_shares(
 def stream_latest_postings(
     spark: SparkSession, data_dir: str, inbox: str | None = None, **options
 ) -> DataFrame:
-    """Keep each sector and area's newest reading and the one before, under lateness and revisions.
+    """Maintain a ticker of each sector and area's two most recent days.
 
-    Those two readings are all the state there is, and merging a batch twice changes nothing.
+    A revision replaces its day's value, and a late row for an older day changes nothing. Those two
+    readings are all the state there is, so merging a batch twice is harmless.
     """
     run = Run(spark, data_dir, **options)
     table = VersionedTable(spark, run.path("latest_postings"))
@@ -167,7 +174,11 @@ def stream_latest_postings(
 def stream_remote_split(
     spark: SparkSession, data_dir: str, inbox: str | None = None, **options
 ) -> DataFrame:
-    """Match postings with remote shares as both arrive, for monthly on-site and remote means."""
+    """Maintain monthly on-site and remote postings from the two feeds' daily readings.
+
+    A posting and a share match if they are for the same sector, area and day and arrive within a
+    week of each other. One row per sector and month with a match.
+    """
     run = Run(spark, data_dir, **options)
     sums, waiting = (
         VersionedTable(spark, run.path(f"remote_split/{n}")) for n in ("sums", "waiting")
@@ -189,7 +200,11 @@ def stream_remote_split(
 def stream_calibrated_observations(
     spark: SparkSession, data_dir: str, inbox: str | None = None, **options
 ) -> DataFrame:
-    """Put each arriving observation on its comparison series' scale, with the saved pair fits."""
+    """Extend the trend comparison as observations from the cutoff on come in.
+
+    Appends one row per observation and pair that it belongs to, scored with the saved parameters.
+    Revisions get rows of their own.
+    """
     run = Run(spark, data_dir, **options)
     parameters = save_parameters(run, *load_series(run)).where("coefficient != 0")
     path = run.path("calibrated_observations")
