@@ -104,7 +104,7 @@ def _parser() -> argparse.ArgumentParser:
     repeated = {"action": "append", "default": []}
     run.add_argument("--set", type=_setting, metavar="NAME=VALUE", help="a setting", **repeated)
     run.add_argument("--table", type=_location, metavar="TABLE=PATH", help="an input", **repeated)
-    run.add_argument("--target", dest="targets", help="an output for study_build", **repeated)
+    run.add_argument("--target", dest="targets", help="an output of the study", **repeated)
     run.add_argument("--folder", help="the delivered files, for an ingest job")
     run.add_argument("--inbox", help="where files arrive, for a streaming job")
 

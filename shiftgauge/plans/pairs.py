@@ -21,6 +21,7 @@ from shiftgauge.run import Run
 from shiftgauge.session import checkpoint
 from shiftgauge.settings import Settings
 
+PARAMETERS = "pair_parameters.json"
 PARAMETER_SCHEMA = "x_id string, y_id string, n_months bigint, intercept double, coefficient double"
 
 # Robust, rolling and lagged fits need at least this many months.
@@ -96,9 +97,13 @@ def compare_trends(series: DataFrame, parameters: DataFrame) -> DataFrame:
 
 def save_parameters(run: Run, series: DataFrame, catalog: DataFrame) -> DataFrame:
     """Fit every pair, overwrite the JSON parameters and return them as read back."""
-    path = run.path("pair_parameters.json")
-    fit_pairs(series, catalog, run.settings).write.json(path, mode="overwrite")
-    return run.spark.read.json(path, PARAMETER_SCHEMA, mode="FAILFAST")
+    fit_pairs(series, catalog, run.settings).write.json(run.path(PARAMETERS), mode="overwrite")
+    return read_parameters(run)
+
+
+def read_parameters(run: Run) -> DataFrame:
+    """The pair fits that are saved in the run's output folder."""
+    return run.spark.read.json(run.path(PARAMETERS), PARAMETER_SCHEMA, mode="FAILFAST")
 
 
 def pre_cutoff_fit(spark: SparkSession, data_dir: str, **options) -> DataFrame:

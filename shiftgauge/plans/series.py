@@ -1,4 +1,8 @@
-"""Load price, observation and daily feeds as named monthly series, and align them."""
+"""Load price, observation and daily feeds as named monthly series, and align them.
+
+Quotes usually come as headed tab-separated files (`price_quotes.tsv`) and daily series as CSV
+(`daily_series.csv`). Like any input, they are read with their declared schema in either format.
+"""
 
 from datetime import date
 
@@ -22,8 +26,6 @@ from shiftgauge.operators.series import align_series, latest_print, latest_value
 from shiftgauge.operators.similarity import most_correlated
 from shiftgauge.run import Run
 from shiftgauge.session import checkpoint
-from shiftgauge.sources.delimited import write_delimited
-from shiftgauge.sources.tables import SEPARATORS, read_table
 from shiftgauge.sources.wide import read_wide, write_wide
 
 SERIES_TABLES = ("series_catalog", "price_quotes", "series_observations", "daily_series")
@@ -90,7 +92,7 @@ def load_price_quotes(spark: SparkSession, data_dir: str, **options) -> DataFram
     lines and other unreadable rows are quarantined, and the result is exported as CSV.
     """
     run = Run(spark, data_dir, **options)
-    return _load_prints(run, parse_quotes(_as_text_files(run, "price_quotes", "tsv")), "quotes")
+    return _load_prints(run, parse_quotes(run.read("price_quotes")), "quotes")
 
 
 def load_observations(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -110,7 +112,7 @@ def load_daily_series(spark: SparkSession, data_dir: str, **options) -> DataFram
     visible. Undated rows are quarantined, and the result is exported as CSV.
     """
     run = Run(spark, data_dir, **options)
-    daily = _as_text_files(run, "daily_series", "csv")
+    daily = run.read("daily_series")
     undated = daily.where(F.isnull(iso_date(F.col("date_string"))))
     result, _ = run.concurrently(
         lambda: run.export("monthly_daily", monthly_averages(daily, run.read("series_catalog"))),
@@ -206,15 +208,6 @@ def _declared(catalog: DataFrame, feed: str) -> DataFrame:
     return catalog.where(F.col("feed") == feed).select("series_id", "series_name", "multiplier")
 
 
-def _as_text_files(run: Run, table: str, extension: str) -> DataFrame:
-    """A feed read from its delimited files. One archived in another format is restored first."""
-    path = run.locate(table)
-    if not path.endswith(f".{extension}"):
-        path = run.path(f"landing/{table}.{extension}")
-        write_delimited(run.read(table), path, SEPARATORS[extension])
-    return read_table(run.spark, path, table)
-
-
 def _load_prints(run: Run, parsed: DataFrame, feed: str) -> DataFrame:
     rejected = parsed.where("verdict != 'ok'").drop("day", "number")
     result, _ = run.concurrently(

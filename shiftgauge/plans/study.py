@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from shiftgauge.operators.fixed_effects import coefficient_table
 from shiftgauge.plans import changes, cohorts, event_studies, exposure, pairs, two_way
 from shiftgauge.plans.feeds import sector_months
-from shiftgauge.plans.incremental import received_before
 from shiftgauge.plans.occupations import map_sectors
 from shiftgauge.plans.publishing import Output, publish
 from shiftgauge.plans.series import SERIES_TABLES, aligned_series
@@ -98,48 +97,29 @@ OUTPUTS = {
 
 RESULTS = tuple(name for name in OUTPUTS if not name.startswith("work/"))
 
-REFRESHED_RESULTS = (
-    "sector_mapping",
-    "exposure_index",
-    "event_study",
-    "exposure_halves_index",
-    "triple_difference",
-    "like_for_like",
-)
-
-
-def build_outputs(run: Run, targets: Iterable[str]) -> DataFrame:
-    """Bring the targets up to date and write their manifest: `output_name`, `rebuilt`, `n_rows`."""
-    names = list(dict.fromkeys(targets))
-    published = publish(run, OUTPUTS, names)
-    counts = run.concurrently(*(published[name].rows.count for name in names))
-    rows = [(name, published[name].rebuilt, count) for name, count in zip(names, counts)]
-    manifest = small_frame(run.spark, rows, "output_name string, rebuilt boolean, n_rows long")
-    return run.export("manifest", manifest.coalesce(1))
-
 
 def study_build(
     spark: SparkSession, data_dir: str, targets: Iterable[str] = RESULTS, **options
 ) -> DataFrame:
-    """Publish the whole study, or the named `targets`, and return the manifest.
+    """Publish the whole study, or the named `targets`, and return each output's row count.
 
-    Run it again with the same `out_dir` after a stop or after new data: outputs that are current
-    stay untouched, and only the others are built.
+    Every output appears whole or not at all. After a stop, run it again with the same `out_dir`:
+    finished outputs stay untouched, and only the others are built.
     """
-    return build_outputs(Run(spark, data_dir, **options), targets).drop("rebuilt")
+    return study_refresh(spark, data_dir, targets, **options).drop("rebuilt")
 
 
-def study_refresh(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Build on the remote shares known at the end of history, land the rest, and build again.
+def study_refresh(
+    spark: SparkSession, data_dir: str, targets: Iterable[str] = RESULTS, **options
+) -> DataFrame:
+    """Bring a published study up to date, and tell which outputs had to be `rebuilt`.
 
-    `rebuilt` shows which outputs the later deliveries reached.
+    It finds out by itself which input files and settings have changed since the outputs in
+    `out_dir` were built. The manifest is also exported as CSV.
     """
-    run = Run(spark, data_dir, **options)
-    shares, known = run.read("remote_shares"), received_before(run.settings.history_end)
-    landing = run.locations["remote_shares"] = run.path("landing/remote_shares.parquet")
-    shares.where(known).write.parquet(landing, mode="overwrite")
-    publish(run, OUTPUTS, REFRESHED_RESULTS)
-    arrivals = shares.where(~known)
-    if not arrivals.isEmpty():
-        arrivals.write.parquet(landing, mode="append")
-    return build_outputs(run, REFRESHED_RESULTS)
+    run, names = Run(spark, data_dir, **options), list(dict.fromkeys(targets))
+    published = publish(run, OUTPUTS, names)
+    counts = run.concurrently(*(published[name].rows.count for name in names))
+    rows = [(name, published[name].rebuilt, count) for name, count in zip(names, counts)]
+    manifest = small_frame(spark, rows, "output_name string, rebuilt boolean, n_rows long")
+    return run.export("manifest", manifest.coalesce(1))

@@ -62,6 +62,10 @@ class Run:
         """Where the output of this name is published."""
         return f"{self.out_dir}/{name}"
 
+    def has_written(self, name: str) -> bool:
+        """Whether this or an earlier run has completely written the output of this name."""
+        return self.files.exists(self.path(f"{name}/_SUCCESS"))
+
     def store(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Overwrite a Parquet table and return it as read back with its schema."""
         rows.write.parquet(self.path(name), mode="overwrite", partitionBy=list(partition_by))

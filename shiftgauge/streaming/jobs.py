@@ -16,7 +16,7 @@ from shiftgauge.plans.cohorts import first_needed_month, index_halves, split_hal
 from shiftgauge.plans.exposure import stored_exposure
 from shiftgauge.plans.feeds import READING_KEY, sector_months, usable_rows, with_verdict
 from shiftgauge.plans.incremental import current_readings
-from shiftgauge.plans.pairs import load_series, save_parameters
+from shiftgauge.plans.pairs import PARAMETERS, load_series, read_parameters, save_parameters
 from shiftgauge.plans.series import parse_observations
 from shiftgauge.run import Run
 from shiftgauge.session import checkpoint
@@ -88,7 +88,9 @@ def stream_halves_index(
     """
     run = Run(spark, data_dir, **options)
     table = VersionedTable(spark, run.path("live_halves_index"))
-    halves = split_halves(stored_exposure(run))
+    if not run.has_written("exposure_halves"):
+        run.store("exposure_halves", split_halves(stored_exposure(run)))
+    halves = spark.read.parquet(run.path("exposure_halves"))
 
     def writer(feed: DataFrame) -> DataStreamWriter:
         months = sector_months(feed, first_needed_month(run.settings))
@@ -206,7 +208,9 @@ def stream_calibrated_observations(
     Revisions get rows of their own.
     """
     run = Run(spark, data_dir, **options)
-    parameters = save_parameters(run, *load_series(run)).where("coefficient != 0")
+    if not run.has_written(PARAMETERS):
+        save_parameters(run, *load_series(run))
+    parameters = read_parameters(run).where("coefficient != 0")
     path = run.path("calibrated_observations")
 
     def writer(observations: DataFrame) -> DataStreamWriter:

@@ -9,7 +9,6 @@ from shiftgauge.catalog import JOBS
 from shiftgauge.crosscheck import has_crosscheck
 from shiftgauge.errors import JobError, SchemaError
 from shiftgauge.plans import incremental, study
-from shiftgauge.run import Run
 from shiftgauge.sources.versioned import VersionedTable
 from tests.support import (
     assert_same_rows,
@@ -32,10 +31,6 @@ FEED = [
 ]
 
 
-def rebuilt(run, targets):
-    return {row.output_name for row in study.build_outputs(run, targets).collect() if row.rebuilt}
-
-
 def test_upsert_resumes_and_leaves_other_months_alone(spark, tmp_path):
     tables = write_tables(tmp_path / "in", sector_postings=FEED)
     table = VersionedTable(spark, f"{tmp_path}/current_postings")
@@ -103,13 +98,23 @@ def test_a_stopped_study_resumes_and_equals_the_single_jobs(spark, small_dir, tm
         assert_same_rows(tables[name].read(), expected)
 
 
-def test_a_changed_setting_rebuilds_only_what_uses_it(spark, small_dir, tmp_path):
+def test_a_changed_input_or_setting_rebuilds_only_what_uses_it(spark, small_dir, tmp_path):
     targets = ["pre_post_change", "exposure_index", "change_vs_measures"]
-    assert rebuilt(Run(spark, small_dir, tmp_path), targets) == set(targets)
-    assert {path.name for path in (tmp_path / "study").iterdir()} == set(targets)
-    assert rebuilt(Run(spark, small_dir, tmp_path, cutoff=date(2019, 1, 1)), targets) == set()
-    wider = Run(spark, small_dir, tmp_path, window_years=2)
-    assert rebuilt(wider, targets) == {"pre_post_change", "change_vs_measures"}
+    rules = shutil.copyfile(f"{small_dir}/sector_rules.parquet", f"{tmp_path}/sector_rules.parquet")
+    options = {"out_dir": tmp_path, "locations": {"sector_rules": rules}}
+
+    def rebuilt(**settings):
+        manifest = study.study_refresh(spark, small_dir, targets, **options, **settings)
+        return {row.output_name: row.n_rows for row in manifest.collect() if row.rebuilt}
+
+    assert set(rebuilt()) == {path.name for path in (tmp_path / "study").iterdir()} == set(targets)
+    assert rebuilt(cutoff=date(2019, 1, 1)) == {}
+    write_tables(tmp_path, sector_rules=[])
+    assert rebuilt() == {"exposure_index": 1, "change_vs_measures": 5}
+    assert set(rebuilt(window_years=2)) == {"pre_post_change", "change_vs_measures"}
+    lineage = VersionedTable(spark, f"{tmp_path}/study/pre_post_change").notes
+    assert lineage["settings"] == {"event": "2022-11-30", "window_years": 2}
+    assert list(lineage["inputs"]) == ["sector_postings"]
 
 
 def test_a_bad_input_or_target_stops_the_study_before_it_writes(spark, small_dir, tmp_path):
@@ -121,17 +126,3 @@ def test_a_bad_input_or_target_stops_the_study_before_it_writes(spark, small_dir
     with pytest.raises(JobError, match="no such outputs"):
         study.study_build(spark, small_dir, ["nothing"], out_dir=tmp_path / "out")
     assert not (tmp_path / "out").exists()
-
-
-@pytest.mark.parametrize(
-    ("history_end", "expected"),
-    [(date(2026, 1, 1), {"triple_difference", "like_for_like"}), (date(2100, 1, 1), set())],
-)
-def test_refresh_rebuilds_what_new_rows_reach(spark, small_dir, history_end, expected):
-    manifest = study.study_refresh(
-        spark, small_dir, history_end=history_end
-    ).toPandas().set_index("output_name")
-    assert set(manifest.index[manifest.rebuilt]) == expected and len(manifest) == 6
-    assert manifest.n_rows[
-        "triple_difference"
-    ] == JOBS["triple_difference"](spark, small_dir).count()
