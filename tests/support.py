@@ -1,6 +1,7 @@
 """Helpers for building inputs and comparing results."""
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from itertools import count
 from pathlib import Path
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from shiftgauge.catalog import JOBS
 from shiftgauge.crosscheck import crosscheck_sql
 from shiftgauge.session import small_frame
 from shiftgauge.sources.tables import SCHEMAS
@@ -76,6 +78,20 @@ def stop_at_call(owner, method, number=1):
             yield
 
 
+@contextmanager
+def run_ahead(request, spark, data_dir):
+    """Start the jobs that a module's selected tests name, a few at a time; give their futures."""
+    tests = [item for item in request.session.items if item.module is request.module]
+    names = dict.fromkeys(test.callspec.params["name"] for test in tests)
+
+    def run(name):
+        return JOBS[name](spark, data_dir).toArrow()
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        yield {name: pool.submit(run, name) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
 def tuples(df):
     """A DataFrame's rows as plain tuples in a fixed order, nulls first."""
     return sorted(map(tuple, df.collect()), key=lambda row: [(v is not None, v) for v in row])
