@@ -1,12 +1,13 @@
 """Keep stored tables current as deliveries with late, repeated and revised rows come in."""
 
+from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from shiftgauge.functions.aggregates import weighted_mean
-from shiftgauge.functions.dates import month_label
+from shiftgauge.functions.dates import month_label, month_of
 from shiftgauge.operators.panels import monthly_means
 from shiftgauge.plans.feeds import READING_KEY, TYPED_COLUMNS, usable_rows, with_verdict
 from shiftgauge.run import Run
@@ -33,14 +34,17 @@ def current_readings(rows: DataFrame) -> DataFrame:
     return latest.select(*READING_KEY, "latest.value", "latest.received_at")
 
 
-def merge_readings(table: VersionedTable, accepted: DataFrame, label: str) -> None:
+def merge_readings(
+    table: VersionedTable, accepted: DataFrame, label: str, months: Iterable[str] | None = None
+) -> None:
     """Merge typed rows into a table of current readings, rewriting only the months they touch.
 
-    The winner of a key does not depend on order or repeats, so neither does the table.
+    The winner of a key does not depend on order or repeats, so neither does the table. A caller
+    that already knows all the rows' `months` saves a scan by passing their labels.
     """
     month = month_label("report_date")
-    merged = current_readings(table.overlapping(accepted, month).unionByName(accepted))
-    table.replace_parts(merged, month, label)
+    stored = table.overlapping(accepted, month) if months is None else table.read(months)
+    table.replace_parts(current_readings(stored.unionByName(accepted)), month, label)
 
 
 def merge_into_panel(table: VersionedTable, feed: DataFrame, label: str) -> None:
@@ -83,12 +87,12 @@ def postings_upsert(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     table.create(READINGS_SCHEMA)
 
     def merge_deliveries() -> None:
-        # The label includes the size, so a year that has grown since is merged again.
-        for year, size in sorted(feed.groupBy(F.year("received_at")).count().collect()):
+        for year, size, months in _yearly_deliveries(accepted):
+            # The label includes the size, so a year that has grown since is merged again.
             label = f"delivery {year}, {size} rows"
             in_year = received_before(f"{year + 1:04d}") & ~received_before(f"{year:04d}")
             if not table.has_applied(label):
-                merge_readings(table, accepted.where(in_year), label)
+                merge_readings(table, accepted.where(in_year), label, months)
 
     rejected = checked.where("verdict != 'ok'").drop("report_date")
     run.concurrently(merge_deliveries, lambda: run.store("quarantine/postings", rejected))
@@ -115,3 +119,11 @@ def monthly_panel_refresh(spark: SparkSession, data_dir: str, **options) -> Data
     status = F.when(kept, "kept").when(F.isnull("previous_mean"), "new").otherwise("updated")
     panel = table.read().withColumns({"previous_mean": previous_mean, "status": status})
     return panel.drop("delivery", "last_received")
+
+
+def _yearly_deliveries(accepted: DataFrame) -> list[Row]:
+    """Each year of arrival in order, with its number of rows and the months that they report on."""
+    keys = [F.year("received_at").alias("year"), month_of("report_date").alias("month")]
+    counts = accepted.groupBy(*keys).count()
+    years = counts.groupBy("year").agg(F.sum("count"), F.collect_list(month_label("month")))
+    return sorted(years.collect())

@@ -61,6 +61,15 @@ def test_intermediate_results_go_to_the_shared_folder(spark, small_dir):
     assert Run(spark, small_dir).out_dir.startswith(folder)
 
 
+def test_the_named_folder_wins_over_one_that_was_set_earlier():
+    chosen = []
+    cluster = SimpleNamespace(
+        getCheckpointDir=lambda: "file:/old/1", setCheckpointDir=chosen.append
+    )
+    session = SimpleNamespace(sparkContext=cluster, conf={"spark.checkpoint.dir": "hdfs:///shared"})
+    assert [shared_dir(session)] == chosen == ["hdfs:///shared"]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
