@@ -55,11 +55,15 @@ def event_panel(cells: DataFrame, entity: str, outcome: str, exposure: str) -> E
     """Keep the cells with an outcome and an exposure, in the months where exposure varies."""
     cells = checkpoint(cells)
     complete = F.when(F.isnotnull(outcome), F.col(exposure))
-    calendar = cells.groupBy("month_start").agg(F.count("*"), F.count(complete), varies(complete))
-    counts = calendar.collect()
-    kept = {month: n_complete for month, _, n_complete, varying in counts if varying}
-    flat = [month for month, *_ in counts if month not in kept]
-    n_cells, n_offered = sum(kept.values()), sum(row[1] for row in counts)
+    calendar = cells.groupBy("month_start").agg(
+        F.count("*").alias("n_offered"),
+        F.count(complete).alias("n_complete"),
+        varies(complete).alias("varies"),
+    )
+    months = calendar.collect()
+    kept = {month.month_start: month.n_complete for month in months if month.varies}
+    flat = [month.month_start for month in months if not month.varies]
+    n_cells, n_offered = sum(kept.values()), sum(month.n_offered for month in months)
     usable = cells.where(F.isnotnull(complete) & ~F.col("month_start").isin(flat))
     return EventPanel(usable, entity, sorted(kept), n_cells, n_offered - n_cells)
 
@@ -104,6 +108,7 @@ def fit_event_studies(
     rows = []
     for at, name in enumerate(specifications):
         beta, covariance = solutions[at].slopes[free], factor * sums["sandwich"][at]
+        # An exact fit leaves only rounding error, which must not be read as variation.
         raw, *left = sums["squares"][at]
         ssrs = [value if value > 1e-24 * raw else 0.0 for value in left]
         rows.append(
@@ -248,6 +253,7 @@ class _Grid:
 
 
 def _normal_equations(design: _Design, block: Block) -> dict:
+    """First pass: a block's part of each specification's cross-products and right side."""
     grid = _Grid(design, block)
     scatter, right_side = [], []
     for outcome, exposure in design.specifications:
@@ -262,6 +268,7 @@ def _normal_equations(design: _Design, block: Block) -> dict:
 
 
 def _solve(name: str, scatter: np.ndarray, right_side: np.ndarray, free: np.ndarray) -> _Solution:
+    """Solve for the effects and slopes of the `free` months; the reference month's stay at 0."""
     plain, linear, square = (matrix[np.ix_(free, free)] for matrix in scatter)
     matrix = np.block([[plain, linear], [linear, square]])
     if not is_positive_definite(matrix):
@@ -275,6 +282,7 @@ def _solve(name: str, scatter: np.ndarray, right_side: np.ndarray, free: np.ndar
 
 
 def _residual_sums(design: _Design, solutions: list[_Solution], block: Block) -> dict:
+    """Second pass: the entities' pull on the slopes, and raw, full and restricted squares."""
     grid = _Grid(design, block)
     sandwich, squares = [], []
     for (outcome, exposure), solution in zip(design.specifications, solutions):

@@ -74,6 +74,7 @@ def _histories(panel: DataFrame, entity: str, last_month: date) -> DataFrame:
 
 
 def _features() -> dict[str, Column]:
+    """Clipped log changes as of `origin` months ago, for the horizon held in `variant`."""
     spans = [
         *[(f"{season} - variant", season) for season in SEASONS],
         *[(season - 12, season) for season in SEASONS],

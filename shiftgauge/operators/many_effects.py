@@ -59,6 +59,7 @@ def fit_additive_effects(
 def _conjugate_gradients(
     packed: DataFrame, periods: np.ndarray, tolerance: float, max_iterations: int
 ) -> tuple[np.ndarray, int]:
+    """The period effects and the iterations used, preconditioned by each period's weight."""
     shape = (len(periods),)
     start = sum_blocks(
         packed, partial(_right_side, periods), {"residual": shape, "weight": shape, "squares": ()}
@@ -82,6 +83,7 @@ def _conjugate_gradients(
 
 
 def _centred(block: Block, values: np.ndarray) -> np.ndarray:
+    """The values less their entity's weighted mean; exactly zero where they are constant."""
     shifted = values - values[np.searchsorted(block.owner, block.owner)]
     weight = block["weight"]
     return shifted - (block.totals(weight * shifted) / block.totals(weight))[block.owner]

@@ -84,6 +84,7 @@ def _newton_step(hessian: np.ndarray, gradient: np.ndarray) -> np.ndarray:
 
 
 def _derivatives(periods: np.ndarray, parameters: np.ndarray, block: Block) -> dict:
+    """A block's part of the gradient, Hessian and deviance, with entity effects at their best."""
     at, x, y = np.searchsorted(periods, block["period"]), block["x"], block["y"]
     with np.errstate(all="ignore"):
         relative = np.exp(parameters[1:][at] + parameters[0] * x)

@@ -73,6 +73,7 @@ class _Index:
     min_overlap: int
 
     def search(self, queries: DataFrame, n_queries: int, depth: int) -> DataFrame:
+        """Each query's best matches in its `depth` nearest cells, with the `depth` of each find."""
         k, min_overlap = self.k, self.min_overlap
         lanes = math.ceil(n_queries / QUERIES_PER_LANE)
         visits = (

@@ -28,7 +28,8 @@ from shiftgauge.run import Run
 from shiftgauge.session import checkpoint
 from shiftgauge.sources.wide import read_wide, write_wide
 
-SERIES_TABLES = ("series_catalog", "price_quotes", "series_observations", "daily_series")
+MONTHLY_TABLES = ("series_catalog", "price_quotes", "series_observations")
+SERIES_TABLES = (*MONTHLY_TABLES, "daily_series")
 SERIES_COLUMNS = ("series_id", "series_name", "month_start", "value")
 
 # Similar series are sought over this many monthly changes before the cutoff.
@@ -47,15 +48,18 @@ def parse_observations(observations: DataFrame) -> DataFrame:
     return _parse(observations, iso_date(F.col("observation_date")), plain_decimal(F.col("value")))
 
 
-def monthly_prints(parsed: DataFrame, catalog: DataFrame, feed: str, *extra: Column) -> DataFrame:
-    """One `value` per declared series and month: the latest date wins, then the latest arrival."""
+def monthly_prints(parsed: DataFrame, catalog: DataFrame, feed: str, **extra: Column) -> DataFrame:
+    """One `value` per declared series and month: the latest date wins, then the latest arrival.
+
+    Any `extra` aggregates over the month's readable rows are added under their names.
+    """
+    figures = {"value": latest_print(["day", "received_at"], "number"), **extra}
     winners = (
         parsed.dropna(subset=["day", "number"])
         .groupBy("series_id", month_of("day").alias("month_start"))
-        .agg(latest_print(["day", "received_at"], "number").alias("value"), *extra)
+        .agg(*[figure.alias(name) for name, figure in figures.items()])
     )
-    named = winners.join(_declared(catalog, feed), "series_id")
-    return named.select(*SERIES_COLUMNS, *winners.columns[3:])
+    return winners.join(_declared(catalog, feed), "series_id").select(*SERIES_COLUMNS, *extra)
 
 
 def monthly_averages(daily: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -150,16 +154,15 @@ def series_conflicts(spark: SparkSession, data_dir: str, **options) -> DataFrame
     resend, and `kept_value` is the print that won.
     """
     run = Run(spark, data_dir, **options)
-    catalog, quotes, observations = run.read_all(*SERIES_TABLES[:3])
+    catalog, quotes, observations = run.read_all(*MONTHLY_TABLES)
     figures = {
         "n_rows": F.count("*"),
         "n_values": F.count_distinct("number"),
         "min_value": F.min("number"),
         "max_value": F.max("number"),
     }
-    extra = [figure.alias(name) for name, figure in figures.items()]
-    months = monthly_prints(parse_quotes(quotes), catalog, "quotes", *extra).unionByName(
-        monthly_prints(parse_observations(observations), catalog, "observations", *extra)
+    months = monthly_prints(parse_quotes(quotes), catalog, "quotes", **figures).unionByName(
+        monthly_prints(parse_observations(observations), catalog, "observations", **figures)
     )
     kept = F.col("value").alias("kept_value")
     return months.where("n_rows > 1").select("series_id", "month_start", *figures, kept)
@@ -186,7 +189,7 @@ def similar_series_search(spark: SparkSession, data_dir: str, **options) -> Data
     cutoff. Each `r` is exact, but the search may now and then miss a slightly better partner.
     """
     run = Run(spark, data_dir, **options)
-    catalog, quotes, observations = run.read_all(*SERIES_TABLES[:3])
+    catalog, quotes, observations = run.read_all(*MONTHLY_TABLES)
     observed = monthly_prints(parse_observations(observations), catalog, "observations")
     prices = monthly_prints(parse_quotes(quotes), catalog, "quotes")
     cutoff = run.settings.cutoff
@@ -210,10 +213,9 @@ def _declared(catalog: DataFrame, feed: str) -> DataFrame:
 
 def _load_prints(run: Run, parsed: DataFrame, feed: str) -> DataFrame:
     rejected = parsed.where("verdict != 'ok'").drop("day", "number")
+    months = monthly_prints(parsed, run.read("series_catalog"), feed)
     result, _ = run.concurrently(
-        lambda: run.export(
-            f"monthly_{feed}", monthly_prints(parsed, run.read("series_catalog"), feed)
-        ),
+        lambda: run.export(f"monthly_{feed}", months),
         lambda: run.store(f"quarantine/{feed}", rejected),
     )
     return result

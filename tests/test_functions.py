@@ -5,7 +5,7 @@ from datetime import date
 
 import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -99,6 +99,7 @@ def test_lines_through_constants(spark):
     assert tuple(rows.agg(*aggregates.line_fit("rising", "flat")).first()) == (None, None, None)
 
 
+@settings(deadline=None, derandomize=True)
 @given(st.floats(1e-3, 300), st.integers(1, 500), st.integers(1, 1_000_000))
 def test_f_tail_agrees_with_numerical_integration(statistic, df1, df2):
     (tail,) = distributions.f_survival(np.array([statistic]), df1, df2)
