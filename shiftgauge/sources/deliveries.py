@@ -21,6 +21,8 @@ from shiftgauge.sources.decoding import DECODING_ERRORS, Record, sheet_records,
 # Stands for the header of a column that each file names after its own series.
 OWN_SERIES = None
 
+RECORDS_PER_BATCH = 10_000
+
 
 @dataclass(frozen=True)
 class TextLayout:
@@ -91,7 +93,10 @@ def decode_files(files: DataFrame, layout: Layout) -> DataFrame:
         ]
     )
     contents = spread(files.select("file_name", "series_id", "content"), "file_name")
-    return contents.mapInArrow(partial(_decode_batches, layout, schema), from_arrow_schema(schema))
+    rows = contents.mapInArrow(partial(_decode_batches, layout, schema), from_arrow_schema(schema))
+    # One task has to decode a whole file, but the records of a large one need not stay together.
+    stretches = rows.withColumn("_stretch", F.floor(F.col("position") / RECORDS_PER_BATCH))
+    return stretches.hint("rebalance", "file_name", "_stretch").drop("_stretch")
 
 
 def rejected_files(decoded: DataFrame) -> DataFrame:
@@ -121,7 +126,7 @@ def _decode_batches(
         for file in batch.to_pylist()
         for row in _decode_file(layout, file["content"], file["series_id"])
     )
-    for chunk in batched(rows, 10_000):
+    for chunk in batched(rows, RECORDS_PER_BATCH):
         yield pa.RecordBatch.from_pylist(chunk, schema)
 
 
