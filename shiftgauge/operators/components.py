@@ -1,41 +1,32 @@
 """Connected components by randomised contraction (Lacki, Mirrokni and Wlodarczyk, 2018).
 
 Every node joins its neighbour of lowest random priority, which shrinks any graph by a constant
-factor. A chain therefore takes a number of steps that is logarithmic in its length.
+factor. A chain therefore takes a number of steps that is logarithmic in its length. The steps go on
+until no edge is left, so no task ever holds a whole component.
 """
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shiftgauge.session import checkpoint
-
-# A contracted graph with no more edges than this is finished by one task.
-LOCAL_EDGES = 200_000
+from shiftgauge.session import checkpoint, counted_checkpoint
 
 
-def connected_components(edges: DataFrame, local_edges: int = LOCAL_EDGES) -> DataFrame:
-    """Label every `node` of the string edges (`a`, `b`) with one member of its `component`."""
-    edges = checkpoint(edges.select("a", "b").distinct())
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Label every `node` of the edges (`a`, `b`) with one member of its `component`."""
+    edges = checkpoint(edges.select("a", "b"))
     levels = []
     while True:
-        labels = checkpoint(_lowest_neighbours(edges, seed=len(levels)))
-        levels.append(labels)
-        edges = checkpoint(_contract(edges, labels))
-        if edges.count() <= local_edges:
+        levels.append(checkpoint(_lowest_neighbours(edges, seed=len(levels))))
+        edges, remaining = counted_checkpoint(_contract(edges, levels[-1]))
+        if not remaining:
             break
 
-    resolved = edges.coalesce(1).mapInArrow(_union_find, "node string, component string")
+    resolved = levels.pop()
     for labels in reversed(levels):
-        coarser = resolved.toDF("component", "_root")
-        resolved = checkpoint(
-            labels.join(coarser, "component", "left").select(
-                "node", F.coalesce("_root", "component").alias("component")
-            )
+        resolved = labels.join(resolved.toDF("component", "_root"), "component", "left").select(
+            "node", F.coalesce("_root", "component").alias("component")
         )
-    return resolved
+    return checkpoint(resolved) if levels else resolved
 
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
@@ -54,21 +45,3 @@ def _contract(edges: DataFrame, labels: DataFrame) -> DataFrame:
         .where("a != b")
         .distinct()
     )
-
-
-def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parent: dict[str, str] = {}
-
-    def root(node: str) -> str:
-        while parent.setdefault(node, node) != node:
-            parent[node] = parent[parent[node]]
-            node = parent[node]
-        return node
-
-    for batch in batches:
-        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-            parent[root(a)] = root(b)
-    if parent:
-        yield pa.RecordBatch.from_pydict(
-            {"node": list(parent), "component": list(map(root, parent))}
-        )

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftgauge.errors import DuplicateKeyError
+from shiftgauge.session import counted_checkpoint
 
 # Rows of a narrow lookup table that may be broadcast.
 BROADCAST_ROWS = 50_000
@@ -26,6 +27,12 @@ def require_unique(df: DataFrame, keys: Sequence[str], what: str) -> DataFrame:
     return df
 
 
+def broadcast_if_small(lookup: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
+    """Store a narrow table, marked for broadcast if it has at most `limit` rows."""
+    stored, size = counted_checkpoint(lookup)
+    return F.broadcast(stored) if size <= limit else stored
+
+
 def join_hot_keys(
     rows: DataFrame, lookup: DataFrame, key: str, frequency: str, limit: int = BROADCAST_ROWS
 ) -> DataFrame:

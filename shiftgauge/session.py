@@ -10,7 +10,8 @@ from urllib.parse import urlparse
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -71,6 +72,18 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def counted_checkpoint(df: DataFrame) -> tuple[DataFrame, int]:
+    """A checkpoint of `df`, and its number of rows as counted while it was written."""
+    seen = Observation()
+    stored = checkpoint(df.observe(seen, F.count("*").alias("rows")))
+    return stored, seen.get["rows"]
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session deals a shuffle into."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(df: DataFrame, key: str) -> DataFrame:
     """Deal stored rows out to all cores, ahead of work that is heavy for their size."""
     tasks = max(df.sparkSession.sparkContext.defaultParallelism, df.rdd.getNumPartitions())

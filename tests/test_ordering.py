@@ -98,13 +98,12 @@ def test_repeated_lookup_keys_are_refused(spark):
         joins.require_unique(frame(spark, zip([1, 2, 2]), "k int"), ["k"], "the lookup")
 
 
-@pytest.mark.parametrize("local_edges", [0, 30, 10_000])
-def test_components_of_chains_and_hubs(spark, local_edges):
+def test_components_of_chains_and_hubs(spark):
     edges = [(f"chain{at}", f"chain{at + 1}") for at in range(200)]
     edges += [
         ("star", f"star{at}") for at in range(100)
     ] + [("pair1", "pair2")] * 3 + [("self", "self")]
-    labels = connected_components(frame(spark, edges, "a string, b string"), local_edges).collect()
+    labels = connected_components(frame(spark, edges, "a string, b string")).collect()
     assert sorted(node for node, _ in labels) == sorted({node for edge in edges for node in edge})
     assert all(node[:4] == component[:4] for node, component in labels)
     assert len({component for _, component in labels}) == 4
