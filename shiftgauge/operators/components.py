@@ -8,25 +8,30 @@ until no edge is left, so no task ever holds a whole component.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shiftgauge.session import checkpoint, counted_checkpoint
+from shiftgauge.operators.joins import broadcast_if_small
+from shiftgauge.session import counted_checkpoint, sized_for
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Label every `node` of the edges (`a`, `b`) with one member of its `component`."""
-    edges = checkpoint(edges.select("a", "b"))
+    """Label every `node` of the edges (`a`, `b`) with one member of its `component`.
+
+    The result is stored, and marked for broadcast if it is small.
+    """
+    edges, remaining = counted_checkpoint(edges.select("a", "b"))
     levels = []
-    while True:
-        levels.append(checkpoint(_lowest_neighbours(edges, seed=len(levels))))
-        edges, remaining = counted_checkpoint(_contract(edges, levels[-1]))
-        if not remaining:
-            break
+    while remaining or not levels:
+        edges = sized_for(edges, remaining)
+        labels = _lowest_neighbours(edges, seed=len(levels))
+        levels.append(broadcast_if_small(sized_for(labels, remaining)))
+        edges, remaining = counted_checkpoint(sized_for(_contract(edges, levels[-1]), remaining))
 
     resolved = levels.pop()
     for labels in reversed(levels):
         resolved = labels.join(resolved.toDF("component", "_root"), "component", "left").select(
             "node", F.coalesce("_root", "component").alias("component")
         )
-    return checkpoint(resolved) if levels else resolved
+        resolved = broadcast_if_small(resolved)
+    return resolved
 
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:

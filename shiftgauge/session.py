@@ -28,6 +28,8 @@ RECOMMENDED_CONF = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_ROWS_PER_TASK = 200_000
+
 _CHECKPOINT_SETUP = threading.Lock()
 
 
@@ -68,8 +70,16 @@ def fresh_dir(spark: SparkSession) -> str:
 
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute `df` once into the shared folder, where it outlives the loss of any executor."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint()
+    spark = df.sparkSession
+    shared_dir(spark)
+    stored = df.checkpoint()
+    # A checkpoint inherits its plan's size estimate, and a join multiplies estimates. In a loop
+    # their digits double each time until planning stalls, so a meaningless one is dropped.
+    execution = stored._jdf.queryExecution()
+    if execution.logical().stats().sizeInBytes() < 2**63:
+        return stored
+    rows, schema = execution.toRdd(), stored._jdf.schema()
+    return DataFrame(spark._jsparkSession.internalCreateDataFrame(rows, schema, False), spark)
 
 
 def counted_checkpoint(df: DataFrame) -> tuple[DataFrame, int]:
@@ -84,6 +94,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def sized_for(df: DataFrame, rows: int) -> DataFrame:
+    """`df` in no more partitions than so many narrow rows need, but enough for all cores."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.coalesce(max(cores, 2, rows // _ROWS_PER_TASK))
+
+
 def spread(df: DataFrame, key: str) -> DataFrame:
     """Deal stored rows out to all cores, ahead of work that is heavy for their size."""
     tasks = max(df.sparkSession.sparkContext.defaultParallelism, df.rdd.getNumPartitions())
