@@ -85,10 +85,16 @@ def t_quantile(tails: float, df: np.ndarray) -> np.ndarray:
 def is_positive_definite(matrix: np.ndarray, scale: np.ndarray | None = None) -> bool:
     """Whether a symmetric matrix is safely invertible, relative to `scale` or its own diagonal."""
     scale = np.diag(matrix) if scale is None else scale
-    if len(scale) == 0 or not np.all(scale > 0) or not np.all(np.isfinite(matrix)):
-        return False
-    root = np.sqrt(scale)
-    return bool(np.linalg.eigvalsh(matrix / np.outer(root, root))[0] > 1e-11)
+    return len(scale) > 0 and bool(are_positive_definite(matrix[None], scale[None])[0])
+
+
+def are_positive_definite(matrices: np.ndarray, scales: np.ndarray) -> np.ndarray:
+    """The same for a stack of matrices, each with its own scale."""
+    sound = (scales > 0).all(axis=1) & np.isfinite(matrices).all(axis=(1, 2))
+    roots = np.sqrt(scales[sound])
+    scaled = matrices[sound] / roots[:, :, None] / roots[:, None, :]
+    sound[sound] = np.linalg.eigvalsh(scaled)[:, 0] > 1e-11
+    return sound
 
 
 @F.pandas_udf(DoubleType())

@@ -44,6 +44,20 @@ class Block:
         flat = np.bincount(self.owner * width + positions, values, self.size * width)
         return flat.reshape(self.size, width)
 
+    def repack(self, columns: Mapping[str, np.ndarray | pa.Array]) -> pa.ListArray:
+        """The same entities with other columns in their cells."""
+        offsets = np.searchsorted(self.owner, np.arange(self.size + 1))
+        cells = pa.StructArray.from_arrays(list(columns.values()), list(columns))
+        return pa.ListArray.from_arrays(offsets, cells)
+
+
+def nested(values: np.ndarray) -> pa.Array:
+    """A column with one row for each entry of the first axis, and lists for the other axes."""
+    column = pa.array(values.ravel())
+    for width in reversed(values.shape[1:]):
+        column = pa.ListArray.from_arrays(np.arange(0, len(column) + 1, width), column)
+    return column
+
 
 Kernel = Callable[[Block], Mapping[str, np.ndarray | float]]
 

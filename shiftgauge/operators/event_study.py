@@ -5,7 +5,7 @@ cross-products are three month-by-month matrices, weighted by 1, exposure and it
 sums them for all specifications at once, and a second sums the residuals and cluster scores.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from functools import partial
 from typing import NamedTuple
@@ -19,8 +19,7 @@ from shiftgauge.functions.aggregates import varies
 from shiftgauge.functions.arithmetic import explained_share
 from shiftgauge.functions.dates import month_label
 from shiftgauge.functions.distributions import f_p_value, is_positive_definite, wald_statistic
-from shiftgauge.operators.blocks import Block, pack, sum_blocks
-from shiftgauge.operators.fixed_effects import MAX_PERIODS
+from shiftgauge.operators.blocks import CELLS, Block, pack, sum_blocks
 from shiftgauge.operators.normal_equations import period_scatter
 from shiftgauge.operators.ordering import with_position
 from shiftgauge.session import checkpoint, small_frame
@@ -35,14 +34,23 @@ _MODEL = """
 
 
 class EventPanel(NamedTuple):
-    """The cells of an event study, one per entity and `month_start`, and what was left out."""
+    """The packed `entities` of an event study, with their exposure, and what was left out."""
 
-    cells: DataFrame
+    entities: DataFrame
     entity: str
     months: list[date]
     n_cells: int
     n_dropped: int
 
+    @property
+    def cells(self) -> DataFrame:
+        """One row per entity and `month_start`."""
+        return self.entities.select("*", F.inline(CELLS)).drop(CELLS)
+
+    def with_attributes(self, columns: Mapping[str, Column]) -> "EventPanel":
+        """The same panel with the given columns of its entities added or replaced."""
+        return self._replace(entities=self.entities.withColumns(dict(columns)))
+
 
 class Specification(NamedTuple):
     """The columns of one event study. Exposure is constant within an entity."""
@@ -51,11 +59,19 @@ class Specification(NamedTuple):
     exposure: str
 
 
-def event_panel(cells: DataFrame, entity: str, outcome: str, exposure: str) -> EventPanel:
-    """Keep the cells with an outcome and an exposure, in the months where exposure varies."""
-    cells = checkpoint(cells)
+def event_panel(
+    cells: DataFrame, entity: str, outcome: str, exposure: str, attributes: Sequence[str] = ()
+) -> EventPanel:
+    """Keep the cells with an outcome and an exposure, in the months where exposure varies.
+
+    The cells are packed and written once. Exposure and the other `attributes` are constant within
+    an entity, and are kept once for each.
+    """
+    keys = [entity, exposure, *attributes]
+    packed = checkpoint(pack(cells, keys, [name for name in cells.columns if name not in keys]))
     complete = F.when(F.isnotnull(outcome), F.col(exposure))
-    calendar = cells.groupBy("month_start").agg(
+    offered = packed.select(exposure, F.inline(CELLS))
+    calendar = offered.groupBy("month_start").agg(
         F.count("*").alias("n_offered"),
         F.count(complete).alias("n_complete"),
         varies(complete).alias("varies"),
@@ -64,7 +80,8 @@ def event_panel(cells: DataFrame, entity: str, outcome: str, exposure: str) -> E
     kept = {month.month_start: month.n_complete for month in months if month.varies}
     flat = [month.month_start for month in months if not month.varies]
     n_cells, n_offered = sum(kept.values()), sum(month.n_offered for month in months)
-    usable = cells.where(F.isnotnull(complete) & ~F.col("month_start").isin(flat))
+    wanted = F.filter(CELLS, lambda cell: cell[outcome].isNotNull() & ~cell.month_start.isin(flat))
+    usable = packed.withColumn(CELLS, wanted).where(F.isnotnull(exposure) & (F.size(CELLS) > 0))
     return EventPanel(usable, entity, sorted(kept), n_cells, n_offered - n_cells)
 
 
@@ -82,11 +99,9 @@ def fit_event_studies(
     width, count = len(panel.months), len(specifications)
     if reference not in panel.months:
         raise NotIdentifiedError(f"the reference month {reference:%Y-%m} is absent from the panel")
-    if width > MAX_PERIODS:
-        raise ValueError(f"an event study takes at most {MAX_PERIODS} months, not {width}")
     design = _Design(list(specifications.values()), np.array(panel.months, "datetime64[D]"), weight)
     names = {name for columns in (*design.specifications, [weight]) for name in columns if name}
-    packed = checkpoint(pack(panel.cells, [panel.entity], ["month_start", *sorted(names)]))
+    packed = _with_cell_columns(panel.entities, ["month_start", *sorted(names)])
 
     shapes = {"scatter": (count, 3, width, width), "right_side": (count, 2 * width), "entities": ()}
     sums = sum_blocks(packed, partial(_normal_equations, design), shapes)
@@ -205,6 +220,18 @@ def sparse_design(
     return unfolded.dropna(subset="column_index")
 
 
+def _with_cell_columns(entities: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The packed cells with just these columns, taken from the entity where the cell lacks them."""
+    own = entities.columns
+
+    def chosen(cell: Column) -> Column:
+        return F.struct(
+            *[(F.col(name) if name in own else cell[name]).alias(name) for name in names]
+        )
+
+    return entities.select(F.transform(CELLS, chosen).alias(CELLS))
+
+
 def _positions(chosen: MonthFilter) -> Column:
     """The positions of the chosen months in a model's arrays."""
     return F.array_compact(F.transform("months", lambda month, at: F.when(chosen(month), at)))

@@ -21,6 +21,17 @@ def period_scatter(weights: np.ndarray, scale: np.ndarray | float = 1.0) -> np.n
     return matrix
 
 
+def centre(
+    block: Block, variables: np.ndarray, weights: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Variables, one row each, less their entities' weighted means; and those means."""
+    # Measuring from the entity's first cell makes a variable that is constant there exactly zero.
+    first = variables[:, np.searchsorted(block.owner, np.arange(block.size))]
+    shifted = variables - first[:, block.owner]
+    offsets = np.array([block.totals(weights * row) for row in shifted]) / block.totals(weights)
+    return shifted - offsets[:, block.owner], first + offsets
+
+
 def within_scatter(
     block: Block, variables: np.ndarray, positions: np.ndarray, weights: np.ndarray, width: int
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -28,15 +39,11 @@ def within_scatter(
 
     `variables` has one row per variable and one column per cell.
     """
-    # Measuring from the entity's first cell makes a variable that is constant there exactly zero.
-    first = variables[:, np.searchsorted(block.owner, np.arange(block.size))]
-    shifted = variables - first[:, block.owner]
-    offsets = np.array([block.totals(weights * row) for row in shifted]) / block.totals(weights)
-    centred = shifted - offsets[:, block.owner]
+    centred, means = centre(block, variables, weights)
     by_period = np.array([np.bincount(positions, weights * row, width) for row in centred])
     periods = period_scatter(block.matrix(positions, weights, width))
     scatter = np.block([[centred * weights @ centred.T, by_period], [by_period.T, periods]])
-    return scatter, first + offsets
+    return scatter, means
 
 
 def absorb_periods(scatter: np.ndarray, n_variables: int) -> tuple[np.ndarray, np.ndarray]:

@@ -75,7 +75,7 @@ def area_month_did(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Measure the average effect by comparing sectors only within the same area and month.
 
     This rules out local booms and slumps. Both sets of effects are nested in the area, so each
-    area's are solved for exactly, in a single iteration. One row, with a sector-clustered error.
+    area's are solved for apart, in one pass over the data. One row, with a sector-clustered error.
     """
     run = Run(spark, data_dir, **options)
     rows = usable_rows(

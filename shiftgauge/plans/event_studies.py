@@ -1,5 +1,7 @@
 """Monthly event studies of log postings on exposure: in total, and for on-site and remote work."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,16 +26,11 @@ from shiftgauge.run import Run
 from shiftgauge.session import checkpoint
 from shiftgauge.settings import MEASURES, Settings
 from shiftgauge.sources.delimited import read_delimited
+from shiftgauge.sources.tables import SCHEMAS
 
 # The outcomes of the triple difference and their columns in the decomposition.
 REMOTE_OUTCOMES = {"onsite": "log_onsite", "remote": "log_remote", "gap": "gap"}
 
-TOTAL_SCHEMA = "month string, beta double, se double"
-REMOTE_SCHEMA = (
-    "month string, beta_onsite double, se_onsite double, beta_remote double, se_remote double, "
-    "beta_gap double, se_gap double"
-)
-
 
 def split_by_remote_share(postings: DataFrame, shares: DataFrame, settings: Settings) -> DataFrame:
     """From two monthly panels, the logs of on-site and remote postings, and their `gap`.
@@ -51,20 +48,25 @@ def split_by_remote_share(postings: DataFrame, shares: DataFrame, settings: Sett
     )
 
 
-def total_panel(postings: DataFrame, exposure: DataFrame, settings: Settings) -> EventPanel:
-    """The positive cells of a monthly panel whose sector has a `pc1`, with their `log_value`."""
+def total_panel(
+    postings: DataFrame, exposure: DataFrame, settings: Settings, attributes: Sequence[str] = ()
+) -> EventPanel:
+    """The positive cells of a monthly panel whose sector has a `pc1`, with their `log_value`.
+
+    `attributes` names further columns of the exposure table to keep.
+    """
     cells = postings.where(F.col("month_start") >= settings.panel_start).select(
         "sector_name", "month_start", F.log("mean_value").alias("log_value")
     )
-    return event_panel(
-        cells.join(exposure, "sector_name", "left"), "sector_name", "log_value", "pc1"
-    )
+    cells = cells.join(exposure.select("sector_name", "pc1", *attributes), "sector_name", "left")
+    return event_panel(cells, "sector_name", "log_value", "pc1", attributes)
 
 
 def remote_panel(split: DataFrame, exposure: DataFrame) -> EventPanel:
     """The decomposed cells whose sector has a `pc1`."""
     lookup = require_unique(exposure, ["sector_name"], "the exposure table")
-    cells = split.join(lookup.select("sector_name", "pc1"), "sector_name", "left")
+    outcomes = split.select("sector_name", "month_start", *REMOTE_OUTCOMES.values())
+    cells = outcomes.join(lookup.select("sector_name", "pc1"), "sector_name", "left")
     return event_panel(cells, "sector_name", "gap", "pc1")
 
 
@@ -76,7 +78,7 @@ def fit_total(panel: EventPanel, settings: Settings, weight: str | None = None)
 
 def fit_remote(panel: EventPanel, settings: Settings) -> DataFrame:
     """The three event studies of the triple difference, on `pc1` standardised over cells."""
-    scaled = panel._replace(cells=panel.cells.withColumns(z_scores(panel.cells, ["pc1"])))
+    scaled = panel.with_attributes(z_scores(panel.cells, ["pc1"]))
     specifications = {
         name: Specification(column, "pc1") for name, column in REMOTE_OUTCOMES.items()
     }
@@ -121,13 +123,13 @@ def banded_paths(total: DataFrame, remote: DataFrame) -> DataFrame:
     )
 
 
-def load_total_panel(run: Run) -> EventPanel:
+def load_total_panel(run: Run, *attributes: str) -> EventPanel:
     """The cells of the main event study, from the run's inputs; reports how many were dropped."""
     postings, exposure = run.concurrently(
         lambda: load_months(run, "adjusted_postings", run.settings.panel_start),
         lambda: stored_exposure(run),
     )
-    return _reported(run, "event_study", total_panel(postings, exposure, run.settings))
+    return _reported(run, "event_study", total_panel(postings, exposure, run.settings, attributes))
 
 
 def event_study(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -194,28 +196,13 @@ def event_study_bands(spark: SparkSession, data_dir: str, **options) -> DataFram
     """Give the data of the event-study charts: each coefficient with its 95% band.
 
     One row per outcome (`total`, `onsite`, `remote`, `gap`) and month, built from the exported
-    coefficient files.
+    coefficient files, or from the `event_study` and `triple_difference` that `locations` names.
     """
     run = Run(spark, data_dir, **options)
-    settings = run.settings
-    postings, shares, exposure = run.concurrently(
-        lambda: load_months(run, "adjusted_postings", settings.panel_start),
-        lambda: load_months(run, "remote_shares", settings.panel_start),
-        lambda: stored_exposure(run),
-    )
-
-    def save_total() -> DataFrame:
-        model = fit_total(total_panel(postings, exposure, settings), settings)
-        run.export("event_study", total_coefficients(model), ["month"])
-        return read_delimited(spark, run.path("event_study.csv"), TOTAL_SCHEMA)
-
-    def save_remote() -> DataFrame:
-        split = split_by_remote_share(postings, shares, settings)
-        models = fit_remote(remote_panel(split, exposure), settings)
-        run.export("triple_difference", remote_coefficients(models), ["month"])
-        return read_delimited(spark, run.path("triple_difference.csv"), REMOTE_SCHEMA)
-
-    return run.store("event_study_bands", banded_paths(*run.concurrently(save_total, save_remote)))
+    names = ("event_study", "triple_difference")
+    are_stored = run.locations.keys() >= set(names)
+    tables = run.read_all(*names) if are_stored else _export_coefficients(run)
+    return run.store("event_study_bands", banded_paths(*tables))
 
 
 def event_study_by_measure(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -225,10 +212,9 @@ def event_study_by_measure(spark: SparkSession, data_dir: str, **options) -> Dat
     the panel's sectors.
     """
     run = Run(spark, data_dir, **options)
-    panel = load_total_panel(run)
-    scores = z_scores(panel.cells.select("sector_name", *MEASURES).distinct(), MEASURES)
+    panel = load_total_panel(run, *MEASURES)
     models = fit_event_studies(
-        panel._replace(cells=panel.cells.withColumns(scores)),
+        panel.with_attributes(z_scores(panel.entities, MEASURES)),
         {measure: Specification("log_value", measure) for measure in MEASURES},
         run.settings.event_month,
     )
@@ -244,10 +230,10 @@ def weighted_event_study(spark: SparkSession, data_dir: str, **options) -> DataF
     employment.
     """
     run = Run(spark, data_dir, **options)
-    panel = load_total_panel(run)
+    panel = load_total_panel(run, "weight")
     # Centring changes no slope, but keeps the design well conditioned when one sector dominates.
     (centre,) = panel.cells.agg(weighted_mean(F.col("pc1"), F.col("weight"))).first()
-    centred = panel._replace(cells=panel.cells.withColumn("pc1", F.col("pc1") - F.lit(centre)))
+    centred = panel.with_attributes({"pc1": F.col("pc1") - F.lit(centre)})
     return total_coefficients(fit_total(centred, run.settings, weight="weight"))
 
 
@@ -277,6 +263,33 @@ def event_design_matrix(spark: SparkSession, data_dir: str, **options) -> DataFr
     return sparse_design(load_total_panel(run), "pc1", run.settings.event_month, "sector")
 
 
+def _export_coefficients(run: Run) -> list[DataFrame]:
+    """Both coefficient tables, as read back from their exports unless they are stored already."""
+    settings = run.settings
+    postings, exposure = run.concurrently(
+        lambda: load_months(run, "adjusted_postings", settings.panel_start),
+        lambda: stored_exposure(run),
+    )
+
+    def exported(name: str, coefficients: DataFrame) -> DataFrame:
+        run.export(name, coefficients, ["month"])
+        return read_delimited(run.spark, run.path(f"{name}.csv"), SCHEMAS[name]).rows
+
+    def total() -> DataFrame:
+        model = fit_total(total_panel(postings, exposure, settings), settings)
+        return exported("event_study", total_coefficients(model))
+
+    def remote() -> DataFrame:
+        shares = sector_months(run.read("remote_shares"), settings.panel_start)
+        panel = remote_panel(split_by_remote_share(postings, shares, settings), exposure)
+        return exported("triple_difference", remote_coefficients(fit_remote(panel, settings)))
+
+    return run.concurrently(
+        lambda: run.stored_or("event_study", total),
+        lambda: run.stored_or("triple_difference", remote),
+    )
+
+
 def _load_split(run: Run) -> DataFrame:
     span = run.settings.panel_start, run.settings.share_panel_end
     panels = [
