@@ -15,11 +15,19 @@ from shiftgauge.errors import JobError
 from shiftgauge.run import Run
 from shiftgauge.session import build_session
 from shiftgauge.settings import Settings
-from shiftgauge.sources.publishers import import_downloads
+from shiftgauge.sources.publishers import DEFAULT_AREA, import_downloads
 from shiftgauge.sources.tables import SCHEMAS
 
 # The parameters that only some jobs have, and their flags.
-_JOB_FLAGS = {"targets": "--target", "folder": "--folder", "inbox": "--inbox"}
+_JOB_FLAGS = {
+    "targets": "--target",
+    "folder": "--folder",
+    "inbox": "--inbox",
+    "mapping": "--mapping",
+    "area_id": "--area",
+    "old": "--old",
+    "new": "--new",
+}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -52,6 +60,7 @@ def _find_job(name: str) -> Callable[..., DataFrame]:
 def _run_job(arguments: argparse.Namespace) -> None:
     job = _find_job(arguments.job)
     options = dict(arguments.set, locations=dict(arguments.table))
+    options |= {"multiline": arguments.multiline, "as_of": arguments.as_of}
     for parameter, flag in _JOB_FLAGS.items():
         if value := getattr(arguments, parameter):
             if parameter not in inspect.signature(job).parameters:
@@ -63,7 +72,8 @@ def _run_job(arguments: argparse.Namespace) -> None:
 
 
 def _import(arguments: argparse.Namespace) -> None:
-    tables = import_downloads(build_session(), arguments.download_dir, arguments.data_dir)
+    folders = arguments.download_dir, arguments.data_dir
+    tables = import_downloads(build_session(), *folders, area_id=arguments.area)
     print("imported:", ", ".join(tables) or "nothing")
 
 
@@ -107,11 +117,18 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--target", dest="targets", help="an output of the study", **repeated)
     run.add_argument("--folder", help="the delivered files, for an ingest job")
     run.add_argument("--inbox", help="where files arrive, for a streaming job")
+    run.add_argument("--multiline", metavar="TABLE", help="has quoted line breaks", **repeated)
+    run.add_argument("--as-of", type=date.fromisoformat, help="ignore rows received from this day")
+    run.add_argument("--mapping", help="a CSV file of occupation codes and their sectors")
+    run.add_argument("--area", dest="area_id", type=int, help="the area of downloaded postings")
+    run.add_argument("--old", help="the output folder of an earlier release")
+    run.add_argument("--new", help="the output folder of a later release")
 
     imports = commands.add_parser("import", help="turn downloaded files into input tables")
     imports.set_defaults(command=_import)
     imports.add_argument("download_dir")
     imports.add_argument("data_dir")
+    imports.add_argument("--area", type=int, default=DEFAULT_AREA, help="the feeds' reporting area")
     return parser
 
 

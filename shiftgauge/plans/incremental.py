@@ -1,17 +1,17 @@
 """Keep stored tables current as deliveries with late, repeated and revised rows come in."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from shiftgauge.functions.aggregates import weighted_mean
 from shiftgauge.functions.dates import month_label, month_of
-from shiftgauge.operators.panels import monthly_means
 from shiftgauge.plans.feeds import READING_KEY, TYPED_COLUMNS, usable_rows, with_verdict
 from shiftgauge.run import Run
-from shiftgauge.session import checkpoint
+from shiftgauge.session import checkpoint, counted_checkpoint
+from shiftgauge.sources.tables import file_modified, list_files, received_before
 from shiftgauge.sources.versioned import VersionedTable
 
 READINGS_SCHEMA = (
@@ -19,13 +19,9 @@ READINGS_SCHEMA = (
 )
 PANEL_SCHEMA = (
     "sector_name string, month_start date, n_rows bigint, mean_value double, "
-    "previous_mean double, delivery string, last_received timestamp_ntz"
+    "previous_mean double, delivery string"
 )
-
-
-def received_before(moment: date | str) -> Column:
-    """Whether a row arrived before the start of a day, or before a time written in ISO form."""
-    return F.col("received_at") < F.lit(str(moment)).cast("timestamp_ntz")
+LEDGER_SCHEMA = "received_at timestamp_ntz, digest bigint, copies bigint, load int"
 
 
 def current_readings(rows: DataFrame) -> DataFrame:
@@ -35,7 +31,11 @@ def current_readings(rows: DataFrame) -> DataFrame:
 
 
 def merge_readings(
-    table: VersionedTable, accepted: DataFrame, label: str, months: Iterable[str] | None = None
+    table: VersionedTable,
+    accepted: DataFrame,
+    label: str,
+    months: Iterable[str] | None = None,
+    notes: Mapping[str, str] | None = None,
 ) -> None:
     """Merge typed rows into a table of current readings, rewriting only the months they touch.
 
@@ -44,20 +44,20 @@ def merge_readings(
     """
     month = month_label("report_date")
     stored = table.overlapping(accepted, month) if months is None else table.read(months)
-    table.replace_parts(current_readings(stored.unionByName(accepted)), month, label)
+    table.replace_parts(current_readings(stored.unionByName(accepted)), month, label, notes)
 
 
-def merge_into_panel(table: VersionedTable, feed: DataFrame, label: str) -> None:
-    """Add a delivery's rows to a stored monthly panel, unless one with this label was added.
+def merge_into_panel(table: VersionedTable, rows: DataFrame, label: str) -> None:
+    """Add typed rows, each as often as its `copies`, to a stored monthly panel.
 
     Counts and means are all that a cell needs, so earlier daily rows are never read again.
     """
-    if table.has_applied(label):
-        return
-    last_received = F.max("received_at").alias("last_received")
-    cells = monthly_means(usable_rows(feed), ["sector_name"], "report_date", "value", last_received)
-    cells = checkpoint(cells.withColumn("is_new", F.lit(True)))
-    if cells.isEmpty():
+    cells = rows.groupBy("sector_name", month_of("report_date").alias("month_start")).agg(
+        F.sum("copies").alias("n_rows"),
+        weighted_mean(F.col("value"), F.col("copies")).alias("mean_value"),
+    )
+    cells, size = counted_checkpoint(cells.withColumn("is_new", F.lit(True)))
+    if not size:
         return
     year = F.year("month_start").cast("string")
     both = table.overlapping(cells, year).unionByName(cells, allowMissingColumns=True)
@@ -68,7 +68,6 @@ def merge_into_panel(table: VersionedTable, feed: DataFrame, label: str) -> None
         weighted_mean(F.col("mean_value"), F.col("n_rows")).alias("mean_value"),
         F.when(touched, stored_mean).otherwise(F.max("previous_mean")).alias("previous_mean"),
         F.when(touched, label).otherwise(F.max("delivery")).alias("delivery"),
-        F.max("last_received").alias("last_received"),
     )
     table.replace_parts(merged, year, label)
 
@@ -77,7 +76,8 @@ def postings_upsert(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Maintain the latest known value of every sector, area and day.
 
     Each year of arrivals is merged in turn, rewriting only the months that it touches; rejected
-    rows are quarantined. A rerun into the same output folder goes on after the last merge.
+    rows are quarantined. A rerun into the same output folder merges the years whose rows differ
+    from those that it merged last.
     """
     run = Run(spark, data_dir, **options)
     feed = run.read("sector_postings")
@@ -87,12 +87,12 @@ def postings_upsert(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     table.create(READINGS_SCHEMA)
 
     def merge_deliveries() -> None:
-        for year, size, months in _yearly_deliveries(accepted):
-            # The label includes the size, so a year that has grown since is merged again.
-            label = f"delivery {year}, {size} rows"
+        for year, digest, months in _yearly_deliveries(accepted):
+            label, merged = f"delivery {year}", table.notes
             in_year = received_before(f"{year + 1:04d}") & ~received_before(f"{year:04d}")
-            if not table.has_applied(label):
-                merge_readings(table, accepted.where(in_year), label, months)
+            if merged.get(label) != digest:
+                notes = merged | {label: digest}
+                merge_readings(table, accepted.where(in_year), label, months, notes)
 
     rejected = checked.where("verdict != 'ok'").drop("report_date")
     run.concurrently(merge_deliveries, lambda: run.store("quarantine/postings", rejected))
@@ -102,28 +102,74 @@ def postings_upsert(spark: SparkSession, data_dir: str, **options) -> DataFrame:
 def monthly_panel_refresh(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Store the monthly panel of the history, then fold in everything received since.
 
-    Run again into the same output folder, it folds in only the rows received after the last one
-    that it has. `status` and `previous_mean` show what the latest delivery did to each cell.
+    Run again into the same output folder, it folds in the rows that it does not have yet, whenever
+    they were received. `status` and `previous_mean` show what the latest delivery did to each cell.
+
+    A list of the files seen tells which are new. A ledger of row digests tells which of their rows
+    are, so files may also be rewritten, renamed or archived without a row being lost or doubled.
     """
     run = Run(spark, data_dir, **options)
-    feed, is_history = run.read("sector_postings"), received_before(run.settings.history_end)
-    table = VersionedTable(spark, run.path("refreshed_panel"))
+    files = checkpoint(list_files(spark, run.locate("sector_postings")))
+    feed = run.read("sector_postings")
+    table, seen = (VersionedTable(spark, run.path(n)) for n in ("refreshed_panel", "panel_files"))
     table.create(PANEL_SCHEMA)
-    merge_into_panel(table, feed.where(is_history), "history")
-    next_moment = "string(max(last_received) + INTERVAL 1 MICROSECOND)"
-    since = table.read().selectExpr(next_moment).first()[0] or run.settings.history_end
-    merge_into_panel(table, feed.where(~received_before(since)), f"received from {since}")
+
+    def load(rows: DataFrame, label: str) -> None:
+        # The ledger entry counts once the panel's commit has raised the version.
+        entry = rows.select("received_at", "digest", "copies")
+        run.store(f"panel_ledger/load={table.version}", entry)
+        merge_into_panel(table, rows, label)
+
+    if table.version == 1:
+        history = _with_digest(feed.where(received_before(run.settings.history_end)))
+        load(history.withColumn("copies", F.lit(1).cast("long")), "history")
+        arrivals = feed.where(~received_before(run.settings.history_end))
+    else:
+        seen.create(files.schema)
+        (since,) = files.subtract(seen.read()).agg(F.min("modified")).first()
+        arrivals = feed.where(file_modified() >= F.lit(since))
+    days = [day for (day,) in arrivals.selectExpr("string(date(received_at))").distinct().collect()]
+    if days:
+        ledger = spark.read.schema(LEDGER_SCHEMA).parquet(run.path("panel_ledger"))
+        unseen = _unseen_rows(feed, ledger.where(F.col("load") < table.version), days)
+        load(checkpoint(unseen), f"delivery {table.version}")
+    seen.replace(files, f"through version {table.version}")
 
     kept = (F.col("delivery") == "history") | (F.col("delivery") != table.label)
     previous_mean = F.when(kept, F.col("mean_value")).otherwise(F.col("previous_mean"))
     status = F.when(kept, "kept").when(F.isnull("previous_mean"), "new").otherwise("updated")
     panel = table.read().withColumns({"previous_mean": previous_mean, "status": status})
-    return panel.drop("delivery", "last_received")
+    return panel.drop("delivery")
+
+
+def _with_digest(feed: DataFrame) -> DataFrame:
+    return usable_rows(feed).withColumn("digest", F.xxhash64(*TYPED_COLUMNS))
+
+
+def _unseen_rows(feed: DataFrame, ledger: DataFrame, days: list[str | None]) -> DataFrame:
+    """The rows received on these days, each with as many `copies` as the ledger lacks."""
+    known = sorted(filter(None, days))
+    on_days = F.isnull("received_at") if None in days else F.lit(False)
+    if known:
+        is_listed = F.to_date("received_at").isin([date.fromisoformat(day) for day in known])
+        on_days |= ~received_before(known[0]) & is_listed
+    rows = _with_digest(feed.where(on_days))
+    identity = F.struct("received_at", "digest").alias("identity")
+    loaded = ledger.where(on_days).groupBy(identity).agg(F.sum("copies").alias("loaded"))
+    offered = rows.groupBy(*rows.columns).count().select("*", identity)
+    lacking = F.col("count") - F.zeroifnull("loaded")
+    compared = offered.join(loaded, "identity", "left")
+    return compared.withColumn("copies", lacking).where("copies > 0")
 
 
 def _yearly_deliveries(accepted: DataFrame) -> list[Row]:
-    """Each year of arrival in order, with its number of rows and the months that they report on."""
+    """Each year of arrival in order, with a digest of its rows and the months that they report on.
+
+    The digest is a sum of hashes, so the order of the rows does not matter and copies do not
+    cancel.
+    """
     keys = [F.year("received_at").alias("year"), month_of("report_date").alias("month")]
-    counts = accepted.groupBy(*keys).count()
-    years = counts.groupBy("year").agg(F.sum("count"), F.collect_list(month_label("month")))
-    return sorted(years.collect())
+    hashes = F.sum(F.xxhash64(*TYPED_COLUMNS).cast("decimal(38, 0)")).alias("hashes")
+    years = accepted.groupBy(*keys).agg(hashes).groupBy("year")
+    digest = F.sum("hashes").cast("string")
+    return sorted(years.agg(digest, F.collect_list(month_label("month"))).collect())

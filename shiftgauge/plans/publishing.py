@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from shiftgauge import __version__
 from shiftgauge.errors import JobError
 from shiftgauge.run import Run
+from shiftgauge.sources.tables import list_files
 from shiftgauge.sources.versioned import VersionedTable
 
 
@@ -46,8 +47,14 @@ class Published(NamedTuple):
 def publish(
     run: Run, outputs: Mapping[str, Output], targets: Iterable[str]
 ) -> dict[str, Published]:
-    """Bring the targets, and all that they need, up to date. `outputs` lists needs first."""
+    """Bring the targets, and all that they need, up to date. `outputs` lists needs first.
+
+    A need that the run's `locations` name is an input, and is not built, unless it is a target too.
+    """
     wanted = set(targets)
+    outputs = {
+        name: outputs[name] for name in outputs if name in wanted or name not in run.locations
+    }
     if unknown := wanted - outputs.keys():
         raise JobError(f"no such outputs: {sorted(unknown)}")
     for name in reversed(outputs):
@@ -69,10 +76,9 @@ def publish(
 
 def _inspect(run: Run, table: str) -> Published:
     """An input table, fingerprinted by the names, sizes and change times of its files."""
-    listing = run.spark.read.load(run.locate(table), "binaryFile", recursiveFileLookup=True)
-    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
-    n_files, checksum = listing.agg(F.count("*"), F.hex(digest)).first()
-    return Published(run.read(table), f"{n_files} files, {checksum}")
+    listing = list_files(run.spark, run.locate(table))
+    n_files, checksum = listing.agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64("*")))).first()
+    return Published(run.read(table), f"{n_files} files, {checksum}, as of {run.as_of or 'now'}")
 
 
 def _refresh(run: Run, name: str, output: Output, needs: Sequence[Future]) -> Published:

@@ -2,15 +2,16 @@
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
+from datetime import date
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from shiftgauge.session import checkpoint, concurrently, fresh_dir
 from shiftgauge.settings import Settings
-from shiftgauge.sources.delimited import write_delimited
+from shiftgauge.sources.delimited import read_delimited, write_delimited
 from shiftgauge.sources.files import Files
-from shiftgauge.sources.tables import locate_table, read_table
+from shiftgauge.sources.tables import SCHEMAS, SEPARATORS, locate_table, read_typed, received_before
 
 logger = logging.getLogger("shiftgauge")
 
@@ -21,7 +22,10 @@ class Run:
     Args:
         data_dir: The folder of input tables.
         out_dir: Where to publish. By default, a new folder under `spark.checkpoint.dir`.
-        locations: Paths of single tables that lie outside `data_dir`, by table name.
+        locations: Paths of single tables that lie outside `data_dir`, by table name. A stored
+            result that is named here is read, and not built again.
+        multiline: The CSV or TSV tables whose quoted fields hold line breaks.
+        as_of: Read only the rows received before this day, to reproduce an earlier run.
         settings: Fields of `Settings` to override, such as `event` or `window_years`.
     """
 
@@ -31,12 +35,16 @@ class Run:
         data_dir: str,
         out_dir: str | None = None,
         locations: Mapping[str, str] | None = None,
+        multiline: Sequence[str] = (),
+        as_of: date | None = None,
         **settings: Any,
     ) -> None:
         self.spark = spark
         self.data_dir = str(data_dir).rstrip("/")
         self.out_dir = str(out_dir).rstrip("/") if out_dir else fresh_dir(spark)
-        self.locations = dict(locations or {})
+        self.locations = {name: str(path).rstrip("/") for name, path in (locations or {}).items()}
+        self.multiline = multiline
+        self.as_of = as_of
         self.settings = Settings(**settings)
         self.files = Files(spark)
 
@@ -48,7 +56,27 @@ class Run:
 
     def read(self, table: str) -> DataFrame:
         """An input table, checked against its declared schema."""
-        return read_table(self.spark, self.locate(table), table)
+        path = self.locate(table)
+        if separator := SEPARATORS.get(path.rpartition(".")[2]):
+            rows = self.read_text(table, path, SCHEMAS[table], separator, table in self.multiline)
+        else:
+            rows = read_typed(self.spark, path, table)
+        is_cut = self.as_of and "received_at" in rows.columns
+        return rows.where(received_before(self.as_of)) if is_cut else rows
+
+    def read_text(self, name: str, path: str, schema: str, sep: str, multiline: bool) -> DataFrame:
+        """The whole records of delimited files. Ragged ones are quarantined with their text."""
+        rows, ragged = read_delimited(self.spark, path, schema, sep, multiline)
+        quarantine = f"quarantine/ragged/{name}"
+        if count := ragged.count():
+            logger.warning("%s: %d records have the wrong number of fields", name, count)
+        if count or self.has_written(quarantine):
+            self.store(quarantine, ragged)
+        return rows
+
+    def stored_or(self, result: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """The stored result that `locations` names, or else the one that `build` returns."""
+        return self.read(result) if result in self.locations else build()
 
     def read_all(self, *tables: str) -> list[DataFrame]:
         """Several input tables, listed and checked side by side."""

@@ -32,12 +32,22 @@ class Settings:
     office_end: date = date(2021, 12, 1)
     # History ends before this date: refreshes treat the rest as new, and forecasts predict it.
     history_end: date = date(2026, 1, 1)
+    # An earlier release, for comparison, knew the rows received before this date.
+    release_date: date = date(2024, 1, 1)
     # The sector of occupations that no rule covers.
     default_sector: str = "Management"
+    # Forecasts learn from this many recent months, and from log changes below this size. Larger
+    # ones are mostly outages and typing errors.
+    forecast_origins: int = 24
+    largest_change: float = 0.25
+    # The columns of one sheet of a wide export, and the files of one batch of a stream.
+    series_per_sheet: int = 1000
+    files_per_batch: int = 32
 
     def __post_init__(self) -> None:
-        if self.window_years < 1:
-            raise ValueError(f"window_years must be at least 1, not {self.window_years}")
+        for name in ("window_years", "forecast_origins", "series_per_sheet", "files_per_batch"):
+            if getattr(self, name) < 1:
+                raise ValueError(f"{name} must be at least 1, not {getattr(self, name)}")
 
     @property
     def event_month(self) -> date:

@@ -1,9 +1,14 @@
 """Headed CSV and TSV folders whose text and numbers read back unchanged."""
 
-from pyspark.sql import DataFrame, SparkSession
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from shiftgauge.errors import SchemaError
+from shiftgauge.sources.files import Files
+
 # Doubled quotes as in RFC 4180, and no trimming: padding is part of a name.
 _DIALECT = {
     "header": True,
@@ -16,36 +21,68 @@ _DIALECT = {
 # occurs (a Unicode noncharacter) leaves only the bare empty field to mean "missing".
 _UNUSED_NULL_MARKER = "\ufdd0"
 
-# A file that may hold quoted line breaks cannot be split between tasks, so files are kept small.
+# A folder with a file of this name declares that its quoted fields hold line breaks.
+MULTILINE_MARKER = "_MULTILINE"
+
+# Such files cannot be split between tasks, so files are kept small.
 RECORDS_PER_FILE = 500_000
 
+_RAGGED = "_ragged_record"
+
+
+class Records(NamedTuple):
+    """The typed `rows` of delimited files, and the text of each `ragged` record."""
+
+    rows: DataFrame
+    ragged: DataFrame
+
 
 def write_delimited(df: DataFrame, path: str, sep: str = ",") -> None:
     """Overwrite a folder of headed files, with missing values as empty fields."""
-    df.write.options(
+    texts = F.concat_ws("", *[df[name] for name, kind in df.dtypes if kind == "string"])
+    seen = Observation()
+    df.observe(seen, F.count_if(texts.rlike("[\r\n]")).alias("broken")).write.options(
         **_DIALECT,
         timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
         maxRecordsPerFile=RECORDS_PER_FILE,
     ).csv(path, mode="overwrite", sep=sep)
+    if seen.get["broken"]:
+        Files(df.sparkSession).write_json(f"{path}/{MULTILINE_MARKER}", True)
 
 
 def read_delimited(
-    spark: SparkSession, path: str, schema: str | StructType, sep: str = ","
-) -> DataFrame:
-    """Read headed files with a declared schema.
+    spark: SparkSession,
+    path: str,
+    schema: str | StructType,
+    sep: str = ",",
+    multiline: bool = False,
+) -> Records:
+    """Read the declared columns of headed files by name. All files must have the same header.
 
-    A header that differs from the schema fails the read. A field that does not fit its type
-    becomes null. Quoted fields may hold line breaks, so each file is read by one task.
+    A field that does not fit its type becomes null. A record with too many or too few fields is
+    `ragged`, since its values may have shifted. Files are split between tasks, unless `multiline`
+    or the folder's marker declares quoted line breaks; each file is then read by one task.
     """
     declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    as_text = StructType([StructField(name, StringType()) for name in declared.names])
-    text = spark.read.options(**_DIALECT).csv(
+    multiline = multiline or Files(spark).exists(f"{path}/{MULTILINE_MARKER}")
+    # With pruning, a record would be ragged or not according to the columns that a query uses.
+    options = {**_DIALECT, "sep": sep, "multiLine": multiline, "columnPruning": False}
+    header = spark.read.options(**options).csv(path).columns
+    if absent := [name for name in declared.names if name not in header]:
+        raise SchemaError(f"{path} lacks the columns {absent}")
+
+    as_text = StructType([StructField(name, StringType()) for name in (*header, _RAGGED)])
+    text = spark.read.options(**options).csv(
         path,
         as_text,
-        sep=sep,
-        multiLine=True,
         enforceSchema=False,
         nullValue=_UNUSED_NULL_MARKER,
+        columnNameOfCorruptRecord=_RAGGED,
+    )
+    # Spark refuses to scan for the ragged text alone, so a test that never holds names a column.
+    is_whole = F.isnull(_RAGGED) | F.length(declared.names[0]).eqNullSafe(-1)
+    typed = [F.col(field.name).try_cast(field.dataType) for field in declared]
+    return Records(
+        text.where(is_whole).select(typed),
+        text.where(~is_whole).select("_metadata.file_path", F.col(_RAGGED).alias("record")),
     )
-    typed = [field for field in declared if field.dataType != StringType()]
-    return text.withColumns({f.name: F.col(f.name).try_cast(f.dataType) for f in typed})

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from shiftgauge.functions.parsing import plain_decimal
-from shiftgauge.session import small_frame, spread
+from shiftgauge.session import spread
 from shiftgauge.sources.decoding import DECODING_ERRORS, Record, sheet_records, text_records
 
 # Stands for the header of a column that each file names after its own series.
@@ -63,8 +63,7 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
         F.col("_metadata.file_name").alias("quoted"), "modificationTime", "content"
     )
     # Spark lists files without content but yields no row for them, and they are to be reported.
-    names = ([uri.rpartition("/")[2]] for uri in files.inputFiles())
-    empty = small_frame(spark, names, "quoted string").join(filled, "quoted", "left_anti")
+    empty = _listed_names(files).join(filled, "quoted", "left_anti")
     name = F.url_decode(F.replace("quoted", F.lit("+"), F.lit("%2B")))
     return filled.unionByName(empty, allowMissingColumns=True).select(
         name.alias("file_name"),
@@ -117,13 +116,23 @@ def cell_number(name: str) -> Column:
     return F.when(stored, F.col(name).try_cast("double")).otherwise(plain_decimal(F.col(name)))
 
 
+def _listed_names(files: DataFrame) -> DataFrame:
+    """The URL-`quoted` names in Spark's own listing of a folder, which never enters Python."""
+    spark = files.sparkSession
+    listing = spark._jvm.scala.Predef.genericWrapArray(files._jdf.inputFiles()).toSeq()
+    strings = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    uris = spark._jsparkSession.createDataset(listing, strings).toDF()
+    return DataFrame(uris, spark).select(F.substring_index("value", "/", -1).alias("quoted"))
+
+
 def _decode_batches(
     layout: Layout, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     rows = (
         {"file_name": file["file_name"], "series_id": file["series_id"], **row}
         for batch in batches
-        for file in batch.to_pylist()
+        for index in range(len(batch))
+        for file in batch.slice(index, 1).to_pylist()
         for row in _decode_file(layout, file["content"], file["series_id"])
     )
     for chunk in batched(rows, RECORDS_PER_BATCH):

@@ -1,7 +1,7 @@
 """The file layouts that publishers use, and their import as input tables."""
 
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,6 +49,9 @@ PRICE_HISTORY = TextLayout(
     separator="\t",
 )
 
+# Published feeds name no reporting area, so imported rows get this one unless another is given.
+DEFAULT_AREA = 0
+
 # Each subfolder of a download folder is named after its table, and for scores after the measure.
 FOLDER_LAYOUTS = {
     "price_quotes": PRICE_HISTORY,
@@ -82,35 +85,40 @@ def import_downloads(
     download_dir: str,
     data_dir: str,
     layouts: Mapping[str, Layout] = FOLDER_LAYOUTS,
+    area_id: int = DEFAULT_AREA,
 ) -> list[str]:
     """Write an input table for each kind of file that was downloaded, and return their names.
 
     A series is named after its file, and a row counts as received when its file was last changed.
-    An unreadable file stops the import before anything is written.
+    The sector feeds report on `area_id`. Records with the wrong number of fields are kept, as text,
+    under `quarantine/`. An unreadable file stops the import before anything is written.
     """
     files, tables = Files(spark), {}
     for subfolder, layout in layouts.items():
         if files.exists(f"{download_dir}/{subfolder}"):
             table, _, measure = subfolder.partition("/")
             rows = _read_downloads(spark, f"{download_dir}/{subfolder}", layout)
-            rows = rows.withColumn("measure", F.lit(measure))
-            tables.setdefault(table, []).append(_conform(rows, table))
+            rows = rows.withColumns({"measure": F.lit(measure), "area_id": F.lit(area_id)})
+            tables.setdefault(table, []).append(rows)
     for table, parts in tables.items():
-        rows = reduce(DataFrame.unionByName, parts)
-        rows.write.parquet(f"{data_dir}/{table}.parquet", mode="overwrite")
+        rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+        whole = conform(rows.where(F.isnull("malformed")), table)
+        whole.write.parquet(f"{data_dir}/{table}.parquet", mode="overwrite")
+        malformed = rows.select("file_name", "position", "malformed").dropna(subset="malformed")
+        malformed.write.parquet(f"{data_dir}/quarantine/{table}", mode="overwrite")
     return list(tables)
 
 
+def conform(rows: DataFrame, table: str) -> DataFrame:
+    """The table's declared columns; null where the rows have none, such as a title."""
+    declared = StructType.fromDDL(SCHEMAS[table])
+    padded = rows.withColumns(dict.fromkeys(set(declared.names) - set(rows.columns), F.lit(None)))
+    return padded.select([F.col(field.name).try_cast(field.dataType) for field in declared])
+
+
 def _read_downloads(spark: SparkSession, folder: str, layout: Layout) -> DataFrame:
     files = read_folder(spark, folder)
     decoded = checkpoint(decode_files(files, layout))
     if rejected := rejected_files(decoded).first():
         raise SchemaError(f"{folder}/{rejected.file_name}: {rejected.reason}")
     return decoded.join(files.select("file_name", "received_at"), "file_name")
-
-
-def _conform(rows: DataFrame, table: str) -> DataFrame:
-    """The table's declared columns; null where the files have none, such as a reporting area."""
-    declared = StructType.fromDDL(SCHEMAS[table])
-    padded = rows.withColumns(dict.fromkeys(set(declared.names) - set(rows.columns), F.lit(None)))
-    return padded.select([F.col(field.name).try_cast(field.dataType) for field in declared])

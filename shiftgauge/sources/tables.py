@@ -1,18 +1,21 @@
 """The input tables and their declared schemas."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shiftgauge.errors import SchemaError
-from shiftgauge.sources.delimited import read_delimited
 from shiftgauge.sources.files import Files
+from shiftgauge.sources.versioned import VersionedTable
 
 _SECTOR_FEED = (
     "sector_name string, area_id bigint, date_string string, value double, "
     "received_at timestamp_ntz"
 )
 
-SCHEMAS = {
+INPUT_SCHEMAS = {
     "sector_postings": _SECTOR_FEED,
     "adjusted_postings": _SECTOR_FEED,
     "remote_shares": _SECTOR_FEED,
@@ -36,13 +39,28 @@ SCHEMAS = {
     ),
     "sector_rules": "code_pattern string, is_exact boolean, sector_name string",
     "source_files": "file_name string, kind string, series_id string, content binary",
-    # Built by this library, but a published copy can be supplied in place of its four inputs.
+}
+
+# Results of this library. A stored copy can be named in place of the inputs that it was built from.
+RESULT_SCHEMAS = {
     "exposure_index": (
         "sector_name string, ability double, observed double, applicability double, "
         "task_share double, rating double, weight double, pc1 double"
     ),
+    "merge_series": "series_id string, series_name string, month_start date, value double",
+    "pre_cutoff_fit": (
+        "x_id string, y_id string, n_months bigint, intercept double, coefficient double"
+    ),
+    "pre_post_change": "sector_name string, pre_avg double, post_avg double, pct_change double",
+    "event_study": "month string, beta double, se double",
+    "triple_difference": (
+        "month string, beta_onsite double, se_onsite double, beta_remote double, "
+        "se_remote double, beta_gap double, se_gap double"
+    ),
 }
 
+SCHEMAS = INPUT_SCHEMAS | RESULT_SCHEMAS
+
 SEPARATORS = {"csv": ",", "tsv": "\t"}
 
 
@@ -70,11 +88,30 @@ def check_schema(df: DataFrame, table: str) -> DataFrame:
     return df if df.columns == declared.names else df.select(*declared.names)
 
 
-def read_table(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Read an input table in the format that its extension names, checked against its schema."""
-    extension = path.rsplit(".", 1)[-1]
-    if extension in SEPARATORS:
-        return read_delimited(spark, path, SCHEMAS[table], SEPARATORS[extension])
-    if extension == "json":
+def read_typed(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Read a JSON, versioned or Parquet table, checked against its schema."""
+    if path.endswith(".json"):
+        # Hand-kept inputs may leave fields out, but a stored result has them all.
+        if table in RESULT_SCHEMAS and (found := spark.read.json(path).columns):
+            if absent := set(StructType.fromDDL(SCHEMAS[table]).names) - set(found):
+                raise SchemaError(f"{path} lacks the columns {sorted(absent)}")
         return spark.read.json(path, SCHEMAS[table], mode="FAILFAST")
-    return check_schema(spark.read.parquet(path), table)
+    versioned = VersionedTable(spark, path)
+    is_versioned = table in RESULT_SCHEMAS and versioned.version > 0
+    return check_schema(versioned.read() if is_versioned else spark.read.parquet(path), table)
+
+
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The `path`, `length` and `modified` time in milliseconds of each of a table's files."""
+    listing = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    return listing.selectExpr("path", "length", "unix_millis(modificationTime) AS modified")
+
+
+def file_modified() -> Column:
+    """When a row's file was last changed, in milliseconds. A filter on it skips whole files."""
+    return F.unix_millis("_metadata.file_modification_time")
+
+
+def received_before(moment: date | str) -> Column:
+    """Whether a row arrived before the start of a day, or before a time written in ISO form."""
+    return F.col("received_at") < F.lit(str(moment)).cast("timestamp_ntz")

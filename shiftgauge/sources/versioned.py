@@ -7,6 +7,7 @@ whether its work was already applied. A table has one writer at a time, and noth
 """
 
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterable, Mapping
 from typing import Any
 
@@ -30,8 +31,15 @@ class VersionedTable:
 
     @property
     def version(self) -> int:
-        """The number of commits so far."""
-        return len(self._files.children(self._log))
+        """The number of commits so far, found by bisection so that the log is never listed."""
+        beyond = 1
+        while self._files.exists(f"{self._log}/{_commit_name(beyond)}"):
+            beyond *= 2
+
+        def is_absent(number: int) -> bool:
+            return not self._files.exists(f"{self._log}/{_commit_name(number)}")
+
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_absent) - 1
 
     @property
     def label(self) -> str | None:
@@ -48,11 +56,6 @@ class VersionedTable:
         """The live folder of each part, relative to the table's path."""
         return self._latest().get("folders", {})
 
-    def has_applied(self, label: str) -> bool:
-        """Whether any commit carries this label."""
-        names = reversed(self._files.children(self._log))
-        return any(self._files.read_json(f"{self._log}/{n}")["label"] == label for n in names)
-
     def read(self, parts: Iterable[str] | None = None) -> DataFrame:
         """The current rows, of the named parts only if any are given."""
         commit = self._latest()
@@ -72,7 +75,9 @@ class VersionedTable:
         rows.write.parquet(f"{self.path}/{folder}")
         self._commit(label, rows.schema, {"": folder}, notes)
 
-    def replace_parts(self, rows: DataFrame, part: Column, label: str) -> None:
+    def replace_parts(
+        self, rows: DataFrame, part: Column, label: str, notes: Mapping[str, Any] | None = None
+    ) -> None:
         """Replace the parts that occur in `rows`; the files of all others stay as they are."""
         folder = f"data/{uuid.uuid4().hex}"
         # Rebalancing gives each part few files, and splits one that is too large for a task.
@@ -82,7 +87,7 @@ class VersionedTable:
             name.removeprefix(f"{_PART}="): f"{folder}/{name}"
             for name in self._files.children(f"{self.path}/{folder}")
         }
-        self._commit(label, rows.schema, self.folders | written, None)
+        self._commit(label, rows.schema, self.folders | written, notes)
 
     def overlapping(self, rows: DataFrame, part: Column) -> DataFrame:
         """The stored rows of the parts that `rows` touch. Parts must be calendar periods."""
@@ -95,8 +100,8 @@ class VersionedTable:
             self._commit("created", struct, {}, None)
 
     def _latest(self) -> dict[str, Any]:
-        names = self._files.children(self._log)
-        return self._files.read_json(f"{self._log}/{names[-1]}") if names else {}
+        version = self.version
+        return self._files.read_json(f"{self._log}/{_commit_name(version)}") if version else {}
 
     def _commit(
         self, label: str, schema: StructType, folders: dict[str, str], notes: Mapping | None
@@ -107,4 +112,8 @@ class VersionedTable:
             "schema": schema.jsonValue(),
             "folders": folders,
         }
-        self._files.publish_json(self._log, f"{self.version + 1:012d}.json", commit)
+        self._files.publish_json(self._log, _commit_name(self.version + 1), commit)
+
+
+def _commit_name(number: int) -> str:
+    return f"{number:012d}.json"

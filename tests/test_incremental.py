@@ -9,6 +9,7 @@ from shiftgauge.catalog import JOBS
 from shiftgauge.crosscheck import has_crosscheck
 from shiftgauge.errors import JobError, SchemaError
 from shiftgauge.plans import incremental, study
+from shiftgauge.sources.tables import SCHEMAS
 from shiftgauge.sources.versioned import VersionedTable
 from tests.support import (
     assert_same_rows,
@@ -81,6 +82,32 @@ def test_panel_refresh_applies_a_delivery_once(spark, tmp_path):
     assert [row[2:] for row in tuples(result)] == expected
 
 
+def test_upsert_merges_a_revision_of_the_same_size(spark, tmp_path):
+    for value, day in ((1.0, 6), (5.0, 7)):
+        feed = [("A", 1, "2024-01-05", value, datetime(2024, 1, day))] * 2
+        tables = write_tables(tmp_path / "in", sector_postings=feed)
+        result = incremental.postings_upsert(spark, tables, out_dir=tmp_path)
+        assert [row[3] for row in tuples(result)] == [value]
+
+
+@pytest.mark.parametrize("mode", ["append", "overwrite"])
+def test_panel_refresh_equals_a_rebuild_whenever_rows_were_received(spark, tmp_path, mode):
+    def deliver(rows, mode):
+        feed = frame(spark, rows, SCHEMAS["sector_postings"])
+        feed.write.parquet(f"{tmp_path}/sector_postings.parquet", mode=mode)
+        return tuples(incremental.monthly_panel_refresh(spark, tmp_path, out_dir=tmp_path / "out"))
+
+    deliver(FEED, "append")
+    late = [
+        ("C", *FEED[-1][1:]), ("D", 1, "2024-01-05", 2.0, datetime(2024, 1, 6)), FEED[0], FEED[-1]
+    ]
+    refreshed = deliver(late if mode == "append" else FEED + late, mode)
+    rebuilt = tuples(incremental.monthly_panel_refresh(spark, tmp_path))
+    assert [row[:4] for row in refreshed] == [row[:4] for row in rebuilt]
+    assert [row[-1] for row in refreshed] == ["updated", "kept", "updated", "new", "new"]
+    assert deliver(late + FEED, "overwrite") == refreshed
+
+
 def test_a_stopped_study_resumes_and_equals_the_single_jobs(spark, small_dir, tmp_path):
     with stop_at_call(VersionedTable, "_commit", 10):
         study.study_build(spark, small_dir, out_dir=tmp_path)

@@ -38,10 +38,40 @@ def test_extra_columns_and_their_order_do_not_matter(spark, tmp_path):
     assert tuples(Run(spark, tmp_path).read("code_crosswalk")) == [("old", "new")]
 
 
-def test_a_csv_header_that_differs_fails_the_read(spark, tmp_path):
-    (tmp_path / "code_crosswalk.csv").write_text("new_code,old_code\na,b\n")
+def test_csv_columns_are_found_by_name_and_headers_must_agree(spark, tmp_path):
+    folder, run = tmp_path / "code_crosswalk.csv", Run(spark, tmp_path)
+    folder.mkdir()
+    (folder / "a.csv").write_text("new_code,note\na,b\n")
+    with pytest.raises(SchemaError, match="old_code"):
+        run.read("code_crosswalk")
+    (folder / "a.csv").write_text("new_code,note,old_code\na,,b\n")
+    assert tuples(run.read("code_crosswalk")) == [("b", "a")]
+    (folder / "b.csv").write_text("old_code,note,new_code\na,,b\n")
     with pytest.raises(Exception, match="CSV header does not conform"):
-        Run(spark, tmp_path).read("code_crosswalk").collect()
+        run.read("code_crosswalk").collect()
+
+
+@pytest.mark.parametrize("multiline", [[], ["daily_series"]])
+def test_ragged_records_are_quarantined_with_their_text(spark, tmp_path, multiline):
+    ragged = ["D,2020-01-01,1,234.5,2020-01-02T00:00:00", "D,2020-01-02,7"]
+    lines = [
+        "series_id,date_string,value,received_at", *ragged, "D,2020-01-03,5,2020-01-04T00:00:00"
+    ]
+    (tmp_path / "daily_series.csv").write_text("\n".join(lines))
+    rows = Run(spark, tmp_path, tmp_path / "out", multiline=multiline).read("daily_series")
+    assert (rows.count(), tuples(rows.select("value"))) == (1, [(5,)])
+    assert sorted(pd.read_parquet(tmp_path / "out/quarantine/ragged/daily_series").record) == ragged
+
+
+def test_one_large_file_is_read_by_many_tasks_unless_it_has_line_breaks(spark, tmp_path):
+    (tmp_path / "code_crosswalk.csv").write_text(
+        "old_code,new_code\n" + f"{'a' * 97},b\n" * 150_000
+    )
+    rows = Run(spark, tmp_path).read("code_crosswalk")
+    assert rows.count() == 150_000 and rows.rdd.getNumPartitions() > 1
+    (tmp_path / "code_crosswalk.csv").write_text('old_code,new_code\n"a\nb",c\n')
+    declared = Run(spark, tmp_path, multiline=["code_crosswalk"])
+    assert tuples(declared.read("code_crosswalk")) == [("a\nb", "c")]
 
 
 @pytest.mark.parametrize("separator", [",", "\t"])
@@ -67,9 +97,9 @@ def test_delimited_files_read_back_exactly(spark, tmp_path, separator):
     rows = [(text, number, moment, text) for text in texts for number in numbers] + [(None,) * 4]
     written = frame(spark, rows, "first string, number double, moment timestamp_ntz, last string")
     write_delimited(written, str(tmp_path / "text"), separator)
-    assert_same_rows(
-        read_delimited(spark, str(tmp_path / "text"), written.schema, separator), written, 0, 0
-    )
+    rows, ragged = read_delimited(spark, str(tmp_path / "text"), written.schema, separator)
+    assert_same_rows(rows, written, 0, 0)
+    assert ragged.isEmpty()
 
 
 def test_wide_export_has_a_column_per_name_and_reads_back(spark, tmp_path, many_partitions):
@@ -80,9 +110,11 @@ def test_wide_export_has_a_column_per_name_and_reads_back(spark, tmp_path, many_
     aligned = align_series(loaded, ["series_id", "series_name"])
     write_wide(aligned, str(tmp_path / "wide"), series_per_sheet=4)
 
-    sheets = [pd.read_csv(path) for path in sorted(tmp_path.glob("wide/*/part-*"))]
+    sheets = [pd.read_csv(path) for path in sorted(tmp_path.glob("wide/sheet=*/part-*"))]
     assert [sheet.shape for sheet in sheets] == [(9, 5), (9, 5), (9, 2)]
     assert all(sheet.Month.is_monotonic_increasing for sheet in sheets)
+    contents = pd.concat(map(pd.read_csv, tmp_path.glob("wide/_contents.csv/part-*")))
+    assert sorted(contents.sheet) == [0] * 4 + [1] * 4 + [2]
     back = read_wide(spark, str(tmp_path / "wide")).toPandas()
     assert back.month_start.is_monotonic_increasing
     assert_same_rows(back, aligned.select(*back.columns), 0, 0)
@@ -99,8 +131,8 @@ def test_a_versioned_table_changes_whole_or_not_at_all(spark, tmp_path):
 
     with stop_at_call(VersionedTable, "_commit"):
         table.replace_parts(revision, part, "second")
-    assert tuples(table.read()) == [("feb", 2), ("jan", 1)] and not table.has_applied("second")
+    assert tuples(table.read()) == [("feb", 2), ("jan", 1)] and table.label == "first"
 
     table.replace_parts(revision, part, "second")
-    assert tuples(table.read()) == [("feb", 3), ("jan", 1)] and table.has_applied("first")
+    assert tuples(table.read()) == [("feb", 3), ("jan", 1)] and table.label == "second"
     assert tuples(table.read(["jan", "mar"])) == [("jan", 1)] and table.folders["jan"] == january
