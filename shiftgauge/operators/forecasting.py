@@ -2,10 +2,11 @@
 
 The target is the log change from a forecast origin. Its predictors are the entity's own changes
 over the same season in earlier years, over whole years, and over the last few months. All
-entities and the origins of the last two years are pooled, so short histories still get a forecast.
+entities and all recent origins are pooled, so short histories still get a forecast.
 """
 
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,25 +14,40 @@ from pyspark.sql import functions as F
 from shiftgauge.functions.dates import months_since
 from shiftgauge.operators.linear import fit_predictors, model_table, with_prediction
 
-TRAINING_ORIGINS = 24
 SEASONS = (12, 24, 36)
 RECENT_MONTHS = (1, 2, 3, 6)
 
-# Larger log changes are mostly outages and typing errors: predictors are clipped to this size,
-# and the fit ignores such targets.
-LARGEST_CHANGE = 0.25
 
+class Training(NamedTuple):
+    """The recent months that serve as forecast `origins`, and the `largest_change` believed.
 
-def fit_forecaster(panel: DataFrame, entity: str, last_month: date, horizon: int) -> DataFrame:
-    """Learn the model table from the months up to `last_month`."""
-    examples = (
-        _histories(panel, entity, last_month)
-        .withColumn("origin", F.explode(F.sequence(F.lit(1), F.lit(TRAINING_ORIGINS))))
+    Predictors are clipped to that size, and the fit ignores targets that reach it.
+    """
+
+    origins: int = 24
+    largest_change: float = 0.25
+
+
+def training_examples(
+    panel: DataFrame, entity: str, last_month: date, horizon: int, training: Training
+) -> DataFrame:
+    """Every known `target` from a recent origin, and whether it `is_believed`."""
+    return (
+        _histories(panel, entity, last_month, training.origins)
+        .withColumn("origin", F.explode(F.sequence(F.lit(1), F.lit(training.origins))))
         .withColumn("variant", F.explode(F.sequence(F.lit(1), F.least("origin", F.lit(horizon)))))
         .withColumn("target", F.expr("logs[origin - variant] - logs[origin]"))
-        .where(F.abs("target") < LARGEST_CHANGE)
+        .dropna(subset="target")
+        .withColumn("is_believed", F.abs("target") < training.largest_change)
     )
-    features = _features()
+
+
+def fit_forecaster(
+    panel: DataFrame, entity: str, last_month: date, horizon: int, training: Training = Training()
+) -> DataFrame:
+    """Learn the model table from the months up to `last_month`."""
+    examples = training_examples(panel, entity, last_month, horizon, training).where("is_believed")
+    features = _features(training.largest_change)
     predictors = fit_predictors(
         examples.withColumns(features), "target", list(features), ridge=0.01
     )
@@ -39,12 +55,17 @@ def fit_forecaster(panel: DataFrame, entity: str, last_month: date, horizon: int
 
 
 def forecast(
-    panel: DataFrame, model: DataFrame, entity: str, last_month: date, horizon: int
+    panel: DataFrame,
+    model: DataFrame,
+    entity: str,
+    last_month: date,
+    horizon: int,
+    training: Training = Training(),
 ) -> DataFrame:
     """The `forecast` of the next months for each entity seen in `last_month`, its `baseline`."""
-    features = _features()
+    features = _features(training.largest_change)
     cases = (
-        _histories(panel, entity, last_month)
+        _histories(panel, entity, last_month, origins=0)
         .dropna(subset="baseline")
         .withColumn("origin", F.lit(0))
         .withColumn("variant", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
@@ -58,9 +79,9 @@ def forecast(
     )
 
 
-def _histories(panel: DataFrame, entity: str, last_month: date) -> DataFrame:
+def _histories(panel: DataFrame, entity: str, last_month: date, origins: int) -> DataFrame:
     """Per entity, `logs[k]` is the log of its mean k months before the last, if positive."""
-    depth = TRAINING_ORIGINS + max(SEASONS)
+    depth = origins + max(SEASONS)
     age = -months_since("month_start", last_month)
     packed = (
         panel.where(age.between(0, depth))
@@ -73,14 +94,14 @@ def _histories(panel: DataFrame, entity: str, last_month: date) -> DataFrame:
     return packed.withColumn("logs", F.expr(f"transform(sequence(0, {depth}), age -> logs[age])"))
 
 
-def _features() -> dict[str, Column]:
+def _features(largest_change: float) -> dict[str, Column]:
     """Clipped log changes as of `origin` months ago, for the horizon held in `variant`."""
     spans = [
         *[(f"{season} - variant", season) for season in SEASONS],
         *[(season - 12, season) for season in SEASONS],
         *[(0, months) for months in RECENT_MONTHS],
     ]
-    limit = F.lit(LARGEST_CHANGE)
+    limit = F.lit(largest_change)
     changes = (
         F.expr(f"zeroifnull(logs[origin + {to}] - logs[origin + {since}])") for to, since in spans
     )

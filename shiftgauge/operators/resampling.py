@@ -7,17 +7,13 @@ partitioning gives the same draws.
 import math
 from itertools import accumulate
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from shiftgauge.functions.aggregates import varies
+from shiftgauge.operators.ordering import with_position
 from shiftgauge.session import spread
 
-# The expected number of points that are shuffled among each other in one task.
-PERMUTATION_BLOCK = 4096
-
 # A Poisson(1) count exceeds this about once in 10^15 draws.
 _LARGEST_COUNT = 16
 
@@ -38,30 +34,20 @@ def bootstrap_slopes(points: DataFrame, key: str, fit: Row, draws: int, seed: in
 
 
 def permuted_correlations(
-    points: DataFrame,
-    key: str,
-    fit: Row,
-    draws: int,
-    seed: int = 0,
-    block_size: int = PERMUTATION_BLOCK,
+    points: DataFrame, key: str, fit: Row, draws: int, seed: int = 0
 ) -> DataFrame:
     """The correlation `r` after each random reassignment of x; `fit` is from `fit_lines`.
 
-    Points are dealt into random blocks and permuted within them. Up to `block_size` points that
-    is every permutation; beyond, it is a subgroup, which gives an equally valid test and needs
-    one shuffle of the points instead of one per draw.
+    In each draw the x values are ranked by a hash, and the k-th goes to the k-th point by key. The
+    ranks come from range partitions, so any x can reach any point and no task needs them all.
     """
-
-    def permute(block: tuple[int], members: pd.DataFrame) -> pd.DataFrame:
-        members = members.sort_values(key)
-        generator = np.random.default_rng([seed, block[0]])
-        shuffled = generator.permuted(np.tile(members["x"].to_numpy(), (draws, 1)), axis=1)
-        return pd.DataFrame({"draw": range(draws), "sxy": shuffled @ members["y"].to_numpy()})
-
-    block = F.pmod(F.xxhash64(key, F.lit(seed)), math.ceil(fit.n / block_size))
-    blocks = _centred(points, key, fit).withColumn("block", block).groupBy("block")
-    products = blocks.applyInPandas(permute, "draw long, sxy double")
-    return products.groupBy("draw").agg((F.sum("sxy") / math.sqrt(fit.sxx * fit.syy)).alias("r"))
+    centred = _centred(points, key, fit)
+    seats = with_position(centred.select(key, "y"), [key], "seat").drop(key)
+    drawn = _with_draws(centred.select(key, "x"), key, draws, seed)
+    ranked = with_position(drawn, ["draw", "random", "x"], "position")
+    paired = ranked.withColumn("seat", (F.col("position") - 1) % fit.n + 1).join(seats, "seat")
+    r = F.expr("sum(x * y)") / math.sqrt(fit.sxx * fit.syy)
+    return paired.groupBy("draw").agg(r.alias("r"))
 
 
 def sign_flipped_sums(scores: DataFrame, key: str, draws: int, seed: int = 0) -> DataFrame:

@@ -1,13 +1,16 @@
 """Find each query's most correlated targets without comparing it with all of them.
 
 Targets are divided into cells around centroids (an inverted file; Jegou, Douze and Schmid, 2011),
-and a query visits only its nearest cells. How many it needs depends on the data, so that is
-measured: a small audit sample is searched exactly, and the depth that finds the wanted share of
-its true neighbours is used for all. A query left short of matches is searched in full.
+and a query visits only its nearest cells. There are more cells the more targets there are. How many
+a query needs depends on the data, so that is measured: a small audit sample is searched exactly,
+and the depth that finds the wanted share of its true neighbours is used for all others. A query
+left short of matches goes deeper, step by step.
 """
 
 import math
 from dataclasses import dataclass
+from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -15,26 +18,33 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftgauge.operators.clustering import nearest_centroids, train_centroids
-from shiftgauge.session import checkpoint, small_frame
-
-MAX_CELLS = 2048
+from shiftgauge.session import checkpoint, counted_checkpoint, small_frame
 
 # One task compares at most about this many targets and queries, however crowded a cell is.
 TARGETS_PER_SHARD = 2000
-QUERIES_PER_LANE = 100_000
+QUERIES_PER_LANE = 20_000
+
+_WIDENING = 4
 
 _MATCHES = "query string, target string, n long, r double, depth int"
 
 
+class Search(NamedTuple):
+    """The `matches`, and the pairs that were compared to find them, as a share of all pairs."""
+
+    matches: DataFrame
+    compared_share: float
+
+
 def most_correlated(
     queries: DataFrame,
     targets: DataFrame,
     k: int,
     min_overlap: int,
-    recall: float = 0.98,
+    recall: float = 0.95,
     audit_size: int = 128,
     shard_size: int = TARGETS_PER_SHARD,
-) -> DataFrame:
+) -> Search:
     """The best `k` targets of each query, with their `place`, overlap `n` and exact `r`.
 
     Both tables have a string `id` and a `vector` of one length, with nulls for gaps. A pair is
@@ -42,117 +52,143 @@ def most_correlated(
     """
     present = F.array_compact("vector")
     eligible = (F.size(present) >= min_overlap) & (F.array_min(present) < F.array_max(present))
-    queries, targets = checkpoint(queries.where(eligible)), checkpoint(targets.where(eligible))
-    n_queries, n_targets = queries.count(), targets.count()
+    queries, n_queries = counted_checkpoint(queries.where(eligible))
+    targets, n_targets = counted_checkpoint(targets.where(eligible))
     if not n_queries or not n_targets:
-        return small_frame(queries.sparkSession, [], f"{_MATCHES}, place int").drop("depth")
+        nothing = small_frame(queries.sparkSession, [], f"{_MATCHES}, place int")
+        return Search(nothing.drop("depth"), 0.0)
 
     index = _build_index(targets, n_targets, shard_size, k, min_overlap)
     n_cells = len(index.centroids)
-    sample = queries.orderBy(F.xxhash64("id"), "id").limit(audit_size).repartition("id")
-    true_neighbours = index.search(sample, audit_size, n_cells).collect()
-    depths = [neighbour.depth for neighbour in true_neighbours] or [0]
+    sample = checkpoint(queries.orderBy(F.xxhash64("id"), "id").limit(audit_size))
+    audit, compared = index.search(sample, n_cells)
+    depths = [depth for (depth,) in audit.select("depth").collect()] or [0]
     depth = 1 + int(np.quantile(depths, recall, method="higher"))
 
-    found = checkpoint(index.search(queries, n_queries, depth))
-    satisfied = found.where(F.col("place") == k).select("query")
-    short = queries.join(satisfied.toDF("id"), "id", "left_anti")
-    if depth < n_cells and (n_short := n_queries - satisfied.count()):
-        found = found.join(satisfied, "query").unionByName(index.search(short, n_short, n_cells))
-    return found.drop("depth")
+    results = [audit]
+    waiting, n_waiting = counted_checkpoint(queries.join(F.broadcast(sample), "id", "left_anti"))
+    while n_waiting:
+        found, pairs = index.search(waiting, depth)
+        compared += pairs
+        if depth >= n_cells:
+            results.append(found)
+            break
+        satisfied = found.where(F.col("place") == k).select("query")
+        results.append(found.join(satisfied, "query"))
+        waiting, n_waiting = counted_checkpoint(
+            waiting.join(satisfied.toDF("id"), "id", "left_anti")
+        )
+        depth *= _WIDENING
+    matches = reduce(DataFrame.unionByName, results).drop("depth")
+    return Search(matches, compared / n_queries / n_targets)
 
 
 @dataclass(frozen=True)
 class _Index:
-    """The targets by `cell` and `shard`, and a table of each cell's number of `shards`."""
+    """The targets by `cell` and `shard`. Small cells share a shard, and a large one has several.
+
+    A query travels once to each shard, however many of its cells lie there.
+    """
 
     centroids: np.ndarray
+    sizes: np.ndarray
+    shards: list[range]
     targets: DataFrame
-    cells: DataFrame
     k: int
     min_overlap: int
 
-    def search(self, queries: DataFrame, n_queries: int, depth: int) -> DataFrame:
-        """Each query's best matches in its `depth` nearest cells, with the `depth` of each find."""
-        k, min_overlap = self.k, self.min_overlap
+    def search(self, queries: DataFrame, depth: int) -> tuple[DataFrame, int]:
+        """Each query's best matches in its `depth` nearest cells, and the pairs compared."""
+        centroids, sizes, shards = self.centroids, self.sizes, self.shards
+
+        @F.pandas_udf("cells array<int>, shards array<long>, pairs long")
+        def route(vectors: pd.Series) -> pd.DataFrame:
+            nearest = nearest_centroids(_unit_vectors(np.stack(vectors)), centroids, depth)
+            reached = [list(set().union(*(shards[cell] for cell in cells))) for cells in nearest]
+            pairs = sizes[nearest].sum(axis=1)
+            return pd.DataFrame({"cells": list(nearest), "shards": reached, "pairs": pairs})
+
+        routed = queries.withColumn("route", route("vector")).select("id", "vector", "route.*")
+        routed = checkpoint(routed)
+        n_queries, pairs = routed.agg(F.count("*"), F.sum("pairs")).first()
         lanes = math.ceil(n_queries / QUERIES_PER_LANE)
-        visits = (
-            _with_nearest_cells(queries, self.centroids, depth)
-            .join(F.broadcast(self.cells), "cell")
-            .withColumn("shard", F.expr("explode(sequence(0L, shards - 1))"))
-            .withColumn("lane", F.pmod(F.xxhash64("id"), lanes))
-        )
+        lane = F.pmod(F.xxhash64("id"), lanes).alias("lane")
+        visits = routed.select("id", "vector", "cells", F.explode("shards").alias("shard"), lane)
         copies = self.targets.withColumn("lane", F.expr(f"explode(sequence(0L, {lanes - 1}))"))
-        keys = ["cell", "shard", "lane"]
         matches = (
-            visits.select(*keys, "id", "vector", "depth")
-            .groupBy(*keys)
-            .cogroup(copies.groupBy(*keys))
-            .applyInPandas(lambda left, right: _best_matches(left, right, k, min_overlap), _MATCHES)
+            visits.groupBy("shard", "lane")
+            .cogroup(copies.groupBy("shard", "lane"))
+            .applyInPandas(partial(_search_shard, self.k, self.min_overlap), _MATCHES)
         )
         place = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("r"), "target"))
-        return matches.withColumn("place", place).where(F.col("place") <= k)
+        return checkpoint(matches.withColumn("place", place).where(F.col("place") <= self.k)), pairs
 
 
 def _build_index(
     targets: DataFrame, count: int, shard_size: int, k: int, min_overlap: int
 ) -> _Index:
-    n_cells = min(math.ceil(4 * math.sqrt(count)), MAX_CELLS)
+    n_cells = math.ceil(4 * math.sqrt(count))
     centroids = train_centroids(targets, "id", "vector", n_cells, _unit_vectors)
-    placed = checkpoint(_with_nearest_cells(targets, centroids, 1))
-    sizes = placed.groupBy("cell").count().collect()
-    shards = [(cell, math.ceil(size / shard_size)) for cell, size in sizes]
-    cells = small_frame(targets.sparkSession, shards, "cell int, shards long")
-    sharded = placed.join(F.broadcast(cells), "cell").select(
-        "cell", F.pmod(F.xxhash64("id"), "shards").alias("shard"), "id", "vector"
-    )
-    return _Index(centroids, sharded, cells, k, min_overlap)
-
-
-def _with_nearest_cells(vectors: DataFrame, centroids: np.ndarray, depth: int) -> DataFrame:
-    @F.pandas_udf("array<int>")
-    def nearest(column: pd.Series) -> pd.Series:
-        return pd.Series(list(nearest_centroids(_unit_vectors(np.stack(column)), centroids, depth)))
-
-    ranked = vectors.withColumn("cells", nearest("vector"))
-    return ranked.select("id", "vector", F.posexplode_outer("cells").alias("depth", "cell"))
 
-
-def _unit_vectors(values: np.ndarray) -> np.ndarray:
-    """Rows centred and scaled to length 1, with zeros for gaps: their products are correlations."""
-    centred = np.nan_to_num(values - np.nanmean(values, axis=1, keepdims=True))
-    return centred / np.linalg.norm(centred, axis=1, keepdims=True)
-
-
-def _best_matches(
-    queries: pd.DataFrame, targets: pd.DataFrame, k: int, min_overlap: int
+    @F.pandas_udf("int")
+    def cell_of(vectors: pd.Series) -> pd.Series:
+        return pd.Series(nearest_centroids(_unit_vectors(np.stack(vectors)), centroids)[:, 0])
+
+    placed = checkpoint(targets.select("id", "vector", cell_of("vector").alias("cell")))
+    counts = dict(placed.groupBy("cell").count().collect())
+    sizes = np.array([counts.get(cell, 0) for cell in range(len(centroids))])
+    firsts = (np.cumsum(sizes) - sizes) // shard_size
+    shards = [
+        range(first, first + math.ceil(size / shard_size)) for first, size in zip(firsts, sizes)
+    ]
+    layout = [(cell, own.start, len(own)) for cell, own in enumerate(shards)]
+    layout = small_frame(targets.sparkSession, layout, "cell int, first long, shards long")
+    shard = (F.col("first") + F.pmod(F.xxhash64("id"), "shards")).alias("shard")
+    sharded = placed.join(layout, "cell").select("cell", shard, "id", "vector")
+    return _Index(centroids, sizes, shards, sharded, k, min_overlap)
+
+
+def _search_shard(
+    k: int, min_overlap: int, queries: pd.DataFrame, targets: pd.DataFrame
 ) -> pd.DataFrame:
-    """Each query's best `k` targets within one shard."""
+    """Each query's best `k` targets among those of its cells that lie in one shard."""
     if queries.empty or targets.empty:
         return pd.DataFrame()
-    targets = targets.sort_values("id")
-    offered, chunks = np.stack(targets["vector"]), []
-    for start in range(0, len(queries), 500):
-        chunk = queries.iloc[start : start + 500]
-        asked = np.stack(chunk["vector"])
-        n, r = _masked_correlations(asked, offered)
-        r[n < min_overlap] = np.nan
-        best = np.argsort(-r.round(12), axis=1, kind="stable")[:, :k]
-        row, column = np.repeat(np.arange(len(chunk)), best.shape[1]), best.ravel()
-        defined = ~np.isnan(r[row, column])
-        row, column = row[defined], column[defined]
-        # The winners are recomputed on their shared positions, free of the shortcut's rounding.
-        gaps = np.isnan(asked[row]) | np.isnan(offered[column])
-        y, x = np.where(gaps, np.nan, asked[row]), np.where(gaps, np.nan, offered[column])
-        matches = {
-            "query": chunk["id"].to_numpy()[row],
+    targets = targets.sort_values("id", ignore_index=True)
+    asked, offered = np.stack(queries["vector"]), np.stack(targets["vector"])
+    routes = np.stack(queries["cells"])
+    visitors, depths = np.isin(routes, targets["cell"]).nonzero()
+    visited = routes[visitors, depths]
+
+    best_r, best = np.full((len(asked), k), np.nan), np.zeros((len(asked), k), int)
+    for cell, members in targets.groupby("cell").indices.items():
+        guests = visitors[visited == cell]
+        for rows in (guests[start : start + 500] for start in range(0, len(guests), 500)):
+            n, r = _masked_correlations(asked[rows], offered[members])
+            r = np.hstack([best_r[rows], np.where(n < min_overlap, np.nan, r.round(12))])
+            rivals = np.hstack([best[rows], np.tile(members, (len(rows), 1))])
+            order = np.lexsort((rivals, -r))[:, :k]
+            best_r[rows], best[rows] = (np.take_along_axis(v, order, 1) for v in (r, rivals))
+
+    row, column = np.nonzero(~np.isnan(best_r))[0], best[~np.isnan(best_r)]
+    # The winners are recomputed on their shared positions, free of the shortcut's rounding.
+    gaps = np.isnan(asked[row]) | np.isnan(offered[column])
+    y, x = np.where(gaps, np.nan, asked[row]), np.where(gaps, np.nan, offered[column])
+    return pd.DataFrame(
+        {
+            "query": queries["id"].to_numpy()[row],
             "target": targets["id"].to_numpy()[column],
-            "n": n[row, column].astype(np.int64),
+            "n": (~gaps).sum(axis=1),
             "r": (_unit_vectors(y) * _unit_vectors(x)).sum(axis=1),
-            "depth": chunk["depth"].to_numpy()[row],
+            "depth": (routes[row] == targets["cell"].to_numpy()[column, None]).argmax(axis=1),
         }
-        chunks.append(pd.DataFrame(matches))
-    return pd.concat(chunks)
+    )
+
+
+def _unit_vectors(values: np.ndarray) -> np.ndarray:
+    """Rows centred and scaled to length 1, with zeros for gaps: their products are correlations."""
+    centred = np.nan_to_num(values - np.nanmean(values, axis=1, keepdims=True))
+    return centred / np.linalg.norm(centred, axis=1, keepdims=True)
 
 
 def _masked_correlations(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

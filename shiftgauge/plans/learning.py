@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftgauge.functions.dates import shift_months
-from shiftgauge.operators.forecasting import fit_forecaster, forecast
+from shiftgauge.operators.forecasting import Training, fit_forecaster, forecast, training_examples
 from shiftgauge.operators.imputation import fit_imputer, impute
 from shiftgauge.operators.word_rules import apply_word_rules, fit_word_rules
 from shiftgauge.plans.feeds import load_months
@@ -75,18 +75,19 @@ def postings_forecast(spark: SparkSession, data_dir: str, **options) -> DataFram
     """Predict each sector's next six months from the end of history, and score the prediction.
 
     One row per sector seen in the last month of history and per month ahead. `baseline` assumes no
-    change; both errors are reported by month.
+    change; both errors are reported by month, and so is the number of past changes that were too
+    large to learn from.
     """
     run = Run(spark, data_dir, **options)
     origin = shift_months(run.settings.history_end.replace(day=1), -1)
     last = shift_months(origin, FORECAST_MONTHS)
     months = load_months(run, "sector_postings", last=last)
-    model = run.store(
-        "forecast_model", fit_forecaster(months, "sector_name", origin, FORECAST_MONTHS)
-    )
+    training = Training(run.settings.forecast_origins, run.settings.largest_change)
+    task = "sector_name", origin, FORECAST_MONTHS, training
+    model = run.store("forecast_model", fit_forecaster(months, *task))
     key = ["sector_name", "month_start"]
     actual = months.where(F.col("month_start") > origin).withColumnRenamed("mean_value", "actual")
-    predicted = forecast(months, model, "sector_name", origin, FORECAST_MONTHS)
+    predicted = forecast(months, model, *task)
     result = checkpoint(
         predicted.join(actual, key, "left").select(*key, "baseline", "actual", "forecast")
     )
@@ -95,7 +96,11 @@ def postings_forecast(spark: SparkSession, data_dir: str, **options) -> DataFram
         F.expr("avg(abs(forecast - actual))").alias("mae"),
         F.expr("avg(abs(baseline - actual))").alias("baseline_mae"),
     )
-    run.report("postings_forecast", errors=[month.asDict() for month in sorted(errors.collect())])
+    run.report(
+        "postings_forecast",
+        errors=[month.asDict() for month in sorted(errors.collect())],
+        n_ignored_changes=training_examples(months, *task).where("NOT is_believed").count(),
+    )
     return result
 
 

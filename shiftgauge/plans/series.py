@@ -89,6 +89,11 @@ def aligned_series(*tables: DataFrame) -> DataFrame:
     return align_series(monthly_series(*tables), ["series_id", "series_name"])
 
 
+def store_aligned(run: Run) -> DataFrame:
+    """Align the run's series, and store the table."""
+    return run.store("aligned_series", aligned_series(*run.read_all(*SERIES_TABLES)))
+
+
 def load_price_quotes(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Reduce delivered price histories to one closing price per series and month.
 
@@ -131,19 +136,19 @@ def merge_series(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     There is one row for every series and month, null where the series has no value, so that any two
     can be compared month by month.
     """
-    run = Run(spark, data_dir, **options)
-    return run.store("aligned_series", aligned_series(*run.read_all(*SERIES_TABLES)))
+    return store_aligned(Run(spark, data_dir, **options))
 
 
 def wide_series_export(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Write the aligned series as spreadsheets, with a column for each display name.
 
     The files are read back cell by cell in month order, so that the result's columns do not depend
-    on how many series there are.
+    on how many series there are. A sheet has `series_per_sheet` of them, and a table of contents
+    tells which.
     """
     run = Run(spark, data_dir, **options)
-    aligned = run.store("aligned_series", aligned_series(*run.read_all(*SERIES_TABLES)))
-    write_wide(aligned, run.path("wide_series.csv"))
+    aligned = run.stored_or("merge_series", lambda: store_aligned(run))
+    write_wide(aligned, run.path("wide_series.csv"), run.settings.series_per_sheet)
     return read_wide(spark, run.path("wide_series.csv"))
 
 
@@ -186,19 +191,21 @@ def similar_series_search(spark: SparkSession, data_dir: str, **options) -> Data
     """Suggest new comparisons: the three price series that best track each observed one.
 
     Series are compared by the correlation `r` of their monthly changes in the five years before the
-    cutoff. Each `r` is exact, but the search may now and then miss a slightly better partner.
+    cutoff. Each `r` is exact, but the search may now and then miss a slightly better partner. The
+    share of all pairs that it had to compare is reported.
     """
     run = Run(spark, data_dir, **options)
     catalog, quotes, observations = run.read_all(*MONTHLY_TABLES)
     observed = monthly_prints(parse_observations(observations), catalog, "observations")
     prices = monthly_prints(parse_quotes(quotes), catalog, "quotes")
     cutoff = run.settings.cutoff
-    matches = most_correlated(
+    matches, compared_share = most_correlated(
         _changes(observed, cutoff),
         _changes(prices, cutoff),
         PROPOSALS_PER_SERIES,
         MIN_SHARED_CHANGES,
     )
+    run.report("similar_series_search", compared_share=compared_share)
     return matches.selectExpr("query AS y_id", "place", "target AS x_id", "n AS n_months", "r")
 
 

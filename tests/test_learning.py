@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from shiftgauge.errors import NotIdentifiedError
+from shiftgauge.errors import NotConvergedError, NotIdentifiedError
 from shiftgauge.functions.dates import shift_months
 from shiftgauge.operators import similarity
 from shiftgauge.operators.clustering import cluster_vectors
@@ -117,13 +117,29 @@ def test_search_keeps_its_recall_on_noise_with_a_crowd_of_copies(spark, monkeypa
 
     found = similarity.most_correlated(
         vectors(spark, queries, "q"), vectors(spark, targets, "t"), 3, 14, shard_size=40
-    ).toPandas()
+    ).matches.toPandas()
     query, target = (found[side].str[1:].astype(int) for side in ("query", "target"))
     assert len(found) == len(set(zip(query, target))) == 900
     np.testing.assert_allclose(found.r, truth[query, target])
     assert (found.r >= np.sort(truth)[query, -3] - 1e-9).mean() >= 0.93
 
 
+def test_search_compares_a_smaller_share_of_more_targets(spark):
+    random, shares = np.random.default_rng(12), []
+    factors = random.normal(size=(8, 30))
+    for count in (1000, 10_000):
+        paths = random.normal(size=(1500 + count, 8)) @ factors
+        paths += random.normal(size=paths.shape)
+        queries, targets = vectors(spark, paths[:1500], "q"), vectors(spark, paths[1500:], "t")
+        matches, share = similarity.most_correlated(queries, targets, 3, 20)
+        found, unit = matches.toPandas(), similarity._unit_vectors(paths)
+        third_best = np.partition(unit[:1500] @ unit[1500:].T, -3)[:, -3]
+        assert len(found) == 4500
+        assert (found.r >= third_best[found["query"].str[1:].astype(int)] - 1e-9).mean() >= 0.9
+        shares.append(share - 128 / 1500)
+    assert shares[1] < 0.6 * shares[0]
+
+
 def test_search_finds_a_lone_candidate_in_a_far_cell(spark):
     random = np.random.default_rng(9)
     groups = np.repeat(random.normal(size=(60, 20)), 4, axis=0)
@@ -133,20 +149,34 @@ def test_search_finds_a_lone_candidate_in_a_far_cell(spark):
     found = similarity.most_correlated(
         vectors(spark, queries, "q"), vectors(spark, targets, "t"), 3, 15
     )
-    rows = tuples(found.where("query <= 'q0001'"))
+    rows = tuples(found.matches.where("query <= 'q0001'"))
     assert rows == [("q0000", "t0000", 15, pytest.approx(-1), 1)]
 
 
-def test_synthetic_control_recovers_a_planted_blend(spark):
-    donors = np.random.default_rng(10).normal(size=(6, 30))
-    counterfactual = 5 + 0.7 * donors[1] + 0.3 * donors[4]
-    observed = counterfactual - (np.arange(30) >= 20)
-    observed[[3, 25]] = np.nan
-    treated, pool = vectors(spark, [observed], name="path"), vectors(spark, donors, name="path")
+@pytest.mark.parametrize("count", [6, 2000])
+def test_synthetic_control_recovers_a_planted_blend(spark, count):
+    donors = np.random.default_rng(10).normal(size=(count, 50)).cumsum(axis=1) / 20
+    counterfactuals = np.array([5 + 0.7 * donors[1] + 0.3 * donors[4], donors[-1]])
+    observed = counterfactuals - (np.arange(50) >= 40)
+    observed[0, [3, 45]] = np.nan
+    treated, pool = vectors(spark, observed, name="path"), vectors(spark, donors, name="path")
+
+    blend, copy = sorted(synthetic_controls(treated, pool, "id", 40, block_size=700).collect())
+    np.testing.assert_allclose([blend.synthetic, copy.synthetic], counterfactuals, atol=1e-6)
+    assert [blend.weights["v0001"], blend.weights["v0004"]] == pytest.approx([0.7, 0.3])
+
+
+def test_no_donor_can_improve_a_finished_blend(spark):
+    paths = np.random.default_rng(11).normal(size=(440, 12)).cumsum(axis=1)
+    wanted, donors = paths[:40], np.vstack([paths[40:], paths[40:60]])
+    treated, pool = vectors(spark, wanted, name="path"), vectors(spark, donors, name="path")
+    rows = sorted(synthetic_controls(treated, pool, "id", 12, block_size=30).collect())
+    synthetic = np.array([row.synthetic for row in rows])
+    residuals = wanted - synthetic
+    assert (residuals @ donors.T <= (residuals * synthetic).sum(axis=1)[:, None] + 1e-9).all()
+    assert [sum(row.weights.values()) for row in rows] == pytest.approx([1] * 40)
 
-    (row,) = synthetic_controls(treated, pool, "id", n_pre=20).treated.collect()
-    np.testing.assert_allclose(row.synthetic, counterfactual, atol=1e-4)
-    pooled = synthetic_controls(treated, pool, "id", n_pre=20, max_pools=2).donors.toPandas()
-    assert (len(pooled), pooled.pool.nunique()) == (6, 2)
+    with pytest.raises(NotConvergedError):
+        synthetic_controls(treated, pool, "id", 12, max_steps=1)
     with pytest.raises(NotIdentifiedError):
-        synthetic_controls(treated, pool.limit(0), "id", n_pre=20)
+        synthetic_controls(treated, pool.limit(0), "id", 12)

@@ -173,15 +173,27 @@ def test_draws_do_not_depend_on_row_order(spark, many_partitions):
         assert_same_rows(draw(sample, "key", fit, 50), draw(reordered, "key", fit, 50))
 
 
-def test_permuting_within_blocks_keeps_the_null_distribution(spark):
+def test_permuting_keeps_the_null_distribution(spark):
     xs, ys = np.random.default_rng(4).normal(size=(2, 2000))
     sample = points(spark, xs, xs + ys)
     fit = regression.fit_lines(sample).first()
-    drawn = resampling.permuted_correlations(sample, "key", fit, 999, block_size=400).toPandas().r
+    drawn = resampling.permuted_correlations(sample, "key", fit, 999).toPandas().r
     assert drawn.std() == pytest.approx(1999**-0.5, rel=0.1)
     assert abs(drawn.mean()) < 0.25 * drawn.std()
 
 
+def test_a_permutation_can_move_any_value_to_any_of_many_points(spark, many_partitions):
+    size, draws = 10_000, 200
+    sample = points(spark, np.arange(size) == 0, np.arange(size))
+    fit = regression.fit_lines(sample).first()
+    drawn = resampling.permuted_correlations(sample, "key", fit, draws).toPandas().r
+    # Only one x is not zero, so a draw's correlation tells which point received it.
+    receivers = np.rint(drawn * np.sqrt(fit.sxx * fit.syy) + (size - 1) / 2)
+    assert receivers.nunique() > 0.95 * draws and np.histogram(receivers, 4)[0].min() > 25
+    reached = sample.where(F.col("y").isin(receivers.tolist()))
+    assert reached.select(F.pmod(F.xxhash64("key", F.lit(0)), 12)).distinct().count() == 12
+
+
 def test_resampling_keeps_empty_months(spark):
     rows = monthly(
         spark, a=[1.0, 5.0, 3.0]
