@@ -10,7 +10,7 @@ recomputing those can change their last digits.
 import operator
 from bisect import bisect_left
 from collections.abc import Sequence
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -73,6 +73,30 @@ def with_position(df: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     return with_running_total(df, order, F.lit(1), name)
 
 
+def with_running_sums(
+    df: DataFrame, key: str, order: Sequence[str], amounts: Sequence[str]
+) -> DataFrame:
+    """Turn non-null `amounts` into their sums so far within each `key`, however large a key is.
+
+    Only a key that crosses from one slice into the next needs a carry, so those are few.
+    """
+    sliced = _slice(df, [key, *order])
+    totals = F.struct(*[F.sum(name).alias(name) for name in amounts]).alias("_carry")
+    by_key = sliced.groupBy(_SLICE, key).agg(totals)
+    tails = sorted(by_key.groupBy(_SLICE).agg(F.max(F.struct(key, "_carry"))).collect())
+    carries = []
+    for (_, (last_key, sums)), (following, _) in pairwise(tails):
+        if carries and carries[-1][1] == last_key:
+            sums = map(operator.add, carries[-1][2], sums)
+        carries.append((following, last_key, tuple(sums)))
+    one_row_per_slice = small_frame(df.sparkSession, carries, by_key.schema)
+    in_order = Window.partitionBy(_SLICE, key).orderBy(*order)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sums = {name: F.zeroifnull(f"_carry.{name}") + F.sum(name).over(so_far) for name in amounts}
+    carried = sliced.join(F.broadcast(one_row_per_slice), [_SLICE, key], "left")
+    return carried.withColumns(sums).select(df.columns)
+
+
 def nearest_values(
     wanted: DataFrame, offered: DataFrame, value: str, name: str, tolerance: float
 ) -> DataFrame:

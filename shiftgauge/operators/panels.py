@@ -75,17 +75,34 @@ def rebase(panel: DataFrame, entity: str, base: date) -> DataFrame:
     return panel.withColumn("rebased", F.try_divide("mean_value", level) * 100)
 
 
-def cohort_index(rebased: DataFrame, cohort: str, weight: str) -> DataFrame:
-    """The weighted mean of rebased values per cohort and month.
+def cohort_means(rebased: DataFrame, keys: Sequence[str], weight: str) -> DataFrame:
+    """The weighted mean of rebased values per key and month, and the `based_weight` behind it.
 
-    Entities without a base are counted in `n_unbased` and left out. `latest_change` is the
-    distance from 100 in a cohort's last month.
+    Entities without a base are counted in `n_unbased` and left out.
     """
-    index = rebased.groupBy(cohort, "month_start").agg(
+    return rebased.groupBy(*keys, "month_start").agg(
         weighted_mean(F.col("rebased"), F.col(weight)).alias("index_value"),
         F.count("rebased").alias("n_based"),
         F.count_if(F.isnull("rebased")).alias("n_unbased"),
+        F.sum(F.when(F.isnotnull("rebased"), F.col(weight))).alias("based_weight"),
     )
+
+
+def cohort_index(rebased: DataFrame, cohort: str, weight: str) -> DataFrame:
+    """The `cohort_means` of each cohort; `latest_change` is its last month's distance from 100."""
+    return _with_latest_change(cohort_means(rebased, [cohort], weight).drop("based_weight"), cohort)
+
+
+def merged_cohort_index(parts: DataFrame, cohort: str) -> DataFrame:
+    """The same index, from the `cohort_means` of disjoint sets of entities."""
+    index = parts.groupBy(cohort, "month_start").agg(
+        weighted_mean(F.col("index_value"), F.col("based_weight")).alias("index_value"),
+        *[F.sum(name).alias(name) for name in ("n_based", "n_unbased")],
+    )
+    return _with_latest_change(index, cohort)
+
+
+def _with_latest_change(index: DataFrame, cohort: str) -> DataFrame:
     is_last = F.col("month_start") == F.max("month_start").over(Window.partitionBy(cohort))
     return index.withColumn("latest_change", F.when(is_last, F.col("index_value") - 100))
 

@@ -5,7 +5,7 @@ from dataclasses import asdict
 from functools import partial
 from itertools import pairwise, product
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -25,10 +25,19 @@ def arrival_time() -> Column:
     return F.expr(f"timestampdiff(MICROSECOND, {_EPOCH}, received_at)")
 
 
-def read_inbox(spark: SparkSession, inbox: str, table: str) -> DataFrame:
-    """The Parquet files that arrive under `<inbox>/<table>`, as a stream of declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", True)
-    return reader.parquet(f"{inbox}/{table}")
+def read_inbox(run: Run, folder: str, table: str, streaming: bool = True) -> DataFrame:
+    """The Parquet files under `<folder>/<table>`, with their declared schema.
+
+    A stream takes them oldest first, at most `files_per_batch` at a time.
+    """
+    limited = run.spark.readStream.option("maxFilesPerTrigger", run.settings.files_per_batch)
+    reader = (limited if streaming else run.spark.read).schema(SCHEMAS[table])
+    return reader.option("recursiveFileLookup", True).parquet(f"{folder}/{table}")
+
+
+def inbox_folder(run: Run, name: str, inbox: str | None) -> str:
+    """The given inbox, or the one through which the named stream replays archived tables."""
+    return inbox or run.path(f"replay/{name}/inbox")
 
 
 def drain(
@@ -44,14 +53,17 @@ def drain(
     The query restarts from its checkpoint for each delivery, just as a scheduled one would.
     """
     _require_same_settings(run, name)
-    folder = inbox or run.path(f"replay/{name}/inbox")
+    folder = inbox_folder(run, name, inbox)
     for table in tables:
         run.files.make_folder(f"{folder}/{table}")
-    streams = [read_inbox(run.spark, folder, table) for table in tables]
-    query = writer(*streams).option("checkpointLocation", run.path(f"checkpoints/{name}"))
-    query = query.trigger(availableNow=True)
+
+    def catch_up() -> None:
+        query = writer(*[read_inbox(run, folder, table) for table in tables])
+        query = query.option("checkpointLocation", run.path(f"checkpoints/{name}"))
+        query.trigger(availableNow=True).start().awaitTermination()
+
     if inbox:
-        query.start().awaitTermination()
+        catch_up()
         return
 
     waiting = run.path(f"replay/{name}/waiting")
@@ -61,16 +73,17 @@ def drain(
             delivery = f"{waiting}/{table}/delivery-{number}"
             if run.files.exists(delivery):
                 run.files.rename(delivery, f"{folder}/{table}/delivery-{number}")
-        query.start().awaitTermination()
+        catch_up()
 
 
 def _require_same_settings(run: Run, name: str) -> None:
     """Refuse to go on from state that was built under other settings."""
     settings = {setting: str(value) for setting, value in asdict(run.settings).items()}
+    del settings["files_per_batch"]
     folder, record = run.path("checkpoints"), f"{name}.json"
     if not run.files.exists(f"{folder}/{record}"):
         run.files.publish_json(folder, record, settings)
-    elif run.files.read_json(f"{folder}/{record}") != settings:
+    elif not run.files.read_json(f"{folder}/{record}").items() <= settings.items():
         raise JobError(f"the stream in {run.out_dir} was started with other settings")
 
 

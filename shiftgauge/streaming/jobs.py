@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from shiftgauge.functions.dates import event_window
+from shiftgauge.functions.dates import event_window, month_label
 from shiftgauge.operators.panels import monthly_means, side_means, with_change
 from shiftgauge.operators.regression import calibrated
-from shiftgauge.plans.cohorts import first_needed_month, index_halves, split_halves
+from shiftgauge.plans.cohorts import first_needed_month, split_halves
 from shiftgauge.plans.exposure import stored_exposure
 from shiftgauge.plans.feeds import READING_KEY, sector_months, usable_rows, with_verdict
 from shiftgauge.plans.incremental import current_readings
@@ -21,7 +21,8 @@ from shiftgauge.plans.series import parse_observations
 from shiftgauge.run import Run
 from shiftgauge.session import checkpoint
 from shiftgauge.sources.versioned import VersionedTable
-from shiftgauge.streaming.inbox import drain
+from shiftgauge.streaming.halves import maintain_halves_index
+from shiftgauge.streaming.inbox import drain, inbox_folder, read_inbox
 from shiftgauge.streaming.matching import match_remote_shares
 from shiftgauge.streaming.sinks import batch_label, restate_into, upsert_into
 
@@ -84,7 +85,8 @@ def stream_halves_index(
 ) -> DataFrame:
     """Maintain `exposure_halves_index` from the adjusted feed, with exposure fixed at the start.
 
-    A late row for the base month moves every month, so the index is restated after each batch.
+    A batch restates the months that it changes. A late row for the base month moves all the months
+    of its sector.
     """
     run = Run(spark, data_dir, **options)
     table = VersionedTable(spark, run.path("live_halves_index"))
@@ -94,7 +96,7 @@ def stream_halves_index(
 
     def writer(feed: DataFrame) -> DataStreamWriter:
         months = sector_months(feed, first_needed_month(run.settings))
-        return restate_into(table, months, lambda cells: index_halves(cells, halves, run.settings))
+        return maintain_halves_index(run, months, halves, table)
 
     drain(run, "halves_index", ["adjusted_postings"], writer, inbox)
     return table.read()
@@ -106,24 +108,27 @@ def stream_clean_shares(
     """Append each distinct, valid remote share once, and quarantine the invalid ones.
 
     A resend may come at any time, so streaming state would have to hold the whole table. Each batch
-    is instead checked against the stored rows of its own dates. It writes a partition of its own,
-    which a repeat of the batch overwrites.
+    is instead checked against the stored rows of its own dates, opening only their months. Within a
+    month it writes a partition of its own, which a repeat of the batch overwrites.
     """
     run = Run(spark, data_dir, **options)
-    columns = [*READING_KEY, "value"]
-    run.files.make_folder(run.path("clean_shares"))
+    columns, root = [*READING_KEY, "value"], run.path("clean_shares")
+    run.files.make_folder(root)
 
-    def stored() -> DataFrame:
-        return spark.read.schema(f"{CLEAN_SHARES_SCHEMA}, batch long").parquet(
-            run.path("clean_shares")
-        )
+    def stored(*folders: str) -> DataFrame:
+        reader = spark.read.schema(f"{CLEAN_SHARES_SCHEMA}, month string, batch long")
+        return reader.option("basePath", root).parquet(*folders)
 
     def append_new(accepted: DataFrame, batch_id: int) -> None:
-        rows = checkpoint(accepted.select(*columns).distinct())
-        span = rows.selectExpr("string(min(report_date))", "string(max(report_date))").first()
-        same_dates = F.col("report_date").between(*span)
-        earlier = stored().where((F.col("batch") < batch_id) & same_dates).drop("batch")
-        run.store(f"clean_shares/batch={batch_id}", rows.subtract(earlier))
+        rows, month = checkpoint(accepted.select(*columns).distinct()), month_label("report_date")
+        days = checkpoint(rows.select("report_date").distinct())
+        months = {f"month={name}" for (name,) in days.select(month).distinct().collect()}
+        if folders := [f"{root}/{name}" for name in run.files.children(root) if name in months]:
+            earlier = stored(*folders).where(F.col("batch") < batch_id)
+            rows = rows.subtract(earlier.join(F.broadcast(days), "report_date").select(*columns))
+        placed = rows.withColumns({"month": month, "batch": F.lit(batch_id)})
+        writer = placed.hint("rebalance", "month").write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(root, mode="overwrite", partitionBy=["month", "batch"])
 
     def land(checked: DataFrame, batch_id: int) -> None:
         rejected = checked.where("verdict != 'ok'").drop("report_date")
@@ -137,7 +142,7 @@ def stream_clean_shares(
         return checked.writeStream.foreachBatch(land)
 
     drain(run, "clean_shares", ["remote_shares"], writer, inbox)
-    return stored().drop("batch")
+    return stored(root).select(*columns)
 
 
 def stream_latest_postings(
@@ -179,17 +184,23 @@ def stream_remote_split(
     """Maintain monthly on-site and remote postings from the two feeds' daily readings.
 
     A posting and a share match if they are for the same sector, area and day and arrive within a
-    week of each other. One row per sector and month with a match.
+    week of each other. One row per sector and month with a match. Readings that land out of order
+    may find their partners forgotten; their number is reported.
     """
     run = Run(spark, data_dir, **options)
     sums, waiting = (
         VersionedTable(spark, run.path(f"remote_split/{n}")) for n in ("sums", "waiting")
     )
 
-    def writer(postings: DataFrame, shares: DataFrame) -> DataStreamWriter:
-        return match_remote_shares(postings, shares, sums, waiting)
+    tables = ["adjusted_postings", "remote_shares"]
+    folder = inbox_folder(run, "remote_split", inbox)
+
+    def writer(*streams: DataFrame) -> DataStreamWriter:
+        folders = [read_inbox(run, folder, table, streaming=False) for table in tables]
+        return match_remote_shares(streams, folders, sums, waiting)
 
-    drain(run, "remote_split", ["adjusted_postings", "remote_shares"], writer, inbox)
+    drain(run, "remote_split", tables, writer, inbox)
+    run.report("stream_remote_split", n_out_of_order=waiting.notes.get("n_out_of_order", 0))
     return sums.read().selectExpr(
         "sector_name",
         "month_start",

@@ -3,18 +3,24 @@
 A stream-to-stream join would emit every matching pair, which is quadratic in the copies of a
 reading. The sums need no pairs: each posting is multiplied by the count and the total of the shares
 within reach of it. Readings wait in a stored table until the other feed has moved past them.
+
+A batch may take the files of a backlog in any order of `received_at`. So a feed has only moved as
+far as the earliest reading in its unread files.
 """
 
+from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shiftgauge.functions.dates import month_of
 from shiftgauge.operators.joins import stack
+from shiftgauge.operators.ordering import with_running_sums
 from shiftgauge.plans.feeds import READING_KEY, usable_rows
 from shiftgauge.session import checkpoint
+from shiftgauge.sources.tables import file_modified
 from shiftgauge.sources.versioned import VersionedTable
 from shiftgauge.streaming.inbox import arrival_time
 from shiftgauge.streaming.sinks import batch_label
@@ -32,57 +38,108 @@ _OTHER_SIDE = {"postings": "shares", "shares": "postings"}
 
 
 def match_remote_shares(
-    postings: DataFrame, shares: DataFrame, sums: VersionedTable, waiting: VersionedTable
+    streams: Sequence[DataFrame],
+    folders: Sequence[DataFrame],
+    sums: VersionedTable,
+    waiting: VersionedTable,
 ) -> DataStreamWriter:
-    """Keep `sums` current from two feeds, each of which must come in order of `received_at`."""
+    """Keep `sums` current from the `streams` of postings and shares, whose files are in `folders`.
+
+    Readings that land after their feed has moved past them may have lost partners. They are matched
+    with those that still wait, and counted as `n_out_of_order` in the notes of `waiting`.
+    """
     sums.create(SUMS_SCHEMA)
     waiting.create(WAITING_SCHEMA)
-    feeds = stack({"postings": postings, "shares": shares.where("value BETWEEN 0 AND 100")}, "side")
-    readings = usable_rows(feeds.dropna(subset="area_id")).withColumn("arrival", arrival_time())
+    read_through = waiting.notes.get("read_through", {})
+    recent = [
+        rows.where(file_modified() >= read_through.get(side, 0))
+        for side, rows in zip(_OTHER_SIDE, folders)
+    ]
+    earliest = F.min("arrival").alias("arrival")
+    unread = checkpoint(_readings(*recent).groupBy("side", "file", "modified").agg(earliest))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
+        nonlocal unread
         # The sums are committed first, so a repeated batch still finds the old waiting readings.
         label = batch_label(batch_id)
         if waiting.label == label:
             return
         fresh = checkpoint(
-            batch.groupBy(*READING_KEY, "side", "arrival").agg(
+            batch.groupBy(*READING_KEY, "side", "arrival", "file", "modified").agg(
                 F.count("*").alias("n"), F.sum("value").alias("total")
             )
         )
-        known = stack({"waiting": waiting.read(), "fresh": fresh}, "age")
+        known = stack({"waiting": waiting.read(), "fresh": fresh.drop("file", "modified")}, "age")
         if sums.label != label:
             _add_sums(sums, checkpoint(_new_matches(known)), label)
-        progress = waiting.notes | dict(fresh.groupBy("side").agg(F.max("arrival")).collect())
-        waiting.replace(known.where(_can_still_match(progress)).drop("age"), label, progress)
+        unread = checkpoint(unread.join(fresh.select("file").distinct(), "file", "left_anti"))
+        notes = _progress(waiting.notes, fresh, unread)
+        waiting.replace(known.where(_can_still_match(notes["reached"])).drop("age"), label, notes)
 
-    return readings.writeStream.foreachBatch(merge)
+    return _readings(*streams).writeStream.foreachBatch(merge)
 
 
-def _new_matches(readings: DataFrame) -> DataFrame:
-    """Monthly sums over the matches that involve at least one fresh reading."""
-    is_share, is_fresh = F.col("side") == "shares", F.col("age") == "fresh"
-    by_arrival = Window.partitionBy(*READING_KEY).orderBy("arrival")
-
-    def within_reach(amount: Column) -> Column:
-        up_to, before = (
-            F.zeroifnull(
-                F.sum(amount).over(by_arrival.rangeBetween(Window.unboundedPreceding, end))
-            )
-            for end in (REACH, -REACH - 1)
+def _readings(postings: DataFrame, shares: DataFrame) -> DataFrame:
+    """The usable rows of both feeds, with their `side`, `arrival`, `file` and its change time."""
+    origin = {"file": F.xxhash64("_metadata.file_path"), "modified": file_modified()}
+    feeds = {"postings": postings, "shares": shares.where("value BETWEEN 0 AND 100")}
+    both = stack({side: rows.withColumns(origin) for side, rows in feeds.items()}, "side")
+    return usable_rows(both.dropna(subset="area_id")).withColumn("arrival", arrival_time())
+
+
+def _progress(notes: dict, fresh: DataFrame, unread: DataFrame) -> dict:
+    """The notes after a batch: per side, the files it has `read_through` and the time `reached`."""
+    read_through, reached = (dict(notes.get(name, {})) for name in ("read_through", "reached"))
+    n_out_of_order = notes.get("n_out_of_order", 0)
+
+    def of_side(values: dict[str, int]) -> Column:
+        return F.coalesce(
+            *[F.when(F.col("side") == side, values.get(side)) for side in _OTHER_SIDE]
         )
-        return up_to - before
 
+    late = F.sum(F.when(F.col("arrival") < of_side(reached), F.col("n")).otherwise(0))
+    sides = fresh.groupBy("side").agg(F.max("modified"), F.max("arrival"), late).collect()
+    read_through |= {side: modified for side, modified, _, _ in sides}
+    ahead = unread.where(F.col("modified") >= of_side(read_through))
+    next_arrival = dict(ahead.groupBy("side").agg(F.min("arrival")).collect())
+    for side, _, arrival, n_late in sides:
+        safe = min(arrival, next_arrival.get(side, arrival))
+        reached[side] = max(safe, reached.get(side, safe))
+        n_out_of_order += n_late
+    return {"read_through": read_through, "reached": reached, "n_out_of_order": n_out_of_order}
+
+
+def _new_matches(readings: DataFrame) -> DataFrame:
+    """Monthly sums over the matches that involve at least one fresh reading.
+
+    The shares within reach of a posting are the running sums at the end of its reach less those
+    just before its start. Those sums run over range partitions, so resends spread over tasks.
+    """
+    is_fresh, reading = F.col("age") == "fresh", F.struct(*READING_KEY).alias("reading")
+    amounts = {
+        **{f"all_{name}": F.col(name) for name in ("n", "total")},
+        **{f"fresh_{name}": F.when(is_fresh, F.col(name)).otherwise(0) for name in ("n", "total")},
+    }
+    shares = readings.where("side = 'shares'").withColumns(amounts)
+    shares = shares.select(reading, F.col("arrival").alias("at"), *amounts)
+    ends = F.expr(f"stack(2, arrival + {REACH}, 1, arrival - {REACH + 1}, -1) AS (at, sign)")
+    probes = readings.where("side = 'postings'").groupBy(reading, "arrival", "age")
+    probes = probes.agg(F.sum("n").alias("n"), F.sum("total").alias("total")).select("*", ends)
+    events = shares.unionByName(probes, allowMissingColumns=True).fillna(0, list(amounts))
+
+    # A share has no sign, and so sorts before the probes of its moment.
+    scanned = with_running_sums(events, "reading", ["at", "sign"], list(amounts))
     # A fresh posting meets every share. A waiting one has already met the waiting shares.
-    partners = {
-        f"share_{name}": F.when(is_fresh, within_reach(F.when(is_share, F.col(name)))).otherwise(
-            within_reach(F.when(is_share & is_fresh, F.col(name)))
-        )
+    partners = [
+        F.expr(f"sum(sign * if(age = 'fresh', all_{name}, fresh_{name})) AS share_{name}")
         for name in ("n", "total")
-    }
+    ]
     return (
-        readings.withColumns(partners)
-        .where(~is_share & (F.col("share_n") > 0))
+        scanned.dropna(subset="sign")
+        .groupBy("reading", "arrival", "age", "n", "total")
+        .agg(*partners)
+        .where("share_n > 0")
+        .select("reading.*", "*")
         .groupBy("sector_name", month_of("report_date").alias("month_start"))
         .agg(
             F.expr("sum(n * share_n)").alias("n_matches"),

@@ -14,6 +14,14 @@ def batch_label(batch_id: int) -> str:
     return f"batch {batch_id}"
 
 
+def upsert(
+    table: VersionedTable, changed: DataFrame, keys: Sequence[str], part: Column, batch_id: int
+) -> None:
+    """Replace the rows with these keys, rewriting only their parts. Store `changed` first."""
+    unchanged = table.overlapping(changed, part).join(changed, list(keys), "left_anti")
+    table.replace_parts(unchanged.unionByName(changed), part, batch_label(batch_id))
+
+
 def upsert_into(
     table: VersionedTable, aggregate: DataFrame, keys: Sequence[str], part: Column
 ) -> DataStreamWriter:
@@ -21,9 +29,7 @@ def upsert_into(
     table.create(aggregate.schema)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        changed = checkpoint(batch)
-        unchanged = table.overlapping(changed, part).join(changed, list(keys), "left_anti")
-        table.replace_parts(unchanged.unionByName(changed), part, batch_label(batch_id))
+        upsert(table, checkpoint(batch), keys, part, batch_id)
 
     return aggregate.writeStream.outputMode("update").foreachBatch(merge)
 

@@ -107,3 +107,12 @@ def test_components_of_chains_and_hubs(spark):
     assert sorted(node for node, _ in labels) == sorted({node for edge in edges for node in edge})
     assert all(node[:4] == component[:4] for node, component in labels)
     assert len({component for _, component in labels}) == 4
+
+
+def test_running_sums_spread_a_hot_key_over_tasks(spark, many_partitions):
+    key = F.struct(F.when(F.col("id") % 10 > 0, 5).otherwise(F.col("id") % 7).alias("k"))
+    rows = spark.range(1_000_000).select(key.alias("key"), "id", F.lit(1).cast("long").alias("n"))
+    summed = ordering.with_running_sums(rows, "key", ["id"], ["n"])
+    result = summed.select("key.k", "id", "n", F.spark_partition_id().alias("task")).toPandas()
+    assert (result.n == result.groupby("k").id.rank()).all()
+    assert result.task.value_counts().max() < 0.5 * len(result)

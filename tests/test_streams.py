@@ -9,7 +9,15 @@ from shiftgauge.catalog import JOBS
 from shiftgauge.errors import JobError
 from shiftgauge.sources.versioned import VersionedTable
 from shiftgauge.streaming import jobs
-from tests.support import assert_same_rows, connect, restated, stop_at_call, tuples, write_tables
+from tests.support import (
+    assert_same_rows,
+    connect,
+    report,
+    restated,
+    stop_at_call,
+    tuples,
+    write_tables,
+)
 
 START = datetime(2024, 1, 2)
 
@@ -88,3 +96,21 @@ def test_matches_span_batches_and_old_readings_are_forgotten(spark, tmp_path):
     assert catch_up() == [(2 * 50_000**2, 20, 80)]
     waiting = VersionedTable(spark, f"{tmp_path}/remote_split/waiting").read()
     assert tuples(waiting.select("side", "total")) == [("postings", 200)]
+    assert report(tmp_path, "stream_remote_split") == {"n_out_of_order": 0}
+
+    deliver(2, remote_shares=[(50.0, 1)] * 3)
+    catch_up()
+    assert report(tmp_path, "stream_remote_split") == {"n_out_of_order": 3}
+
+
+@pytest.mark.parametrize("name", ["stream_remote_split", "stream_halves_index"])
+def test_a_backlog_runs_in_several_batches_in_any_order(spark, small_dir, tmp_path, name):
+    for table in ("adjusted_postings", "remote_shares"):
+        rows, folder = pq.read_table(f"{small_dir}/{table}.parquet"), tmp_path / "inbox" / table
+        folder.mkdir(parents=True)
+        size = len(rows) // 6 + 1
+        for part in (5, 0, 3, 1, 4, 2):
+            pq.write_table(rows.slice(part * size, size), folder / f"{part}.parquet")
+    options = {"inbox": f"{tmp_path}/inbox", "out_dir": tmp_path, "files_per_batch": 2}
+    assert_same_rows(JOBS[name](spark, small_dir, **options), restated(connect(small_dir), name))
+    assert len(list(tmp_path.glob("checkpoints/*/commits/[0-9]"))) == 3
