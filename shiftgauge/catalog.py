@@ -17,6 +17,7 @@ from shiftgauge.plans import (
     learning,
     occupations,
     pairs,
+    releases,
     series,
     study,
     two_way,
@@ -25,6 +26,7 @@ from shiftgauge.streaming import jobs as streams
 
 _MODULES = (
     study,
+    releases,
     ingest,
     series,
     pairs,

@@ -86,8 +86,11 @@ def prefix_rollup(
     )
 
 
-def weighted_rollup(df: DataFrame, key: str, measures: Sequence[str], weight: str) -> DataFrame:
-    """Each measure's weighted mean over its own non-null rows, and the total weight, per key."""
+def weighted_rollup(
+    df: DataFrame, key: str, measures: Sequence[str], weight: str, *extra: Column
+) -> DataFrame:
+    """Per key: `extra` aggregates, each measure's weighted mean where present, and all weight."""
     w = F.col(weight)
     means = [weighted_mean(F.col(name), w).alias(name) for name in measures]
-    return df.dropna(subset=key).groupBy(key).agg(*means, F.zeroifnull(F.sum(w)).alias(weight))
+    total = F.zeroifnull(F.sum(w)).alias(weight)
+    return df.dropna(subset=key).groupBy(key).agg(*extra, *means, total)

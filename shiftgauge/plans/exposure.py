@@ -13,13 +13,21 @@ from shiftgauge.operators.ordering import at_least_median
 from shiftgauge.operators.principal import Component, fit_component
 from shiftgauge.operators.regression import fit_column_pairs, line_points
 from shiftgauge.operators.taxonomy import weighted_rollup
-from shiftgauge.plans.occupations import assign_sectors, measure_occupations, unknown_codes
+from shiftgauge.plans.occupations import (
+    assign_sectors,
+    detailed_employment,
+    measure_occupations,
+    unknown_codes,
+)
 from shiftgauge.run import Run
 from shiftgauge.session import checkpoint
 from shiftgauge.settings import ANCHOR_MEASURE, MEASURES, Settings
 
 EXPOSURE_TABLES = ("occupation_scores", "code_crosswalk", "occupation_employment", "sector_rules")
 
+# The headers of a ready mapping file: an occupation's code, and its sector.
+MAPPING_SCHEMA = "OCC_CODE string, sectorName string"
+
 
 def measure_sectors(
     scores: DataFrame,
@@ -106,6 +114,33 @@ def exposure_index(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     return run.export("exposure_index", sectors.withColumn("pc1", component.score()))
 
 
+def exposure_from_mapping(
+    spark: SparkSession, data_dir: str, mapping: str | None = None, **options
+) -> DataFrame:
+    """Build the exposure table from a ready list of codes and sectors, with no prefix or default.
+
+    `mapping` is a CSV file with the columns of `MAPPING_SCHEMA`, or the export of `sector_mapping`.
+    Without one, the exact rules of `sector_rules` serve. One row per sector, as in `exposure_index`
+    and with its `n_codes`. The table is exported for the model jobs, and the scored occupations
+    that the mapping leaves out are reported with their jobs.
+    """
+    run = Run(spark, data_dir, **options)
+    sectors = _read_mapping(run, mapping).where("occ_code != '' AND sector_name != ''").distinct()
+    sectors = require_unique(checkpoint(sectors), ["occ_code"], "the mapping")
+    scores, crosswalk, employment = run.read_all(*EXPOSURE_TABLES[:3])
+    jobs = detailed_employment(employment).groupBy("occ_code").agg(F.sum("weight").alias("weight"))
+    scored = jobs.join(measure_occupations(scores, crosswalk), "occ_code")
+    placed = checkpoint(scored.join(sectors, "occ_code", "left"))
+
+    omitted = placed.where(F.isnull("sector_name")).select("occ_code", "weight")
+    omitted = run.export("reports/unmapped_occupations", omitted)
+    n_omitted, omitted_jobs = omitted.agg(F.count("*"), F.zeroifnull(F.sum("weight"))).first()
+    run.report("exposure_from_mapping", n_omitted=n_omitted, omitted_jobs=omitted_jobs)
+    n_codes = F.count("*").alias("n_codes")
+    measured = weighted_rollup(placed, "sector_name", MEASURES, "weight", n_codes)
+    return run.export("exposure_index", with_exposure_index(measured))
+
+
 def exposure_loadings(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Show what the exposure index is made of.
 
@@ -157,3 +192,14 @@ def measure_histograms(spark: SparkSession, data_dir: str, **options) -> DataFra
     Empty bins appear with a count of 0, and only the last bin includes its upper edge.
     """
     return bin_measures(checkpoint(load_sectors(Run(spark, data_dir, **options))))
+
+
+def _read_mapping(run: Run, path: str | None) -> DataFrame:
+    """The `occ_code` and `sector_name` of each entry."""
+    if path is None:
+        entries = run.read("sector_rules").where("is_exact").select("code_pattern", "sector_name")
+    else:
+        is_own = "sector_name" in run.spark.read.csv(run.files.require(path), header=True).columns
+        schema = "occ_code string, sector_name string" if is_own else MAPPING_SCHEMA
+        entries = run.read_text("mapping", path, schema, ",", multiline=True)
+    return entries.toDF("occ_code", "sector_name")

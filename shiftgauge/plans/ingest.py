@@ -4,12 +4,19 @@ Each job reads the files of its kind from the `source_files` table, or those in
 given. A file that cannot be read is listed with the reason, and the job goes on.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shiftgauge.functions.parsing import first_fault, iso_date, plain_decimal
+from shiftgauge.operators.joins import stack
+from shiftgauge.operators.taxonomy import weighted_rollup
+from shiftgauge.plans.feeds import sector_months
+from shiftgauge.plans.occupations import assign_sectors, measure_occupations
 from shiftgauge.run import Run
 from shiftgauge.session import checkpoint
+from shiftgauge.settings import ANCHOR_MEASURE
 from shiftgauge.sources import publishers
 from shiftgauge.sources.deliveries import (
     Layout,
@@ -22,6 +29,13 @@ from shiftgauge.sources.deliveries import (
 )
 from shiftgauge.sources.versioned import VersionedTable
 
+_PANEL_LAYOUTS = {
+    "postings": publishers.SECTOR_FEED,
+    "scores": publishers.REGIONAL_SCORES,
+    "crosswalk": publishers.CROSSWALK,
+    "employment": publishers.EMPLOYMENT,
+}
+
 
 def ingest_employment_workbooks(
     spark: SparkSession, data_dir: str, folder: str | None = None, **options
@@ -96,13 +110,7 @@ def ingest_posting_files(
     load = f"load={ledger.version}"
     files = _delivered(run, "postings", folder).join(ledger.read(), "file_name", "left_anti")
     records = _records(run, files, publishers.SECTOR_FEED, f"rejected_files/postings/{load}")
-    verdict = first_fault(
-        malformed=F.isnotnull("malformed"),
-        no_sector=F.isnull("sector_name"),
-        bad_date=F.isnull("day"),
-        no_value=F.isnull("number"),
-    )
-    checked = _typed(records, "date_string").withColumn("verdict", verdict)
+    checked = _checked_postings(records)
     columns = ["file_name", "record_no", "sector_name", "day AS report_date", "number AS value"]
     accepted = checked.where("verdict = 'ok'").selectExpr(*columns)
     run.concurrently(
@@ -118,6 +126,74 @@ def ingest_posting_files(
     )
 
 
+def panel_from_downloads(
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    area_id: int = publishers.DEFAULT_AREA,
+    **options,
+) -> DataFrame:
+    """Go from a mixed collection of workbooks and posting files to the monthly panel, in one run.
+
+    One row per sector and month with a posting, with the sector's `ability` and `weight` where the
+    workbooks give them. A `folder` holds files of all kinds, each known by its header. The imported
+    inputs are stored under `tables/` for the other jobs, the postings as those of `area_id`.
+    """
+    run = Run(spark, data_dir, **options)
+
+    def decode(kind: str) -> DataFrame:
+        return checkpoint(decode_files(_delivered(run, kind, folder), _PANEL_LAYOUTS[kind]))
+
+    kinds = list(_PANEL_LAYOUTS)
+    decoded = dict(zip(kinds, run.concurrently(*(partial(decode, kind) for kind in kinds))))
+    refusals = stack({kind: rejected_files(rows) for kind, rows in decoded.items()}, "kind")
+    # A file in a folder is tried as every kind, and is rejected only if it is none of them.
+    tries = len(kinds) if folder else 1
+    is_rejected = F.count("*").over(Window.partitionBy("file_name")) == tries
+    rejected = refusals.withColumn("rejected", is_rejected).where("rejected").drop("rejected")
+    records = {kind: accepted_records(rows, rejected_files(rows)) for kind, rows in decoded.items()}
+
+    checked = _checked_postings(records["postings"])
+    arrival = {
+        "value": F.col("number"), "area_id": F.lit(area_id), "received_at": F.localtimestamp()
+    }
+    employment = _sheet_rows(records["employment"], publishers.EMPLOYMENT, "tot_emp")
+    jobs = F.when(F.col("tot_emp") >= 0, F.col("tot_emp"))
+    scores = _sheet_rows(records["scores"], publishers.REGIONAL_SCORES, "score")
+    inputs = {
+        "sector_postings": checked.where("verdict = 'ok'").withColumns(arrival),
+        "occupation_scores": scores.withColumn("measure", F.lit(ANCHOR_MEASURE)),
+        "code_crosswalk": _sheet_rows(records["crosswalk"], publishers.CROSSWALK),
+        "sector_rules": run.read("sector_rules"),
+        "occupation_employment": employment.withColumn("tot_emp", jobs.try_cast("decimal(38, 0)")),
+    }
+    postings, scores, crosswalk, rules, *_ = run.concurrently(
+        *(partial(_store_input, run, table, rows) for table, rows in inputs.items()),
+        lambda: run.store("rejected_files/downloads", rejected),
+        lambda: run.store("quarantine/downloads", checked.where("verdict != 'ok'")),
+    )
+
+    occupations = assign_sectors(employment, rules, run.settings, jobs)
+    scored = occupations.join(measure_occupations(scores, crosswalk), "occ_code")
+    sectors = weighted_rollup(scored, "sector_name", [ANCHOR_MEASURE], "weight")
+    panel = sector_months(postings).join(sectors, "sector_name", "left")
+    return run.store("downloads_panel", panel)
+
+
+def _store_input(run: Run, table: str, rows: DataFrame) -> DataFrame:
+    return run.store(f"tables/{table}.parquet", publishers.conform(rows, table))
+
+
+def _checked_postings(records: DataFrame) -> DataFrame:
+    verdict = first_fault(
+        malformed=F.isnotnull("malformed"),
+        no_sector=F.isnull("sector_name"),
+        bad_date=F.isnull("day"),
+        no_value=F.isnull("number"),
+    )
+    return _typed(records, "date_string").withColumn("verdict", verdict)
+
+
 def _delivered(run: Run, kind: str, folder: str | None) -> DataFrame:
     if folder:
         return read_folder(run.spark, run.files.require(folder))
@@ -140,7 +216,10 @@ def _ingest_workbooks(
     run: Run, kind: str, folder: str | None, layout: SheetLayout, *numbers: str
 ) -> DataFrame:
     records = _records(run, _delivered(run, kind, folder), layout, f"rejected_files/{kind}")
+    return run.store(f"ingested/{kind}", _sheet_rows(records, layout, *numbers))
+
+
+def _sheet_rows(records: DataFrame, layout: SheetLayout, *numbers: str) -> DataFrame:
     filled = records.dropna("all", subset=list(layout.columns))
     typed = filled.withColumns({name: cell_number(name) for name in numbers})
-    rows = typed.select("file_name", F.col("position").alias("sheet_row"), *layout.columns)
-    return run.store(f"ingested/{kind}", rows)
+    return typed.select("file_name", F.col("position").alias("sheet_row"), *layout.columns)

@@ -2,7 +2,7 @@
 
 from itertools import combinations_with_replacement
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftgauge.functions.aggregates import mean, weighted_mean
@@ -29,19 +29,24 @@ SUBDIVIDED_MEASURE = "rating"
 ALL_INDUSTRIES = "000000"
 
 
-def detailed_employment(employment: DataFrame) -> DataFrame:
-    """The all-industry rows of single occupations, with their jobs as `weight` if readable."""
+def detailed_employment(employment: DataFrame, jobs: Column | None = None) -> DataFrame:
+    """The all-industry rows of single occupations, with their jobs as `weight` if readable.
+
+    `jobs` gives that figure for a table in which it is not text.
+    """
     wanted = (F.col("o_group") == "detailed") & (F.col("naics") == ALL_INDUSTRIES)
-    weight = whole_number(F.col("tot_emp")).alias("weight")
+    weight = (whole_number(F.col("tot_emp")) if jobs is None else jobs).alias("weight")
     return employment.where(wanted & F.isnotnull("occ_code")).select(
         "occ_code", "occ_title", weight
     )
 
 
-def assign_sectors(employment: DataFrame, rules: DataFrame, settings: Settings) -> DataFrame:
+def assign_sectors(
+    employment: DataFrame, rules: DataFrame, settings: Settings, jobs: Column | None = None
+) -> DataFrame:
     """Each occupation with its title, total `weight`, sector and the rule that placed it."""
     occupations = (
-        detailed_employment(employment)
+        detailed_employment(employment, jobs)
         .groupBy("occ_code")
         .agg(F.min("occ_title").alias("occ_title"), F.sum("weight").alias("weight"))
     )

@@ -16,13 +16,13 @@ from shiftgauge.operators.regression import (
 from shiftgauge.operators.robust import fit_huber_lines
 from shiftgauge.operators.series import PAIR, pair_months
 from shiftgauge.operators.sliding import lagged_lines, rolling_lines
-from shiftgauge.plans.series import SERIES_TABLES, aligned_series, monthly_series
+from shiftgauge.plans.series import SERIES_TABLES, monthly_series, store_aligned
 from shiftgauge.run import Run
 from shiftgauge.session import checkpoint
 from shiftgauge.settings import Settings
+from shiftgauge.sources.tables import SCHEMAS
 
 PARAMETERS = "pair_parameters.json"
-PARAMETER_SCHEMA = "x_id string, y_id string, n_months bigint, intercept double, coefficient double"
 
 # Robust, rolling and lagged fits need at least this many months.
 MIN_MONTHS = 24
@@ -95,15 +95,20 @@ def compare_trends(series: DataFrame, parameters: DataFrame) -> DataFrame:
     )
 
 
+def write_parameters(fits: DataFrame, path: str) -> None:
+    """Overwrite a JSON folder with pair fits; a missing line is written out as null."""
+    fits.write.json(path, mode="overwrite", ignoreNullFields=False)
+
+
 def save_parameters(run: Run, series: DataFrame, catalog: DataFrame) -> DataFrame:
     """Fit every pair, overwrite the JSON parameters and return them as read back."""
-    fit_pairs(series, catalog, run.settings).write.json(run.path(PARAMETERS), mode="overwrite")
+    write_parameters(fit_pairs(series, catalog, run.settings), run.path(PARAMETERS))
     return read_parameters(run)
 
 
 def read_parameters(run: Run) -> DataFrame:
     """The pair fits that are saved in the run's output folder."""
-    return run.spark.read.json(run.path(PARAMETERS), PARAMETER_SCHEMA, mode="FAILFAST")
+    return run.spark.read.json(run.path(PARAMETERS), SCHEMAS["pre_cutoff_fit"], mode="FAILFAST")
 
 
 def pre_cutoff_fit(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -113,10 +118,8 @@ def pre_cutoff_fit(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     that both have. The line is null if x never varies there.
     """
     run = Run(spark, data_dir, **options)
-    catalog, *feeds = run.read_all(*SERIES_TABLES)
-    return save_parameters(
-        run, run.store("aligned_series", aligned_series(catalog, *feeds)), catalog
-    )
+    series = run.stored_or("merge_series", lambda: store_aligned(run))
+    return save_parameters(run, series, run.read("series_catalog"))
 
 
 def pair_fit_inference(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -144,12 +147,14 @@ def trend_comparison(spark: SparkSession, data_dir: str, **options) -> DataFrame
 
     One row per pair and common month. The fit saw only the months before the cutoff, so a later gap
     between `y_on_x_scale` and `x_value` shows the relation breaking down. Flat lines are left out.
+    It reads `merge_series` and `pre_cutoff_fit` where `locations` names them.
     """
     run = Run(spark, data_dir, **options)
-    series, catalog = load_series(run)
-    return run.store(
-        "trend_comparison", compare_trends(series, save_parameters(run, series, catalog))
+    series = _series(run)
+    parameters = run.stored_or(
+        "pre_cutoff_fit", lambda: save_parameters(run, series, run.read("series_catalog"))
     )
+    return run.store("trend_comparison", compare_trends(series, parameters))
 
 
 def trend_divergence(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -226,6 +231,10 @@ def robust_pair_fit(spark: SparkSession, data_dir: str, **options) -> DataFrame:
 
 
 def load_series(run: Run) -> tuple[DataFrame, DataFrame]:
-    """The loaded monthly series, and the catalog."""
-    catalog, *feeds = run.read_all(*SERIES_TABLES)
-    return monthly_series(catalog, *feeds), catalog
+    """The stored or freshly loaded monthly series, and the catalog."""
+    series, catalog = run.concurrently(lambda: _series(run), lambda: run.read("series_catalog"))
+    return series, catalog
+
+
+def _series(run: Run) -> DataFrame:
+    return run.stored_or("merge_series", lambda: monthly_series(*run.read_all(*SERIES_TABLES)))

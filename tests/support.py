@@ -82,7 +82,8 @@ def stop_at_call(owner, method, number=1):
 def run_ahead(request, spark, data_dir):
     """Start the jobs that a module's selected tests name, a few at a time; give their futures."""
     tests = [item for item in request.session.items if item.module is request.module]
-    names = dict.fromkeys(test.callspec.params["name"] for test in tests)
+    cases = [test.callspec.params for test in tests if hasattr(test, "callspec")]
+    names = dict.fromkeys(case["name"] for case in cases)
 
     def run(name):
         return JOBS[name](spark, data_dir).toArrow()

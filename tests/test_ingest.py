@@ -9,10 +9,10 @@ import pandas as pd
 import pytest
 
 from shiftgauge.errors import SchemaError
-from shiftgauge.plans import exposure, ingest, pairs
+from shiftgauge.plans import exposure, incremental, ingest, pairs
 from shiftgauge.sources import publishers
 from shiftgauge.sources.versioned import VersionedTable
-from tests.support import stop_at_call, tuples
+from tests.support import assert_same_rows, stop_at_call, tuples, write_tables
 from tests.workbooks import scrape, sheet, workbook
 
 POSTING_HEADER = b"dateString,sectorName,value\n"
@@ -226,3 +226,50 @@ def test_a_damaged_download_stops_the_import_before_it_writes(spark, tmp_path):
     with pytest.raises(SchemaError, match="bad.xlsx"):
         publishers.import_downloads(spark, downloads, str(tmp_path / "tables"))
     assert not (tmp_path / "tables").exists()
+
+
+def test_imported_feeds_have_an_area_and_keep_malformed_records_apart(spark, tmp_path):
+    feed = POSTING_HEADER + b"2024-01-01,A,1\n2024-01-02,A,1,234.5\n"
+    downloads, tables = write_files(
+        tmp_path / "in", {"sector_postings/a.csv": feed}
+    ), tmp_path / "out"
+    publishers.import_downloads(spark, downloads, str(tables), area_id=7)
+    current = tuples(incremental.postings_upsert(spark, tables))
+    assert [row[:4] for row in current] == [("A", 7, date(2024, 1, 1), 1)]
+    assert len(pd.read_parquet(tables / "sector_postings.parquet")) == 1
+    quarantined = tuples(spark.read.parquet(f"{tables}/quarantine/sector_postings"))
+    assert quarantined == [("a.csv", 2, ["2024-01-02", "A", "1", "234.5"])]
+
+
+def test_a_mixed_folder_becomes_the_panel_and_input_tables(spark, tmp_path):
+    files = {
+        "links.xlsx": DOWNLOADS["code_crosswalk/links.xlsx"],
+        "jobs.xlsx": DOWNLOADS["occupation_employment/jobs.xlsx"],
+        "scores.xlsx": workbook(
+            {"Appendix A": sheet({1: ["SOC Code", "Score"], 2: ["11-0001", 1.5]})}
+        ),
+        "ads.csv": POSTING_HEADER
+        + b"2024-01-01,Leading,1\n2024-01-09,Leading,3\n2024-02-01,B,4\nx\n",
+        "damaged.xlsx": b"?",
+    }
+    rules = write_tables(tmp_path / "rules", sector_rules=[("11", False, "Leading")])
+    folder = write_files(tmp_path / "in", files)
+    assert tuples(ingest.panel_from_downloads(spark, rules, folder, out_dir=tmp_path)) == [
+        ("B", date(2024, 2, 1), 1, 4, None, None),
+        ("Leading", date(2024, 1, 1), 2, 2, 1.5, 1200),
+    ]
+    assert set(pd.read_parquet(tmp_path / "rejected_files/downloads").file_name) == {"damaged.xlsx"}
+    assert list(pd.read_parquet(tmp_path / "quarantine/downloads").verdict) == ["malformed"]
+    sectors = exposure.sector_measures(spark, tmp_path / "tables")
+    assert tuples(sectors.select("sector_name", "ability", "weight")) == [("Leading", 1.5, 1200)]
+    assert incremental.postings_upsert(spark, tmp_path / "tables").count() == 3
+
+
+def test_the_panel_of_the_sample_files_follows_from_the_single_jobs(spark, data_dir, tmp_path):
+    panel = ingest.panel_from_downloads(spark, data_dir, out_dir=tmp_path)
+    records = ingest.ingest_posting_files(spark, data_dir).where("verdict = 'ok'").toPandas()
+    records["month_start"] = [day.replace(day=1) for day in records.report_date]
+    months = records.groupby(["sector_name", "month_start"], as_index=False).value
+    sectors = exposure.sector_measures(spark, tmp_path / "tables").toPandas()
+    expected = months.agg(n_rows="size", mean_value="mean").merge(sectors, "left", "sector_name")
+    assert_same_rows(panel, expected[panel.columns])

@@ -4,14 +4,23 @@ import re
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.classic.dataframe import DataFrame
 
 from shiftgauge.catalog import JOBS
 from shiftgauge.plans.changes import sector_changes
 from shiftgauge.run import Run
 from shiftgauge.session import checkpoint, shared_dir
+from tests.support import run_ahead
 
-UNSCALABLE = r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|Sort .*\n.*SinglePartition"
+UNSCALABLE = "|".join(
+    [
+        "CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython",
+        r"Sort .*\n.*SinglePartition",
+        # Only rows that were local to begin with may be merged into one partition.
+        r"Coalesce 1\n(?!.*LocalTableScan)",
+    ]
+)
 
 
 def physical_plan(df):
@@ -27,31 +36,37 @@ def test_date_ranges_and_columns_reach_the_scan_and_dates_are_parsed_once(spark,
     assert (plan.count("RLIKE"), plan.count("hashpartitioning")) == (1, 1)
 
 
-@pytest.mark.parametrize(
-    "name",
-    [
-        "event_design_matrix",
-        "exposure_quintile_change",
-        "matched_sector_change",
-        "placebo_twfe",
-        "sector_code_counts",
-        "similar_series_search",
-        "standardize_postings",
-    ],
-)
-def test_no_step_gathers_a_table_in_one_task_or_joins_all_pairs(
-    spark, small_dir, monkeypatch, name
-):
-    plans = []
-
-    def recording(action):
-        return lambda df: plans.append(physical_plan(df)) or action(df)
-
-    for action in ("checkpoint", "collect", "toArrow"):
-        monkeypatch.setattr(DataFrame, action, recording(getattr(DataFrame, action)))
-    JOBS[name](spark, small_dir).collect()
-    assert len(plans) > 1
-    assert [plan for plan in plans if re.search(UNSCALABLE, plan)] == []
+@pytest.fixture(scope="module")
+def inspected(request, spark, small_dir):
+    """The jobs' results, with the plan of every step that they run checked on the way."""
+
+    def checking(action, frame_of):
+        def run(owner, *arguments, **keywords):
+            plan = physical_plan(frame_of(owner))
+            assert not re.search(UNSCALABLE, plan), plan
+            return action(owner, *arguments, **keywords)
+
+        return run
+
+    with pytest.MonkeyPatch.context() as patch:
+        for name in ("checkpoint", "collect", "count", "toArrow"):
+            patch.setattr(DataFrame, name, checking(getattr(DataFrame, name), lambda df: df))
+        for name in ("csv", "json", "parquet", "text"):
+            action = getattr(DataFrameWriter, name)
+            patch.setattr(DataFrameWriter, name, checking(action, lambda writer: writer._df))
+        with run_ahead(request, spark, small_dir) as futures:
+            yield futures
+
+
+@pytest.mark.parametrize("name", [name for name in JOBS if not name.startswith("stream_")])
+def test_no_step_gathers_a_table_in_one_task_or_joins_all_pairs(inspected, name):
+    inspected[name].result()
+
+
+def test_the_pattern_catches_a_table_in_one_task(spark):
+    rows = spark.range(9)
+    for gathered in (rows.coalesce(1), rows.selectExpr("rank() OVER (ORDER BY -id)")):
+        assert re.search(UNSCALABLE, physical_plan(gathered))
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark, small_dir):
