@@ -23,7 +23,7 @@ def document_key() -> Column:
 
 def packed(docs: DataFrame, **columns: Column) -> DataFrame:
     """The given columns beside a struct `row` of the caller's, so that no names can clash."""
-    return docs.select(F.struct("*").alias("row"), *_named(columns))
+    return docs.select(F.struct("*"), *columns.values()).toDF("row", *columns)
 
 
 def unpacked(rows: DataFrame, *names: str, **columns: Column) -> DataFrame:
@@ -31,7 +31,7 @@ def unpacked(rows: DataFrame, *names: str, **columns: Column) -> DataFrame:
     taken = {*names, *columns}
     fields = [name for name in rows.schema["row"].dataType.names if name.lower() not in taken]
     own = (F.col("row")[name].alias(name) for name in fields)
-    return rows.select(*own, *names, *_named(columns))
+    return rows.withColumns(columns).select(*own, *names, *columns)
 
 
 def without_documents(docs: DataFrame, keys: DataFrame) -> DataFrame:
@@ -50,7 +50,3 @@ def one_row_per_group(docs: DataFrame, groups: DataFrame) -> DataFrame:
     rows = packed(docs, key=document_key())
     keepers = rows.join(members.where("stays"), "key", "left_semi").dropDuplicates(["key"])
     return unpacked(rows.join(members, "key", "left_anti").unionByName(keepers))
-
-
-def _named(columns: dict[str, Column]) -> list[Column]:
-    return [column.alias(name) for name, column in columns.items()]
