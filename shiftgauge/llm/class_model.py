@@ -1,8 +1,8 @@
 """Scoring texts with a class-based bigram model (Brown and others, 1992).
 
 P(word | previous word) = P(class | previous class) * P(word | class). Exchange clustering chooses
-the classes. Words too rare to be placed by their contexts share one class, and the end of a text has
-its own. Every count covers the whole training corpus, and every word keeps its exact count.
+the classes. Words too rare to be placed by their contexts share one class, and the end of a text
+has its own. Every count covers the whole training corpus, and every word keeps its exact count.
 
 The commonest words are looked up inside the tasks. Only the occurrences of the others are shuffled
 to meet the vocabulary, so the frequent words that would skew that join never take part in it.
@@ -77,7 +77,8 @@ def fit_class_model(
     vocabulary = checkpoint(summed(texts, _word_counts, "word string"))
     magnitude = F.length(F.bin("count")).alias("bits")
     spectrum = sorted(vocabulary.groupBy(magnitude).agg(F.count("*"), F.sum("count")).collect())
-    words, types, ends = sum(row[2] for row in spectrum), sum(row[1] for row in spectrum), docs.count()
+    types, words = sum(row[1] for row in spectrum), sum(row[2] for row in spectrum)
+    ends = docs.count()
 
     clustered_from = max(min_count, min_share * words)
     listed_from, remaining = 1, types
@@ -103,12 +104,13 @@ def fit_class_model(
 def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     """One row per row of `docs`: `doc_id`, `n_tokens`, `n_known`, scores and `perplexity`.
 
-    Tokens are the words between ASCII white space, with A to Z in lower case, and one end; a null or
-    empty text is its end alone. `score` is the text's log10 probability under the model, and
+    Tokens are the words between ASCII white space, with A to Z in lower case, and one end; a null
+    or empty text is its end alone. `score` is the text's log10 probability under the model, and
     `base_score` that under add-one unigram counts, to compare with. Known tokens occur in training.
     """
     texts = docs.select("doc_id", text_or_empty().alias("text"))
-    partial = checkpoint(_score_listed(texts, model).withColumn("row", F.monotonically_increasing_id()))
+    partial = _score_listed(texts, model)
+    partial = checkpoint(partial.withColumn("row", F.monotonically_increasing_id()))
     found = (
         partial.select("row", F.explode("unlisted").alias("word"))
         .join(model.vocabulary, "word")

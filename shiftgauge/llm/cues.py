@@ -92,7 +92,8 @@ class _TextCounts:
         self.keys = distinct(features)
         places = np.searchsorted(self.keys, features)
         self.texts = np.bincount(places, np.append(self.texts, np.ones(len(pairs))))
-        self.positives = np.bincount(places, np.append(self.positives, positive[pairs & _TEXT_BITS]))
+        in_positive = positive[pairs & _TEXT_BITS]
+        self.positives = np.bincount(places, np.append(self.positives, in_positive))
 
     def cues(self, common: int) -> Cues:
         hits, misses = self.positives, self.texts - self.positives

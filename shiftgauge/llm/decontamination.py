@@ -2,7 +2,8 @@
 
 The items are cut into segments and put in an inverted index. Every overlapping passage of every
 document is a query, and block-max WAND retrieves all segments that score above a threshold. Each
-retrieved item is then verified: its question and its answer must occur around the passage, in order.
+retrieved item is then verified: its question and its answer must occur around the passage, in
+order.
 
 The documents are never shuffled. The index goes to them, in shards of a bounded size, with term
 statistics that are counted over the whole benchmark.
@@ -50,7 +51,8 @@ class LeakRule:
         min_bm25: Least BM25 score of a retrieved segment, as a share of its score against itself.
         gram_words: A word overlaps if it lies in a run of so many words that both texts have.
         min_overlap: An item leaks if this share of its question and of its answer overlaps ...
-        min_question_overlap: ... or this share of its question, whatever the answer.
+        min_question_overlap: ... or this share of its question, whatever the answer ...
+        min_run: ... or so many of its words in a row.
         question_share: An item without an answer is a text to complete; this share is its question.
         shard_words: Words of items in one shard of the index. Results do not depend on it.
     """
@@ -60,6 +62,7 @@ class LeakRule:
     gram_words: int = 4
     min_overlap: float = 0.5
     min_question_overlap: float = 0.8
+    min_run: int = 13
     question_share: float = 0.75
     shard_words: int = 1 << 20
 
@@ -87,7 +90,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     )
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()
+) -> DataFrame:
     """The rows that `find_leaks` finds clean, unchanged."""
     return without_documents(docs, _matches(docs, benchmark, rule).select("key").distinct())
 
@@ -130,9 +135,12 @@ def _tokenise_items(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
         for chunk in chunked(batches):
             words, answers = plain_words(chunk["text"]), plain_words(chunk["answer"]).counts
             split = np.ceil(words.counts * rule.question_share).astype(np.int64)
-            question = np.where((0 < answers) & (answers < words.counts), words.counts - answers, split)
+            has_both = (0 < answers) & (answers < words.counts)
+            question = np.where(has_both, words.counts - answers, split)
             hashes = pa.ListArray.from_arrays(words.bounds, words.hashes().view(np.int64))
-            yield pa.record_batch({"item_id": chunk["item_id"], "words": hashes, "question": question})
+            yield pa.record_batch(
+                {"item_id": chunk["item_id"], "words": hashes, "question": question}
+            )
 
     own = StructType.fromDDL("words array<long>, question long")
     tokenised = items.mapInArrow(tokenise, StructType([items.schema["item_id"], *own]))
@@ -160,7 +168,8 @@ class _ItemIndex:
         owners = np.repeat(np.arange(len(sizes)), sizes)
         offsets = np.arange(len(owners)) - self.bounds[owners]
         segments = bounds_of(pieces)[owners] + offsets * pieces[owners] // sizes[owners]
-        postings, repeats = np.unique(segments << 32 | find(self.terms, self.words), return_counts=True)
+        occurrences = segments << 32 | find(self.terms, self.words)
+        postings, repeats = np.unique(occurrences, return_counts=True)
         entries, terms = postings >> 32, postings & 0xFFFFFFFF
         damping = _K1 * (1 - _B + _B * np.bincount(segments)[entries] / mean_length)
         impacts = rarity[terms] * repeats * (_K1 + 1) / (repeats + damping)
@@ -169,7 +178,9 @@ class _ItemIndex:
         # Segments with similar own scores have similar impacts, which keeps block maxima tight.
         order = np.argsort(own_scores)
         self.segment_items = np.repeat(np.arange(len(sizes)), pieces)[order]
-        self.index = BlockMaxIndex.build(terms, np.argsort(order)[entries], impacts / own_scores[entries])
+        self.index = BlockMaxIndex.build(
+            terms, np.argsort(order)[entries], impacts / own_scores[entries]
+        )
 
     def leaks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The verified leaks in batches of document keys and texts."""
@@ -196,7 +207,11 @@ class _ItemIndex:
                 covered = _covered(own, hashes[first:last], rule.gram_words)
                 split = min(self.questions[item], len(own) - 1)
                 question, answer = covered[: max(split, 1)].mean(), covered[split:].mean()
-                if min(question, answer) >= rule.min_overlap or question >= rule.min_question_overlap:
+                if (
+                    min(question, answer) >= rule.min_overlap
+                    or question >= rule.min_question_overlap
+                    or bytes([True] * rule.min_run) in covered.tobytes()
+                ):
                     yield row, item, min(score, 1.0), question, answer
 
 

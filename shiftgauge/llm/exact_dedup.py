@@ -138,7 +138,7 @@ def _compare_neighbours(rows: DataFrame, within: str) -> DataFrame:
 
 def _summarise_runs(rows: DataFrame, within: str) -> DataFrame:
     """Number the runs of equal texts, and give each row its run's `keeper` and `group_size`."""
-    so_far = Window.partitionBy(within).orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
+    so_far, run = Window.partitionBy(within).orderBy("position"), Window.partitionBy(within, "run")
     keeper = F.last(F.when(F.col("first"), F.col("key")), ignorenulls=True).over(so_far)
     numbered = rows.withColumns({"run": F.count_if("first").over(so_far), "keeper": keeper})
-    return numbered.withColumn("group_size", F.sum("copies").over(Window.partitionBy(within, "run")))
+    return numbered.withColumn("group_size", F.sum("copies").over(run))

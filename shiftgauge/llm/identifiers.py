@@ -39,7 +39,7 @@ def _phone(match: str) -> str | None:
     return digits if 9 <= len(digits) <= 15 else None
 
 
-# For each kind: how a match begins, how it goes on, and its standard form, or None if it is invalid.
+# For each kind: how a match begins, how it goes on, and its standard form; None if invalid.
 _KINDS: dict[str, tuple[str, str, Callable[[str], str | None]]] = {
     "email": (r"[A-Za-z0-9._%+-]+", r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", str.lower),
     "ip": (r"[0-9]+", r"(?:\.[0-9]+){3}", _address),

@@ -18,7 +18,6 @@ from shiftgauge.llm.recurrent import sigmoid
 from shiftgauge.llm.rows import packed, text_or_empty, unpacked
 from shiftgauge.llm.sampling import Sample, labelled_sample, text_identity
 from shiftgauge.llm.words import (
-    bounds_of,
     character_grams,
     chunks,
     distinct,
@@ -44,7 +43,7 @@ _EXHAUSTIVE_LANGUAGES = 6
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Codewords of -1 and 1, the `trust` in each of their bits, and a megabyte of weights per bit."""
+    """Codewords of -1 and 1, the `trust` in each bit, and a megabyte of weights per bit."""
 
     languages: list[str]
     codewords: np.ndarray
@@ -148,8 +147,8 @@ def _fit(sample: Sample, random: np.random.Generator) -> LanguageModel:
     squares = np.ones_like(weights)
     steps = max(len(classes) // _BATCH_PHRASES, _MIN_STEPS)
     chances = 1 / totals[classes] / np.count_nonzero(totals)
-    batches = random.choice(len(classes), (steps, _BATCH_PHRASES), p=chances) if totals.any() else ()
-    for batch in batches:
+    shape = steps, _BATCH_PHRASES
+    for batch in random.choice(len(classes), shape, p=chances) if totals.any() else ():
         ids = words.ids[ranges(bounds[batch], lengths[batch])]
         sizes = spans[ids + 1] - spans[ids]
         used, places = np.unique(buckets[ranges(spans[ids], sizes)], return_inverse=True)

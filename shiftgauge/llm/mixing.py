@@ -97,7 +97,8 @@ def _words_per_weight(sources: DataFrame, ceiling: Column, volume: float) -> flo
     while True:
         full = ceiling <= F.col("weight") * level
         unplaced = F.sum("source_size") * float(volume) - F.sum(F.when(full, ceiling).otherwise(0))
-        raised = sources.agg(F.try_divide(unplaced, F.sum(F.when(~full, F.col("weight"))))).first()[0]
+        open_weight = F.sum(F.when(~full, F.col("weight")))
+        (raised,) = sources.agg(F.try_divide(unplaced, open_weight)).first()
         if raised is None or raised <= level:
             return level
         level = raised

@@ -5,6 +5,8 @@ The folder holds `documents` (doc_id, text, lang, source), `labels` (doc_id, tox
 documents out and mark it `held_out`, so that their quality can be read off the result.
 """
 
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,8 @@ from shiftgauge.llm.toxicity import ToxicityModel, fit_toxicity, with_toxicity
 TOXIC_FROM = 0.3
 SHARDS = 8
 
+EXACT_DUPLICATE_GROUPS_SQL = (files(__package__) / "sql/exact_duplicate_groups.sql").read_text()
+
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One of the folder's tables."""
@@ -56,12 +60,12 @@ def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard and slot, with the size and checksum of the text that lies there.
 
     The `law` is that shards have equal numbers of rows. Adding a shard moves rows between all of
-    them, so no `grown_shard` can be promised.
+    them, so no `grown_shard` can be promised. A null text has no bytes, and so the checksum 0.
     """
     return assign_shards(read(spark, data_dir, "documents"), SHARDS).select(
         "doc_id",
         (F.zeroifnull(F.octet_length("text")).cast("long") + 1).alias("size"),
-        F.crc32("text").alias("text_crc32"),
+        F.zeroifnull(F.crc32("text")).alias("text_crc32"),
         F.lit("rows").alias("law"),
         "shard",
         "slot",

@@ -1,10 +1,11 @@
 """Information-theoretic sanitisation of personal data (after Sanchez and Batet, 2016).
 
-Direct identifiers are the protected entities. Masking them is not enough when a word nearby, such as
-a rare surname or street, occurs almost only with one of them. An entity e carries IC(e) = -log2 p(e)
-bits, and a term t reveals PMI(e; t) = log2(p(e, t) / (p(e) p(t))) of them, with all probabilities
-counted in documents of the whole corpus. A term discloses an entity when it leaves too few bits
-hidden. It is then generalised to its first letters if those disclose nothing, and removed otherwise.
+Direct identifiers are the protected entities. Masking them is not enough when a word nearby, such
+as a rare surname or street, occurs almost only with one of them. An entity e carries IC(e) = -log2
+p(e) bits, and a term t reveals PMI(e; t) = log2(p(e, t) / (p(e) p(t))) of them, with all
+probabilities counted in documents of the whole corpus. A term discloses an entity when it leaves
+too few bits hidden. It is then generalised to its first letters if those disclose nothing, and
+removed otherwise.
 """
 
 from collections.abc import Iterator
@@ -206,7 +207,9 @@ def _term_hits(texts: DataFrame, terms: DataFrame) -> DataFrame:
             passing = _passes(wanted, words.vocabulary)[words.ids]
             pairs = distinct(words.ids[passing] * CHUNK_ROWS + words.owners()[passing])
             ids, rows = np.divmod(pairs, CHUNK_ROWS)
-            yield pa.record_batch({"key": chunk["key"].take(rows), "term": words.vocabulary.take(ids)})
+            yield pa.record_batch(
+                {"key": chunk["key"].take(rows), "term": words.vocabulary.take(ids)}
+            )
 
     schema = StructType([texts.schema["key"], *StructType.fromDDL("term string")])
     return texts.mapInArrow(likely_hits, schema).join(terms, "term").distinct()

@@ -2,7 +2,8 @@
 
 Every word is fed to the network as its own embedding beside the pooled embeddings of its character
 n-grams, which lets it recognise new forms of a known insult. Each text is read in overlapping
-windows, all of them, and scores as its worst one; an insult at the end of a long text counts in full.
+windows, all of them, and scores as its worst one; an insult at the end of a long text counts in
+full.
 
 Labels belong to texts and not to windows, so training alternates between finding each text's worst
 window and learning from those. It runs on a bounded sample. Scoring is one pass without a shuffle.

@@ -2,9 +2,9 @@
 
 Blocks are fixed ranges of entry numbers, so the blocks of all posting lists line up (Dimopoulos,
 Nepomnyachiy and Suel, 2013). A query skips every block in which its terms' maxima cannot reach the
-threshold. In each remaining block, its cursors advance by WAND pivoting (Broder and others, 2003) on
-those maxima. All queries take each step together, as array operations. No entry above the threshold
-is ever skipped.
+threshold. In each remaining block, its cursors advance by WAND pivoting (Broder and others, 2003)
+on those maxima. All queries take each step together, as array operations. No entry above the
+threshold is ever skipped.
 """
 
 from collections.abc import Iterator

@@ -1,9 +1,9 @@
 """Exchange clustering of words into the classes of a Brown bigram model.
 
 A word moves to the class that most raises the likelihood of the class bigrams (Martin, Liermann and
-Ney, 1998). As in Uszkoreit and Brants (2008), the words are dealt into blocks, and in each step every
-block exchanges some of its own words against its own copy of the class counts. The word bigrams stay
-with the executors; only classes and class counts travel.
+Ney, 1998). As in Uszkoreit and Brants (2008), the words are dealt into blocks, and in each step
+every block exchanges some of its own words against its own copy of the class counts. The word
+bigrams stay with the executors; only classes and class counts travel.
 """
 
 from collections.abc import Callable, Iterator
@@ -22,6 +22,8 @@ _BLOCK_CELLS = 1 << 21
 # One word in so many may move in a step. More at once would act on too stale a view of the others.
 _TURNS = 3
 
+_PACKED = {"word": np.int32, "other": np.int32, "side": np.int8, "count": np.int64}
+
 
 @dataclass(frozen=True)
 class Clustering:
@@ -46,7 +48,8 @@ def exchange_clustering(
     """
     blocks = checkpoint(_pack(bigrams, blocks=-(-words * words // _BLOCK_CELLS)))
     ids, size = np.arange(words), fixed + classes
-    best = current = _count(blocks, np.where(ids < fixed, ids, fixed + (ids - fixed) % classes), size)
+    dealt_in_turn = np.where(ids < fixed, ids, fixed + (ids - fixed) % classes)
+    best = current = _count(blocks, dealt_in_turn, size)
     idle = 0
     for step in range(sweeps * _TURNS):
         if step % _TURNS == 0:
@@ -68,30 +71,30 @@ def _pack(bigrams: DataFrame, blocks: int) -> DataFrame:
     )
 
     def pack(rows: pa.Table) -> pa.Table:
-        return pa.table({name: [rows[name].to_numpy().tobytes()] for name in sides_columns})
+        return pa.table({name: [rows[name].to_numpy().tobytes()] for name in _PACKED})
 
-    sides_columns = sides.columns
-    schema = ", ".join(f"{name} binary" for name in sides_columns)
-    return sides.withColumn("block", F.col("word") % blocks).groupBy("block").applyInArrow(pack, schema)
+    schema = ", ".join(f"{name} binary" for name in _PACKED)
+    dealt = sides.withColumn("block", F.col("word") % blocks)
+    return dealt.groupBy("block").applyInArrow(pack, schema)
 
 
-def _over_blocks(blocks: DataFrame, clustering_size: int, classes: np.ndarray, work: Callable):
+def _over_blocks(blocks: DataFrame, size: int, classes: np.ndarray, work: Callable) -> DataFrame:
     """Apply `work` to each block's words, their counts by side and class, and their self-bigrams.
 
     It returns arrays of integer keys and values, which become the rows of the result.
     """
-    kinds = {"word": np.int32, "other": np.int32, "side": np.int8, "count": np.int64}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(len(batch)):
                 word, other, side, count = (
-                    np.frombuffer(batch[name][row].as_buffer(), kind) for name, kind in kinds.items()
+                    np.frombuffer(batch[name][row].as_buffer(), kind)
+                    for name, kind in _PACKED.items()
                 )
                 present = np.bincount(word) > 0
                 own, local = np.flatnonzero(present), (np.cumsum(present) - 1)[word]
-                cells = (2 * local + side) * clustering_size + classes[other]
-                contexts = np.bincount(cells, count, 2 * len(own) * clustering_size)
+                cells = (2 * local + side) * size + classes[other]
+                contexts = np.bincount(cells, count, 2 * len(own) * size)
                 loops = np.bincount(local, count * ((word == other) & (side == 0)))
                 keys, values = work(own, contexts.reshape(len(own), 2, -1), loops)
                 yield pa.record_batch({"key": keys, "value": values.astype(np.int64)})
@@ -111,7 +114,9 @@ def _count(blocks: DataFrame, classes: np.ndarray, size: int) -> Clustering:
     return Clustering(classes, counts.reshape(size, size))
 
 
-def _exchange(blocks: DataFrame, current: Clustering, movable: np.ndarray, fixed: int) -> np.ndarray:
+def _exchange(
+    blocks: DataFrame, current: Clustering, movable: np.ndarray, fixed: int
+) -> np.ndarray:
     """The classes after every movable word has gone to the one that suits it best."""
 
     def moves(own: np.ndarray, contexts: np.ndarray, loops: np.ndarray) -> tuple:

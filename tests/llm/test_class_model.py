@@ -53,7 +53,9 @@ def test_scores_are_smoothed_transitions_times_emissions(spark, model):
     classes = classes_by_word(model)
     counts = Counter(token for text in TRAINING for token in [*spaced(text), END])
     steps = Counter(
-        (classes[a], classes[b]) for text in TRAINING for a, b in pairwise([END, *spaced(text), END])
+        (classes[a], classes[b])
+        for text in TRAINING
+        for a, b in pairwise([END, *spaced(text), END])
     )
     mass = Counter({1: 1})
     for token, count in counts.items():
@@ -93,6 +95,8 @@ def test_counts_and_held_out_fit_on_the_sample_corpus(spark, corpus_dir):
     for doc_id, own in tokens.items():
         base = sum(math.log10((counts[token] + 1) / (total + len(counts) + 1)) for token in own)
         known = sum(token in counts for token in own)
-        assert found[doc_id][1:6] == (is_held_out(doc_id, 7), len(own), known, total, pytest.approx(base))
+        assert found[doc_id][1:6] == (
+            is_held_out(doc_id, 7), len(own), known, total, pytest.approx(base)
+        )
     held = [row for row in found.values() if row.held_out]
     assert sum(row.score for row in held) > sum(row.base_score for row in held)

@@ -29,7 +29,8 @@ def test_wand_retrieves_all_entries_above_the_threshold(block_size, threshold):
 @pytest.mark.parametrize("shard_words", [400, 1 << 20])
 def test_questions_and_answers_are_verified(spark, shard_words):
     items = [(index, prose(f"q{index}", 30), prose(f"a{index}", 10)) for index in range(20)]
-    items += [(20, prose("essay", 300), "b"), (21, None, None), (22, "yes", None), items[1], (23, *items[1][1:])]
+    items += [(20, prose("essay", 300), "b"), (21, None, None), (22, "yes", None)]
+    items += [items[1], (23, *items[1][1:])]
     benchmark = frame(spark, items, "item_id long, question string, answer string")
     whole = [f"{question} {answer}" for _, question, answer in items]
     reworded = [word if at % 12 else "changed" for at, word in enumerate(whole[2].split(), 1)]
@@ -43,6 +44,7 @@ def test_questions_and_answers_are_verified(spark, shard_words):
         (f"yes {items[6][2]}", []),
         (None, []),
         ("", []),
+        (f"{prose(4, 50)} {' '.join(whole[7].split()[22:])}", [7]),
     ]
     docs, rule = documents(spark, [text for text, _ in cases]), LeakRule(shard_words=shard_words)
     found = by_id(find_leaks(docs, benchmark, rule))
@@ -64,5 +66,7 @@ def test_sample_corpus(spark, corpus_dir):
     found = by_id(queries.benchmark_leaks(spark, corpus_dir))
     for doc in table(corpus_dir, "documents"):
         text = plain(doc)
-        assert found[doc["doc_id"]].item_ids == sorted(i for i, item in items.items() if item in text)
+        assert found[doc["doc_id"]].item_ids == sorted(
+            i for i, item in items.items() if item in text
+        )
     assert any(row.contaminated for row in found.values())

@@ -1,7 +1,5 @@
 """The content sort against grouping in DuckDB."""
 
-from importlib.resources import files
-
 import duckdb
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
@@ -11,8 +9,6 @@ from shiftgauge.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from tests.llm.corpora import ODD_TEXTS, SCHEMA, documents, prose
 from tests.support import assert_same_rows, frame, tuples
 
-GROUPS_SQL = (files("shiftgauge.llm") / "sql" / "exact_duplicate_groups.sql").read_text()
-
 SKEWED = [
     "the same text" + " " * (index % 7) if index % 3 else f"{'a shared opening ' * 5}{index % 400}"
     for index in range(3000)
@@ -22,7 +18,7 @@ SKEWED = [
 def grouped(arrow_table):
     connection = duckdb.connect()
     connection.register("documents", arrow_table)
-    return connection.sql(GROUPS_SQL).to_arrow_table()
+    return connection.sql(queries.EXACT_DUPLICATE_GROUPS_SQL).to_arrow_table()
 
 
 def test_sample_corpus(spark, corpus_dir):
@@ -45,9 +41,11 @@ def test_a_large_group_spreads_over_ranges_and_is_joined_again(spark):
 
 def test_colliding_hashes_do_not_make_texts_equal(spark, monkeypatch):
     digits = exact_dedup._hash_digits
-    monkeypatch.setattr(
-        exact_dedup, "_hash_digits", lambda name: F.lit(b"0" * 16) if name == "content" else digits(name)
-    )
+
+    def colliding(column):
+        return F.lit(b"0" * 16) if column == "content" else digits(column)
+
+    monkeypatch.setattr(exact_dedup, "_hash_digits", colliding)
     docs = documents(spark, SKEWED)
     assert_same_rows(exact_duplicates(docs), grouped(docs.toArrow()))
 

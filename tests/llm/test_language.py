@@ -27,7 +27,9 @@ def model(spark):
         for lang, letters in ALPHABETS.items()
         for index in range(3 if lang == "hh" else 30)
     ]
-    return fit_languages(frame(spark, [*rows, (0, "unlabelled", None, None), (1, None, "zz", None)], SCHEMA))
+    return fit_languages(
+        frame(spark, [*rows, (0, "unlabelled", None, None), (1, None, "zz", None)], SCHEMA)
+    )
 
 
 def test_every_language_is_recognised_from_a_few_words(spark, model):

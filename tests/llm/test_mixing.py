@@ -24,7 +24,9 @@ def reshared(sizes, cycle, volume, repeats):
         rest = volume * sum(sizes.values()) - sum(full.values())
         others = {name: weight for name, weight in weights.items() if name not in full}
         targets = {name: rest * weight / sum(others.values()) for name, weight in others.items()}
-        over = {name: repeats * sizes[name] for name in others if targets[name] > repeats * sizes[name]}
+        over = {
+            name: repeats * sizes[name] for name in others if targets[name] > repeats * sizes[name]
+        }
         if not over:
             return full | targets
         full |= over
@@ -45,7 +47,9 @@ def test_copies_are_the_whole_rate_and_one_more_by_chance(spark):
     mixed = mix_sources(docs, rates)
     assert mixed.columns == docs.columns
     copies = Counter(row.doc_id for row in mixed.collect())
-    assert [{copies[i] for i in range(start, 6000, 3)} for start in range(3)] == [{2, 3}, {0, 1}, {0}]
+    assert [
+        {copies[i] for i in range(start, 6000, 3)} for start in range(3)
+    ] == [{2, 3}, {0, 1}, {0}]
     assert sum(copies[i] for i in range(0, 6000, 3)) == pytest.approx(4500, abs=80)
     assert sum(copies[i] for i in range(1, 6000, 3)) == pytest.approx(1500, abs=80)
     assert all(row.copies == copies[row.doc_id] for row in with_copies(docs, rates).collect())

@@ -26,7 +26,9 @@ def all_pairs_groups(texts):
         if shared and 100 * shared >= 75 * (len(a) + len(b) - shared):
             low, high = sorted((labels[i], labels[j]))
             labels = [low if label == high else label for label in labels]
-    return [(i, len(sets[i]), label, i == label, labels.count(label)) for i, label in enumerate(labels)]
+    return [
+        (i, len(sets[i]), label, i == label, labels.count(label)) for i, label in enumerate(labels)
+    ]
 
 
 def edited(text, seed, edits):
@@ -63,7 +65,9 @@ def test_a_large_group_of_near_copies_needs_no_tiles_of_blocks(spark, monkeypatc
 
     monkeypatch.setattr(near_dedup, "_block_tiles", counting)
     texts = [edited(prose("hot", 200), seed, 1) for seed in range(2000)]
-    assert tuples(near_duplicates(documents(spark, texts)).select("component_id").distinct()) == [(0,)]
+    assert tuples(
+        near_duplicates(documents(spark, texts)).select("component_id").distinct()
+    ) == [(0,)]
     assert sizes == [0]
 
 
@@ -81,7 +85,9 @@ def test_odd_sketches_estimate_high_similarities():
 
 def test_one_row_of_each_group_stays_with_repeated_and_null_ids(spark):
     text, other = prose(1, 100), prose(2, 100)
-    ids_and_texts = [(5, text), (5, text), (None, text), (9, f"{text} more"), (5, other), (7, None), (8, None)]
+    ids_and_texts = [
+        (5, text), (5, text), (None, text), (9, f"{text} more"), (5, other), (7, None), (8, None)
+    ]
     docs = frame(spark, [(*row, "en", None) for row in ids_and_texts], SCHEMA)
     kept = drop_near_duplicates(docs).select("doc_id", "text")
     assert tuples(kept) == [*sorted([(5, text), (5, other)]), (7, None), (8, None)]

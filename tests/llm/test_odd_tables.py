@@ -32,7 +32,9 @@ CLASHING = (
 
 def write_corpus(spark, folder, docs, labels, items):
     extra = [F.lit("kept").alias(name) for name in CLASHING]
-    wide = frame(spark, docs, SCHEMA).select("*", *extra, F.create_map(F.lit(1), "lang").alias("meta"))
+    wide = frame(spark, docs, SCHEMA).select(
+        "*", *extra, F.create_map(F.lit(1), "lang").alias("meta")
+    )
     wide.write.parquet(f"{folder}/documents.parquet")
     frame(spark, labels, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
     frame(spark, items, "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
@@ -45,7 +47,9 @@ def awkward_dir(request, spark, tmp_path_factory):
     if request.param == "empty":
         return write_corpus(spark, folder, [], [], [])
     docs = [(index, text, "en", "web") for index, text in enumerate(ODD_TEXTS)]
-    docs += [(None, None, None, None), (None, prose(1, 40), "de", None), (3, prose(2, 40), None, "")]
+    docs += [
+        (None, None, None, None), (None, prose(1, 40), "de", None), (3, prose(2, 40), None, "")
+    ]
     docs += [(-7, prose(3, 40), "fr", "web")] * 3
     labels = [(0, 1), (1, 0), (3, 0), (3, 1), (6, 1), (None, 1), (4, None), (-7, 0), (7, 0)]
     return write_corpus(spark, folder, docs, labels, [(None, prose(1, 40)), (1, None), (2, "")])

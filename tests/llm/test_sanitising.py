@@ -34,7 +34,9 @@ PATTERNS = {
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda match: 9 <= len(digits(match)) <= 15),
 }
 
-PIECES = [*"a@.+-_ (é😀٣019", "256", "b@c.d", "1.2.3.4", "4111 1111 1111 1111", "+1 (555) 010", "55501"]
+PIECES = [
+    *"a@.+-_ (é😀٣019", "256", "b@c.d", "1.2.3.4", "4111 1111 1111 1111", "+1 (555) 010", "55501"
+]
 
 
 def plain_spans(text):
@@ -53,7 +55,9 @@ def test_identifiers_are_those_of_the_plain_patterns(text):
 
 
 def test_a_phone_number_has_a_digit_after_its_plus():
-    assert list(find_identifiers("+ 555 0100 0199, +(555) 0100 0199, +555 0100 0199")) == [("phone", 35, 49)]
+    assert list(
+        find_identifiers("+ 555 0100 0199, +(555) 0100 0199, +555 0100 0199")
+    ) == [("phone", 35, 49)]
 
 
 def test_long_runs_take_linear_time():

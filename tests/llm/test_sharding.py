@@ -35,7 +35,9 @@ def test_every_shard_and_every_stretch_has_the_mixture(docs, shards):
     parts = [[row for row in rows if row.shard == shard] for shard in range(shards)]
     for part in [*parts, rows[100:160]]:
         held = Counter(row.source for row in part)
-        assert all(abs(held[name] - size * len(part) / len(rows)) < 3 for name, size in SIZES.items())
+        assert all(
+            abs(held[name] - size * len(part) / len(rows)) < 3 for name, size in SIZES.items()
+        )
 
 
 def test_the_seed_decides_and_partitioning_does_not(spark, docs, many_partitions):

@@ -57,7 +57,8 @@ def test_new_forms_and_the_end_of_a_long_text_are_caught(model):
 
 def test_texts_without_words_score_zero_and_stay(spark, model):
     docs = documents(spark, [None, "", " ?! ", insulting("c", 40)])
-    assert [row.score for _, row in sorted(by_id(with_toxicity(docs, model)).items())][:3] == [0] * 3
+    scored = by_id(with_toxicity(docs, model))
+    assert [scored[index].score for index in range(3)] == [0] * 3
     assert set(by_id(drop_toxic(docs, model, 0.3))) == {0, 1, 2}
 
 
