@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shiftgauge.llm.rows import document_key, one_row_per_group, text_or_empty
 from shiftgauge.operators.joins import broadcast_if_small
+from shiftgauge.operators.ordering import with_position
 from shiftgauge.session import checkpoint, shuffle_partitions
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
@@ -103,8 +104,10 @@ def _sample_splitters(docs: DataFrame, ignore: str) -> list[bytes]:
     """Keys that cut the rows into about equal ranges. They affect the balance, not the result."""
     wanted = shuffle_partitions(docs.sparkSession) * _SAMPLES_PER_RANGE
     sample = docs.sample(min(1.0, wanted / max(docs.count(), 1)), seed=0)
-    keys = sorted(bytes(key) for (key,) in _contents(sample, ignore).select(_sort_key()).collect())
-    return sorted(set(keys[_SAMPLES_PER_RANGE::_SAMPLES_PER_RANGE]))
+    keys = checkpoint(_contents(sample, ignore).select(_sort_key().alias("sort_key")))
+    ordered = with_position(keys, ["sort_key"], "position")
+    chosen = ordered.where(F.col("position") % _SAMPLES_PER_RANGE == 0).select("sort_key")
+    return sorted({bytes(key) for (key,) in chosen.collect()})
 
 
 def _with_range(rows: DataFrame, splitters: list[bytes]) -> DataFrame:

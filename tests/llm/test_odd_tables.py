@@ -1,6 +1,6 @@
 """Every job and the pipeline on awkward tables, and what their plans may contain."""
 
-import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
@@ -55,9 +55,15 @@ def awkward_dir(request, spark, tmp_path_factory):
     return write_corpus(spark, folder, docs, labels, [(None, prose(1, 40)), (1, None), (2, "")])
 
 
+@pytest.fixture(scope="module")
+def results(spark, awkward_dir):
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        yield {job: pool.submit(lambda job: job(spark, awkward_dir).collect(), job) for job in JOBS}
+
+
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
-def test_every_row_gets_one_result(spark, awkward_dir, job):
-    ids = [row.doc_id for row in job(spark, awkward_dir).collect()]
+def test_every_row_gets_one_result(results, awkward_dir, job):
+    ids = [row.doc_id for row in results[job].result()]
     expected = [doc["doc_id"] for doc in table(awkward_dir, "documents")]
     assert sorted(ids, key=str) == sorted(expected, key=str)
 
@@ -99,4 +105,4 @@ def test_keys_beyond_the_bound_are_not_broadcast(spark, monkeypatch, many_partit
     monkeypatch.setattr(rows, "BROADCAST_KEYS", 3)
     shuffled = drop_exact_duplicates(docs)
     assert tuples(shuffled) == expected
-    assert not re.search("Broadcast", shuffled._jdf.queryExecution().executedPlan().toString())
+    assert "Broadcast" not in shuffled._jdf.queryExecution().executedPlan().toString()
