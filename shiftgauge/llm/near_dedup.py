@@ -3,33 +3,36 @@
 Documents with equal shingle sets collapse first. The buckets of the bands are then settled in two
 passes, neither of which lists the pairs of a bucket:
 
-1. Every member meets its bucket's pivot. That connects a group of near copies of any size in work
-   proportional to it.
+1. Every member meets its bucket's pivot, the member with the most company over all bands. That is
+   the centre of a group of near copies, so the group is connected in work proportional to its size.
 2. Buckets that still hold several components are cut into blocks, and blocks meet in tiles, so that
    no link is lost. Members of a bucket's largest component do not meet each other again.
 
-In both passes the sketches are compared first, and only members with a likely partner get their text.
+In both passes the sketches are compared first, and only members with a likely partner get their
+text.
 """
 
 from collections.abc import Callable, Iterator
 from itertools import batched
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shiftgauge.llm.rows import BROADCAST_KEYS, document_key, one_row_per_group, text_or_empty
-from shiftgauge.llm.sketches import SIGNATURE, MinHash, confirm_tiles, screen_tiles
+from shiftgauge.llm.sketches import SEAT, SIGNATURE, MinHash, confirm_tiles, screen_tiles
 from shiftgauge.llm.words import chunked
 from shiftgauge.operators.components import connected_components
 from shiftgauge.operators.joins import broadcast_if_small
-from shiftgauge.session import checkpoint, shuffle_partitions
+from shiftgauge.session import checkpoint, counted_checkpoint, shuffle_partitions, sized_for
 
 # Documents in one block of a tile, on average. A task holds the shingles of one block at a time.
 BLOCK_SIZE = 256
 
+_EDGES = StructType().add("a", "long").add("b", "long")
+
 
 def near_duplicates(
     docs: DataFrame, minhash: MinHash = MinHash(), block_size: int = BLOCK_SIZE
@@ -37,9 +40,10 @@ def near_duplicates(
     """One row per row of `docs`: `doc_id`, `n_shingles`, `component_id`, `kept` and `group_size`.
 
     Words lie between ASCII white space, with A to Z in lower case. A text with too few words for a
-    shingle has its whole sequence as one. A null or wordless text has none and is linked to nothing.
-    `component_id` is the smallest id that links reach, null last, and `kept` marks the document that
-    has it. Rows that agree in id and text are one document; each counts in `group_size`.
+    shingle has its whole sequence as one. A null or wordless text has none and is linked to
+    nothing. `component_id` is the smallest id that links reach, null last, and `kept` marks the
+    document that has it. Rows that agree in id and text are one document; each counts in
+    `group_size`.
     """
     return _groups(docs, minhash, block_size).select(
         "key.doc_id",
@@ -61,30 +65,31 @@ def _groups(docs: DataFrame, minhash: MinHash, block_size: int) -> DataFrame:
     texts = docs.select(document_key().alias("key"), text_or_empty().alias("text"))
     signed = checkpoint(_sign(texts, minhash))
     sets = checkpoint(_distinct_sets(signed))
-    members = checkpoint(_bucket_members(sets))
-    involved = checkpoint(sets.join(members.select("node").distinct(), "node"))
-    wanted = broadcast_if_small(involved.select("key", "node"), BROADCAST_KEYS)
-    involved_texts = checkpoint(texts.join(wanted, "key").drop("key").dropDuplicates(["node"]))
+    members = checkpoint(_with_pivots(_bucket_members(sets)))
+    sketches, count = counted_checkpoint(sets.join(members.select("node").distinct(), "node"))
+    sketches = sized_for(sketches, count)
+    wanted = sketches.select("key", "node")
+    fetched = texts.join(F.broadcast(wanted) if count <= BROADCAST_KEYS else wanted, "key")
+    sketches = sketches.select("node", "sketch", "bands")
+    sketched_texts = checkpoint(fetched.drop("key").dropDuplicates(["node"]).join(sketches, "node"))
 
     def components(tiles: DataFrame) -> DataFrame:
-        tiles = checkpoint(tiles)
-        sketched = tiles.join(involved.select("node", "sketch", "bands"), "node")
-        likely = _by_tile(sketched, screen_tiles, minhash, tiles.select("tile", "node").schema)
-        complete = tiles.join(likely, ["tile", "node"]).join(involved_texts, "node")
-        complete = complete.join(involved.select("node", "sketch", "bands"), "node")
-        edges = _by_tile(complete, confirm_tiles, minhash, StructType.fromDDL("a long, b long"))
+        seats = tiles.select(*SEAT)
+        likely = _by_tile(seats.join(sketches, "node"), screen_tiles, minhash, seats.schema)
+        edges = _by_tile(likely.join(sketched_texts, "node"), confirm_tiles, minhash, _EDGES)
         return connected_components(edges)
 
     first = components(_pivot_tiles(members, block_size))
     others = members.where("node != pivot").withColumn("label", F.col("node"))
-    second = components(_block_tiles(checkpoint(_relabel(others, first)), block_size))
+    second = components(_block_tiles(_relabel(others, first), block_size))
 
     labelled = sets.select("digest", "key", "copies", F.col("node").alias("label"))
     labelled = checkpoint(_relabel(_relabel(labelled, first), second))
     groups = labelled.groupBy("label").agg(
         F.min("key").alias("keeper"), F.sum("copies").alias("group_size")
     )
-    by_set = labelled.select("digest", "label").join(groups.where("group_size > 1"), "label")
+    groups = broadcast_if_small(groups.where("group_size > 1"))
+    by_set = labelled.select("digest", "label").join(groups, "label")
     return signed.join(by_set, "digest", "left").select(
         "key",
         "n_shingles",
@@ -109,7 +114,7 @@ def _distinct_sets(signed: DataFrame) -> DataFrame:
 
 
 def _bucket_members(sets: DataFrame) -> DataFrame:
-    """The `node`s of each `bucket` that has several, with its `band`, `size` and `pivot`.
+    """The `node`s of each `bucket` that has several, with its `band` and `size`.
 
     Bands often repeat a bucket with just the same members; only the first of those is kept.
     """
@@ -117,20 +122,28 @@ def _bucket_members(sets: DataFrame) -> DataFrame:
     buckets = entries.groupBy("bucket").agg(
         F.min("band").alias("band"),
         F.count("*").alias("size"),
-        F.min("node").alias("pivot"),
+        F.min("node").alias("least"),
         F.bit_xor(F.xxhash64("node")).alias("roster"),
     )
     first = F.min(F.struct("band", "bucket")).alias("first")
-    shared = buckets.where("size > 1").groupBy("size", "pivot", "roster").agg(first)
-    return entries.drop("band").join(shared.select("first.*", "size", "pivot"), "bucket")
+    shared = buckets.where("size > 1").groupBy("size", "least", "roster").agg(first)
+    return entries.drop("band").join(shared.select("first.*", "size"), "bucket")
+
+
+def _with_pivots(members: DataFrame) -> DataFrame:
+    """Add each bucket's `pivot`, and its `company`: the sizes of all its buckets together."""
+    company = F.sum("size").over(Window.partitionBy("node"))
+    members = checkpoint(members.withColumn("company", company).drop("size"))
+    best = F.max(F.struct("company", F.col("node").alias("pivot"))).alias("best")
+    pivots = members.groupBy("bucket").agg(best).select("bucket", "best.*")
+    return members.drop("company").join(broadcast_if_small(pivots), "bucket")
 
 
 def _pivot_tiles(members: DataFrame, block_size: int) -> DataFrame:
     """Tiles in which one pivot is held against a block of the members of its buckets."""
-    block = F.pmod(F.xxhash64("node"), F.ceil(F.col("size") / block_size))
-    guests = members.where("node != pivot").groupBy("pivot", "node").agg(F.max(block).alias("block"))
-    seated = guests.select(
-        F.struct("pivot", "block").alias("tile"), F.explode(F.array("pivot", "node")).alias("node")
+    block = F.pmod(F.xxhash64("node"), F.ceil(F.col("company") / block_size)).alias("block")
+    seated = members.where("node != pivot").select(
+        F.struct("pivot", block).alias("tile"), F.explode(F.array("pivot", "node")).alias("node")
     )
     held = F.expr("node = tile.pivot")
     return seated.distinct().withColumns(
@@ -145,7 +158,9 @@ def _block_tiles(members: DataFrame, block_size: int) -> DataFrame:
     itself and against every later block.
     """
     sizes = members.groupBy("bucket", "label").count().groupBy("bucket")
-    sizes = sizes.agg(F.max(F.struct("count", "label")).alias("main"), F.sum("count").alias("total"))
+    sizes = sizes.agg(
+        F.max(F.struct("count", "label")).alias("main"), F.sum("count").alias("total")
+    )
     unsettled = sizes.where("total > main.count").select(
         "bucket",
         F.col("main.label").alias("main"),
@@ -157,7 +172,7 @@ def _block_tiles(members: DataFrame, block_size: int) -> DataFrame:
     last = F.when(F.expr("label = main"), 0).otherwise(F.col("main_blocks")) + minor_blocks - 1
     host, guest = F.least("block", "other"), F.greatest("block", "other")
     return (
-        members.join(unsettled, "bucket")
+        members.join(broadcast_if_small(unsettled), "bucket")
         .withColumn("block", block.otherwise(F.pmod(draw, minor_blocks)))
         .withColumn("other", F.explode(F.sequence(F.lit(0), last)))
         .select(

@@ -19,6 +19,9 @@ from shiftgauge.llm.words import bounds_of, chunked, distinct, hash_windows, mix
 
 SIGNATURE = "n_shingles long, digest binary, sketch array<long>, bands array<long>"
 
+# The columns that place a document in a tile; see `Member`.
+SEAT = ("tile", "held", "probing", "node", "label", "band")
+
 
 @dataclass(frozen=True)
 class MinHash:
@@ -42,7 +45,7 @@ class MinHash:
     seed: int = 0
 
     def shingle_sets(self, texts: pa.Array) -> list[np.ndarray]:
-        """Each text's distinct shingles as sorted hashes. Too few words make one shorter shingle."""
+        """Each text's distinct shingles as sorted hashes. Too few words make one shingle."""
         words, width = spaced_words(texts), self.shingle_words
         hashes = words.hashes()
         shingles = hash_windows(hashes, width)
@@ -120,14 +123,14 @@ class Member(NamedTuple):
 
 
 def screen_tiles(minhash: MinHash, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    """The `tile` and `node` of each member that the sketches pair with another of its tile."""
+    """The `SEAT` of each member that the sketches pair with another of its tile."""
     limit = minhash.most_differing_bits()
     members = chain.from_iterable(_members(batch, repeat(None)) for batch in batches)
-    for tile, group in groupby(members, lambda member: member.tile):
-        paired = set()
+    for _, group in groupby(members, lambda member: member.tile):
+        paired = {}
         for member, partners in _candidates(group, limit):
-            paired.update([member.node], (partner.node for partner in partners))
-        yield from ({"tile": tile, "node": node} for node in paired)
+            paired |= {either.node: either for either in (member, *partners)}
+        yield from (dict(zip(SEAT, member)) for member in paired.values())
 
 
 def confirm_tiles(minhash: MinHash, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -154,7 +157,8 @@ def _candidates(tile: Iterable[Member], limit: int) -> Iterator[tuple[Member, li
         return
     held = list(first_side)
     sketches, bands, labels = (
-        np.array([getattr(member, name) for member in held]) for name in ("sketch", "bands", "label")
+        np.array([getattr(member, name) for member in held])
+        for name in ("sketch", "bands", "label")
     )
     for seat, member in enumerate(chain(held, next(sides, (False, ()))[1])):
         if member.probing:
@@ -166,7 +170,7 @@ def _candidates(tile: Iterable[Member], limit: int) -> Iterator[tuple[Member, li
 
 
 def _members(batch: pa.RecordBatch, shingles: Iterable[np.ndarray | None]) -> Iterator[Member]:
-    scalars = (batch[name].to_pylist() for name in Member._fields[:-3])
+    scalars = (batch[name].to_pylist() for name in SEAT)
     matrices = (
         batch[name].flatten().to_numpy().astype(np.uint64).reshape(len(batch), -1)
         for name in ("sketch", "bands")
