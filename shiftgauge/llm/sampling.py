@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftgauge.llm.rows import text_or_empty
@@ -46,15 +46,13 @@ def labelled_sample(docs: DataFrame, labelled: DataFrame, max_texts: int, max_by
     quota, room = max_texts // shares, max_bytes // shares
 
     draw = F.col("text_hash") / 2.0**64 + 0.5
-    drawn = (
-        usable.join(F.broadcast(small_frame(spark, population.items(), totals.schema)), "label")
-        .where((draw * F.col("count") <= _OVERDRAW * (quota + 10)) & (F.col("bytes") <= room))
-        .withColumn("turn", F.row_number().over(Window.partitionBy("label").orderBy("text_hash")))
-        .where(F.col("turn") <= quota)
-    )
-    chosen, used = [], Counter()
+    one_row_per_label = F.broadcast(small_frame(spark, population.items(), totals.schema))
+    is_drawn = draw * F.col("count") <= _OVERDRAW * (quota + 10)
+    drawn = usable.join(one_row_per_label, "label").where(is_drawn)
+    chosen, taken, used = [], Counter(), Counter()
     for text_hash, label, size in sorted(drawn.select("text_hash", "label", "bytes").collect()):
-        if used[label] + size <= room:
+        if taken[label] < quota and used[label] + size <= room:
+            taken[label] += 1
             used[label] += size
             chosen.append((text_hash, size, label))
 
