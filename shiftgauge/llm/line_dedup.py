@@ -1,8 +1,9 @@
 """Deleting later copies of repeated runs of lines, such as boilerplate and quoted passages.
 
-Lines become ids, and the suffixes of the id sequences are sorted into a suffix array. All copies of
-a run of d lines then form one interval of that array, in which neighbours have a longest common
-prefix of at least d. The earliest copy of each interval stays. Everything is a built-in expression.
+Lines become ids by a 128-bit hash, and the suffixes of the id sequences are sorted into a suffix
+array. All copies of a run of d lines then form one interval of that array, in which neighbours have
+a longest common prefix of at least d. The earliest copy of each interval stays. Everything is a
+built-in expression.
 
 A line that occurs once can be in no repeated run, so only stretches of repeated lines are sorted.
 """
@@ -10,11 +11,14 @@ A line that occurs once can be in no repeated run, so only stretches of repeated
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shiftgauge.functions.parsing import parsed_once
 from shiftgauge.llm.rows import document_key, packed, unpacked
 from shiftgauge.llm.suffixes import numbered_in_order, suffix_array
 from shiftgauge.operators.ordering import with_running_total
 from shiftgauge.session import checkpoint
 
+_PADDING = " \t\r"
+
 _RUNS = "array<struct<start:int,end:int>>"
 
 
@@ -22,8 +26,9 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 32) -> DataFrame:
     """Delete from `text` every run of lines that has `min_chars` characters and an earlier copy.
 
     Lines end at a line feed and are compared without surrounding blanks, tabs and carriage returns.
-    Each counts its characters plus one, so a short line such as "Yes." goes only as part of a longer
-    run. Copies are ordered by id, null last, then by line; they may lie in the same document.
+    Each counts its characters plus one, so a short line such as "Yes." goes only as part of a
+    longer run. Copies are ordered by id, null last, then by line; they may lie in the same
+    document.
 
     Adds `n_lines`, `n_removed` and `removed_runs`, the maximal deleted ranges of line numbers (from
     0, end exclusive). No row is dropped: a text that loses all its lines becomes empty, and null
@@ -51,19 +56,20 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 32) -> DataFrame:
 
 def _repeated_lines(docs: DataFrame) -> DataFrame:
     """The lines that occur more than once: document `key`, `line` number, `chars` and `symbol`."""
-    keyed = docs.select(document_key().alias("key"), "text")
+    keyed = docs.select("text", parsed_once(key=document_key()))
     lines = keyed.select("key", F.posexplode(F.split("text", "\n")).alias("line", "content"))
-    content = F.btrim("content", F.lit(" \t\r"))
-    lines = checkpoint(
-        lines.select(
-            "key",
-            "line",
-            (F.length(content) + 1).alias("chars"),
-            F.unhex(F.substring(F.sha2(content, 256), 1, 32)).alias("digest"),
-        )
-    )
-    repeated = lines.groupBy("digest").count().where("count > 1").select("digest")
-    return lines.join(numbered_in_order(repeated, ["digest"], "symbol"), "digest").drop("digest")
+    lines = lines.withColumn("content", _trimmed(F.col("content")))
+    digest, chars = ["high", "low"], (F.length("content") + 1).alias("chars")
+    halves = [F.xxhash64(F.lit(half), "content").alias(half) for half in digest]
+    lines = checkpoint(lines.select("key", "line", chars, *halves))
+    repeated = lines.groupBy(digest).count().where("count > 1").select(digest)
+    return lines.join(numbered_in_order(repeated, digest, "symbol"), digest).drop(*digest)
+
+
+def _trimmed(line: Column) -> Column:
+    """The line without its padding. Trimming a set of characters is slow, and few lines need it."""
+    is_padded = F.greatest(*[line.startswith(char) | line.endswith(char) for char in _PADDING])
+    return F.when(is_padded, F.btrim(line, F.lit(_PADDING))).otherwise(line)
 
 
 def _stretches(lines: DataFrame, min_chars: int) -> DataFrame:

@@ -4,10 +4,10 @@ The input is a set of sequences with one row per element: its `place`, which is
 consecutive within a sequence, the `end` of its sequence (the last place plus one) and an integer
 `symbol`. A suffix stops at the end of its sequence.
 
-Suffixes are sorted by prefix doubling (Manber and Myers, 1993). Equal prefixes are aggregated before
-they are sorted, so a frequent one costs the sort a single row. Common prefixes are compared only
-where they do not follow from the suffix before (Karkkainen, Manzini and Puglisi, 2009), which bounds
-the comparisons by n log n even if one symbol repeats throughout.
+Suffixes are sorted by prefix doubling (Manber and Myers, 1993). Equal prefixes are aggregated
+before they are sorted, so a frequent one costs the sort a single row. Common prefixes are compared
+only where they do not follow from the suffix before (Karkkainen, Manzini and Puglisi, 2009), which
+bounds the comparisons by n log n even if one symbol repeats throughout.
 """
 
 from functools import reduce
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftgauge.operators.ordering import with_position
-from shiftgauge.session import checkpoint, shuffle_partitions
+from shiftgauge.session import checkpoint, counted_checkpoint, sized_for
 
 
 def suffix_array(elements: DataFrame) -> DataFrame:
@@ -53,10 +53,9 @@ def _rank_prefixes(elements: DataFrame) -> DataFrame:
 
     These arrays compare as the suffixes do. A sequence leaves once the prefixes are longer than it.
     """
-    partitions = shuffle_partitions(elements.sparkSession)
     sequence = Window.partitionBy("end")
     room = F.col("end") - F.col("place")
-    longest = elements.agg(F.max(room)).first()[0] or 0
+    total, longest = elements.agg(F.count("*"), F.zeroifnull(F.max(room))).first()
     active = elements.select(
         "place",
         "end",
@@ -64,23 +63,24 @@ def _rank_prefixes(elements: DataFrame) -> DataFrame:
         F.lit(True).alias("tied"),
         F.count("*").over(sequence).alias("length"),
     )
-    settled, width = [], 1
+    settled, width, size = [], 1, total
     while width < longest:
         second_half = F.lead("ranks", width).over(sequence.orderBy("place"))
         halves = F.struct(F.element_at("ranks", -1).alias("first"), second_half.alias("second"))
-        paired = active.withColumn("halves", halves)
+        paired = sized_for(active.withColumn("halves", halves), size)
         tied = paired.where("tied").drop("tied")
         width *= 2
         prefixes = tied.groupBy("halves").agg(
             ((F.count("*") > 1) & (F.max(room) > width)).alias("tied")
         )
-        refined = tied.join(numbered_in_order(prefixes, ["halves"], "rank"), "halves")
+        ranks = numbered_in_order(sized_for(prefixes, size), ["halves"], "rank")
+        refined = tied.join(sized_for(ranks, size), "halves")
         refined = refined.withColumn("ranks", F.array_append("ranks", F.col("rank")))
         both = refined.select(*active.columns).unionByName(active.where("NOT tied"))
-        stored = checkpoint(both.coalesce(partitions))
+        stored, size = counted_checkpoint(sized_for(both, size))
         settled.append(stored.where(F.col("length") < width))
         active = stored.where(F.col("length") >= width)
-    ranked = reduce(DataFrame.unionByName, settled, active).coalesce(partitions)
+    ranked = sized_for(reduce(DataFrame.unionByName, settled, active), total)
     return ranked.select("place", "end", "ranks")
 
 
