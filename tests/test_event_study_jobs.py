@@ -69,7 +69,7 @@ def test_repeated_sector_in_the_exposure_table_stops_the_model(spark, small_dir,
 def test_event_study_summary(spark, data_dir, total, tmp_path):
     summary = event_studies.event_study_summary(spark, data_dir, out_dir=tmp_path)
     assert_same_rows(summary, [total.summary])
-    saved = read_delimited(spark, f"{tmp_path}/event_study_summary.csv", summary.schema)
+    saved = read_delimited(spark, f"{tmp_path}/event_study_summary.csv", summary.schema).rows
     assert saved.collect() == summary.collect()
     assert (tmp_path / "event_study.csv").exists()
 
