@@ -9,10 +9,11 @@ passes, neither of which lists the pairs of a bucket:
    no link is lost. Members of a bucket's largest component do not meet each other again.
 
 In both passes the sketches are compared first, and only members with a likely partner get their
-text.
+text. They get it once for all the buckets of a pivot, not once for each band.
 """
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 from itertools import batched
 
 import pyarrow as pa
@@ -26,7 +27,7 @@ from shiftgauge.llm.sketches import SEAT, SIGNATURE, MinHash, confirm_tiles, scr
 from shiftgauge.llm.words import chunked
 from shiftgauge.operators.components import connected_components
 from shiftgauge.operators.joins import broadcast_if_small
-from shiftgauge.session import checkpoint, counted_checkpoint, shuffle_partitions, sized_for
+from shiftgauge.session import checkpoint, shuffle_partitions
 
 # Documents in one block of a tile, on average. A task holds the shingles of one block at a time.
 BLOCK_SIZE = 256
@@ -65,26 +66,8 @@ def _groups(docs: DataFrame, minhash: MinHash, block_size: int) -> DataFrame:
     texts = docs.select(document_key().alias("key"), text_or_empty().alias("text"))
     signed = checkpoint(_sign(texts, minhash))
     sets = checkpoint(_distinct_sets(signed))
-    members = checkpoint(_with_pivots(_bucket_members(sets)))
-    sketches, count = counted_checkpoint(sets.join(members.select("node").distinct(), "node"))
-    sketches = sized_for(sketches, count)
-    wanted = sketches.select("key", "node")
-    fetched = texts.join(F.broadcast(wanted) if count <= BROADCAST_KEYS else wanted, "key")
-    sketches = sketches.select("node", "sketch", "bands")
-    sketched_texts = checkpoint(fetched.drop("key").dropDuplicates(["node"]).join(sketches, "node"))
-
-    def components(tiles: DataFrame) -> DataFrame:
-        seats = tiles.select(*SEAT)
-        likely = _by_tile(seats.join(sketches, "node"), screen_tiles, minhash, seats.schema)
-        edges = _by_tile(likely.join(sketched_texts, "node"), confirm_tiles, minhash, _EDGES)
-        return connected_components(edges)
-
-    first = components(_pivot_tiles(members, block_size))
-    others = members.where("node != pivot").withColumn("label", F.col("node"))
-    second = components(_block_tiles(_relabel(others, first), block_size))
-
     labelled = sets.select("digest", "key", "copies", F.col("node").alias("label"))
-    labelled = checkpoint(_relabel(_relabel(labelled, first), second))
+    labelled = checkpoint(reduce(_relabel, _connect(sets, texts, minhash, block_size), labelled))
     groups = labelled.groupBy("label").agg(
         F.min("key").alias("keeper"), F.sum("copies").alias("group_size")
     )
@@ -98,6 +81,34 @@ def _groups(docs: DataFrame, minhash: MinHash, block_size: int) -> DataFrame:
     )
 
 
+def _connect(
+    sets: DataFrame, texts: DataFrame, minhash: MinHash, block_size: int
+) -> tuple[DataFrame, DataFrame]:
+    """The components of the nodes after the first pass, and of those after the second."""
+    members = checkpoint(_with_pivots(_bucket_members(sets)))
+    involved = sets.select("key", "node", "sketch").join(members.select("node").distinct(), "node")
+    involved = broadcast_if_small(involved, BROADCAST_KEYS)
+    sketched_texts = checkpoint(texts.join(involved, "key").drop("key").dropDuplicates(["node"]))
+
+    def screened(tiles: DataFrame) -> DataFrame:
+        seats = tiles.select(*SEAT)
+        return _by_tile(
+            seats.join(involved.drop("key"), "node"), screen_tiles, minhash, seats.schema
+        )
+
+    def connected(tiles: DataFrame) -> DataFrame:
+        edges = _by_tile(tiles.join(sketched_texts, "node"), confirm_tiles, minhash, _EDGES)
+        return connected_components(edges)
+
+    first = connected(screened(_pivot_tiles(members, block_size)))
+    others = members.where("node != pivot").select(
+        F.struct("pivot", "bucket").alias("group"), "node", F.col("node").alias("label")
+    )
+    suspects = screened(_block_tiles(_relabel(others, first), block_size))
+    suspects = suspects.select(F.col("tile.group.pivot").alias("group"), "node", "label")
+    return first, connected(_block_tiles(checkpoint(suspects.distinct()), block_size))
+
+
 def _sign(texts: DataFrame, minhash: MinHash) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunked(batches):
@@ -114,20 +125,20 @@ def _distinct_sets(signed: DataFrame) -> DataFrame:
 
 
 def _bucket_members(sets: DataFrame) -> DataFrame:
-    """The `node`s of each `bucket` that has several, with its `band` and `size`.
+    """The `node`s of each `bucket` that has several, with its `size`.
 
-    Bands often repeat a bucket with just the same members; only the first of those is kept.
+    Bands often repeat a bucket with just the same members; only one of those is kept.
     """
-    entries = sets.select("node", F.posexplode("bands").alias("band", "bucket"))
+    entries = sets.select("node", F.explode("bands").alias("bucket"))
     buckets = entries.groupBy("bucket").agg(
-        F.min("band").alias("band"),
         F.count("*").alias("size"),
         F.min("node").alias("least"),
         F.bit_xor(F.xxhash64("node")).alias("roster"),
     )
-    first = F.min(F.struct("band", "bucket")).alias("first")
-    shared = buckets.where("size > 1").groupBy("size", "least", "roster").agg(first)
-    return entries.drop("band").join(shared.select("first.*", "size"), "bucket")
+    alike = buckets.where("size > 1").groupBy("size", "least", "roster")
+    return entries.join(
+        alike.agg(F.min("bucket").alias("bucket")).select("bucket", "size"), "bucket"
+    )
 
 
 def _with_pivots(members: DataFrame) -> DataFrame:
@@ -146,23 +157,21 @@ def _pivot_tiles(members: DataFrame, block_size: int) -> DataFrame:
         F.struct("pivot", block).alias("tile"), F.explode(F.array("pivot", "node")).alias("node")
     )
     held = F.expr("node = tile.pivot")
-    return seated.distinct().withColumns(
-        {"held": held, "probing": ~held, "label": F.col("node"), "band": F.lit(0)}
-    )
+    return seated.distinct().withColumns({"held": held, "probing": ~held, "label": F.col("node")})
 
 
 def _block_tiles(members: DataFrame, block_size: int) -> DataFrame:
-    """Tiles in which every two members of a bucket meet, unless both are of its `main` label.
+    """Tiles in which every two members of a `group` meet, unless both are of its `main` label.
 
     The other members fill the blocks before `minor_blocks`, and each of those is held against
     itself and against every later block.
     """
-    sizes = members.groupBy("bucket", "label").count().groupBy("bucket")
+    sizes = members.groupBy("group", "label").count().groupBy("group")
     sizes = sizes.agg(
         F.max(F.struct("count", "label")).alias("main"), F.sum("count").alias("total")
     )
     unsettled = sizes.where("total > main.count").select(
-        "bucket",
+        "group",
         F.col("main.label").alias("main"),
         F.ceil(F.expr("total - main.count") / block_size).alias("minor_blocks"),
         F.ceil(F.col("main.count") / block_size).alias("main_blocks"),
@@ -172,16 +181,15 @@ def _block_tiles(members: DataFrame, block_size: int) -> DataFrame:
     last = F.when(F.expr("label = main"), 0).otherwise(F.col("main_blocks")) + minor_blocks - 1
     host, guest = F.least("block", "other"), F.greatest("block", "other")
     return (
-        members.join(broadcast_if_small(unsettled), "bucket")
+        members.join(broadcast_if_small(unsettled), "group")
         .withColumn("block", block.otherwise(F.pmod(draw, minor_blocks)))
         .withColumn("other", F.explode(F.sequence(F.lit(0), last)))
         .select(
-            F.struct("bucket", host.alias("host"), guest.alias("guest")).alias("tile"),
+            F.struct("group", host.alias("host"), guest.alias("guest")).alias("tile"),
             "node",
             (F.col("block") == host).alias("held"),
             (F.col("block") == guest).alias("probing"),
             "label",
-            "band",
         )
     )
 

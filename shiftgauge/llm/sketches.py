@@ -20,7 +20,7 @@ from shiftgauge.llm.words import bounds_of, chunked, distinct, hash_windows, mix
 SIGNATURE = "n_shingles long, digest binary, sketch array<long>, bands array<long>"
 
 # The columns that place a document in a tile; see `Member`.
-SEAT = ("tile", "held", "probing", "node", "label", "band")
+SEAT = ("tile", "held", "probing", "node", "label")
 
 
 @dataclass(frozen=True)
@@ -107,8 +107,7 @@ class MinHash:
 class Member(NamedTuple):
     """A document in a tile. The `held` ones stay in memory while the `probing` ones stream by.
 
-    Pairs with the same `label` are known to be connected. Pairs that share a band before `band` are
-    left to that band's tiles.
+    Members with the same `label` are known to be connected.
     """
 
     tile: dict
@@ -116,9 +115,7 @@ class Member(NamedTuple):
     probing: bool
     node: int
     label: int
-    band: int
     sketch: np.ndarray
-    bands: np.ndarray
     shingles: np.ndarray | None
 
 
@@ -156,26 +153,20 @@ def _candidates(tile: Iterable[Member], limit: int) -> Iterator[tuple[Member, li
     if not any_held:
         return
     held = list(first_side)
-    sketches, bands, labels = (
-        np.array([getattr(member, name) for member in held])
-        for name in ("sketch", "bands", "label")
-    )
+    sketches = np.array([member.sketch for member in held])
+    labels = np.array([member.label for member in held])
     for seat, member in enumerate(chain(held, next(sides, (False, ()))[1])):
         if member.probing:
             near = np.bitwise_count(sketches[:seat] ^ member.sketch).sum(axis=1) <= limit
             near = np.flatnonzero(near & (labels[:seat] != member.label))
-            near = near[(bands[near, : member.band] != member.bands[: member.band]).all(axis=1)]
             if len(near):
                 yield member, [held[index] for index in near]
 
 
 def _members(batch: pa.RecordBatch, shingles: Iterable[np.ndarray | None]) -> Iterator[Member]:
     scalars = (batch[name].to_pylist() for name in SEAT)
-    matrices = (
-        batch[name].flatten().to_numpy().astype(np.uint64).reshape(len(batch), -1)
-        for name in ("sketch", "bands")
-    )
-    return map(Member, *scalars, *matrices, shingles)
+    sketches = batch["sketch"].flatten().to_numpy().astype(np.uint64).reshape(len(batch), -1)
+    return map(Member, *scalars, sketches, shingles)
 
 
 def _root(parents: dict[int, int], label: int) -> int:

@@ -68,7 +68,7 @@ def test_a_large_group_of_near_copies_needs_no_tiles_of_blocks(spark, monkeypatc
     assert tuples(
         near_duplicates(documents(spark, texts)).select("component_id").distinct()
     ) == [(0,)]
-    assert sizes == [0]
+    assert sizes == [0, 0]
 
 
 def test_odd_sketches_estimate_high_similarities():
