@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 
 from shiftgauge.llm.words import (
+    CHUNK_BYTES,
     CHUNK_ROWS,
     character_grams,
     chunks,
@@ -51,7 +52,7 @@ class Cues:
 def select_cues(texts: pa.Array, positive: np.ndarray) -> tuple[Cues, Cues]:
     """The words and the character n-grams worth an embedding."""
     word_counts, gram_counts = _TextCounts(), _TextCounts()
-    for rows in chunks(texts):
+    for rows in chunks(texts, CHUNK_BYTES // 2):
         words = plain_words(texts[rows])
         ids, owners = np.divmod(distinct(words.ids * CHUNK_ROWS + words.owners()), CHUNK_ROWS)
         word_counts.add(hash_strings(words.vocabulary)[ids], owners, positive[rows])
@@ -84,16 +85,18 @@ class _TextCounts:
     """In how many texts, and in how many positive ones, each feature occurs."""
 
     def __init__(self) -> None:
-        self.keys, self.texts, self.positives = np.zeros(0, np.uint64), np.zeros(0), np.zeros(0)
+        self.keys = np.zeros(0, np.uint64)
+        self.texts, self.positives = np.zeros((2, 0), np.int32)
 
     def add(self, hashes: np.ndarray, owners: np.ndarray, positive: np.ndarray) -> None:
         pairs = distinct(hashes & ~_TEXT_BITS | owners.view(np.uint64))
-        features = np.concatenate([self.keys, pairs & ~_TEXT_BITS])
-        self.keys = distinct(features)
-        places = np.searchsorted(self.keys, features)
-        self.texts = np.bincount(places, np.append(self.texts, np.ones(len(pairs))))
-        in_positive = positive[pairs & _TEXT_BITS]
-        self.positives = np.bincount(places, np.append(self.positives, in_positive))
+        keys = distinct(np.concatenate([self.keys, pairs & ~_TEXT_BITS]))
+        known, places = np.searchsorted(keys, self.keys), np.searchsorted(keys, pairs, "right") - 1
+        texts = np.bincount(places, minlength=len(keys)).astype(np.int32)
+        positives = np.bincount(places, positive[pairs & _TEXT_BITS], len(keys)).astype(np.int32)
+        texts[known] += self.texts
+        positives[known] += self.positives
+        self.keys, self.texts, self.positives = keys, texts, positives
 
     def cues(self, common: int) -> Cues:
         hits, misses = self.positives, self.texts - self.positives

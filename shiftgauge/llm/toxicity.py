@@ -33,6 +33,7 @@ from shiftgauge.llm.words import (
 )
 
 _SCORING_BATCH = 256
+_SPELLING_BATCH = 8192
 
 # Gradients below this move a weight little, so a word seen in a few texts is not learned by heart.
 _DAMPING = 3e-3
@@ -108,11 +109,16 @@ class ToxicityModel:
         return overlapping_windows(words.bounds, self.settings.window, self.settings.stride)
 
     def _spell(self, words: Words) -> _Spellings:
-        hashes, bounds = character_grams(words.vocabulary, GRAM_SIZES)
-        rows = self.grams.rows(hashes)
-        known = np.flatnonzero(rows >= 0)
+        gram_rows, counts = [], []
+        for first in range(0, len(words.vocabulary) + 1, _SPELLING_BATCH):
+            some = words.vocabulary[first : first + _SPELLING_BATCH]
+            hashes, bounds = character_grams(some, GRAM_SIZES)
+            rows = self.grams.rows(hashes)
+            known = np.flatnonzero(rows >= 0)
+            gram_rows.append(rows[known])
+            counts.append(np.diff(np.searchsorted(known, bounds)))
         word_rows = self.words.rows(hash_strings(words.vocabulary))
-        return _Spellings(word_rows, rows[known], np.searchsorted(known, bounds))
+        return _Spellings(word_rows, np.concatenate(gram_rows), bounds_of(np.concatenate(counts)))
 
     def _embed(self, spellings: _Spellings) -> np.ndarray:
         characters = segment_sums(self.weights["gram"][spellings.gram_rows], spellings.gram_bounds)

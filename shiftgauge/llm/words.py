@@ -47,12 +47,12 @@ class Words:
         return hash_strings(self.vocabulary)[self.ids]
 
 
-def chunks(texts: pa.Array) -> Iterator[slice]:
+def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
     """Consecutive slices of `texts`, each within the chunk limits or else a single text."""
     offsets = utf8(texts)[1]
     start = 0
     while start < len(texts):
-        fitting = int(np.searchsorted(offsets, offsets[start] + CHUNK_BYTES, "right")) - 1
+        fitting = int(np.searchsorted(offsets, offsets[start] + size, "right")) - 1
         stop = min(max(fitting, start + 1), start + CHUNK_ROWS)
         yield slice(start, stop)
         start = stop
