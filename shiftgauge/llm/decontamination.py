@@ -123,7 +123,8 @@ def _matches(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame
 
 def _tokenise_items(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     """Each usable item's id, its hashed `words`, and how many of them are its `question`."""
-    parts = ("question", "answer") if "question" in benchmark.columns else ("text", F.lit(None))
+    has_answers = {"question", "answer"} <= set(benchmark.columns)
+    parts = ("question", "answer") if has_answers else ("text", F.lit(None))
     items = benchmark.select("item_id", *parts).toDF("item_id", "question", "answer")
     items = items.select(
         "item_id",

@@ -1,9 +1,11 @@
 """Every job and the pipeline on awkward tables, and what their plans may contain."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 import corpus_pipeline
 from shiftgauge.llm import queries, rows
@@ -106,3 +108,27 @@ def test_keys_beyond_the_bound_are_not_broadcast(spark, monkeypatch, many_partit
     shuffled = drop_exact_duplicates(docs)
     assert tuples(shuffled) == expected
     assert "Broadcast" not in shuffled._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        queries.shard_manifest,
+        queries.texts_without_repeated_lines,
+        queries.source_mixture,
+        queries.exact_duplicate_groups,
+    ],
+    ids=lambda job: job.__name__,
+)
+def test_built_in_operators_run_no_python_and_no_cross_join(spark, tmp_path, monkeypatch, job):
+    plans = []
+
+    def recording(action):
+        return lambda df: plans.append(df._jdf.queryExecution().toString()) or action(df)
+
+    for name in ("checkpoint", "collect"):
+        monkeypatch.setattr(DataFrame, name, recording(getattr(DataFrame, name)))
+    texts = [f"{prose(1, 9)}\n{prose(2, 9)}"] * 2
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    assert len(job(spark, str(tmp_path)).collect()) == 2
+    assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", "".join(plans))
