@@ -12,6 +12,7 @@ In both passes the sketches are compared first, and only members with a likely p
 text. They get it once for all the buckets of a pivot, not once for each band.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from functools import reduce
 from itertools import batched
@@ -101,10 +102,8 @@ def _connect(
         return connected_components(edges)
 
     first = connected(screened(_pivot_tiles(members, block_size)))
-    others = members.where("node != pivot").select(
-        F.struct("pivot", "bucket").alias("group"), "node", F.col("node").alias("label")
-    )
-    suspects = screened(_block_tiles(_relabel(others, first), block_size))
+    others = _merge_overlapping(members, minhash.bands).withColumn("label", F.col("node"))
+    suspects = screened(_block_tiles(checkpoint(_relabel(others, first)), block_size))
     suspects = suspects.select(F.col("tile.group.pivot").alias("group"), "node", "label")
     return first, connected(_block_tiles(checkpoint(suspects.distinct()), block_size))
 
@@ -160,6 +159,19 @@ def _pivot_tiles(members: DataFrame, block_size: int) -> DataFrame:
     return seated.distinct().withColumns({"held": held, "probing": ~held, "label": F.col("node")})
 
 
+def _merge_overlapping(members: DataFrame, bands: int) -> DataFrame:
+    """The `node`s other than pivots by `group`: a bucket, or all the buckets of one pivot.
+
+    Those are merged when they overlap so much that their union has fewer pairs than they have.
+    """
+    others = members.where("node != pivot")
+    unions = others.groupBy("pivot", "company").agg(F.count_distinct("node").alias("union"))
+    merged = unions.where(F.col("company") >= F.col("union") * math.sqrt(bands))
+    merged = broadcast_if_small(merged.select("pivot", "union"))
+    group = F.struct("pivot", F.when(F.isnull("union"), F.col("bucket")).alias("bucket"))
+    return others.join(merged, "pivot", "left").select(group.alias("group"), "node").distinct()
+
+
 def _block_tiles(members: DataFrame, block_size: int) -> DataFrame:
     """Tiles in which every two members of a `group` meet, unless both are of its `main` label.
 
