@@ -134,10 +134,8 @@ def fit_event_studies(
 
 def event_coefficients(models: DataFrame) -> DataFrame:
     """One row per model `name` and `month_start`, with `beta` and `se`."""
-    monthly = models.select("*", F.posexplode("months").alias("at", "month_start"))
-    return monthly.selectExpr(
-        "name", "month_start", "beta[at] AS beta", "sqrt(covariance[at][at]) AS se"
-    )
+    entry = "struct(month AS month_start, beta[at] AS beta, sqrt(covariance[at][at]) AS se)"
+    return models.selectExpr("name", f"inline(transform(months, (month, at) -> {entry}))")
 
 
 def event_summary(models: DataFrame) -> DataFrame:

@@ -133,7 +133,8 @@ def monthly_panel_refresh(spark: SparkSession, data_dir: str, **options) -> Data
         ledger = spark.read.schema(LEDGER_SCHEMA).parquet(run.path("panel_ledger"))
         unseen = _unseen_rows(feed, ledger.where(F.col("load") < table.version), days)
         load(checkpoint(unseen), f"delivery {table.version}")
-    seen.replace(files, f"through version {table.version}")
+    if run.as_of is None:
+        seen.replace(files, f"through version {table.version}")
 
     kept = (F.col("delivery") == "history") | (F.col("delivery") != table.label)
     previous_mean = F.when(kept, F.col("mean_value")).otherwise(F.col("previous_mean"))
