@@ -2,7 +2,8 @@
 
 A network with an embedding for every spelling learns a few thousand labelled texts by heart. It
 generalises when it sees only the commonest words, for context, and the words and n-grams that are
-significantly more frequent among the positive texts.
+significantly more frequent among the positive texts. A stem that recurs in several forms within a
+text counts several times, which tells it from a chance match after only a few texts.
 """
 
 from dataclasses import dataclass
@@ -29,8 +30,11 @@ GRAM_SIZES = (3, 4, 5, 6)
 _MAX_CUES = 8192
 _COMMON_WORDS = 64
 
+# An n-gram counts once for each different word of a text that holds it, up to so many times.
+_MAX_FORMS = 4
+
 # The least log likelihood ratio and log odds ratio of a cue.
-_SIGNIFICANT = 6.0
+_SIGNIFICANT = 7.5
 _MIN_EVIDENCE = 1.0
 
 # The low bits of a hash, which hold the index of a text in its chunk while texts are counted.
@@ -82,14 +86,16 @@ def first_of_near_copies(texts: pa.Array, labels: np.ndarray, probes: int = 8) -
 
 
 class _TextCounts:
-    """In how many texts, and in how many positive ones, each feature occurs."""
+    """How often each feature occurs in all texts and in positive ones; see `_MAX_FORMS`."""
 
     def __init__(self) -> None:
         self.keys = np.zeros(0, np.uint64)
         self.texts, self.positives = np.zeros((2, 0), np.int32)
 
     def add(self, hashes: np.ndarray, owners: np.ndarray, positive: np.ndarray) -> None:
-        pairs = distinct(hashes & ~_TEXT_BITS | owners.view(np.uint64))
+        pairs = np.sort(hashes & ~_TEXT_BITS | owners.view(np.uint64))
+        earlier, later = pairs[:-_MAX_FORMS], pairs[_MAX_FORMS:]
+        pairs = np.append(pairs[:_MAX_FORMS], later[later != earlier])
         keys = distinct(np.concatenate([self.keys, pairs & ~_TEXT_BITS]))
         known, places = np.searchsorted(keys, self.keys), np.searchsorted(keys, pairs, "right") - 1
         texts = np.bincount(places, minlength=len(keys)).astype(np.int32)

@@ -54,8 +54,8 @@ class ToxicitySettings:
         steps: Gradient steps after each search, of `batch` windows each.
     """
 
-    window: int = 64
-    stride: int = 48
+    window: int = 128
+    stride: int = 96
     embedding: int = 8
     hidden: int = 16
     max_texts: int = 6000

@@ -7,9 +7,11 @@ import pyarrow as pa
 import pytest
 
 from shiftgauge.llm import queries
+from shiftgauge.llm.cues import select_cues
 from shiftgauge.llm.recurrent import forward, initial_weights
 from shiftgauge.llm.sampling import labelled_sample, text_identity
 from shiftgauge.llm.toxicity import drop_toxic, fit_toxicity, with_toxicity
+from shiftgauge.llm.words import character_grams
 from tests.llm.corpora import by_id, documents, is_held_out, prose, table
 from tests.support import frame
 
@@ -55,6 +57,15 @@ def test_new_forms_and_the_end_of_a_long_text_are_caught(model):
     assert (model.scores(pa.array([long, prose("a", 30), "word"])) < 0.1).all()
 
 
+@pytest.mark.parametrize(("texts", "learned"), [(1, False), (2, True)])
+def test_a_stem_in_many_forms_is_a_cue_after_two_texts_but_not_one(texts, learned):
+    forms = " ".join(f"zqwyx{ending}" for ending in "abcdefghik")
+    sample = [f"{prose(index, 200)} {forms * (index < texts)}" for index in range(50)]
+    grams = select_cues(pa.array(sample), np.arange(50) < 10)[1]
+    stem = character_grams(pa.array(["zqwyx"]), [6])[0][:1]
+    assert (grams.rows(stem)[0] >= 0) == learned
+
+
 def test_texts_without_words_score_zero_and_stay(spark, model):
     docs = documents(spark, [None, "", " ?! ", insulting("c", 40)])
     scored = by_id(with_toxicity(docs, model))
