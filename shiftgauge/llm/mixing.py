@@ -3,6 +3,8 @@
 Words are summed per source, each source gets a repetition rate, and every document is emitted
 floor(rate) times plus one hash-seeded Bernoulli copy. Only the sums are shuffled; the documents of
 the largest sources meet their rates by broadcast. Everything is a built-in expression.
+
+Chance can leave a source of few documents far from its target; `redraw_strays` draws those again.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -20,6 +22,9 @@ Weighting = Callable[[DataFrame], DataFrame]
 
 _DRAW_BITS = 53
 
+# By Hoeffding's bound, a draw misses its target by so many times `spread` thrice in 100 million.
+_WIDEST_MISS = 3
+
 
 def word_count() -> Column:
     """The number of words in `text`, as parted by ASCII white space; 0 for null."""
@@ -55,33 +60,58 @@ def source_rates(
     The sources share `volume` times the words of the corpus by weight. No target exceeds
     `max_repeats` times its source; the excess goes to the others by weight, and is left unfilled
     if all are full. Null is a source of its own. A source without words or weight has rate 0.
+    `spread` is the root of the summed squares of its sizes, and `attempt` numbers its draw.
     """
     if volume < 0 or max_repeats <= 0:
         raise ValueError("volume must not be negative, and max_repeats must be positive")
-    sizes = docs.groupBy("source").agg(
-        F.count("*").alias("n_docs"), F.sum(word_count()).alias("source_size")
+    sizes = docs.select("source", word_count().alias("size")).groupBy("source")
+    sizes = sizes.agg(
+        F.count("*").alias("n_docs"),
+        F.sum("size").alias("source_size"),
+        F.sqrt(F.sum(F.pow("size", 2))).alias("spread"),
     )
     sources = checkpoint(weighting(sizes))
     ceiling = F.col("source_size") * float(max_repeats)
     target = F.least(ceiling, F.col("weight") * _words_per_weight(sources, ceiling, volume))
     rate = F.zeroifnull(F.try_divide(target, "source_size"))
-    return sources.withColumns({"target": target, "rate": rate})
+    return sources.withColumns({"target": target, "rate": rate, "attempt": F.lit(0)})
+
+
+def redraw_strays(
+    docs: DataFrame, rates: DataFrame, tolerance: float = 0.02, attempts: int = 32, seed: int = 0
+) -> DataFrame:
+    """`rates`, with each source's `attempt` set to its first draw within `tolerance` of the target.
+
+    Every attempt is a whole new set of Bernoulli draws at the same rate (rejective sampling, after
+    Hajek, 1964). If none of the `attempts` is near enough, the nearest is taken, and the first of
+    equals. Sources too large to stray keep their first draw unseen. Mix with the same `seed`.
+    """
+    if tolerance < 0 or attempts < 1:
+        raise ValueError("tolerance must not be negative, and there must be at least one attempt")
+    allowed = F.col("target") * tolerance
+    may_stray = (F.col("rate") % 1 > 0) & (F.col("spread") * _WIDEST_MISS > allowed)
+    numbers = F.explode(F.sequence(F.lit(0), F.lit(attempts - 1)))
+    miss = F.greatest(F.abs(F.col("taken") - F.col("target")), allowed)
+    chosen = (
+        _rated(docs, rates.where(may_stray), seed)
+        .withColumn("attempt", numbers)
+        .groupBy("stratum", "target", "attempt")
+        .agg(F.sum(F.col("size") * _copies()).alias("taken"))
+        .groupBy("stratum")
+        .agg(F.min(F.struct(miss, "attempt"))["attempt"].alias("chosen"))
+    )
+    redrawn = rates.withColumn("stratum", F.struct("source")).join(chosen, "stratum", "left")
+    return checkpoint(redrawn.withColumn("attempt", F.zeroifnull("chosen")).select(rates.columns))
 
 
 def with_copies(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
     """Add each row's `size` in words, its source's `source_size` and `target`, and its `copies`.
 
     `rates` comes from `source_rates`; rows of a source that it lacks are left out. The draw is a
-    hash of the seed, id and text, so reruns and retried tasks agree, and so do repeated rows.
+    hash of the seed, id, text and attempt, so reruns, retried tasks and repeated rows agree.
     A null or empty text has size 0 and is copied at its source's rate like any other.
     """
-    bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 64 - _DRAW_BITS)
-    rows = packed(docs, stratum=F.struct("source"), size=word_count(), draw=bits / 2.0**_DRAW_BITS)
-    lookup = rates.withColumn("stratum", F.struct("source"))
-    whole = F.floor("rate")
-    copies = whole + (F.col("draw") < F.col("rate") - whole).cast("long")
-    rated = join_hot_keys(rows, lookup, "stratum", frequency="n_docs")
-    return unpacked(rated, "size", "source_size", "target", copies=copies)
+    return unpacked(_rated(docs, rates, seed), "size", "source_size", "target", copies=_copies())
 
 
 def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
@@ -91,6 +121,21 @@ def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
     return unpacked(with_copies(rows, rates, seed).select("row", repeats))
 
 
+def _rated(docs: DataFrame, rates: DataFrame, seed: int) -> DataFrame:
+    """Each packed row with its `size`, its seeded `hash` and its source's row of `rates`."""
+    seeded = F.xxhash64(F.lit(seed), "doc_id", "text")
+    rows = packed(docs, stratum=F.struct("source"), size=word_count(), hash=seeded)
+    lookup = rates.withColumn("stratum", F.struct("source"))
+    return join_hot_keys(rows, lookup, "stratum", frequency="n_docs")
+
+
+def _copies() -> Column:
+    """The whole part of `rate`, and one more with the probability of its fraction."""
+    bits = F.shiftrightunsigned(F.xxhash64("hash", "attempt"), 64 - _DRAW_BITS)
+    whole = F.floor("rate")
+    return whole + (bits / 2.0**_DRAW_BITS < F.col("rate") - whole).cast("long")
+
+
 def _words_per_weight(sources: DataFrame, ceiling: Column, volume: float) -> float:
     """Raise the words per unit of weight until no further source reaches its ceiling."""
     level = 0.0

@@ -16,7 +16,7 @@ from shiftgauge.llm.exact_dedup import exact_duplicates
 from shiftgauge.llm.identifiers import KINDS
 from shiftgauge.llm.language import fit_languages, with_language
 from shiftgauge.llm.line_dedup import drop_repeated_lines
-from shiftgauge.llm.mixing import cycling_weights, source_rates, with_copies
+from shiftgauge.llm.mixing import cycling_weights, redraw_strays, source_rates, with_copies
 from shiftgauge.llm.near_dedup import near_duplicates
 from shiftgauge.llm.sanitising import disclosing_terms, sanitise
 from shiftgauge.llm.sharding import assign_shards
@@ -46,7 +46,8 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
 
 def mixture_rates(docs: DataFrame) -> DataFrame:
     """Rates for 150% of the words, with sources weighing 5, 2, 1 in turn and used twice at most."""
-    return source_rates(docs, cycling_weights([5, 2, 1]), volume=1.5, max_repeats=2)
+    rates = source_rates(docs, cycling_weights([5, 2, 1]), volume=1.5, max_repeats=2)
+    return redraw_strays(docs, rates)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from shiftgauge.llm.mixing import (
     cycling_weights,
     mix_sources,
     named_weights,
+    redraw_strays,
     source_rates,
     with_copies,
 )
@@ -70,6 +71,27 @@ def test_mixture_of_the_sample_corpus(spark, corpus_dir):
     assert {row.source: row.target for row in found.values()} == pytest.approx(targets)
     assert {row.source: row.source_size for row in found.values()} == sizes
     assert all(abs(taken[name] - targets[name]) < 2 * squares[name] ** 0.5 for name in sizes)
+    assert dict(taken) == pytest.approx(targets, rel=0.05)
+
+
+def test_only_sources_that_stray_are_drawn_again(spark):
+    small = [None, *"abcdefghi"]
+    rows = [(i, "w " * (1 + i % 29), None, small[i % 10]) for i in range(400)]
+    rows += [(i, "w", None, "large") for i in range(400, 30_000)] + [(None, None, None, "wordless")]
+    docs = frame(spark, rows, SCHEMA)
+    rates = source_rates(docs, named_weights({"large": 50}, default=1), volume=1.5)
+
+    def misses(rates):
+        taken = with_copies(docs, rates).selectExpr("source", "target", "size * copies AS taken")
+        totals = taken.where("target > 0").groupBy("source", "target").sum("taken").collect()
+        return {source: abs(words / target - 1) for source, target, words in totals}
+
+    redrawn = redraw_strays(docs, rates, tolerance=0.02)
+    strays = {source for source, miss in misses(rates).items() if miss > 0.02}
+    assert strays and strays == {row.source for row in redrawn.where("attempt > 0").collect()}
+    assert max(misses(redrawn).values()) <= 0.02
+    assert tuples(redrawn.drop("attempt")) == tuples(rates.drop("attempt"))
+    assert tuples(redraw_strays(docs.repartition(5), rates, tolerance=0.02)) == tuples(redrawn)
 
 
 def test_negative_weights_are_refused():
