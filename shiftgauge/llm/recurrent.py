@@ -34,13 +34,15 @@ def forward(
 ) -> tuple[np.ndarray, Callable[[np.ndarray], tuple[Weights, np.ndarray]]]:
     """The logit of each window, and the function that propagates gradients back from the logits.
 
-    `inputs` is (steps, features, windows) and `present` (steps, windows); attention ignores the
-    steps that are not present. The function needs `learning`. It returns the gradients of the
-    weights and of the inputs.
+    `inputs` is (steps, features, windows) and `present` (steps, windows); steps that are not present
+    change no state and get no attention. The function needs `learning`. It returns the gradients
+    of the weights and of the inputs.
     """
     steps, _, windows = inputs.shape
     hidden = weights["state"].shape[2]
     both = np.stack([inputs, inputs[::-1]], axis=1)
+    live = np.stack([present, present[::-1]], axis=1)[:, :, None]
+    padded = ~live.all(axis=(1, 2, 3))
     states = np.zeros((steps + 1, 2, hidden, windows), inputs.dtype)
     trace = []
     for step in range(steps):
@@ -49,19 +51,23 @@ def forward(
         carried = weights["state"] @ states[step]
         gates = sigmoid(fresh[:, hidden:] + carried[:, hidden:])
         update, reset = gates[:, :hidden], gates[:, hidden:]
+        if padded[step]:
+            update *= live[step]
         proposal = np.tanh(fresh[:, :hidden] + reset * carried[:, :hidden])
         np.add(states[step], update * (proposal - states[step]), out=states[step + 1])
         if learning:
             trace.append((update, reset, proposal, carried[:, :hidden]))
 
-    outputs = np.concatenate([states[1:, 0], states[:0:-1, 1]], axis=1)
-    energy = np.where(present, weights["attention"] @ outputs, -np.inf)
+    onward, reverse = states[1:, 0], states[:0:-1, 1]
+    heads = np.stack([weights["attention"], weights["output"]])
+    energy, votes = (heads[:, :hidden] @ onward + heads[:, hidden:] @ reverse).swapaxes(0, 1)
+    energy = np.where(present, energy, -np.inf)
     attention = np.exp(energy - energy.max(axis=0))
     attention /= attention.sum(axis=0)
-    votes = weights["output"] @ outputs
     pooled = (attention * votes).sum(axis=0)
 
     def backward(d_logits: np.ndarray) -> tuple[Weights, np.ndarray]:
+        outputs = np.concatenate([onward, reverse], axis=1)
         d_votes = attention * d_logits
         d_energy = d_votes * (votes - pooled)
         d_outputs = weights["output"][:, None] * d_votes[:, None]

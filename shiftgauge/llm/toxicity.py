@@ -128,17 +128,19 @@ class ToxicityModel:
         self, words: Words, starts: np.ndarray, lengths: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """The word ids of windows as (steps, windows), and which of them are not padding."""
-        steps = np.arange(self.settings.window)[:, None]
+        steps = np.arange(lengths.max())[:, None]
         return words.ids[starts + np.minimum(steps, lengths - 1)], steps < lengths
 
     def _logits(
         self, words: Words, spellings: _Spellings, starts: np.ndarray, lengths: np.ndarray
     ) -> np.ndarray:
+        """The logit of each window. Windows of like length share a batch, to save padding."""
         embedded, logits = self._embed(spellings), np.empty(len(starts))
+        by_length = np.argsort(lengths, kind="stable")
         for first in range(0, len(starts), _SCORING_BATCH):
-            batch = slice(first, first + _SCORING_BATCH)
+            batch = by_length[first : first + _SCORING_BATCH]
             ids, present = self._lay_out(words, starts[batch], lengths[batch])
-            logits[batch] = forward(self.weights, _inputs(embedded, ids, present), present)[0]
+            logits[batch] = forward(self.weights, _inputs(embedded, ids), present)[0]
         return logits
 
     def _gradients(
@@ -148,7 +150,7 @@ class ToxicityModel:
         used, places = np.unique(ids, return_inverse=True)
         spellings = spellings.take(used)
         embedded = self._embed(spellings)
-        logits, backward = forward(self.weights, _inputs(embedded, places, present), present, True)
+        logits, backward = forward(self.weights, _inputs(embedded, places), present, True)
         gradients, d_inputs = backward((sigmoid(logits) - toxic) / len(toxic))
         d_embedded = np.zeros_like(embedded)
         np.add.at(d_embedded, places[present], d_inputs.mT[present])
@@ -241,8 +243,8 @@ def _score(model: ToxicityModel) -> Column:
     return toxicity(text_or_empty())
 
 
-def _inputs(embedded: np.ndarray, ids: np.ndarray, present: np.ndarray) -> np.ndarray:
-    return np.ascontiguousarray(embedded.take(ids, axis=0).mT) * present[:, None]
+def _inputs(embedded: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    return np.ascontiguousarray(embedded.take(ids, axis=0).mT)
 
 
 def _embeddings(evidence: np.ndarray, size: int, random: np.random.Generator) -> np.ndarray:

@@ -50,6 +50,14 @@ def test_gradients_agree_with_finite_differences():
             assert gradient[index] == pytest.approx((above - below) / 2e-6, abs=1e-6)
 
 
+def test_padding_changes_no_logit():
+    draw = np.random.default_rng(1)
+    weights = {name: draw.normal(size=w.shape) for name, w in initial_weights(3, 2, draw).items()}
+    inputs, present = draw.normal(size=(9, 3, 2)), np.arange(9)[:, None] < [4, 9]
+    alone = forward(weights, inputs[:4, :, :1], present[:4, :1])[0]
+    assert forward(weights, inputs, present)[0][0] == pytest.approx(alone[0])
+
+
 def test_new_forms_and_the_end_of_a_long_text_are_caught(model):
     long = prose("long", 30_000)
     toxic = [f"{prose('a', 30)} ZQWYXO, zqwyxiest!", f"{long} zqwyx zqwyxer", insulting("b", 60)]
