@@ -23,12 +23,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from shiftgauge.llm.rows import BROADCAST_KEYS, document_key, one_row_per_group, text_or_empty
+from shiftgauge.llm.rows import (
+    BROADCAST_KEYS,
+    document_key,
+    join_documents,
+    one_row_per_group,
+    text_or_empty,
+)
 from shiftgauge.llm.sketches import SEAT, SIGNATURE, MinHash, confirm_tiles, screen_tiles
 from shiftgauge.llm.words import chunked
 from shiftgauge.operators.components import connected_components
 from shiftgauge.operators.joins import broadcast_if_small
-from shiftgauge.session import checkpoint, shuffle_partitions
+from shiftgauge.session import checkpoint, counted_checkpoint, shuffle_partitions
 
 # Documents in one block of a tile, on average. A task holds the shingles of one block at a time.
 BLOCK_SIZE = 256
@@ -88,14 +94,14 @@ def _connect(
     """The components of the nodes after the first pass, and of those after the second."""
     members = checkpoint(_with_pivots(_bucket_members(sets)))
     involved = sets.select("key", "node", "sketch").join(members.select("node").distinct(), "node")
-    involved = broadcast_if_small(involved, BROADCAST_KEYS)
-    sketched_texts = checkpoint(texts.join(involved, "key").drop("key").dropDuplicates(["node"]))
+    involved, size = counted_checkpoint(involved)
+    sketches = (F.broadcast(involved) if size <= BROADCAST_KEYS else involved).drop("key")
+    sketched_texts = join_documents(texts, involved, size, "inner")
+    sketched_texts = checkpoint(sketched_texts.drop("key").dropDuplicates(["node"]))
 
     def screened(tiles: DataFrame) -> DataFrame:
         seats = tiles.select(*SEAT)
-        return _by_tile(
-            seats.join(involved.drop("key"), "node"), screen_tiles, minhash, seats.schema
-        )
+        return _by_tile(seats.join(sketches, "node"), screen_tiles, minhash, seats.schema)
 
     def connected(tiles: DataFrame) -> DataFrame:
         edges = _by_tile(tiles.join(sketched_texts, "node"), confirm_tiles, minhash, _EDGES)

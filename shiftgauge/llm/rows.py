@@ -1,13 +1,19 @@
 """Carrying a caller's rows through an operator, and finding them again afterwards."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shiftgauge.operators.joins import broadcast_if_small
+from shiftgauge.session import checkpoint, counted_checkpoint
 
-# Document keys that may be broadcast, about 30 MB. Beyond that, the documents are shuffled.
+# Document keys that may be broadcast, about 30 MB.
 BROADCAST_KEYS = 250_000
 
+# The 64-bit words of the Bloom filter, and the keys at which it lets about 40% of all others pass.
+_FILTER_WORDS = 1 << 20
+FILTERED_KEYS = 30_000_000
+
 
 def text_or_empty() -> Column:
     """The `text` column as valid UTF-8, with null read as empty."""
@@ -34,10 +40,26 @@ def unpacked(rows: DataFrame, *names: str, **columns: Column) -> DataFrame:
     return rows.withColumns(columns).select(*own, *names, *columns)
 
 
+def join_documents(rows: DataFrame, findings: DataFrame, size: int, how: str) -> DataFrame:
+    """Join wide `rows` to stored `findings` on the document `key`, moving as few as possible.
+
+    `how` is inner, left or left_anti, and `size` counts the findings. Few are broadcast. More are
+    folded into a Bloom filter of fixed size, and only the rows that pass it are shuffled. All rows
+    are shuffled only if there are enough to fill the filter. The result is the same each way.
+    """
+    if size <= BROADCAST_KEYS:
+        return rows.join(F.broadcast(findings), "key", how)
+    if size > FILTERED_KEYS:
+        return rows.join(findings, "key", how)
+    likely, unlisted = _split_by_filter(rows, findings)
+    joined = likely.join(findings, "key", how)
+    return joined if how == "inner" else joined.unionByName(unlisted, allowMissingColumns=True)
+
+
 def without_documents(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows of `docs` whose document `key` is not among `keys`."""
-    listed = broadcast_if_small(keys.select("key"), BROADCAST_KEYS)
-    return unpacked(packed(docs, key=document_key()).join(listed, "key", "left_anti"))
+    listed, size = counted_checkpoint(keys.select("key"))
+    return unpacked(join_documents(packed(docs, key=document_key()), listed, size, "left_anti"))
 
 
 def one_row_per_group(docs: DataFrame, groups: DataFrame) -> DataFrame:
@@ -45,8 +67,24 @@ def one_row_per_group(docs: DataFrame, groups: DataFrame) -> DataFrame:
 
     A row that is alone in its group is passed through. Of a repeated keeper, one row stays.
     """
-    members = groups.where("group_size > 1").select("key", F.expr("key = keeper").alias("stays"))
-    members = broadcast_if_small(members.distinct(), BROADCAST_KEYS)
-    rows = packed(docs, key=document_key())
-    keepers = rows.join(members.where("stays"), "key", "left_semi").dropDuplicates(["key"])
-    return unpacked(rows.join(members, "key", "left_anti").unionByName(keepers))
+    members = groups.where("group_size > 1").groupBy("key", F.expr("key = keeper").alias("stays"))
+    surplus = checkpoint(members.count().where("NOT stays OR count > 1"))
+    single = without_documents(docs, surplus)
+    repeated, size = counted_checkpoint(surplus.where("stays").select("key"))
+    if not size:
+        return single
+    copies = join_documents(packed(docs, key=document_key()), repeated, size, "inner")
+    return single.union(unpacked(copies.dropDuplicates(["key"])))
+
+
+def _split_by_filter(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose `key` may be among `keys`, and those whose key is certainly not."""
+    hashed = F.xxhash64("key")
+    word = F.pmod(hashed, F.lit(_FILTER_WORDS)).alias("filter_word")
+    places = (F.shiftrightunsigned(hashed, shift).cast("int") % 64 for shift in (40, 46, 52))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    mask = reduce(lambda left, right: left.bitwiseOR(right), bits)
+    words = F.broadcast(checkpoint(keys.groupBy(word).agg(F.bit_or(mask).alias("filter_bits"))))
+    probed = rows.select("*", word).join(words, "filter_word", "left")
+    passes = F.col("filter_bits").bitwiseAND(mask).eqNullSafe(mask)
+    return probed.where(passes).select(rows.columns), probed.where(~passes).select(rows.columns)

@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from shiftgauge.llm.counting import summed
 from shiftgauge.llm.identifiers import Span, find_identifiers, may_hold_identifiers
-from shiftgauge.llm.rows import BROADCAST_KEYS, document_key, packed, text_or_empty, unpacked
+from shiftgauge.llm.rows import document_key, join_documents, packed, text_or_empty, unpacked
 from shiftgauge.llm.words import CHUNK_ROWS, chunked, distinct, hash_strings, plain_words
 from shiftgauge.session import checkpoint, counted_checkpoint
 
@@ -123,7 +123,7 @@ def sanitise(docs: DataFrame, terms: DataFrame) -> DataFrame:
             results[row] = _rewrite(texts[row].as_py(), replacements)
         return pa.array(results, result_type)
 
-    rows = rows.join(F.broadcast(edits) if size <= BROADCAST_KEYS else edits, "key", "left")
+    rows = join_documents(rows, edits, size, "left")
     rows = rows.select("row", rewrite("text", "edits").alias("new"))
     return unpacked(rows, text=F.coalesce("new.text", "row.text"), spans=F.col("new.spans"))
 

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from shiftgauge.llm import near_dedup, queries
+from shiftgauge.llm import near_dedup, queries, rows
 from shiftgauge.llm.near_dedup import drop_near_duplicates, near_duplicates
 from shiftgauge.llm.sketches import MinHash
 from tests.llm.corpora import ODD_TEXTS, SCHEMA, documents, prose, spaced, table
@@ -83,7 +83,9 @@ def test_odd_sketches_estimate_high_similarities():
     assert abs(np.mean(errors)) < 0.005 and np.std(errors) < 0.03
 
 
-def test_one_row_of_each_group_stays_with_repeated_and_null_ids(spark):
+@pytest.mark.parametrize("broadcast_keys", [rows.BROADCAST_KEYS, 0])
+def test_one_row_of_each_group_stays_with_repeated_and_null_ids(spark, monkeypatch, broadcast_keys):
+    monkeypatch.setattr(rows, "BROADCAST_KEYS", broadcast_keys)
     text, other = prose(1, 100), prose(2, 100)
     ids_and_texts = [
         (5, text), (5, text), (None, text), (9, f"{text} more"), (5, other), (7, None), (8, None)

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame
 
 import corpus_pipeline
-from shiftgauge.llm import queries, rows
-from shiftgauge.llm.exact_dedup import drop_exact_duplicates
+from shiftgauge.llm import queries
 from tests.llm.corpora import ODD_TEXTS, SCHEMA, documents, prose, table
 from tests.support import frame, tuples
 
@@ -28,7 +27,7 @@ JOBS = [
 
 CLASHING = (
     "row key Score size count label toxic rate copies target shard slot stratum cell draw node "
-    "content word term spans lines identity held_out item_id a.b"
+    "content word term spans lines identity held_out item_id hash attempt spread a.b"
 ).split()
 
 
@@ -101,15 +100,6 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, corpus_dir, tmp_path):
     assert tuples(corpus_pipeline.run(spark, corpus_dir, str(tmp_path / "out"))) == result
 
 
-def test_keys_beyond_the_bound_are_not_broadcast(spark, monkeypatch, many_partitions):
-    docs = documents(spark, ["a", "a", "b", "b", "c"])
-    expected = tuples(drop_exact_duplicates(docs))
-    monkeypatch.setattr(rows, "BROADCAST_KEYS", 3)
-    shuffled = drop_exact_duplicates(docs)
-    assert tuples(shuffled) == expected
-    assert "Broadcast" not in shuffled._jdf.queryExecution().executedPlan().toString()
-
-
 @pytest.mark.parametrize(
     "job",
     [
