@@ -22,13 +22,13 @@ _PADDING = " \t\r"
 _RUNS = "array<struct<start:int,end:int>>"
 
 
-def drop_repeated_lines(docs: DataFrame, min_chars: int = 32) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, min_chars: int = 2) -> DataFrame:
     """Delete from `text` every run of lines that has `min_chars` characters and an earlier copy.
 
     Lines end at a line feed and are compared without surrounding blanks, tabs and carriage returns.
-    Each counts its characters plus one, so a short line such as "Yes." goes only as part of a
-    longer run. Copies are ordered by id, null last, then by line; they may lie in the same
-    document.
+    Each counts its characters plus one. By default, every later copy of a non-blank line thus goes,
+    however short, and a blank line goes only as part of a longer repeated run. Copies are ordered
+    by id, null last, then by line; they may lie in the same document.
 
     Adds `n_lines`, `n_removed` and `removed_runs`, the maximal deleted ranges of line numbers (from
     0, end exclusive). No row is dropped: a text that loses all its lines becomes empty, and null

@@ -58,7 +58,7 @@ def test_suffix_array_and_common_prefixes(spark):
     assert list(map(tuple, found.orderBy("position").collect())) == expected[1:]
 
 
-@pytest.mark.parametrize("min_chars", [1, 14])
+@pytest.mark.parametrize("min_chars", [1, 2, 14, 32])
 def test_random_runs_of_short_lines(spark, min_chars):
     draw = random.Random(min_chars)
     lines = ["", "a", " a\r", "bb", "ccccc", "a longer line here", "é漢"]
@@ -73,7 +73,15 @@ def test_one_line_repeated_throughout_a_long_text(spark):
     assert (row.text, row.removed_runs) == (line, [(1, 4000)])
 
 
+def test_short_footers_stay_only_in_their_first_document(spark):
+    bodies = [f"{prose(index, 6)}\n\n{prose(-index - 1000, 6)}" for index in range(40)]
+    footers = ["All rights reserved.", "*"]
+    texts = [f"{body}\n{footers[index % 2]}" for index, body in enumerate(bodies)]
+    found = by_id(drop_repeated_lines(documents(spark, texts)))
+    assert [found[index].text for index in range(40)] == texts[:2] + bodies[2:]
+
+
 def test_sample_corpus(spark, corpus_dir):
     docs = sorted(table(corpus_dir, "documents"), key=lambda doc: doc["doc_id"])
     result = queries.texts_without_repeated_lines(spark, corpus_dir)
-    assert_as_brute_force(result, [doc["text"] for doc in docs], 32)
+    assert_as_brute_force(result, [doc["text"] for doc in docs], 2)
