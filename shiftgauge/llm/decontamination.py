@@ -3,7 +3,8 @@
 The items are cut into segments and put in an inverted index. Every overlapping passage of every
 document is a query, and block-max WAND retrieves all segments that score above a threshold. Each
 retrieved item is then verified: its question and its answer must occur around the passage, in
-order.
+order. Segments overlap by enough that each excerpt which would pass lies whole in one, and a
+segment's threshold is no higher than the score of its weakest such excerpt, so none is missed.
 
 The documents are never shuffled. The index goes to them, in shards of a bounded size, with term
 statistics that are counted over the whole benchmark.
@@ -46,9 +47,11 @@ class LeakRule:
     """How items are retrieved and verified.
 
     Attributes:
-        segment_words: Most words in an indexed segment. Passages are twice as long and overlap by
-            half, so a copied segment lies whole in one of them.
-        min_bm25: Least BM25 score of a retrieved segment, as a share of its score against itself.
+        segment_words: Most words in an indexed segment. Segments overlap by `min_run` - 1 words or
+            more. Passages are twice as long and overlap by half, so a copied segment lies whole in
+            one of them.
+        min_bm25: The BM25 score, as a share of a segment's score against itself, that always
+            retrieves it. Less is enough where a verbatim excerpt that leaks scores less.
         gram_words: A word overlaps if it lies in a run of so many words that both texts have.
         min_overlap: An item leaks if this share of its question and of its answer overlaps ...
         min_question_overlap: ... or this share of its question, whatever the answer ...
@@ -66,6 +69,26 @@ class LeakRule:
     question_share: float = 0.75
     shard_words: int = 1 << 20
 
+    def __post_init__(self) -> None:
+        if max(self.min_run, self.gram_words) > self.segment_words:
+            raise ValueError("segment_words must be at least min_run and gram_words")
+
+    @property
+    def segment_stride(self) -> int:
+        """Words from the start of one segment to that of the next."""
+        return self.segment_words - max(self.min_run, self.gram_words) + 1
+
+    def shortest_leaks(self, sizes: np.ndarray, questions: np.ndarray) -> np.ndarray:
+        """For items of so many words and question words, the fewest in a row that can leak."""
+
+        def share(part: float, words: np.ndarray) -> np.ndarray:
+            return np.ceil(part * words - 1e-9).astype(np.int64)
+
+        split = np.minimum(questions, sizes - 1)
+        both = share(self.min_overlap, split) + share(self.min_overlap, sizes - split)
+        fewest = np.minimum(both, share(self.min_question_overlap, split))
+        return np.maximum(np.minimum(fewest, self.min_run), self.gram_words)
+
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
     """One row per row of `docs`: `doc_id`, `contaminated`, `item_ids` and the strongest measures.
@@ -105,9 +128,12 @@ def _matches(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame
     items = checkpoint(items.withColumn("shard", F.floor(F.col("through") / rule.shard_words)))
     terms = items.select("shard", F.explode(F.array_distinct("words")).alias("term"))
     frequencies = terms.groupBy("term").count()
-    segments = F.ceil(F.size("words") / rule.segment_words)
+    length = F.least(F.size("words"), F.lit(rule.segment_words))
+    segments = F.ceil((F.size("words") - length) / rule.segment_stride) + 1
     count, mean_length, shards = items.agg(
-        F.count("*"), F.try_divide(F.max("through"), F.sum(segments)), F.collect_set("shard")
+        F.count("*"),
+        F.try_divide(F.sum(segments * length), F.sum(segments)),
+        F.collect_set("shard"),
     ).first()
 
     measures = StructType.fromDDL(", ".join(f"{name} double" for name in _MEASURES))
@@ -165,22 +191,26 @@ class _ItemIndex:
         rarity = np.log1p((count - holders + 0.5) / (holders + 0.5))
 
         sizes = np.diff(self.bounds)
-        pieces = -(-sizes // rule.segment_words)
-        owners = np.repeat(np.arange(len(sizes)), sizes)
-        offsets = np.arange(len(owners)) - self.bounds[owners]
-        segments = bounds_of(pieces)[owners] + offsets * pieces[owners] // sizes[owners]
-        occurrences = segments << 32 | find(self.terms, self.words)
-        postings, repeats = np.unique(occurrences, return_counts=True)
+        self.grams, self.longest = distinct(hash_windows(self.words, rule.gram_words)), sizes.max()
+        owners, starts, lengths = overlapping_windows(
+            self.bounds, rule.segment_words, rule.segment_stride
+        )
+        segments = np.repeat(np.arange(len(owners)), lengths)
+        occurrences = segments << 32 | find(self.terms, self.words)[ranges(starts, lengths)]
+        postings, posted, repeats = np.unique(occurrences, return_inverse=True, return_counts=True)
         entries, terms = postings >> 32, postings & 0xFFFFFFFF
-        damping = _K1 * (1 - _B + _B * np.bincount(segments)[entries] / mean_length)
+        damping = _K1 * (1 - _B + _B * lengths[entries] / mean_length)
         impacts = rarity[terms] * repeats * (_K1 + 1) / (repeats + damping)
         own_scores = np.bincount(entries, impacts)
+        runs = rule.shortest_leaks(sizes, self.questions)[owners]
+        weakest = _weakest_runs(posted, impacts, lengths, runs)
+        thresholds = np.minimum(rule.min_bm25 * own_scores, weakest).clip(impacts.min())
 
-        # Segments with similar own scores have similar impacts, which keeps block maxima tight.
-        order = np.argsort(own_scores)
-        self.segment_items = np.repeat(np.arange(len(sizes)), pieces)[order]
+        # Impacts are shares of the threshold, so similar thresholds keep block maxima tight.
+        order = np.argsort(thresholds)
+        self.segment_items, self.threshold_shares = owners[order], (thresholds / own_scores)[order]
         self.index = BlockMaxIndex.build(
-            terms, np.argsort(order)[entries], impacts / own_scores[entries]
+            terms, np.argsort(order)[entries], impacts / thresholds[entries]
         )
 
     def leaks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,13 +223,13 @@ class _ItemIndex:
 
     def _verified(self, texts: pa.Array) -> Iterator[tuple]:
         rule, words = self.rule, plain_words(texts)
-        spellings, stride = hash_strings(words.vocabulary), rule.segment_words
+        spellings = hash_strings(words.vocabulary)
         hashes, terms = spellings[words.ids], find(self.terms, spellings)[words.ids]
-        rows, starts, lengths = overlapping_windows(words.bounds, 2 * stride, stride)
+        rows, starts, lengths = self._passages(hashes, words.bounds)
         queried = np.repeat(np.arange(len(rows)) << 32, lengths) | terms[ranges(starts, lengths)]
         queried = distinct(queried[queried >= 0])
 
-        for hits in self.index.search(queried >> 32, queried & 0xFFFFFFFF, rule.min_bm25):
+        for hits in self.index.search(queried >> 32, queried & 0xFFFFFFFF, 1.0):
             for passage, segment, score in zip(*hits):
                 row, item = rows[passage], self.segment_items[segment]
                 own = self.words[self.bounds[item] : self.bounds[item + 1]]
@@ -213,7 +243,37 @@ class _ItemIndex:
                     or question >= rule.min_question_overlap
                     or bytes([True] * rule.min_run) in covered.tobytes()
                 ):
-                    yield row, item, min(score, 1.0), question, answer
+                    share = min(score * self.threshold_shares[segment], 1.0)
+                    yield row, item, share, question, answer
+
+    def _passages(self, hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The text, start and length of the passages near a gram of an item; no other can pass."""
+        stride = self.rule.segment_words
+        rows, starts, lengths = overlapping_windows(bounds, 2 * stride, stride)
+        shared = np.flatnonzero(find(self.grams, hash_windows(hashes, self.rule.gram_words)) >= 0)
+        first = np.maximum(starts - self.longest, bounds[rows])
+        last = np.minimum(starts + lengths + self.longest, bounds[rows + 1])
+        near = np.searchsorted(shared, first) < np.searchsorted(shared, last)
+        return rows[near], starts[near], lengths[near]
+
+
+def _weakest_runs(
+    postings: np.ndarray, impacts: np.ndarray, lengths: np.ndarray, runs: np.ndarray
+) -> np.ndarray:
+    """Each segment's lowest score from `runs` of its words in a row, a repeated term counting once.
+
+    `postings` has the posting of every word, for one segment of `lengths` words after another.
+    """
+    order = np.argsort(postings, kind="stable")
+    previous = np.full(len(postings), -1)
+    previous[order[1:]] = np.where(np.diff(postings[order]) == 0, order[:-1], -1)
+    counts = lengths - runs + 1
+    starts, widths = ranges(bounds_of(lengths)[:-1], counts), np.repeat(runs, counts)
+    scores = np.zeros(len(starts))
+    for shift in range(runs.max()):
+        at = starts + np.minimum(shift, widths - 1)
+        scores += impacts[postings[at]] * ((shift < widths) & (previous[at] < starts))
+    return np.minimum.reduceat(scores, bounds_of(counts)[:-1])
 
 
 def _covered(item: np.ndarray, region: np.ndarray, width: int) -> np.ndarray:

@@ -53,6 +53,39 @@ def test_questions_and_answers_are_verified(spark, shard_words):
     assert set(by_id(drop_contaminated(docs, benchmark, rule))) == {5, 6, 7, 8}
 
 
+def test_excerpts_are_found_at_every_offset(spark):
+    common = f"{prose('common', 4)} " * 2
+    items = [
+        f"{prose(f'a{size}', 15)} {common}{prose(f'b{size}', size)}".split() for size in (9, 30, 70)
+    ]
+    benchmark = frame(spark, list(enumerate(map(" ".join, items))), "item_id long, text string")
+    excerpts = [
+        item[start : start + width]
+        for item in items
+        for width in range(12, 29)
+        for start in range(len(item) - width + 1)
+    ]
+    texts = [
+        f"{prose(at, at % 97)} {' '.join(words)} {prose(f'end{at}', 40)}"
+        for at, words in enumerate(excerpts)
+    ]
+
+    def runs(words):
+        return {tuple(words[start : start + 13]) for start in range(len(words) - 12)}
+
+    found = by_id(find_leaks(documents(spark, texts), benchmark))
+    assert [found[at].item_ids for at in range(len(texts))] == [
+        [at for at, item in enumerate(items) if runs(item) & runs(words)] for words in excerpts
+    ]
+
+
+def test_a_short_question_is_found_without_its_long_answer(spark):
+    item = (0, prose("question", 8), prose("answer", 24))
+    benchmark = frame(spark, [item], "item_id long, question string, answer string")
+    docs = documents(spark, [f"{prose(1, 50)} {item[1]} {prose(2, 50)}"])
+    assert find_leaks(docs, benchmark).first().item_ids == [0]
+
+
 def test_an_empty_benchmark_leaves_all_clean(spark):
     benchmark = frame(spark, [], "item_id long, text string")
     assert not find_leaks(documents(spark, ["a b c d e"]), benchmark).first().contaminated
