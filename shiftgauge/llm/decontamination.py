@@ -7,15 +7,19 @@ order. Segments overlap by enough that each excerpt which would pass lies whole
 segment's threshold is no higher than the score of its weakest such excerpt, so none is missed.
 
 The documents are never shuffled. The index goes to them, in shards of a bounded size, with term
-statistics that are counted over the whole benchmark.
+statistics that are counted over the whole benchmark. Executors build the shards and store them in
+the shared folder.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark import SparkFiles, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -34,7 +38,7 @@ from shiftgauge.llm.words import (
     ranges,
 )
 from shiftgauge.operators.ordering import with_running_total
-from shiftgauge.session import checkpoint
+from shiftgauge.session import checkpoint, fresh_dir
 
 # The usual BM25 constants: saturation of term frequency, and strength of length normalisation.
 _K1, _B = 1.2, 0.75
@@ -123,28 +127,47 @@ def drop_contaminated(
 def _matches(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     """The document `key`, `item_id` and measures of each verified leak, one shard after another."""
     texts = docs.select(document_key().alias("key"), text_or_empty().alias("text"))
+    measures = StructType.fromDDL(", ".join(f"{name} double" for name in _MEASURES))
+    schema = StructType([texts.schema["key"], benchmark.select("item_id").schema[0], *measures])
+    found = [docs.sparkSession.createDataFrame([], schema).limit(0)]
+    for path in _store_index(benchmark, rule):
+        docs.sparkSession.sparkContext.addFile(path)
+        search = partial(_search, path.rpartition("/")[2])
+        found.append(checkpoint(texts.mapInArrow(search, schema)))
+    return reduce(DataFrame.unionByName, found)
+
+
+def _search(shard_file: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The leaks of the shard in a file that Spark has fetched to this executor."""
+    with pq.ParquetFile(SparkFiles.get(shard_file)) as stored:
+        index = cloudpickle.loads(stored.read(use_threads=False)["index"][0].as_py())
+    return index.leaks(batches)
+
+
+def _store_index(benchmark: DataFrame, rule: LeakRule) -> list[str]:
+    """Build the shards of the index on the executors, and return the path of each one's file."""
     items = _tokenise_items(benchmark, rule).distinct()
     items = with_running_total(items, items.columns, F.size("words"), "through")
     items = checkpoint(items.withColumn("shard", F.floor(F.col("through") / rule.shard_words)))
     terms = items.select("shard", F.explode(F.array_distinct("words")).alias("term"))
-    frequencies = terms.groupBy("term").count()
+    statistics = terms.distinct().join(terms.groupBy("term").count(), "term")
+    statistics = statistics.withColumnRenamed("shard", "term_shard")
     length = F.least(F.size("words"), F.lit(rule.segment_words))
     segments = F.ceil((F.size("words") - length) / rule.segment_stride) + 1
-    count, mean_length, shards = items.agg(
-        F.count("*"),
-        F.try_divide(F.sum(segments * length), F.sum(segments)),
-        F.collect_set("shard"),
+    count, mean_length = items.agg(
+        F.count("*"), F.try_divide(F.sum(segments * length), F.sum(segments))
     ).first()
 
-    measures = StructType.fromDDL(", ".join(f"{name} double" for name in _MEASURES))
-    schema = StructType([texts.schema["key"], items.schema["item_id"], *measures])
-    found = [docs.sparkSession.createDataFrame([], schema).limit(0)]
-    for shard in shards:
-        own = F.col("shard") == shard
-        statistics = frequencies.join(terms.where(own).select("term").distinct(), "term").toArrow()
-        index = _ItemIndex(items.where(own).toArrow(), statistics, count, mean_length, rule)
-        found.append(checkpoint(texts.mapInArrow(index.leaks, schema)))
-    return reduce(DataFrame.unionByName, found)
+    def build(own_items: pa.Table, own_terms: pa.Table) -> pa.Table:
+        index = _ItemIndex(own_items, own_terms, count, mean_length, rule)
+        return pa.table({"index": [cloudpickle.dumps(index)]})
+
+    spark, schema = benchmark.sparkSession, "index binary"
+    folder = fresh_dir(spark)
+    shards = items.groupBy("shard").cogroup(statistics.groupBy("term_shard"))
+    shards.applyInArrow(build, schema).write.option("maxRecordsPerFile", 1).parquet(folder)
+    files = spark.read.schema(schema).parquet(folder).select(F.input_file_name())
+    return [unquote(uri) for (uri,) in files.collect()]
 
 
 def _tokenise_items(benchmark: DataFrame, rule: LeakRule) -> DataFrame:

@@ -4,6 +4,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from shiftgauge.llm import queries
 from shiftgauge.llm.decontamination import LeakRule, drop_contaminated, find_leaks
@@ -70,12 +71,14 @@ def test_excerpts_are_found_at_every_offset(spark):
         for at, words in enumerate(excerpts)
     ]
 
-    def runs(words):
-        return {tuple(words[start : start + 13]) for start in range(len(words) - 12)}
+    def leaks(item, text):
+        shared = [at for at in range(len(item) - 3) if f" {' '.join(item[at : at + 4])} " in text]
+        covered = {at + shift for at in shared for shift in range(4)}
+        return any(covered.issuperset(range(at, at + 13)) for at in covered)
 
     found = by_id(find_leaks(documents(spark, texts), benchmark))
     assert [found[at].item_ids for at in range(len(texts))] == [
-        [at for at, item in enumerate(items) if runs(item) & runs(words)] for words in excerpts
+        [at for at, item in enumerate(items) if leaks(item, text)] for text in texts
     ]
 
 
@@ -86,6 +89,15 @@ def test_a_short_question_is_found_without_its_long_answer(spark):
     assert find_leaks(docs, benchmark).first().item_ids == [0]
 
 
+def test_the_benchmark_is_indexed_without_being_collected(spark, monkeypatch):
+    items = [(index, prose(index, 30)) for index in range(4)]
+    benchmark = frame(spark, items, "item_id long, text string")
+    docs = documents(spark, [text for _, text in items])
+    monkeypatch.setattr(DataFrame, "toArrow", lambda _: pytest.fail("a table was collected"))
+    found = by_id(find_leaks(docs, benchmark, LeakRule(shard_words=70)))
+    assert [found[index].item_ids for index in range(4)] == [[0], [1], [2], [3]]
+
+
 def test_an_empty_benchmark_leaves_all_clean(spark):
     benchmark = frame(spark, [], "item_id long, text string")
     assert not find_leaks(documents(spark, ["a b c d e"]), benchmark).first().contaminated
