@@ -1,8 +1,9 @@
 """Scoring texts with a class-based bigram model (Brown and others, 1992).
 
 P(word | previous word) = P(class | previous class) * P(word | class). Exchange clustering chooses
-the classes. Words too rare to be placed by their contexts share one class, and the end of a text
-has its own. Every count covers the whole training corpus, and every word keeps its exact count.
+the classes of the frequent words, and each other word joins the class whose contexts suit its own.
+Words too rare to be placed by their contexts share one class, and the end of a text has its own.
+Every count covers the whole training corpus, and every word keeps its exact count.
 
 The commonest words are looked up inside the tasks. Only the occurrences of the others are shuffled
 to meet the vocabulary, so the frequent words that would skew that join never take part in it.
@@ -14,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,7 +28,14 @@ from shiftgauge.session import checkpoint
 # Ids, and classes, of the end of a text and of all rare words. Listed words follow.
 _END, _RARE, _RESERVED = 0, 1, 2
 
-_PARTIAL_SCORES = "n_tokens long, log_counts double, log_classes double, unlisted array<string>"
+# Occurrences of words whose contexts a task holds at a time.
+_CONTEXTS = 1 << 20
+
+# The steps into and out of an unlisted word: as taken for a rare word, and with its own class.
+_STEPS = (("rare_in", "own_in"), ("rare_out", "own_out"))
+
+_UNLISTED = "unlisted array<struct<word:string,context:int,follows:boolean>>"
+_PARTIAL_SCORES = f"n_tokens long, log_counts double, log_classes double, {_UNLISTED}"
 
 
 @dataclass(frozen=True)
@@ -35,7 +43,7 @@ class ClassModel:
     """A fitted model.
 
     Attributes:
-        vocabulary: Every training `word` with its `count`.
+        vocabulary: Every training `word` with its `count` and `word_class`.
         listed: The commonest words, most frequent first; the first has the id after the reserved.
         counts: The training count of each id, and 0 for the id of all unlisted words.
         classes: The class of each id.
@@ -66,8 +74,9 @@ def fit_class_model(
 
     Args:
         classes: Classes that the clustered words share.
-        min_share, min_count: A word is clustered if it has this share of all words, and this count.
-            At most 1 / `min_share` words can, which bounds what the tasks are sent.
+        min_share: Words with this share of all words form the classes by exchange, which bounds
+            what the tasks are sent. The others then join those classes in one pass.
+        min_count: Every word with this count gets one of the classes.
         smoothing: Pseudo-counts that pull each class's transitions towards the class frequencies.
             Within a class, counts are raised by one; unknown words are one more rare word.
         sweeps: How often each word is offered another class.
@@ -85,17 +94,37 @@ def fit_class_model(
     for bits, size, _ in spectrum:
         if remaining > listed_words:
             listed_from, remaining = 2**bits, remaining - size
-    head = vocabulary.where(F.col("count") >= min(listed_from, clustered_from)).toArrow()
-    head = head.sort_by([("count", "descending"), ("word", "ascending")])
-    listed, counts = head["word"].combine_chunks(), np.append([ends, 0], head["count"].to_numpy())
-    clustered = listed.filter(counts[_RESERVED:] >= clustered_from)
 
+    def commonest(words: DataFrame, least: float) -> pa.Table:
+        head = words.where(F.col("count") >= least).toArrow()
+        return head.sort_by([("count", "descending"), ("word", "ascending")])
+
+    clustered = commonest(vocabulary, clustered_from)["word"].combine_chunks()
     size = _RESERVED + len(clustered)
     clustering = exchange_clustering(_bigrams(texts, clustered), size, classes, _RESERVED, sweeps)
-    members = np.bincount(clustering.classes, minlength=_RESERVED + classes)
-    members[_RARE] = types - len(clustered) + 1
-    log_steps = _log_steps(clustering.transitions, members, smoothing)
-    word_classes = np.append(clustering.classes, np.full(len(counts) - size, _RARE))
+    transitions = clustering.transitions
+    placed = docs.sparkSession.createDataFrame(
+        pa.table({"word": clustered, "word_class": clustering.classes[_RESERVED:].astype(np.int32)})
+    )
+    if clustered_from > min_count:
+        contexts = _contexts(texts, clustered, clustering.classes, len(transitions))
+        blocks = -(-words // _CONTEXTS)
+        placed = placed.union(_place(contexts, blocks, transitions, min_count, smoothing))
+    vocabulary = checkpoint(vocabulary.join(placed, "word", "left").fillna({"word_class": _RARE}))
+
+    listed_from = min(listed_from, clustered_from)
+    head = commonest(vocabulary, listed_from)
+    listed, counts = head["word"].combine_chunks(), np.append([ends, 0], head["count"].to_numpy())
+    word_classes = np.append([_END, _RARE], head["word_class"].to_numpy())
+    if clustered_from > min_count:
+        joined = vocabulary.where((F.col("count") < listed_from) & (F.col("word_class") != _RARE))
+        joined = joined if listed_from > min_count else None
+        transitions = _transitions(texts, listed, word_classes, len(transitions), joined)
+
+    members = np.bincount([_END, _RARE], minlength=len(transitions))
+    for word_class, count in vocabulary.groupBy("word_class").count().collect():
+        members[word_class] += count
+    log_steps = _log_steps(transitions, members, smoothing)
     return ClassModel(
         vocabulary, listed, counts, word_classes, log_steps, words + ends, types + (ends > 0)
     )
@@ -111,17 +140,19 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     texts = docs.select("doc_id", text_or_empty().alias("text"))
     partial = _score_listed(texts, model)
     partial = checkpoint(partial.withColumn("row", F.monotonically_increasing_id()))
-    found = (
-        partial.select("row", F.explode("unlisted").alias("word"))
-        .join(model.vocabulary, "word")
-        .groupBy("row")
-        .agg(F.count("*").alias("n_found"), F.sum(F.log10(F.col("count") + 1)).alias("log_found"))
+    tokens = _with_steps(_unlisted_tokens(partial, model.vocabulary), len(model.log_steps))
+    log_steps = F.lit(model.log_steps.ravel())
+    gain = sum(F.zeroifnull(log_steps[F.col(new)] - log_steps[F.col(old)]) for old, new in _STEPS)
+    found = tokens.groupBy("row").agg(
+        F.count("*").alias("n_found"),
+        F.sum(F.log10(F.col("count") + 1)).alias("log_found"),
+        F.sum(gain).alias("log_gain"),
     )
     rows = partial.withColumn("unlisted", F.size("unlisted")).join(found, "row", "left")
     n_tokens, log_counts = F.col("n_tokens"), F.col("log_counts") + F.zeroifnull("log_found")
     unknown = F.col("unlisted") - F.zeroifnull("n_found") + int(model.tokens == 0)
     base_score = log_counts - n_tokens * float(np.log10(model.tokens + model.types + 1))
-    score = log_counts + F.col("log_classes")
+    score = log_counts + F.col("log_classes") + F.zeroifnull("log_gain")
     return rows.select(
         "doc_id",
         "n_tokens",
@@ -157,6 +188,123 @@ def _bigrams(texts: DataFrame, clustered: pa.Array) -> DataFrame:
     )
 
 
+def _contexts(texts: DataFrame, clustered: pa.Array, classes: np.ndarray, size: int) -> DataFrame:
+    """Each unclustered `word`, in several rows, with the two classes around each occurrence."""
+
+    def combine(pending: list[pa.Table]) -> list[pa.RecordBatch]:
+        groups = pa.concat_tables(pending).group_by("word", use_threads=False)
+        lists = groups.aggregate([("context", "list")])
+        return lists.rename_columns(["word", "contexts"]).to_batches()
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pending = []
+        for chunk in chunked(batches):
+            words = spaced_words(chunk["text"])
+            tokens = _unlisted(words, _token_ids(words, clustered)[0], classes, size).flatten()
+            pending.append(pa.table({name: tokens.field(name) for name in ("word", "context")}))
+            if sum(map(len, pending)) >= _CONTEXTS:
+                yield from combine(pending)
+                pending = []
+        if pending:
+            yield from combine(pending)
+
+    return texts.mapInArrow(gather, "word string, contexts array<int>")
+
+
+def _place(
+    contexts: DataFrame, blocks: int, transitions: np.ndarray, min_count: int, smoothing: float
+) -> DataFrame:
+    """For each `word` of `min_count` contexts, the `word_class` under which they are likeliest."""
+    size = len(transitions)
+    mass = transitions.sum(axis=0) + 1
+    sides = np.stack([transitions.T, transitions]) + max(smoothing, 1) * mass / mass.sum()
+    log_chances = np.log(sides / sides.sum(axis=2, keepdims=True))[:, _RESERVED:]
+
+    def choose(rows: pa.Table) -> pa.Table:
+        words = rows["word"].combine_chunks().dictionary_encode()
+        lists = rows["contexts"].combine_chunks()
+        owners = np.repeat(words.indices.to_numpy(), lists.value_lengths().to_numpy())
+        enough = np.bincount(owners) >= min_count
+        kept, count = enough[owners], int(enough.sum())
+        cells = (np.cumsum(enough) - 1)[owners[kept]] * size
+        fits = np.zeros((count, size - _RESERVED))
+        for side, logs in zip(np.divmod(lists.flatten().to_numpy()[kept], size), log_chances):
+            seen = np.bincount(cells + side, minlength=count * size).reshape(count, size)
+            fits += np.einsum("wn,cn->wc", seen, logs)
+        chosen = (fits.argmax(axis=1) + _RESERVED).astype(np.int32)
+        return pa.table({"word": words.dictionary.filter(enough), "word_class": chosen})
+
+    dealt = contexts.withColumn("block", F.pmod(F.xxhash64("word"), F.lit(blocks)))
+    return dealt.groupBy("block").applyInArrow(choose, "word string, word_class int")
+
+
+def _transitions(
+    texts: DataFrame, listed: pa.Array, classes: np.ndarray, size: int, joined: DataFrame | None
+) -> np.ndarray:
+    """The steps from each class to each. `joined` has the unlisted words that are not rare."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunked(batches):
+            words = spaced_words(chunk["text"])
+            ids, _ = _token_ids(words, listed)
+            path = classes[ids]
+            steps = np.bincount(np.roll(path, 1) * size + path, minlength=size * size)
+            tokens = _unlisted(words, ids, classes, size).flatten()
+            unlisted = pa.ListArray.from_arrays([0, len(tokens) if joins else 0], tokens)
+            yield pa.record_batch({"steps": [steps], "unlisted": unlisted})
+
+    joins = joined is not None
+    partial = texts.mapInArrow(count, f"steps array<long>, {_UNLISTED}")
+    partial = checkpoint(partial.withColumn("row", F.monotonically_increasing_id()))
+    steps = partial.select(F.posexplode("steps").alias("step", "count"))
+    if joins:
+        changes = ", ".join(f"{old}, -1L, {new}, 1L" for old, new in _STEPS)
+        tokens = _with_steps(_unlisted_tokens(partial, joined), size)
+        steps = steps.union(tokens.selectExpr(f"stack(4, {changes}) AS (step, count)").dropna())
+    transitions = np.zeros(size * size)
+    for step, total in steps.groupBy("step").sum("count").collect():
+        transitions[step] = total
+    return transitions.reshape(size, size)
+
+
+def _unlisted(words: Words, ids: np.ndarray, classes: np.ndarray, size: int) -> pa.ListArray:
+    """Per text, each unlisted `word`, the classes around it, and whether it `follows` another."""
+    at, among_words = np.flatnonzero(ids == _RARE), np.flatnonzero(ids[ids != _END] == _RARE)
+    before, after = ids[at - 1], ids[at + 1]
+    fields = {
+        "word": words.vocabulary.take(words.ids[among_words]),
+        "context": pa.array((classes[before] * size + classes[after]).astype(np.int32)),
+        "follows": pa.array(before == _RARE),
+    }
+    offsets = np.searchsorted(among_words, words.bounds).astype(np.int32)
+    tokens = pa.StructArray.from_arrays(list(fields.values()), list(fields))
+    return pa.ListArray.from_arrays(offsets, tokens)
+
+
+def _unlisted_tokens(partial: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """The unlisted tokens that `vocabulary` has, each with its `row` and its `place` among them."""
+    tokens = partial.select("row", F.posexplode("unlisted").alias("place", "token"))
+    return tokens.select("row", "place", "token.*").join(vocabulary, "word")
+
+
+def _with_steps(tokens: DataFrame, size: int) -> DataFrame:
+    """Add the `_STEPS` as cells of the transitions. One between two tokens goes to the second."""
+    along, place, own = Window.partitionBy("row").orderBy("place"), F.col("place"), "word_class"
+    before, after = F.expr(f"int(context div {size})"), F.col("context") % size
+    continues = F.col("follows") & (F.lag(place).over(along) == place - 1)
+    continued = F.lead("follows").over(along) & (F.lead(place).over(along) == place + 1)
+    after = F.when(~continued.eqNullSafe(True), after)
+    previous = F.when(continues, F.lag(own).over(along)).otherwise(before)
+    return tokens.withColumns(
+        {
+            "rare_in": before * size + _RARE,
+            "own_in": previous * size + F.col(own),
+            "rare_out": _RARE * size + after,
+            "own_out": F.col(own) * size + after,
+        }
+    )
+
+
 def _log_steps(transitions: np.ndarray, members: np.ndarray, smoothing: float) -> np.ndarray:
     mass = transitions.sum(axis=0) + members
     smoothed = transitions + smoothing * mass / mass.sum()
@@ -174,16 +322,13 @@ def _score_listed(texts: DataFrame, model: ClassModel) -> DataFrame:
             words = spaced_words(chunk["text"])
             ids, bounds = _token_ids(words, listed)
             path = classes[ids]
-            unlisted = np.flatnonzero(ids[ids != _END] == _RARE)
-            offsets = np.searchsorted(unlisted, words.bounds).astype(np.int32)
-            spellings = words.vocabulary.take(words.ids[unlisted])
             yield pa.record_batch(
                 {
                     "doc_id": chunk["doc_id"],
                     "n_tokens": np.diff(bounds),
                     "log_counts": segment_sums(log_counts[ids], bounds),
                     "log_classes": segment_sums(log_steps[np.roll(path, 1), path], bounds),
-                    "unlisted": pa.ListArray.from_arrays(offsets, spellings),
+                    "unlisted": _unlisted(words, ids, classes, len(log_steps)),
                 }
             )
 

@@ -83,6 +83,33 @@ def test_scores_do_not_depend_on_which_words_are_joined(spark, model):
         assert tuple(row) == pytest.approx(tuple(expected[index]))
 
 
+@pytest.mark.parametrize("listed_words", [0, 1 << 18])
+def test_words_below_the_share_get_a_class_and_exact_scores(spark, listed_words):
+    texts = [*TRAINING, *["det0 adj1 heron verb2 det3 misty egret wades"] * 20, "misty lone egret"]
+    model = fit_class_model(
+        documents(spark, texts), classes=6, sweeps=5, min_share=0.015, listed_words=listed_words
+    )
+    classes = {row.word: row.word_class for row in model.vocabulary.collect()} | {END: 0}
+    counts = Counter(token for text in texts for token in [*spaced(text), END])
+    assert all((classes[token] != 1) == (count >= 20) for token, count in counts.items())
+    assert classes["heron"] in {classes[noun] for noun in PARTS[2]}
+
+    def path(text):
+        return pairwise(classes.get(token, 1) for token in [END, *spaced(text), END])
+
+    steps, mass = Counter(step for text in texts for step in path(text)), Counter({1: 1})
+    leaving = Counter(first for first, _ in steps.elements())
+    for token, count in counts.items():
+        mass[classes[token]] += count + 1
+    scored = [None, "heron", "misty unknown heron heron lone wades det0 wades", *texts[-3:]]
+    for index, row in by_id(score_texts(documents(spark, scored), model)).items():
+        expected = 0
+        for (a, b), token in zip(path(scored[index]), [*spaced(scored[index]), END]):
+            transition = (steps[a, b] + 100 * mass[b] / mass.total()) / (leaving[a] + 100)
+            expected += math.log10(transition * (counts[token] + 1) / mass[b])
+        assert row.score == pytest.approx(expected)
+
+
 def test_nothing_to_learn_from(spark):
     row = score_texts(documents(spark, ["a b"]), fit_class_model(documents(spark, []))).first()
     assert (row.n_tokens, row.n_known, row.base_score) == (3, 0, 0) and -9 < row.score < 0
