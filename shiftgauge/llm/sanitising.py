@@ -1,6 +1,6 @@
 """Information-theoretic sanitisation of personal data (after Sanchez and Batet, 2016).
 
-Direct identifiers are the protected entities. Masking them is not enough when a word nearby, such
+Direct identifiers are the protected entities. Masking them is not enough when another word, such
 as a rare surname or street, occurs almost only with one of them. An entity e carries IC(e) = -log2
 p(e) bits, and a term t reveals PMI(e; t) = log2(p(e, t) / (p(e) p(t))) of them, with all
 probabilities counted in documents of the whole corpus. A term discloses an entity when it leaves
@@ -40,14 +40,12 @@ class Disclosure:
     """When a term counts as disclosing an entity.
 
     Attributes:
-        context_words: Words on each side of an identifier that co-occur with it.
         min_hidden_bits: A term discloses if IC - PMI is less than this. A quarter of a bit means
-            that the entity stands beside the term in more than 84% of the term's documents.
+            that the entity stands, at any distance, in more than 84% of the term's documents.
         min_texts: Different texts in which the two must co-occur. One text, however often it is
             copied, cannot tell a revealing word from one that is merely rare.
     """
 
-    context_words: int = 10
     min_hidden_bits: float = 0.25
     min_texts: int = 2
 
@@ -58,18 +56,15 @@ def disclosing_terms(docs: DataFrame, rule: Disclosure = Disclosure()) -> DataFr
     Terms are runs of letters and digits in lower case. The columns `entity_bits` and
     `revealed_bits` are IC and PMI; the entities themselves are not returned.
     """
-    texts = docs.select(F.xxhash64("text").alias("text_hash"), text_or_empty().alias("text"))
-    mentions = texts.mapInArrow(
-        lambda batches: _mentions(batches, rule.context_words),
-        "text_hash long, entity string, term string",
-    )
-    supported = checkpoint(
-        mentions.groupBy("entity", "term")
-        .agg(F.count("*").alias("together"), F.count_distinct("text_hash").alias("texts"))
+    texts = docs.select(F.xxhash64("text").alias("key"), text_or_empty().alias("text"))
+    mentions = texts.mapInArrow(_mentions, "key long, entity string")
+    mentions = checkpoint(mentions.groupBy("key", "entity").agg(F.count("*").alias("copies")))
+    entities = checkpoint(
+        mentions.groupBy("entity")
+        .agg(F.sum("copies").alias("entity_docs"), F.count("*").alias("texts"))
         .where(F.col("texts") >= rule.min_texts)
     )
-    entities = supported.where("term IS NULL").selectExpr("entity", "together AS entity_docs")
-    pairs = supported.where("term IS NOT NULL")
+    pairs = checkpoint(_pairs(texts, mentions.join(entities, "entity", "semi"), rule.min_texts))
     candidates = _filter_of(pairs)
     term_docs = summed(texts, lambda chunk: _document_counts(chunk, candidates), "term string")
 
@@ -142,26 +137,50 @@ def _free_words(text: str, identifiers: list[Span]) -> tuple[list[str], np.ndarr
     return words.vocabulary.take(words.ids[free]).to_pylist(), starts[free], ends[free]
 
 
-def _mentions(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """Once per document: each entity with a null term, and with each term and stem around it."""
-    schema = pa.schema({"text_hash": pa.int64(), "entity": pa.string(), "term": pa.string()})
+def _mentions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each `entity` once per document, with the `key` of its text."""
+    schema = pa.schema({"key": pa.int64(), "entity": pa.string()})
     for chunk in chunked(batches):
         records = []
         for row in chunk.filter(may_hold_identifiers(chunk["text"])).to_pylist():
             identifiers = find_identifiers(row["text"])
-            if not identifiers:
-                continue
-            terms, starts, _ = _free_words(row["text"], list(identifiers))
-            pairs = set()
-            for span, value in identifiers.items():
-                after = int(np.searchsorted(starts, span.start))
-                around = terms[max(after - width, 0) : after + width]
-                stems = [f"{term[:_STEM_LETTERS]}*" for term in around]
-                pairs.update((f"{span.kind}:{value}", term) for term in (None, *around, *stems))
-            records += [dict(zip(schema.names, (row["text_hash"], *pair))) for pair in pairs]
+            named = {f"{span.kind}:{value}" for span, value in identifiers.items()}
+            records += [{"key": row["key"], "entity": entity} for entity in named]
         yield pa.RecordBatch.from_pylist(records, schema)
 
 
+def _pairs(texts: DataFrame, mentions: DataFrame, min_texts: int) -> DataFrame:
+    """In how many documents each mentioned `entity` and each `term` or stem are `together`."""
+
+    def with_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunked(batches):
+            terms = []
+            for text in chunk["text"].to_pylist():
+                words = set(_free_words(text, list(find_identifiers(text)))[0])
+                terms.append([*words, *{f"{word[:_STEM_LETTERS]}*" for word in words}])
+            column = pa.array(terms, pa.list_(pa.string()))
+            yield chunk.select(["entities", "copies"]).append_column("terms", column)
+
+    named, size = counted_checkpoint(
+        mentions.groupBy("key").agg(
+            F.collect_list("entity").alias("entities"), F.max("copies").alias("copies")
+        )
+    )
+    holders = join_documents(texts, named, size, "inner")
+    own = StructType.fromDDL("copies long, terms array<string>")
+    # The copies of a text weigh one together, so texts are counted by a sum ahead of the shuffle.
+    different_texts = F.round(F.sum(1 / F.col("copies"))).alias("texts")
+    return (
+        holders.mapInArrow(with_terms, StructType([holders.schema["entities"], *own]))
+        .select("copies", "terms", F.explode("entities").alias("entity"))
+        .select("copies", "entity", F.explode("terms").alias("term"))
+        .groupBy("entity", "term")
+        .agg(F.count("*").alias("together"), different_texts)
+        .where(F.col("texts") >= min_texts)
+        .drop("texts")
+    )
+
+
 def _document_counts(texts: pa.Array, wanted: np.ndarray) -> dict:
     """In how many of the texts each term and each stem that passes the filter occurs."""
     words = plain_words(texts)

@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from shiftgauge.llm import queries, sanitising
 from shiftgauge.llm.identifiers import find_identifiers
 from shiftgauge.llm.sanitising import disclosing_terms, sanitise
-from tests.llm.corpora import by_id, documents, table
+from tests.llm.corpora import by_id, documents, prose, table
 from tests.support import frame
 
 
@@ -96,6 +96,14 @@ def test_disclosing_terms_are_generalised_or_removed(spark, monkeypatch, filter_
     ]
 
 
+def test_a_term_discloses_from_anywhere_in_the_document(spark):
+    # The letters, with their name and address, are made up for the test.
+    letters = [f"Dear Quillfeather, {prose(seed, 60)} qf@example.org" for seed in range(3)]
+    docs = documents(spark, [*letters, *[letters[0]] * 6, *["Dear reader, quiet please"] * 9])
+    bits = pytest.approx(math.log2(18 / 9))
+    assert disclosing_terms(docs).collect() == [("quillfeather", "qui*", bits, bits)]
+
+
 def test_overlapping_identifiers_are_masked_together(spark):
     terms = frame(spark, [("example", "x")], "term string, replacement string")
     row = sanitise(documents(spark, ["to 10.0.0.1@example.org, for example"]), terms).first()
