@@ -163,8 +163,8 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     )
 
 
-def _word_counts(texts: pa.Array) -> dict:
-    words = spaced_words(texts)
+def _word_counts(chunk: pa.RecordBatch) -> dict:
+    words = spaced_words(chunk["text"])
     return {"word": words.vocabulary, "count": np.bincount(words.ids)}
 
 
@@ -178,8 +178,8 @@ def _token_ids(words: Words, listed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _bigrams(texts: DataFrame, clustered: pa.Array) -> DataFrame:
     """The count of every two consecutive ids. A text's first word follows an end."""
 
-    def count(texts: pa.Array) -> dict:
-        ids, _ = _token_ids(spaced_words(texts), clustered)
+    def count(chunk: pa.RecordBatch) -> dict:
+        ids, _ = _token_ids(spaced_words(chunk["text"]), clustered)
         pairs, counts = np.unique(np.roll(ids, 1) << 32 | ids, return_counts=True)
         return {"pair": pairs, "count": counts}
 

@@ -12,27 +12,27 @@ from shiftgauge.llm.words import chunked
 _PENDING_ROWS = 1 << 20
 
 
-def summed(texts: DataFrame, count: Callable[[pa.Array], dict], key: str) -> DataFrame:
-    """The total `count` of each key over the column `text`.
+def summed(texts: DataFrame, count: Callable[[pa.RecordBatch], dict], key: str) -> DataFrame:
+    """The total `count` of each key over rows that have a column `text`.
 
-    `count` turns a chunk of texts into the columns of a key and its `count`. `key` declares the
-    former, such as `word string`.
+    `count` turns a chunk of the rows into the columns of a key and its `count`. `key` declares the
+    former, such as `lang string, word string`.
     """
-    name = key.split()[0]
+    names = [field.split()[0] for field in key.split(",")]
 
     def combine(pending: list[pa.Table]) -> list[pa.RecordBatch]:
-        groups = pa.concat_tables(pending).group_by(name, use_threads=False)
-        return groups.aggregate([("count", "sum")]).rename_columns([name, "count"]).to_batches()
+        groups = pa.concat_tables(pending).group_by(names, use_threads=False)
+        return groups.aggregate([("count", "sum")]).rename_columns([*names, "count"]).to_batches()
 
     def partial_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending = []
         for chunk in chunked(batches):
-            pending.append(pa.table(count(chunk["text"])))
+            pending.append(pa.table(count(chunk)))
             if sum(map(len, pending)) >= _PENDING_ROWS:
                 yield from combine(pending)
                 pending = []
         if pending:
             yield from combine(pending)
 
-    partial = texts.select("text").mapInArrow(partial_counts, f"{key}, count long")
-    return partial.groupBy(name).agg(F.sum("count").alias("count"))
+    partial = texts.mapInArrow(partial_counts, f"{key}, count long")
+    return partial.groupBy(names).agg(F.sum("count").alias("count"))

@@ -15,9 +15,10 @@ _FILTER_WORDS = 1 << 20
 FILTERED_KEYS = 30_000_000
 
 
-def text_or_empty() -> Column:
-    """The `text` column as valid UTF-8, with null read as empty."""
-    return F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))
+def text_or_empty(text: Column | None = None) -> Column:
+    """A text, by default the column `text`, as valid UTF-8 and with null read as empty."""
+    text = F.col("text") if text is None else text
+    return F.make_valid_utf8(F.coalesce(text.cast("string"), F.lit("")))
 
 
 def document_key() -> Column:

@@ -66,7 +66,7 @@ def disclosing_terms(docs: DataFrame, rule: Disclosure = Disclosure()) -> DataFr
     )
     pairs = checkpoint(_pairs(texts, mentions.join(entities, "entity", "semi"), rule.min_texts))
     candidates = _filter_of(pairs)
-    term_docs = summed(texts, lambda chunk: _document_counts(chunk, candidates), "term string")
+    term_docs = summed(texts, lambda rows: _document_counts(rows["text"], candidates), "term string")
 
     entity_bits = F.log2(docs.count() / F.col("entity_docs"))
     hidden_bits = F.log2(F.col("count") / F.col("together"))

@@ -19,6 +19,17 @@ CHUNK_ROWS = 1 << 12
 _MIXERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
+# Half-open ranges of the code points of scripts that are written without spaces between words.
+_UNSPACED = (
+    (0x0E00, 0x0F00),  # Thai and Lao
+    (0x1000, 0x10A0),  # Myanmar
+    (0x1780, 0x1800),  # Khmer
+    (0x2E80, 0xA000),  # Chinese characters, kana and their punctuation
+    (0xF900, 0xFB00),  # compatibility forms of Chinese characters
+    (0xFF66, 0xFFA0),  # half-width kana
+    (0x20000, 0x40000),  # rare Chinese characters
+)
+
 
 @dataclass(frozen=True)
 class Words:
@@ -58,10 +69,10 @@ def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
         start = stop
 
 
-def chunked(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def chunked(batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """Batches with a column `text`, cut into chunks."""
     for batch in batches:
-        for rows in chunks(batch["text"]):
+        for rows in chunks(batch["text"], size):
             yield batch[rows]
 
 
@@ -76,15 +87,26 @@ def utf8(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets.astype(np.int64) - offsets[0]
 
 
-def spaced_words(texts: pa.Array) -> Words:
-    """The words between ASCII white space, with A to Z in lower case."""
+def spaced_words(
+    texts: pa.Array, keep_case: bool = False, separators: bytes = b"", by_character: bool = False
+) -> Words:
+    """The words between ASCII white space and any ASCII `separators`, with A to Z in lower case.
+
+    With `by_character`, each character of a script that has no spaces is a word of its own.
+    """
     data, offsets = utf8(texts)
     inside = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
-    return _split(data, offsets, inside, pc.ascii_lower)
+    for separator in separators:
+        inside &= data != separator
+    fold = (lambda words: words) if keep_case else pc.ascii_lower
+    return _split(data, offsets, inside, fold, by_character)
 
 
-def plain_words(texts: pa.Array, categories: str = "LMN") -> Words:
-    """Runs of letters, marks and numbers, or of other Unicode `categories`, in lower case."""
+def plain_words(texts: pa.Array, categories: str = "LMN", by_character: bool = False) -> Words:
+    """Runs of letters, marks and numbers, or of other Unicode `categories`, in lower case.
+
+    With `by_character`, each character of a script that has no spaces is a word of its own.
+    """
 
     def belongs(points: Iterable[int]) -> bytes:
         return bytes(unicodedata.category(chr(point))[0] in categories for point in points)
@@ -96,7 +118,7 @@ def plain_words(texts: pa.Array, categories: str = "LMN") -> Words:
     present = distinct(points)
     verdicts = np.frombuffer(belongs(present.tolist()), bool)[np.searchsorted(present, points)]
     inside[wide] = verdicts[np.cumsum(data[wide] >= 0xC0) - 1]
-    return _split(data, offsets, inside, pc.utf8_lower)
+    return _split(data, offsets, inside, pc.utf8_lower, by_character)
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -106,10 +128,10 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def hash_strings(strings: pa.Array) -> np.ndarray:
-    """A 64-bit hash of each string."""
+def hash_strings(strings: pa.Array, seed: int = 0) -> np.ndarray:
+    """A 64-bit hash of each string. Each small `seed` gives an unrelated one."""
     data, offsets = utf8(strings)
-    positions = np.arange(len(data)) - np.repeat(offsets[:-1], np.diff(offsets))
+    positions = np.arange(len(data)) - np.repeat(offsets[:-1] - (seed << 32), np.diff(offsets))
     return mix(segment_sums(mix(((positions + 1) << 8 | data).view(np.uint64) * _GOLDEN), offsets))
 
 
@@ -196,15 +218,36 @@ def segment_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return sums
 
 
+def binary_column(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The bytes of each of the segments that `bounds` cuts the rows of `data` into."""
+    data = np.ascontiguousarray(data)
+    offsets = (bounds * (data.nbytes // max(len(data), 1))).astype(np.int64)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data.ravel().view(np.uint8))]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
+
+
 def _code_points(data: np.ndarray) -> np.ndarray:
     return np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)
 
 
-def _split(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray, fold: Callable) -> Words:
+def _unspaced_edges(data: np.ndarray) -> np.ndarray:
+    """The byte offsets at which a character of a script without spaces starts or ends."""
+    leads = np.flatnonzero(data >= 0xE0)
+    first, *others = (data.take(leads + at, mode="clip").astype(np.int64) for at in range(4))
+    points = (first & 0x0F) << 12 | (others[0] & 0x3F) << 6 | others[1] & 0x3F
+    points = np.where(first < 0xF0, points, points << 6 | others[2] & 0x3F)
+    unspaced = np.searchsorted(np.ravel(_UNSPACED), points, "right") % 2 == 1
+    return np.append(leads[unspaced], (leads + 3 + (first >= 0xF0))[unspaced])
+
+
+def _split(
+    data: np.ndarray, offsets: np.ndarray, inside: np.ndarray, fold: Callable, by_character: bool
+) -> Words:
     opens = inside.copy()
     opens[1:] &= ~inside[:-1]
-    text_starts = offsets[offsets < len(data)]
-    opens[text_starts] = inside[text_starts]
+    cuts = np.append(offsets, _unspaced_edges(data)) if by_character else offsets
+    cuts = cuts[cuts < len(data)]
+    opens[cuts] = inside[cuts]
     starts, letters = np.flatnonzero(opens), data[inside]
     edges = np.append(np.flatnonzero(opens[inside]), len(letters))
     buffers = pa.py_buffer(edges), pa.py_buffer(letters)
