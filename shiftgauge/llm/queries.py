@@ -1,8 +1,8 @@
 """Each corpus operator with its production settings, as a job over a folder of Parquet tables.
 
 The folder holds `documents` (doc_id, text, lang, source), `labels` (doc_id, toxic) and `benchmark`
-(item_id, text). Every job returns one row per document. Jobs that learn leave one fold of the
-documents out and mark it `held_out`, so that their quality can be read off the result.
+(item_id, text). Every job but that for collocations returns one row per document. Jobs that learn
+leave one fold out and mark it `held_out`, so that their quality can be read off the result.
 """
 
 from importlib.resources import files
@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftgauge.llm.class_model import fit_class_model, score_texts
+from shiftgauge.llm.collocations import collocations, strongest
 from shiftgauge.llm.decontamination import find_leaks
 from shiftgauge.llm.exact_dedup import exact_duplicates
 from shiftgauge.llm.identifiers import KINDS
@@ -18,14 +19,17 @@ from shiftgauge.llm.language import fit_languages, with_language
 from shiftgauge.llm.line_dedup import drop_repeated_lines
 from shiftgauge.llm.mixing import cycling_weights, redraw_strays, source_rates, with_copies
 from shiftgauge.llm.near_dedup import near_duplicates
+from shiftgauge.llm.phrases import count_phrases
 from shiftgauge.llm.sanitising import disclosing_terms, sanitise
 from shiftgauge.llm.sharding import assign_shards
 from shiftgauge.llm.toxicity import ToxicityModel, fit_toxicity, with_toxicity
 
 TOXIC_FROM = 0.3
 SHARDS = 8
+COLLOCATIONS_PER_LANGUAGE = 2000
 
 EXACT_DUPLICATE_GROUPS_SQL = (files(__package__) / "sql/exact_duplicate_groups.sql").read_text()
+STRONGEST_COLLOCATIONS_SQL = (files(__package__) / "sql/strongest_collocations.sql").read_text()
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -144,3 +148,14 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of texts that are equal but for white space."""
     return exact_duplicates(read(spark, data_dir, "documents"))
+
+
+def strongest_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's best phrases of two to four words that occur 30 times or more.
+
+    A phrase occurs `a` times, and the parts of its weakest cut `l` and `r` times, among `n` words.
+    """
+    scored = collocations(count_phrases(read(spark, data_dir, "documents")))
+    return strongest(scored, COLLOCATIONS_PER_LANGUAGE).selectExpr(
+        "lang", "rank", "phrase", "count AS a", "left AS l", "right AS r", "n", "score"
+    )
