@@ -5,8 +5,6 @@ product. Residues are held in doubles to make those products fast. They lie with
 of zero, so every product and sum is an integer below 2**53 and nothing is ever rounded.
 """
 
-from functools import cache
-
 import numpy as np
 
 # The prime 3 * 2**18 + 1, and a generator of its multiplicative group.
@@ -15,6 +13,9 @@ _GENERATOR = 10
 
 _LARGEST_RADIX = 48
 
+# The stages of each length and sign. A `functools.cache` could not travel with a task's code.
+_KNOWN_STAGES: dict[tuple[int, int], list] = {(1, 1): [], (1, -1): []}
+
 
 def convolve(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """The cyclic convolution of each pair of columns of residues, modulo `PRIME`.
@@ -56,15 +57,15 @@ def _inverse(values: np.ndarray) -> np.ndarray:
     return values
 
 
-@cache
 def _stages(length: int, sign: int) -> list[tuple[np.ndarray, np.ndarray]]:
     """Each stage's matrix and twiddle factors. Inverse matrices also divide by their radix."""
-    if length == 1:
-        return []
+    if (length, sign) in _KNOWN_STAGES:
+        return _KNOWN_STAGES[length, sign]
     radix = length if length <= _LARGEST_RADIX else 32 if length > 768 else 16
     root = pow(_GENERATOR, sign * (PRIME - 1) // length, PRIME)
     powers = np.array([pow(root, exponent, PRIME) for exponent in range(length)], float)
     digits, rest = np.arange(radix)[:, None], length // radix
     matrix = powers[digits * digits.T * rest % length] * pow(radix, min(sign, 0), PRIME)
     twiddles = powers[digits * np.arange(rest)][:, :, None]
-    return [(residues(matrix), residues(twiddles)), *_stages(rest, sign)]
+    stages = [(residues(matrix), residues(twiddles)), *_stages(rest, sign)]
+    return _KNOWN_STAGES.setdefault((length, sign), stages)
