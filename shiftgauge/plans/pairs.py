@@ -102,7 +102,8 @@ def write_parameters(fits: DataFrame, path: str) -> None:
 
 def save_parameters(run: Run, series: DataFrame, catalog: DataFrame) -> DataFrame:
     """Fit every pair, overwrite the JSON parameters and return them as read back."""
-    write_parameters(fit_pairs(series, catalog, run.settings), run.path(PARAMETERS))
+    fits = fit_pairs(series, catalog, run.settings)
+    run.replace(PARAMETERS, lambda path: write_parameters(fits, path))
     return read_parameters(run)
 
 

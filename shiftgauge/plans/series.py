@@ -148,7 +148,8 @@ def wide_series_export(spark: SparkSession, data_dir: str, **options) -> DataFra
     """
     run = Run(spark, data_dir, **options)
     aligned = run.stored_or("merge_series", lambda: store_aligned(run))
-    write_wide(aligned, run.path("wide_series.csv"), run.settings.series_per_sheet)
+    width = run.settings.series_per_sheet
+    run.replace("wide_series.csv", lambda path: write_wide(aligned, path, width))
     return read_wide(spark, run.path("wide_series.csv"))
 
 

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,6 +12,7 @@ from shiftgauge.session import checkpoint, concurrently, fresh_dir
 from shiftgauge.settings import Settings
 from shiftgauge.sources.delimited import read_delimited, write_delimited
 from shiftgauge.sources.files import Files
+from shiftgauge.sources.replacing import StableName
 from shiftgauge.sources.tables import SCHEMAS, SEPARATORS, locate_table, read_typed, received_before
 
 logger = logging.getLogger("shiftgauge")
@@ -51,7 +53,7 @@ class Run:
     def locate(self, table: str) -> str:
         """The path of an input table."""
         if table in self.locations:
-            return self.files.require(self.locations[table])
+            return self.files.require(StableName(self.files, self.locations[table]).current())
         return locate_table(self.files, self.data_dir, table)
 
     def read(self, table: str) -> DataFrame:
@@ -100,13 +102,17 @@ class Run:
         stored = self.spark.read.schema(rows.schema).parquet(self.path(name))
         return stored.select(*rows.columns) if partition_by else stored
 
+    def replace(self, name: str, write: Callable[[str], None]) -> str:
+        """Replace an output, whole or not at all, by what `write` puts at a path; returns its path."""
+        return StableName(self.files, self.path(name)).replace(write)
+
     def export(self, name: str, rows: DataFrame, order: Sequence[Column | str] = ()) -> DataFrame:
-        """Overwrite a headed CSV folder and return the same rows, computed only once."""
+        """Replace a headed CSV folder and return the same rows, computed only once."""
         result = checkpoint(rows.orderBy(*order) if order else rows)
-        write_delimited(result, self.path(f"{name}.csv"))
+        self.replace(f"{name}.csv", partial(write_delimited, result))
         return result
 
     def report(self, name: str, **figures: Any) -> None:
         """Log a job's figures and keep them as `reports/<name>.json`."""
         logger.info("%s: %s", name, figures)
-        self.files.write_json(self.path(f"reports/{name}.json"), figures)
+        self.replace(f"reports/{name}.json", partial(self.files.write_json, document=figures))

@@ -1,13 +1,20 @@
 """Small metadata operations on whichever Hadoop file system holds a path."""
 
+import ctypes
 import json
+import os
+import sys
 import uuid
+from pathlib import Path
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 from shiftgauge.errors import SchemaError
 
+# Arguments of the Linux call renameat2: paths as the process sees them, and an exchange of the two.
+_AT_FDCWD, _RENAME_EXCHANGE = -100, 2
+
 
 class Files:
     """Listing, renaming and JSON documents through the session's Hadoop configuration."""
@@ -52,6 +59,20 @@ class Files:
         if not system.rename(self._path(source), location):
             raise OSError(f"could not rename {source} to {target}")
 
+    def exchange(self, first: str, second: str) -> bool:
+        """Swap two files or folders in a single step if the system can, and say whether it did."""
+        system, location = self._locate(first)
+        swap = sys.platform == "linux" and getattr(ctypes.CDLL(None), "renameat2", None)
+        if not swap or system.getUri().getScheme() != "file":
+            return False
+        places = location, self._path(second)
+        one, other = (Path(system.makeQualified(place).toUri().getPath()) for place in places)
+        # Hadoop keeps a file's checksum beside it, where it would not fit after the swap.
+        for checksum in (path.with_name(f".{path.name}.crc") for path in (one, other)):
+            if checksum.exists():
+                checksum.rename(one.with_name(f".{uuid.uuid4().hex}.crc"))
+        return not swap(_AT_FDCWD, os.fsencode(one), _AT_FDCWD, os.fsencode(other), _RENAME_EXCHANGE)
+
     def read_json(self, path: str) -> Any:
         """Parse a small JSON document."""
         system, location = self._locate(path)
