@@ -18,6 +18,7 @@ from shiftgauge.plans import (
     occupations,
     pairs,
     releases,
+    reports,
     series,
     study,
     two_way,
@@ -27,6 +28,7 @@ from shiftgauge.streaming import jobs as streams
 _MODULES = (
     study,
     releases,
+    reports,
     ingest,
     series,
     pairs,

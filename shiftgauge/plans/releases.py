@@ -1,6 +1,5 @@
 """What is done with a study's results: export them, draw from them and compare two releases."""
 
-import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import asdict
 from functools import partial
@@ -16,10 +15,12 @@ from shiftgauge.plans import changes, event_studies, exposure, pairs, two_way
 from shiftgauge.plans.feeds import with_verdict
 from shiftgauge.plans.occupations import unknown_codes
 from shiftgauge.plans.publishing import publish
+from shiftgauge.plans.reports import write_model_reports
 from shiftgauge.plans.study import OUTPUTS, RESULTS
 from shiftgauge.run import Run
 from shiftgauge.session import small_frame
 from shiftgauge.sources.delimited import read_delimited, write_delimited
+from shiftgauge.sources.replacing import repair_folder
 from shiftgauge.sources.versioned import VersionedTable
 from shiftgauge.sources.wide import read_wide, write_wide
 
@@ -53,9 +54,12 @@ def study_export(spark: SparkSession, data_dir: str, **options) -> DataFrame:
 
     Each output is a CSV folder of its own name, and the pair parameters are JSON. Beside them lie
     the one-row coefficient tables and the figures' fitted lines; the reports are under `reports/`.
+    Each is replaced whole or not at all, and a run first finishes any replacement that was stopped.
     Returns an inventory of what reads back, one row per output and column, to check a copy against.
     """
     run = Run(spark, data_dir, **options)
+    for folder in ("export", "reports"):
+        repair_folder(run.files, run.path(folder))
     tables = {name: output.rows for name, output in publish(run, OUTPUTS, RESULTS).items()}
     post_model, exposure_model = tables["work/post_model"], tables["work/exposure_model"]
     extras = {
@@ -67,6 +71,7 @@ def study_export(spark: SparkSession, data_dir: str, **options) -> DataFrame:
         *(partial(_export_output, run, name, tables[name]) for name in RESULTS),
         *(partial(_export_csv, run, name, rows) for name, rows in extras.items()),
         lambda: _report_study(run, tables),
+        lambda: write_model_reports(run, "reports/models", tables),
     )
     return small_frame(spark, [row for rows in results[: len(RESULTS)] for row in rows], _INVENTORY)
 
@@ -163,17 +168,6 @@ def _stored_figures(run: Run, folder: str) -> DataFrame:
     return stack(outputs, "output_name").where(F.isnotnull("value"))
 
 
-def _replace(run: Run, name: str, write: Callable[[str], None]) -> str:
-    """Write an export aside and then give it its name. The one it replaces is kept."""
-    path = run.path(f"export/{name}")
-    aside = run.path(f"export/_versions/{name}-{uuid.uuid4().hex}")
-    write(aside)
-    if run.files.exists(path):
-        run.files.rename(path, f"{aside}-replaced")
-    run.files.rename(aside, path)
-    return path
-
-
 def _export_csv(run: Run, name: str, rows: DataFrame) -> str:
     order = {
         "pre_post_change": [F.desc_nulls_last("pct_change"), "sector_name"],
@@ -182,17 +176,17 @@ def _export_csv(run: Run, name: str, rows: DataFrame) -> str:
         "event_study_bands": ["month_start", "outcome"],
     }
     rows = rows.orderBy(order[name]) if name in order else rows
-    return _replace(run, f"{name}.csv", partial(write_delimited, rows))
+    return run.replace(f"export/{name}.csv", partial(write_delimited, rows))
 
 
 def _export_output(run: Run, name: str, rows: DataFrame) -> list[tuple]:
     """Export one of the study's results, and take the inventory of what reads back."""
     if name == "merge_series":
         name, width = "wide_series_export", run.settings.series_per_sheet
-        path = _replace(run, f"{name}.csv", lambda path: write_wide(rows, path, width))
+        path = run.replace(f"export/{name}.csv", lambda path: write_wide(rows, path, width))
         rows = read_wide(run.spark, path)
     elif name == "pre_cutoff_fit":
-        path = _replace(run, f"{name}.json", partial(pairs.write_parameters, rows))
+        path = run.replace(f"export/{name}.json", partial(pairs.write_parameters, rows))
         rows = run.spark.read.json(path, rows.schema, mode="FAILFAST")
     else:
         rows = read_delimited(run.spark, _export_csv(run, name, rows), rows.schema).rows

@@ -1,5 +1,6 @@
 """Exports, and jobs that start from stored results with the raw tables absent."""
 
+import re
 from datetime import datetime
 from pathlib import Path
 
@@ -11,9 +12,10 @@ import pytest
 
 from shiftgauge.catalog import JOBS
 from shiftgauge.errors import DuplicateKeyError, SchemaError
-from shiftgauge.plans import exposure, releases
+from shiftgauge.plans import exposure, releases, reports
 from shiftgauge.plans.study import RESULTS
 from shiftgauge.run import Run
+from shiftgauge.sources.files import Files
 from shiftgauge.sources.tables import INPUT_SCHEMAS
 from shiftgauge.sources.versioned import VersionedTable
 from tests.support import assert_same_rows, connect, report, restated, stop_at_call
@@ -79,6 +81,60 @@ def test_a_stopped_export_leaves_the_earlier_files_whole(spark, data_dir, export
     assert sorted(path.parent for path in folder.glob("export/*/_SUCCESS")) == before
 
 
+def test_a_half_done_swap_is_read_through_and_then_repaired(spark, exported, stored, monkeypatch):
+    run, name = Run(spark, "absent", out_dir=exported[0], locations=stored), "event_study"
+    expected = published(spark, exported[0], name)
+    monkeypatch.setattr(Files, "exchange", lambda *_: False)
+    with stop_at_call(Files, "rename", 3):
+        run.export(f"export/{name}", expected)
+    assert not Path(stored[name]).exists()
+    assert_same_rows(run.read(name), expected)
+    with pytest.raises(SchemaError):
+        releases.study_export(spark, "absent", out_dir=exported[0])
+    assert_same_rows(spark.read.csv(stored[name], expected.schema, header=True), expected)
+
+
+def test_every_model_has_a_report_whose_lines_show_its_figures(spark, data_dir, exported):
+    folder, expected = exported[0], {}
+    tested = {row[:2] for row in published(spark, folder, "pair_fit_inference").collect()}
+    for name in reports.REPORTED:
+        table = published(spark, folder, name)
+        model = "pair" if "x_id" in table.columns else re.sub("_fit|_summary", "", name)
+        for row in table.toArrow().to_pylist():
+            pair, term = (row.get("x_id", ""), row.get("y_id", "")), row.get("term", row.get("outcome"))
+            for figure, kind in table.dtypes:
+                if kind != "string" and (model != "pair" or pair in tested):
+                    expected[model, *pair, term or "model", figure] = row[figure]
+    rows = reports.model_reports(spark, data_dir, out_dir=folder).collect()
+    assert len(rows) == len(expected) and {row[:5]: row.value for row in rows} == expected
+
+    contents = spark.read.csv(f"{folder}/model_reports/_contents.csv/*", header=True, escape='"')
+    texts = {}
+    for model, x_id, y_id, name, _ in contents.fillna("").collect():
+        (file,) = folder.glob(f"model_reports/report={name}/*.txt")
+        texts[model, x_id, y_id] = file.read_text()
+    for row in rows:
+        number = row.line.split()[-1]
+        assert f"\n{row.line}\n" in texts[row[:3]]
+        if row.value is None:
+            assert number == "missing"
+        elif row.figure.startswith(("n_", "partial_r2")) or row.figure.endswith("avg_beta"):
+            assert number == f"{row.value:.{0 if row.figure.startswith('n_') else 4}f}"
+        else:
+            assert float(number) == pytest.approx(row.value, rel=5.1e-4, abs=1e-320)
+
+    names = pq.read_table(f"{data_dir}/series_catalog.parquet").to_pandas().set_index("series_id")
+    for pair in tested:
+        assert all(names.series_name[series] in texts["pair", *pair] for series in pair)
+    for model in ("postings_twfe", "exposure_twfe"):
+        text, key = texts[model, "", ""], (model, "", "", "model")
+        mean = expected[*key, "n_rows"] / expected[*key, "n_sectors"]
+        assert re.search(rf"mean rows per sector +{mean:.4f}\n", text)
+        assert text.count("degrees of freedom") == 6
+    assert "First month 2021-01, last month 2026-05" in texts["triple_difference", "", ""]
+    assert len(list(folder.glob("reports/models/report=*"))) == len(texts)
+
+
 @pytest.mark.parametrize(
     "name",
     ["event_study_bands", "trend_comparison", "change_vs_measures", "change_vs_composite"],
