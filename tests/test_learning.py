@@ -161,7 +161,7 @@ def test_synthetic_control_recovers_a_planted_blend(spark, count):
     observed[0, [3, 45]] = np.nan
     treated, pool = vectors(spark, observed, name="path"), vectors(spark, donors, name="path")
 
-    blend, copy = sorted(synthetic_controls(treated, pool, "id", 40, block_size=700).collect())
+    blend, copy = sorted(synthetic_controls(treated, pool, "id", 40, page_size=700).collect())
     np.testing.assert_allclose([blend.synthetic, copy.synthetic], counterfactuals, atol=1e-6)
     assert [blend.weights["v0001"], blend.weights["v0004"]] == pytest.approx([0.7, 0.3])
 
@@ -170,7 +170,7 @@ def test_no_donor_can_improve_a_finished_blend(spark):
     paths = np.random.default_rng(11).normal(size=(440, 12)).cumsum(axis=1)
     wanted, donors = paths[:40], np.vstack([paths[40:], paths[40:60]])
     treated, pool = vectors(spark, wanted, name="path"), vectors(spark, donors, name="path")
-    rows = sorted(synthetic_controls(treated, pool, "id", 12, block_size=30).collect())
+    rows = sorted(synthetic_controls(treated, pool, "id", 12, page_size=30).collect())
     synthetic = np.array([row.synthetic for row in rows])
     residuals = wanted - synthetic
     assert (residuals @ donors.T <= (residuals * synthetic).sum(axis=1)[:, None] + 1e-9).all()
