@@ -43,9 +43,12 @@ class Settings:
     # The columns of one sheet of a wide export, and the files of one batch of a stream.
     series_per_sheet: int = 1000
     files_per_batch: int = 32
+    # A stream's keyed state is cut into hash buckets, and more of them once they outgrow this size.
+    rows_per_bucket: int = 100_000
 
     def __post_init__(self) -> None:
-        for name in ("window_years", "forecast_origins", "series_per_sheet", "files_per_batch"):
+        sizes = ("series_per_sheet", "files_per_batch", "rows_per_bucket")
+        for name in ("window_years", "forecast_origins", *sizes):
             if getattr(self, name) < 1:
                 raise ValueError(f"{name} must be at least 1, not {getattr(self, name)}")
 

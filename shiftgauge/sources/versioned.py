@@ -76,9 +76,14 @@ class VersionedTable:
         self._commit(label, rows.schema, {"": folder}, notes)
 
     def replace_parts(
-        self, rows: DataFrame, part: Column, label: str, notes: Mapping[str, Any] | None = None
+        self,
+        rows: DataFrame,
+        part: Column,
+        label: str,
+        notes: Mapping[str, Any] | None = None,
+        retired: Iterable[str] = (),
     ) -> None:
-        """Replace the parts that occur in `rows`; the files of all others stay as they are."""
+        """Replace the `retired` parts and those that occur in `rows`; all others stay as they are."""
         folder = f"data/{uuid.uuid4().hex}"
         # Rebalancing gives each part few files, and splits one that is too large for a task.
         balanced = rows.withColumn(_PART, part).hint("rebalance", _PART)
@@ -87,7 +92,9 @@ class VersionedTable:
             name.removeprefix(f"{_PART}="): f"{folder}/{name}"
             for name in self._files.children(f"{self.path}/{folder}")
         }
-        self._commit(label, rows.schema, self.folders | written, notes)
+        live = self.folders
+        kept = {name: live[name] for name in sorted(live.keys() - set(retired))}
+        self._commit(label, rows.schema, kept | written, notes)
 
     def overlapping(self, rows: DataFrame, part: Column) -> DataFrame:
         """The stored rows of the parts that `rows` touch. Parts must be calendar periods."""

@@ -79,7 +79,7 @@ def drain(
 def _require_same_settings(run: Run, name: str) -> None:
     """Refuse to go on from state that was built under other settings."""
     settings = {setting: str(value) for setting, value in asdict(run.settings).items()}
-    del settings["files_per_batch"]
+    del settings["files_per_batch"], settings["rows_per_bucket"]
     folder, record = run.path("checkpoints"), f"{name}.json"
     if not run.files.exists(f"{folder}/{record}"):
         run.files.publish_json(folder, record, settings)

@@ -23,6 +23,7 @@ from shiftgauge.session import checkpoint
 from shiftgauge.sources.versioned import VersionedTable
 from shiftgauge.streaming.halves import maintain_halves_index
 from shiftgauge.streaming.inbox import drain, inbox_folder, read_inbox
+from shiftgauge.streaming.keyed_state import KeyedState
 from shiftgauge.streaming.matching import match_remote_shares
 from shiftgauge.streaming.sinks import batch_label, restate_into, upsert_into
 
@@ -151,15 +152,15 @@ def stream_latest_postings(
     """Maintain a ticker of each sector and area's two most recent days.
 
     A revision replaces its day's value, and a late row for an older day changes nothing. Those two
-    readings are all the state there is, so merging a batch twice is harmless.
+    readings are all the state there is, and a batch rewrites only the buckets of its own markets.
     """
     run = Run(spark, data_dir, **options)
-    table = VersionedTable(spark, run.path("latest_postings"))
+    table, market = VersionedTable(spark, run.path("latest_postings")), ["sector_name", "area_id"]
     table.create(LATEST_SCHEMA)
-    market = ["sector_name", "area_id"]
+    state = KeyedState(table, market, run.settings.rows_per_bucket)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        known = table.read().select(*market, F.inline("readings")).unionByName(batch)
+    def two_newest(stored: DataFrame, batch: DataFrame) -> DataFrame:
+        known = stored.select(*market, F.inline("readings")).unionByName(batch)
         recency = F.row_number().over(Window.partitionBy(*market).orderBy(F.desc("report_date")))
         newest = current_readings(known).withColumn("recency", recency).where("recency <= 2")
         readings = F.collect_list(F.struct("report_date", "value", "received_at"))
@@ -169,7 +170,10 @@ def stream_latest_postings(
             for at, place in enumerate(("last", "previous"))
             for field, name in (("report_date", "date"), ("value", "value"))
         ]
-        table.replace(latest.select(*market, *columns, "readings"), batch_label(batch_id))
+        return latest.select(*market, *columns, "readings")
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        state.update(batch, two_newest, batch_label(batch_id))
 
     def writer(feed: DataFrame) -> DataStreamWriter:
         return usable_rows(feed.dropna(subset="area_id")).writeStream.foreachBatch(merge)

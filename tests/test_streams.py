@@ -9,6 +9,7 @@ from shiftgauge.catalog import JOBS
 from shiftgauge.errors import JobError
 from shiftgauge.sources.versioned import VersionedTable
 from shiftgauge.streaming import jobs
+from shiftgauge.streaming.keyed_state import KeyedState
 from tests.support import (
     assert_same_rows,
     connect,
@@ -114,3 +115,38 @@ def test_a_backlog_runs_in_several_batches_in_any_order(spark, small_dir, tmp_pa
     options = {"inbox": f"{tmp_path}/inbox", "out_dir": tmp_path, "files_per_batch": 2}
     assert_same_rows(JOBS[name](spark, small_dir, **options), restated(connect(small_dir), name))
     assert len(list(tmp_path.glob("checkpoints/*/commits/[0-9]"))) == 3
+
+
+def test_a_small_batch_rewrites_only_the_bucket_of_its_market(spark, tmp_path):
+    def deliver(number, rows):
+        write_tables(tmp_path / "inbox" / "sector_postings" / str(number), sector_postings=rows)
+        options = {"inbox": f"{tmp_path}/inbox", "out_dir": tmp_path, "rows_per_bucket": 35}
+        return {row[:2]: row[3::2] for row in jobs.stream_latest_postings(spark, "", **options).collect()}
+
+    table = VersionedTable(spark, f"{tmp_path}/latest_postings")
+    first = deliver(0, [("A", area, "2024-01-01", 1.0, START) for area in range(300)])
+    before = table.folders
+    assert deliver(1, [("A", 7, "2024-01-02", 2.0, START)]) == first | {("A", 7): (2, 1)}
+    assert len(before) == len(table.folders) == 16
+    assert len(table.folders.items() - before.items()) == 1
+
+
+def test_buckets_split_as_they_grow_and_each_batch_counts_once(spark, tmp_path):
+    def add(stored, batch):
+        return stored.union(batch).groupBy("key").sum("total").toDF("key", "total")
+
+    def ones(count):
+        return spark.range(count).selectExpr("id AS key", "1L AS total")
+
+    table = VersionedTable(spark, str(tmp_path))
+    table.replace(ones(2), "not yet in buckets")
+    state, batches = KeyedState(table, ["key"], rows_per_bucket=40), (3, 0, 310, 5, 700)
+    for number, count in enumerate(batches):
+        if count == 310:
+            with stop_at_call(VersionedTable, "_commit"):
+                state.update(ones(count), add, str(number))
+        for _ in range(2):
+            state.update(ones(count), add, str(number))
+    assert tuples(table.read()) == [(key, sum(key < n for n in (2, *batches))) for key in range(700)]
+    assert len({len(name) for name in table.folders}) > 1
+    assert all(len(pq.read_table(tmp_path / folder)) < 60 for folder in table.folders.values())
