@@ -97,6 +97,23 @@ def with_running_sums(
     return carried.withColumns(sums).select(df.columns)
 
 
+def with_nearest_marks(
+    df: DataFrame, keys: Sequence[str], position: str, marked: Column
+) -> DataFrame:
+    """Add the positions `before` and `after` of the nearest `marked` rows with the same keys.
+
+    A marked row is its own nearest, and a side without one gives null. A key may be of any size.
+    """
+    order = [*keys, position]
+    scanned = sliced = _slice(df, order)
+    mark = F.when(marked, F.struct(F.struct(*keys).alias("keys"), position))
+    for name, how in (("before", "max"), ("after", "min")):
+        scanned = _scan(scanned, sliced, order, mark, how, name, descending=how == "min")
+        is_own = F.col(name)["keys"] == F.struct(*keys)
+        scanned = scanned.withColumn(name, F.when(is_own, F.col(name)[position]))
+    return scanned.drop(_SLICE)
+
+
 def nearest_values(
     wanted: DataFrame, offered: DataFrame, value: str, name: str, tolerance: float
 ) -> DataFrame:

@@ -116,3 +116,19 @@ def test_running_sums_spread_a_hot_key_over_tasks(spark, many_partitions):
     result = summed.select("key.k", "id", "n", F.spark_partition_id().alias("task")).toPandas()
     assert (result.n == result.groupby("k").id.rank()).all()
     assert result.task.value_counts().max() < 0.5 * len(result)
+
+
+def test_nearest_marks_stay_within_their_key(spark):
+    rows = [(min(at % 7, 3), at, at % 53 == 0 and at % 7 > 0) for at in range(500)]
+    marked = ordering.with_nearest_marks(
+        frame(spark, rows, "key int, at long, marked boolean"), ["key"], "at", F.col("marked")
+    )
+    marks = {key: [at for own, at, is_marked in rows if is_marked and own == key] for key in range(4)}
+    assert tuples(marked.select("at", "before", "after")) == [
+        (
+            at,
+            max((mark for mark in marks[key] if mark <= at), default=None),
+            min((mark for mark in marks[key] if mark >= at), default=None),
+        )
+        for key, at, _ in rows
+    ]
