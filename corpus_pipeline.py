@@ -34,13 +34,21 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or thin the documents to their sources' weights. A repeated document keeps its id."""
+    """Repeat or thin the documents to their sources' weights. A repeated document keeps its id.
+
+    Null is a source of its own. Null and empty texts have no words, and are drawn at their source's
+    rate like any other. Rows that agree in id and text each count, and get the same draw.
+    """
     return mix_sources(docs, mixture_rates(docs))
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row a `shard` and a `slot`, so that each shard has the mixture of the whole."""
-    return assign_shards(docs, SHARDS)
+    """Give every row a `shard` and a `slot`, so that each shard has the mixture of the whole.
+
+    Null and empty texts get slots too, and null is a source of its own. Rows with the same id are
+    ordered by a hash of their text, and go to different shards as far as there are any.
+    """
+    return assign_shards(docs, SHARDS).sortWithinPartitions("shard", "slot")
 
 
 STAGES = [
@@ -57,16 +65,18 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
 
     Each stage's table is kept under `out_dir` by its name; the default is a new folder under
     `spark.checkpoint.dir`. Tables that are complete there are reused, so take a new `out_dir` for
-    new documents. Extra columns pass through, and an empty table gives an empty one.
+    new documents. The last table has a folder for each shard, whose files by name are in slot
+    order. Extra columns pass through, and an empty table gives an empty one.
     """
     job = Run(spark, sf_dir, out_dir)
     docs = read(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        if job.has_written(name):
+        # Shards without any row leave no file from which their columns could be read.
+        if job.has_written(name) and job.files.children(job.path(name)):
             docs = spark.read.parquet(job.path(name))
         else:
-            docs = job.store(name, stage(spark, docs, sf_dir))
-    return docs
+            docs = job.store(name, stage(spark, docs, sf_dir), ["shard"] if stage is shard else [])
+    return docs.select(docs.colRegex("`(?s)(?!shard$|slot$).*`"), "shard", "slot")
 
 
 if __name__ == "__main__":
