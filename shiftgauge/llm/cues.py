@@ -27,20 +27,29 @@ from shiftgauge.llm.words import (
 
 GRAM_SIZES = (3, 4, 5, 6)
 
-_MAX_CUES = 8192
-_COMMON_WORDS = 64
-
 # An n-gram counts once for each different word of a text that holds it, up to so many times.
 _MAX_FORMS = 4
 
-# The least log likelihood ratio and log odds ratio of a cue.
-_SIGNIFICANT = 7.5
-_MIN_EVIDENCE = 1.0
-
 # The low bits of a hash, which hold the index of a text in its chunk while texts are counted.
 _TEXT_BITS = np.uint64(CHUNK_ROWS - 1)
 
 
+@dataclass(frozen=True)
+class CueRule:
+    """Which words and n-grams get an embedding. All other words share one.
+
+    Attributes:
+        min_ratio, min_evidence: The least log likelihood ratio and log odds ratio of a cue.
+        max_cues: The most words, and the most n-grams, that are chosen as cues.
+        common_words: The commonest words, which are embedded whatever their evidence.
+    """
+
+    min_ratio: float = 7.5
+    min_evidence: float = 1.0
+    max_cues: int = 8192
+    common_words: int = 64
+
+
 @dataclass(frozen=True)
 class Cues:
     """Sorted hashes of words or n-grams, and a cautious log odds ratio of each as `evidence`."""
@@ -53,7 +62,9 @@ class Cues:
         return find(self.keys, hashes & ~_TEXT_BITS)
 
 
-def select_cues(texts: pa.Array, positive: np.ndarray) -> tuple[Cues, Cues]:
+def select_cues(
+    texts: pa.Array, positive: np.ndarray, rule: CueRule = CueRule()
+) -> tuple[Cues, Cues]:
     """The words and the character n-grams worth an embedding."""
     word_counts, gram_counts = _TextCounts(), _TextCounts()
     for rows in chunks(texts, CHUNK_BYTES // 2):
@@ -63,7 +74,7 @@ def select_cues(texts: pa.Array, positive: np.ndarray) -> tuple[Cues, Cues]:
         grams, bounds = character_grams(words.vocabulary, GRAM_SIZES)
         sizes = np.diff(bounds)[ids]
         gram_counts.add(grams[ranges(bounds[ids], sizes)], np.repeat(owners, sizes), positive[rows])
-    return word_counts.cues(_COMMON_WORDS), gram_counts.cues(0)
+    return word_counts.cues(rule, rule.common_words), gram_counts.cues(rule, 0)
 
 
 def first_of_near_copies(texts: pa.Array, labels: np.ndarray, probes: int = 8) -> np.ndarray:
@@ -104,15 +115,15 @@ class _TextCounts:
         positives[known] += self.positives
         self.keys, self.texts, self.positives = keys, texts, positives
 
-    def cues(self, common: int) -> Cues:
+    def cues(self, rule: CueRule, common: int) -> Cues:
         hits, misses = self.positives, self.texts - self.positives
         share = (hits.sum() + 1) / (self.texts.sum() + 2)
         ratio = hits * np.log(np.maximum(hits, 1) / (self.texts * share))
         ratio += misses * np.log(np.maximum(misses, 1) / (self.texts * (1 - share)))
         odds = np.log((hits + share) / (misses + 1 - share) * (1 - share) / share)
         evidence = odds - np.sqrt(1 / (hits + 1) + 1 / (misses + 1))
-        evidence[(ratio < _SIGNIFICANT) | (evidence < _MIN_EVIDENCE)] = 0
+        evidence[(ratio < rule.min_ratio) | (evidence < rule.min_evidence)] = 0
         telling = np.flatnonzero(evidence)
-        telling = telling[np.argsort(-ratio[telling], kind="stable")[:_MAX_CUES]]
+        telling = telling[np.argsort(-ratio[telling], kind="stable")[: rule.max_cues]]
         chosen = np.union1d(telling, np.argsort(-self.texts, kind="stable")[:common])
         return Cues(self.keys[chosen], evidence[chosen])

@@ -31,7 +31,7 @@ def exact_duplicates(docs: DataFrame, ignore: str = WHITE_SPACE) -> DataFrame:
     Texts are equal if they are identical once all matches of `ignore` are deleted; null counts as
     empty. The row with the most code points in its original text stays, and of those the smallest
     id, null last. Repeated rows each count in `group_size`, and exactly one row of a group is
-    `kept`. The digest is that of the normalised text.
+    `kept`. The digest is that of the normalised text. An empty table gives no rows.
     """
     keep_id = F.col("keeper.doc_id").alias("keep_id")
     return _groups(docs, ignore).select("key.doc_id", keep_id, "group_size", "kept", "text_sha256")

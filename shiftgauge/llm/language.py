@@ -103,7 +103,7 @@ def with_language(docs: DataFrame, model: LanguageModel, min_lead: float = 0.8)
     A text is ambiguous if the best language leads the next by less than `min_lead` in probability,
     as in very short or mixed texts. An exact tie goes to the language that sorts first. A null text
     or one without letters is `und`, with score 0 and ambiguous; so is every text if the model was
-    fitted on nothing. The result depends on the text alone.
+    fitted on nothing. The result depends on the text alone, and an empty table stays empty.
     """
 
     @F.arrow_udf("lang_pred string, score double, ambiguous boolean")

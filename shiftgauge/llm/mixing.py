@@ -109,7 +109,8 @@ def with_copies(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
 
     `rates` comes from `source_rates`; rows of a source that it lacks are left out. The draw is a
     hash of the seed, id, text and attempt, so reruns, retried tasks and repeated rows agree.
-    A null or empty text has size 0 and is copied at its source's rate like any other.
+    A null or empty text has size 0 and is copied at its source's rate like any other. An empty
+    table stays empty.
     """
     return unpacked(_rated(docs, rates, seed), "size", "source_size", "target", copies=_copies())
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shiftgauge.llm.cues import GRAM_SIZES, Cues, first_of_near_copies, select_cues
+from shiftgauge.llm.cues import GRAM_SIZES, CueRule, Cues, first_of_near_copies, select_cues
 from shiftgauge.llm.recurrent import Adam, Weights, forward, initial_weights, sigmoid
 from shiftgauge.llm.rows import text_or_empty
 from shiftgauge.llm.sampling import Sample, labelled_sample, text_identity
@@ -48,6 +48,7 @@ class ToxicitySettings:
         stride: Words from one window to the next; at most `window`.
         embedding: Size of the word embedding, and of the character embedding.
         hidden: Recurrent units in each direction.
+        cues: Which words and character n-grams the network is given.
         max_texts: Labelled texts in the training sample, half for each label.
         max_bytes: Bytes of text in that sample.
         searches: How often the worst windows of the sample are found anew.
@@ -65,6 +66,7 @@ class ToxicitySettings:
     batch: int = 64
     learning_rate: float = 0.02
     seed: int = 0
+    cues: CueRule = CueRule()
 
     def __post_init__(self) -> None:
         if not 0 < self.stride <= self.window:
@@ -194,7 +196,7 @@ class ToxicityModel:
         toxic = np.array(sample.labels, bool)[sample.classes]
         fresh = first_of_near_copies(sample.texts, toxic)
         texts, toxic = sample.texts.filter(fresh), toxic[fresh]
-        words, grams = select_cues(texts, toxic)
+        words, grams = select_cues(texts, toxic, settings.cues)
         weights = initial_weights(2 * settings.embedding, settings.hidden, random)
         # The last row stands for all other words. N-grams start lower, as a word has many.
         weights["word"] = _embeddings(np.append(words.evidence, 0) / 2, settings.embedding, random)
@@ -226,7 +228,10 @@ def fit_toxicity(
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add every row's `score`, from 0 to 1. It depends on the text alone and is 0 without words."""
+    """Add every row's `score`, from 0 to 1. It depends on the text alone and is 0 without words.
+
+    A null text has none. Ids may be null or repeat, and an empty table stays empty.
+    """
     return docs.withColumn("score", _score(model))
 
 

@@ -48,6 +48,27 @@ def test_the_whole_text_decides_and_an_even_mix_is_ambiguous(spark, model):
     assert any(row.ambiguous for row in found.values())
 
 
+def test_predictions_are_those_of_plain_margins_and_weighted_losses(spark, model):
+    def bucket(gram):
+        value = 0
+        for letter in gram:
+            value = (value + ord(letter)) * 0x9E3779B97F4A7C15 % 2**64
+        return value >> 46
+
+    letters = "".join(ALPHABETS.values())
+    texts = [prose(seed, 1 + seed % 13, letters[seed : seed + 12]) for seed in range(36)]
+    for index, row in by_id(with_language(documents(spark, texts), model)).items():
+        words = [f"<{word}>" for word in texts[index].split()]
+        grams = [w[at : at + n] for w in words for n in range(1, 6) for at in range(len(w) - n + 1)]
+        margins = sum(model.weights[:, bucket(gram)].astype(float) for gram in grams)
+        margins *= min(len(words), 8) ** 0.5 / len(words)
+        losses = (model.trust * np.log1p(np.exp(-model.codewords * margins))).sum(axis=1)
+        odds = np.exp(-len(margins) * losses)
+        second, best = np.sort(odds / odds.sum())[-2:]
+        assert (row.lang_pred, row.score) == (model.languages[losses.argmin()], pytest.approx(best, 1e-4))
+        assert row.ambiguous == (best - second < 0.8)
+
+
 def test_texts_without_letters_are_undetermined(spark, model):
     found = with_language(documents(spark, [None, "", "123 ?!", "́ 😀"]), model).collect()
     assert {(row.lang_pred, row.score, row.ambiguous) for row in found} == {("und", 0, True)}

@@ -3,6 +3,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from shiftgauge.llm import queries
 from shiftgauge.llm.mixing import (
@@ -42,6 +43,17 @@ def test_targets_with_odd_sources(spark, volume):
     assert found == pytest.approx(reshared(sizes, [5, 2, 1], volume, 2))
 
 
+def test_each_draw_is_a_hash_held_against_the_fraction(spark):
+    docs = frame(spark, [(at, "w " * (at % 7), None, "abc"[at % 3]) for at in range(300)], SCHEMA)
+    rates = source_rates(docs, cycling_weights([5, 2, 1]), 1.0, 2)
+    rate_of, expected = {row.source: row.rate for row in rates.collect()}, []
+    hashed = F.xxhash64(F.xxhash64(F.lit(9), "doc_id", "text"), F.lit(0))
+    for doc_id, source, bits in docs.select("doc_id", "source", hashed).collect():
+        whole, fraction = divmod(rate_of[source], 1)
+        expected.append((doc_id, whole + (bits % 2**64 / 2**64 < fraction)))
+    assert tuples(with_copies(docs, rates, seed=9).select("doc_id", "copies")) == expected
+
+
 def test_copies_are_the_whole_rate_and_one_more_by_chance(spark):
     docs = frame(spark, [(i, "two words", None, "abc"[i % 3]) for i in range(6000)], SCHEMA)
     rates = source_rates(docs, named_weights({"a": 3, "b": 1}))

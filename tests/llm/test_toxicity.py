@@ -7,11 +7,11 @@ import pyarrow as pa
 import pytest
 
 from shiftgauge.llm import queries
-from shiftgauge.llm.cues import select_cues
+from shiftgauge.llm.cues import GRAM_SIZES, CueRule, select_cues
 from shiftgauge.llm.recurrent import forward, initial_weights
 from shiftgauge.llm.sampling import labelled_sample, text_identity
 from shiftgauge.llm.toxicity import drop_toxic, fit_toxicity, with_toxicity
-from shiftgauge.llm.words import character_grams
+from shiftgauge.llm.words import character_grams, hash_strings
 from tests.llm.corpora import by_id, documents, is_held_out, prose, table
 from tests.support import frame
 
@@ -58,6 +58,44 @@ def test_padding_changes_no_logit():
     assert forward(weights, inputs, present)[0][0] == pytest.approx(alone[0])
 
 
+def test_scores_are_those_of_a_plain_loop_over_every_window(model):
+    weights = {name: values.astype(float) for name, values in model.weights.items()}
+
+    def logistic(value):
+        return 1 / (1 + np.exp(-value))
+
+    def embedded(word):
+        (row,) = model.words.rows(hash_strings(pa.array([word])))
+        grams = model.grams.rows(character_grams(pa.array([word]), GRAM_SIZES)[0])
+        return np.append(weights["word"][row], weights["gram"][grams[grams >= 0]].sum(axis=0))
+
+    def states(side, inputs):
+        state = np.zeros(model.settings.hidden)
+        for vector in inputs:
+            fresh = np.split(weights["input"][side] @ vector + weights["bias"][side, :, 0], 3)
+            carried = np.split(weights["state"][side] @ state, 3)
+            update, reset = logistic(fresh[1] + carried[1]), logistic(fresh[2] + carried[2])
+            state = (1 - update) * state + update * np.tanh(fresh[0] + reset * carried[0])
+            yield state
+
+    def chance(inputs):
+        outputs = np.hstack([list(states(0, inputs)), list(states(1, inputs[::-1]))[::-1]])
+        pooled = np.average(outputs, axis=0, weights=np.exp(outputs @ weights["attention"]))
+        return logistic(pooled @ weights["output"] + weights["offset"][0])
+
+    texts = [make("plain", size) for size in (1, 40, 128, 129, 500) for make in (prose, insulting)]
+    for text, score in zip(texts, model.scores(pa.array(texts))):
+        inputs = list(map(embedded, text.split()))
+        last = max(len(inputs) - 128, 0)
+        windows = [inputs[start : start + 128] for start in (*range(0, last, 96), last)]
+        assert score == pytest.approx(max(map(chance, windows)), rel=1e-3)
+
+
+def test_the_embedded_vocabulary_can_be_widened():
+    sample = pa.array([prose(index, 50) for index in range(20)])
+    assert len(select_cues(sample, np.arange(20) < 5, CueRule(common_words=500))[0].keys) == 500
+
+
 def test_new_forms_and_the_end_of_a_long_text_are_caught(model):
     long = prose("long", 30_000)
     toxic = [f"{prose('a', 30)} ZQWYXO, zqwyxiest!", f"{long} zqwyx zqwyxer", insulting("b", 60)]
