@@ -1,41 +1,60 @@
 """Scoring texts with a class-based bigram model (Brown and others, 1992).
 
 P(word | previous word) = P(class | previous class) * P(word | class). Exchange clustering chooses
-the classes of the frequent words, and each other word joins the class whose contexts suit its own.
-Words too rare to be placed by their contexts share one class, and the end of a text has its own.
-Every count covers the whole training corpus, and every word keeps its exact count.
+the class of every word that is frequent enough for its contexts to place it. Rarer words share one
+class, and the end of a text has its own. Every count covers the whole training corpus, and every
+word keeps its exact count.
 
-The commonest words are looked up inside the tasks. Only the occurrences of the others are shuffled
-to meet the vocabulary, so the frequent words that would skew that join never take part in it.
+The vocabulary is a partitioned table throughout. To score, each slab of the texts asks it once
+about each of its distinct words.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from shiftgauge.llm.counting import summed
-from shiftgauge.llm.rows import text_or_empty
-from shiftgauge.llm.word_classes import exchange_clustering
-from shiftgauge.llm.words import Words, chunked, segment_sums, spaced_words
+from pyspark.sql.types import StructField, StructType
+
+from shiftgauge.llm.encoded import (
+    NUMBERS,
+    PACKED,
+    EncodedCorpus,
+    deliver,
+    encoded,
+    split_words,
+    token_numbers,
+    whole,
+)
+from shiftgauge.llm.word_classes import END, RARE, exchange_clustering
+from shiftgauge.llm.words import segment_sums
 from shiftgauge.session import checkpoint
 
-# Ids, and classes, of the end of a text and of all rare words. Listed words follow.
-_END, _RARE, _RESERVED = 0, 1, 2
+_SCORES = "n_tokens long, n_known long, base_score double, score double"
+
+
+@dataclass(frozen=True)
+class Training:
+    """How a model is fitted.
 
-# Occurrences of words whose contexts a task holds at a time.
-_CONTEXTS = 1 << 20
+    Attributes:
+        classes: Classes that the clustered words share.
+        min_count: Every word with this count is clustered.
+        smoothing: Pseudo-counts that pull each class's transitions towards the class frequencies.
+            Within a class, counts are raised by one; unknown words are one more rare word.
+        sweeps: How often each word is offered another class.
+    """
 
-# The steps into and out of an unlisted word: as taken for a rare word, and with its own class.
-_STEPS = (("rare_in", "own_in"), ("rare_out", "own_out"))
+    classes: int = 32
+    min_count: int = 20
+    smoothing: float = 100.0
+    sweeps: int = 3
 
-_UNLISTED = "unlisted array<struct<word:string,context:int,follows:boolean>>"
-_PARTIAL_SCORES = f"n_tokens long, log_counts double, log_classes double, {_UNLISTED}"
+    def __post_init__(self) -> None:
+        if min(self.classes, self.min_count, self.smoothing) <= 0:
+            raise ValueError("classes, min_count and smoothing must be positive")
 
 
 @dataclass(frozen=True)
@@ -43,266 +62,61 @@ class ClassModel:
     """A fitted model.
 
     Attributes:
-        vocabulary: Every training `word` with its `count` and `word_class`.
-        listed: The commonest words, most frequent first; the first has the id after the reserved.
-        counts: The training count of each id, and 0 for the id of all unlisted words.
-        classes: The class of each id.
+        vocabulary: Every training `word` with its `count` and `word_class`, in one of `blocks`.
         log_steps: log10 of P(next class | class), divided by the next class's smoothed word count.
             Times a word's count plus one, that is the word's probability.
+        texts: The training texts, which is the count of the end.
         tokens, types: All and distinct training tokens, text ends included.
     """
 
     vocabulary: DataFrame
-    listed: pa.Array
-    counts: np.ndarray
-    classes: np.ndarray
+    blocks: int
     log_steps: np.ndarray
+    texts: int
     tokens: int
     types: int
 
 
-def fit_class_model(
-    docs: DataFrame,
-    classes: int = 32,
-    min_share: float = 2e-5,
-    min_count: int = 20,
-    smoothing: float = 100.0,
-    sweeps: int = 3,
-    listed_words: int = 1 << 18,
-) -> ClassModel:
+def fit_class_model(docs: DataFrame, training: Training = Training()) -> ClassModel:
     """Fit the model on all of `docs`. A null text is an empty one, and repeated rows each count.
 
-    Args:
-        classes: Classes that the clustered words share.
-        min_share: Words with this share of all words form the classes by exchange, which bounds
-            what the tasks are sent. The others then join those classes in one pass.
-        min_count: Every word with this count gets one of the classes.
-        smoothing: Pseudo-counts that pull each class's transitions towards the class frequencies.
-            Within a class, counts are raised by one; unknown words are one more rare word.
-        sweeps: How often each word is offered another class.
-        listed_words: How many words may be looked up inside the tasks. Scores do not depend on it.
+    An empty table gives a model to which every token is unknown.
     """
-    texts = docs.select(text_or_empty().alias("text"))
-    vocabulary = checkpoint(summed(texts, _word_counts, "word string"))
-    magnitude = F.length(F.bin("count")).alias("bits")
-    spectrum = sorted(vocabulary.groupBy(magnitude).agg(F.count("*"), F.sum("count")).collect())
-    types, words = sum(row[1] for row in spectrum), sum(row[2] for row in spectrum)
-    ends = docs.count()
-
-    clustered_from = max(min_count, min_share * words)
-    listed_from, remaining = 1, types
-    for bits, size, _ in spectrum:
-        if remaining > listed_words:
-            listed_from, remaining = 2**bits, remaining - size
-
-    def commonest(words: DataFrame, least: float) -> pa.Table:
-        head = words.where(F.col("count") >= least).toArrow()
-        return head.sort_by([("count", "descending"), ("word", "ascending")])
-
-    clustered = commonest(vocabulary, clustered_from)["word"].combine_chunks()
-    size = _RESERVED + len(clustered)
-    clustering = exchange_clustering(_bigrams(texts, clustered), size, classes, _RESERVED, sweeps)
-    transitions = clustering.transitions
-    placed = docs.sparkSession.createDataFrame(
-        pa.table({"word": clustered, "word_class": clustering.classes[_RESERVED:].astype(np.int32)})
-    )
-    if clustered_from > min_count:
-        contexts = _contexts(texts, clustered, clustering.classes, len(transitions))
-        blocks = -(-words // _CONTEXTS)
-        placed = placed.union(_place(contexts, blocks, transitions, min_count, smoothing))
-    vocabulary = checkpoint(vocabulary.join(placed, "word", "left").fillna({"word_class": _RARE}))
-
-    listed_from = min(listed_from, clustered_from)
-    head = commonest(vocabulary, listed_from)
-    listed, counts = head["word"].combine_chunks(), np.append([ends, 0], head["count"].to_numpy())
-    word_classes = np.append([_END, _RARE], head["word_class"].to_numpy())
-    if clustered_from > min_count:
-        joined = vocabulary.where((F.col("count") < listed_from) & (F.col("word_class") != _RARE))
-        joined = joined if listed_from > min_count else None
-        transitions = _transitions(texts, listed, word_classes, len(transitions), joined)
-
-    members = np.bincount([_END, _RARE], minlength=len(transitions))
-    for word_class, count in vocabulary.groupBy("word_class").count().collect():
-        members[word_class] += count
-    log_steps = _log_steps(transitions, members, smoothing)
-    return ClassModel(
-        vocabulary, listed, counts, word_classes, log_steps, words + ends, types + (ends > 0)
-    )
+    with encoded(docs) as corpus:
+        return _fit(corpus, training)
 
 
 def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
-    """One row per row of `docs`: `doc_id`, `n_tokens`, `n_known`, scores and `perplexity`.
+    """One stored row per row of `docs`: `doc_id`, `n_tokens`, `n_known`, scores and `perplexity`.
 
     Tokens are the words between ASCII white space, with A to Z in lower case, and one end; a null
     or empty text is its end alone. `score` is the text's log10 probability under the model, and
     `base_score` that under add-one unigram counts, to compare with. Known tokens occur in training.
+    Ids may be null or repeat, and an empty table gives no rows.
     """
-    texts = docs.select("doc_id", text_or_empty().alias("text"))
-    partial = _score_listed(texts, model)
-    partial = checkpoint(partial.withColumn("row", F.monotonically_increasing_id()))
-    tokens = _with_steps(_unlisted_tokens(partial, model.vocabulary), len(model.log_steps))
-    log_steps = F.lit(model.log_steps.ravel())
-    gain = sum(F.zeroifnull(log_steps[F.col(new)] - log_steps[F.col(old)]) for old, new in _STEPS)
-    found = tokens.groupBy("row").agg(
-        F.count("*").alias("n_found"),
-        F.sum(F.log10(F.col("count") + 1)).alias("log_found"),
-        F.sum(gain).alias("log_gain"),
-    )
-    rows = partial.withColumn("unlisted", F.size("unlisted")).join(found, "row", "left")
-    n_tokens, log_counts = F.col("n_tokens"), F.col("log_counts") + F.zeroifnull("log_found")
-    unknown = F.col("unlisted") - F.zeroifnull("n_found") + int(model.tokens == 0)
-    base_score = log_counts - n_tokens * float(np.log10(model.tokens + model.types + 1))
-    score = log_counts + F.col("log_classes") + F.zeroifnull("log_gain")
-    return rows.select(
-        "doc_id",
-        "n_tokens",
-        (n_tokens - unknown).alias("n_known"),
-        base_score.alias("base_score"),
-        score.alias("score"),
-        F.pow(10.0, -score / n_tokens).alias("perplexity"),
-    )
-
-
-def _word_counts(chunk: pa.RecordBatch) -> dict:
-    words = spaced_words(chunk["text"])
-    return {"word": words.vocabulary, "count": np.bincount(words.ids)}
+    with encoded(docs) as corpus:
+        return _score(corpus, model)
 
 
-def _token_ids(words: Words, listed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all tokens, each text's followed by its end, and the bounds of the texts."""
-    known = pc.index_in(words.vocabulary, listed).fill_null(_RARE - _RESERVED).to_numpy()
-    ids = np.insert(known[words.ids].astype(np.int64) + _RESERVED, words.bounds[1:], _END)
-    return ids, words.bounds + np.arange(len(words.bounds))
+def fit_and_score(
+    docs: DataFrame, learn: Column, training: Training = Training()
+) -> tuple[ClassModel, DataFrame]:
+    """The model of the rows for which `learn` holds, and all rows' scores, from one reading."""
+    with encoded(docs, learn) as corpus:
+        model = _fit(corpus, training)
+        return model, _score(corpus, model)
 
 
-def _bigrams(texts: DataFrame, clustered: pa.Array) -> DataFrame:
-    """The count of every two consecutive ids. A text's first word follows an end."""
-
-    def count(chunk: pa.RecordBatch) -> dict:
-        ids, _ = _token_ids(spaced_words(chunk["text"]), clustered)
-        pairs, counts = np.unique(np.roll(ids, 1) << 32 | ids, return_counts=True)
-        return {"pair": pairs, "count": counts}
-
-    return summed(texts, count, "pair long").selectExpr(
-        "int(shiftright(pair, 32)) AS first", "int(pair & 2147483647) AS second", "count"
-    )
-
-
-def _contexts(texts: DataFrame, clustered: pa.Array, classes: np.ndarray, size: int) -> DataFrame:
-    """Each unclustered `word`, in several rows, with the two classes around each occurrence."""
-
-    def combine(pending: list[pa.Table]) -> list[pa.RecordBatch]:
-        groups = pa.concat_tables(pending).group_by("word", use_threads=False)
-        lists = groups.aggregate([("context", "list")])
-        return lists.rename_columns(["word", "contexts"]).to_batches()
-
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending = []
-        for chunk in chunked(batches):
-            words = spaced_words(chunk["text"])
-            tokens = _unlisted(words, _token_ids(words, clustered)[0], classes, size).flatten()
-            pending.append(pa.table({name: tokens.field(name) for name in ("word", "context")}))
-            if sum(map(len, pending)) >= _CONTEXTS:
-                yield from combine(pending)
-                pending = []
-        if pending:
-            yield from combine(pending)
-
-    return texts.mapInArrow(gather, "word string, contexts array<int>")
-
-
-def _place(
-    contexts: DataFrame, blocks: int, transitions: np.ndarray, min_count: int, smoothing: float
-) -> DataFrame:
-    """For each `word` of `min_count` contexts, the `word_class` under which they are likeliest."""
-    size = len(transitions)
-    mass = transitions.sum(axis=0) + 1
-    sides = np.stack([transitions.T, transitions]) + max(smoothing, 1) * mass / mass.sum()
-    log_chances = np.log(sides / sides.sum(axis=2, keepdims=True))[:, _RESERVED:]
-
-    def choose(rows: pa.Table) -> pa.Table:
-        words = rows["word"].combine_chunks().dictionary_encode()
-        lists = rows["contexts"].combine_chunks()
-        owners = np.repeat(words.indices.to_numpy(), lists.value_lengths().to_numpy())
-        enough = np.bincount(owners) >= min_count
-        kept, count = enough[owners], int(enough.sum())
-        cells = (np.cumsum(enough) - 1)[owners[kept]] * size
-        fits = np.zeros((count, size - _RESERVED))
-        for side, logs in zip(np.divmod(lists.flatten().to_numpy()[kept], size), log_chances):
-            seen = np.bincount(cells + side, minlength=count * size).reshape(count, size)
-            fits += np.einsum("wn,cn->wc", seen, logs)
-        chosen = (fits.argmax(axis=1) + _RESERVED).astype(np.int32)
-        return pa.table({"word": words.dictionary.filter(enough), "word_class": chosen})
-
-    dealt = contexts.withColumn("block", F.pmod(F.xxhash64("word"), F.lit(blocks)))
-    return dealt.groupBy("block").applyInArrow(choose, "word string, word_class int")
-
-
-def _transitions(
-    texts: DataFrame, listed: pa.Array, classes: np.ndarray, size: int, joined: DataFrame | None
-) -> np.ndarray:
-    """The steps from each class to each. `joined` has the unlisted words that are not rare."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunked(batches):
-            words = spaced_words(chunk["text"])
-            ids, _ = _token_ids(words, listed)
-            path = classes[ids]
-            steps = np.bincount(np.roll(path, 1) * size + path, minlength=size * size)
-            tokens = _unlisted(words, ids, classes, size).flatten()
-            unlisted = pa.ListArray.from_arrays([0, len(tokens) if joins else 0], tokens)
-            yield pa.record_batch({"steps": [steps], "unlisted": unlisted})
-
-    joins = joined is not None
-    partial = texts.mapInArrow(count, f"steps array<long>, {_UNLISTED}")
-    partial = checkpoint(partial.withColumn("row", F.monotonically_increasing_id()))
-    steps = partial.select(F.posexplode("steps").alias("step", "count"))
-    if joins:
-        changes = ", ".join(f"{old}, -1L, {new}, 1L" for old, new in _STEPS)
-        tokens = _with_steps(_unlisted_tokens(partial, joined), size)
-        steps = steps.union(tokens.selectExpr(f"stack(4, {changes}) AS (step, count)").dropna())
-    transitions = np.zeros(size * size)
-    for step, total in steps.groupBy("step").sum("count").collect():
-        transitions[step] = total
-    return transitions.reshape(size, size)
-
-
-def _unlisted(words: Words, ids: np.ndarray, classes: np.ndarray, size: int) -> pa.ListArray:
-    """Per text, each unlisted `word`, the classes around it, and whether it `follows` another."""
-    at, among_words = np.flatnonzero(ids == _RARE), np.flatnonzero(ids[ids != _END] == _RARE)
-    before, after = ids[at - 1], ids[at + 1]
-    fields = {
-        "word": words.vocabulary.take(words.ids[among_words]),
-        "context": pa.array((classes[before] * size + classes[after]).astype(np.int32)),
-        "follows": pa.array(before == _RARE),
-    }
-    offsets = np.searchsorted(among_words, words.bounds).astype(np.int32)
-    tokens = pa.StructArray.from_arrays(list(fields.values()), list(fields))
-    return pa.ListArray.from_arrays(offsets, tokens)
-
-
-def _unlisted_tokens(partial: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """The unlisted tokens that `vocabulary` has, each with its `row` and its `place` among them."""
-    tokens = partial.select("row", F.posexplode("unlisted").alias("place", "token"))
-    return tokens.select("row", "place", "token.*").join(vocabulary, "word")
-
-
-def _with_steps(tokens: DataFrame, size: int) -> DataFrame:
-    """Add the `_STEPS` as cells of the transitions. One between two tokens goes to the second."""
-    along, place, own = Window.partitionBy("row").orderBy("place"), F.col("place"), "word_class"
-    before, after = F.expr(f"int(context div {size})"), F.col("context") % size
-    continues = F.col("follows") & (F.lag(place).over(along) == place - 1)
-    continued = F.lead("follows").over(along) & (F.lead(place).over(along) == place + 1)
-    after = F.when(~continued.eqNullSafe(True), after)
-    previous = F.when(continues, F.lag(own).over(along)).otherwise(before)
-    return tokens.withColumns(
-        {
-            "rare_in": before * size + _RARE,
-            "own_in": previous * size + F.col(own),
-            "rare_out": _RARE * size + after,
-            "own_out": F.col(own) * size + after,
-        }
-    )
+def _fit(corpus: EncodedCorpus, training: Training) -> ClassModel:
+    clustering = exchange_clustering(corpus, training.classes, training.min_count, training.sweeps)
+    transitions, members = clustering.transitions, np.zeros(len(clustering.transitions), np.int64)
+    for word_class, count in clustering.vocabulary.groupBy("word_class").count().collect():
+        members[word_class] = count
+    texts = int(transitions[:, END].sum())
+    types = int(members.sum()) + (texts > 0)
+    members[[END, RARE]] += 1
+    log_steps = _log_steps(transitions, members, training.smoothing)
+    return ClassModel(clustering.vocabulary, corpus.blocks, log_steps, texts, corpus.n_learned, types)
 
 
 def _log_steps(transitions: np.ndarray, members: np.ndarray, smoothing: float) -> np.ndarray:
@@ -312,25 +126,47 @@ def _log_steps(transitions: np.ndarray, members: np.ndarray, smoothing: float) -
     return np.log10(np.divide(chances, mass, out=np.ones_like(chances), where=mass > 0))
 
 
-def _score_listed(texts: DataFrame, model: ClassModel) -> DataFrame:
-    """Score all but the counts of unlisted words, which are returned for a join."""
-    listed, classes, log_steps = model.listed, model.classes, model.log_steps
-    log_counts = np.log10(model.counts + 1)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunked(batches):
-            words = spaced_words(chunk["text"])
-            ids, bounds = _token_ids(words, listed)
-            path = classes[ids]
-            yield pa.record_batch(
-                {
-                    "doc_id": chunk["doc_id"],
-                    "n_tokens": np.diff(bounds),
-                    "log_counts": segment_sums(log_counts[ids], bounds),
-                    "log_classes": segment_sums(log_steps[np.roll(path, 1), path], bounds),
-                    "unlisted": _unlisted(words, ids, classes, len(log_steps)),
-                }
-            )
-
-    schema = StructType([texts.schema["doc_id"], *StructType.fromDDL(_PARTIAL_SCORES)])
-    return texts.mapInArrow(score, schema)
+def _score(corpus: EncodedCorpus, model: ClassModel) -> DataFrame:
+    log_steps, texts = model.log_steps, model.texts
+    log_total = np.log10(model.tokens + model.types + 1)
+
+    def score(slab: pa.Table, answers: pa.Table) -> pa.Table:
+        counts = np.append(texts, NUMBERS.unpack(answers["counts"])[0])
+        classes = np.append(END, NUMBERS.unpack(answers["classes"])[0]).astype(np.int32)
+        tokens = token_numbers(slab)
+        path, bounds = classes.take(tokens), np.append(0, np.flatnonzero(tokens == 0) + 1)
+        log_counts = segment_sums(np.log10(counts + 1).take(tokens), bounds)
+        log_classes = segment_sums(log_steps.take(np.roll(path, 1) * len(log_steps) + path), bounds)
+        return pa.table(
+            {
+                "doc_id": slab["doc_ids"][0].values,
+                "n_tokens": np.diff(bounds),
+                "n_known": segment_sums(np.minimum(counts, 1).take(tokens), bounds),
+                "base_score": log_counts - np.diff(bounds) * log_total,
+                "score": log_counts + log_classes,
+            }
+        )
+
+    questions = corpus.word_parcels(model.blocks)
+    answer = f"slab int, block int, counts {PACKED}, classes {PACKED}"
+    answers = deliver(questions, model.vocabulary, "block", _look_up, answer)
+    doc_id = StructField("doc_id", corpus.slabs.schema["doc_ids"].dataType.elementType)
+    schema = StructType([doc_id, *StructType.fromDDL(_SCORES)])
+    scores = checkpoint(deliver(answers, corpus.slabs, "slab", score, schema))
+    return scores.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
+
+
+def _look_up(vocabulary: pa.Table, questions: pa.Table) -> pa.Table:
+    """The count and class of every word that the slabs ask a block about."""
+    found = pc.index_in(split_words(questions["words"]), whole(vocabulary["word"]))
+    bounds = NUMBERS.unpack(questions["counts"])[1]
+    counts = vocabulary["count"].take(found).fill_null(0).to_numpy()
+    classes = vocabulary["word_class"].take(found).fill_null(RARE).to_numpy()
+    return pa.table(
+        {
+            "slab": questions["slab"],
+            "block": questions["address"],
+            "counts": NUMBERS.pack(counts, bounds),
+            "classes": NUMBERS.pack(classes, bounds),
+        }
+    )

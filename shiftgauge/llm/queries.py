@@ -10,7 +10,7 @@ from importlib.resources import files
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftgauge.llm.class_model import fit_class_model, score_texts
+from shiftgauge.llm.class_model import fit_and_score
 from shiftgauge.llm.collocations import collocations, strongest
 from shiftgauge.llm.decontamination import find_leaks
 from shiftgauge.llm.exact_dedup import exact_duplicates
@@ -107,9 +107,8 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under a class model of six folds in seven."""
-    docs = read(spark, data_dir, "documents")
-    model = fit_class_model(docs.where(~held_out(7)))
-    return score_texts(docs, model).select(
+    model, scores = fit_and_score(read(spark, data_dir, "documents"), learn=~held_out(7))
+    return scores.select(
         "doc_id",
         held_out(7),
         "n_tokens",

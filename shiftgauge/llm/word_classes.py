@@ -1,163 +1,273 @@
 """Exchange clustering of words into the classes of a Brown bigram model.
 
 A word moves to the class that most raises the likelihood of the class bigrams (Martin, Liermann and
-Ney, 1998). As in Uszkoreit and Brants (2008), the words are dealt into blocks, and in each step
-every block exchanges some of its own words against its own copy of the class counts. The word
-bigrams stay with the executors; only classes and class counts travel.
+Ney, 1998). As in Uszkoreit and Brants (2008), the table of classes is partitioned into blocks, and
+in each step every block exchanges some of its own words against its own copy of the class counts:
+
+1. Each block sends the classes of its words to the slabs of the corpus that have them.
+2. Each slab sums, for the words whose turn it is, how often each class stands before and after.
+3. Each block adds up those sums and moves the words.
+
+The same steps serve any size. Only the counts between classes ever reach one place.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from shiftgauge.llm.encoded import (
+    NUMBERS,
+    PACKED,
+    EncodedCorpus,
+    deliver,
+    join_words,
+    single_rows,
+    split_words,
+    token_numbers,
+)
+from shiftgauge.llm.words import bounds_of, hash_strings, mix
 from shiftgauge.session import checkpoint
 
-# A block has few enough words that it could hold their counts with every other word.
-_BLOCK_CELLS = 1 << 21
+# The class of the end of a text, that of all rare words, and the first that other words can have.
+END, RARE, FIRST_CLASS = 0, 1, 2
 
 # One word in so many may move in a step. More at once would act on too stale a view of the others.
 _TURNS = 3
 
-_PACKED = {"word": np.int32, "other": np.int32, "side": np.int8, "count": np.int64}
+# A block moves words together while they are few, and light beside the whole corpus.
+_BATCH_WORDS = 64
+_BATCH_SHARE = 1 / 2000
+
+# A block's frequent words have `hashes` and `classes`. `members` names them in the order of all the
+# words of its `slabs`: 0 for a rare word, or else the step from the last word named to this one.
+_STATE = (
+    f"block int, hashes binary, slabs array<int>, sizes {PACKED}, members {PACKED}, classes {PACKED}"
+)
+_ROUTING = ["block", "hashes", "slabs", "sizes", "members"]
 
 
 @dataclass(frozen=True)
 class Clustering:
-    """The class of every word id, and the `transitions` counted from each class to each."""
+    """Words in classes, and the `transitions` counted from each class to each.
 
-    classes: np.ndarray
-    transitions: np.ndarray
+    `vocabulary` has the `block`, `word`, `count` and `word_class` of every word that was learned.
+    """
 
-    def likelihood(self) -> float:
-        """The log likelihood of the bigrams, up to a term that no clustering changes."""
-        margins = _x_log_x(self.transitions.sum(axis=0)) + _x_log_x(self.transitions.sum(axis=1))
-        return float(_x_log_x(self.transitions).sum() - margins.sum())
+    vocabulary: DataFrame
+    transitions: np.ndarray
 
 
 def exchange_clustering(
-    bigrams: DataFrame, words: int, classes: int, fixed: int = 0, sweeps: int = 3
+    corpus: EncodedCorpus, classes: int, min_count: int, sweeps: int
 ) -> Clustering:
-    """Cluster the ids below `words`, given the `count` of each distinct `first` and `second` id.
+    """Put the words that occur `min_count` times into `classes`, and the others into `RARE`.
 
-    The first `fixed` ids each keep a class to themselves, beside the `classes` that the others
-    share. Every other word is offered a move once per sweep. The best clustering seen is returned.
+    Each of the former is offered a move once per sweep. The best clustering seen is returned.
     """
-    blocks = checkpoint(_pack(bigrams, blocks=-(-words * words // _BLOCK_CELLS)))
-    ids, size = np.arange(words), fixed + classes
-    dealt_in_turn = np.where(ids < fixed, ids, fixed + (ids - fixed) % classes)
-    best = current = _count(blocks, dealt_in_turn, size)
-    idle = 0
+    size, parcels = FIRST_CLASS + classes, corpus.word_parcels(corpus.blocks)
+
+    def start(sent: pa.Table) -> pa.Table:
+        return _start_block(sent.sort_by("slab"), classes, min_count)
+
+    blocks = parcels.groupBy("block").applyInArrow(start, f"{_STATE}, words string, counts {PACKED}")
+    blocks = checkpoint(blocks)
+    state = blocks.drop("words", "counts")
+    transitions = _count_transitions(corpus, state, size)
+    best, idle = (state, transitions), 0
     for step in range(sweeps * _TURNS):
-        if step % _TURNS == 0:
-            turns = np.where(ids < fixed, -1, np.random.default_rng(step).permutation(ids) % _TURNS)
-        moved = _exchange(blocks, current, turns == step % _TURNS, fixed)
-        idle = idle + 1 if np.array_equal(moved, current.classes) else 0
-        if idle >= _TURNS and (step + 1) % _TURNS == 0:
+        state, moves = _exchange(corpus, state, transitions, step)
+        idle = 0 if moves else idle + 1
+        if moves:
+            transitions = _count_transitions(corpus, state, size)
+            best = max(best, (state, transitions), key=lambda pair: likelihood(pair[1]))
+        elif idle >= _TURNS and (step + 1) % _TURNS == 0:
             break
-        if not idle:
-            current = _count(blocks, moved, size)
-            best = max(best, current, key=Clustering.likelihood)
-    return best
+    return Clustering(_vocabulary(blocks, best[0], min_count), best[1])
 
 
-def _pack(bigrams: DataFrame, blocks: int) -> DataFrame:
-    """One row per block, holding each of its words' counts with the words after and before it."""
-    sides = bigrams.selectExpr(
-        "stack(2, first, second, 0Y, second, first, 1Y) AS (word, other, side)", "count"
-    )
+def likelihood(transitions: np.ndarray) -> float:
+    """The log likelihood of the bigrams, up to a term that no clustering changes."""
+    margins = _x_log_x(transitions.sum(axis=0)) + _x_log_x(transitions.sum(axis=1))
+    return float(_x_log_x(transitions).sum() - margins.sum())
 
-    def pack(rows: pa.Table) -> pa.Table:
-        return pa.table({name: [rows[name].to_numpy().tobytes()] for name in _PACKED})
 
-    schema = ", ".join(f"{name} binary" for name in _PACKED)
-    dealt = sides.withColumn("block", F.col("word") % blocks)
-    return dealt.groupBy("block").applyInArrow(pack, schema)
+def exchange_gains(
+    transitions: np.ndarray, homes: np.ndarray, contexts: np.ndarray
+) -> np.ndarray:
+    """By how much the `likelihood` would rise if each word alone went from its home to each class.
 
+    A word's `contexts` count the classes of the other words after it, then those before it, and
+    last how often it follows itself.
+    """
+    words, (after, before, loops) = np.arange(len(homes)), _sides(contexts)
+    rest = np.repeat(transitions[None], len(homes), axis=0)
+    rest[words, homes] -= after
+    rest[words, :, homes] -= before
+    rest[words, homes, homes] -= loops[:, 0]
+    # Neighbours that moved earlier in this step are still counted in their old class.
+    np.maximum(rest, 0, out=rest)
 
-def _over_blocks(blocks: DataFrame, size: int, classes: np.ndarray, work: Callable) -> DataFrame:
-    """Apply `work` to each block's words, their counts by side and class, and their self-bigrams.
+    def gain(base: np.ndarray, added: np.ndarray) -> np.ndarray:
+        return _x_log_x(base + added) - _x_log_x(base)
+
+    terms, inner = _x_log_x(rest), rest.diagonal(axis1=1, axis2=2)
+    gains = (_x_log_x(rest + after[:, None, :]) - terms).sum(axis=2)
+    gains += (_x_log_x(rest + before[:, :, None]) - terms).sum(axis=1)
+    gains += gain(inner, after + before + loops) - gain(inner, after) - gain(inner, before)
+    gains -= gain(rest.sum(axis=2) + before, after.sum(axis=1, keepdims=True) + loops)
+    gains -= gain(rest.sum(axis=1) + after, before.sum(axis=1, keepdims=True) + loops)
+    return gains - gains[words, homes, None]
+
+
+def _start_block(parcels: pa.Table, classes: int, min_count: int) -> pa.Table:
+    """Total a block's words, and deal the frequent ones to the classes in turn, by their counts."""
+    entries, (counts, bounds) = split_words(parcels["words"]), NUMBERS.unpack(parcels["counts"])
+    entries = entries.dictionary_encode()
+    hashes = hash_strings(entries.dictionary)
+    order = np.argsort(hashes)
+    numbers = np.argsort(order)[entries.indices.to_numpy()]
+    totals = np.bincount(numbers, counts).astype(np.int64)
+    frequent = totals >= min_count
+
+    members, named = np.zeros(len(numbers), np.int64), np.flatnonzero(frequent[numbers])
+    steps = np.diff(np.cumsum(frequent)[numbers[named]], prepend=0)
+    members[named] = (steps - 1) % max(frequent.sum(), 1) + 1
+    ranks = np.argsort(np.argsort(-totals[frequent], kind="stable")) + parcels["block"][0].as_py()
+    return pa.table(
+        {
+            "block": parcels["block"][:1],
+            "hashes": [hashes[order][frequent].tobytes()],
+            "slabs": [parcels["slab"].to_numpy()],
+            "sizes": NUMBERS.pack(np.diff(bounds)),
+            "members": NUMBERS.pack(members),
+            "classes": NUMBERS.pack(FIRST_CLASS + ranks % classes),
+            "words": join_words(entries.dictionary.take(order[totals > 0])),
+            "counts": NUMBERS.pack(totals[totals > 0]),
+        }
+    )
+
+
+def _members(block: pa.Table | pa.RecordBatch, step: int) -> tuple[np.ndarray, ...]:
+    """The word of each entry, and each word's class and whether it may move; word 0 is any rare one."""
+    hashes = np.frombuffer(block["hashes"][0].as_buffer(), np.uint64)
+    steps = NUMBERS.unpack(block["members"])[0]
+    words = np.where(steps > 0, (np.cumsum(steps) - 1) % max(len(hashes), 1) + 1, 0)
+    has_turn = mix(hashes + np.uint64(step // _TURNS)) % np.uint64(_TURNS) == step % _TURNS
+    return words, np.append(RARE, NUMBERS.unpack(block["classes"])[0]), np.append(False, has_turn)
 
-    It returns arrays of integer keys and values, which become the rows of the result.
-    """
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(len(batch)):
-                word, other, side, count = (
-                    np.frombuffer(batch[name][row].as_buffer(), kind)
-                    for name, kind in _PACKED.items()
-                )
-                present = np.bincount(word) > 0
-                own, local = np.flatnonzero(present), (np.cumsum(present) - 1)[word]
-                cells = (2 * local + side) * size + classes[other]
-                contexts = np.bincount(cells, count, 2 * len(own) * size)
-                loops = np.bincount(local, count * ((word == other) & (side == 0)))
-                keys, values = work(own, contexts.reshape(len(own), 2, -1), loops)
-                yield pa.record_batch({"key": keys, "value": values.astype(np.int64)})
+def _class_parcels(state: DataFrame, step: int) -> DataFrame:
+    """For every word of every slab, `news` of twice its class, plus one if it may move."""
 
-    return blocks.mapInArrow(run, "key long, value long")
+    def announce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in single_rows(batches):
+            words, classes, has_turn = _members(block, step)
+            slabs, bounds = block["slabs"].flatten(), bounds_of(NUMBERS.unpack(block["sizes"])[0])
+            news = NUMBERS.pack((2 * classes + has_turn)[words], bounds)
+            sender = pa.repeat(block["block"][0], len(slabs))
+            yield pa.record_batch({"slab": slabs, "block": sender, "news": news})
 
+    return state.mapInArrow(announce, f"slab int, block int, news {PACKED}")
 
-def _count(blocks: DataFrame, classes: np.ndarray, size: int) -> Clustering:
-    def transitions(own: np.ndarray, contexts: np.ndarray, _: np.ndarray) -> tuple:
-        counts = np.zeros((size, size))
-        np.add.at(counts, classes[own], contexts[:, 0])
-        return np.flatnonzero(counts), counts[counts > 0]
 
-    cells = _over_blocks(blocks, size, classes, transitions).groupBy("key").sum("value").toArrow()
-    counts = np.zeros(size * size)
-    counts[cells[0].to_numpy()] = cells[1].to_numpy()
-    return Clustering(classes, counts.reshape(size, size))
+def _count_transitions(corpus: EncodedCorpus, state: DataFrame, size: int) -> np.ndarray:
+    def count(slab: pa.Table, parcels: pa.Table) -> pa.Table:
+        classes = np.append(END, NUMBERS.unpack(parcels["news"])[0] >> 1).astype(np.int32)
+        path = classes.take(token_numbers(slab, learned_only=True))
+        counts = np.bincount(np.roll(path, 1) * size + path)
+        return pa.table({"cell": np.flatnonzero(counts), "count": counts[counts > 0]})
+
+    cells = deliver(_class_parcels(state, 0), corpus.slabs, "slab", count, "cell long, count long")
+    totals, transitions = cells.groupBy("cell").sum("count").toArrow(), np.zeros(size * size)
+    transitions[totals[0].to_numpy()] = totals[1].to_numpy()
+    return transitions.reshape(size, size)
 
 
 def _exchange(
-    blocks: DataFrame, current: Clustering, movable: np.ndarray, fixed: int
-) -> np.ndarray:
-    """The classes after every movable word has gone to the one that suits it best."""
-
-    def moves(own: np.ndarray, contexts: np.ndarray, loops: np.ndarray) -> tuple:
-        counts, chosen = current.transitions.copy(), current.classes[own]
-        for index in np.flatnonzero(movable[own]):
-            chosen[index] = _move(counts, chosen[index], *contexts[index], loops[index], fixed)
-        changed = chosen != current.classes[own]
-        return own[changed], chosen[changed]
-
-    changes = _over_blocks(blocks, len(current.transitions), current.classes, moves).toArrow()
-    classes = current.classes.copy()
-    classes[changes["key"].to_numpy()] = changes["value"].to_numpy()
-    return classes
-
-
-def _move(
-    counts: np.ndarray, home: int, after: np.ndarray, before: np.ndarray, loops: float, fixed: int
-) -> int:
-    """Take a word out of the class `counts`, put it back where it gains most, and say where."""
-    after[home] -= loops
-    before[home] -= loops
-    counts[home] -= after
-    counts[:, home] -= before
-    counts[home, home] -= loops
-    # Neighbours that moved in this step are still counted in their old class.
-    np.maximum(counts, 0, out=counts)
+    corpus: EncodedCorpus, state: DataFrame, transitions: np.ndarray, step: int
+) -> tuple[DataFrame, int]:
+    """The blocks after every word whose turn it is has gone where it gains most, and the moves."""
+    sums = f"slab int, block int, gaps {PACKED}, counts {PACKED}"
+    sum_contexts, move = partial(_sum_contexts, len(transitions)), partial(_move, transitions, step)
+    contexts = deliver(_class_parcels(state, step), corpus.slabs, "slab", sum_contexts, sums)
+    moved, seen = deliver(contexts, state, "block", move, f"{_STATE}, moves long"), Observation()
+    moved = checkpoint(moved.observe(seen, F.zeroifnull(F.sum("moves")).alias("moves")))
+    return moved.drop("moves"), seen.get["moves"]
+
+
+def _sum_contexts(size: int, slab: pa.Table, parcels: pa.Table) -> pa.Table:
+    """A slab's reply to each block: the filled cells of its movable words' contexts."""
+    news, bounds = NUMBERS.unpack(parcels["news"])
+    tokens, width = token_numbers(slab, learned_only=True), 2 * size + 1
+    marks = np.append(2 * END, news).astype(np.min_scalar_type(width)).take(tokens)
+    at = np.flatnonzero(marks & 1 > 0)
+    rows, own = bounds_of(news & 1) * width, tokens[at]
+    row, differs = rows[own - 1], np.flatnonzero(tokens[at - 1] != own)
+    after = row + np.where(tokens[at + 1] == own, 2 * size, marks[at + 1] >> 1)
+    before = row[differs] + size + (marks[at[differs] - 1] >> 1)
+    cells, counts = np.unique(np.append(after, before), return_counts=True)
+
+    cuts, gaps = np.searchsorted(cells, rows[bounds]), np.diff(cells, prepend=0)
+    filled = np.flatnonzero(np.diff(cuts))
+    gaps[cuts[filled]] = cells[cuts[filled]] - rows[bounds[filled]]
+    return pa.table(
+        {
+            "slab": parcels["address"],
+            "block": parcels["block"],
+            "gaps": NUMBERS.pack(gaps, cuts),
+            "counts": NUMBERS.pack(counts, cuts),
+        }
+    )
 
-    def gain(base: np.ndarray, added: np.ndarray) -> np.ndarray:
-        return _x_log_x(base + added) - _x_log_x(base)
 
-    inner = counts.diagonal()
-    gains = gain(counts, after).sum(axis=1) + gain(counts.T, before).sum(axis=1)
-    gains += gain(inner, after + before + loops) - gain(inner, after) - gain(inner, before)
-    gains -= gain(counts.sum(axis=1), after.sum() + loops)
-    gains -= gain(counts.sum(axis=0), before.sum() + loops)
-    best = fixed + int(gains[fixed:].argmax())
-    target = best if gains[best] > gains[home] + 1e-6 else home
-    counts[target] += after
-    counts[:, target] += before
-    counts[target, target] += loops
-    return target
+def _move(transitions: np.ndarray, step: int, block: pa.Table, parcels: pa.Table) -> pa.Table:
+    """Add up the slabs' replies to a block, and exchange its movable words, the heaviest first."""
+    words, classes, has_turn = _members(block, step)
+    width, asked, movers = 2 * len(transitions) + 1, has_turn[words], np.flatnonzero(has_turn)
+    gaps, bounds = NUMBERS.unpack(parcels["gaps"])
+    firsts = bounds_of(asked)[bounds_of(NUMBERS.unpack(block["sizes"])[0])] * width
+    cells = np.cumsum(gaps) + np.repeat((firsts - bounds_of(gaps)[bounds])[:-1], np.diff(bounds))
+    entries, columns = np.divmod(cells, width)
+    cells = (np.cumsum(has_turn) - 1)[words[asked]][entries] * width + columns
+    contexts = np.bincount(cells, NUMBERS.unpack(parcels["counts"])[0], len(movers) * width)
+    contexts, counts, chosen = contexts.reshape(-1, width), transitions.copy(), classes[movers]
+
+    order = np.argsort(-contexts.sum(axis=1), kind="stable")
+    loads = np.cumsum(contexts.sum(axis=1)[order]) // (2 * _BATCH_SHARE * max(counts.sum(), 1))
+    cuts = np.flatnonzero(np.diff(loads + np.arange(len(order)) // _BATCH_WORDS)) + 1
+    for batch in np.split(order, cuts):
+        homes, (after, before, loops) = chosen[batch], _sides(contexts[batch])
+        gains = exchange_gains(counts, homes, contexts[batch])[:, FIRST_CLASS:]
+        chosen[batch] = np.where(gains.max(axis=1) > 1e-6, FIRST_CLASS + gains.argmax(axis=1), homes)
+        old, new = (np.eye(len(counts))[where] for where in (homes, chosen[batch]))
+        counts += (new - old).T @ after + before.T @ (new - old) + np.diag(loops[:, 0] @ (new - old))
+    moves = np.count_nonzero(chosen != classes[movers])
+    classes[movers] = chosen
+    moved = block.select(_ROUTING).append_column("classes", NUMBERS.pack(classes[1:]))
+    return moved.append_column("moves", pa.array([moves], pa.int64()))
+
+
+def _vocabulary(blocks: DataFrame, state: DataFrame, min_count: int) -> DataFrame:
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in single_rows(batches):
+            counts = NUMBERS.unpack(block["counts"])[0]
+            classes = np.full(len(counts), RARE, np.int32)
+            classes[counts >= min_count] = NUMBERS.unpack(block["classes"])[0]
+            owner = pa.repeat(block["block"][0], len(counts))
+            columns = [owner, split_words(block["words"]), counts, classes]
+            yield pa.record_batch(columns, ["block", "word", "count", "word_class"])
+
+    classed = blocks.select("block", "words", "counts").join(state.select("block", "classes"), "block")
+    return classed.mapInArrow(unpack, "block int, word string, count long, word_class int")
+
+
+def _sides(contexts: np.ndarray) -> list[np.ndarray]:
+    return np.split(contexts, [contexts.shape[1] // 2, contexts.shape[1] - 1], axis=1)
 
 
 def _x_log_x(values: np.ndarray) -> np.ndarray:

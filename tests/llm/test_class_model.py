@@ -5,14 +5,18 @@ import random
 from collections import Counter
 from itertools import pairwise
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from shiftgauge.llm import queries, word_classes
-from shiftgauge.llm.class_model import fit_class_model, score_texts
+from shiftgauge.llm import encoded, queries
+from shiftgauge.llm.class_model import Training, fit_and_score, fit_class_model, score_texts
+from shiftgauge.llm.word_classes import exchange_gains
 from tests.llm.corpora import by_id, documents, is_held_out, prose, spaced, table
 
 PARTS = [[f"{part}{index}" for index in range(8)] for part in ("det", "adj", "noun", "verb")]
 END = " "
+SIX_CLASSES = Training(classes=6, sweeps=5)
 
 
 def sentences(seed, count):
@@ -25,15 +29,16 @@ TRAINING = [sentences(seed, 20) for seed in range(60)] + [None, "", "Rare RARE 
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return fit_class_model(documents(spark, TRAINING), classes=6, sweeps=5)
+    return fit_class_model(documents(spark, TRAINING), SIX_CLASSES)
 
 
 def classes_by_word(model):
-    return dict(zip(model.listed.to_pylist(), model.classes[2:])) | {END: 0}
+    return {row.word: row.word_class for row in model.vocabulary.collect()} | {END: 0}
 
 
 def assert_parts_are_not_mixed(model):
-    classes = [{classes_by_word(model)[word] for word in part} for part in PARTS]
+    by_word = classes_by_word(model)
+    classes = [{by_word[word] for word in part} for part in PARTS]
     assert sum(map(len, classes)) == len(set().union(*classes))
 
 
@@ -45,8 +50,8 @@ def test_exchange_finds_the_parts_of_speech(spark, model):
 
 
 def test_exchange_in_many_blocks(spark, monkeypatch):
-    monkeypatch.setattr(word_classes, "_BLOCK_CELLS", 200)
-    assert_parts_are_not_mixed(fit_class_model(documents(spark, TRAINING), classes=6, sweeps=5))
+    monkeypatch.setattr(encoded, "BLOCK_TOKENS", 900)
+    assert_parts_are_not_mixed(fit_class_model(documents(spark, TRAINING), SIX_CLASSES))
 
 
 def test_scores_are_smoothed_transitions_times_emissions(spark, model):
@@ -74,25 +79,54 @@ def test_scores_are_smoothed_transitions_times_emissions(spark, model):
         assert row.score == pytest.approx(sum(math.log10(chance(*pair)) for pair in pairs))
 
 
-def test_scores_do_not_depend_on_which_words_are_joined(spark, model):
-    docs = documents(spark, [*TRAINING, "never seen rare"])
-    joined = fit_class_model(documents(spark, TRAINING), classes=6, sweeps=5, listed_words=0)
-    assert len(joined.listed) < len(model.listed)
-    expected = by_id(score_texts(docs, model))
-    for index, row in by_id(score_texts(docs, joined)).items():
-        assert tuple(row) == pytest.approx(tuple(expected[index]))
+def test_gains_are_changes_of_the_recomputed_likelihood():
+    draw, size = random.Random(0), 4
+    tokens = draw.choices(range(12), [1 / rank for rank in range(1, 13)], k=400)
+    bigrams, homes = list(pairwise([tokens[-1], *tokens])), [draw.randrange(size) for _ in range(12)]
 
+    def likelihood(classes):
+        steps = Counter((classes[a], classes[b]) for a, b in bigrams)
+        mass, counts = Counter(classes[token] for token in tokens), Counter(tokens)
+        return sum(
+            math.log(steps[classes[a], classes[b]] / mass[classes[a]] * counts[b] / mass[classes[b]])
+            for a, b in bigrams
+        )
 
-@pytest.mark.parametrize("listed_words", [0, 1 << 18])
-def test_words_below_the_share_get_a_class_and_exact_scores(spark, listed_words):
-    texts = [*TRAINING, *["det0 adj1 heron verb2 det3 misty egret wades"] * 20, "misty lone egret"]
-    model = fit_class_model(
-        documents(spark, texts), classes=6, sweeps=5, min_share=0.015, listed_words=listed_words
-    )
-    classes = {row.word: row.word_class for row in model.vocabulary.collect()} | {END: 0}
+    transitions, contexts = np.zeros((size, size)), np.zeros((12, 2 * size + 1))
+    for a, b in bigrams:
+        transitions[homes[a], homes[b]] += 1
+        contexts[a, homes[b] if a != b else -1] += 1
+        contexts[b, size + homes[a]] += a != b
+    expected = [
+        [likelihood([*homes[:word], to, *homes[word + 1 :]]) - likelihood(homes) for to in range(size)]
+        for word in range(12)
+    ]
+    gains = exchange_gains(transitions, np.array(homes), contexts)
+    np.testing.assert_allclose(gains, expected, atol=1e-9)
+
+
+def test_results_do_not_depend_on_the_slabs(spark, model, monkeypatch, many_partitions):
+    docs = documents(spark, [*TRAINING, "never seen rare"], partitions=5)
+    expected = by_id(score_texts(docs, model))
+    monkeypatch.setattr(encoded, "SLAB_TOKENS", 300)
+    same, scores = fit_and_score(docs, F.col("doc_id") < len(TRAINING), SIX_CLASSES)
+    assert classes_by_word(same) == classes_by_word(model)
+    assert by_id(scores) == expected
+
+
+def test_every_word_with_the_least_count_is_exchanged_and_scored_exactly(spark, monkeypatch):
+    monkeypatch.setattr(encoded, "BLOCK_TOKENS", 20_000)
+    draw, birds = random.Random(1), [f"heron{index}" for index in range(300)]
+    texts = [
+        " ".join([*map(draw.choice, PARTS[:2]), bird, draw.choice(PARTS[3])]) for bird in birds * 20
+    ]
+    texts += [sentences("more", 6000), "ha " * 300, *["det3 misty egret wades"] * 20, "misty lone egret"]
+    model = fit_class_model(documents(spark, texts), SIX_CLASSES)
+    classes = classes_by_word(model)
+    others = {classes[word] for word in (*PARTS[0], *PARTS[1], *PARTS[3])}
+    assert not others & {classes[word] for word in (*birds, "ha")}
     counts = Counter(token for text in texts for token in [*spaced(text), END])
     assert all((classes[token] != 1) == (count >= 20) for token, count in counts.items())
-    assert classes["heron"] in {classes[noun] for noun in PARTS[2]}
 
     def path(text):
         return pairwise(classes.get(token, 1) for token in [END, *spaced(text), END])
@@ -101,7 +135,7 @@ def test_words_below_the_share_get_a_class_and_exact_scores(spark, listed_words)
     leaving = Counter(first for first, _ in steps.elements())
     for token, count in counts.items():
         mass[classes[token]] += count + 1
-    scored = [None, "heron", "misty unknown heron heron lone wades det0 wades", *texts[-3:]]
+    scored = [None, "heron1", "misty unknown heron2 heron2 lone wades det0 wades", *texts[-3:]]
     for index, row in by_id(score_texts(documents(spark, scored), model)).items():
         expected = 0
         for (a, b), token in zip(path(scored[index]), [*spaced(scored[index]), END]):
