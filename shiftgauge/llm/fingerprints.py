@@ -25,6 +25,12 @@ _SAMPLE_BYTES = 2
 # Uniform variates for each term and sample: two for each gamma variate, and the grid's offset.
 _VARIATES = 5
 
+# Brings a product of two 32-bit integers to less than 1 in size, even after rounding.
+_BELOW_ONE = np.float32(2**-62 * (1 - 2**-23))
+
+# Terms that are ranked at a time, few enough to stay in the processor's cache.
+_LOT_TERMS = 1 << 13
+
 
 @dataclass(frozen=True)
 class WeightedSampling:
@@ -66,19 +72,20 @@ class WeightedSampling:
         """
         keys = mix(np.arange(1, _VARIATES * (self.samples + 1) + 1, dtype=np.uint64))
         salts, *factors = mix(keys + np.uint64(self.seed)).reshape(-1, _VARIATES, 1)
-        states = mix(terms + salts).astype(np.uint32) | np.uint32(1)
-        log_weights, labels = np.log(weights).astype(np.float32), terms.astype(np.int32)
-        filled = np.flatnonzero(np.diff(bounds))
-        winners = np.zeros((len(bounds) - 1, self.samples), np.uint64)
+        states, log_weights = _odd(mix(terms + salts)), np.log(weights).astype(np.float32)
         # A positive float sorts as its bits do, so the least of these pairs has the least rank.
         entries = np.empty(len(terms), [("label", "<i4"), ("rank", "<f4")])
-        for sample, factor in enumerate(factors):
-            uniform = _uniform(states * (factor.astype(np.uint32) | np.uint32(1)))
-            spacing, height = -np.log(uniform[:2] * uniform[2:4])
-            steps = np.floor(log_weights / spacing + uniform[4])
-            entries["rank"] = height * np.exp(spacing * (uniform[4] - steps - 1))
-            entries["label"] = labels + steps.astype(np.int32)
-            least = np.minimum.reduceat(entries.view("<u8").take(members), bounds[filled])
+        lots = [
+            (states[:, lot].copy(), log_weights[lot], terms[lot].astype(np.int32), entries[lot])
+            for lot in (slice(at, at + _LOT_TERMS) for at in range(0, len(terms), _LOT_TERMS))
+        ]
+        filled, held = np.flatnonzero(np.diff(bounds)), np.empty(len(members), "<i8")
+        winners = np.zeros((len(bounds) - 1, self.samples), np.uint64)
+        for sample, factor in enumerate(map(_odd, factors)):
+            for lot in lots:
+                _rank(factor, *lot)
+            entries.view("<i8").take(members, out=held, mode="clip")
+            least = np.minimum.reduceat(held, bounds[filled]).view(np.uint64)
             winners[filled, sample] = least << np.uint64(32) | np.uint64(sample + 1)
         return mix(winners).astype(f">u{_SAMPLE_BYTES}")
 
@@ -119,10 +126,29 @@ def likeness(first: Column | str, second: Column | str) -> Column:
     return F.array_size(F.filter(starts, agree)) * _SAMPLE_BYTES / F.length(second)
 
 
-def _uniform(bits: np.ndarray) -> np.ndarray:
-    """The high bits of unsigned 32-bit values, as floats strictly between 0 and 1."""
-    bits >>= np.uint32(8)
-    bits |= np.uint32(1)
-    uniform = bits.view(np.int32).astype(np.float32)
-    uniform *= np.float32(2**-24)
-    return uniform
+def _odd(hashes: np.ndarray) -> np.ndarray:
+    return hashes.astype(np.int32) | 1
+
+
+def _rank(
+    factor: np.ndarray,
+    states: np.ndarray,
+    log_weights: np.ndarray,
+    labels: np.ndarray,
+    entries: np.ndarray,
+) -> None:
+    """Fill in the terms' `entries` for one sample. The work is done in place, as it is the bulk."""
+    variates = (states * factor).astype(np.float32)
+    gammas, (spacing, height, steps, _, offset) = variates[:2], variates
+    gammas *= variates[2:4]
+    gammas *= _BELOW_ONE
+    # These logarithms are gamma variates but for their sign, which the lines below allow for.
+    np.log(np.abs(gammas, out=gammas), out=gammas)
+    offset *= np.float32(2**-32)
+    np.divide(log_weights, spacing, out=steps)
+    np.ceil(np.subtract(offset, steps, out=steps), out=steps)
+    np.subtract(steps, offset, out=offset)
+    offset *= spacing
+    height *= np.exp(offset, out=offset)
+    np.negative(height, out=entries["rank"])
+    np.add(labels, steps.astype(np.int32), out=entries["label"])
