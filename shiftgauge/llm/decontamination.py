@@ -2,108 +2,51 @@
 
 The items are cut into segments and put in an inverted index. Every overlapping passage of every
 document is a query, and block-max WAND retrieves all segments that score above a threshold. Each
-retrieved item is then verified: its question and its answer must occur around the passage, in
-order. Segments overlap by enough that each excerpt which would pass lies whole in one, and a
-segment's threshold is no higher than the score of its weakest such excerpt, so none is missed.
+retrieved item is then verified: its question and its answer must occur around the passage.
 
-The documents are never shuffled. The index goes to them, in shards of a bounded size, with term
-statistics that are counted over the whole benchmark. Executors build the shards and store them in
-the shared folder.
+Executors build the index in shards of a bounded size, with term statistics that are counted over
+the whole benchmark. The corpus is read and tokenised once, however many shards there are. An index
+of up to a million words or so is broadcast, and then no document is shuffled. A larger one stays
+on the executors, where each shard meets the tokenised documents in tiles.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import partial, reduce
-from urllib.parse import unquote
+import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.parquet as pq
-from pyspark import SparkFiles, cloudpickle
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shiftgauge.llm.item_index import ItemIndex, LeakRule, Tokens
 from shiftgauge.llm.rows import document_key, text_or_empty, without_documents
-from shiftgauge.llm.wand import BlockMaxIndex
-from shiftgauge.llm.words import (
-    bounds_of,
-    chunked,
-    distinct,
-    find,
-    hash_strings,
-    hash_windows,
-    overlapping_windows,
-    plain_words,
-    ranges,
-)
+from shiftgauge.llm.words import chunked
 from shiftgauge.operators.ordering import with_running_total
-from shiftgauge.session import checkpoint, fresh_dir
+from shiftgauge.session import checkpoint, shuffle_partitions
 
-# The usual BM25 constants: saturation of term frequency, and strength of length normalisation.
-_K1, _B = 1.2, 0.75
+# The largest index that is broadcast. A word of the benchmark takes about 80 bytes.
+BROADCAST_BYTES = 1 << 27
 
 _MEASURES = ("bm25", "question_overlap", "answer_overlap")
 
-
-@dataclass(frozen=True)
-class LeakRule:
-    """How items are retrieved and verified.
-
-    Attributes:
-        segment_words: Most words in an indexed segment. Segments overlap by `min_run` - 1 words or
-            more. Passages are twice as long and overlap by half, so a copied segment lies whole in
-            one of them.
-        min_bm25: The BM25 score, as a share of a segment's score against itself, that always
-            retrieves it. Less is enough where a verbatim excerpt that leaks scores less.
-        gram_words: A word overlaps if it lies in a run of so many words that both texts have.
-        min_overlap: An item leaks if this share of its question and of its answer overlaps ...
-        min_question_overlap: ... or this share of its question, whatever the answer ...
-        min_run: ... or so many of its words in a row.
-        question_share: An item without an answer is a text to complete; this share is its question.
-        shard_words: Words of items in one shard of the index. Results do not depend on it.
-    """
-
-    segment_words: int = 32
-    min_bm25: float = 0.5
-    gram_words: int = 4
-    min_overlap: float = 0.5
-    min_question_overlap: float = 0.8
-    min_run: int = 13
-    question_share: float = 0.75
-    shard_words: int = 1 << 20
-
-    def __post_init__(self) -> None:
-        if max(self.min_run, self.gram_words) > self.segment_words:
-            raise ValueError("segment_words must be at least min_run and gram_words")
-
-    @property
-    def segment_stride(self) -> int:
-        """Words from the start of one segment to that of the next."""
-        return self.segment_words - max(self.min_run, self.gram_words) + 1
-
-    def shortest_leaks(self, sizes: np.ndarray, questions: np.ndarray) -> np.ndarray:
-        """For items of so many words and question words, the fewest in a row that can leak."""
-
-        def share(part: float, words: np.ndarray) -> np.ndarray:
-            return np.ceil(part * words - 1e-9).astype(np.int64)
-
-        split = np.minimum(questions, sizes - 1)
-        both = share(self.min_overlap, split) + share(self.min_overlap, sizes - split)
-        fewest = np.minimum(both, share(self.min_question_overlap, split))
-        return np.maximum(np.minimum(fewest, self.min_run), self.gram_words)
+Finder = Callable[[ItemIndex, Tokens], Iterator[dict]]
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
     """One row per row of `docs`: `doc_id`, `contaminated`, `item_ids` and the strongest measures.
 
     `benchmark` has an `item_id` and either `question` and `answer`, or just `text`. Words are runs
-    of letters and digits in lower case, so case, punctuation and line breaks hide nothing. Null and
-    empty texts are clean. An item with fewer words than `gram_words` cannot be told from chance and
-    matches nothing. Items with the same text are all reported, and a repeated item once. `bm25`,
-    `question_overlap` and `answer_overlap` are maxima over the leaked items, and 0 without any.
+    of letters and digits in lower case, so case, punctuation and line breaks hide nothing; in
+    scripts without spaces they are characters. Every item that has a word is indexed. Items with
+    the same text are all reported, and a repeated item once. `bm25`, `question_overlap` and
+    `answer_overlap` are maxima over the leaked items, and 0 without any.
+
+    Null and empty texts are clean, as all are if the benchmark is empty. Ids may be null or repeat,
+    and an empty table gives no rows.
     """
-    found = _matches(docs, benchmark, rule).groupBy("key")
+    found = _leaks(docs, benchmark, rule).groupBy("key")
     found = found.agg(
         F.sort_array(F.collect_set("item_id")).alias("item_ids"),
         *(F.max(name).alias(name) for name in _MEASURES),
@@ -121,31 +64,87 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()
 ) -> DataFrame:
     """The rows that `find_leaks` finds clean, unchanged."""
-    return without_documents(docs, _matches(docs, benchmark, rule).select("key").distinct())
+    return without_documents(docs, _leaks(docs, benchmark, rule).select("key").distinct())
+
+
+def retrieve(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
+    """Everything that `find_leaks` retrieves, before verification; for a look at near misses.
+
+    One row per `doc_id` and `item_id`, and per `passage` and `segment` of them, which are given by
+    the number of their first word. The BM25 `score` reaches the segment's `threshold`.
+    """
+    columns = "passage long, segment long, score double, threshold double"
+    hits = _search(docs, benchmark, rule, ItemIndex.hits, columns)
+    return hits.select("key.doc_id", *hits.columns[1:])
+
+
+def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
+    columns = ", ".join(f"{name} double" for name in _MEASURES)
+    return _search(docs, benchmark, rule, ItemIndex.leaks, columns)
 
 
-def _matches(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
-    """The document `key`, `item_id` and measures of each verified leak, one shard after another."""
+def _search(
+    docs: DataFrame, benchmark: DataFrame, rule: LeakRule, finder: Finder, columns: str
+) -> DataFrame:
+    """The document `key`, `item_id` and other `columns` of all that `finder` finds in any shard."""
     texts = docs.select(document_key().alias("key"), text_or_empty().alias("text"))
-    measures = StructType.fromDDL(", ".join(f"{name} double" for name in _MEASURES))
-    schema = StructType([texts.schema["key"], benchmark.select("item_id").schema[0], *measures])
-    found = [docs.sparkSession.createDataFrame([], schema).limit(0)]
-    for path in _store_index(benchmark, rule):
-        docs.sparkSession.sparkContext.addFile(path)
-        search = partial(_search, path.rpartition("/")[2])
-        found.append(checkpoint(texts.mapInArrow(search, schema)))
-    return reduce(DataFrame.unionByName, found)
+    item_id = benchmark.select("item_id").schema[0]
+    schema = StructType([texts.schema["key"], item_id, *StructType.fromDDL(columns)])
+    shards = _build_index(benchmark, rule)
+    count, size = shards.agg(F.count("*"), F.zeroifnull(F.sum(F.length("content")))).first()
+    if size > BROADCAST_BYTES:
+        return _search_in_tiles(texts, shards, count, finder, schema)
+    contents = docs.sparkSession.sparkContext.broadcast([row.content for row in shards.collect()])
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        indexes = list(map(cloudpickle.loads, contents.value))
+        for chunk in chunked(batches):
+            tokens = Tokens.of(chunk["text"])
+            for index in indexes:
+                yield from _keyed(chunk["key"], finder(index, tokens))
 
+    return texts.mapInArrow(search, schema)
 
-def _search(shard_file: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The leaks of the shard in a file that Spark has fetched to this executor."""
-    with pq.ParquetFile(SparkFiles.get(shard_file)) as stored:
-        index = cloudpickle.loads(stored.read(use_threads=False)["index"][0].as_py())
-    return index.leaks(batches)
 
+def _search_in_tiles(
+    texts: DataFrame, shards: DataFrame, count: int, finder: Finder, schema: StructType
+) -> DataFrame:
+    """Stream each lane of tokenised chunks past each shard, which a task reads ahead of them."""
 
-def _store_index(benchmark: DataFrame, rule: LeakRule) -> list[str]:
-    """Build the shards of the index on the executors, and return the path of each one's file."""
+    def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunked(batches):
+            content = pa.concat_arrays([chunk["key"]]), *Tokens.of(chunk["text"])
+            yield pa.record_batch({"content": [cloudpickle.dumps(content)]})
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for is_chunk, content in zip(batch["is_chunk"].to_pylist(), batch["content"]):
+                if not is_chunk:
+                    index = cloudpickle.loads(content.as_buffer())
+                    continue
+                keys, *tokens = cloudpickle.loads(content.as_buffer())
+                yield from _keyed(keys, finder(index, Tokens(*tokens)))
+
+    tasks = shuffle_partitions(texts.sparkSession)
+    lanes = math.ceil(4 * tasks / count)
+    numbers = [shard for (shard,) in shards.select("shard").collect()]
+    hosts = shards.select("shard", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))), "content")
+    guests = texts.mapInArrow(tokenise, "content binary").withColumn("draw", F.xxhash64("content"))
+    guests = guests.select(F.explode(F.lit(numbers)), F.pmod("draw", F.lit(lanes)), "content")
+    tiles = hosts.withColumn("is_chunk", F.lit(False)).union(guests.withColumn("_", F.lit(True)))
+    tiles = tiles.toDF("shard", "lane", "content", "is_chunk")
+    dealt = tiles.repartitionById(tasks, (F.col("shard") * lanes + F.col("lane")).cast("int"))
+    return dealt.sortWithinPartitions("shard", "lane", "is_chunk").mapInArrow(search, schema)
+
+
+def _keyed(keys: pa.Array, findings: Iterator[dict]) -> Iterator[pa.RecordBatch]:
+    for columns in findings:
+        if len(rows := columns.pop("row")):
+            yield pa.record_batch({"key": keys.take(rows), **columns})
+
+
+def _build_index(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
+    """One stored row for each `shard`, whose `content` is its pickled `ItemIndex`."""
     items = _tokenise_items(benchmark, rule).distinct()
     items = with_running_total(items, items.columns, F.size("words"), "through")
     items = checkpoint(items.withColumn("shard", F.floor(F.col("through") / rule.shard_words)))
@@ -159,19 +158,15 @@ def _store_index(benchmark: DataFrame, rule: LeakRule) -> list[str]:
     ).first()
 
     def build(own_items: pa.Table, own_terms: pa.Table) -> pa.Table:
-        index = _ItemIndex(own_items, own_terms, count, mean_length, rule)
-        return pa.table({"index": [cloudpickle.dumps(index)]})
+        index = ItemIndex(own_items, own_terms, count, mean_length, rule)
+        return pa.table({"shard": own_items["shard"][:1], "content": [cloudpickle.dumps(index)]})
 
-    spark, schema = benchmark.sparkSession, "index binary"
-    folder = fresh_dir(spark)
     shards = items.groupBy("shard").cogroup(statistics.groupBy("term_shard"))
-    shards.applyInArrow(build, schema).write.option("maxRecordsPerFile", 1).parquet(folder)
-    files = spark.read.schema(schema).parquet(folder).select(F.input_file_name())
-    return [unquote(uri) for (uri,) in files.collect()]
+    return checkpoint(shards.applyInArrow(build, "shard long, content binary"))
 
 
 def _tokenise_items(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
-    """Each usable item's id, its hashed `words`, and how many of them are its `question`."""
+    """The id of each item that has words, its hashed `words`, and how many are its `question`."""
     has_answers = {"question", "answer"} <= set(benchmark.columns)
     parts = ("question", "answer") if has_answers else ("text", F.lit(None))
     items = benchmark.select("item_id", *parts).toDF("item_id", "question", "answer")
@@ -180,127 +175,16 @@ def _tokenise_items(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
         F.make_valid_utf8(F.concat_ws(" ", "question", "answer")).alias("text"),
         F.make_valid_utf8(F.concat_ws(" ", "answer")).alias("answer"),
     )
+    own = StructType.fromDDL("words array<long>, question long")
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunked(batches):
-            words, answers = plain_words(chunk["text"]), plain_words(chunk["answer"]).counts
-            split = np.ceil(words.counts * rule.question_share).astype(np.int64)
-            has_both = (0 < answers) & (answers < words.counts)
-            question = np.where(has_both, words.counts - answers, split)
-            hashes = pa.ListArray.from_arrays(words.bounds, words.hashes().view(np.int64))
-            yield pa.record_batch(
-                {"item_id": chunk["item_id"], "words": hashes, "question": question}
-            )
+            tokens = Tokens.of(chunk["text"])
+            sizes, answers = np.diff(tokens.bounds), np.diff(Tokens.of(chunk["answer"]).bounds)
+            split = np.minimum(np.ceil(sizes * rule.question_share).astype(np.int64), sizes - 1)
+            question = np.where((0 < answers) & (answers < sizes), sizes - answers, split)
+            words = pa.ListArray.from_arrays(tokens.bounds, tokens.hashes().view(np.int64))
+            yield pa.record_batch([chunk["item_id"], words, question], ["item_id", *own.names])
 
-    own = StructType.fromDDL("words array<long>, question long")
     tokenised = items.mapInArrow(tokenise, StructType([items.schema["item_id"], *own]))
-    return tokenised.where(F.size("words") >= rule.gram_words)
-
-
-class _ItemIndex:
-    """One shard of the benchmark, ready to be searched inside a task."""
-
-    def __init__(
-        self, items: pa.Table, statistics: pa.Table, count: int, mean_length: float, rule: LeakRule
-    ) -> None:
-        words = items["words"].combine_chunks()
-        self.rule, self.item_ids = rule, items["item_id"].combine_chunks()
-        self.words = words.flatten().to_numpy().view(np.uint64)
-        self.bounds = bounds_of(words.value_lengths().to_numpy())
-        self.questions = items["question"].to_numpy()
-
-        hashes = statistics["term"].to_numpy().view(np.uint64)
-        self.terms, holders = np.sort(hashes), statistics["count"].to_numpy()[np.argsort(hashes)]
-        rarity = np.log1p((count - holders + 0.5) / (holders + 0.5))
-
-        sizes = np.diff(self.bounds)
-        self.grams, self.longest = distinct(hash_windows(self.words, rule.gram_words)), sizes.max()
-        owners, starts, lengths = overlapping_windows(
-            self.bounds, rule.segment_words, rule.segment_stride
-        )
-        segments = np.repeat(np.arange(len(owners)), lengths)
-        occurrences = segments << 32 | find(self.terms, self.words)[ranges(starts, lengths)]
-        postings, posted, repeats = np.unique(occurrences, return_inverse=True, return_counts=True)
-        entries, terms = postings >> 32, postings & 0xFFFFFFFF
-        damping = _K1 * (1 - _B + _B * lengths[entries] / mean_length)
-        impacts = rarity[terms] * repeats * (_K1 + 1) / (repeats + damping)
-        own_scores = np.bincount(entries, impacts)
-        runs = rule.shortest_leaks(sizes, self.questions)[owners]
-        weakest = _weakest_runs(posted, impacts, lengths, runs)
-        thresholds = np.minimum(rule.min_bm25 * own_scores, weakest).clip(impacts.min())
-
-        # Impacts are shares of the threshold, so similar thresholds keep block maxima tight.
-        order = np.argsort(thresholds)
-        self.segment_items, self.threshold_shares = owners[order], (thresholds / own_scores)[order]
-        self.index = BlockMaxIndex.build(
-            terms, np.argsort(order)[entries], impacts / thresholds[entries]
-        )
-
-    def leaks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The verified leaks in batches of document keys and texts."""
-        for chunk in chunked(batches):
-            if found := list(self._verified(chunk["text"])):
-                rows, items, *measures = map(pa.array, zip(*found))
-                columns = [chunk["key"].take(rows), self.item_ids.take(items), *measures]
-                yield pa.record_batch(columns, ["key", "item_id", *_MEASURES])
-
-    def _verified(self, texts: pa.Array) -> Iterator[tuple]:
-        rule, words = self.rule, plain_words(texts)
-        spellings = hash_strings(words.vocabulary)
-        hashes, terms = spellings[words.ids], find(self.terms, spellings)[words.ids]
-        rows, starts, lengths = self._passages(hashes, words.bounds)
-        queried = np.repeat(np.arange(len(rows)) << 32, lengths) | terms[ranges(starts, lengths)]
-        queried = distinct(queried[queried >= 0])
-
-        for hits in self.index.search(queried >> 32, queried & 0xFFFFFFFF, 1.0):
-            for passage, segment, score in zip(*hits):
-                row, item = rows[passage], self.segment_items[segment]
-                own = self.words[self.bounds[item] : self.bounds[item + 1]]
-                first = max(starts[passage] - len(own), words.bounds[row])
-                last = min(starts[passage] + lengths[passage] + len(own), words.bounds[row + 1])
-                covered = _covered(own, hashes[first:last], rule.gram_words)
-                split = min(self.questions[item], len(own) - 1)
-                question, answer = covered[: max(split, 1)].mean(), covered[split:].mean()
-                if (
-                    min(question, answer) >= rule.min_overlap
-                    or question >= rule.min_question_overlap
-                    or bytes([True] * rule.min_run) in covered.tobytes()
-                ):
-                    share = min(score * self.threshold_shares[segment], 1.0)
-                    yield row, item, share, question, answer
-
-    def _passages(self, hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The text, start and length of the passages near a gram of an item; no other can pass."""
-        stride = self.rule.segment_words
-        rows, starts, lengths = overlapping_windows(bounds, 2 * stride, stride)
-        shared = np.flatnonzero(find(self.grams, hash_windows(hashes, self.rule.gram_words)) >= 0)
-        first = np.maximum(starts - self.longest, bounds[rows])
-        last = np.minimum(starts + lengths + self.longest, bounds[rows + 1])
-        near = np.searchsorted(shared, first) < np.searchsorted(shared, last)
-        return rows[near], starts[near], lengths[near]
-
-
-def _weakest_runs(
-    postings: np.ndarray, impacts: np.ndarray, lengths: np.ndarray, runs: np.ndarray
-) -> np.ndarray:
-    """Each segment's lowest score from `runs` of its words in a row, a repeated term counting once.
-
-    `postings` has the posting of every word, for one segment of `lengths` words after another.
-    """
-    order = np.argsort(postings, kind="stable")
-    previous = np.full(len(postings), -1)
-    previous[order[1:]] = np.where(np.diff(postings[order]) == 0, order[:-1], -1)
-    counts = lengths - runs + 1
-    starts, widths = ranges(bounds_of(lengths)[:-1], counts), np.repeat(runs, counts)
-    scores = np.zeros(len(starts))
-    for shift in range(runs.max()):
-        at = starts + np.minimum(shift, widths - 1)
-        scores += impacts[postings[at]] * ((shift < widths) & (previous[at] < starts))
-    return np.minimum.reduceat(scores, bounds_of(counts)[:-1])
-
-
-def _covered(item: np.ndarray, region: np.ndarray, width: int) -> np.ndarray:
-    """Which words of an item lie in a run of `width` words that the region has too."""
-    present = set(hash_windows(region, width).tolist())
-    shared = [gram in present for gram in hash_windows(item, width).tolist()]
-    return np.convolve(shared, np.ones(width, bool))
+    return tokenised.where(F.size("words") > 0)

@@ -5,6 +5,9 @@ Nepomnyachiy and Suel, 2013). A query skips every block in which its terms' maxi
 threshold. In each remaining block, its cursors advance by WAND pivoting (Broder and others, 2003)
 on those maxima. All queries take each step together, as array operations. No entry above the
 threshold is ever skipped.
+
+A few widespread terms have most of the maxima that queries touch. Theirs are also kept as a matrix,
+so that one product sums them.
 """
 
 from collections.abc import Iterator
@@ -17,12 +20,18 @@ from shiftgauge.llm.words import bounds_of, ranges
 # Block maxima that one step may touch, which bounds its memory.
 _STEP_CELLS = 1 << 18
 
+# A term is widespread if it is among so many that are in the most blocks.
+_WIDESPREAD = 128
+
 _SLACK = 1e-9
 
 
 @dataclass(frozen=True)
 class BlockMaxIndex:
-    """Postings sorted by term and entry. A cell is the part of one posting list in one block."""
+    """Postings sorted by term and entry. A cell is the part of one posting list in one block.
+
+    A widespread term has a row of `row_maxima`; the others have the last, which is all zeros.
+    """
 
     block_size: int
     blocks: int
@@ -32,6 +41,9 @@ class BlockMaxIndex:
     cell_postings: np.ndarray
     cell_blocks: np.ndarray
     cell_maxima: np.ndarray
+    cell_keys: np.ndarray
+    term_rows: np.ndarray
+    row_maxima: np.ndarray
 
     @classmethod
     def build(
@@ -41,16 +53,24 @@ class BlockMaxIndex:
         order = np.lexsort((entries, terms))
         terms, entries, impacts = terms[order], entries[order], impacts[order]
         blocks = int(entries.max()) // block_size + 1
-        starts = np.flatnonzero(np.diff(terms * blocks + entries // block_size, prepend=-1))
+        keys, starts = np.unique(terms * blocks + entries // block_size, return_index=True)
+        sizes, maxima = np.bincount(keys // blocks), np.maximum.reduceat(impacts, starts)
+        rows = np.minimum(np.argsort(np.argsort(-sizes)), _WIDESPREAD)
+        row_maxima = np.zeros((_WIDESPREAD + 1, blocks))
+        row_maxima[rows[keys // blocks], keys % blocks] = maxima
+        row_maxima[-1] = 0
         return cls(
             block_size,
             blocks,
-            entries,
+            entries.astype(np.int32),
             impacts,
-            term_cells=bounds_of(np.bincount(terms[starts])),
-            cell_postings=np.append(starts, len(terms)),
-            cell_blocks=entries[starts] // block_size,
-            cell_maxima=np.maximum.reduceat(impacts, starts),
+            term_cells=bounds_of(sizes),
+            cell_postings=np.append(starts, len(terms)).astype(np.int32),
+            cell_blocks=(keys % blocks).astype(np.int32),
+            cell_maxima=maxima,
+            cell_keys=keys,
+            term_rows=rows,
+            row_maxima=row_maxima,
         )
 
     def search(
@@ -60,19 +80,35 @@ class BlockMaxIndex:
 
         `queries` and `terms` list each query's distinct terms, sorted by query.
         """
-        firsts, sizes = self.term_cells[terms], np.diff(self.term_cells)[terms]
-        cost = np.cumsum(np.bincount(queries, sizes) + self.blocks) // _STEP_CELLS
+        sizes = (np.diff(self.term_cells) * (self.term_rows == _WIDESPREAD))[terms]
+        cost = np.cumsum(np.bincount(queries, sizes) + self.blocks + _WIDESPREAD) // _STEP_CELLS
         cuts = np.flatnonzero(np.diff(cost[queries], prepend=-1, append=-1))
         for part in map(slice, cuts[:-1], cuts[1:]):
             base = queries[part.start]
-            cells = ranges(firsts[part], sizes[part])
-            lanes = np.repeat((queries[part] - base) * self.blocks, sizes[part])
-            lanes += self.cell_blocks.take(cells)
-            bounds = np.bincount(lanes, self.cell_maxima.take(cells))
-            live = np.flatnonzero((bounds >= threshold - _SLACK).take(lanes))
-            for found, entries, scores in self._pivot(lanes[live], cells[live], threshold):
+            live = self._live_cells(queries[part] - base, terms[part], sizes[part], threshold)
+            for found, entries, scores in self._pivot(*live, threshold):
                 yield found // self.blocks + base, entries, scores
 
+    def _live_cells(
+        self, queries: np.ndarray, terms: np.ndarray, sizes: np.ndarray, threshold: float
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The lanes whose maxima reach the threshold, each once for every cell of its query."""
+        count = queries[-1] + 1
+        asked = np.zeros((count, _WIDESPREAD + 1))
+        asked[queries, self.term_rows[terms]] = 1
+        cells = ranges(self.term_cells[terms], sizes)
+        lanes = np.repeat(queries * self.blocks, sizes) + self.cell_blocks.take(cells)
+        bounds = (asked @ self.row_maxima).ravel()
+        bounds += np.bincount(lanes, self.cell_maxima.take(cells), len(bounds))
+
+        live, firsts = np.flatnonzero(bounds >= threshold - _SLACK), bounds_of(np.bincount(queries))
+        lengths = np.diff(firsts)[live // self.blocks]
+        lanes, own = np.repeat(live, lengths), terms[ranges(firsts[live // self.blocks], lengths)]
+        keys = own.astype(np.int64) * self.blocks + lanes % self.blocks
+        cells = np.searchsorted(self.cell_keys, keys)
+        present = self.cell_keys.take(cells, mode="clip") == keys
+        return lanes[present], cells[present]
+
     def _pivot(self, lanes: np.ndarray, cells: np.ndarray, threshold: float) -> Iterator[tuple]:
         """Run WAND in every lane, which is one query in one block with a cursor for each cell."""
         cursors = self.cell_postings[cells]

@@ -1,13 +1,17 @@
 """Block-max WAND against exhaustive scoring, and leaks planted in made-up documents."""
 
+import math
+import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame
 
-from shiftgauge.llm import queries
-from shiftgauge.llm.decontamination import LeakRule, drop_contaminated, find_leaks
+from shiftgauge.llm import decontamination, queries, wand
+from shiftgauge.llm.decontamination import LeakRule, drop_contaminated, find_leaks, retrieve
 from shiftgauge.llm.wand import BlockMaxIndex
 from tests.llm.corpora import by_id, documents, prose, table
 from tests.support import frame
@@ -15,7 +19,11 @@ from tests.support import frame
 
 @pytest.mark.parametrize("block_size", [1, 4, 64])
 @pytest.mark.parametrize("threshold", [0.1, 2.0, 50.0])
-def test_wand_retrieves_all_entries_above_the_threshold(block_size, threshold):
+@pytest.mark.parametrize("widespread", [0, 20, 128])
+def test_wand_retrieves_all_entries_above_the_threshold(
+    monkeypatch, block_size, threshold, widespread
+):
+    monkeypatch.setattr(wand, "_WIDESPREAD", widespread)
     draw = np.random.default_rng(block_size)
     impacts = draw.random((60, 150)) * (draw.random((60, 150)) < 0.15)
     asked = draw.random((3000, 60)) < 0.15
@@ -89,13 +97,100 @@ def test_a_short_question_is_found_without_its_long_answer(spark):
     assert find_leaks(docs, benchmark).first().item_ids == [0]
 
 
-def test_the_benchmark_is_indexed_without_being_collected(spark, monkeypatch):
-    items = [(index, prose(index, 30)) for index in range(4)]
+@pytest.mark.parametrize("broadcast_bytes", [decontamination.BROADCAST_BYTES, 0])
+def test_the_corpus_is_read_once_for_all_shards(spark, monkeypatch, broadcast_bytes):
+    items, rows_read = [(at, prose(at, 30)) for at in range(12)], spark.sparkContext.accumulator(0)
     benchmark = frame(spark, items, "item_id long, text string")
-    docs = documents(spark, [text for _, text in items])
+    docs, collect = documents(spark, [text for _, text in items]), DataFrame.collect
+
+    def counted(batches):
+        return (rows_read.add(len(batch)) or batch for batch in batches)
+
+    def collect_if_small(df):
+        assert broadcast_bytes or "content" not in df.columns
+        return collect(df)
+
+    monkeypatch.setattr(decontamination, "BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(DataFrame, "collect", collect_if_small)
     monkeypatch.setattr(DataFrame, "toArrow", lambda _: pytest.fail("a table was collected"))
-    found = by_id(find_leaks(docs, benchmark, LeakRule(shard_words=70)))
-    assert [found[index].item_ids for index in range(4)] == [[0], [1], [2], [3]]
+    rule = LeakRule(shard_words=70)
+    hits = retrieve(docs.mapInArrow(counted, docs.schema), benchmark, rule).collect()
+    assert len(hits) == rows_read.value == 12
+    found = by_id(find_leaks(docs, benchmark, rule))
+    assert [found[at].item_ids for at in range(12)] == [[at] for at in range(12)]
+
+
+def test_retrieval_is_plain_bm25_over_every_passage(spark):
+    draw, vocabulary = random.Random(0), prose(0, 300).split()
+    weights = [1 / rank for rank in range(1, 301)]
+    items = [draw.choices(vocabulary, weights, k=draw.randint(1, 70)) for _ in range(25)]
+    texts = [draw.choices(vocabulary, weights, k=draw.randint(1, 200)) for _ in range(30)]
+    texts += [sorted(item) for item in items]
+
+    def windows(words, width, stride):
+        last = max(len(words) - width, 0)
+        return [(at, words[at : at + width]) for at in (*range(0, last, stride), last)]
+
+    segments = [(at, *window) for at, item in enumerate(items) for window in windows(item, 32, 20)]
+    mean_length = sum(len(words) for *_, words in segments) / len(segments)
+    holders, expected = Counter(word for item in items for word in set(item)), {}
+    for item, segment, words in segments:
+        damping = 1.2 * (0.25 + 0.75 * len(words) / mean_length)
+        impacts = {
+            word: math.log(26 / (holders[word] + 0.5)) * n * 2.2 / (n + damping)
+            for word, n in Counter(words).items()
+        }
+
+        def score(query):
+            return sum(impacts.get(word, 0) for word in set(query))
+
+        size = len(items[item])
+        question = min(math.ceil(0.75 * size), size - 1)
+        run = max(min(math.ceil(question / 2) + math.ceil((size - question) / 2), question, 13), 4)
+        threshold = min(score(words) / 2, *(score(part) for _, part in windows(words, run, 1)))
+        for doc_id, text in enumerate(texts):
+            for passage, query in windows(text, 64, 32):
+                if score(query) >= threshold * (1 - 1e-9):
+                    expected[doc_id, item, passage, segment] = score(query)
+
+    benchmark = frame(spark, list(enumerate(map(" ".join, items))), "item_id long, text string")
+    hits = retrieve(documents(spark, map(" ".join, texts)), benchmark, LeakRule(shard_words=300))
+    assert len(expected) > 100
+    assert {row[:4]: row.score for row in hits.collect()} == pytest.approx(expected)
+
+
+def test_short_items_unspaced_scripts_and_stock_phrases(spark):
+    # The items and the documents are made up for the test.
+    items = [
+        "水在标准大气压下的沸点是多少度？答案是一百摄氏度。",
+        "กรุงเทพมหานครเป็นเมืองหลวง",
+        "Wombats outrun ferries",
+        "Which of the following is true? Mercury boils",
+        "Photosynthesis",
+        "?!",
+    ]
+    cases = [
+        (items[0], [0]),
+        (f"今天的课上老师问{items[0][:15]}，大家都说答案是一百摄氏度左右", [0]),
+        ("度氏摄百一是案答，度少多是点沸的下压气大准标在水", []),
+        (f"ที่นี่{items[1]}ครับ", [1]),
+        (f"{prose(1, 63)} wombats, outrun ferries {prose(2, 50)}", [2]),
+        (f"{prose(3, 9)} ferries outrun wombats", []),
+        ("We asked which of the following is cheaper, tea or coffee.", []),
+        (f"{prose(4, 40)} {items[3]} at room temperature", [3]),
+        ("photosynthesis!", [4]),
+        ("Photosynthesis converts sunlight inside chloroplasts", []),
+        ("?!", []),
+    ]
+    benchmark = frame(spark, list(enumerate(items)), "item_id long, text string")
+    found = by_id(find_leaks(documents(spark, [text for text, _ in cases]), benchmark))
+    assert [found[at].item_ids for at in range(len(cases))] == [ids for _, ids in cases]
+
+
+def test_a_very_long_item_is_verified_in_linear_time(spark):
+    docs = documents(spark, [prose("book", 60_000)])
+    row = find_leaks(docs, docs.select(F.col("doc_id").alias("item_id"), "text")).first()
+    assert (row.item_ids, row.question_overlap, row.answer_overlap) == ([0], 1, 1)
 
 
 def test_an_empty_benchmark_leaves_all_clean(spark):
