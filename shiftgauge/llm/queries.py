@@ -67,10 +67,17 @@ def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     The `law` is that shards have equal numbers of rows. Adding a shard moves rows between all of
     them, so no `grown_shard` can be promised. A null text has no bytes, and so the checksum 0.
     """
-    return assign_shards(read(spark, data_dir, "documents"), SHARDS).select(
+    measured = read(spark, data_dir, "documents").select(
         "doc_id",
+        "source",
         (F.zeroifnull(F.octet_length("text")).cast("long") + 1).alias("size"),
         F.zeroifnull(F.crc32("text")).alias("text_crc32"),
+        F.xxhash64("text").alias("text_hash"),
+    )
+    return assign_shards(measured, SHARDS, text_hash=F.col("text_hash")).select(
+        "doc_id",
+        "size",
+        "text_crc32",
         F.lit("rows").alias("law"),
         "shard",
         "slot",

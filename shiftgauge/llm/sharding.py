@@ -18,27 +18,32 @@ from shiftgauge.session import checkpoint, shuffle_partitions
 _CELLS_PER_PARTITION = 8
 
 
-def assign_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
+def assign_shards(
+    docs: DataFrame, shards: int, seed: int = 0, text_hash: Column | None = None
+) -> DataFrame:
     """Add each row's `shard`, from 0, and its `slot` in that shard, gapless from 0.
 
     Row counts of the shards are at most one apart, and each shard holds its share of every
     `source` to within two rows. Null is a source of its own. The result depends on ids, sources and
     the seed, not on partitioning. Every row gets a slot of its own: rows with the same id, such as
     the repeats of a mixture, are ordered by a hash of their text and dealt to different shards as
-    far as there are any. With fewer rows than shards, some shards are empty.
+    far as there are any. With fewer rows than shards, some shards are empty, and an empty table
+    stays empty.
+
+    The rows are shuffled twice. To plan shards without moving the texts, leave `text` out of `docs`
+    and name a column with its `xxhash64` as `text_hash`; the result is the same.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
     slices = shuffle_partitions(docs.sparkSession)
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 1)
     cell = _div(draw, F.lit(2**63 // (slices * _CELLS_PER_PARTITION)))
-    rows = packed(docs, stratum=F.struct("source"), cell=cell, draw=draw)
+    tie = F.xxhash64("text") if text_hash is None else text_hash
+    rows = packed(docs, stratum=F.struct("source"), cell=cell, draw=draw, tie=tie)
     cells = checkpoint(_count_cells(rows))
     starts = _slice_starts(cells, slices, shards)
 
-    shuffled = Window.partitionBy("stratum", "cell").orderBy(
-        "draw", "row.doc_id", F.xxhash64("row.text")
-    )
+    shuffled = Window.partitionBy("stratum", "cell").orderBy("draw", "row.doc_id", "tie")
     fraction = _fraction(F.col("before") + F.row_number().over(shuffled) - 1, shards)
     sliced = (
         rows.join(cells, ["stratum", "cell"])

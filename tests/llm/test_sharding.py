@@ -5,6 +5,7 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from shiftgauge.llm import queries
 from shiftgauge.llm.sharding import assign_shards, write_shards
@@ -40,6 +41,24 @@ def test_every_shard_and_every_stretch_has_the_mixture(docs, shards):
         )
 
 
+def test_places_are_those_of_a_plain_rank_sort_and_cut(docs):
+    shards, order = 7, []
+    draws = docs.select(F.shiftrightunsigned(F.xxhash64(F.lit(0), "doc_id"), 1), "doc_id", "source")
+    shuffled = sorted(draws.collect())
+    for source, size in SIZES.items():
+        own = [row for row in shuffled if row.source == source]
+        dealt = [row for pile in range(shards) for row in own[pile::shards]]
+        order += [((rank + 0.5) / size, *row[:2]) for rank, row in enumerate(dealt)]
+    expected, filled = [], Counter()
+    for position, (*_, doc_id) in enumerate(sorted(order)):
+        shard = position * shards // len(order)
+        expected.append((doc_id, shard, filled[shard]))
+        filled[shard] += 1
+    narrow = docs.select("doc_id", "source", F.xxhash64("text").alias("hash"))
+    for placed in (assign_shards(docs, shards), assign_shards(narrow, shards, 0, F.col("hash"))):
+        assert tuples(placed.select("doc_id", "shard", "slot")) == sorted(expected)
+
+
 def test_the_seed_decides_and_partitioning_does_not(spark, docs, many_partitions):
     expected = tuples(assign_shards(docs, 4))
     assert tuples(assign_shards(docs, 4, seed=1)) != expected
