@@ -1,14 +1,17 @@
 """Near duplicates by banded MinHash, verified by odd sketches and confirmed on whole sets.
 
-Documents with equal shingle sets collapse first. The buckets of the bands are then settled in two
-passes, neither of which lists the pairs of a bucket:
+Documents with equal shingle sets collapse first. The buckets of the bands are then settled in up to
+three passes, none of which lists the pairs of a bucket:
 
 1. Every member meets its bucket's pivot, the member with the most company over all bands. That is
    the centre of a group of near copies, so the group is connected in work proportional to its size.
-2. Buckets that still hold several components are cut into blocks, and blocks meet in tiles, so that
+2. Where that leaves a crowd unconnected, as with pages from one template, its members are bucketed
+   anew by their rarest shingles. That loses no link; see `rare_shingles`. Those that still have
+   company meet the pivots of the new buckets.
+3. Buckets that still hold several components are cut into blocks, and blocks meet in tiles, so that
    no link is lost. Members of a bucket's largest component do not meet each other again.
 
-In both passes the sketches are compared first, and only members with a likely partner get their
+In every pass the sketches are compared first, and only members with a likely partner get their
 text. They get it once for all the buckets of a pivot, not once for each band.
 """
 
@@ -23,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from shiftgauge.llm.rare_shingles import rare_buckets
 from shiftgauge.llm.rows import (
     BROADCAST_KEYS,
     document_key,
@@ -39,6 +43,9 @@ from shiftgauge.session import checkpoint, counted_checkpoint, shuffle_partition
 # Documents in one block of a tile, on average. A task holds the shingles of one block at a time.
 BLOCK_SIZE = 256
 
+# A bucket is crowded if more members than this lie outside its largest component.
+CROWD = 32
+
 _EDGES = StructType().add("a", "long").add("b", "long")
 
 
@@ -51,7 +58,7 @@ def near_duplicates(
     shingle has its whole sequence as one. A null or wordless text has none and is linked to
     nothing. `component_id` is the smallest id that links reach, null last, and `kept` marks the
     document that has it. Rows that agree in id and text are one document; each counts in
-    `group_size`.
+    `group_size`. An empty table gives no rows.
     """
     return _groups(docs, minhash, block_size).select(
         "key.doc_id",
@@ -90,9 +97,10 @@ def _groups(docs: DataFrame, minhash: MinHash, block_size: int) -> DataFrame:
 
 def _connect(
     sets: DataFrame, texts: DataFrame, minhash: MinHash, block_size: int
-) -> tuple[DataFrame, DataFrame]:
-    """The components of the nodes after the first pass, and of those after the second."""
-    members = checkpoint(_with_pivots(_bucket_members(sets)))
+) -> list[DataFrame]:
+    """The components of the nodes after the first pass, and of those after each later one."""
+    bands = sets.select("node", F.explode("bands").alias("bucket"))
+    members = checkpoint(_with_pivots(_shared_buckets(bands)))
     involved = sets.select("key", "node", "sketch").join(members.select("node").distinct(), "node")
     involved, size = counted_checkpoint(involved)
     sketches = (F.broadcast(involved) if size <= BROADCAST_KEYS else involved).drop("key")
@@ -107,11 +115,30 @@ def _connect(
         edges = _by_tile(tiles.join(sketched_texts, "node"), confirm_tiles, minhash, _EDGES)
         return connected_components(edges)
 
-    first = connected(screened(_pivot_tiles(members, block_size)))
-    others = _merge_overlapping(members, minhash.bands).withColumn("label", F.col("node"))
-    suspects = screened(_block_tiles(checkpoint(_relabel(others, first)), block_size))
+    passes = []
+
+    def labelled(rows: DataFrame) -> DataFrame:
+        return reduce(_relabel, passes, rows)
+
+    passes.append(connected(screened(_pivot_tiles(members, block_size))))
+    others = _unsettled(checkpoint(labelled(_merge_overlapping(members, minhash.bands))))
+    crowd = others.where(F.col("n_minor") > CROWD).select("node", "label").distinct()
+    crowd, crowded = counted_checkpoint(crowd)
+    if crowded:
+        crowd = F.broadcast(crowd) if crowded <= BROADCAST_KEYS else crowd
+        members = checkpoint(rare_buckets(sketched_texts.join(crowd, "node"), minhash))
+        members, rebucketed = counted_checkpoint(_with_pivots(_shared_buckets(members), "merit"))
+        if rebucketed:
+            passes.append(connected(screened(labelled(_pivot_tiles(members, block_size)))))
+        # A pair within the crowd shares a new bucket. Any other pair still needs its old one.
+        needed = others.join(crowd, "node", "left_anti").select("group").distinct()
+        groups = _merge_overlapping(members, minhash.bands)
+        groups = groups.union(others.join(needed, "group").select("group", "node", "node"))
+        others = _unsettled(checkpoint(labelled(groups.distinct())))
+    suspects = screened(_block_tiles(others, block_size))
     suspects = suspects.select(F.col("tile.group.pivot").alias("group"), "node", "label")
-    return first, connected(_block_tiles(checkpoint(suspects.distinct()), block_size))
+    suspects = _unsettled(checkpoint(suspects.distinct()))
+    return [*passes, connected(_block_tiles(suspects, block_size))]
 
 
 def _sign(texts: DataFrame, minhash: MinHash) -> DataFrame:
@@ -129,12 +156,11 @@ def _distinct_sets(signed: DataFrame) -> DataFrame:
     return sets.sortWithinPartitions("digest").withColumn("node", F.monotonically_increasing_id())
 
 
-def _bucket_members(sets: DataFrame) -> DataFrame:
+def _shared_buckets(entries: DataFrame) -> DataFrame:
     """The `node`s of each `bucket` that has several, with its `size`.
 
-    Bands often repeat a bucket with just the same members; only one of those is kept.
+    Buckets often have just the same members; only one of those is kept.
     """
-    entries = sets.select("node", F.explode("bands").alias("bucket"))
     buckets = entries.groupBy("bucket").agg(
         F.count("*").alias("size"),
         F.min("node").alias("least"),
@@ -146,13 +172,16 @@ def _bucket_members(sets: DataFrame) -> DataFrame:
     )
 
 
-def _with_pivots(members: DataFrame) -> DataFrame:
-    """Add each bucket's `pivot`, and its `company`: the sizes of all its buckets together."""
+def _with_pivots(members: DataFrame, *merits: str) -> DataFrame:
+    """Add each bucket's `pivot`, and its `company`: the sizes of all its buckets together.
+
+    The pivot is the member with the greatest `merits`, and of those the most company.
+    """
     company = F.sum("size").over(Window.partitionBy("node"))
     members = checkpoint(members.withColumn("company", company).drop("size"))
-    best = F.max(F.struct("company", F.col("node").alias("pivot"))).alias("best")
-    pivots = members.groupBy("bucket").agg(best).select("bucket", "best.*")
-    return members.drop("company").join(broadcast_if_small(pivots), "bucket")
+    best = F.max(F.struct(*merits, "company", F.col("node").alias("pivot"))).alias("best")
+    pivots = members.groupBy("bucket").agg(best).select("bucket", "best.company", "best.pivot")
+    return members.drop("company", *merits).join(broadcast_if_small(pivots), "bucket")
 
 
 def _pivot_tiles(members: DataFrame, block_size: int) -> DataFrame:
@@ -175,32 +204,36 @@ def _merge_overlapping(members: DataFrame, bands: int) -> DataFrame:
     merged = unions.where(F.col("company") >= F.col("union") * math.sqrt(bands))
     merged = broadcast_if_small(merged.select("pivot", "union"))
     group = F.struct("pivot", F.when(F.isnull("union"), F.col("bucket")).alias("bucket"))
-    return others.join(merged, "pivot", "left").select(group.alias("group"), "node").distinct()
+    grouped = others.join(merged, "pivot", "left").select(group.alias("group"), "node")
+    return grouped.distinct().withColumn("label", F.col("node"))
+
+
+def _unsettled(members: DataFrame) -> DataFrame:
+    """The stored members of each `group` that has several labels, with what is known of the group.
+
+    That is its commonest label `main`, and the members with and without it: `n_main`, `n_minor`.
+    """
+    sizes = members.groupBy("group", "label").count().groupBy("group")
+    sizes = sizes.agg(F.max(F.struct("count", "label")).alias("top"), F.sum("count").alias("total"))
+    groups = sizes.where("total > top.count").selectExpr(
+        "group", "top.label AS main", "top.count AS n_main", "total - top.count AS n_minor"
+    )
+    return members.join(broadcast_if_small(groups), "group")
 
 
 def _block_tiles(members: DataFrame, block_size: int) -> DataFrame:
-    """Tiles in which every two members of a `group` meet, unless both are of its `main` label.
+    """Tiles in which every two `_unsettled` members of a group meet, unless both are of its `main`.
 
     The other members fill the blocks before `minor_blocks`, and each of those is held against
     itself and against every later block.
     """
-    sizes = members.groupBy("group", "label").count().groupBy("group")
-    sizes = sizes.agg(
-        F.max(F.struct("count", "label")).alias("main"), F.sum("count").alias("total")
-    )
-    unsettled = sizes.where("total > main.count").select(
-        "group",
-        F.col("main.label").alias("main"),
-        F.ceil(F.expr("total - main.count") / block_size).alias("minor_blocks"),
-        F.ceil(F.col("main.count") / block_size).alias("main_blocks"),
-    )
-    draw, minor_blocks = F.xxhash64("node"), F.col("minor_blocks")
-    block = F.when(F.expr("label = main"), minor_blocks + F.pmod(draw, "main_blocks"))
-    last = F.when(F.expr("label = main"), 0).otherwise(F.col("main_blocks")) + minor_blocks - 1
+    minor_blocks, main_blocks = (F.ceil(F.col(name) / block_size) for name in ("n_minor", "n_main"))
+    draw, is_main = F.xxhash64("node"), F.expr("label = main")
+    block = F.when(is_main, minor_blocks + F.pmod(draw, main_blocks))
+    last = F.when(is_main, 0).otherwise(main_blocks) + minor_blocks - 1
     host, guest = F.least("block", "other"), F.greatest("block", "other")
     return (
-        members.join(broadcast_if_small(unsettled), "group")
-        .withColumn("block", block.otherwise(F.pmod(draw, minor_blocks)))
+        members.withColumn("block", block.otherwise(F.pmod(draw, minor_blocks)))
         .withColumn("other", F.explode(F.sequence(F.lit(0), last)))
         .select(
             F.struct("group", host.alias("host"), guest.alias("guest")).alias("tile"),

@@ -9,13 +9,22 @@ import hashlib
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import chain, groupby, pairwise, repeat
+from functools import cached_property
+from itertools import chain, compress, groupby, pairwise, repeat
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from shiftgauge.llm.words import bounds_of, chunked, distinct, hash_windows, mix, spaced_words
+from shiftgauge.llm.words import (
+    bounds_of,
+    chunked,
+    distinct,
+    hash_windows,
+    mix,
+    ranges,
+    spaced_words,
+)
 
 SIGNATURE = "n_shingles long, digest binary, sketch array<long>, bands array<long>"
 
@@ -84,10 +93,9 @@ class MinHash:
         passing = self.estimate(np.arange(bits + 1)) >= similarity - self.margin * error
         return int(passing.sum()) - 1
 
-    def confirms(self, first: np.ndarray, second: np.ndarray) -> bool:
-        """Whether two whole shingle sets are similar enough."""
-        shared = np.count_nonzero(first.take(first.searchsorted(second), mode="clip") == second)
-        return 100 * shared >= self.percent * (len(first) + len(second) - shared)
+    def confirms(self, shared: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Whether pairs of sets, of these `sizes` together, share enough shingles."""
+        return 100 * shared >= self.percent * (sizes - shared)
 
     def _samples(self, sets: list[np.ndarray]) -> np.ndarray:
         """For each set, the hashed minimum under each random permutation."""
@@ -119,48 +127,73 @@ class Member(NamedTuple):
     shingles: np.ndarray | None
 
 
+class _Tile:
+    """The held members of a tile, ready to be compared with each probing one at a stroke."""
+
+    def __init__(self, members: Iterable[Member], limit: int) -> None:
+        self.limit, self._sides = limit, groupby(members, lambda member: member.held)
+        any_held, first_side = next(self._sides)
+        self.held = list(first_side) if any_held else []
+
+    def candidates(self) -> Iterator[tuple[Member, np.ndarray]]:
+        """Each probing member with the seats of the earlier held ones that its sketch is near."""
+        if not self.held:
+            return
+        sketches = np.array([member.sketch for member in self.held])
+        labels = np.array([member.label for member in self.held])
+        for seat, member in enumerate(chain(self.held, next(self._sides, (False, ()))[1])):
+            if member.probing:
+                near = np.bitwise_count(sketches[:seat] ^ member.sketch).sum(axis=1) <= self.limit
+                near = np.flatnonzero(near & (labels[:seat] != member.label))
+                if len(near):
+                    yield member, near
+
+    def overlaps(self, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How many of these shingles each held member has, and how many it has in all."""
+        postings, seats, sizes = self._inverted
+        starts, ends = postings.searchsorted(shingles), postings.searchsorted(shingles, "right")
+        return np.bincount(seats[ranges(starts, ends - starts)], minlength=len(sizes)), sizes
+
+    @cached_property
+    def _inverted(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        sizes = np.array([len(member.shingles) for member in self.held])
+        postings = np.concatenate([member.shingles for member in self.held])
+        order = np.argsort(postings, kind="stable")
+        seats = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+        return postings[order], seats[order], sizes
+
+
 def screen_tiles(minhash: MinHash, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     """The `SEAT` of each member that the sketches pair with another of its tile."""
-    limit = minhash.most_differing_bits()
     members = chain.from_iterable(_members(batch, repeat(None)) for batch in batches)
-    for _, group in groupby(members, lambda member: member.tile):
-        paired = {}
-        for member, partners in _candidates(group, limit):
-            paired |= {either.node: either for either in (member, *partners)}
+    for tile in _tiles(minhash, members):
+        paired, sought = {}, np.zeros(len(tile.held), bool)
+        for member, seats in tile.candidates():
+            paired[member.node], sought[seats] = member, True
+        paired |= {member.node: member for member in compress(tile.held, sought)}
         yield from (dict(zip(SEAT, member)) for member in paired.values())
 
 
 def confirm_tiles(minhash: MinHash, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     """Edges (`a`, `b`) between labels: a forest that spans the confirmed links of each tile."""
-    limit = minhash.most_differing_bits()
     members = chain.from_iterable(
         _members(chunk, minhash.shingle_sets(chunk["text"])) for chunk in chunked(batches)
     )
-    for _, group in groupby(members, lambda member: member.tile):
+    for tile in _tiles(minhash, members):
         parents: dict[int, int] = {}
-        for member, partners in _candidates(group, limit):
-            for partner in partners:
-                own, other = _root(parents, member.label), _root(parents, partner.label)
-                if own != other and minhash.confirms(member.shingles, partner.shingles):
+        for member, seats in tile.candidates():
+            shared, sizes = tile.overlaps(member.shingles)
+            linked = minhash.confirms(shared[seats], sizes[seats] + len(member.shingles))
+            for seat in seats[linked].tolist():
+                own, other = _root(parents, member.label), _root(parents, tile.held[seat].label)
+                if own != other:
                     parents[max(own, other)] = min(own, other)
         yield from ({"a": _root(parents, label), "b": label} for label in list(parents))
 
 
-def _candidates(tile: Iterable[Member], limit: int) -> Iterator[tuple[Member, list[Member]]]:
-    """Each probing member with the earlier held members whose sketches are near its own."""
-    sides = groupby(tile, lambda member: member.held)
-    any_held, first_side = next(sides)
-    if not any_held:
-        return
-    held = list(first_side)
-    sketches = np.array([member.sketch for member in held])
-    labels = np.array([member.label for member in held])
-    for seat, member in enumerate(chain(held, next(sides, (False, ()))[1])):
-        if member.probing:
-            near = np.bitwise_count(sketches[:seat] ^ member.sketch).sum(axis=1) <= limit
-            near = np.flatnonzero(near & (labels[:seat] != member.label))
-            if len(near):
-                yield member, [held[index] for index in near]
+def _tiles(minhash: MinHash, members: Iterable[Member]) -> Iterator[_Tile]:
+    limit = minhash.most_differing_bits()
+    return (_Tile(group, limit) for _, group in groupby(members, lambda member: member.tile))
 
 
 def _members(batch: pa.RecordBatch, shingles: Iterable[np.ndarray | None]) -> Iterator[Member]:

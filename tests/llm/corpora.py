@@ -4,6 +4,7 @@ import random
 import re
 import string
 import zlib
+from itertools import combinations
 
 import pyarrow.parquet as pq
 
@@ -43,6 +44,25 @@ def spaced(text):
     return re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate(ASCII_LOWER))
 
 
+def shingles(text):
+    """The distinct runs of five words, or all the words of a shorter text."""
+    words = spaced(text)
+    return {tuple(words[at : at + 5]) for at in range(max(len(words) - 4, bool(words)))}
+
+
+def all_pairs_groups(texts):
+    """The rows of `near_duplicates`, from a comparison of all pairs."""
+    sets, labels = list(map(shingles, texts)), list(range(len(texts)))
+    for (i, a), (j, b) in combinations(enumerate(sets), 2):
+        shared = len(a & b)
+        if shared and 100 * shared >= 75 * (len(a) + len(b) - shared):
+            low, high = sorted((labels[i], labels[j]))
+            labels = [low if label == high else label for label in labels]
+    return [
+        (i, len(sets[i]), label, i == label, labels.count(label)) for i, label in enumerate(labels)
+    ]
+
+
 def is_held_out(doc_id, folds):
     return zlib.crc32(str(doc_id).encode()) % folds == 2
 

@@ -1,7 +1,6 @@
 """Near duplicates against a comparison of all pairs."""
 
 import random
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -10,27 +9,10 @@ import pytest
 from shiftgauge.llm import near_dedup, queries, rows
 from shiftgauge.llm.near_dedup import drop_near_duplicates, near_duplicates
 from shiftgauge.llm.sketches import MinHash
-from tests.llm.corpora import ODD_TEXTS, SCHEMA, documents, prose, spaced, table
+from tests.llm.corpora import ODD_TEXTS, SCHEMA, all_pairs_groups, documents, prose, shingles, table
 from tests.support import frame, tuples
 
 
-def shingles(text):
-    words = spaced(text)
-    return {tuple(words[at : at + 5]) for at in range(max(len(words) - 4, bool(words)))}
-
-
-def all_pairs_groups(texts):
-    sets, labels = list(map(shingles, texts)), list(range(len(texts)))
-    for (i, a), (j, b) in combinations(enumerate(sets), 2):
-        shared = len(a & b)
-        if shared and 100 * shared >= 75 * (len(a) + len(b) - shared):
-            low, high = sorted((labels[i], labels[j]))
-            labels = [low if label == high else label for label in labels]
-    return [
-        (i, len(sets[i]), label, i == label, labels.count(label)) for i, label in enumerate(labels)
-    ]
-
-
 def edited(text, seed, edits):
     draw, words = random.Random(seed), text.split()
     for edit in range(edits):
@@ -44,8 +26,9 @@ def test_sample_corpus(spark, corpus_dir):
     assert tuples(queries.near_duplicate_groups(spark, corpus_dir)) == expected
 
 
-@pytest.mark.parametrize("block_size", [4, 256])
-def test_links_near_the_threshold_chains_and_odd_texts(spark, block_size):
+@pytest.mark.parametrize(("block_size", "crowd"), [(4, 1000), (4, 0), (256, 12)])
+def test_links_near_the_threshold_chains_and_odd_texts(spark, monkeypatch, block_size, crowd):
+    monkeypatch.setattr(near_dedup, "CROWD", crowd)
     template, words = prose("template", 150), prose("chain", 400).split()
     cloud = [edited(template, seed, 3 + seed % 5) for seed in range(120)]
     twins = [edited(text, 1000 + seed, 3) for seed, text in enumerate(cloud[60:])]
@@ -55,7 +38,9 @@ def test_links_near_the_threshold_chains_and_odd_texts(spark, block_size):
     assert tuples(found) == all_pairs_groups(texts)
 
 
-def test_a_large_group_of_near_copies_needs_no_tiles_of_blocks(spark, monkeypatch):
+@pytest.fixture
+def sizes(monkeypatch):
+    """The rows of each layout of tiles of blocks that the test causes."""
     sizes, lay_out = [], near_dedup._block_tiles
 
     def counting(members, block_size):
@@ -64,6 +49,30 @@ def test_a_large_group_of_near_copies_needs_no_tiles_of_blocks(spark, monkeypatc
         return tiles
 
     monkeypatch.setattr(near_dedup, "_block_tiles", counting)
+    return sizes
+
+
+def test_pages_from_one_template_do_not_all_meet(spark, sizes):
+    head, foot = prose("head", 80), prose("foot", 80)
+    pages = [f"{head} {prose(seed, 36)} {foot}" for seed in range(3000)]
+    twins = [edited(page, seed, 4) for seed, page in enumerate(pages[:100])]
+    found = tuples(near_duplicates(documents(spark, pages + twins)))
+    assert [row[2] for row in found] == [*range(3000), *range(100)]
+    assert sum(sizes) < 3000
+
+
+def test_templates_with_any_share_of_their_own_lose_no_link(spark):
+    draw = random.Random(0)
+    texts = [
+        " ".join([prose(seed % 2, 150), prose(f"box{seed % 23}", seed % 23), prose(-seed, own)])
+        for seed, own in enumerate(draw.choices(range(12, 50), k=700), 10)
+    ]
+    expected = all_pairs_groups(texts)
+    assert 20 < len({row[2] for row in expected}) < 600
+    assert tuples(near_duplicates(documents(spark, texts), block_size=16)) == expected
+
+
+def test_a_large_group_of_near_copies_needs_no_tiles_of_blocks(spark, sizes):
     texts = [edited(prose("hot", 200), seed, 1) for seed in range(2000)]
     assert tuples(
         near_duplicates(documents(spark, texts)).select("component_id").distinct()
