@@ -8,20 +8,23 @@ too few bits hidden. It is then generalised to its first letters if those disclo
 removed otherwise.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from shiftgauge.llm.containment import best_containers, entity_classes
 from shiftgauge.llm.counting import summed
 from shiftgauge.llm.identifiers import Span, find_identifiers, may_hold_identifiers
+from shiftgauge.llm.near_dedup import near_duplicates
 from shiftgauge.llm.rows import document_key, join_documents, packed, text_or_empty, unpacked
+from shiftgauge.llm.sketches import MinHash
 from shiftgauge.llm.words import CHUNK_ROWS, chunked, distinct, hash_strings, plain_words
 from shiftgauge.session import checkpoint, counted_checkpoint
 
@@ -42,42 +45,42 @@ class Disclosure:
     Attributes:
         min_hidden_bits: A term discloses if IC - PMI is less than this. A quarter of a bit means
             that the entity stands, at any distance, in more than 84% of the term's documents.
-        min_texts: Different texts in which the two must co-occur. One text, however often it is
-            copied, cannot tell a revealing word from one that is merely rare.
+        min_texts: Witnesses, or different texts, in which the two must co-occur. One text, however
+            often it is copied, cannot tell a revealing word from one that is merely rare.
+        near_copies: Among the texts that hold a recurring identifier, those that this links as
+            near duplicates are one witness.
     """
 
     min_hidden_bits: float = 0.25
     min_texts: int = 2
+    near_copies: MinHash = MinHash()
 
 
 def disclosing_terms(docs: DataFrame, rule: Disclosure = Disclosure()) -> DataFrame:
     """Each disclosing `term`, its `replacement`, and the bits of the entity that it tells most of.
 
-    Terms are runs of letters and digits in lower case. The columns `entity_bits` and
-    `revealed_bits` are IC and PMI; the entities themselves are not returned.
+    Terms are runs of letters and digits in lower case. That entity is the one with the fewest bits
+    left hidden, and of those the rarest. The columns `entity_bits` and `revealed_bits` are IC and
+    PMI; the entities themselves are not returned. Every row counts as a document, even a null or
+    repeated one, and an empty table gives no terms. A long list of identifiers, and any copies of
+    it, cost in proportion to their length; see `containment`.
     """
+
+    def discloses(together: Column) -> Column:
+        return F.log2(F.col("count") / together) < rule.min_hidden_bits
+
     texts = docs.select(F.xxhash64("text").alias("key"), text_or_empty().alias("text"))
     mentions = texts.mapInArrow(_mentions, "key long, entity string")
     mentions = checkpoint(mentions.groupBy("key", "entity").agg(F.count("*").alias("copies")))
-    entities = checkpoint(
-        mentions.groupBy("entity")
-        .agg(F.sum("copies").alias("entity_docs"), F.count("*").alias("texts"))
-        .where(F.col("texts") >= rule.min_texts)
-    )
-    pairs = checkpoint(_pairs(texts, mentions.join(entities, "entity", "semi"), rule.min_texts))
-    candidates = _filter_of(pairs)
-    term_docs = summed(texts, lambda rows: _document_counts(rows["text"], candidates), "term string")
+    entities = checkpoint(entity_classes(mentions, rule.min_texts))
+    holders = _holders(texts, entities)
+    occurrences = _occurrences(holders, _suspects(texts, holders, discloses, rule.min_texts))
+    groups = near_duplicates(holders.withColumnRenamed("key", "doc_id"), rule.near_copies)
+    witnesses = groups.selectExpr("doc_id AS key", "component_id AS witness")
+    occurrences = checkpoint(occurrences.join(witnesses, "key"))
+    disclosing = checkpoint(best_containers(occurrences, entities, discloses, rule.min_texts))
 
     entity_bits = F.log2(docs.count() / F.col("entity_docs"))
-    hidden_bits = F.log2(F.col("count") / F.col("together"))
-    worst = F.min(F.struct(hidden_bits.alias("hidden"), entity_bits.alias("bits"))).alias("worst")
-    disclosing = checkpoint(
-        pairs.join(checkpoint(term_docs), "term")
-        .where(hidden_bits < rule.min_hidden_bits)
-        .join(entities, "entity")
-        .groupBy("term")
-        .agg(worst)
-    )
     stem = F.concat(F.left("term", F.lit(_STEM_LETTERS)), F.lit("*"))
     unsafe = disclosing.select(F.col("term").alias("stem"), F.lit(True).alias("unsafe"))
     generalises = F.isnull("unsafe") & (F.length("term") > _STEM_LETTERS)
@@ -88,8 +91,8 @@ def disclosing_terms(docs: DataFrame, rule: Disclosure = Disclosure()) -> DataFr
         .select(
             "term",
             F.when(generalises, F.col("stem")).otherwise(REMOVED).alias("replacement"),
-            F.col("worst.bits").alias("entity_bits"),
-            F.expr("worst.bits - worst.hidden").alias("revealed_bits"),
+            entity_bits.alias("entity_bits"),
+            (entity_bits - F.expr("log2(count / together)")).alias("revealed_bits"),
         )
     )
 
@@ -101,7 +104,8 @@ def sanitise(docs: DataFrame, terms: DataFrame) -> DataFrame:
     wherever it stands, since it discloses its entity even where that is not named. A span has a
     `kind`, `start` and exclusive `end` in code points. Identifiers come first, by kind and start,
     and then the spans of kind `term`. Identifiers of different kinds may overlap, and are then
-    masked together. Null, empty and clean texts are unchanged and have no spans.
+    masked together. Null, empty and clean texts are unchanged and have no spans. Repeated rows get
+    the same result, and an empty table stays empty.
     """
     rows = packed(docs, key=document_key(), text=text_or_empty())
     terms = checkpoint(terms.select("term", "replacement"))
@@ -149,48 +153,64 @@ def _mentions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pylist(records, schema)
 
 
-def _pairs(texts: DataFrame, mentions: DataFrame, min_texts: int) -> DataFrame:
-    """In how many documents each mentioned `entity` and each `term` or stem are `together`."""
+def _holders(texts: DataFrame, entities: DataFrame) -> DataFrame:
+    """Each distinct text that has a recurring entity, with its `copies` and `crowd` of classes."""
+    crowds = entities.groupBy("key", "copies").agg(F.count("*").alias("crowd"))
+    holding = join_documents(texts, *counted_checkpoint(crowds), "inner")
+    return checkpoint(holding.dropDuplicates(["key"]))
+
+
+def _suspects(
+    texts: DataFrame, holders: DataFrame, discloses: Callable[[Column], Column], min_texts: int
+) -> DataFrame:
+    """The terms and stems that seldom occur outside the holders, each with its `count`."""
+
+    def count_held(chunk: pa.RecordBatch) -> dict:
+        return _document_counts(chunk["text"], chunk["copies"].to_numpy())
+
+    held = summed(holders, count_held, "term string").toDF("term", "held")
+    held = checkpoint(held.where(F.col("held") >= min_texts))
+    wanted = _filter_of(held)
 
-    def with_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_all(chunk: pa.RecordBatch) -> dict:
+        counts = _document_counts(chunk["text"], np.ones(len(chunk)))
+        passing = _passes(wanted, counts["term"])
+        return {"term": counts["term"].filter(passing), "count": counts["count"][passing]}
+
+    counted = summed(texts.select("text"), count_all, "term string").join(held, "term")
+    return checkpoint(counted.where(discloses(F.col("held"))).drop("held"))
+
+
+def _occurrences(holders: DataFrame, suspects: DataFrame) -> DataFrame:
+    """One row for each holder and each suspect that it has outside its identifiers."""
+    wanted, carried = _filter_of(suspects), holders.drop("text").schema
+
+    def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunked(batches):
-            terms = []
+            lists = []
             for text in chunk["text"].to_pylist():
                 words = set(_free_words(text, list(find_identifiers(text)))[0])
-                terms.append([*words, *{f"{word[:_STEM_LETTERS]}*" for word in words}])
-            column = pa.array(terms, pa.list_(pa.string()))
-            yield chunk.select(["entities", "copies"]).append_column("terms", column)
+                lists.append([*words, *{f"{word[:_STEM_LETTERS]}*" for word in words}])
+            lists = pa.array(lists, pa.list_(pa.string()))
+            passing = _passes(wanted, lists.flatten())
+            rows = chunk.drop_columns("text").take(lists.value_parent_indices().filter(passing))
+            yield rows.append_column("term", lists.flatten().filter(passing))
 
-    named, size = counted_checkpoint(
-        mentions.groupBy("key").agg(
-            F.collect_list("entity").alias("entities"), F.max("copies").alias("copies")
-        )
-    )
-    holders = join_documents(texts, named, size, "inner")
-    own = StructType.fromDDL("copies long, terms array<string>")
-    # The copies of a text weigh one together, so texts are counted by a sum ahead of the shuffle.
-    different_texts = F.round(F.sum(1 / F.col("copies"))).alias("texts")
-    return (
-        holders.mapInArrow(with_terms, StructType([holders.schema["entities"], *own]))
-        .select("copies", "terms", F.explode("entities").alias("entity"))
-        .select("copies", "entity", F.explode("terms").alias("term"))
-        .groupBy("entity", "term")
-        .agg(F.count("*").alias("together"), different_texts)
-        .where(F.col("texts") >= min_texts)
-        .drop("texts")
-    )
+    schema = StructType([*carried, *StructType.fromDDL("term string")])
+    return holders.mapInArrow(likely, schema).join(suspects, "term")
 
 
-def _document_counts(texts: pa.Array, wanted: np.ndarray) -> dict:
-    """In how many of the texts each term and each stem that passes the filter occurs."""
+def _document_counts(texts: pa.Array, copies: np.ndarray) -> dict:
+    """In how many documents each term and each stem occurs, if each text has so many `copies`."""
     words = plain_words(texts)
     prefixes = pc.utf8_slice_codeunits(words.vocabulary, 0, _STEM_LETTERS)
     stems = pc.binary_join_element_wise(prefixes, "*", "").dictionary_encode()
-    terms = pa.concat_arrays([words.vocabulary, stems.dictionary])
     ids = np.append(words.ids, stems.indices.to_numpy()[words.ids] + len(words.vocabulary))
-    counts = np.bincount(distinct(ids * CHUNK_ROWS + np.tile(words.owners(), 2)) // CHUNK_ROWS)
-    passing = _passes(wanted, terms)
-    return {"term": terms.filter(passing), "count": counts[passing]}
+    terms, rows = np.divmod(distinct(ids * CHUNK_ROWS + np.tile(words.owners(), 2)), CHUNK_ROWS)
+    return {
+        "term": pa.concat_arrays([words.vocabulary, stems.dictionary]),
+        "count": np.bincount(terms, copies[rows]).astype(np.int64),
+    }
 
 
 def _filter_of(terms: DataFrame) -> np.ndarray:

@@ -5,16 +5,18 @@ All addresses and numbers here are made up for the test.
 
 import hashlib
 import math
+import random
 import re
+from collections import defaultdict
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shiftgauge.llm import queries, sanitising
+from shiftgauge.llm import containment, queries, sanitising
 from shiftgauge.llm.identifiers import find_identifiers
 from shiftgauge.llm.sanitising import disclosing_terms, sanitise
-from tests.llm.corpora import by_id, documents, prose, table
+from tests.llm.corpora import all_pairs_groups, by_id, documents, prose, table
 from tests.support import frame
 
 
@@ -104,6 +106,68 @@ def test_a_term_discloses_from_anywhere_in_the_document(spark):
     assert disclosing_terms(docs).collect() == [("quillfeather", "qui*", bits, bits)]
 
 
+def test_near_copies_are_one_witness(spark):
+    page = "Photosynthesis converts sunlight inside chloroplasts, says qf@example.org"
+    letter = f"{prose(1, 80)} ab@example.org"
+    docs = documents(spark, [page, f"{page} ", letter, f"Forwarded: {letter}", prose(2, 20)])
+    rows = by_id(sanitise(docs, disclosing_terms(docs)))
+    assert [[span.kind for span in rows[at].spans] for at in range(5)] == [["email"]] * 4 + [[]]
+
+
+def test_terms_are_those_of_plain_mutual_information(spark):
+    draw, texts = random.Random(0), []
+    for _ in range(150):
+        words = draw.sample(prose("filler", 150).split(), 4)
+        for person in draw.sample(range(25), draw.choice([1, 1, 1, 2, 6])):
+            words += [f"p{person}@example.org"] * (draw.random() < 0.9)
+            words += [word for word in prose(person, 4).split() if draw.random() < 0.7]
+        texts.append(" ".join(words))
+    texts += [*texts[:20], *(f"{text} " for text in texts[15:40])]
+
+    holders, witnesses = defaultdict(set), [row[2] for row in all_pairs_groups(texts)]
+    for at, text in enumerate(texts):
+        for word in text.split():
+            for name in [word] if "@" in word else [word, f"{word[:3]}*"]:
+                holders[name].add(at)
+    entities, best = [docs for name, docs in holders.items() if "@" in name], {}
+    for term, own in holders.items():
+        options = [
+            (math.log2(len(own) / len(own & docs)), -math.log2(len(texts) / len(docs)))
+            for docs in entities
+            if len({witnesses[at] for at in own & docs}) >= 2
+        ]
+        if "@" not in term and options and min(options)[0] < 0.25:
+            best[term] = min(options)
+    expected = [
+        (
+            term,
+            "[REMOVED]" if len(term) <= 3 or f"{term[:3]}*" in best else f"{term[:3]}*",
+            pytest.approx(-bits),
+            pytest.approx(-bits - hidden),
+        )
+        for term, (hidden, bits) in sorted(best.items())
+        if "*" not in term
+    ]
+    assert 30 < len(expected) < 200
+    assert sorted(disclosing_terms(documents(spark, texts)).collect()) == expected
+
+
+def test_long_logs_are_not_paired_line_by_line(spark, monkeypatch):
+    lines = [f"10.0.{at // 256}.{at % 256} user{at}" for at in range(50_000)]
+    log, other = "\n".join(lines), "\n".join(reversed(lines[:20_000]))
+    docs = documents(spark, [log, f"{log}\nrotated", other, "username policy"])
+    searched, candidates = [], containment._candidates
+
+    def counting(occurrences, *others):
+        searched.append(occurrences.count())
+        return candidates(occurrences, *others)
+
+    monkeypatch.setattr(containment, "_candidates", counting)
+    terms = disclosing_terms(docs).select("term", "replacement").collect()
+    assert set(terms) == {(f"user{at}", "use*") for at in range(20_000)}
+    assert searched == [0]
+
+
 def test_overlapping_identifiers_are_masked_together(spark):
     terms = frame(spark, [("example", "x")], "term string, replacement string")
     row = sanitise(documents(spark, ["to 10.0.0.1@example.org, for example"]), terms).first()
