@@ -2,8 +2,8 @@
 
 Lines become ids by a 128-bit hash, and the suffixes of the id sequences are sorted into a suffix
 array. All copies of a run of d lines then form one interval of that array, in which neighbours have
-a longest common prefix of at least d. The earliest copy of each interval stays. Everything is a
-built-in expression.
+a longest common prefix of at least d. Those intervals give the maximal repeated runs, whose
+earliest copies stay. Everything is a built-in expression.
 
 A line that occurs once can be in no repeated run, so only stretches of repeated lines are sorted.
 """
@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftgauge.functions.parsing import parsed_once
+from shiftgauge.llm.intervals import Repeats, repeats
 from shiftgauge.llm.rows import document_key, packed, unpacked
 from shiftgauge.llm.suffixes import numbered_in_order, suffix_array
-from shiftgauge.operators.ordering import with_running_total
 from shiftgauge.session import checkpoint
 
 _PADDING = " \t\r"
@@ -22,22 +22,32 @@ _PADDING = " \t\r"
 _RUNS = "array<struct<start:int,end:int>>"
 
 
-def drop_repeated_lines(docs: DataFrame, min_chars: int = 2) -> DataFrame:
-    """Delete from `text` every run of lines that has `min_chars` characters and an earlier copy.
+def maximal_runs(docs: DataFrame, min_chars: int = 2) -> DataFrame:
+    """The repeated runs of lines that no line before or after extends without losing a copy.
 
+    One row each, with the `doc_id` and `line` of its earliest copy, its `n_lines` and its `copies`.
     Lines end at a line feed and are compared without surrounding blanks, tabs and carriage returns.
-    Each counts its characters plus one. By default, every later copy of a non-blank line thus goes,
-    however short, and a blank line goes only as part of a longer repeated run. Copies are ordered
-    by id, null last, then by line; they may lie in the same document.
+    A run must have a letter or digit, and `min_chars` characters, counting one for each line's end.
+    """
+    lines, found = _find_repeats(docs, min_chars)
+    runs = lines.join(found.maximal, "place").where("depth >= min_depth")
+    return runs.selectExpr("key.doc_id", "line", "depth AS n_lines", "copies")
+
+
+def drop_repeated_lines(docs: DataFrame, min_chars: int = 2) -> DataFrame:
+    """Delete from `text` the later copies of the `maximal_runs`.
+
+    So every later copy of a line with a letter or digit goes, however short. A blank line or a lone
+    bracket goes only as part of a repeated run that has such a line. Copies are ordered by id, null
+    last, then by line; they may lie in the same document, and may overlap.
 
     Adds `n_lines`, `n_removed` and `removed_runs`, the maximal deleted ranges of line numbers (from
-    0, end exclusive). No row is dropped: a text that loses all its lines becomes empty, and null
-    stays null with no lines. Rows that agree in id and text are one document and get one result.
+    0, end exclusive). No row is dropped: a text that loses all its lines becomes empty, null stays
+    null with no lines, and an empty table stays empty. Rows that agree in id and text are one
+    document and get one result.
     """
-    if min_chars < 1:
-        raise ValueError("min_chars must be positive")
-    lines = checkpoint(_stretches(_repeated_lines(docs), min_chars))
-    runs = _merge_runs(_later_copies(lines, suffix_array(lines)))
+    lines, found = _find_repeats(docs, min_chars)
+    runs = _merge_runs(lines.join(found.later, "place").where("depth >= min_depth"))
     rows = packed(docs, key=document_key()).join(runs, "key", "left")
     rows = rows.withColumns(
         {
@@ -54,14 +64,22 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 2) -> DataFrame:
     )
 
 
+def _find_repeats(docs: DataFrame, min_chars: int) -> tuple[DataFrame, Repeats]:
+    if min_chars < 1:
+        raise ValueError("min_chars must be positive")
+    lines = checkpoint(_stretches(_repeated_lines(docs), min_chars))
+    return lines, repeats(suffix_array(lines))
+
+
 def _repeated_lines(docs: DataFrame) -> DataFrame:
-    """The lines that occur more than once: document `key`, `line` number, `chars` and `symbol`."""
+    """The lines that recur: document `key`, `line` number, `chars`, `has_word` and `symbol`."""
     keyed = docs.select("text", parsed_once(key=document_key()))
     lines = keyed.select("key", F.posexplode(F.split("text", "\n")).alias("line", "content"))
     lines = lines.withColumn("content", _trimmed(F.col("content")))
     digest, chars = ["high", "low"], (F.length("content") + 1).alias("chars")
     halves = [F.xxhash64(F.lit(half), "content").alias(half) for half in digest]
-    lines = checkpoint(lines.select("key", "line", chars, *halves))
+    has_word = F.col("content").rlike(r"[\p{L}\p{N}]").alias("has_word")
+    lines = checkpoint(lines.select("key", "line", chars, has_word, *halves))
     repeated = lines.groupBy(digest).count().where("count > 1").select(digest)
     return lines.join(numbered_in_order(repeated, digest, "symbol"), digest).drop(*digest)
 
@@ -75,9 +93,7 @@ def _trimmed(line: Column) -> Column:
 def _stretches(lines: DataFrame, min_chars: int) -> DataFrame:
     """Lay the unbroken stretches of repeated lines out in corpus order, each as one sequence.
 
-    A repeated run of any length is the union of its pieces that only just reach `min_chars`,
-    counted from their first line or from their last. The pieces that start at a line have from
-    `min_depth` to `max_depth` lines; `min_depth` is null if there are none.
+    A run that starts at a line counts if it has `min_depth` lines; that is null if none can.
     """
     document = Window.partitionBy("key").orderBy("line")
     through = F.sum("chars").over(document)
@@ -91,34 +107,22 @@ def _stretches(lines: DataFrame, min_chars: int) -> DataFrame:
     )
     stretch = Window.partitionBy("key", "stretch")
     from_start = stretch.orderBy("before").rangeBetween(0, min_chars - 1)
-    from_end = stretch.orderBy("through").rangeBetween(0, min_chars - 1)
-    needed = F.count("*").over(from_start)
+    is_long = F.sum("chars").over(from_start) >= min_chars
+    next_word = F.expr("min(if(has_word, line, NULL))").over(stretch.orderBy(F.desc("line")))
+    depths = [F.when(is_long, F.count("*").over(from_start)), next_word - F.col("line") + 1]
     measured = laid_out.withColumns(
         {
             "room": F.max("line").over(stretch) - F.col("line") + 1,
-            "stretch_chars": F.sum("chars").over(stretch),
-            "min_depth": F.when(F.sum("chars").over(from_start) >= min_chars, needed),
-            "max_depth": F.greatest(needed, F.count("*").over(from_end)),
+            "min_depth": F.when(F.isnotnull(sum(depths)), F.greatest(*depths)),
         }
     )
     return (
-        measured.where(F.col("stretch_chars") >= min_chars)
+        measured.withColumn("counts", F.count("min_depth").over(stretch) > 0)
+        .where("counts")
         .sortWithinPartitions("key", "line")
         .withColumn("place", F.monotonically_increasing_id())
         .withColumn("end", F.col("place") + F.col("room"))
-        .select("key", "line", "symbol", "place", "end", "min_depth", "max_depth")
-    )
-
-
-def _later_copies(lines: DataFrame, suffixes: DataFrame) -> DataFrame:
-    """The runs (`key`, `line`, `depth` in lines) that are not the earliest of their interval."""
-    depths = F.explode(F.sequence("min_depth", "max_depth")).alias("depth")
-    runs = lines.join(suffixes, "place").select("key", "line", "place", "position", "lcp", depths)
-    opens = (F.col("lcp") < F.col("depth")).cast("long")
-    members = with_running_total(runs, ["depth", "position"], opens, "interval")
-    earliest = members.groupBy("interval", "depth").agg(F.min("place").alias("place"))
-    return members.select("key", "line", "place", "depth").join(
-        earliest, ["place", "depth"], "left_anti"
+        .select("key", "line", "symbol", "place", "end", "min_depth")
     )
 
 

@@ -1,15 +1,16 @@
 """The suffix array and the deleted runs against brute force."""
 
 import random
+from collections import defaultdict
 from os.path import commonprefix
 
 import pytest
 
-from shiftgauge.llm import queries
-from shiftgauge.llm.line_dedup import drop_repeated_lines
+from shiftgauge.llm import intervals, queries
+from shiftgauge.llm.line_dedup import drop_repeated_lines, maximal_runs
 from shiftgauge.llm.suffixes import suffix_array
 from tests.llm.corpora import by_id, documents, prose, table
-from tests.support import frame
+from tests.support import frame, tuples
 
 
 def without_later_copies(texts, min_chars):
@@ -19,11 +20,12 @@ def without_later_copies(texts, min_chars):
         lines = [] if text is None else text.split("\n")
         gone = set()
         for start in range(len(lines)):
-            node, chars = trie, 0
+            node, chars, has_word = trie, 0, False
             for end in range(start, len(lines)):
                 line = lines[end].strip(" \t\r")
                 chars += len(line) + 1
-                if line in node and chars >= min_chars:
+                has_word = has_word or any(map(str.isalnum, line))
+                if line in node and chars >= min_chars and has_word:
                     gone.update(range(start, end + 1))
                 node = node.setdefault(line, {})
         kept = [line for number, line in enumerate(lines) if number not in gone]
@@ -61,7 +63,7 @@ def test_suffix_array_and_common_prefixes(spark):
 @pytest.mark.parametrize("min_chars", [1, 2, 14, 32])
 def test_random_runs_of_short_lines(spark, min_chars):
     draw = random.Random(min_chars)
-    lines = ["", "a", " a\r", "bb", "ccccc", "a longer line here", "é漢"]
+    lines = ["", "}", "", "a", " a\r", "bb", "ccccc", "a longer line here", "é漢"]
     texts = ["\n".join(draw.choices(lines, k=draw.randint(1, 14))) for _ in range(120)]
     texts += [None, "", texts[3], f"{texts[5]}\n{prose(1, 4)}\n{texts[5]}"]
     assert_as_brute_force(drop_repeated_lines(documents(spark, texts), min_chars), texts, min_chars)
@@ -75,12 +77,63 @@ def test_one_line_repeated_throughout_a_long_text(spark):
 
 def test_short_footers_stay_only_in_their_first_document(spark):
     bodies = [f"{prose(index, 6)}\n\n{prose(-index - 1000, 6)}" for index in range(40)]
-    footers = ["All rights reserved.", "*"]
+    footers = ["All rights reserved.", "1"]
     texts = [f"{body}\n{footers[index % 2]}" for index, body in enumerate(bodies)]
     found = by_id(drop_repeated_lines(documents(spark, texts)))
     assert [found[index].text for index in range(40)] == texts[:2] + bodies[2:]
 
 
+def test_brackets_and_paragraph_breaks_go_only_with_a_repeated_word(spark):
+    closing = "    }\n  }\n}\n\n"
+    texts = [
+        "int f() {\n  return 1;\n}\n\nint g() {\n  return 2;\n}\n",
+        "One.\n\n\nTwo.",
+        "Three.\n\n\nFour.",
+        f"first\n{closing}the end",
+        f"second\n{closing}another end",
+        f"third\n{closing}the end",
+    ]
+    found = by_id(drop_repeated_lines(documents(spark, texts)))
+    assert [found[index].text for index in range(6)] == [*texts[:5], "third"]
+
+
+def test_maximal_runs_with_their_lengths_and_copies(spark, monkeypatch):
+    monkeypatch.setattr(intervals, "_FAN_BITS", 3)
+    monkeypatch.setattr(intervals, "_NEIGHBOUR_BITS", 4)
+    draw = random.Random(3)
+    docs = [draw.choices(["a", "b", "", "}"], k=draw.randint(1, 25)) for _ in range(60)]
+    docs += [docs[0] + docs[1], docs[1], ["a"] * 30]
+    places = defaultdict(list)
+    for doc_id, lines in enumerate(docs):
+        for end in range(len(lines) + 1):
+            for start in range(end):
+                places[tuple(lines[start:end])].append((doc_id, start))
+    extendable = {
+        part
+        for run, own in places.items()
+        for part in (run[1:], run[:-1])
+        if len(places.get(part, ())) == len(own)
+    }
+    expected = [
+        (*min(own), len(run), len(own))
+        for run, own in places.items()
+        if len(own) > 1 and run not in extendable and {"a", "b"} & set(run)
+    ]
+    assert tuples(maximal_runs(documents(spark, map("\n".join, docs)))) == sorted(expected)
+
+
+def test_nearest_smaller_values_across_partitions(spark, many_partitions):
+    draw = random.Random(4)
+    values = [0, *(draw.randrange(1, 1 << draw.randint(1, 9)) for _ in range(400)), *[5] * 200, 0]
+    rows = frame(spark, list(enumerate(values)), "position long, value long")
+    smaller = [[at for at, other in enumerate(values) if other < value] for value in values]
+    assert tuples(intervals.nearest_smaller(rows)) == [
+        (at, values[at], max(p for p in own if p < at), min(p for p in own if p > at))
+        for at, own in enumerate(smaller)
+        if own
+    ]
+
+
 def test_sample_corpus(spark, corpus_dir):
     docs = sorted(table(corpus_dir, "documents"), key=lambda doc: doc["doc_id"])
     result = queries.texts_without_repeated_lines(spark, corpus_dir)
