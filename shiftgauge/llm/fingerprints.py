@@ -1,10 +1,10 @@
 """Document fingerprints by improved consistent weighted sampling (Ioffe, 2010).
 
 A text is a set of terms with weights. For each sample, every term draws two gamma variates and a
-uniform one from its own hash, so all texts draw alike. They put its weight on a random grid and give
-it a rank, and the sample is the term of least rank together with its step on that grid. Two texts
-share a sample with a probability equal to their generalised Jaccard similarity: the sum of the
-smaller weights over the sum of the larger ones.
+uniform one from its own hash, so all texts draw alike. They put its weight on a random grid and
+give it a rank, and the sample is the term of least rank together with its step on that grid. Two
+texts share a sample with a probability equal to their generalised Jaccard similarity: the sum of
+the smaller weights over the sum of the larger ones.
 
 A fingerprint depends on its text alone, so those of different runs and corpora can be compared.
 """
@@ -105,7 +105,9 @@ def fingerprint(text: Column, sampling: WeightedSampling = WeightedSampling()) -
     return sample(text_or_empty(text))
 
 
-def with_fingerprints(docs: DataFrame, sampling: WeightedSampling = WeightedSampling()) -> DataFrame:
+def with_fingerprints(
+    docs: DataFrame, sampling: WeightedSampling = WeightedSampling()
+) -> DataFrame:
     """Add each row's `fingerprint`, without a shuffle.
 
     Equal texts get equal fingerprints. Ids may be null or repeat, and an empty table stays empty.

@@ -58,14 +58,15 @@ def _examine(texts: pa.Array, min_words: int) -> pa.StructArray:
     starts, ends, periods = _runs(words, min_words)
     offsets = np.searchsorted(starts, words.bounds)
     numbers = starts - np.repeat(words.bounds[:-1], np.diff(offsets))
-    runs = pa.StructArray.from_arrays([numbers, ends - starts, periods], ["start", "length", "period"])
+    fields = {"start": numbers, "length": ends - starts, "period": periods}
+    runs = pa.StructArray.from_arrays(fields.values(), list(fields))
 
     size = len(words.ids) + 1
     repeats = np.bincount(starts + periods, minlength=size) - np.bincount(ends, minlength=size)
     kept = np.cumsum(repeats)[:-1] == 0
     spellings = words.vocabulary.take(words.ids[kept])
-    collapsed = pc.binary_join(pa.ListArray.from_arrays(bounds_of(kept)[words.bounds], spellings), " ")
-    columns = [pa.ListArray.from_arrays(offsets, runs), collapsed]
+    lists = pa.ListArray.from_arrays(bounds_of(kept)[words.bounds], spellings)
+    columns = [pa.ListArray.from_arrays(offsets, runs), pc.binary_join(lists, " ")]
     return pa.StructArray.from_arrays(columns, ["runs", "collapsed"])
 
 

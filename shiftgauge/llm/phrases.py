@@ -245,5 +245,6 @@ def _merge(runs: pa.Table, width: int, min_count: int, heavy: np.ndarray) -> pa.
         wanted &= keys[starts, last] > 0
         ids = keys[starts[wanted], : last + 1].ravel().view(np.int64)
         offsets = np.arange(0, len(ids) + 1, last + 1)
-        found.append(pa.table({"ids": pa.ListArray.from_arrays(offsets, ids), "count": sums[wanted]}))
+        lists = pa.ListArray.from_arrays(offsets, ids)
+        found.append(pa.table({"ids": lists, "count": sums[wanted]}))
     return pa.concat_tables(found)

@@ -65,7 +65,7 @@ def test_the_trie_counts_and_reads_out_in_order(burst_keys, levels):
 @pytest.mark.parametrize("layout", [Counting(), Counting(16, spill_keys=300, partition_keys=100)])
 def test_random_texts_with_any_layout(spark, layout):
     draw = random.Random(1)
-    pieces = ["a", "A", "a", "b", "é", "É", "new york", "new york city hall", "x y z", ",", ".\n", "\t"]
+    pieces = [*"aAabéÉ,\t", "new york", "new york city hall", "x y z", ".\n"]
     rows = [
         (at, " ".join(draw.choices(pieces, k=draw.randint(0, 60))), lang, None)
         for at, lang in enumerate(draw.choices(["en", "de", "und", None, ""], k=300))
@@ -82,7 +82,8 @@ def test_random_texts_with_any_layout(spark, layout):
 
 
 def test_a_phrase_that_starts_every_text_is_spread_over_the_partitions(spark):
-    texts = documents(spark, [f"posted by user name{at}" for at in range(8000)]).select("lang", "text")
+    docs = documents(spark, [f"posted by user name{at}" for at in range(8000)])
+    texts = docs.select("lang", "text")
     heavy = phrases._heavy_prefixes(texts, 4, 3000, seed=0)
     (runs,) = phrases._spilled_runs(4, Counting(), heavy, 8, texts.toArrow().to_batches())
     sizes = [len(run) for run in runs["keys"].to_pylist()]
@@ -117,7 +118,7 @@ def test_scores_are_exact_beyond_64_bits(spark):
 
 @pytest.mark.parametrize("texts", [[], ODD_TEXTS], ids=["empty", "odd"])
 def test_no_frequent_phrase_gives_no_rows(spark, texts):
-    docs = documents(spark, texts).withColumns({name: F.lit("x") for name in ("id", "count", "word")})
+    docs = documents(spark, texts).withColumns(dict.fromkeys(("id", "count", "word"), F.lit("x")))
     assert strongest(collocations(count_phrases(docs)), 5).collect() == []
 
 

@@ -23,7 +23,8 @@ def exact_similarity(first, second, weigh=lambda count: 1 + math.log(count)):
 
 
 def likenesses(spark, pairs, sampling=WeightedSampling()):
-    rows = frame(spark, [(at, *pair) for at, pair in enumerate(pairs)], "at int, a string, b string")
+    numbered = [(at, *pair) for at, pair in enumerate(pairs)]
+    rows = frame(spark, numbered, "at int, a string, b string")
     rows = rows.withColumns({name: fingerprint(F.col(name), sampling) for name in "ab"})
     return [row[1] for row in sorted(rows.select("at", likeness("a", "b")).collect())]
 

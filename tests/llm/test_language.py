@@ -65,7 +65,8 @@ def test_predictions_are_those_of_plain_margins_and_weighted_losses(spark, model
         losses = (model.trust * np.log1p(np.exp(-model.codewords * margins))).sum(axis=1)
         odds = np.exp(-len(margins) * losses)
         second, best = np.sort(odds / odds.sum())[-2:]
-        assert (row.lang_pred, row.score) == (model.languages[losses.argmin()], pytest.approx(best, 1e-4))
+        assert row.lang_pred == model.languages[losses.argmin()]
+        assert row.score == pytest.approx(best, rel=1e-4)
         assert row.ambiguous == (best - second < 0.8)
 
 
