@@ -103,7 +103,7 @@ class Run:
         return stored.select(*rows.columns) if partition_by else stored
 
     def replace(self, name: str, write: Callable[[str], None]) -> str:
-        """Replace an output, whole or not at all, by what `write` puts at a path; returns its path."""
+        """Replace an output, whole or not at all, by what `write` makes; returns its path."""
         return StableName(self.files, self.path(name)).replace(write)
 
     def export(self, name: str, rows: DataFrame, order: Sequence[Column | str] = ()) -> DataFrame:

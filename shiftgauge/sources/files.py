@@ -2,7 +2,6 @@
 
 import ctypes
 import json
-import os
 import sys
 import uuid
 from pathlib import Path
@@ -71,7 +70,7 @@ class Files:
         for checksum in (path.with_name(f".{path.name}.crc") for path in (one, other)):
             if checksum.exists():
                 checksum.rename(one.with_name(f".{uuid.uuid4().hex}.crc"))
-        return not swap(_AT_FDCWD, os.fsencode(one), _AT_FDCWD, os.fsencode(other), _RENAME_EXCHANGE)
+        return swap(_AT_FDCWD, bytes(one), _AT_FDCWD, bytes(other), _RENAME_EXCHANGE) == 0
 
     def read_json(self, path: str) -> Any:
         """Parse a small JSON document."""

@@ -8,7 +8,7 @@ Elsewhere it takes two renames, and a stop may fall between them. So a small not
 new output is published first, and that is the moment of the change. Until the note is filed away,
 `current` follows it, and `repair` finishes the renames.
 
-Replaced outputs are kept under `_versions`, and nothing is deleted. A name has one writer at a time.
+Replaced outputs are kept under `_versions`; nothing is deleted. A name has one writer at a time.
 """
 
 import uuid

@@ -83,7 +83,7 @@ class VersionedTable:
         notes: Mapping[str, Any] | None = None,
         retired: Iterable[str] = (),
     ) -> None:
-        """Replace the `retired` parts and those that occur in `rows`; all others stay as they are."""
+        """Replace the `retired` parts and those that occur in `rows`, and leave all others."""
         folder = f"data/{uuid.uuid4().hex}"
         # Rebalancing gives each part few files, and splits one that is too large for a task.
         balanced = rows.withColumn(_PART, part).hint("rebalance", _PART)

@@ -29,7 +29,7 @@ class KeyedState:
     def update(
         self, batch: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame], label: str
     ) -> None:
-        """Store `merge(stored, batch)`, where `stored` is all rows of the buckets of the batch's keys.
+        """Store `merge(stored, batch)`, where `stored` is the buckets of the batch's keys.
 
         A batch that has the label of the latest commit was applied already, and is skipped.
         """
@@ -47,7 +47,7 @@ class KeyedState:
         self.table.replace_parts(merged, self._bucket(written), label, notes, retired=touched)
 
     def _bucket(self, names: Collection[str]) -> Column:
-        """The one of these buckets that holds a row, by a directory of the lengths of their names."""
+        """Which of these buckets holds a row, by a directory of the lengths of their names."""
         depth = max(map(len, names))
         lengths = bytearray(2**depth)
         for name in names:
@@ -57,7 +57,8 @@ class KeyedState:
         return F.right(self._bits, F.ascii(length.cast("string")))
 
     def _split(self, bucket: str, size: int) -> list[str]:
-        needed = max(math.ceil(math.log2(size / self.rows_per_bucket)), _LEAST_BITS - len(bucket), 0)
+        doublings = math.ceil(math.log2(size / self.rows_per_bucket))
+        needed = max(doublings, _LEAST_BITS - len(bucket))
         parts = [bucket]
         for _ in range(min(needed, _MOST_BITS - len(bucket))):
             parts = [bit + part for part in parts for bit in "01"]

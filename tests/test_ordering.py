@@ -123,7 +123,7 @@ def test_nearest_marks_stay_within_their_key(spark):
     marked = ordering.with_nearest_marks(
         frame(spark, rows, "key int, at long, marked boolean"), ["key"], "at", F.col("marked")
     )
-    marks = {key: [at for own, at, is_marked in rows if is_marked and own == key] for key in range(4)}
+    marks = {key: [at for own, at, mark in rows if mark and own == key] for key in range(4)}
     assert tuples(marked.select("at", "before", "after")) == [
         (
             at,

@@ -101,7 +101,8 @@ def test_every_model_has_a_report_whose_lines_show_its_figures(spark, data_dir,
         table = published(spark, folder, name)
         model = "pair" if "x_id" in table.columns else re.sub("_fit|_summary", "", name)
         for row in table.toArrow().to_pylist():
-            pair, term = (row.get("x_id", ""), row.get("y_id", "")), row.get("term", row.get("outcome"))
+            pair = row.get("x_id", ""), row.get("y_id", "")
+            term = row.get("term", row.get("outcome"))
             for figure, kind in table.dtypes:
                 if kind != "string" and (model != "pair" or pair in tested):
                     expected[model, *pair, term or "model", figure] = row[figure]

@@ -66,7 +66,8 @@ def test_reports_and_exports_survive_a_failed_rerun(spark, tmp_path, monkeypatch
     with stop_at_call(Files, "exchange"):
         run.export("reports/ids", spark.range(9))
     assert run.files.read_json(run.path("reports/sizes.json")) == {"size": 2}
-    assert tuples(spark.read.csv(run.path("reports/ids.csv"), "id long", header=True)) == [(0,), (1,)]
+    ids = spark.read.csv(run.path("reports/ids.csv"), "id long", header=True)
+    assert tuples(ids) == [(0,), (1,)]
 
 
 def test_report_names_are_safe_and_distinct(spark):

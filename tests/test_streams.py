@@ -121,7 +121,8 @@ def test_a_small_batch_rewrites_only_the_bucket_of_its_market(spark, tmp_path):
     def deliver(number, rows):
         write_tables(tmp_path / "inbox" / "sector_postings" / str(number), sector_postings=rows)
         options = {"inbox": f"{tmp_path}/inbox", "out_dir": tmp_path, "rows_per_bucket": 35}
-        return {row[:2]: row[3::2] for row in jobs.stream_latest_postings(spark, "", **options).collect()}
+        latest = jobs.stream_latest_postings(spark, "", **options)
+        return {row[:2]: row[3::2] for row in latest.collect()}
 
     table = VersionedTable(spark, f"{tmp_path}/latest_postings")
     first = deliver(0, [("A", area, "2024-01-01", 1.0, START) for area in range(300)])
@@ -147,6 +148,7 @@ def test_buckets_split_as_they_grow_and_each_batch_counts_once(spark, tmp_path):
                 state.update(ones(count), add, str(number))
         for _ in range(2):
             state.update(ones(count), add, str(number))
-    assert tuples(table.read()) == [(key, sum(key < n for n in (2, *batches))) for key in range(700)]
+    totals = [sum(key < count for count in (2, *batches)) for key in range(700)]
+    assert tuples(table.read()) == list(enumerate(totals))
     assert len({len(name) for name in table.folders}) > 1
     assert all(len(pq.read_table(tmp_path / folder)) < 60 for folder in table.folders.values())
