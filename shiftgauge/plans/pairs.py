@@ -96,12 +96,12 @@ def compare_trends(series: DataFrame, parameters: DataFrame) -> DataFrame:
 
 
 def write_parameters(fits: DataFrame, path: str) -> None:
-    """Overwrite a JSON folder with pair fits; a missing line is written out as null."""
-    fits.write.json(path, mode="overwrite", ignoreNullFields=False)
+    """Write pair fits as a new JSON folder; a missing line is written out as null."""
+    fits.write.json(path, ignoreNullFields=False)
 
 
 def save_parameters(run: Run, series: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Fit every pair, overwrite the JSON parameters and return them as read back."""
+    """Fit every pair, replace the JSON parameters and return them as read back."""
     fits = fit_pairs(series, catalog, run.settings)
     run.replace(PARAMETERS, lambda path: write_parameters(fits, path))
     return read_parameters(run)

@@ -97,10 +97,11 @@ class Run:
         return self.files.exists(self.path(f"{name}/_SUCCESS"))
 
     def store(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Overwrite a Parquet table and return it as read back with its schema."""
-        rows.write.parquet(self.path(name), mode="overwrite", partitionBy=list(partition_by))
+        """Replace a Parquet table and return it as read back with its schema."""
+        self.replace(name, partial(rows.write.parquet, partitionBy=list(partition_by)))
         stored = self.spark.read.schema(rows.schema).parquet(self.path(name))
-        return stored.select(*rows.columns) if partition_by else stored
+        quoted = (f"`{column.replace('`', '``')}`" for column in rows.columns)
+        return stored.select(*quoted) if partition_by else stored
 
     def replace(self, name: str, write: Callable[[str], None]) -> str:
         """Replace an output, whole or not at all, by what `write` makes; returns its path."""
