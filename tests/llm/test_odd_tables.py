@@ -1,29 +1,40 @@
 """Every job and the pipeline on awkward tables, and what their plans may contain."""
 
 import re
+import zlib
 from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame
 
 import corpus_pipeline
 from shiftgauge.llm import queries
-from tests.llm.corpora import ODD_TEXTS, SCHEMA, documents, prose, table
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    SCHEMA,
+    documents,
+    is_held_out,
+    prose,
+    shingles,
+    spaced,
+    table,
+)
 from tests.support import frame, tuples
 
-JOBS = [
-    queries.toxicity_scores,
-    queries.shard_manifest,
-    queries.language_predictions,
-    queries.texts_without_repeated_lines,
-    queries.near_duplicate_groups,
-    queries.source_mixture,
-    queries.language_model_scores,
-    queries.personal_data_spans,
-    queries.benchmark_leaks,
-    queries.exact_duplicate_groups,
-]
+JOBS = {
+    queries.toxicity_scores: ["score <= 1", "score > 0", "predicted = int(score >= 0.3)"],
+    queries.shard_manifest: ["size", "text_crc32"],
+    queries.language_predictions: ["lang_pred = 'und'", "score BETWEEN 0 AND 1"],
+    queries.texts_without_repeated_lines: ["text", "n_removed"],
+    queries.near_duplicate_groups: ["n_shingles", "component_id", "group_size"],
+    queries.source_mixture: ["size", "source_size", "taken IN (0, size, 2 * size)"],
+    queries.language_model_scores: ["n_tokens", "n_known", "score < 0"],
+    queries.personal_data_spans: ["n_email", "spans"],
+    queries.benchmark_leaks: ["contaminated"],
+    queries.exact_duplicate_groups: ["keep_id", "group_size"],
+}
 
 CLASHING = (
     "row key Score size count label toxic rate copies target shard slot stratum cell draw node "
@@ -52,21 +63,52 @@ def awkward_dir(request, spark, tmp_path_factory):
         (None, None, None, None), (None, prose(1, 40), "de", None), (3, prose(2, 40), None, "")
     ]
     docs += [(-7, prose(3, 40), "fr", "web")] * 3
+    # The address is made up for the test.
+    docs += [(20, "to qf@example.org", "en", "web")]
     labels = [(0, 1), (1, 0), (3, 0), (3, 1), (6, 1), (None, 1), (4, None), (-7, 0), (7, 0)]
     return write_corpus(spark, folder, docs, labels, [(None, prose(1, 40)), (1, None), (2, "")])
 
 
 @pytest.fixture(scope="module")
 def results(spark, awkward_dir):
+    def run(job):
+        return job(spark, awkward_dir).selectExpr("doc_id", *JOBS[job]).collect()
+
     with ThreadPoolExecutor(max_workers=4) as pool:
-        yield {job: pool.submit(lambda job: job(spark, awkward_dir).collect(), job) for job in JOBS}
+        yield {job: pool.submit(run, job) for job in JOBS}
+
+
+@pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
+def plain_results(docs):
+    """For each document, what every job should give in its columns of `JOBS`."""
+    for doc in docs:
+        doc.update(words=spaced(doc["text"]), bare=re.sub(r"[ \t-\r]", "", doc["text"] or ""))
+    learned = [doc for doc in docs if doc["doc_id"] is None or not is_held_out(doc["doc_id"], 7)]
+    known = {word for doc in learned for word in doc["words"]}
+    for doc in docs:
+        text, words = doc["text"] or "", doc["words"]
+        alike = [other["doc_id"] for other in docs if other is doc or other["words"] == words != []]
+        equal = [other for other in docs if other["bare"] == doc["bare"]]
+        source_size = sum(len(other["words"]) for other in docs if other["source"] == doc["source"])
+        results = [
+            (True, any(map(str.isalnum, text)), True),
+            (len(text.encode()) + 1, zlib.crc32(text.encode())),
+            (not any(map(str.isalpha, text)), True),
+            (doc["text"], 0),
+            (len(shingles(text)), min(alike), len(alike)),
+            (len(words), source_size, True),
+            (len(words) + 1, sum(word in known for word in words) + 1, True),
+            (1, "email:3:17") if "@" in text else (0, ""),
+            (text == prose(1, 40),),
+            (max(equal, key=lambda other: len(other["text"] or ""))["doc_id"], len(equal)),
+        ]
+        yield {job: (doc["doc_id"], *result) for job, result in zip(JOBS, results, strict=True)}
 
 
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
-def test_every_row_gets_one_result(results, awkward_dir, job):
-    ids = [row.doc_id for row in results[job].result()]
-    expected = [doc["doc_id"] for doc in table(awkward_dir, "documents")]
-    assert sorted(ids, key=str) == sorted(expected, key=str)
+def test_every_row_gets_its_result(results, awkward_dir, job):
+    expected = [row[job] for row in plain_results(table(awkward_dir, "documents"))]
+    assert sorted(map(tuple, results[job].result()), key=str) == sorted(expected, key=str)
 
 
 def test_pipeline_carries_extra_columns(spark, awkward_dir, tmp_path):
@@ -97,6 +139,10 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, corpus_dir, tmp_path):
         expected = [row.doc_id for row in job(spark, folder).collect() for _ in range(copies(row))]
         assert ids[index] != ids[index + 1] == sorted(expected)
     assert ids[4] == ids[3]
+    for shard in range(queries.SHARDS):
+        files = sorted(tmp_path.glob(f"out/sharding/shard={shard}/*.parquet"))
+        slots = [slot for file in files for slot in pq.ParquetFile(file).read()["slot"].to_pylist()]
+        assert slots and slots == list(range(len(slots)))
     assert tuples(corpus_pipeline.run(spark, corpus_dir, str(tmp_path / "out"))) == result
 
 
