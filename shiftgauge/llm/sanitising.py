@@ -72,12 +72,9 @@ def disclosing_terms(docs: DataFrame, rule: Disclosure = Disclosure()) -> DataFr
     texts = docs.select(F.xxhash64("text").alias("key"), text_or_empty().alias("text"))
     mentions = texts.mapInArrow(_mentions, "key long, entity string")
     mentions = checkpoint(mentions.groupBy("key", "entity").agg(F.count("*").alias("copies")))
-    entities = checkpoint(entity_classes(mentions, rule.min_texts))
-    holders = _holders(texts, entities)
-    occurrences = _occurrences(holders, _suspects(texts, holders, discloses, rule.min_texts))
-    groups = near_duplicates(holders.withColumnRenamed("key", "doc_id"), rule.near_copies)
-    witnesses = groups.selectExpr("doc_id AS key", "component_id AS witness")
-    occurrences = checkpoint(occurrences.join(witnesses, "key"))
+    entities, holders = _attested(texts, checkpoint(entity_classes(mentions, rule.min_texts)), rule)
+    suspects = _suspects(texts, holders, discloses, rule.min_texts)
+    occurrences = checkpoint(_occurrences(holders, suspects))
     disclosing = checkpoint(best_containers(occurrences, entities, discloses, rule.min_texts))
 
     entity_bits = F.log2(docs.count() / F.col("entity_docs"))
@@ -153,11 +150,23 @@ def _mentions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pylist(records, schema)
 
 
-def _holders(texts: DataFrame, entities: DataFrame) -> DataFrame:
-    """Each distinct text that has a recurring entity, with its `copies` and `crowd` of classes."""
-    crowds = entities.groupBy("key", "copies").agg(F.count("*").alias("crowd"))
-    holding = join_documents(texts, *counted_checkpoint(crowds), "inner")
-    return checkpoint(holding.dropDuplicates(["key"]))
+def _attested(
+    texts: DataFrame, entities: DataFrame, rule: Disclosure
+) -> tuple[DataFrame, DataFrame]:
+    """The mentions of the entities that have enough witnesses, and the texts that hold them.
+
+    Each such text comes once, with its `copies`, its `witness` and its `crowd` of entity classes.
+    """
+    holding = join_documents(texts, *counted_checkpoint(entities.select("key").distinct()), "inner")
+    holding = checkpoint(holding.dropDuplicates(["key"]))
+    groups = near_duplicates(holding.withColumnRenamed("key", "doc_id"), rule.near_copies)
+    witnesses = groups.selectExpr("doc_id AS key", "component_id AS witness")
+    entities = checkpoint(entities.join(witnesses, "key"))
+    attested = entities.groupBy("entity").agg(F.count_distinct("witness").alias("witnesses"))
+    attested = attested.where(F.col("witnesses") >= rule.min_texts).select("entity")
+    entities = checkpoint(entities.join(attested, "entity"))
+    crowds = entities.groupBy("key", "copies", "witness").agg(F.count("*").alias("crowd"))
+    return entities, checkpoint(join_documents(holding, *counted_checkpoint(crowds), "inner"))
 
 
 def _suspects(
