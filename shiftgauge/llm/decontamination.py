@@ -129,8 +129,10 @@ def _search_in_tiles(
     lanes = math.ceil(4 * tasks / count)
     numbers = [shard for (shard,) in shards.select("shard").collect()]
     hosts = shards.select("shard", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))), "content")
-    guests = texts.mapInArrow(tokenise, "content binary").withColumn("draw", F.xxhash64("content"))
-    guests = guests.select(F.explode(F.lit(numbers)), F.pmod("draw", F.lit(lanes)), "content")
+    # Stored first, since a retried task may cut other chunks, which would go to other lanes.
+    guests = checkpoint(texts.mapInArrow(tokenise, "content binary"))
+    lane = F.pmod(F.xxhash64("content"), F.lit(lanes))
+    guests = guests.select(F.explode(F.lit(numbers)), lane, "content")
     tiles = hosts.withColumn("is_chunk", F.lit(False)).union(guests.withColumn("_", F.lit(True)))
     tiles = tiles.toDF("shard", "lane", "content", "is_chunk")
     dealt = tiles.repartitionById(tasks, (F.col("shard") * lanes + F.col("lane")).cast("int"))
