@@ -116,7 +116,8 @@ def _fit(corpus: EncodedCorpus, training: Training) -> ClassModel:
     types = int(members.sum()) + (texts > 0)
     members[[END, RARE]] += 1
     log_steps = _log_steps(transitions, members, training.smoothing)
-    return ClassModel(clustering.vocabulary, corpus.blocks, log_steps, texts, corpus.n_learned, types)
+    vocabulary, tokens = clustering.vocabulary, corpus.n_learned
+    return ClassModel(vocabulary, corpus.blocks, log_steps, texts, tokens, types)
 
 
 def _log_steps(transitions: np.ndarray, members: np.ndarray, smoothing: float) -> np.ndarray:

@@ -24,7 +24,7 @@ from shiftgauge.session import checkpoint, shuffle_partitions
 
 # Tokens in a slab, and tokens of the corpus for each block of its vocabulary.
 SLAB_TOKENS = 1 << 22
-BLOCK_TOKENS = 1 << 21
+BLOCK_TOKENS = 1 << 23
 
 # The type of a column that `Packing` fills.
 PACKED = "struct<narrow:binary,wide:binary>"
@@ -113,12 +113,12 @@ def encoded(docs: DataFrame, learn: Column | None = None) -> Iterator[EncodedCor
     learns = F.lit(True) if learn is None else learn.eqNullSafe(True)
     texts = docs.select("doc_id", text_or_empty().alias("text"), learns.alias("learns"))
     doc_ids = StructField("doc_ids", ArrayType(texts.schema["doc_id"].dataType))
-    stored = texts.mapInArrow(_slab_cutter(SLAB_TOKENS), StructType([doc_ids, *StructType.fromDDL(_SLAB)]))
+    stored = texts.mapInArrow(_slabs, StructType([doc_ids, *StructType.fromDDL(_SLAB)]))
     turn = F.monotonically_increasing_id() % 2**32
     stored = checkpoint(stored.withColumns({"task": F.spark_partition_id(), "turn": turn}))
-    tasks, total = stored.agg(F.zeroifnull(F.max("task")) + 1, F.zeroifnull(F.sum("n_learned"))).first()
+    tasks, total = stored.agg(F.max("task") + 1, F.sum("n_learned")).fillna(0).first()
     stored = stored.withColumn("slab", (F.col("turn") * tasks + F.col("task")).cast("int"))
-    slabs = _dealt(stored.select("slab", "doc_ids", "learns", "tokens", "common"), "slab").persist()
+    slabs = dealt(stored.select("slab", "doc_ids", "learns", "tokens", "common"), "slab").persist()
     try:
         slabs.count()
         yield EncodedCorpus(slabs, stored.select("slab", "words", "counts"), total)
@@ -138,8 +138,8 @@ def deliver(
     `address` is `slab` or `block`, and the parcels come in the order of their senders.
     """
     sender = "block" if address == "slab" else "slab"
-    parcels = _dealt(parcels.withColumnRenamed(address, "address"), "address").groupBy("address")
-    homes = rows if rows.is_cached else _dealt(rows, address)
+    parcels = dealt(parcels.withColumnRenamed(address, "address"), "address").groupBy("address")
+    homes = rows if rows.is_cached else dealt(rows, address)
     met = homes.groupBy(address).cogroup(parcels)
     return met.applyInArrow(lambda own, sent: receive(own, sent.sort_by(sender)), schema)
 
@@ -175,7 +175,8 @@ def whole(column: pa.Array | pa.ChunkedArray) -> pa.Array:
     return column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
 
 
-def _dealt(rows: DataFrame, key: str) -> DataFrame:
+def dealt(rows: DataFrame, key: str) -> DataFrame:
+    """The rows in the partition of their slab or block. Those go to the partitions in turn."""
     return rows.repartitionById(shuffle_partitions(rows.sparkSession), key)
 
 
@@ -183,21 +184,19 @@ def _buffer(column: pa.ChunkedArray, kind: type) -> np.ndarray:
     return np.frombuffer(column[0].as_buffer(), kind)
 
 
-def _slab_cutter(size: int) -> Callable:
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        docs, spellings, tokens = [], [], []
-        for chunk in chunked(batches):
-            words, known = spaced_words(chunk["text"]), sum(map(len, spellings))
-            docs.append(chunk.drop_columns("text").take(np.arange(len(chunk))))
-            spellings.append(words.vocabulary)
-            tokens.append(np.insert(words.ids + known + 1, words.bounds[1:], 0).astype(np.int32))
-            if sum(map(len, tokens)) >= size:
-                yield _slab(pa.concat_batches(docs), pa.concat_arrays(spellings), tokens)
-                docs, spellings, tokens = [], [], []
-        if docs:
+def _slabs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    docs, spellings, tokens = [], [], []
+    for chunk in chunked(batches):
+        words, known = spaced_words(chunk["text"]), sum(map(len, spellings))
+        # A copy, since a slice would keep the texts of its whole batch in memory.
+        docs.append(chunk.drop_columns("text").take(np.arange(len(chunk))))
+        spellings.append(words.vocabulary)
+        tokens.append(np.insert(words.ids + known + 1, words.bounds[1:], 0).astype(np.int32))
+        if sum(map(len, tokens)) >= SLAB_TOKENS:
             yield _slab(pa.concat_batches(docs), pa.concat_arrays(spellings), tokens)
-
-    return cut
+            docs, spellings, tokens = [], [], []
+    if docs:
+        yield _slab(pa.concat_batches(docs), pa.concat_arrays(spellings), tokens)
 
 
 def _slab(docs: pa.RecordBatch, spellings: pa.Array, tokens: list[np.ndarray]) -> pa.RecordBatch:

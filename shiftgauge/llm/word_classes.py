@@ -24,6 +24,7 @@ from shiftgauge.llm.encoded import (
     NUMBERS,
     PACKED,
     EncodedCorpus,
+    dealt,
     deliver,
     join_words,
     single_rows,
@@ -45,9 +46,11 @@ _BATCH_SHARE = 1 / 2000
 
 # A block's frequent words have `hashes` and `classes`. `members` names them in the order of all the
 # words of its `slabs`: 0 for a rare word, or else the step from the last word named to this one.
-_STATE = (
-    f"block int, hashes binary, slabs array<int>, sizes {PACKED}, members {PACKED}, classes {PACKED}"
-)
+# The `news` for each slab give twice the class of each of its words, plus one if that moves next.
+_STATE = f"""
+    block int, hashes binary, slabs array<int>, sizes {PACKED}, members {PACKED},
+    classes {PACKED}, news array<{PACKED}>
+"""
 _ROUTING = ["block", "hashes", "slabs", "sizes", "members"]
 
 
@@ -74,8 +77,8 @@ def exchange_clustering(
     def start(sent: pa.Table) -> pa.Table:
         return _start_block(sent.sort_by("slab"), classes, min_count)
 
-    blocks = parcels.groupBy("block").applyInArrow(start, f"{_STATE}, words string, counts {PACKED}")
-    blocks = checkpoint(blocks)
+    blocks = dealt(parcels, "block").groupBy("block")
+    blocks = checkpoint(blocks.applyInArrow(start, f"{_STATE}, words string, counts {PACKED}"))
     state = blocks.drop("words", "counts")
     transitions = _count_transitions(corpus, state, size)
     best, idle = (state, transitions), 0
@@ -96,9 +99,7 @@ def likelihood(transitions: np.ndarray) -> float:
     return float(_x_log_x(transitions).sum() - margins.sum())
 
 
-def exchange_gains(
-    transitions: np.ndarray, homes: np.ndarray, contexts: np.ndarray
-) -> np.ndarray:
+def exchange_gains(transitions: np.ndarray, homes: np.ndarray, contexts: np.ndarray) -> np.ndarray:
     """By how much the `likelihood` would rise if each word alone went from its home to each class.
 
     A word's `contexts` count the classes of the other words after it, then those before it, and
@@ -138,41 +139,37 @@ def _start_block(parcels: pa.Table, classes: int, min_count: int) -> pa.Table:
     steps = np.diff(np.cumsum(frequent)[numbers[named]], prepend=0)
     members[named] = (steps - 1) % max(frequent.sum(), 1) + 1
     ranks = np.argsort(np.argsort(-totals[frequent], kind="stable")) + parcels["block"][0].as_py()
-    return pa.table(
-        {
-            "block": parcels["block"][:1],
-            "hashes": [hashes[order][frequent].tobytes()],
-            "slabs": [parcels["slab"].to_numpy()],
-            "sizes": NUMBERS.pack(np.diff(bounds)),
-            "members": NUMBERS.pack(members),
-            "classes": NUMBERS.pack(FIRST_CLASS + ranks % classes),
-            "words": join_words(entries.dictionary.take(order[totals > 0])),
-            "counts": NUMBERS.pack(totals[totals > 0]),
-        }
-    )
-
-
-def _members(block: pa.Table | pa.RecordBatch, step: int) -> tuple[np.ndarray, ...]:
-    """The word of each entry, and each word's class and whether it may move; word 0 is any rare one."""
+    routing = {
+        "block": parcels["block"][:1],
+        "hashes": [hashes[order][frequent].tobytes()],
+        "slabs": [parcels["slab"].to_numpy()],
+        "sizes": NUMBERS.pack(np.diff(bounds)),
+        "members": NUMBERS.pack(members),
+    }
+    block = _with_classes(pa.table(routing), FIRST_CLASS + ranks % classes, next_step=0)
+    block = block.append_column("words", join_words(entries.dictionary.take(order[totals > 0])))
+    return block.append_column("counts", NUMBERS.pack(totals[totals > 0]))
+
+
+def _members(block: pa.Table, step: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each entry's word, from 1 or else 0 if it is rare, and whether each word may move."""
     hashes = np.frombuffer(block["hashes"][0].as_buffer(), np.uint64)
     steps = NUMBERS.unpack(block["members"])[0]
     words = np.where(steps > 0, (np.cumsum(steps) - 1) % max(len(hashes), 1) + 1, 0)
     has_turn = mix(hashes + np.uint64(step // _TURNS)) % np.uint64(_TURNS) == step % _TURNS
-    return words, np.append(RARE, NUMBERS.unpack(block["classes"])[0]), np.append(False, has_turn)
+    return words, np.append(False, has_turn)
 
 
-def _class_parcels(state: DataFrame, step: int) -> DataFrame:
-    """For every word of every slab, `news` of twice its class, plus one if it may move."""
+def _with_classes(routing: pa.Table, classes: np.ndarray, next_step: int) -> pa.Table:
+    words, has_turn = _members(routing, next_step)
+    bounds = bounds_of(NUMBERS.unpack(routing["sizes"])[0])
+    news = NUMBERS.pack((2 * np.append(RARE, classes) + has_turn)[words], bounds)
+    block = routing.append_column("classes", NUMBERS.pack(classes))
+    return block.append_column("news", pa.ListArray.from_arrays([0, len(news)], news))
 
-    def announce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in single_rows(batches):
-            words, classes, has_turn = _members(block, step)
-            slabs, bounds = block["slabs"].flatten(), bounds_of(NUMBERS.unpack(block["sizes"])[0])
-            news = NUMBERS.pack((2 * classes + has_turn)[words], bounds)
-            sender = pa.repeat(block["block"][0], len(slabs))
-            yield pa.record_batch({"slab": slabs, "block": sender, "news": news})
 
-    return state.mapInArrow(announce, f"slab int, block int, news {PACKED}")
+def _class_parcels(state: DataFrame) -> DataFrame:
+    return state.select("block", F.inline(F.arrays_zip("slabs", "news")).alias("slab", "news"))
 
 
 def _count_transitions(corpus: EncodedCorpus, state: DataFrame, size: int) -> np.ndarray:
@@ -182,7 +179,7 @@ def _count_transitions(corpus: EncodedCorpus, state: DataFrame, size: int) -> np
         counts = np.bincount(np.roll(path, 1) * size + path)
         return pa.table({"cell": np.flatnonzero(counts), "count": counts[counts > 0]})
 
-    cells = deliver(_class_parcels(state, 0), corpus.slabs, "slab", count, "cell long, count long")
+    cells = deliver(_class_parcels(state), corpus.slabs, "slab", count, "cell long, count long")
     totals, transitions = cells.groupBy("cell").sum("count").toArrow(), np.zeros(size * size)
     transitions[totals[0].to_numpy()] = totals[1].to_numpy()
     return transitions.reshape(size, size)
@@ -194,8 +191,9 @@ def _exchange(
     """The blocks after every word whose turn it is has gone where it gains most, and the moves."""
     sums = f"slab int, block int, gaps {PACKED}, counts {PACKED}"
     sum_contexts, move = partial(_sum_contexts, len(transitions)), partial(_move, transitions, step)
-    contexts = deliver(_class_parcels(state, step), corpus.slabs, "slab", sum_contexts, sums)
-    moved, seen = deliver(contexts, state, "block", move, f"{_STATE}, moves long"), Observation()
+    contexts = deliver(_class_parcels(state), corpus.slabs, "slab", sum_contexts, sums)
+    moved = deliver(contexts, state.drop("news"), "block", move, f"{_STATE}, moves long")
+    seen = Observation()
     moved = checkpoint(moved.observe(seen, F.zeroifnull(F.sum("moves")).alias("moves")))
     return moved.drop("moves"), seen.get["moves"]
 
@@ -227,8 +225,8 @@ def _sum_contexts(size: int, slab: pa.Table, parcels: pa.Table) -> pa.Table:
 
 def _move(transitions: np.ndarray, step: int, block: pa.Table, parcels: pa.Table) -> pa.Table:
     """Add up the slabs' replies to a block, and exchange its movable words, the heaviest first."""
-    words, classes, has_turn = _members(block, step)
-    width, asked, movers = 2 * len(transitions) + 1, has_turn[words], np.flatnonzero(has_turn)
+    (words, has_turn), classes = _members(block, step), NUMBERS.unpack(block["classes"])[0]
+    width, asked, movers = 2 * len(transitions) + 1, has_turn[words], np.flatnonzero(has_turn[1:])
     gaps, bounds = NUMBERS.unpack(parcels["gaps"])
     firsts = bounds_of(asked)[bounds_of(NUMBERS.unpack(block["sizes"])[0])] * width
     cells = np.cumsum(gaps) + np.repeat((firsts - bounds_of(gaps)[bounds])[:-1], np.diff(bounds))
@@ -243,12 +241,13 @@ def _move(transitions: np.ndarray, step: int, block: pa.Table, parcels: pa.Table
     for batch in np.split(order, cuts):
         homes, (after, before, loops) = chosen[batch], _sides(contexts[batch])
         gains = exchange_gains(counts, homes, contexts[batch])[:, FIRST_CLASS:]
-        chosen[batch] = np.where(gains.max(axis=1) > 1e-6, FIRST_CLASS + gains.argmax(axis=1), homes)
-        old, new = (np.eye(len(counts))[where] for where in (homes, chosen[batch]))
-        counts += (new - old).T @ after + before.T @ (new - old) + np.diag(loops[:, 0] @ (new - old))
+        best = FIRST_CLASS + gains.argmax(axis=1)
+        chosen[batch] = np.where(gains.max(axis=1) > 1e-6, best, homes)
+        shifts = np.eye(len(counts))[chosen[batch]] - np.eye(len(counts))[homes]
+        counts += shifts.T @ after + before.T @ shifts + np.diag(loops[:, 0] @ shifts)
     moves = np.count_nonzero(chosen != classes[movers])
     classes[movers] = chosen
-    moved = block.select(_ROUTING).append_column("classes", NUMBERS.pack(classes[1:]))
+    moved = _with_classes(block.select(_ROUTING), classes, step + 1)
     return moved.append_column("moves", pa.array([moves], pa.int64()))
 
 
@@ -262,7 +261,8 @@ def _vocabulary(blocks: DataFrame, state: DataFrame, min_count: int) -> DataFram
             columns = [owner, split_words(block["words"]), counts, classes]
             yield pa.record_batch(columns, ["block", "word", "count", "word_class"])
 
-    classed = blocks.select("block", "words", "counts").join(state.select("block", "classes"), "block")
+    spelled = blocks.select("block", "words", "counts")
+    classed = spelled.join(state.select("block", "classes"), "block")
     return classed.mapInArrow(unpack, "block int, word string, count long, word_class int")
 
 

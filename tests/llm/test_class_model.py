@@ -82,13 +82,15 @@ def test_scores_are_smoothed_transitions_times_emissions(spark, model):
 def test_gains_are_changes_of_the_recomputed_likelihood():
     draw, size = random.Random(0), 4
     tokens = draw.choices(range(12), [1 / rank for rank in range(1, 13)], k=400)
-    bigrams, homes = list(pairwise([tokens[-1], *tokens])), [draw.randrange(size) for _ in range(12)]
+    bigrams = list(pairwise([tokens[-1], *tokens]))
+    homes = [draw.randrange(size) for _ in range(12)]
 
     def likelihood(classes):
         steps = Counter((classes[a], classes[b]) for a, b in bigrams)
         mass, counts = Counter(classes[token] for token in tokens), Counter(tokens)
         return sum(
-            math.log(steps[classes[a], classes[b]] / mass[classes[a]] * counts[b] / mass[classes[b]])
+            math.log(steps[classes[a], classes[b]] / mass[classes[a]])
+            + math.log(counts[b] / mass[classes[b]])
             for a, b in bigrams
         )
 
@@ -98,11 +100,11 @@ def test_gains_are_changes_of_the_recomputed_likelihood():
         contexts[a, homes[b] if a != b else -1] += 1
         contexts[b, size + homes[a]] += a != b
     expected = [
-        [likelihood([*homes[:word], to, *homes[word + 1 :]]) - likelihood(homes) for to in range(size)]
+        [likelihood([*homes[:word], to, *homes[word + 1 :]]) for to in range(size)]
         for word in range(12)
     ]
     gains = exchange_gains(transitions, np.array(homes), contexts)
-    np.testing.assert_allclose(gains, expected, atol=1e-9)
+    np.testing.assert_allclose(gains, np.subtract(expected, likelihood(homes)), atol=1e-9)
 
 
 def test_results_do_not_depend_on_the_slabs(spark, model, monkeypatch, many_partitions):
@@ -120,7 +122,8 @@ def test_every_word_with_the_least_count_is_exchanged_and_scored_exactly(spark,
     texts = [
         " ".join([*map(draw.choice, PARTS[:2]), bird, draw.choice(PARTS[3])]) for bird in birds * 20
     ]
-    texts += [sentences("more", 6000), "ha " * 300, *["det3 misty egret wades"] * 20, "misty lone egret"]
+    texts += [sentences("more", 6000), "ha " * 300]
+    texts += [*["det3 misty egret wades"] * 20, "misty lone egret"]
     model = fit_class_model(documents(spark, texts), SIX_CLASSES)
     classes = classes_by_word(model)
     others = {classes[word] for word in (*PARTS[0], *PARTS[1], *PARTS[3])}
