@@ -4,12 +4,13 @@ A phrase is only as strong as its weakest joint, so it is scored by the Dice coe
 that scores lowest. The counts come from `phrases`; everything here is a built-in expression.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftgauge.llm.phrases import PhraseCounts
 from shiftgauge.operators.joins import broadcast_if_small, join_hot_keys
-from shiftgauge.session import checkpoint, shuffle_partitions
+from shiftgauge.operators.ordering import with_running_sums
+from shiftgauge.session import checkpoint
 
 # Scores are in millionths.
 _SCALE = 1_000_000
@@ -32,15 +33,12 @@ def collocations(counts: PhraseCounts, absorbed_percent: int = 80) -> DataFrame:
 def strongest(scored: DataFrame, limit: int) -> DataFrame:
     """Each language's first `limit` collocations, with their `rank` from 1.
 
-    They are ordered by score and count, both descending, and then by the bytes of the phrase. Lots
-    of each language are ranked first, so that only their winners meet in one task.
+    They are ordered by score and count, both descending, and then by the bytes of the phrase.
     """
-    order = [F.desc("score"), F.desc("count"), "phrase"]
-    lot = F.pmod(F.xxhash64("phrase"), F.lit(shuffle_partitions(scored.sparkSession)))
-    for field in (Window.partitionBy("lang", lot), Window.partitionBy("lang")):
-        ranked = scored.withColumn("rank", F.row_number().over(field.orderBy(*order)))
-        scored = ranked.where(F.col("rank") <= limit)
-    return scored.withColumn("rank", F.col("rank").cast("long"))
+    keys = {"rank": F.lit(1).cast("long"), "by_score": -F.col("score"), "by_count": -F.col("count")}
+    order = ["by_score", "by_count", "phrase"]
+    ranked = with_running_sums(scored.withColumns(keys), "lang", order, ["rank"])
+    return ranked.where(F.col("rank") <= limit).select(*scored.columns, "rank")
 
 
 def _exact(name: str) -> Column:
