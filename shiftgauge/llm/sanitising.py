@@ -173,21 +173,10 @@ def _suspects(
     texts: DataFrame, holders: DataFrame, discloses: Callable[[Column], Column], min_texts: int
 ) -> DataFrame:
     """The terms and stems that seldom occur outside the holders, each with its `count`."""
-
-    def count_held(chunk: pa.RecordBatch) -> dict:
-        return _document_counts(chunk["text"], chunk["copies"].to_numpy())
-
-    held = summed(holders, count_held, "term string").toDF("term", "held")
-    held = checkpoint(held.where(F.col("held") >= min_texts))
-    wanted = _filter_of(held)
-
-    def count_all(chunk: pa.RecordBatch) -> dict:
-        counts = _document_counts(chunk["text"], np.ones(len(chunk)))
-        passing = _passes(wanted, counts["term"])
-        return {"term": counts["term"].filter(passing), "count": counts["count"][passing]}
-
-    counted = summed(texts.select("text"), count_all, "term string").join(held, "term")
-    return checkpoint(counted.where(discloses(F.col("held"))).drop("held"))
+    held = summed(holders.select("text", "copies"), _document_counts, "term string")
+    held = held.toDF("term", "held").where(F.col("held") >= min_texts)
+    counts = summed(texts.select("text", F.lit(1).alias("copies")), _document_counts, "term string")
+    return checkpoint(counts.join(held, "term").where(discloses(F.col("held"))).drop("held"))
 
 
 def _occurrences(holders: DataFrame, suspects: DataFrame) -> DataFrame:
@@ -209,9 +198,9 @@ def _occurrences(holders: DataFrame, suspects: DataFrame) -> DataFrame:
     return holders.mapInArrow(likely, schema).join(suspects, "term")
 
 
-def _document_counts(texts: pa.Array, copies: np.ndarray) -> dict:
+def _document_counts(chunk: pa.RecordBatch) -> dict:
     """In how many documents each term and each stem occurs, if each text has so many `copies`."""
-    words = plain_words(texts)
+    words, copies = plain_words(chunk["text"]), chunk["copies"].to_numpy()
     prefixes = pc.utf8_slice_codeunits(words.vocabulary, 0, _STEM_LETTERS)
     stems = pc.binary_join_element_wise(prefixes, "*", "").dictionary_encode()
     ids = np.append(words.ids, stems.indices.to_numpy()[words.ids] + len(words.vocabulary))
