@@ -33,6 +33,9 @@ def summed(texts: DataFrame, count: Callable[[pa.RecordBatch], dict], key: str)
                 pending = []
         if pending:
             yield from combine(pending)
+        # The worker lives on, and numpy cannot use what Arrow's allocator holds back.
+        pending.clear()
+        pa.default_memory_pool().release_unused()
 
     partial = texts.mapInArrow(partial_counts, f"{key}, count long")
     return partial.groupBy(names).agg(F.sum("count").alias("count"))

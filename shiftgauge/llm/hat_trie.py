@@ -39,11 +39,14 @@ class HatTrie:
             if isinstance(child, _Container) and len(child) > self.burst_keys:
                 self._burst(lane)
 
-    def subtrees(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The keys and counts of one container after another, all in ascending order."""
-        for first, child in zip(self.firsts, self.children):
+    def drain(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Empty the trie: the keys and counts of one container after another, in ascending order."""
+        waiting = list(zip(self.firsts, self.children))[::-1]
+        self.firsts, self.children = self.firsts[:1], [_Container(self.width)]
+        while waiting:
+            first, child = waiting.pop()
             if isinstance(child, HatTrie):
-                for suffixes, counts in child.subtrees():
+                for suffixes, counts in child.drain():
                     yield np.insert(suffixes, 0, first, axis=1), counts
             else:
                 order = np.argsort(sortable(child.suffixes))

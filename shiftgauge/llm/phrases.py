@@ -13,6 +13,7 @@ only balances the work; no count depends on it.
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +27,8 @@ from shiftgauge.llm.rows import text_or_empty
 from shiftgauge.llm.words import (
     Words,
     binary_column,
+    bounds_of,
     chunked,
-    find,
     hash_strings,
     mix,
     spaced_words,
@@ -40,7 +41,9 @@ UNKNOWN_LANGUAGE = "und"
 # Punctuation and line breaks, which no phrase crosses.
 _BREAKS = b".,;:!?\n\x0b\x0c\r"
 
+# Bytes of text that are added to the trie at a time, and keys of a spill that are sent at a time.
 _BATCH_BYTES = 1 << 21
+_SENT_KEYS = 1 << 16
 
 # Keys that are sampled for each partition, and the most heavy prefixes that the tasks are sent.
 _SAMPLED_KEYS = 1024
@@ -53,7 +56,7 @@ class Counting:
 
     Attributes:
         burst_keys: Keys at which a container bursts.
-        spill_keys: Keys at which a task spills its trie. Each takes about 150 bytes at the peak.
+        spill_keys: Keys at which a task spills its trie. Each takes about 100 bytes at the peak.
         partition_keys: Keys that are merged at a time, on average.
         seed: The first seed that is tried for the word ids.
     """
@@ -200,31 +203,45 @@ def _spilled_runs(
         for batch in np.array_split(keys, len(keys) // layout.spill_keys + 1):
             trie.add(batch, np.ones(len(batch), np.int64))
             if len(trie) >= layout.spill_keys:
-                yield _spill(trie, heavy.value, partitions)
-                trie = HatTrie(width, layout.burst_keys)
-    if len(trie):
-        yield _spill(trie, heavy.value, partitions)
-
-
-def _spill(trie: HatTrie, heavy: np.ndarray, partitions: int) -> pa.RecordBatch:
-    """One sorted run for each partition. A key's shortest prefix that is not heavy places it."""
-    keys, counts = map(np.concatenate, zip(*trie.subtrees()))
+                yield from _spill(trie, heavy.value, partitions)
+    yield from _spill(trie, heavy.value, partitions)
+
+
+def _spill(trie: HatTrie, heavy: np.ndarray, partitions: int) -> Iterator[pa.RecordBatch]:
+    """Empty the trie into one sorted run for each partition."""
+    size, filled = len(trie), 0
+    keys, counts = np.empty((size, trie.width), np.uint64), np.empty(size, np.int64)
+    owners = np.empty(size, np.min_scalar_type(partitions))
+    for own_keys, own_counts in trie.drain():
+        rows, filled = slice(filled, filled + len(own_keys)), filled + len(own_keys)
+        keys[rows], counts[rows] = own_keys, own_counts
+        owners[rows] = _deciding_prefixes(own_keys, heavy) % np.uint64(partitions)
+    names, sizes = np.unique(owners, return_counts=True)
+    order, bounds = np.argsort(owners, kind="stable"), bounds_of(sizes)
+    cuts = np.flatnonzero(np.diff(bounds[:-1] // _SENT_KEYS, prepend=-1, append=-1))
+    for first, last in pairwise(cuts):
+        rows, edges = order[bounds[first] : bounds[last]], bounds[first : last + 1] - bounds[first]
+        yield pa.record_batch(
+            {
+                "partition": names[first:last].astype(np.int32),
+                "keys": binary_column(keys.take(rows, axis=0), edges),
+                "counts": binary_column(counts[rows], edges),
+            }
+        )
+
+
+def _deciding_prefixes(keys: np.ndarray, heavy: np.ndarray) -> np.ndarray:
+    """The hash of each key's shortest prefix that is not heavy."""
     deciding, *longer = prefix_hashes(keys)
     descending = np.arange(len(keys))
     for hashes in longer:
-        descending = descending[find(heavy, deciding[descending]) >= 0]
+        descending = descending[_is_heavy(deciding[descending], heavy)]
         deciding[descending] = hashes[descending]
-    owners = (deciding % np.uint64(partitions)).astype(np.min_scalar_type(partitions))
-    order = np.argsort(owners, kind="stable")
-    owners = owners[order].astype(np.int32)
-    bounds = np.flatnonzero(np.diff(owners, prepend=-1, append=-1))
-    return pa.record_batch(
-        {
-            "partition": owners[bounds[:-1]],
-            "keys": binary_column(keys.take(order, axis=0), bounds),
-            "counts": binary_column(counts[order], bounds),
-        }
-    )
+    return deciding
+
+
+def _is_heavy(prefixes: np.ndarray, heavy: np.ndarray) -> np.ndarray:
+    return heavy.searchsorted(prefixes) < heavy.searchsorted(prefixes, "right")
 
 
 def _merge(runs: pa.Table, width: int, min_count: int, heavy: np.ndarray) -> pa.Table:
@@ -241,7 +258,7 @@ def _merge(runs: pa.Table, width: int, min_count: int, heavy: np.ndarray) -> pa.
         opens[:, last] |= opens[:, last - 1]
         starts = np.flatnonzero(opens[:, last])
         sums = np.add.reduceat(counts, starts)
-        wanted = (sums >= min_count) | (find(heavy, hashes[starts]) >= 0)
+        wanted = (sums >= min_count) | _is_heavy(hashes[starts], heavy)
         wanted &= keys[starts, last] > 0
         ids = keys[starts[wanted], : last + 1].ravel().view(np.int64)
         offsets = np.arange(0, len(ids) + 1, last + 1)

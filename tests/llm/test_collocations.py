@@ -57,9 +57,10 @@ def test_the_trie_counts_and_reads_out_in_order(burst_keys, levels):
         trie.add(keys, counts)
         for key, count in zip(keys.tolist(), counts.tolist()):
             expected[tuple(key)] += count
-    keys, counts = map(np.concatenate, zip(*trie.subtrees()))
-    assert list(zip(map(tuple, keys.tolist()), counts.tolist())) == sorted(expected.items())
     assert (len(trie), depth(trie)) == (len(expected), levels)
+    keys, counts = map(np.concatenate, zip(*trie.drain()))
+    assert list(zip(map(tuple, keys.tolist()), counts.tolist())) == sorted(expected.items())
+    assert len(trie) == 0
 
 
 @pytest.mark.parametrize("layout", [Counting(), Counting(16, spill_keys=300, partition_keys=100)])
