@@ -40,7 +40,7 @@ class HatTrie:
                 self._burst(lane)
 
     def drain(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Empty the trie: the keys and counts of one container after another, in ascending order."""
+        """Empty the trie: the keys and counts of one container after another, all in order."""
         waiting = list(zip(self.firsts, self.children))[::-1]
         self.firsts, self.children = self.firsts[:1], [_Container(self.width)]
         while waiting:
