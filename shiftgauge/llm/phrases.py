@@ -5,12 +5,15 @@ keys in a HAT-trie, and spills the trie whenever it is full, as one sorted run f
 partition. Merging a partition's runs brings every subtree together, and a phrase's count is the sum
 under it. So one key for each word is shuffled, and not one for each word and length.
 
+No phrase is more frequent than its rarest word, so a rare word ends a key as a full stop does. The
+others stand in the keys by short codes; see `word_codes` and `sorted_runs`.
+
 A subtree goes whole to the partition of its first word. Under a prefix that a sample shows to be
 heavy, the next word decides instead, and the prefix's own count is added up afterwards. The sample
 only balances the work; no count depends on it.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import pairwise
@@ -24,16 +27,9 @@ from pyspark.sql import functions as F
 from shiftgauge.llm.counting import summed
 from shiftgauge.llm.hat_trie import BURST_KEYS, HatTrie, prefix_hashes, sortable
 from shiftgauge.llm.rows import text_or_empty
-from shiftgauge.llm.words import (
-    Words,
-    binary_column,
-    bounds_of,
-    chunked,
-    hash_strings,
-    mix,
-    spaced_words,
-    utf8,
-)
+from shiftgauge.llm.sorted_runs import RUN_COLUMNS, new_prefixes, pack_runs, unpack_runs
+from shiftgauge.llm.word_codes import LEAST_ID, LISTED_WORDS, WordCodes, word_codes
+from shiftgauge.llm.words import Words, bounds_of, chunked, hash_strings, mix, spaced_words, utf8
 from shiftgauge.session import checkpoint, shuffle_partitions
 
 UNKNOWN_LANGUAGE = "und"
@@ -58,12 +54,14 @@ class Counting:
         burst_keys: Keys at which a container bursts.
         spill_keys: Keys at which a task spills its trie. Each takes about 100 bytes at the peak.
         partition_keys: Keys that are merged at a time, on average.
+        listed_words: The most words that get a short code.
         seed: The first seed that is tried for the word ids.
     """
 
     burst_keys: int = BURST_KEYS
     spill_keys: int = 1 << 20
     partition_keys: int = 1 << 19
+    listed_words: int = LISTED_WORDS
     seed: int = 0
 
 
@@ -100,20 +98,23 @@ def count_phrases(
     if clashes:
         return count_phrases(docs, max_words, min_count, replace(layout, seed=layout.seed + 1))
 
+    words = vocabulary.dropna(subset="id").select("lang", "word", "id", "count")
+    codes = docs.sparkSession.sparkContext.broadcast(word_codes(words, layout.listed_words))
+    keys_of = partial(_keys, max_words, layout.seed, codes)
     tasks = shuffle_partitions(docs.sparkSession)
     partitions = tasks * (total // (tasks * layout.partition_keys) + 1)
-    heavy = _heavy_prefixes(texts, max_words, total / partitions, layout.seed)
-    spill = partial(_spilled_runs, max_words, layout, heavy, partitions)
-    runs = texts.mapInArrow(spill, "partition int, keys binary, counts binary")
+    heavy = _heavy_prefixes(texts, keys_of, total / partitions)
+    spill = partial(_spilled_runs, keys_of, max_words, layout, heavy, partitions)
+    runs = texts.mapInArrow(spill, f"partition int, {RUN_COLUMNS}")
 
     def merge(own_runs: pa.Table) -> pa.Table:
-        return _merge(own_runs, max_words, min_count, heavy.value)
+        return _merge(own_runs, max_words, min_count, heavy.value, codes.value)
 
     merged = runs.repartitionById(tasks, "partition").groupBy("partition")
     merged = merged.applyInArrow(merge, "ids array<long>, count long")
     phrases = merged.groupBy("ids").agg(F.sum("count").alias("count"))
     return PhraseCounts(
-        words=vocabulary.dropna(subset="id").select("lang", "word", "id", "count"),
+        words=words,
         phrases=checkpoint(phrases.where(F.col("count") >= min_count)),
         totals=vocabulary.groupBy("lang").agg(F.sum("count").alias("n")),
     )
@@ -153,33 +154,36 @@ def _vocabulary(texts: DataFrame, min_count: int, seed: int) -> DataFrame:
 def _word_ids(
     words: pa.Array, word_at: np.ndarray, langs: pa.Array, lang_at: np.ndarray, seed: int
 ) -> np.ndarray:
-    """A positive id for each of the indexed words, in the indexed language."""
+    """An id below 2**63 for each of the indexed words, in the indexed language."""
     hashes = mix(hash_strings(words, seed)[word_at] + mix(hash_strings(langs, seed))[lang_at])
-    return np.maximum(hashes >> np.uint64(1), 1).view(np.int64)
+    return np.maximum(hashes >> np.uint64(1), LEAST_ID).view(np.int64)
 
 
-def _keys(chunk: pa.RecordBatch, width: int, seed: int) -> np.ndarray:
+def _keys(width: int, seed: int, codes: Broadcast, chunk: pa.RecordBatch) -> np.ndarray:
     """The key of each word that does not end its piece, filled with zeros beyond that end."""
     words = spaced_words(chunk["text"], separators=_BREAKS)
     ids = _word_ids(words.vocabulary, words.ids, chunk["lang"], words.owners(), seed)
-    room = _words_left_in_piece(chunk["text"], words)
+    ids = codes.value.encode(ids)
+    room = _words_left_in_piece(chunk["text"], words, np.flatnonzero(ids == 0))
     starts = np.flatnonzero(room > 1)
     columns = [ids.take(starts + at, mode="clip") * (room[starts] > at) for at in range(width)]
-    return np.stack(columns, axis=1).view(np.uint64)
+    return np.stack(columns, axis=1)
 
 
-def _words_left_in_piece(texts: pa.Array, words: Words) -> np.ndarray:
+def _words_left_in_piece(texts: pa.Array, words: Words, rare: np.ndarray) -> np.ndarray:
+    """Counted from each word on. The words at the places `rare` are pieces of their own."""
     is_break = bytes(byte in _BREAKS for byte in range(256))
     breaks = np.flatnonzero(np.frombuffer(utf8(texts)[0].tobytes().translate(is_break), bool))
-    bounds = np.sort(np.append(words.bounds, np.searchsorted(words.starts, breaks)))
+    cuts = [words.bounds, np.searchsorted(words.starts, breaks), rare, rare + 1]
+    bounds = np.sort(np.concatenate(cuts))
     return np.repeat(bounds[1:], np.diff(bounds)) - np.arange(len(words.ids))
 
 
-def _heavy_prefixes(texts: DataFrame, width: int, partition_keys: float, seed: int) -> Broadcast:
+def _heavy_prefixes(texts: DataFrame, keys_of: Callable, partition_keys: float) -> Broadcast:
     """The sorted hashes of the prefixes under which a quarter of a partition's keys or more lie."""
 
     def count(chunk: pa.RecordBatch) -> dict:
-        hashes = np.concatenate(prefix_hashes(_keys(chunk, width, seed))[:-1])
+        hashes = np.concatenate(prefix_hashes(keys_of(chunk))[:-1])
         return dict(zip(("prefix", "count"), np.unique(hashes.view(np.int64), return_counts=True)))
 
     sampled = max(min(_SAMPLED_KEYS, partition_keys), 1)
@@ -191,6 +195,7 @@ def _heavy_prefixes(texts: DataFrame, width: int, partition_keys: float, seed: i
 
 
 def _spilled_runs(
+    keys_of: Callable,
     width: int,
     layout: Counting,
     heavy: Broadcast,
@@ -199,7 +204,7 @@ def _spilled_runs(
 ) -> Iterator[pa.RecordBatch]:
     trie = HatTrie(width, layout.burst_keys)
     for chunk in chunked(batches, _BATCH_BYTES):
-        keys = _keys(chunk, width, layout.seed)
+        keys = keys_of(chunk)
         for batch in np.array_split(keys, len(keys) // layout.spill_keys + 1):
             trie.add(batch, np.ones(len(batch), np.int64))
             if len(trie) >= layout.spill_keys:
@@ -221,13 +226,8 @@ def _spill(trie: HatTrie, heavy: np.ndarray, partitions: int) -> Iterator[pa.Rec
     cuts = np.flatnonzero(np.diff(bounds[:-1] // _SENT_KEYS, prepend=-1, append=-1))
     for first, last in pairwise(cuts):
         rows, edges = order[bounds[first] : bounds[last]], bounds[first : last + 1] - bounds[first]
-        yield pa.record_batch(
-            {
-                "partition": names[first:last].astype(np.int32),
-                "keys": binary_column(keys.take(rows, axis=0), edges),
-                "counts": binary_column(counts[rows], edges),
-            }
-        )
+        runs = pack_runs(keys.take(rows, axis=0), counts[rows], edges)
+        yield pa.record_batch({"partition": names[first:last].astype(np.int32), **runs})
 
 
 def _deciding_prefixes(keys: np.ndarray, heavy: np.ndarray) -> np.ndarray:
@@ -244,23 +244,21 @@ def _is_heavy(prefixes: np.ndarray, heavy: np.ndarray) -> np.ndarray:
     return heavy.searchsorted(prefixes) < heavy.searchsorted(prefixes, "right")
 
 
-def _merge(runs: pa.Table, width: int, min_count: int, heavy: np.ndarray) -> pa.Table:
+def _merge(
+    runs: pa.Table, width: int, min_count: int, heavy: np.ndarray, codes: WordCodes
+) -> pa.Table:
     """The frequent phrases of one partition, and its share of each heavy one."""
-    keys, counts = (utf8(runs[name].combine_chunks())[0] for name in ("keys", "counts"))
-    keys = keys.view(np.uint64).reshape(-1, width)
+    keys, counts = unpack_runs(runs, width)
     # The stable sort of byte strings is a merge sort that starts from the runs it finds.
     order = np.argsort(sortable(keys), kind="stable")
-    keys, counts = keys.take(order, axis=0), counts.view(np.int64)[order]
-    opens = np.ones(keys.shape, bool)
-    opens[1:] = keys[1:] != keys[:-1]
-    found = []
+    keys, counts = keys.take(order, axis=0), counts[order]
+    opens, found = new_prefixes(keys), []
     for last, hashes in enumerate(prefix_hashes(keys)[1:], 1):
-        opens[:, last] |= opens[:, last - 1]
         starts = np.flatnonzero(opens[:, last])
         sums = np.add.reduceat(counts, starts)
         wanted = (sums >= min_count) | _is_heavy(hashes[starts], heavy)
         wanted &= keys[starts, last] > 0
-        ids = keys[starts[wanted], : last + 1].ravel().view(np.int64)
+        ids = codes.decode(keys[starts[wanted], : last + 1].ravel())
         offsets = np.arange(0, len(ids) + 1, last + 1)
         lists = pa.ListArray.from_arrays(offsets, ids)
         found.append(pa.table({"ids": lists, "count": sums[wanted]}))

@@ -3,9 +3,11 @@
 import random
 import re
 from collections import Counter
+from functools import partial
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,6 +15,9 @@ from shiftgauge.llm import phrases, queries
 from shiftgauge.llm.collocations import collocations, strongest
 from shiftgauge.llm.hat_trie import HatTrie
 from shiftgauge.llm.phrases import Counting, PhraseCounts, count_phrases
+from shiftgauge.llm.sorted_runs import pack_runs, unpack_runs
+from shiftgauge.llm.word_codes import LEAST_ID, word_codes
+from shiftgauge.llm.words import bounds_of
 from tests.llm.corpora import ASCII_LOWER, ODD_TEXTS, SCHEMA, documents
 from tests.support import assert_same_rows, frame, tuples
 
@@ -47,10 +52,16 @@ def depth(trie):
     return 1 + max(depth(child) if isinstance(child, HatTrie) else 0 for child in trie.children)
 
 
+def key_maker(texts, min_count):
+    codes = word_codes(phrases._vocabulary(texts, min_count, 0).dropna(subset="id"))
+    return partial(phrases._keys, 4, 0, texts.sparkSession.sparkContext.broadcast(codes))
+
+
+@pytest.mark.parametrize("id_limit", [100, 2**63])
 @pytest.mark.parametrize(("burst_keys", "levels"), [(2, 3), (50, 3), (1 << 15, 1)])
-def test_the_trie_counts_and_reads_out_in_order(burst_keys, levels):
+def test_the_trie_counts_and_reads_out_in_order(burst_keys, levels, id_limit):
     draw = np.random.default_rng(burst_keys)
-    alphabet = np.append(0, draw.integers(2**63, size=200)).astype(np.uint64)
+    alphabet = np.append(0, draw.integers(id_limit, size=200)).astype(np.uint64)
     trie, expected = HatTrie(3, burst_keys), Counter()
     for size in (0, 1, 3000, 10, 2000):
         keys, counts = alphabet[draw.zipf(1.5, (size, 3)) % 201], draw.integers(1, 2**40, size)
@@ -63,7 +74,42 @@ def test_the_trie_counts_and_reads_out_in_order(burst_keys, levels):
     assert len(trie) == 0
 
 
-@pytest.mark.parametrize("layout", [Counting(), Counting(16, spill_keys=300, partition_keys=100)])
+@pytest.mark.parametrize("width", [2, 4])
+def test_packed_runs_read_back_in_any_order(width):
+    draw = np.random.default_rng(width)
+    edges = [128**power + step for power in range(1, 9) for step in (-1, 0)]
+    alphabet = np.array([0, 1, *edges, 2**63 - 1], np.uint64)
+    runs = [np.unique(draw.choice(alphabet, (size, width)), axis=0) for size in (1, 900, 40)]
+    runs.append(runs[-1][-1:])
+    counts = [draw.choice([1, 31, 32, 2**40], len(run)) for run in runs]
+    bounds = bounds_of(list(map(len, runs)))
+    table = pa.table(pack_runs(np.concatenate(runs), np.concatenate(counts), bounds))
+    keys, read = unpack_runs(table.take([3, 2, 1, 0]), width)
+    assert keys.tolist() == np.concatenate(runs[::-1]).tolist()
+    assert read.tolist() == np.concatenate(counts[::-1]).tolist()
+
+
+@pytest.mark.parametrize("listed_words", [0, 100, 1000])
+def test_every_frequent_word_keeps_a_code_however_short_the_list(spark, listed_words):
+    frequent, rare = np.random.default_rng(0).integers(LEAST_ID, 2**63, (2, 1000))
+    rows = [(own, 30_000 // rank) for rank, own in enumerate(frequent.tolist(), 1)]
+    codes = word_codes(frame(spark, rows, "id long, count long"), listed_words)
+    assert 0.8 * listed_words <= len(codes.listed) <= listed_words
+    assert codes.decode(codes.encode(frequent)).tolist() == frequent.tolist()
+    assert codes.encode(frequent)[0] == (1 if listed_words else frequent[0])
+    assert np.count_nonzero(codes.encode(rare)) < 100
+
+
+def test_a_rare_word_ends_the_keys_before_it_and_starts_none(spark):
+    texts = documents(spark, ["a a b once a b twice", "twice b a"]).select("lang", "text")
+    (chunk,) = texts.toArrow().combine_chunks().to_batches()
+    keys = key_maker(texts, 3)(chunk).tolist()
+    assert keys == [[1, 1, 2, 0], [1, 2, 0, 0], [1, 2, 0, 0], [2, 1, 0, 0]]
+
+
+@pytest.mark.parametrize(
+    "layout", [Counting(), Counting(16, spill_keys=300, partition_keys=100, listed_words=20)]
+)
 def test_random_texts_with_any_layout(spark, layout):
     draw = random.Random(1)
     pieces = [*"aAabéÉ,\t", "new york", "new york city hall", "x y z", ".\n"]
@@ -72,6 +118,7 @@ def test_random_texts_with_any_layout(spark, layout):
         for at, lang in enumerate(draw.choices(["en", "de", "und", None, ""], k=300))
     ]
     rows += [(None, text, "en", None) for text in [*ODD_TEXTS[:-1], "q " * 5000]] * 3
+    rows += [(at, f"new york w{at // 2} city hall w{at // 3}x", "en", None) for at in range(60)]
     scored = collocations(count_phrases(frame(spark, rows, SCHEMA).repartition(3), 4, 3, layout))
     expected = plain_collocations(rows, 3)
     assert sorted(map(tuple, scored.collect())) == expected
@@ -85,9 +132,10 @@ def test_random_texts_with_any_layout(spark, layout):
 def test_a_phrase_that_starts_every_text_is_spread_over_the_partitions(spark):
     docs = documents(spark, [f"posted by user name{at}" for at in range(8000)])
     texts = docs.select("lang", "text")
-    heavy = phrases._heavy_prefixes(texts, 4, 3000, seed=0)
-    (runs,) = phrases._spilled_runs(4, Counting(), heavy, 8, texts.toArrow().to_batches())
-    sizes = [len(run) for run in runs["keys"].to_pylist()]
+    keys_of = key_maker(texts, 1)
+    heavy = phrases._heavy_prefixes(texts, keys_of, 3000)
+    (runs,) = phrases._spilled_runs(keys_of, 4, Counting(), heavy, 8, texts.toArrow().to_batches())
+    sizes = [len(run) for run in runs["tails"].to_pylist()]
     assert len(sizes) == 8 and max(sizes) < 1.2 * min(sizes)
 
 
