@@ -272,8 +272,9 @@ def _export_coefficients(run: Run) -> list[DataFrame]:
     )
 
     def exported(name: str, coefficients: DataFrame) -> DataFrame:
-        run.export(name, coefficients, ["month"])
-        return read_delimited(run.spark, run.path(f"{name}.csv"), SCHEMAS[name]).rows
+        # There is one row for each month, so one task sorts them without sampling first.
+        path = run.write_csv(name, coefficients.coalesce(1).sortWithinPartitions("month"))
+        return read_delimited(run.spark, path, SCHEMAS[name]).rows
 
     def total() -> DataFrame:
         model = fit_total(total_panel(postings, exposure, settings), settings)

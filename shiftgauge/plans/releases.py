@@ -208,7 +208,7 @@ def _inventory(field: StructField) -> Column:
 def _report_study(run: Run, tables: Mapping[str, DataFrame]) -> None:
     """Report the unmatched codes, the index's share of variance, and the rows that were dropped."""
     codes = run.read_all("occupation_scores", "code_crosswalk", "occupation_employment")
-    run.export("reports/unknown_codes", unknown_codes(*codes))
+    run.write_csv("reports/unknown_codes", unknown_codes(*codes))
     names = ("sector_postings", "adjusted_postings", "remote_shares")
     checked = with_verdict(stack(dict(zip(names, run.read_all(*names))), "feed"))
     dropped = checked.where("verdict != 'ok'").groupBy("feed", "verdict").count()

@@ -107,10 +107,14 @@ class Run:
         """Replace an output, whole or not at all, by what `write` makes; returns its path."""
         return StableName(self.files, self.path(name)).replace(write)
 
+    def write_csv(self, name: str, rows: DataFrame) -> str:
+        """Replace a headed CSV folder straight from its plan, and return its path."""
+        return self.replace(f"{name}.csv", partial(write_delimited, rows))
+
     def export(self, name: str, rows: DataFrame, order: Sequence[Column | str] = ()) -> DataFrame:
         """Replace a headed CSV folder and return the same rows, computed only once."""
         result = checkpoint(rows.orderBy(*order) if order else rows)
-        self.replace(f"{name}.csv", partial(write_delimited, result))
+        self.write_csv(name, result)
         return result
 
     def report(self, name: str, **figures: Any) -> None:
