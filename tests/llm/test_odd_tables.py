@@ -74,11 +74,11 @@ def results(spark, awkward_dir):
     def run(job):
         return job(spark, awkward_dir).selectExpr("doc_id", *JOBS[job]).collect()
 
+    # Leaving the pool waits for all jobs, so none runs on into a test that records plans.
     with ThreadPoolExecutor(max_workers=4) as pool:
-        yield {job: pool.submit(run, job) for job in JOBS}
+        return {job: pool.submit(run, job) for job in JOBS}
 
 
-@pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
 def plain_results(docs):
     """For each document, what every job should give in its columns of `JOBS`."""
     for doc in docs:
