@@ -272,8 +272,7 @@ def _export_coefficients(run: Run) -> list[DataFrame]:
     )
 
     def exported(name: str, coefficients: DataFrame) -> DataFrame:
-        # There is one row for each month, so one task sorts them without sampling first.
-        path = run.write_csv(name, coefficients.coalesce(1).sortWithinPartitions("month"))
+        path = run.write_csv(name, coefficients.orderBy("month"))
         return read_delimited(run.spark, path, SCHEMAS[name]).rows
 
     def total() -> DataFrame:
