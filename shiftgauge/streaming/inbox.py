@@ -13,7 +13,7 @@ from shiftgauge.errors import JobError
 from shiftgauge.functions.dates import within
 from shiftgauge.operators.joins import stack
 from shiftgauge.run import Run
-from shiftgauge.sources.tables import SCHEMAS
+from shiftgauge.sources.tables import FEED_LAYOUT, SCHEMAS
 
 REPLAY_DELIVERIES = 3
 
@@ -98,7 +98,8 @@ def _split_into_deliveries(run: Run, tables: Sequence[str], folder: str) -> None
     def write(table: str, number: int) -> None:
         start, end = (F.expr(f"timestampadd(MICROSECOND, {at}, {_EPOCH})") for at in cuts[number])
         delivery = archives[table].where(within(F.col("received_at"), start, end))
-        delivery.write.parquet(f"{folder}/{table}/delivery-{number}", mode="overwrite")
+        writer = delivery.write.options(**FEED_LAYOUT)
+        writer.parquet(f"{folder}/{table}/delivery-{number}", mode="overwrite")
 
     run.concurrently(*(partial(write, *part) for part in product(tables, range(len(cuts)))))
     run.files.write_json(marker, cuts)

@@ -11,11 +11,12 @@ far as the earliest reading in its unread files.
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shiftgauge.functions.dates import month_of
+from shiftgauge.operators.bundles import BUNDLE, Bundles
 from shiftgauge.operators.joins import stack
 from shiftgauge.operators.ordering import with_running_sums
 from shiftgauge.plans.feeds import READING_KEY, usable_rows
@@ -35,6 +36,7 @@ WAITING_SCHEMA = (
 SUMS_SCHEMA = "sector_name string, month_start date, n_matches long, onsite double, remote double"
 
 _OTHER_SIDE = {"postings": "shares", "shares": "postings"}
+_AMOUNTS = ("n", "total")
 
 
 def match_remote_shares(
@@ -64,17 +66,15 @@ def match_remote_shares(
         label = batch_label(batch_id)
         if waiting.label == label:
             return
-        fresh = checkpoint(
-            batch.groupBy(*READING_KEY, "side", "arrival", "file", "modified").agg(
-                F.count("*").alias("n"), F.sum("value").alias("total")
-            )
-        )
-        known = stack({"waiting": waiting.read(), "fresh": fresh.drop("file", "modified")}, "age")
+        amounts = F.lit(1).cast("long").alias("n"), F.col("value").alias("total")
+        fresh = batch.select(*READING_KEY, "side", "arrival", *amounts)
+        known = stack({"waiting": waiting.read(), "fresh": fresh}, "age")
         if sums.label != label:
             _add_sums(sums, checkpoint(_new_matches(known)), label)
-        unread = checkpoint(unread.join(fresh.select("file").distinct(), "file", "left_anti"))
-        notes = _progress(waiting.notes, fresh, unread)
-        waiting.replace(known.where(_can_still_match(notes["reached"])).drop("age"), label, notes)
+        files = checkpoint(_files(batch, waiting.notes.get("reached", {})))
+        unread = checkpoint(unread.join(files.select("file"), "file", "left_anti"))
+        notes = _progress(waiting.notes, files, unread)
+        waiting.replace(_merged(known.where(_can_still_match(notes["reached"]))), label, notes)
 
     return _readings(*streams).writeStream.foreachBatch(merge)
 
@@ -87,20 +87,32 @@ def _readings(postings: DataFrame, shares: DataFrame) -> DataFrame:
     return usable_rows(both.dropna(subset="area_id")).withColumn("arrival", arrival_time())
 
 
-def _progress(notes: dict, fresh: DataFrame, unread: DataFrame) -> dict:
+def _merged(readings: DataFrame, *by: str) -> DataFrame:
+    """One row for the copies of a reading that arrived together."""
+    copies = readings.groupBy(*READING_KEY, "side", "arrival", *by)
+    return copies.agg(*[F.sum(name).alias(name) for name in _AMOUNTS])
+
+
+def _of_side(values: dict[str, int]) -> Column:
+    return F.coalesce(*[F.when(F.col("side") == side, values.get(side)) for side in _OTHER_SIDE])
+
+
+def _files(batch: DataFrame, reached: dict[str, int]) -> DataFrame:
+    """Each file's last `arrival`, and its `n_late` readings that their feed had already passed."""
+    return batch.groupBy("side", "file", "modified").agg(
+        F.max("arrival").alias("arrival"),
+        F.count_if(F.col("arrival") < _of_side(reached)).alias("n_late"),
+    )
+
+
+def _progress(notes: dict, files: DataFrame, unread: DataFrame) -> dict:
     """The notes after a batch: per side, the files it has `read_through` and the time `reached`."""
     read_through, reached = (dict(notes.get(name, {})) for name in ("read_through", "reached"))
     n_out_of_order = notes.get("n_out_of_order", 0)
-
-    def of_side(values: dict[str, int]) -> Column:
-        return F.coalesce(
-            *[F.when(F.col("side") == side, values.get(side)) for side in _OTHER_SIDE]
-        )
-
-    late = F.sum(F.when(F.col("arrival") < of_side(reached), F.col("n")).otherwise(0))
-    sides = fresh.groupBy("side").agg(F.max("modified"), F.max("arrival"), late).collect()
+    sides = files.groupBy("side").agg(F.max("modified"), F.max("arrival"), F.sum("n_late"))
+    sides = sides.collect()
     read_through |= {side: modified for side, modified, _, _ in sides}
-    ahead = unread.where(F.col("modified") >= of_side(read_through))
+    ahead = unread.where(F.col("modified") >= _of_side(read_through))
     next_arrival = dict(ahead.groupBy("side").agg(F.min("arrival")).collect())
     for side, _, arrival, n_late in sides:
         safe = min(arrival, next_arrival.get(side, arrival))
@@ -113,8 +125,56 @@ def _new_matches(readings: DataFrame) -> DataFrame:
     """Monthly sums over the matches that involve at least one fresh reading.
 
     The shares within reach of a posting are the running sums at the end of its reach less those
-    just before its start. Those sums run over range partitions, so resends spread over tasks.
+    just before its start. The readings are shuffled once, in bundles, and are never stored.
     """
+    markets = Bundles(readings, ["sector_name", "area_id"])
+    gathered = markets.gather(
+        readings.where(~markets.is_crowded).withColumns(
+            {"is_share": F.col("side") == "shares", "is_fresh": F.col("age") == "fresh"}
+        ),
+        ["report_date", "is_share", "is_fresh", "arrival"],
+        **{name: (name, "sum") for name in _AMOUNTS},
+    )
+    postings = _partners_within_tasks(gathered)
+    if markets.crowded:
+        crowded = checkpoint(_merged(readings.where(markets.is_crowded), "age"))
+        postings = postings.unionByName(_partners_across_tasks(crowded))
+    return (
+        postings.where("share_n > 0")
+        .groupBy("sector_name", month_of("report_date").alias("month_start"))
+        .agg(
+            F.expr("sum(n * share_n)").alias("n_matches"),
+            F.expr("sum(total * (share_n - share_total / 100))").alias("onsite"),
+            F.expr("sum(total * share_total / 100)").alias("remote"),
+        )
+    )
+
+
+def _partners_within_tasks(gathered: DataFrame) -> DataFrame:
+    """Each posting with the `share_n` and `share_total` of the shares that it has yet to meet."""
+    # The hash comes first, so that the sort seldom has to compare names.
+    in_order = Window.partitionBy("hash", BUNDLE, *READING_KEY).orderBy("arrival")
+    to_end, to_start = (
+        in_order.rangeBetween(Window.unboundedPreceding, edge) for edge in (REACH, -REACH - 1)
+    )
+
+    def in_reach(name: str, counted: Column) -> Column:
+        so_far = F.sum(F.when(counted, F.col(name)))
+        return so_far.over(to_end) - F.coalesce(so_far.over(to_start), F.lit(0))
+
+    is_share, is_fresh = F.col("is_share"), F.col("is_fresh")
+    partners = {
+        f"share_{name}": F.when(is_fresh, in_reach(name, is_share)).otherwise(
+            in_reach(name, is_share & is_fresh)
+        )
+        for name in _AMOUNTS
+    }
+    met = gathered.withColumn("hash", F.xxhash64(*READING_KEY)).withColumns(partners)
+    return met.where(~is_share).select(*READING_KEY, *_AMOUNTS, *partners)
+
+
+def _partners_across_tasks(readings: DataFrame) -> DataFrame:
+    """The same from sums over range partitions, which spread one reading's resends over tasks."""
     is_fresh, reading = F.col("age") == "fresh", F.struct(*READING_KEY).alias("reading")
     amounts = {
         **{f"all_{name}": F.col(name) for name in ("n", "total")},
@@ -138,14 +198,7 @@ def _new_matches(readings: DataFrame) -> DataFrame:
         scanned.dropna(subset="sign")
         .groupBy("reading", "arrival", "age", "n", "total")
         .agg(*partners)
-        .where("share_n > 0")
-        .select("reading.*", "*")
-        .groupBy("sector_name", month_of("report_date").alias("month_start"))
-        .agg(
-            F.expr("sum(n * share_n)").alias("n_matches"),
-            F.expr("sum(total * (share_n - share_total / 100))").alias("onsite"),
-            F.expr("sum(total * share_total / 100)").alias("remote"),
-        )
+        .select("reading.*", *_AMOUNTS, "share_n", "share_total")
     )
 
 
