@@ -5,17 +5,18 @@ array, bounded by the calendar, and a pair's windows are strided views of its tw
 centres its own points, so an extreme month cannot spoil the windows that it has left.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from datetime import date
+from functools import partial
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftgauge.functions.dates import months_since
-from shiftgauge.operators.blocks import pack
+from shiftgauge.operators.blocks import Block, pack
 from shiftgauge.operators.joins import join_hot_keys
 from shiftgauge.operators.series import PAIR
 from shiftgauge.session import checkpoint
@@ -23,6 +24,9 @@ from shiftgauge.session import checkpoint
 # How many of the most compared series may be broadcast, at a few kilobytes each.
 BROADCAST_SERIES = 2000
 
+# A task fits this many pairs at a time, since each gives a row of figures for every month.
+PAIRS_PER_BATCH = 128
+
 _ORIGIN = date(1970, 1, 1)
 _FIGURES = {"at": "int", "n": "long", "slope": "double", "intercept": "double", "r": "double"}
 
@@ -59,22 +63,34 @@ def _fit_samples(
     series: DataFrame, pairs: DataFrame, samples: Callable[[_History, _History], _Samples]
 ) -> DataFrame:
     """One row per pair and sample: its label `at`, `n`, `slope`, `intercept` and `r`."""
-
-    @F.pandas_udf(", ".join(f"{name} array<{kind}>" for name, kind in _FIGURES.items()))
-    def fit(x_months: pd.Series, xs: pd.Series, y_months: pd.Series, ys: pd.Series) -> pd.DataFrame:
-        histories = zip(zip(x_months, xs), zip(y_months, ys))
-        return pd.DataFrame(
-            [_row_lines(*samples(x, y)) for x, y in histories], columns=list(_FIGURES)
-        )
-
-    joined = _with_histories(pairs, series)
-    fitted = joined.select(*PAIR, fit("x.month", "x.value", "y.month", "y.value").alias("fits"))
-    rows = fitted.select(*PAIR, "fits.*").select(*PAIR, F.inline(F.arrays_zip(*_FIGURES)))
+    joined = _with_histories(pairs, series).select(*PAIR, "x", "y")
+    lists = (F.lit(None).cast(f"array<{kind}>").alias(name) for name, kind in _FIGURES.items())
+    fitted = joined.mapInArrow(partial(_fit_batches, samples), joined.select(*PAIR, *lists).schema)
+    rows = fitted.select(*PAIR, F.inline(F.arrays_zip(*_FIGURES)))
     return rows.withColumns(
         {name: F.nanvl(name, F.lit(None)) for name in ("slope", "intercept", "r")}
     )
 
 
+def _fit_batches(
+    samples: Callable[[_History, _History], _Samples], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, len(batch), PAIRS_PER_BATCH):
+            pairs = batch.slice(start, PAIRS_PER_BATCH)
+            histories = zip(_histories(pairs["x"]), _histories(pairs["y"]))
+            fits = [_row_lines(*samples(x, y)) for x, y in histories]
+            offsets = np.cumsum([0, *(len(labels) for labels, *_ in fits)])
+            lists = [pa.ListArray.from_arrays(offsets, np.concatenate(own)) for own in zip(*fits)]
+            yield pa.record_batch([*pairs.select(PAIR).columns, *lists], [*PAIR, *_FIGURES])
+
+
+def _histories(packed: pa.ListArray) -> Iterator[_History]:
+    block = Block(packed)
+    ends = np.searchsorted(block.owner, np.arange(1, block.size))
+    return zip(np.split(block["month"], ends), np.split(block["value"], ends))
+
+
 def _with_histories(pairs: DataFrame, series: DataFrame) -> DataFrame:
     """Each pair with its packed series `x` and `y`. One x is often compared with most ys."""
     month = months_since("month_start", _ORIGIN).alias("month")
