@@ -98,6 +98,21 @@ def tuples(df):
     return sorted(map(tuple, df.collect()), key=lambda row: [(v is not None, v) for v in row])
 
 
+def shuffled_rows(df):
+    """How many rows went through the shuffles of a DataFrame that has been collected."""
+    total, plans = 0, [df._jdf.queryExecution().executedPlan()]
+    while plans:
+        plan = plans.pop()
+        if plan.nodeName() == "AdaptiveSparkPlan":
+            plans.append(plan.executedPlan())
+        elif plan.nodeName().endswith("QueryStage"):
+            plans.append(plan.plan())
+        elif plan.nodeName() == "Exchange":
+            total += plan.metrics().apply("shuffleRecordsWritten").value()
+        plans.extend(plan.children().apply(at) for at in range(plan.children().size()))
+    return total
+
+
 def assert_same_rows(actual, expected, rtol=1e-8, atol=1e-9):
     """Compare two tables in any row order: floats within tolerance, all else exactly."""
     actual, expected = _as_arrow(actual), _as_arrow(expected)
