@@ -184,7 +184,7 @@ def _export_output(run: Run, name: str, rows: DataFrame) -> list[tuple]:
     if name == "merge_series":
         name, width = "wide_series_export", run.settings.series_per_sheet
         path = run.replace(f"export/{name}.csv", lambda path: write_wide(rows, path, width))
-        rows = read_wide(run.spark, path)
+        rows = read_wide(run.spark, path, ordered=False)
     elif name == "pre_cutoff_fit":
         path = run.replace(f"export/{name}.json", partial(pairs.write_parameters, rows))
         rows = run.spark.read.json(path, rows.schema, mode="FAILFAST")
