@@ -3,11 +3,12 @@
 from collections.abc import Iterable, Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, GroupedData, Row, SparkSession
 from pyspark.sql import functions as F
 
 from shiftgauge.functions.aggregates import weighted_mean
 from shiftgauge.functions.dates import month_label, month_of
+from shiftgauge.operators.bundles import Bundles
 from shiftgauge.plans.feeds import READING_KEY, TYPED_COLUMNS, usable_rows, with_verdict
 from shiftgauge.run import Run
 from shiftgauge.session import checkpoint, counted_checkpoint
@@ -26,7 +27,11 @@ LEDGER_SCHEMA = "received_at timestamp_ntz, digest bigint, copies bigint, load i
 
 def current_readings(rows: DataFrame) -> DataFrame:
     """One row per sector, area and day: the one received last, ties going to the greatest value."""
-    latest = rows.groupBy(*READING_KEY).agg(F.max(F.struct("received_at", "value")).alias("latest"))
+    return _latest(rows.groupBy(*READING_KEY))
+
+
+def _latest(readings: GroupedData) -> DataFrame:
+    latest = readings.agg(F.max(F.struct("received_at", "value")).alias("latest"))
     return latest.select(*READING_KEY, "latest.value", "latest.received_at")
 
 
@@ -44,7 +49,13 @@ def merge_readings(
     """
     month = month_label("report_date")
     stored = table.overlapping(accepted, month) if months is None else table.read(months)
-    table.replace_parts(current_readings(stored.unionByName(accepted)), month, label, notes)
+    both = stored.unionByName(accepted).withColumn("month", month_of("report_date"))
+    # One shuffle both brings each key's rows together and sorts the months into their files.
+    markets = Bundles(both, ["month", "sector_name", "area_id"], part="month")
+    order = ["received_at", "value"]
+    last = {name: (name, "last") for name in order}
+    current = _latest(markets.group(both, ["report_date"], order, **last))
+    table.replace_parts(current, month, label, notes, rebalance=False)
 
 
 def merge_into_panel(table: VersionedTable, rows: DataFrame, label: str) -> None:
