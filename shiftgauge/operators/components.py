@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from shiftgauge.operators.joins import broadcast_if_small
 from shiftgauge.session import counted_checkpoint, sized_for
 
+# A task sorts both ends of all its edges, so their number bounds its memory.
+EDGES_PER_TASK = 150_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every `node` of the edges (`a`, `b`) with one member of its `component`.
@@ -20,7 +23,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges, remaining = counted_checkpoint(edges.select("a", "b"))
     levels = []
     while remaining or not levels:
-        edges = sized_for(edges, remaining)
+        edges = _dealt(edges, remaining)
         labels = _lowest_neighbours(edges, seed=len(levels))
         levels.append(broadcast_if_small(sized_for(labels, remaining)))
         edges, remaining = counted_checkpoint(sized_for(_contract(edges, levels[-1]), remaining))
@@ -34,6 +37,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return resolved
 
 
+def _dealt(edges: DataFrame, size: int) -> DataFrame:
+    """The edges in even tasks of bounded size, however few partitions they came in."""
+    if size <= EDGES_PER_TASK:
+        return sized_for(edges, size)
+    cores = edges.sparkSession.sparkContext.defaultParallelism
+    return edges.repartition(max(cores, size // EDGES_PER_TASK + 1))
+
+
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     ends = [F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("node")) for end in "ab"]
     offers = edges.select(
