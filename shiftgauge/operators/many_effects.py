@@ -5,16 +5,19 @@ system from its products with a vector. Each product is one pass over the packed
 shuffle of cells, and only vectors as long as the calendar are collected.
 """
 
+from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftgauge.errors import NotConvergedError
-from shiftgauge.operators.blocks import CELLS, Block, pack, sum_blocks
-from shiftgauge.session import checkpoint, small_frame
+from shiftgauge.operators.blocks import CELLS, Block, sum_blocks
+from shiftgauge.operators.bundles import bundle
+from shiftgauge.session import checkpoint
 
 
 class AdditiveFit(NamedTuple):
@@ -38,24 +41,44 @@ def fit_additive_effects(
     It stops when every period's mean residual is within `tolerance` of the values' spread.
     """
     names = {period: "period", value: "value", weight: "weight"}
-    packed = checkpoint(pack(cells.withColumnsRenamed(names), [entity], list(names.values())))
+    packed = checkpoint(_pack_columns(cells.select(entity, *names).toDF(entity, *names.values())))
     calendar = packed.select(F.explode(f"{CELLS}.period")).distinct().toArrow()
     periods = np.sort(calendar.column(0).to_numpy())
     effects, iterations = _conjugate_gradients(packed, periods, tolerance, max_iterations)
 
-    one_row_per_period = small_frame(
-        cells.sparkSession, zip(periods.tolist(), effects.tolist()), "period long, effect double"
-    )
-    own = Window.partitionBy(entity)
-    entity_effect = F.expr("sum(weight * (value - effect))").over(own) / F.sum("weight").over(own)
+    schema = packed.withColumn("fitted", F.lit(None).cast("array<double>")).schema
     fitted = (
-        packed.select(entity, F.inline(CELLS))
-        .join(F.broadcast(one_row_per_period), "period")
-        .select(entity, *names.values(), F.col("effect") + entity_effect)
+        packed.mapInArrow(partial(_with_fitted, periods, effects), schema)
+        .select(entity, f"{CELLS}.*", "fitted")
+        .select(entity, F.inline(F.arrays_zip(*names.values(), "fitted")))
     )
     return AdditiveFit(fitted.toDF(entity, *names, "fitted"), iterations)
 
 
+def _pack_columns(cells: DataFrame) -> DataFrame:
+    """One row per value of the first column, with a plain array for each of the others.
+
+    Every iteration reads these, and they take half the space of an array of structs.
+    """
+    entity, *columns = cells.columns
+    pieces = F.collect_list(F.struct(*columns)).alias(CELLS)
+    whole = [F.flatten(f"{CELLS}.{name}").alias(name) for name in columns]
+    entities = bundle(cells, [entity]).groupBy(entity).agg(pieces)
+    return entities.select(entity, F.struct(*whole).alias(CELLS))
+
+
+def _with_fitted(
+    periods: np.ndarray, effects: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, batches):
+        block = Block(batch[CELLS])
+        effect, weight = effects[_positions(periods, block)], block["weight"]
+        own = block.totals(weight * (block["value"] - effect)) / block.totals(weight)
+        offsets = np.searchsorted(block.owner, np.arange(block.size + 1))
+        fitted = pa.ListArray.from_arrays(offsets, effect + own[block.owner])
+        yield pa.record_batch([*batch.columns, fitted], [*batch.schema.names, "fitted"])
+
+
 def _conjugate_gradients(
     packed: DataFrame, periods: np.ndarray, tolerance: float, max_iterations: int
 ) -> tuple[np.ndarray, int]:
@@ -82,15 +105,23 @@ def _conjugate_gradients(
     raise NotConvergedError(f"the effects did not converge in {iteration} iterations")
 
 
+def _positions(periods: np.ndarray, block: Block) -> np.ndarray:
+    """Each cell's place among the sorted periods, by a table if that is shorter than the block."""
+    own, first, last = block["period"], int(periods[0]), int(periods[-1])
+    if last - first >= len(own):
+        return np.searchsorted(periods, own)
+    return np.searchsorted(periods, np.arange(first, last + 1))[own.astype(np.int64) - first]
+
+
 def _centred(block: Block, values: np.ndarray) -> np.ndarray:
     """The values less their entity's weighted mean; exactly zero where they are constant."""
-    shifted = values - values[np.searchsorted(block.owner, block.owner)]
+    shifted = values - values[np.searchsorted(block.owner, np.arange(block.size))][block.owner]
     weight = block["weight"]
     return shifted - (block.totals(weight * shifted) / block.totals(weight))[block.owner]
 
 
 def _right_side(periods: np.ndarray, block: Block) -> dict[str, np.ndarray]:
-    at, weight = np.searchsorted(periods, block["period"]), block["weight"]
+    at, weight = _positions(periods, block), block["weight"]
     centred = _centred(block, block["value"])
     return {
         "residual": np.bincount(at, weight * centred, len(periods)),
@@ -100,5 +131,5 @@ def _right_side(periods: np.ndarray, block: Block) -> dict[str, np.ndarray]:
 
 
 def _product(periods: np.ndarray, vector: np.ndarray, block: Block) -> dict[str, np.ndarray]:
-    at = np.searchsorted(periods, block["period"])
+    at = _positions(periods, block)
     return {"image": np.bincount(at, block["weight"] * _centred(block, vector[at]), len(periods))}
